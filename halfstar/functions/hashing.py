@@ -7,12 +7,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def pair_digest(seed: Column | int) -> Column:
+def pair_digest(seed: int) -> Column:
     """The hexadecimal MD5 of ``seed:user_id:movie_id``, which any other tool can reproduce."""
     return F.md5(F.concat_ws(":", F.lit(seed), "user_id", "movie_id"))
 
 
-def pair_number(seed: Column | int, n_digits: int) -> Column:
+def pair_number(seed: int, n_digits: int) -> Column:
     """The first ``n_digits`` (at most 15) hexadecimal digits of the pair's digest as a bigint."""
     return F.conv(F.substring(pair_digest(seed), 1, n_digits), 16, 10).cast("bigint")
 

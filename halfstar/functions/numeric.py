@@ -1,5 +1,7 @@
 """Error measures, shrunken means and repeatable comparison of doubles."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def sql_number(value: float | int | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def sql_array(expressions: Iterable[str]) -> Column:
+    """An array of SQL expressions. For dozens of them, one call to the parser is far cheaper than a Column each."""
+    return F.expr(f"array({', '.join(expressions)})")
+
+
 def shrunk_mean(residual: Column | str, penalty: float) -> Column:
     """Aggregate: the mean residual, pulled to zero as if ``penalty`` more rows had been zero."""
     return F.sum(residual) / (F.count("*") + penalty)

@@ -10,6 +10,7 @@ from halfstar.functions.numeric import comparable
 # Ratings run from half a star to five stars in steps of half a star.
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
+MIDDLE_RATING = (LOWEST_RATING + HIGHEST_RATING) / 2
 RATING_VALUES = tuple(halves / 2 for halves in range(1, 11))
 
 

@@ -2,21 +2,39 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from halfstar.plans import archive, estimates, evaluation, exploration, fitting, sampling, scoring, taste, tuning, updates
+from halfstar.plans import (
+    archive,
+    estimates,
+    evaluation,
+    exploration,
+    fitting,
+    sampling,
+    scoring,
+    steps,
+    taste,
+    tuning,
+    updates,
+)
 from halfstar.streaming import feed, lines, serving
 
-JOB_MODULES = (archive, exploration, estimates, sampling, fitting, tuning, scoring, evaluation, taste, updates, lines, feed, serving)
-
-# A job is a public function of one of these modules that returns a DataFrame.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in JOB_MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and inspect.signature(function).return_annotation is DataFrame
-}
+BATCH_MODULES = (archive, steps, exploration, estimates, sampling, fitting, tuning, scoring, evaluation, taste, updates)
+STREAMING_MODULES = (lines, feed, serving)
+
+
+def _jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A job is a public function of the module that returns a DataFrame."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.signature(member).return_annotation is DataFrame
+    }
+
+
+JOBS = {name: job for module in BATCH_MODULES + STREAMING_MODULES for name, job in _jobs_of(module).items()}

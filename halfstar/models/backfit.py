@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import double, root_mean, shrunk_mean, squared_error_around
-from halfstar.models.four_effects import fit_on_cells, rated_movies, with_cell_effects, year_genre_cells
+from halfstar.models.four_effects import fit_on_cells, rated_movies, with_cell_effects
 from halfstar.models.movie_user import DEFAULT_PENALTY, MovieUserModel, fit_movies
-from halfstar.operators.lookup import KeyedFacts, Measured, measure
+from halfstar.operators.enrich import by_genre
+from halfstar.operators.lookup import KeyedFacts
+from halfstar.operators.measured import Measured, measure
+from halfstar.sources.scratch import checkpoint
 
 TOLERANCE = 1e-4
 MAX_ROUNDS = 50
@@ -47,8 +50,8 @@ def backfit_movie_user(
             movies = refit(by_user, users, "b_u", "movie_id", "i")
             users = refit(by_movie, movies, "b_i", "user_id", "u")
             n_rounds += 1
-    model = MovieUserModel(first.mu, movies.select("movie_id", "n_i", "b_i"), users.select("user_id", "n_u", "b_u"))
-    return model, n_rounds
+    effects = movies.select("movie_id", "n_i", "b_i"), users.select("user_id", "n_u", "b_u")
+    return MovieUserModel(first.mu, first.n_ratings, *effects), n_rounds
 
 
 class RoundScore(NamedTuple):
@@ -60,18 +63,18 @@ class RoundScore(NamedTuple):
     rmse: float | None
 
 
-def _refit_cells(movies: Measured, previous: Measured | None, penalty: float) -> Measured:
-    """New year effects given the previous genre effects, then new genre effects given those."""
-    keys = ["release_year", "genre"]
-    cells = year_genre_cells(movies.rows.withColumn("residual", F.expr("train_sum - n_ratings * b_i")))
-    cells = cells.withColumn("old_b_g", F.lit(0.0))
-    if previous is not None:
-        stacked = cells.unionByName(previous.rows.selectExpr(*keys, "b_g AS old_b_g"), allowMissingColumns=True)
-        cells = stacked.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_rows", "residual", "old_b_g")))
-    cells = fit_on_cells(cells.withColumn("residual", F.expr("residual - n_rows * old_b_g")), keys[:1], "y", penalty)
-    cells = fit_on_cells(cells.withColumn("residual", F.expr("residual + n_rows * old_b_g")), keys[1:], "g", penalty)
+def _refit_cells(movies: DataFrame, penalty: float) -> Measured:
+    """New year effects given the movies' current genre effects, then new genre effects given those."""
+    cells = by_genre(movies).groupBy("release_year", "genre")
+    cells = cells.agg(
+        F.expr("sum(n_ratings) AS n_rows"),
+        F.expr("sum(train_sum - n_ratings * (b_i + b_g)) AS residual"),
+        F.expr("sum(n_ratings * b_g) AS by_genres"),
+    )
+    cells = fit_on_cells(cells, ["release_year"], "y", penalty).withColumn("residual", F.expr("residual + by_genres"))
     # A cell's share of its year's or genre's rows makes every effect count exactly once.
-    return measure(cells, squares=F.expr("sum(b_y * b_y * n_rows / n_y + b_g * b_g * n_rows / n_g)"))
+    squares = F.expr("sum(b_y * b_y * n_rows / n_y + b_g * b_g * n_rows / n_g)")
+    return measure(fit_on_cells(cells, ["genre"], "g", penalty), squares=squares)
 
 
 def backfit_four_effects(
@@ -81,7 +84,9 @@ def backfit_four_effects(
     train, test = (rows.select("user_id", "movie_id", "rating") for rows in (train, test))
     rated, mu = rated_movies(train, catalogue)
     both = train.withColumn("side", F.lit("train")).unionByName(test.withColumn("side", F.lit("test")))
-    weight, centred = F.col("weight"), F.col("rating") - double(mu)
+    weight, centred, movie_side = F.col("weight"), F.col("rating") - double(mu), F.expr("b_i + b_y + b_g")
+    b_i = weight * F.expr("train_sum - n_ratings * (b_y + b_g)") / (F.col("n_i") + penalty)
+    b_u = F.sum(weight * (centred - F.col("movie_side"))) / (F.sum(weight) + penalty)
 
     moments = []
     for side in ("train", "test"):
@@ -91,27 +96,27 @@ def backfit_four_effects(
 
     def error(side: str):
         figures = (F.col(f"{side}_{name}") for name in ("n", "sum", "squares"))
-        return squared_error_around(*figures, F.expr("b_i + b_catalogue"))
-
+        return squared_error_around(*figures, movie_side)
+
+    totals = {
+        "squares": F.expr("sum(b_i * b_i)"),
+        "train_error": F.sum(weight * (error("train") + F.col("train_n") * F.col("genre_variance"))),
+        "n_scored": F.sum("test_n"),
+        "rmse": root_mean(F.sum(error("test")), F.sum("test_n")),
+    }
     described = ["movie_id", "release_year", "genres", "n_ratings", "weight", "n_i"]
-    movies, cells = rated.select(*described, b_i=F.col("deviation") / (F.col("n_i") + penalty)), None
+    zero = F.lit(0.0)
+    movies = rated.select(*described, b_i=F.col("deviation") / (F.col("n_i") + penalty), b_y=zero, b_g=zero)
     with KeyedFacts(train, "movie_id") as by_movie, KeyedFacts(both, "user_id") as by_user:
         for round_no in range(1, n_rounds + 1):
-            b_u = F.sum(weight * (centred - F.col("b_i"))) / (F.sum(weight) + penalty)
-            users = by_movie.attach(movies.select("movie_id", "weight", "b_i")).groupBy("user_id").agg(b_u.alias("b_u"))
-            users = measure(users, squares=F.expr("sum(b_u * b_u)"))
-            summed = measure(by_user.attach(users).groupBy("movie_id").agg(*moments).join(movies.join_side, "movie_id"))
-            cells = _refit_cells(summed, cells, penalty)
-            scored = measure(
-                with_cell_effects(summed.rows, cells),
-                squares=F.expr("sum(b_i * b_i)"),
-                train_error=F.sum(weight * (error("train") + F.col("train_n") * F.col("genre_variance"))),
-                n_scored=F.sum("test_n"),
-                rmse=root_mean(F.sum(error("test")), F.sum("test_n")),
-            )
+            per_user = by_movie.attach(movies.select("movie_id", "weight", movie_side=movie_side)).groupBy("user_id")
+            users = measure(per_user.agg(b_u.alias("b_u")), squares=F.expr("sum(b_u * b_u)"))
+            per_movie = by_user.attach(users).groupBy("movie_id")
+            summed = checkpoint(per_movie.agg(*moments).join(movies.join_side, "movie_id"))
+            cells = _refit_cells(summed, penalty)
+            scored = measure(with_cell_effects(summed.drop("b_y", "b_g"), cells), **totals)
+
             squares = sum(table.totals["squares"] or 0.0 for table in (scored, users, cells))
             objective = (scored.totals["train_error"] or 0.0) + penalty * squares
             yield RoundScore(round_no, objective, scored.totals["n_scored"] or 0, scored.totals["rmse"])
-
-            b_i = weight * F.expr("train_sum - n_ratings * b_catalogue") / (F.col("n_i") + penalty)
-            movies = scored.select(*described, b_i=b_i)
+            movies = scored.select(*described, "b_y", "b_g", b_i=b_i)

@@ -44,16 +44,19 @@ class BlendedModel:
         """Add the additive ``baseline`` and the blended ``prediction``, both limited to the scale."""
         mu = self.factors.mu
         blend = mu + sum(weight * (F.col(name) - mu) for name, weight in zip(COMPONENTS, self.weights, strict=True))
-        return self._with_components(pairs).select(*pairs.columns, "baseline", clamp_to_scale(blend).alias("prediction"))
+        prediction = clamp_to_scale(blend).alias("prediction")
+        return self._with_components(pairs).select(*pairs.columns, "baseline", prediction)
 
 
 def fit_blend(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> BlendedModel:
     """Fit both models on nine tenths of the pairs, weigh them on the rest, and refit them on all."""
 
-    def fit_both(train: DataFrame, *factor_arguments) -> list:
-        return side_by_side(train.sparkSession, lambda: fit_movie_user(train), lambda: fit_factors(train, *factor_arguments))
+    def fit_both(train: DataFrame, chosen: FactorSettings, start: FactorModel | None = None) -> list:
+        spark = train.sparkSession
+        return side_by_side(spark, lambda: fit_movie_user(train), lambda: fit_factors(train, chosen, start))
 
     flagged = stable_candidates(ratings, seed=settings.seed)
     inner = BlendedModel(*fit_both(flagged.where("NOT is_candidate"), settings))
     weights = inner.best_weights(flagged.where("is_candidate"))
-    return BlendedModel(*fit_both(ratings, settings._replace(n_iterations=N_REFIT_ITERATIONS), inner.factors), weights)
+    touch_up = settings._replace(n_iterations=N_REFIT_ITERATIONS)
+    return BlendedModel(*fit_both(ratings, touch_up, inner.factors), weights)

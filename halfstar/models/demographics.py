@@ -1,5 +1,7 @@
 """Two more effects on top of the four: occupation, then genre preference by gender and age band."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from halfstar.functions.numeric import double, root_mean, squared_error_around
 from halfstar.models.four_effects import FourEffectModel, fit_on_cells
 from halfstar.models.movie_user import DEFAULT_PENALTY
 from halfstar.operators.enrich import by_genre
-from halfstar.operators.lookup import attach, measure
+from halfstar.operators.lookup import attach, attach_both
+from halfstar.operators.measured import Measured, measure
 from halfstar.session import side_by_side
 from halfstar.sources.scratch import checkpoint
 
@@ -15,43 +18,23 @@ AGE_BAND_YEARS = 10
 PREFERENCE_KEY = ("gender", "age_band", "genre")
 
 
+@dataclass(frozen=True)
 class DemographicModel:
     """The effects ``occupations`` (``n_o, b_o``) and ``preferences`` (``n_p, b_p``), fitted on genre rows.
 
-    A missing profile or profile value is a group of its own.
+    ``movies`` and ``users`` are the base model's, with genres and profiles added. A missing profile
+    or profile value is a group of its own.
     """
 
-    def __init__(
-        self,
-        base: FourEffectModel,
-        ratings: DataFrame,
-        catalogue: DataFrame,
-        profiles: DataFrame,
-        penalty: float = DEFAULT_PENALTY,
-    ):
-        age_band = F.floor(F.col("age") / AGE_BAND_YEARS) * AGE_BAND_YEARS
-        people = profiles.select("user_id", "occupation", "gender", age_band.alias("age_band"))
-        users = base.users.rows.select("user_id", "b_u").join(people, "user_id", "left")
-        movies = base.with_year_effect(base.movies.rows.join(catalogue, "movie_id", "left")).select(
-            "movie_id", "genres", "movie_score", (double(base.mu) + F.expr("b_i + b_y")).alias("before_genre")
-        )
-        self._users, self._movies = side_by_side(ratings.sparkSession, lambda: measure(users), lambda: measure(movies))
-
-        cells = by_genre(self._describe(ratings)).groupBy("occupation", *PREFERENCE_KEY)
-        cells = cells.agg(F.expr("count(*) AS n_rows"), F.expr("sum(rating - before_genre - b_u) AS residual"))
-        cells = base.with_genre_effect(cells).withColumn("residual", F.expr("residual - n_rows * b_g"))
-        cells = checkpoint(fit_on_cells(fit_on_cells(cells, ["occupation"], "o", penalty), PREFERENCE_KEY, "p", penalty))
-        self.occupations = cells.select("occupation", "n_o", "b_o").distinct()
-        self.preferences = cells.select(*PREFERENCE_KEY, "n_p", "b_p").distinct()
-
-    def _describe(self, ratings: DataFrame) -> DataFrame:
-        with_user = attach(ratings.select("user_id", "movie_id", "rating"), self._users, "user_id")
-        return attach(with_user, self._movies, "movie_id")
+    movies: Measured
+    users: Measured
+    occupations: DataFrame
+    preferences: DataFrame
 
     def effect_table(self) -> DataFrame:
         """Both effects as ``term, occupation, gender, age_band, genre, n_rows, effect``."""
-        occupations = self.occupations.selectExpr("'occupation' AS term", "occupation", "n_o AS n_rows", "b_o AS effect")
-        preferences = self.preferences.selectExpr("'preference' AS term", *PREFERENCE_KEY, "n_p AS n_rows", "b_p AS effect")
+        occupations = self.occupations.selectExpr("*", "'occupation' AS term", "n_o AS n_rows", "b_o AS effect")
+        preferences = self.preferences.selectExpr("*", "'preference' AS term", "n_p AS n_rows", "b_p AS effect")
         stacked = occupations.unionByName(preferences, allowMissingColumns=True)
         return stacked.select("term", "occupation", *PREFERENCE_KEY, "n_rows", "effect")
 
@@ -60,8 +43,11 @@ class DemographicModel:
         occupations, preferences = side_by_side(
             test.sparkSession, lambda: measure(self.occupations), lambda: measure(self.preferences)
         )
-        rows = attach(self._describe(test), occupations, "occupation", match_nulls=True)
-        rows = rows.withColumn("error4", F.expr("rating - movie_score - b_u")).withColumn("error5", F.expr("error4 - b_o"))
+        rows = (
+            attach(attach_both(test, self.movies, self.users), occupations, "occupation", match_nulls=True)
+            .withColumn("error4", F.expr("rating - movie_score - b_u"))
+            .withColumn("error5", F.expr("error4 - b_o"))
+        )
         # Ratings that agree in gender, age band and genres share their mean preference effect.
         groups = rows.groupBy("gender", "age_band", "genres").agg(
             F.expr("count(*) AS n"),
@@ -71,7 +57,8 @@ class DemographicModel:
         )
         pieces = attach(by_genre(groups), preferences, PREFERENCE_KEY, "left", match_nulls=True)
         groups = pieces.groupBy(*groups.columns).agg(F.expr("avg(coalesce(b_p, 0)) AS b_p"))
-        squares = {4: "squares4", 5: "squares5", 6: squared_error_around(*map(F.col, ("n", "sum5", "squares5", "b_p")))}
+        squares6 = squared_error_around(F.col("n"), F.col("sum5"), F.col("squares5"), F.col("b_p"))
+        squares = {4: F.col("squares4"), 5: F.col("squares5"), 6: squares6}
         scores = (
             F.struct(
                 F.lit(n_effects).alias("n_effects"),
@@ -81,3 +68,33 @@ class DemographicModel:
             for n_effects, squared_error in squares.items()
         )
         return groups.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+
+
+def fit_demographics(
+    base: FourEffectModel,
+    ratings: DataFrame,
+    catalogue: DataFrame,
+    profiles: DataFrame,
+    penalty: float = DEFAULT_PENALTY,
+) -> DemographicModel:
+    """Fit both effects on what ``base`` leaves of its train ratings, in one more pass over them."""
+    age_band = F.floor(F.col("age") / AGE_BAND_YEARS) * AGE_BAND_YEARS
+    people = profiles.select("user_id", "occupation", "gender", age_band.alias("age_band"))
+    listed = base.with_year_effect(base.movies.rows.join(catalogue, "movie_id", "left"))
+    before_genre = (double(base.mu) + F.expr("b_i + b_y")).alias("before_genre")
+    movies, users = side_by_side(
+        ratings.sparkSession,
+        lambda: measure(listed.select("movie_id", "genres", "movie_score", before_genre)),
+        lambda: measure(base.users.rows.select("user_id", "b_u").join(people, "user_id", "left")),
+    )
+
+    cells = (
+        by_genre(attach_both(ratings.select("user_id", "movie_id", "rating"), movies, users))
+        .groupBy("occupation", *PREFERENCE_KEY)
+        .agg(F.expr("count(*) AS n_rows"), F.expr("sum(rating - before_genre - b_u) AS residual"))
+    )
+    cells = base.with_genre_effect(cells).withColumn("residual", F.expr("residual - n_rows * b_g"))
+    cells = fit_on_cells(cells, ["occupation"], "o", penalty)
+    cells = checkpoint(fit_on_cells(cells, PREFERENCE_KEY, "p", penalty))
+    occupations = cells.select("occupation", "n_o", "b_o").distinct()
+    return DemographicModel(movies, users, occupations, cells.select(*PREFERENCE_KEY, "n_p", "b_p").distinct())

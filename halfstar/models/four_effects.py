@@ -21,7 +21,8 @@ from halfstar.functions.scale import clamp_to_scale, to_half_star
 from halfstar.functions.text import genre_pieces
 from halfstar.models.movie_user import DEFAULT_PENALTY, measure_with_mean, movie_totals
 from halfstar.operators.enrich import by_genre, with_catalogue
-from halfstar.operators.lookup import Measured, attach, measure, measure_in_place
+from halfstar.operators.lookup import HotKeys, attach, attach_both
+from halfstar.operators.measured import Measured, measure, measure_in_place
 from halfstar.session import side_by_side
 from halfstar.sources.scratch import literal_table
 from halfstar.sources.store import read_table, write_table
@@ -69,8 +70,8 @@ class FourEffectModel:
 
         Both are null for an unseen user or movie; ``how="inner"`` drops such rows instead.
         """
-        scored = attach(pairs, self.movies.select("movie_id", "movie_score"), "movie_id", how)
-        scored = attach(scored, self.users.select("user_id", "b_u"), "user_id", how)
+        movies, users = self.movies.select("movie_id", "movie_score"), self.users.select("user_id", "b_u")
+        scored = attach_both(pairs, movies, users, how)
         scored = scored.select(*pairs.columns, F.expr("movie_score + b_u AS raw_prediction"))
         return scored.withColumn("predicted_rating", to_half_star("raw_prediction"))
 
@@ -88,8 +89,7 @@ class FourEffectModel:
         return attach(rows, measure(self.genres.select("genre", "b_g")), "genre", "left", match_nulls=True)
 
     def _with_id_effects(self, pairs: DataFrame) -> DataFrame:
-        rows = attach(pairs, self.movies.select("movie_id", "b_i"), "movie_id", "left")
-        return attach(rows, self.users.select("user_id", "b_u"), "user_id", "left")
+        return attach_both(pairs, self.movies.select("movie_id", "b_i"), self.users.select("user_id", "b_u"), "left")
 
     def _per_genre_piece(self, rows: DataFrame, catalogue: DataFrame) -> DataFrame:
         rows = self.with_year_effect(with_catalogue(rows, catalogue.select("movie_id", "release_year", "genres")))
@@ -98,10 +98,9 @@ class FourEffectModel:
     def explain(self, pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
         """One row per pair and genre piece, with the mean, each effect and their sum."""
         pieces = self._per_genre_piece(self._with_id_effects(pairs), catalogue).withColumn("mu", double(self.mu))
+        piece = ["position + 1 AS piece_no", "release_year", "genre"]
         terms = ["mu", "b_i", "b_u", "b_y", "b_g"]
-        return pieces.selectExpr(
-            *pairs.columns, "position + 1 AS piece_no", "release_year", "genre", *terms, "+".join(terms) + " AS prediction"
-        )
+        return pieces.selectExpr(*pairs.columns, *piece, *terms, " + ".join(terms) + " AS prediction")
 
     def predict_cold(self, pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
         """Add ``known_user``, ``known_movie`` and a ``prediction`` in which unknown effects count as 0."""
@@ -135,7 +134,8 @@ class FourEffectModel:
         stored = read_table(spark, path, MODEL_SCHEMA)
 
         def term(name: str, suffix: str, *columns: str) -> DataFrame:
-            return stored.where(F.col("term") == name).selectExpr(*columns, f"n_rows AS n_{suffix}", f"effect AS b_{suffix}")
+            rows = stored.where(F.col("term") == name)
+            return rows.selectExpr(*columns, f"n_rows AS n_{suffix}", f"effect AS b_{suffix}")
 
         mean, movies, users = side_by_side(
             spark,
@@ -143,7 +143,8 @@ class FourEffectModel:
             lambda: measure_in_place(term("movie", "i", "movie_id", "movie_score")),
             lambda: measure_in_place(term("user", "u", "user_id")),
         )
-        return cls(mean.effect, mean.n_rows, movies, users, term("year", "y", "release_year"), term("genre", "g", "genre"))
+        years, genres = term("year", "y", "release_year"), term("genre", "g", "genre")
+        return cls(mean.effect, mean.n_rows, movies, users, years, genres)
 
 
 def rated_movies(ratings: DataFrame, catalogue: DataFrame) -> tuple[Measured, float | None]:
@@ -168,7 +169,8 @@ def fit_on_cells(cells: DataFrame, keys: Sequence[str], suffix: str, penalty: Co
     """
     key = Window.partitionBy(*keys)
     support = F.sum("n_rows").over(key)
-    fitted = cells.withColumns({f"n_{suffix}": support, f"b_{suffix}": F.sum("residual").over(key) / (support + penalty)})
+    effect = F.sum("residual").over(key) / (support + penalty)
+    fitted = cells.withColumns({f"n_{suffix}": support, f"b_{suffix}": effect})
     return fitted.withColumn("residual", F.expr(f"residual - n_rows * b_{suffix}"))
 
 
@@ -178,19 +180,26 @@ def year_genre_cells(movies: DataFrame, *by: str) -> DataFrame:
     return cells.agg(F.expr("sum(n_ratings) AS n_rows"), F.expr("sum(residual) AS residual"))
 
 
-def with_cell_effects(movies: DataFrame, cells: Measured, *by: str) -> DataFrame:
-    """Add each movie's ``b_catalogue``, its year effect plus mean genre effect, and their ``genre_variance``."""
-    keys = [*by, "release_year", "genre"]
-    pieces = attach(by_genre(movies), cells.select(*keys, b_cell=F.expr("b_y + b_g")), keys, match_nulls=True)
-    carried = [name for name in movies.columns if name not in (*by, "movie_id")]
-    return pieces.groupBy("movie_id", *by).agg(
-        *(F.first(name).alias(name) for name in carried),
-        F.expr("avg(b_cell) AS b_catalogue"),
-        F.expr("var_pop(b_cell) AS genre_variance"),
+def with_cell_effects(
+    movies: DataFrame, cells: Measured, identity: Sequence[str] = ("movie_id", "genres")
+) -> DataFrame:
+    """Add each row's year effect ``b_y``, its mean genre effect ``b_g`` and the ``genre_variance`` about that.
+
+    The ``identity`` columns tell the rows apart. If one of them is ``setting``, the cells have it too.
+    """
+    keys = [name for name in identity if name == "setting"] + ["release_year", "genre"]
+    pieces = attach(by_genre(movies), cells.select(*keys, "b_y", "b_g"), keys, match_nulls=True)
+    carried = [name for name in movies.columns if name not in identity]
+    return pieces.groupBy(*identity).agg(
+        *(F.expr(f"first({name}) AS {name}") for name in [*carried, "b_y"]),
+        F.expr("avg(b_g) AS b_g"),
+        F.expr("var_pop(b_g) AS genre_variance"),
     )
 
 
-def fit_four_effects(ratings: DataFrame, catalogue: DataFrame, penalties: Penalties = DEFAULT_PENALTIES) -> FourEffectModel:
+def fit_four_effects(
+    ratings: DataFrame, catalogue: DataFrame, penalties: Penalties = DEFAULT_PENALTIES
+) -> FourEffectModel:
     """Fit the model on ``user_id, movie_id, rating`` and a catalogue with years and genres."""
     ratings = ratings.select("user_id", "movie_id", "rating")
     movies, mu = rated_movies(ratings, catalogue)
@@ -198,22 +207,24 @@ def fit_four_effects(ratings: DataFrame, catalogue: DataFrame, penalties: Penalt
 
     weight, centred = F.col("weight"), F.col("rating") - double(mu)
     b_u = F.sum(weight * (centred - F.col("b_i"))) / (F.sum(weight) + penalties.user)
-    by_user = attach(ratings, movies.select("movie_id", "weight", "b_i"), "movie_id").groupBy("user_id")
-    users = measure(by_user.agg(F.sum(weight).alias("n_u"), b_u.alias("b_u")))
+    popular = HotKeys(movies.rows, "movie_id", counted_by="n_ratings")
+    by_user = attach(ratings, movies.select("movie_id", "weight", "b_i"), popular).groupBy("user_id")
+    users = measure(by_user.agg(F.expr("count(*) AS n_ratings"), F.sum(weight).alias("n_u"), b_u.alias("b_u")))
 
-    by_movie = attach(ratings, users.select("user_id", "b_u"), "user_id").groupBy("movie_id")
+    active = HotKeys(users.rows, "user_id", counted_by="n_ratings")
+    by_movie = attach(ratings, users.select("user_id", "b_u"), active).groupBy("movie_id")
     left_over = by_movie.agg(F.sum(centred - F.col("b_u")).alias("after_users")).join(movies.join_side, "movie_id")
     cells = year_genre_cells(left_over.withColumn("residual", F.expr("after_users - n_ratings * b_i")))
     cells = fit_on_cells(cells, ["release_year"], "y", penalties.year)
     cells = measure(fit_on_cells(cells, ["genre"], "g", penalties.genre))
 
-    score = double(mu) + F.col("b_i") + F.col("b_catalogue")
+    score = double(mu) + F.expr("b_i + b_y + b_g")
     scored = with_cell_effects(movies.rows, cells).select("movie_id", "n_i", "b_i", score.alias("movie_score"))
     return FourEffectModel(
         mu=mu,
-        n_ratings=movies.totals["n_ratings"] or 0,
+        n_ratings=movies.totals["n_ratings"],
         movies=measure(scored),
-        users=users,
+        users=users.select("user_id", "n_u", "b_u"),
         years=cells.rows.select("release_year", "n_y", "b_y").distinct(),
         genres=cells.rows.select("genre", "n_g", "b_g").distinct(),
     )

@@ -4,8 +4,8 @@ Every new rating moves ``mu`` and with it every effect. But a movie effect is li
 
     mu + b_i = level + mu * pull,  level = total / (n + penalty),  pull = penalty / (n + penalty)
 
-So a user needs only the sums of ``rating - level`` and of ``pull`` over their ratings. These do not
-depend on ``mu``, and a batch changes them only through the movies that it touches.
+So a user needs only the sums of ``excess = rating - level`` and of ``pull`` over their ratings. These
+do not depend on ``mu``, and a batch changes them only through the movies that it touches.
 """
 
 from dataclasses import dataclass
@@ -15,12 +15,20 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import double
 from halfstar.models.movie_user import DEFAULT_PENALTY, movie_totals, shrunk_deviation, stack_effects
-from halfstar.operators.lookup import attach, measure, measure_in_place
-from halfstar.operators.profile import pair_totals
-from halfstar.session import side_by_side
-from halfstar.sources.store import current_folder, numbered_folders, read_table, write_table
+from halfstar.operators.lookup import attach
+from halfstar.operators.measured import measure, measure_in_place
+from halfstar.operators.profile import pair_totals, sum_by
+from halfstar.sources.scratch import literal_table
+from halfstar.sources.store import current_folder, numbered_folders, read_table, write_table, write_tables
 from halfstar.sources.tables import with_finite_rating
 
+STATE_SCHEMAS = {
+    "events": "event_id bigint",
+    "pairs": "user_id bigint, movie_id bigint, n_ratings bigint, total double",
+    "movies": "movie_id bigint, n_ratings bigint, total double",
+    "users": "user_id bigint, n_ratings bigint, excess double, pull double",
+}
+
 
 @dataclass(frozen=True)
 class IncrementalModel:
@@ -46,64 +54,56 @@ class IncrementalModel:
             raise FileNotFoundError(f"no model has been started in {self.path}")
         return steps[-1]
 
-    def _history(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(*(current_folder(self.spark, self._table(step, name)) for step in self._steps()))
+    def _read(self, step: int, name: str) -> DataFrame:
+        return read_table(self.spark, self._table(step, name), STATE_SCHEMAS[name])
 
-    def _level_and_pull(self, n_ratings: str, total: str) -> tuple[Column, Column]:
-        divisor = F.col(n_ratings) + self.penalty
-        return F.col(total) / divisor, self.penalty / divisor
+    def _history(self, name: str) -> DataFrame:
+        folders = (current_folder(self.spark, self._table(step, name)) for step in self._steps())
+        return self.spark.read.schema(STATE_SCHEMAS[name]).parquet(*folders)
+
+    def _level_and_pull(self, n_ratings: str = "n_ratings", total: str = "total") -> tuple[Column, Column]:
+        divisor = F.expr(n_ratings) + self.penalty
+        return F.expr(total) / divisor, self.penalty / divisor
+
+    def _store(self, step: int, events: DataFrame, ratings: DataFrame, movies: DataFrame, users: DataFrame) -> None:
+        """Store a step, given the new ``movies`` totals and the ``users`` sums without its own ratings."""
+        tables = {"events": lambda: events, "pairs": lambda: pair_totals(ratings), "movies": lambda: movies}
+        _, pairs, movies = write_tables(self.spark, f"{self.path}/step{step}", tables)
+        level, pull = self._level_and_pull()
+        added = attach(pairs, measure_in_place(movies).select("movie_id", level=level, pull=pull), "movie_id")
+        added = added.selectExpr("user_id", "n_ratings", "total - n_ratings * level", "n_ratings * pull")
+        write_table(sum_by(users.union(added), "user_id"), self._table(step, "users"))
+
+    def _corrections(self, movies: DataFrame, additions: DataFrame) -> DataFrame:
+        """What the users' sums gain because movies that they rated earlier have new totals."""
+        old_level, old_pull = self._level_and_pull()
+        level, pull = self._level_and_pull("n_ratings + n_added", "total + added")
+        touched = movies.join(additions.toDF("movie_id", "n_added", "added"), "movie_id")
+        shifts = touched.select("movie_id", (level - old_level).alias("level"), (pull - old_pull).alias("pull"))
+        earlier = attach(self._history("pairs"), measure(shifts), "movie_id")
+        return earlier.selectExpr("user_id", "0L", "-n_ratings * level", "n_ratings * pull")
 
     def start(self, ratings: DataFrame) -> None:
         """Store the model of an existing log, unless a model is stored already."""
-        if self._steps():
-            return
-        _, pairs, movies = side_by_side(
-            self.spark,
-            lambda: write_table(self.spark.range(0).toDF("event_id"), self._table(0, "events")),
-            lambda: write_table(pair_totals(ratings), self._table(0, "pairs")),
-            lambda: write_table(movie_totals(ratings), self._table(0, "movies")),
-        )
-        self._store_users(0, self._user_terms(pairs, movies))
-
-    def _user_terms(self, pairs: DataFrame, movies: DataFrame) -> DataFrame:
-        level, pull = self._level_and_pull("n_ratings", "total")
-        rows = attach(pairs, measure_in_place(movies).select("movie_id", level=level, pull=pull), "movie_id")
-        return rows.selectExpr("user_id", "n_ratings", "total - n_ratings * level AS excess", "n_ratings * pull AS pull")
-
-    def _store_users(self, step: int, terms: DataFrame) -> None:
-        sums = (F.sum(name).alias(name) for name in ("n_ratings", "excess", "pull"))
-        write_table(terms.groupBy("user_id").agg(*sums), self._table(step, "users"))
+        if not self._steps():
+            no_events, no_users = (literal_table(self.spark, [], STATE_SCHEMAS[name]) for name in ("events", "users"))
+            self._store(0, no_events, ratings, movie_totals(ratings), no_users)
 
     def apply(self, events: DataFrame) -> None:
         """Take in a batch of feed events. An event that was counted before is ignored."""
         last = self._last_step()
         distinct = with_finite_rating(events).select("event_id", "user_id", "movie_id", "rating").distinct()
         fresh = measure(distinct.join(self._history("events"), "event_id", "left_anti"))
-        if not fresh.n_rows:
-            return
-
-        step = last + 1
-        old_movies, additions = read_table(self.spark, self._table(last, "movies")), movie_totals(fresh.rows)
-        sums = [F.sum(name).alias(name) for name in ("n_ratings", "total")]
-        touched = old_movies.join(additions.toDF("movie_id", "n_added", "added"), "movie_id")
-        touched = touched.selectExpr("*", "n_ratings + n_added AS new_n", "total + added AS new_total")
-        (old_level, old_pull), (level, pull) = self._level_and_pull("n_ratings", "total"), self._level_and_pull("new_n", "new_total")
-        shifts = touched.select("movie_id", (level - old_level).alias("level"), (pull - old_pull).alias("pull"))
-        _, pairs, movies, shifts = side_by_side(
-            self.spark,
-            lambda: write_table(fresh.rows.select("event_id"), self._table(step, "events")),
-            lambda: write_table(pair_totals(fresh.rows), self._table(step, "pairs")),
-            lambda: write_table(old_movies.union(additions).groupBy("movie_id").agg(*sums), self._table(step, "movies")),
-            lambda: measure(shifts),
-        )
-        corrections = attach(self._history("pairs"), shifts, "movie_id")
-        corrections = corrections.selectExpr("user_id", "0L", "-n_ratings * level", "n_ratings * pull")
-        old_users = read_table(self.spark, self._table(last, "users"))
-        self._store_users(step, old_users.union(corrections).union(self._user_terms(pairs, movies)))
+        if fresh.n_rows:
+            old_movies, additions = self._read(last, "movies"), movie_totals(fresh.rows)
+            movies = sum_by(old_movies.union(additions), "movie_id")
+            users = self._read(last, "users").union(self._corrections(old_movies, additions))
+            self._store(last + 1, fresh.rows.select("event_id"), fresh.rows, movies, users)
 
     def effect_table(self) -> DataFrame:
         """The current effects as ``term, entity_id, n_rows, effect``."""
-        movies, users = (read_table(self.spark, self._table(self._last_step(), name)) for name in ("movies", "users"))
+        last = self._last_step()
+        movies, users = self._read(last, "movies"), self._read(last, "users")
         mu = movies.agg(F.sum("total") / F.sum("n_ratings")).first()[0]
         b_u = (F.col("excess") - double(mu) * F.col("pull")) / (F.col("n_ratings") + self.penalty)
         return stack_effects(

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.four_effects import Penalties
+from halfstar.models.movie_user import fit_movie_user
 from halfstar.models.sweep import (
     FOUR_EFFECT_GRID,
     LEFT_OUT,
     FourEffectSweep,
     best_point,
+    half_fixed_settings,
     movie_user_errors,
     shared_settings,
 )
@@ -29,6 +31,9 @@ METHODS = (
 # The movie and user penalties that turn the two-effect model into models 0, 1 and 2.
 UNTUNED_SETTINGS = [(LEFT_OUT, LEFT_OUT), (0.0, LEFT_OUT), (0.0, 0.0)]
 
+SCORE_SCHEMA = "model_no int, method string, lam double, grain string, n_scored bigint, rmse double"
+CURVE_SCHEMA = "lam double, n_scored bigint, rmse double"
+
 
 class CurvePoint(NamedTuple):
     """The holdout error at one penalty."""
@@ -48,9 +53,8 @@ class Leaderboard(NamedTuple):
 
 def compare_untuned(train: DataFrame, holdout: DataFrame) -> DataFrame:
     """``model_no, method, n_scored, rmse`` of the mean alone, with movie effects and with user effects too."""
-    method = F.lit(list(METHODS))[F.col("setting")].alias("method")
-    errors = movie_user_errors(train, holdout, UNTUNED_SETTINGS)
-    return errors.select(F.col("setting").alias("model_no"), method, "n_scored", "rmse")
+    method = F.lit(list(METHODS))[F.col("model_no")].alias("method")
+    return fit_movie_user(train, penalty=0.0).scores(holdout).select("model_no", method, "n_scored", "rmse")
 
 
 def compare_all(train: DataFrame, holdout: DataFrame, catalogue: DataFrame) -> Leaderboard:
@@ -61,17 +65,17 @@ def compare_all(train: DataFrame, holdout: DataFrame, catalogue: DataFrame) -> L
     on genre rows, which ``grain`` points out: its RMSE is not over the same rows as the others'.
     """
     spark = train.sparkSession
-    two_effects, sweep = side_by_side(
+    two_effects, sums = side_by_side(
         spark,
         lambda: sorted(movie_user_errors(train, holdout, UNTUNED_SETTINGS + shared_settings()).collect()),
-        lambda: FourEffectSweep(train, holdout, catalogue),
+        lambda: FourEffectSweep(train, holdout, catalogue).residual_sums(shared_settings(FOUR_EFFECT_GRID)),
     )
     untuned, tuned = two_effects[: len(UNTUNED_SETTINGS)], two_effects[len(UNTUNED_SETTINGS) :]
     first_curve = [CurvePoint(row.movie_lam, row.n_scored, row.rmse) for row in tuned]
     model_3 = best_point(first_curve)
 
-    half_fixed = [Penalties(lam, lam, model_3.lam, model_3.lam) for lam in FOUR_EFFECT_GRID]
-    four_effects = sorted(sweep.errors(half_fixed + [Penalties.shared(lam) for lam in FOUR_EFFECT_GRID]).collect())
+    half_fixed = half_fixed_settings(model_3.lam)
+    four_effects = sorted(sums.errors(half_fixed + [Penalties.shared(lam) for lam in FOUR_EFFECT_GRID]).collect())
     points = [CurvePoint(row.movie_lam, row.n_genre_rows, row.genre_row_rmse) for row in four_effects]
     second_curve, refits = points[: len(half_fixed)], points[len(half_fixed) :]
     model_4 = refits[second_curve.index(best_point(second_curve))]
@@ -80,9 +84,5 @@ def compare_all(train: DataFrame, holdout: DataFrame, catalogue: DataFrame) -> L
     for model, grain in ((model_3, "rating"), (model_4, "rating_genre")):
         results.append((model.lam if model.n_scored else None, grain, model.n_scored, model.rmse))
     scores = [(model_no, METHODS[model_no], *result) for model_no, result in enumerate(results)]
-    curve_schema = "lam double, n_scored bigint, rmse double"
-    return Leaderboard(
-        literal_table(spark, scores, "model_no int, method string, lam double, grain string, n_scored bigint, rmse double"),
-        literal_table(spark, first_curve, curve_schema),
-        literal_table(spark, second_curve, curve_schema),
-    )
+    curves = (literal_table(spark, curve, CURVE_SCHEMA) for curve in (first_curve, second_curve))
+    return Leaderboard(literal_table(spark, scores, SCORE_SCHEMA), *curves)

@@ -6,11 +6,13 @@ each as ``sum(residual) / (rows + penalty)``. The penalty pulls thinly supported
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import double, shrunk_mean
-from halfstar.operators.lookup import Measured, attach, measure
+from halfstar.operators.lookup import attach, attach_both
+from halfstar.operators.measured import Measured, measure
+from halfstar.operators.metrics import score_predictions
 
 # The penalty of the deployed models.
 DEFAULT_PENALTY = 14.0
@@ -23,20 +25,22 @@ def movie_totals(ratings: DataFrame, *by: str) -> DataFrame:
 
 def measure_with_mean(totals: DataFrame) -> tuple[Measured, float | None]:
     """Checkpoint a table of ``n_ratings`` and ``total``, and take the mean rating in the same pass."""
-    measured = measure(totals, mu=F.sum("total") / F.sum("n_ratings"), n_ratings=F.sum("n_ratings"))
+    mu, n_ratings = F.expr("sum(total) / sum(n_ratings)"), F.expr("coalesce(sum(n_ratings), 0)")
+    measured = measure(totals, mu=mu, n_ratings=n_ratings)
     return measured, measured.totals["mu"]
 
 
-def shrunk_deviation(mu: float | None, penalty):
+def shrunk_deviation(mu: float | None, penalty: Column | float) -> Column:
     """The movie effect, from the columns ``n_ratings`` and ``total``."""
     return (F.col("total") - F.col("n_ratings") * double(mu)) / (F.col("n_ratings") + penalty)
 
 
 @dataclass(frozen=True)
 class MovieModel:
-    """The mean rating, which is None without ratings, and ``movie_id, n_i, b_i``."""
+    """The mean of ``n_ratings`` ratings, which is None without any, and ``movie_id, n_i, b_i``."""
 
     mu: float | None
+    n_ratings: int
     movies: Measured
 
     def fit_users(self, ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
@@ -54,13 +58,22 @@ class MovieUserModel(MovieModel):
 
     def with_effects(self, pairs: DataFrame) -> DataFrame:
         """Add ``n_i, b_i, n_u, b_u``, which are null for an unseen movie or user."""
-        return attach(attach(pairs, self.movies, "movie_id", "left"), self.users, "user_id", "left")
+        return attach_both(pairs, self.movies, self.users, "left")
 
     def with_baseline(self, pairs: DataFrame) -> DataFrame:
         """Add ``baseline``: the mean plus whichever effects are known."""
         known = [F.coalesce(effect, F.lit(0.0)) for effect in ("b_i", "b_u")]
         return self.with_effects(pairs).select(*pairs.columns, sum(known, double(self.mu)).alias("baseline"))
 
+    def scores(self, test: DataFrame) -> DataFrame:
+        """``model_no, n_scored, rmse, mae`` of the mean (0), plus the movie (1) and user (2) effects.
+
+        All three score the ratings whose user and movie are both known.
+        """
+        mu = double(self.mu)
+        predictions = [mu, mu + F.col("b_i"), mu + F.expr("b_i + b_u")]
+        return score_predictions(attach_both(test, self.movies, self.users), predictions)
+
     def effect_table(self) -> DataFrame:
         """Both effects in one table; see ``stack_effects``."""
         return stack_effects(self.movies.rows, self.users.rows)
@@ -76,10 +89,11 @@ def stack_effects(movies: DataFrame, users: DataFrame) -> DataFrame:
 def fit_movies(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> MovieModel:
     """Fit the mean and the movie effects in one pass over the ratings."""
     totals, mu = measure_with_mean(movie_totals(ratings))
-    return MovieModel(mu, totals.select("movie_id", n_i=F.col("n_ratings"), b_i=shrunk_deviation(mu, penalty)))
+    movies = totals.select("movie_id", n_i=F.col("n_ratings"), b_i=shrunk_deviation(mu, penalty))
+    return MovieModel(mu, totals.totals["n_ratings"], movies)
 
 
 def fit_movie_user(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> MovieUserModel:
     """Fit the mean and both effects in two passes over the ratings."""
     model = fit_movies(ratings, penalty)
-    return MovieUserModel(model.mu, model.movies, measure(model.fit_users(ratings, penalty)))
+    return MovieUserModel(model.mu, model.n_ratings, model.movies, measure(model.fit_users(ratings, penalty)))

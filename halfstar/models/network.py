@@ -5,7 +5,6 @@ fixed size however large the log is. In each epoch every partition trains its ow
 rows, and Spark averages the copies (Zinkevich et al., 2010).
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,12 +14,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.arrow import as_matrix
 from halfstar.functions.hashing import hash_bucket, uniform_draw
-from halfstar.functions.scale import HIGHEST_RATING, LOWEST_RATING, clamp_to_scale
+from halfstar.functions.scale import MIDDLE_RATING, clamp_to_scale
 from halfstar.functions.text import genre_names
-from halfstar.models.factors import as_matrix
-from halfstar.models.movie_user import fit_movie_user
-from halfstar.operators.lookup import Measured, attach, measure
+from halfstar.models.movie_user import MovieUserModel, fit_movie_user
+from halfstar.operators.lookup import attach_both
+from halfstar.operators.measured import Measured, measure
+from halfstar.operators.profile import pair_means
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import spill
 
 # Genres are hashed onto the bits of one bigint, so that new names need no vocabulary.
@@ -39,7 +41,7 @@ class NetworkSettings(NamedTuple):
     batch_size: int = 256
     learning_rate: float = 0.002
     effect_penalty: float = 3.0
-    rows_per_copy: int = 100_000
+    min_rows_per_copy: int = 100_000
     seed: int = 1
 
 
@@ -94,7 +96,8 @@ def _run_epoch(examples: DataFrame, start: np.ndarray, batch_size: int, learning
                 n_steps += 1
                 scale += (slope**2 - scale) / min(n_steps, 100)
                 weights -= learning_rate * slope / (np.sqrt(scale) + 1e-8)
-        yield pa.record_batch({"position": np.arange(len(start)), "weight": weights, "n_rows": np.full(len(start), n_rows)})
+        positions, sizes = np.arange(len(weights)), np.full(len(weights), n_rows)
+        yield pa.record_batch({"position": positions, "weight": weights, "n_rows": sizes})
 
     copies = examples.mapInArrow(train_copy, "position bigint, weight double, n_rows bigint").where("n_rows > 0")
     weights = start.copy()
@@ -118,7 +121,7 @@ class Encoder:
         For a train pair, ``own`` is its rating minus the mean. That is taken out of both effects
         again, so that the inputs do not give the target away.
         """
-        rows = attach(attach(pairs, self.movies, "movie_id", "left"), self.users, "user_id", "left")
+        rows = attach_both(pairs, self.movies, self.users, "left")
         rows = rows.fillna(0, ["n_i", "b_i", "n_u", "b_u", "genre_bits"])
         n_i, b_i, n_u, b_u = map(F.col, ("n_i", "b_i", "n_u", "b_u"))
         if own is not None:
@@ -150,23 +153,30 @@ class NetworkModel:
         return rows.select(*pairs.columns, clamp_to_scale(F.col("estimate")).alias("prediction"))
 
 
-def fit_network(ratings: DataFrame, catalogue: DataFrame, settings: NetworkSettings = DEFAULT_SETTINGS) -> NetworkModel:
-    """Train on each pair's mean rating."""
-    pairs = spill(ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating")))
-    effects = fit_movie_user(pairs, settings.effect_penalty)
-    genre_bits = F.aggregate(
-        genre_names(),
-        F.lit(0).cast("bigint"),
-        lambda bits, name: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), hash_bucket(N_GENRE_BITS, name))),
-    )
+def _with_genre_bit(bits: Column, name: Column) -> Column:
+    return bits.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), hash_bucket(N_GENRE_BITS, name)))
+
+
+def _encoder(effects: MovieUserModel, catalogue: DataFrame, penalty: float) -> Encoder:
+    genre_bits = F.aggregate(genre_names(), F.expr("0L"), _with_genre_bit)
     described = catalogue.select("movie_id", "release_year", genre_bits.alias("genre_bits"))
-    mu = (LOWEST_RATING + HIGHEST_RATING) / 2 if effects.mu is None else effects.mu
-    encoder = Encoder(mu, settings.effect_penalty, measure(effects.movies.rows.join(described, "movie_id", "full")), effects.users)
+    movies = measure(effects.movies.rows.join(described, "movie_id", "full"))
+    return Encoder(MIDDLE_RATING if effects.mu is None else effects.mu, penalty, movies, effects.users)
 
-    examples = encoder.encode(pairs.withColumn("target", F.col("rating") - mu), F.col("target"))
-    n_copies = max(1, math.ceil((effects.movies.totals["n_ratings"] or 0) / settings.rows_per_copy))
+
+def fit_network(ratings: DataFrame, catalogue: DataFrame, settings: NetworkSettings = DEFAULT_SETTINGS) -> NetworkModel:
+    """Train on each pair's mean rating, in a seeded random order."""
+    pairs = spill(pair_means(ratings))
+    effects = fit_movie_user(pairs, settings.effect_penalty)
+    encoder = _encoder(effects, catalogue, settings.effect_penalty)
     draw = uniform_draw(settings.seed, "movie_id", "user_id")
-    examples = spill(examples.repartition(n_copies, draw).sortWithinPartitions(draw).select("numbers", "genre_bits", "target"))
+    n_copies = min(1 + effects.n_ratings // settings.min_rows_per_copy, shuffle_partitions(ratings.sparkSession))
+    examples = spill(
+        encoder.encode(pairs.withColumn("target", F.col("rating") - encoder.mu), own=F.col("target"))
+        .repartition(n_copies, draw)
+        .sortWithinPartitions(draw)
+        .select("numbers", "genre_bits", "target")
+    )
 
     weights = _first_weights(settings)
     for epoch in range(settings.n_epochs):

@@ -1,17 +1,25 @@
 """Fitting and scoring many penalties at once.
 
-A sweep reads the log as often as a single fit does. Sums that depend on the penalty sit side by
-side in one aggregate, and no rating is repeated per penalty. Test ratings are reduced to count,
-sum and sum of squares per user or movie, which is all that a squared error needs.
+A sweep costs about as much as a single fit. A movie's count and total serve every penalty, user
+effects are fitted for all penalties in one shuffle, and year and genre effects come from sums.
 """
 
 import math
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.numeric import COMPARED_DECIMALS, comparable, root_mean, sql_number, squared_error_around
+from halfstar.functions.numeric import (
+    COMPARED_DECIMALS,
+    comparable,
+    root_mean,
+    sql_array,
+    sql_number,
+    squared_error_around,
+)
+from halfstar.functions.text import genre_pieces
 from halfstar.models.four_effects import (
     DEFAULT_PENALTIES,
     Penalties,
@@ -20,99 +28,101 @@ from halfstar.models.four_effects import (
     with_cell_effects,
     year_genre_cells,
 )
-from halfstar.models.movie_user import movie_totals
-from halfstar.operators.lookup import attach, measure
-from halfstar.sources.scratch import literal_table
+from halfstar.models.residuals import IdPenalties, sum_residuals
+from halfstar.operators.lookup import HotKeys, attach
+from halfstar.operators.measured import measure
+from halfstar.session import side_by_side
+from halfstar.sources.scratch import checkpoint, literal_table
 
 # The penalties tried for the two-effect model (0 to 10 by 0.25) and the four-effect model (0 to 20).
 MOVIE_USER_GRID = tuple(quarters / 4 for quarters in range(41))
 FOUR_EFFECT_GRID = tuple(float(penalty) for penalty in range(21))
 
 LEFT_OUT = math.inf
-SMALLEST_GAIN = 1e-5
+SMALLEST_GAIN = 5e-6
+SUM_LABELS = ["release_year", "genres", "is_test"]
 
 
-def _array(expressions: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(expressions)})")
+def shared_settings(grid: Sequence[float] = MOVIE_USER_GRID) -> list[IdPenalties]:
+    """Settings in which movie and user have the same penalty."""
+    return [(lam, lam) for lam in grid]
 
 
-def _each_setting(names: Sequence[str], settings: Sequence[Sequence[float | int]]) -> Column:
-    """A generator with one row per setting: its position as ``setting`` and its values under ``names``."""
+def half_fixed_settings(fixed: float, grid: Sequence[float] = FOUR_EFFECT_GRID) -> list[Penalties]:
+    """Settings in which movie and user share each penalty of the grid, while year and genre keep ``fixed``."""
+    return [Penalties(lam, lam, fixed, fixed) for lam in grid]
 
-    def struct(position: int, values: Sequence[float | int]) -> str:
-        fields = (f"{sql_number(value)} AS {name}" for name, value in zip(names, values, strict=True))
-        return f"struct({position} AS setting, {', '.join(fields)})"
 
-    return F.inline(_array(struct(position, values) for position, values in enumerate(settings)))
+def _at(position: str, figures: Iterable[float | int | None]) -> Column:
+    """The one of these figures whose position is in the given column."""
+    return sql_array(map(sql_number, figures))[F.col(position)]
 
 
-def _moments(residuals: Sequence[str]) -> list[Column]:
-    return [
-        F.count("*").alias("n_test"),
-        _array(f"sum({residual})" for residual in residuals).alias("test_sums"),
-        _array(f"sum(({residual}) * ({residual}))" for residual in residuals).alias("test_squares"),
-    ]
+def _per_setting(rows: DataFrame, settings: Sequence) -> DataFrame:
+    return rows.selectExpr("*", f"explode(sequence(0, {len(settings) - 1})) AS setting")
 
 
-def _test_error(guess: Column) -> Column:
-    return squared_error_around(F.col("n_test"), F.expr("test_sums[slot]"), F.expr("test_squares[slot]"), guess)
+def _stacked(train: DataFrame, test: DataFrame, *extra: str) -> DataFrame:
+    columns = ["user_id", "movie_id", "rating", *extra]
+    return train.selectExpr(*columns, "false AS is_test").union(test.selectExpr(*columns, "true"))
 
 
-def trial_errors(
-    train: DataFrame, test: DataFrame, trials: Sequence[int], settings: Sequence[tuple[float, float]]
-) -> DataFrame:
-    """Score the two-effect model at every ``(movie penalty, user penalty)``, in several trials at once.
+def trial_errors(train: DataFrame, test: DataFrame, n_trials: int, settings: Sequence[IdPenalties]) -> DataFrame:
+    """Score the two-effect model at every setting, in several trials at once.
 
-    Both inputs have an int column ``trial``, such as a fold, a seed or a period; each trial has a
-    fit of its own. Test rows with an unseen user or movie are skipped. Returns
+    A trial, such as a fold, a seed or a period, has a fit of its own and a number from 0. In both
+    inputs the array ``trials`` lists the ones that a rating takes part in. Test ratings with an
+    unseen user or movie are skipped. Returns
     ``trial, setting, movie_lam, user_lam, n_train, n_scored, squared_error, rmse``.
     """
-    columns = ["trial", "user_id", "movie_id", "rating"]
-    per_trial = {
-        name: _array(f"sum(if(trial = {trial}, {name}, 0))" for trial in trials) for name in ("n_ratings", "total")
+    spark, ratings, trials = train.sparkSession, _stacked(train, test, "trials"), range(n_trials)
+    trains_in = [f"NOT is_test AND array_contains(trials, {trial})" for trial in trials]
+    totals = ratings.groupBy("movie_id").agg(
+        F.expr("count(*) AS n_rows"),
+        sql_array(f"count_if({condition})" for condition in trains_in).alias("counts"),
+        sql_array(f"sum(if({condition}, rating, 0))" for condition in trains_in).alias("totals"),
+    )
+    overall = {
+        "n_ratings": F.expr("coalesce(sum(n_rows), 0)"),
+        "sizes": sql_array(f"coalesce(sum(counts[{trial}]), 0)" for trial in trials),
+        "means": sql_array(f"try_divide(sum(totals[{trial}]), sum(counts[{trial}]))" for trial in trials),
     }
-    totals = measure(movie_totals(train, "trial"), **per_trial)
-    sizes = [n or 0 for n in totals.totals["n_ratings"]]
-    means = [total / n if n else None for total, n in zip(totals.totals["total"], sizes, strict=True)]
-    mu = F.map_from_arrays(F.lit(list(trials)), _array(map(sql_number, means)))[F.col("trial")]
-    movies = totals.select("trial", "movie_id", "n_ratings", mu=mu, deviation=F.col("total") - F.col("n_ratings") * mu)
-
-    movie_lams = list(dict.fromkeys(movie_lam for movie_lam, _ in settings))
-    residuals = [f"rating - mu - deviation / (n_ratings + {sql_number(lam)})" for lam in movie_lams]
-
-    def per_user(ratings: DataFrame, *sums: Column) -> DataFrame:
-        return attach(ratings.select(columns), movies, ["trial", "movie_id"]).groupBy("trial", "user_id").agg(*sums)
-
-    fitted = per_user(train, F.count("*").alias("n_u"), _array(f"sum({each})" for each in residuals).alias("sums"))
-    users = per_user(test, *_moments(residuals)).join(fitted, ["trial", "user_id"])
-    slots = [(movie_lams.index(movie_lam), float(user_lam)) for movie_lam, user_lam in settings]
-    errors = (
-        users.select("*", _each_setting(["slot", "lam"], slots))
-        .groupBy("trial", "setting")
-        .agg(F.sum("n_test").alias("n_scored"), F.sum(_test_error(F.expr("sums[slot] / (n_u + lam)"))).alias("squared_error"))
+    hot_users = HotKeys(ratings, "user_id")
+    movies, _ = side_by_side(spark, lambda: measure(totals, **overall), hot_users.count)
+
+    rows = attach(ratings, movies, HotKeys(movies.rows, "movie_id", counted_by="n_rows"))
+    rows = rows.selectExpr("*", "explode(trials) AS trial").where("counts[trial] > 0")
+    rows = rows.withColumn("mu", _at("trial", movies.totals["means"])).selectExpr(
+        "trial",
+        "user_id",
+        "rating - mu AS centred",
+        "totals[trial] - counts[trial] * mu AS deviation",
+        "double(counts[trial]) AS n_i",
+        "double(NOT is_test) AS weight",
+        "is_test AS is_reported",
+    )
+    sums = sum_residuals(rows, movies.totals["n_ratings"], hot_users, settings, ["trial"])
+
+    nothing = [(trial, 0, setting, 0.0) for trial in trials for setting in range(len(settings))]
+    terms = literal_table(spark, nothing, "trial int, n bigint, setting int, error double")
+    terms = terms.union(sums.select("trial", "n", F.posexplode("squares")))
+    movie_lam, user_lam = (_at("setting", map(float, penalties)) for penalties in zip(*settings, strict=True))
+    return terms.groupBy("trial", "setting").agg(
+        movie_lam.alias("movie_lam"),
+        user_lam.alias("user_lam"),
+        _at("trial", movies.totals["sizes"]).alias("n_train"),
+        F.sum("n").alias("n_scored"),
+        F.sum("error").alias("squared_error"),
+        root_mean(F.sum("error"), F.sum("n")).alias("rmse"),
     )
-
-    wanted = [
-        (trial, position, *setting, n_train)
-        for trial, n_train in zip(trials, sizes, strict=True)
-        for position, setting in enumerate(settings)
-    ]
-    schema = "trial int, setting int, movie_lam double, user_lam double, n_train bigint"
-    scores = literal_table(train.sparkSession, wanted, schema).join(F.broadcast(errors), ["trial", "setting"], "left")
-    return scores.fillna(0, "n_scored").withColumn("rmse", root_mean("squared_error", "n_scored"))
 
 
-def movie_user_errors(train: DataFrame, test: DataFrame, settings: Sequence[tuple[float, float]]) -> DataFrame:
+def movie_user_errors(train: DataFrame, test: DataFrame, settings: Sequence[IdPenalties]) -> DataFrame:
     """``setting, movie_lam, user_lam, n_scored, rmse`` of the two-effect model for each pair of penalties."""
-    errors = trial_errors(train.withColumn("trial", F.lit(0)), test.withColumn("trial", F.lit(0)), [0], settings)
+    errors = trial_errors(*(rows.withColumn("trials", F.lit([0])) for rows in (train, test)), 1, settings)
     return errors.select("setting", "movie_lam", "user_lam", "n_scored", "rmse")
 
 
-def shared_settings(grid: Sequence[float] = MOVIE_USER_GRID) -> list[tuple[float, float]]:
-    """Settings in which movie and user have the same penalty."""
-    return [(lam, lam) for lam in grid]
-
-
 def movie_user_curve(train: DataFrame, test: DataFrame, grid: Sequence[float] = MOVIE_USER_GRID) -> DataFrame:
     """``lam, n_scored, rmse`` of the two-effect model for each shared penalty."""
     return movie_user_errors(train, test, shared_settings(grid)).selectExpr("movie_lam AS lam", "n_scored", "rmse")
@@ -124,74 +134,92 @@ def mark_best(curve: DataFrame, *penalties: str) -> DataFrame:
     return curve.withColumn("is_best", F.isnotnull("rmse") & (place == 1))
 
 
+def _compared_rmse(point: Row) -> float:
+    return math.inf if point.rmse is None else round(point.rmse, COMPARED_DECIMALS)
+
+
 def best_point(curve: Iterable[Row]) -> Row:
     """The point of a collected curve that ``mark_best`` marks, or the first penalty if none has a score."""
-    return min(curve, key=lambda point: (math.inf if point.rmse is None else round(point.rmse, COMPARED_DECIMALS), point.lam))
+    return min(curve, key=lambda point: (_compared_rmse(point), point.lam))
 
 
-class FourEffectSweep:
-    """Scores the four-effect model on one train and test set, at as many penalties as are asked for."""
+@dataclass(frozen=True)
+class ResidualSums:
+    """What movie and user effects leave of the train and test ratings, per release year and list of genres.
 
-    def __init__(self, train: DataFrame, test: DataFrame, catalogue: DataFrame):
-        self._train, self._test = (rows.select("user_id", "movie_id", "rating") for rows in (train, test))
-        self._movies, mu = rated_movies(self._train, catalogue)
-        self._centred = f"rating - {sql_number(mu)}"
-
-    def _user_effects(self, id_penalties: Sequence[tuple[float, float]]) -> DataFrame:
-        effects = (
-            f"sum(weight * ({self._centred} - deviation / (n_i + {sql_number(movie_lam)})))"
-            f" / (sum(weight) + {sql_number(user_lam)})"
-            for movie_lam, user_lam in id_penalties
-        )
-        rows = attach(self._train, self._movies.select("movie_id", "weight", "n_i", "deviation"), "movie_id")
-        return rows.groupBy("user_id").agg(_array(effects).alias("b_u"))
+    The arrays have one entry for each of ``id_penalties``. Year and genre penalties can be tried on
+    this table alone, without reading a rating again.
+    """
+
+    rows: DataFrame
+    id_penalties: Sequence[IdPenalties]
 
     def errors(self, settings: Sequence[Penalties]) -> DataFrame:
-        """One row per setting, with its four penalties and its error at two grains.
+        """One row per ``setting``, with its four penalties and its error at two grains.
 
         ``n_scored`` and ``rmse`` count a test rating once, predicted by the mean over its genres.
         ``n_genre_rows`` and ``genre_row_rmse`` score every genre row on its own.
         """
-        spark = self._train.sparkSession
-        lams = [f"{effect}_lam" for effect in Penalties._fields]
-        id_penalties = list(dict.fromkeys(setting[:2] for setting in settings))
-        slots = [(id_penalties.index(setting[:2]), *map(float, setting)) for setting in settings]
-        users = measure(self._user_effects(id_penalties))
-        residuals = [f"{self._centred} - b_u[{slot}]" for slot in range(len(id_penalties))]
-
-        def per_movie_and_setting(ratings: DataFrame, *sums: Column) -> DataFrame:
-            movies = attach(ratings, users, "user_id").groupBy("movie_id").agg(*sums)
-            movies = movies.join(self._movies.join_side, "movie_id").select("*", _each_setting(["slot", *lams], slots))
-            return movies.withColumn("b_i", F.expr("deviation / (n_i + movie_lam)"))
-
-        trained = per_movie_and_setting(self._train, _array(f"sum({each})" for each in residuals).alias("sums"))
-        trained = trained.withColumn("residual", F.expr("sums[slot] - n_ratings * b_i"))
-        cells = year_genre_cells(trained, "setting", "year_lam", "genre_lam")
-        cells = fit_on_cells(cells, ["setting", "release_year"], "y", F.col("year_lam"))
-        cells = measure(fit_on_cells(cells, ["setting", "genre"], "g", F.col("genre_lam")))
-
-        tested = per_movie_and_setting(self._test, *_moments(residuals)).selectExpr(
-            "movie_id", "setting", "release_year", "genres", "weight", "b_i", "n_test",
-            "test_sums[slot] AS test_sum", "test_squares[slot] AS test_square",
+        lams = Penalties(*(_at("setting", map(float, penalties)) for penalties in zip(*settings, strict=True)))
+        slot = _at("setting", (self.id_penalties.index(setting[:2]) for setting in settings))
+        kind = ["setting", "release_year", "genres"]
+        rows = _per_setting(self.rows, settings).select(
+            *kind, "is_test", "n", F.col("sums")[slot].alias("residual"), F.col("squares")[slot].alias("squares")
+        )
+
+        cells = year_genre_cells(rows.where("NOT is_test").withColumnRenamed("n", "n_ratings"), "setting")
+        cells = fit_on_cells(cells, ["setting", "release_year"], "y", lams.year)
+        cells = measure(fit_on_cells(cells, ["setting", "genre"], "g", lams.genre))
+
+        tested = with_cell_effects(rows.where("is_test"), cells, kind)
+        n_test, weight = F.col("n"), F.size(genre_pieces())
+        error = squared_error_around(n_test, F.col("residual"), F.col("squares"), F.expr("b_y + b_g"))
+        row_error = weight * (error + n_test * F.col("genre_variance"))
+
+        nothing = [(setting, 0, 0.0, 0, 0.0) for setting in range(len(settings))]
+        schema = "setting int, n_test bigint, error double, n_rows bigint, row_error double"
+        terms = literal_table(rows.sparkSession, nothing, schema)
+        terms = terms.union(tested.select("setting", n_test, error, weight * n_test, row_error))
+        return terms.groupBy("setting").agg(
+            *(lam.alias(f"{effect}_lam") for effect, lam in lams._asdict().items()),
+            F.sum("n_test").alias("n_scored"),
+            root_mean(F.sum("error"), F.sum("n_test")).alias("rmse"),
+            F.sum("n_rows").alias("n_genre_rows"),
+            root_mean(F.sum("row_error"), F.sum("n_rows")).alias("genre_row_rmse"),
+        )
+
+
+class FourEffectSweep:
+    """Scores the four-effect model on one train and test set, at as many penalties as are asked for."""
+
+    def __init__(self, train: DataFrame, test: DataFrame, catalogue: DataFrame):
+        ratings = _stacked(train, test)
+        self._hot_users = HotKeys(ratings, "user_id")
+        (movies, mu), self._n_ratings, _ = side_by_side(
+            train.sparkSession, lambda: rated_movies(train, catalogue), ratings.count, self._hot_users.count
         )
-        n_test, weight = F.col("n_test"), F.col("weight")
-        error = squared_error_around(n_test, F.col("test_sum"), F.col("test_square"), F.expr("b_i + b_catalogue"))
-        genre_row_error = weight * (error + n_test * F.col("genre_variance"))
-        errors = with_cell_effects(tested, cells, "setting").groupBy("setting").agg(
-            F.sum(n_test).alias("n_scored"),
-            root_mean(F.sum(error), F.sum(n_test)).alias("rmse"),
-            F.sum(weight * n_test).alias("n_genre_rows"),
-            root_mean(F.sum(genre_row_error), F.sum(weight * n_test)).alias("genre_row_rmse"),
+        self._rows = attach(ratings, movies, "movie_id").selectExpr(
+            "0 AS trial",
+            "user_id",
+            f"rating - {sql_number(mu)} AS centred",
+            "deviation",
+            "double(n_i) AS n_i",
+            "if(is_test, 0D, weight) AS weight",
+            "true AS is_reported",
+            *SUM_LABELS,
         )
 
-        schema = ", ".join(["setting int", *(f"{lam} double" for lam in lams)])
-        wanted = literal_table(spark, [(position, *setting) for position, setting in enumerate(settings)], schema)
-        return wanted.join(F.broadcast(errors), "setting", "left").fillna(0, ["n_scored", "n_genre_rows"])
+    def residual_sums(self, id_penalties: Sequence[IdPenalties]) -> ResidualSums:
+        """Fit movie and user effects at each pair of penalties, in one pass over the ratings."""
+        partial_sums = sum_residuals(self._rows, self._n_ratings, self._hot_users, id_penalties, SUM_LABELS)
+        slots = range(len(id_penalties))
+        totals = (sql_array(f"sum({name}[{slot}])" for slot in slots).alias(name) for name in ("sums", "squares"))
+        summed = partial_sums.groupBy(SUM_LABELS).agg(F.sum("n").alias("n"), *totals)
+        return ResidualSums(checkpoint(summed), list(id_penalties))
 
-    def id_penalty_curve(self, fixed: float, grid: Sequence[float] = FOUR_EFFECT_GRID) -> DataFrame:
-        """The error on genre rows as movie and user share each penalty, while year and genre keep ``fixed``."""
-        errors = self.errors([Penalties(lam, lam, fixed, fixed) for lam in grid])
-        return errors.selectExpr("movie_lam AS lam", "year_lam AS fixed_lam", "n_genre_rows AS n_scored", "genre_row_rmse AS rmse")
+    def errors(self, settings: Sequence[Penalties]) -> DataFrame:
+        """See ``ResidualSums.errors``."""
+        return self.residual_sums(list(dict.fromkeys(setting[:2] for setting in settings))).errors(settings)
 
     def descend(self, start: Penalties = DEFAULT_PENALTIES, grid: Sequence[float] = FOUR_EFFECT_GRID) -> Row:
         """Change penalties until no single change lowers the RMSE by more than ``SMALLEST_GAIN``.
@@ -206,15 +234,14 @@ class FourEffectSweep:
             return [point, *(point._replace(**{effect: lam}) for lam in grid)]
 
         def best(points: Iterable[Penalties]) -> Penalties:
-            return min(points, key=lambda point: round(scores[point].rmse, COMPARED_DECIMALS))
+            return min(points, key=lambda point: _compared_rmse(scores[point]))
 
         current = start
         while True:
             around = {effect: changes(current, effect) for effect in Penalties._fields}
-            unscored = list(dict.fromkeys(point for points in around.values() for point in points if point not in scores))
-            if unscored:
-                scores.update({unscored[row.setting]: row for row in sorted(self.errors(unscored).collect())})
-            if scores[current].rmse is None or scores[current].rmse - scores[best(scores)].rmse <= SMALLEST_GAIN / 2:
+            if unscored := sorted({point for points in around.values() for point in points} - set(scores)):
+                scores.update(zip(unscored, sorted(self.errors(unscored).collect()), strict=True))
+            if scores[current].rmse is None or scores[current].rmse - scores[best(scores)].rmse <= SMALLEST_GAIN:
                 return scores[current]
             leap = Penalties(*(getattr(best(points), effect) for effect, points in around.items()))
             current = best(scores) if leap in scores else leap

@@ -6,75 +6,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import hash_bucket
-from halfstar.operators.lookup import attach, measure, use_all_cores
-from halfstar.sources.scratch import spill
+from halfstar.functions.numeric import sql_array
+from halfstar.operators.lookup import HotKeys, attach
+from halfstar.operators.measured import Measured, measure
+from halfstar.sources.scratch import checkpoint, spill
 
 MIN_OVERLAP = 0.4
 MIN_AUDIENCE = 10
 
-# The chance that a pair right at the threshold shares no bucket, which sets the number of bands.
+# The chance that two large audiences right at the threshold share no bucket, which sets the number of bands.
 MISS_CHANCE = 0.005
 # A candidate is recounted unless its sketches agree this many standard deviations too rarely.
 SKETCH_MARGIN = 3.5
 # A crowded bucket is compared in tiles of about this many movies a side.
 TILE_SIDE = 256
+# The low bits of a user's hash are the same under every hash function, which tells whose a minimum is.
+OWNER_BITS = 16
+OWNER_MASK = 2**OWNER_BITS - 1
 
 
-def _sketches(audiences: DataFrame, n_hashes: int, min_audience: int) -> DataFrame:
-    """Per movie, its audience ``size`` and the smallest value of each hash over its users.
-
-    The low bits of a value are the same under every hash, so they tell whether two minima are the
-    same user's.
-    """
-    minima = (f"min(shiftleft(xxhash64(user_id, {number}), 16) | (xxhash64(user_id) & 65535))" for number in range(n_hashes))
-    sketches = audiences.groupBy("movie_id").agg(F.expr("count(*) AS size"), F.expr(f"array({', '.join(minima)}) AS sketch"))
-    return sketches.where(F.col("size") >= min_audience)
+def _sketches(audiences: DataFrame, n_hashes: int) -> DataFrame:
+    """Per movie, its audience ``size`` and, as ``sketch``, the smallest value of each hash over its users."""
+    owner = f"xxhash64(user_id) & {OWNER_MASK}"
+    minima = (f"min(shiftleft(xxhash64({number}, user_id), {OWNER_BITS}) | ({owner}))" for number in range(n_hashes))
+    return audiences.groupBy("movie_id").agg(F.expr("count(*) AS size"), sql_array(minima).alias("sketch"))
 
 
-def _bucket_mates(sketches: DataFrame, n_bands: int, min_overlap: float) -> DataFrame:
-    """The distinct ``movie_a, movie_b`` of comparable size that agree in both minima of some band."""
-    banded = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
+def _bucket_members(sketches: DataFrame, n_bands: int) -> DataFrame:
+    """``movie_id, size, bucket, n_tiles`` for each band in which another movie has the same two minima."""
+    banded = sketches.selectExpr("*", f"explode(sequence(0, {n_bands - 1})) AS band")
     banded = banded.selectExpr("movie_id", "size", "sketch[2 * band] AS first", "sketch[2 * band + 1] AS second")
     # A bucket must stand for two users, or one user who rated everything would unite all movies.
-    members = banded.where("(first ^ second) & 65535 != 0").selectExpr("movie_id", "size", "xxhash64(first, second) AS bucket")
-    shared = members.groupBy("bucket").count().where("count > 1")
-    members = attach(members, measure(shared.select("bucket", F.ceil(F.col("count") / TILE_SIDE).alias("n_tiles"))), "bucket")
-
-    own_tile, every_tile = hash_bucket(F.col("n_tiles"), "movie_id"), F.explode(F.expr("sequence(0, int(n_tiles) - 1)"))
-
-    def side(name: str, own: str, every: str) -> DataFrame:
-        described = [F.col("movie_id").alias(f"movie_{name}"), F.col("size").alias(f"size_{name}")]
-        return members.select("bucket", own_tile.alias(own), every_tile.alias(every), *described)
-
-    mates = side("a", "row", "column").join(side("b", "column", "row"), ["bucket", "row", "column"])
+    of_two_users = banded.where(f"(first ^ second) & {OWNER_MASK} != 0")
+    members = of_two_users.selectExpr("movie_id", "size", "xxhash64(first, second) AS bucket")
+    shared = measure(members.groupBy("bucket").count().where("count > 1"))
+    tiled = shared.select("bucket", n_tiles=F.ceil(F.col("count") / TILE_SIDE).cast("int"))
+    return attach(members, tiled, HotKeys(shared.rows, "bucket", counted_by="count"))
+
+
+def _candidates(members: DataFrame, min_overlap: float) -> DataFrame:
+    """The distinct ``movie_a, movie_b`` that share a bucket and are close enough in size to overlap that much."""
+
+    def side(name: str, own_axis: str, other_axis: str) -> DataFrame:
+        return members.select(
+            "bucket",
+            hash_bucket(F.col("n_tiles"), "movie_id").alias(own_axis),
+            F.expr("explode(sequence(0, n_tiles - 1))").alias(other_axis),
+            F.col("movie_id").alias(f"movie_{name}"),
+            F.col("size").alias(f"size_{name}"),
+        )
+
+    mates = side("a", "across", "down").join(side("b", "down", "across"), ["bucket", "across", "down"])
     is_comparable = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_overlap
     return mates.where(F.expr("movie_a < movie_b") & is_comparable).select("movie_a", "movie_b").distinct()
 
 
-def shared_audiences(ratings: DataFrame, min_overlap: float = MIN_OVERLAP, min_audience: int = MIN_AUDIENCE) -> DataFrame:
+def _plausible(candidates: DataFrame, sketches: Measured, n_hashes: int, min_overlap: float) -> DataFrame:
+    """The candidates whose whole sketches do not rule them out: ``movie_a, movie_b, size_a, size_b``."""
+    rows = candidates
+    for name in ("a", "b"):
+        side = sketches.renamed(f"movie_{name}", f"size_{name}", f"sketch_{name}")
+        rows = attach(rows, side, HotKeys(candidates, f"movie_{name}"))
+    n_agreeing = F.expr(" + ".join(f"int(sketch_a[{number}] = sketch_b[{number}])" for number in range(n_hashes)))
+    fewest = n_hashes * min_overlap - SKETCH_MARGIN * math.sqrt(n_hashes * min_overlap * (1 - min_overlap))
+    return rows.where(n_agreeing >= fewest).select("movie_a", "movie_b", "size_a", "size_b")
+
+
+def shared_audiences(
+    ratings: DataFrame, min_overlap: float = MIN_OVERLAP, min_audience: int = MIN_AUDIENCE
+) -> DataFrame:
     """``movie_a, movie_b, n_common, overlap`` for audiences whose Jaccard overlap reaches ``min_overlap``.
 
-    Every reported figure is exact. A pair right at the threshold is missed about once in fifty
+    Every reported figure is exact. A pair right at the threshold is missed about once in a hundred
     times, and a closer one far more rarely.
     """
     if not 0 < min_overlap < 1:
         raise ValueError("min_overlap must lie between 0 and 1")
     n_bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - min_overlap**2))
-    n_hashes = 2 * n_bands
     audiences = spill(ratings.select("user_id", "movie_id").distinct())
-    sketches = measure(_sketches(use_all_cores(audiences), n_hashes, min_audience))
-
-    candidates = spill(_bucket_mates(sketches.rows, n_bands, min_overlap))
-    for name in ("a", "b"):
-        renamed = sketches.select(**{f"movie_{name}": F.col("movie_id"), f"size_{name}": F.col("size"), f"sketch_{name}": F.col("sketch")})
-        candidates = attach(candidates, renamed, f"movie_{name}")
-    n_agreeing = F.expr(" + ".join(f"int(sketch_a[{number}] = sketch_b[{number}])" for number in range(n_hashes)))
-    fewest = n_hashes * min_overlap - SKETCH_MARGIN * math.sqrt(n_hashes * min_overlap * (1 - min_overlap))
-    pair = ["movie_a", "movie_b", "size_a", "size_b"]
-    likely = measure(candidates.where(n_agreeing >= fewest).select(pair))
-
-    probes = attach(audiences.withColumnRenamed("movie_id", "movie_a"), likely, "movie_a")
-    common = probes.join(audiences.withColumnRenamed("movie_id", "movie_b"), ["user_id", "movie_b"])
-    counted = common.groupBy(pair).agg(F.expr("count(*) AS n_common"))
-    overlaps = counted.selectExpr("movie_a", "movie_b", "n_common", "n_common / (size_a + size_b - n_common) AS overlap")
+    sketches = measure(_sketches(audiences, 2 * n_bands).where(F.col("size") >= min_audience))
+    candidates = checkpoint(_candidates(_bucket_members(sketches.rows, n_bands), min_overlap))
+    plausible = measure(_plausible(candidates, sketches, 2 * n_bands, min_overlap))
+
+    fans_of_a = attach(audiences.withColumnRenamed("movie_id", "movie_a"), plausible, "movie_a")
+    fans_of_b = audiences.withColumnRenamed("movie_id", "movie_b").hint("merge")
+    counted = fans_of_a.join(fans_of_b, ["user_id", "movie_b"]).groupBy(plausible.rows.columns).count()
+    overlaps = counted.selectExpr("movie_a", "movie_b", "count n_common", "count / (size_a + size_b - count) overlap")
     return overlaps.where(F.col("overlap") >= min_overlap)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import KeyedFacts, Measured, attach, measure
+from halfstar.operators.lookup import KeyedFacts, attach_both
+from halfstar.operators.measured import Measured, measure
 from halfstar.sources.scratch import spill
 
 MIN_SUPPORT = 5
@@ -37,4 +38,4 @@ def dense_core(pairs: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     is_user, n_users = F.col("is_user"), nodes.totals["n_users"]
     users = nodes.where(is_user, n_users).select(user_id=F.col("id"))
     movies = nodes.where(~is_user, nodes.n_rows - n_users).select(movie_id=F.col("id"))
-    return attach(attach(pairs, users, "user_id", "left_semi"), movies, "movie_id", "left_semi")
+    return attach_both(pairs, movies, users, "left_semi").select(pairs.columns)

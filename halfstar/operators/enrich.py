@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.text import genre_pieces
-from halfstar.operators.lookup import attach, measure, measure_in_place
+from halfstar.operators.lookup import attach
+from halfstar.operators.measured import measure, measure_in_place
 
 
 def with_catalogue(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add the catalogue's columns to every row. They are null for an uncatalogued movie."""
-    return attach(ratings, measure_in_place(catalogue), "movie_id", "left")
+    described = [name for name in catalogue.columns if name != "movie_id"]
+    return attach(ratings, measure_in_place(catalogue), "movie_id", "left").select(*ratings.columns, *described)
 
 
 def with_catalogue_for_few(rows: DataFrame, catalogue: DataFrame) -> DataFrame:

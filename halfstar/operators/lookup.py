@@ -1,199 +1,136 @@
 """Joining a keyed table onto a much larger one in which a single key may dominate.
 
-Movie and user tables grow with the log, so none is broadcast on trust. ``measure`` computes a
-table once and weighs it on the way. ``attach`` broadcasts it if that weight is within
-``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles, with the rows of every hot key
-salted over as many tasks as their number calls for.
+Movie and user tables grow with the log, so none is broadcast on trust. ``attach`` broadcasts a
+table whose measured size allows it. Otherwise it shuffles, with the rows of every hot key salted
+over as many tasks as their number calls for.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass, field, replace
-from functools import reduce
-from operator import add
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, IntegralType, NumericType, StringType, StructField
+from pyspark.sql.types import IntegralType
 
 from halfstar.functions.hashing import hash_bucket
-from halfstar.sources.scratch import checkpoint
+from halfstar.operators.measured import Measured, measure
+from halfstar.session import shuffle_partitions
 
-WORD_BYTES = 8
-BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
-# A shuffled table is hashed in memory up to this size per partition, and sorted beyond it.
-HASH_JOIN_BYTES = 32 * 2**20
 # Hot keys are cut into pieces so that this many make up an average partition.
-PIECES_PER_PARTITION = 4
+PIECES_PER_PARTITION = 8
+# With too few partitions for the data, pieces are still kept to this many rows, up to this many pieces.
+PIECE_ROWS = 1_000_000
+MAX_PIECES = 1_000_000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
-    number = setting.rstrip("".join(BYTE_UNITS))
-    return int(number) * BYTE_UNITS[setting[len(number) :]]
-
-
-@dataclass(frozen=True)
-class Measured:
-    """A computed table with its row count, its size in memory and any totals taken on the way."""
-
-    rows: DataFrame
-    n_rows: int
-    n_bytes: int
-    totals: Mapping = field(default_factory=dict)
-
-    @property
-    def fits_broadcast(self) -> bool:
-        """Whether the measured size is within the session's broadcast threshold."""
-        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
-
-    @property
-    def join_side(self) -> DataFrame:
-        """The rows, hinted for their size. Enough for a join whose other side has no hot key."""
-        return self.rows.hint(self.strategy)
-
-    @property
-    def strategy(self) -> str:
-        """The cheapest join strategy that the measured size allows."""
-        if self.fits_broadcast:
-            return "broadcast"
-        partition_bytes = self.n_bytes / shuffle_partitions(self.rows.sparkSession)
-        return "shuffle_hash" if partition_bytes <= HASH_JOIN_BYTES else "merge"
-
-    def select(self, *kept: str, **numbers: Column) -> "Measured":
-        """Keep some columns and add fixed-width ones. The size stays an upper bound."""
-        rows = self.rows.select(*kept, *(column.alias(name) for name, column in numbers.items()))
-        growth = (len(rows.columns) - len(self.rows.columns)) * WORD_BYTES * self.n_rows
-        return replace(self, rows=rows, n_bytes=self.n_bytes + growth)
-
-    def where(self, condition: Column, n_rows: int) -> "Measured":
-        """Keep the rows that meet a condition, which one of the totals has counted as ``n_rows``."""
-        saving = (len(self.rows.columns) + 1) * WORD_BYTES * (self.n_rows - n_rows)
-        return replace(self, rows=self.rows.where(condition), n_rows=n_rows, n_bytes=self.n_bytes - saving)
-
-
-def _extra_bytes(column: StructField) -> Column | None:
-    kind = column.dataType
-    if isinstance(kind, (StringType, BinaryType)):
-        return F.octet_length(column.name) + WORD_BYTES
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return (F.array_size(column.name) + 2) * (WORD_BYTES + 1)
-    if isinstance(kind, AtomicType):
-        return None
-    raise TypeError(f"cannot measure column {column.name} of type {kind.simpleString()}")
-
-
-def _figures(rows: DataFrame, totals: Mapping[str, Column]) -> list[Column]:
-    extras = [F.coalesce(size, F.lit(0)) for size in map(_extra_bytes, rows.schema) if size is not None]
-    row_bytes = reduce(add, extras, F.lit((len(rows.columns) + 1) * WORD_BYTES))
-    figures = {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes), **totals}
-    return [figure.alias(name) for name, figure in figures.items()]
-
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+    if not match_nulls:
+        return left.join(right, list(keys), how)
+    theirs = {key: f"_their_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{their}`" for key, their in theirs.items()))
+    return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
-def _measured(rows: DataFrame, figures: dict) -> Measured:
-    return Measured(rows, figures.pop("n_rows"), figures.pop("n_bytes") or 0, figures)
 
+class HotKeys:
+    """The keys that hold an outsized share of some facts. They are counted only if a shuffle needs them.
 
-def measure(rows: DataFrame, **totals: Column) -> Measured:
-    """Checkpoint a table, taking its size and the given aggregates in the same pass."""
-    observation = Observation()
-    stored = checkpoint(rows.observe(observation, *_figures(rows, totals)))
-    return _measured(stored, dict(observation.get))
+    ``rows`` are the facts, or anything cheaper to read that has their keys as often, or a table
+    whose column ``counted_by`` says how often.
+    """
 
+    def __init__(self, rows: DataFrame, *keys: str, counted_by: str | None = None):
+        self.keys, self._rows, self._counted_by = keys, rows, counted_by
 
-def measure_in_place(rows: DataFrame, **totals: Column) -> Measured:
-    """Like ``measure``, for rows that are already stored and need no second copy."""
-    return _measured(rows, rows.agg(*_figures(rows, totals)).first().asDict())
+    @cached_property
+    def _salt_counts(self) -> Measured:
+        count = self._counted_by or "count"
+        counts = self._rows if self._counted_by else self._rows.groupBy(*self.keys).count()
+        n_pieces = PIECES_PER_PARTITION * shuffle_partitions(counts.sparkSession)
+        piece = f"greatest(least(sum({count}) / {n_pieces}, {PIECE_ROWS}), sum({count}) / {MAX_PIECES})"
+        salts = F.ceil(F.col(count) / counts.selectExpr(piece).scalar()).cast("int")
+        return measure(counts.select(*self.keys, salts.alias("_salts")).where("_salts > 1"))
 
+    def count(self) -> int:
+        """The number of hot keys. It is below ``MAX_PIECES``, so they can always be broadcast."""
+        return self._salt_counts.n_rows
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
-    theirs = {key: f"_their_{key}" for key in keys}
-    equal = "<=>" if match_nulls else "="
-    condition = F.expr(" AND ".join(f"`{key}` {equal} `{their}`" for key, their in theirs.items()))
-    return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
+        if not self.count():
+            return rows.withColumn("_salts", F.lit(1))
+        return _join(rows, F.broadcast(self._salt_counts.rows), self.keys, "left", True).fillna(1, "_salts")
 
+    def among(self, facts: DataFrame) -> DataFrame:
+        """The facts that have a hot key."""
+        return self._with_salt_count(facts).where("_salts > 1").drop("_salts")
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one piece, and how many ``_salts`` each needs.
+    def with_one_salt(self, facts: DataFrame) -> DataFrame:
+        """Add a ``_salt`` that scatters the rows of a hot key and is 0 for any other."""
+        # Whole numbers and the partition id are the same when a lost task runs again. The partition
+        # id also separates rows that are copies of each other.
+        steady = [column.name for column in facts.schema if isinstance(column.dataType, IntegralType)]
+        salt = hash_bucket(F.col("_salts"), F.spark_partition_id(), *steady)
+        return self._with_salt_count(facts).select(*facts.columns, salt.alias("_salt"))
 
-    There are fewer such keys than pieces, a fixed multiple of the number of partitions, so the
-    result can always be broadcast.
-    """
-    n_pieces = PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    counts = facts.groupBy(*keys).count()
-    salts = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * n_pieces).cast("int")
-    return F.broadcast(checkpoint(counts.select(*keys, salts.alias("_salts")).where("_salts > 1")))
+    def with_every_salt(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for every ``_salt`` that its key can have."""
+        return self._with_salt_count(table).select(*table.columns, F.expr("explode(sequence(0, _salts - 1)) AS _salt"))
 
+    def cluster(self, facts: DataFrame) -> DataFrame:
+        """Shuffle so that the rows of a key meet in one partition, or in a few for a hot key.
 
-def _with_one_salt(facts: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Whole numbers and the partition id are the same when a lost task runs again. The partition
-    # id also separates rows that are copies of each other.
-    steady = [column.name for column in facts.schema if isinstance(column.dataType, IntegralType)]
-    salt = hash_bucket(F.coalesce("_salts", F.lit(1)), F.spark_partition_id(), *steady)
-    return _join(facts, hot, keys, "left", True).withColumn("_salt", salt).drop("_salts")
+        Worthwhile before an aggregate with many sums: on scattered rows, its partial results would
+        be nearly as many as the rows and far wider.
+        """
+        return self.with_one_salt(facts).repartition(shuffle_partitions(facts.sparkSession), *self.keys, "_salt")
 
 
-def _salted_join(
-    salted: DataFrame, table: Measured, hot: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
-) -> DataFrame:
-    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-    copies = _join(table.rows, hot, keys, "left", True).withColumn("_salt", every_salt).drop("_salts")
-    return _join(salted, copies.hint(table.strategy), [*keys, "_salt"], how, match_nulls).drop("_salt")
+def _salted_join(salted: DataFrame, table: Measured, hot: HotKeys, how: str, match_nulls: bool) -> DataFrame:
+    copies = hot.with_every_salt(table.rows).hint(table.strategy)
+    return _join(salted, copies, [*hot.keys, "_salt"], how, match_nulls).drop("_salt")
 
 
 def attach(
-    facts: DataFrame, table: Measured, on: str | Sequence[str], how: str = "inner", match_nulls: bool = False
+    facts: DataFrame, table: Measured, on: str | Sequence[str] | HotKeys, how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:
     """Join ``table`` onto ``facts``, however large the table or skewed the facts.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``match_nulls``, a null
-    key finds the table's null key.
+    ``on`` names the keys; given as ``HotKeys``, it spares a pass over the facts. ``how`` is
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``match_nulls``, a null key finds the
+    table's null key.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    hot = on if isinstance(on, HotKeys) else HotKeys(facts, *([on] if isinstance(on, str) else on))
     if table.fits_broadcast:
-        return _join(facts, table.join_side, keys, how, match_nulls)
-    hot = _hot_keys(facts, keys)
-    return _salted_join(_with_one_salt(facts, hot, keys), table, hot, keys, how, match_nulls)
+        return _join(facts, table.join_side, hot.keys, how, match_nulls)
+    return _salted_join(hot.with_one_salt(facts), table, hot, how, match_nulls)
+
+
+def attach_both(pairs: DataFrame, movies: Measured, users: Measured, how: str = "inner") -> DataFrame:
+    """Attach one table by ``movie_id`` and one by ``user_id``."""
+    return attach(attach(pairs, movies, "movie_id", how), users, HotKeys(pairs, "user_id"), how)
 
 
 class KeyedFacts(AbstractContextManager):
     """Facts that an iteration joins on the same keys at every step.
 
-    The first table that is too large to broadcast has them salted, partitioned and cached. From
-    then on only the tables are shuffled. Leaving the ``with`` block releases the cache.
+    The first table that is too large to broadcast has them clustered and cached. From then on only
+    the tables are shuffled. Leaving the ``with`` block releases the cache.
     """
 
     def __init__(self, facts: DataFrame, *keys: str):
-        self._facts, self._keys = facts, keys
-        self._hot = self._salted = None
+        self.hot = HotKeys(facts, *keys)
+        self._facts, self._clustered = facts, None
 
     def attach(self, table: Measured, how: str = "inner") -> DataFrame:
         """The same rows as ``attach(facts, table, keys, how)``."""
         if table.fits_broadcast:
-            return attach(self._facts, table, self._keys, how)
-        if self._salted is None:
-            self._hot = _hot_keys(self._facts, self._keys)
-            salted = _with_one_salt(self._facts, self._hot, self._keys)
-            self._salted = salted.repartition(shuffle_partitions(salted.sparkSession), *self._keys, "_salt").persist()
+            return attach(self._facts, table, self.hot, how)
+        if self._clustered is None:
+            self._clustered = self.hot.cluster(self._facts).persist()
             # The planner learns a cache's partitioning only once it is filled.
-            self._salted.count()
-        return _salted_join(self._salted, table, self._hot, self._keys, how, False)
+            self._clustered.count()
+        return _salted_join(self._clustered, table, self.hot, how, False)
 
     def __exit__(self, *exception) -> None:
-        if self._salted is not None:
-            self._salted.unpersist()
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan with too few splits over the cluster before costly per-row work.
-
-    A large input has enough splits already and is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+        if self._clustered is not None:
+            self._clustered.unpersist()

@@ -3,15 +3,18 @@
 Arguments named ``movies`` are the result of ``movie_profiles``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from halfstar.functions.numeric import comparable
+from halfstar.functions.numeric import comparable, sql_array, sql_number
 from halfstar.operators.enrich import by_genre, movie_profiles
 from halfstar.operators.histogram import histogram
 from halfstar.operators.quantiles import exact_quantiles
 from halfstar.operators.ranking import top_rows, top_with_ties, with_place
+from halfstar.session import side_by_side
 from halfstar.sources.scratch import checkpoint
 
 # Sizes of the standard reports: most rated movies, most given values, bins of an activity histogram.
@@ -22,37 +25,55 @@ N_ACTIVITY_BINS = 30
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def summarise_columns(rows: DataFrame) -> DataFrame:
-    """One row per column: missing values and, for numbers, extremes, exact quartiles and the mean."""
-    numeric = [column.name for column in rows.schema if isinstance(column.dataType, NumericType)]
-    as_double = {name: f"double(`{name}`)" if name in numeric else "double(NULL)" for name in rows.columns}
-    stacked = rows.selectExpr(f"posexplode(array({', '.join(as_double.values())})) AS (series, value)")
+def summarise_columns(rows: DataFrame, columns: Sequence[str], copies: str = "1L") -> DataFrame:
+    """One row per column: missing values and, for numbers, extremes, exact quartiles and the mean.
+
+    ``copies`` is an SQL expression for the number of rows that a row stands for.
+    """
+    is_numeric = {name: isinstance(rows.schema[name].dataType, NumericType) for name in columns}
+    numbers = [f"double(`{name}`)" if is_numeric[name] else "double(NULL)" for name in columns]
+    stacked = rows.selectExpr(f"posexplode(array({', '.join(numbers)})) AS (series, value)", f"{copies} AS copies")
     quartiles = exact_quantiles(stacked, QUARTILES)
 
-    def summary(position: int, name: str):
-        value = F.expr(as_double[name])
-        q1, q2, q3 = (F.lit(figure).cast("double") for figure in quartiles.get(position, [None] * 3))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull(name)).alias("n_missing"),
-            F.min(value).alias("min_value"),
-            q1.alias("q1"),
-            q2.alias("q2"),
-            q3.alias("q3"),
-            F.max(value).alias("max_value"),
-            F.avg(value).alias("mean_value"),
-        )
-
-    summaries = F.array(*(summary(position, name) for position, name in enumerate(rows.columns)))
+    def summary(position: int, name: str) -> str:
+        number, (q1, q2, q3) = numbers[position], map(sql_number, quartiles.get(position, [None] * 3))
+        return f"""struct(
+            '{name}' AS column_name,
+            coalesce(sum({copies}), 0) AS n_rows,
+            coalesce(sum(if(`{name}` IS NULL, {copies}, 0)), 0) AS n_missing,
+            min({number}) AS min_value, {q1} AS q1, {q2} AS q2, {q3} AS q3, max({number}) AS max_value,
+            try_divide(sum({number} * {copies}), sum(if({number} IS NULL, 0, {copies}))) AS mean_value)"""
+
+    summaries = sql_array(summary(position, name) for position, name in enumerate(columns))
     return rows.agg(summaries.alias("summaries")).select(F.inline("summaries"))
 
 
+def summarise_enriched(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``summarise_columns`` of the ratings with their catalogue columns, without joining the two."""
+    own = [name for name in ratings.columns if name not in catalogue.columns]
+    of_ratings, of_movies = side_by_side(
+        ratings.sparkSession,
+        lambda: summarise_columns(ratings, own),
+        lambda: summarise_columns(checkpoint(movie_profiles(ratings, catalogue)), catalogue.columns, "n_ratings"),
+    )
+    return of_ratings.union(of_movies)
+
+
+def sum_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per key, in which every other column is added up."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+
+
 def pair_totals(ratings: DataFrame) -> DataFrame:
     """One row per user and movie, with ``n_ratings`` and their ``total``."""
     return ratings.groupBy("user_id", "movie_id").agg(F.expr("count(*) AS n_ratings"), F.expr("sum(rating) AS total"))
 
 
+def pair_means(ratings: DataFrame) -> DataFrame:
+    """One row per user and movie, with their mean ``rating``."""
+    return ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
+
+
 def activity(ratings: DataFrame) -> DataFrame:
     """One row per user and per movie: ``series`` (``user`` or ``movie``), ``entity_id``, ``n_ratings``."""
 

@@ -4,7 +4,8 @@ A pass counts the values in a bounded number of buckets; the next pass looks onl
 buckets that hold a wanted rank. Only the counts are shuffled, so repeated values cost nothing.
 
 The input has two columns: ``series``, a small whole number that tells independent sets of values
-apart, and ``value``, a finite double or a bigint. Null values are ignored.
+apart, and ``value``, a finite double or a bigint. Null values are ignored. An optional third
+column, ``copies``, says how many values a row stands for.
 """
 
 import math
@@ -23,6 +24,7 @@ from halfstar.sources.scratch import spill
 BUCKETS_PER_E = 32
 # Later passes cut a bucket into this many equal parts, or into single values if it has no more.
 BUCKETS_PER_PASS = 2048
+SPILLED_SHARE = 0.1
 
 
 class OrderStatistic(NamedTuple):
@@ -33,6 +35,11 @@ class OrderStatistic(NamedTuple):
     n_below: int
     n_equal: int
 
+    @property
+    def n_up_to(self) -> int:
+        """The number of values at or below this one."""
+        return self.n_below + self.n_equal
+
 
 class Ranked(NamedTuple):
     """A series' size and its order statistics, in the order in which they were asked for."""
@@ -56,7 +63,8 @@ def single_series(rows: DataFrame, column: str) -> DataFrame:
 
 def _count_buckets(values: DataFrame, group: str, bucket: Column) -> dict[int, list[tuple]]:
     """For each group, the ``(low, high, count)`` of its occupied buckets in ascending order."""
-    counted = values.groupBy(group, bucket.alias("bucket")).agg(F.min("value"), F.max("value"), F.count("*"))
+    size = F.sum("copies") if "copies" in values.columns else F.count("*")
+    counted = values.groupBy(group, bucket.alias("bucket")).agg(F.min("value"), F.max("value"), size)
     groups = defaultdict(list)
     for key, low, high, count in counted.drop("bucket").collect():
         groups[key].append((low, high, count))
@@ -78,7 +86,7 @@ def _inside(values: DataFrame, buckets: Sequence[_Bucket]) -> DataFrame:
         for bucket in buckets
     ]
     cases = " ".join(f"WHEN {test} THEN {position}" for position, test in enumerate(tests))
-    return values.where(" OR ".join(tests)).selectExpr("series", "value", f"CASE {cases} END AS parent")
+    return values.where(" OR ".join(tests)).withColumn("parent", F.expr(f"CASE {cases} END"))
 
 
 def _finer_bucket(buckets: Sequence[_Bucket]) -> Column:
@@ -103,11 +111,11 @@ def order_statistics(values: DataFrame, ranks: Callable[[int], Sequence[int]]) -
     }
 
     while mixed := sorted({bucket for bucket in found.values() if bucket.low < bucket.high}):
-        values = _inside(values, mixed)
-        if max(bucket.n_inside for bucket in mixed) > BUCKETS_PER_PASS**2:
-            # Several passes remain, and they need not read the whole input again.
-            values = spill(values)
-        finer = _count_buckets(values, "parent", _finer_bucket(mixed))
+        inside = _inside(values, mixed)
+        if any(BUCKETS_PER_PASS**2 < bucket.n_inside < SPILLED_SHARE * sizes[bucket.series] for bucket in mixed):
+            # Several passes remain over a small part of the input, and they need not read all of it again.
+            values = inside = spill(inside)
+        finer = _count_buckets(inside, "parent", _finer_bucket(mixed))
         for (series, rank), bucket in found.items():
             if bucket in mixed:
                 found[series, rank] = _bucket_of(series, rank, bucket.n_below, finer[mixed.index(bucket)])

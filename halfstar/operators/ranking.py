@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import measure, shuffle_partitions
+from halfstar.operators.measured import measure
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]

@@ -1,16 +1,17 @@
 """Repeatable train and holdout splits."""
 
 import math
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import pair_digest, pair_number, uniform_draw
-from halfstar.operators.lookup import attach, measure, shuffle_partitions, use_all_cores
+from halfstar.operators.lookup import attach_both
+from halfstar.operators.measured import Measured, measure
 from halfstar.operators.quantiles import OrderStatistic, exact_quantiles, order_statistics, single_series
 from halfstar.operators.ranking import running_sum, with_running
+from halfstar.session import shuffle_partitions, side_by_side, use_all_cores
 from halfstar.sources.scratch import spill
 
 # The standard split: a tenth of the rows, drawn with seed 1 within each quartile group of the rating.
@@ -30,66 +31,53 @@ def _stratum(ratings: DataFrame) -> Column:
     return sum(((F.col("rating") > cut).cast("int") for cut in inner_cuts), F.lit(1))
 
 
-def _by_series(figures: dict[int, int]) -> Column:
-    """The figure of the row's series, or null if it has none."""
+def _of_stratum(figures: dict[int, int]) -> Column:
+    """The figure of the row's stratum, or null if it has none."""
     keys, values = F.lit(list(figures)).cast("array<int>"), F.lit(list(figures.values())).cast("array<bigint>")
-    return F.try_element_at(F.map_from_arrays(keys, values), "series")
+    return F.try_element_at(F.map_from_arrays(keys, values), "stratum")
 
 
-def _divide_ties(tied: DataFrame, limits: dict[int, OrderStatistic]) -> DataFrame:
+def _divide_ties(tied: DataFrame, limits: dict[int, OrderStatistic], seed: int) -> DataFrame:
     """Flag the rows whose draw is exactly the last one chosen, where only some of them fit.
 
     They are usually a handful, but one pair can have any number of ratings. Copies are counted,
     ranked as one row and then written out again in chunks.
     """
     last_places, n_earlier = {}, 0
-    for series, limit in sorted(limits.items()):
-        last_places[series] = n_earlier + limit.rank - limit.n_below
+    for stratum, limit in sorted(limits.items()):
+        last_places[stratum] = n_earlier + limit.rank - limit.n_below
         n_earlier += limit.n_equal
 
-    counted = tied.groupBy(*tied.columns).agg(F.count("*").alias("copies"))
-    counted = counted.withColumn("digest", pair_digest(F.col("split_seed")))
-    ranked = with_running(counted, ["series", "digest", "rating", "rated_at"], end=running_sum("copies"))
-    end, start = F.col("end"), F.col("start")
-    chunks = ranked.withColumn("start", F.explode(F.sequence(end - F.col("copies") + 1, end, F.lit(COPIES_PER_CHUNK))))
-    chunks = chunks.repartition(shuffle_partitions(tied.sparkSession), "start")
-    placed = chunks.withColumn("place", F.explode(F.sequence(start, F.least(start + COPIES_PER_CHUNK - 1, end))))
-    return placed.select(*tied.columns, (F.col("place") <= _by_series(last_places)).alias("is_candidate"))
-
-
-def stratified_candidates(
-    ratings: DataFrame, share: float = HOLDOUT_SHARE, seeds: Sequence[int] = (SPLIT_SEED,)
-) -> DataFrame:
-    """Draw exactly ``ceil(share * n)`` of the ``n`` rows in each quartile group of the rating.
-
-    Every row comes out once per seed, with ``split_seed``, ``stratum`` and ``is_candidate``. The
-    candidates are the first rows by the seeded digest of user and movie, then rating, then time.
-    Nothing is sorted for this: the last chosen digest is found by counting, and rows compare
-    themselves with it.
+    counted = tied.groupBy(*tied.columns).agg(F.count("*").alias("copies")).withColumn("digest", pair_digest(seed))
+    ranked = with_running(counted, ["stratum", "digest", "rating", "rated_at"], last=running_sum("copies"))
+    chunks = ranked.selectExpr("*", f"explode(sequence(last - copies + 1, last, {COPIES_PER_CHUNK})) AS first")
+    chunks = chunks.repartition(shuffle_partitions(tied.sparkSession), "first")
+    placed = chunks.selectExpr("*", f"explode(sequence(first, least(first + {COPIES_PER_CHUNK - 1}, last))) AS place")
+    return placed.select(*tied.columns, (F.col("place") <= _of_stratum(last_places)).alias("is_candidate"))
+
+
+def stratified_candidates(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+    """Add ``stratum``, the rating's quartile group, and flag exactly ``ceil(share * n)`` of its ``n`` rows.
+
+    ``is_candidate`` is true for the first rows by the seeded digest of user and movie, then rating,
+    then time. Nothing is sorted for this: the last chosen digest is found by counting, and rows
+    compare themselves with it.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
-    seeded = use_all_cores(ratings).select("*", F.posexplode(F.lit(list(seeds))).alias("seed_no", "split_seed"))
-    stratum = _stratum(ratings)
-    drawn = spill(
-        seeded.select(
-            *ratings.columns,
-            "split_seed",
-            stratum.alias("stratum"),
-            (F.col("seed_no") * len(STRATUM_QUANTILES) + stratum).alias("series"),
-            pair_number(F.col("split_seed"), DRAW_DIGITS).alias("value"),
-        )
-    )
-    ranked = order_statistics(drawn.select("series", "value"), lambda n: [math.ceil(n * Fraction(str(share)))])
-    limits = {series: statistics[0] for series, (_, statistics) in ranked.items()}
-    divided = {series: limit for series, limit in limits.items() if limit.rank < limit.n_below + limit.n_equal}
-
-    last_draw = _by_series({series: limit.value for series, limit in limits.items()})
-    flagged = drawn.withColumn("is_candidate", F.col("value") <= last_draw)
+    added = {"stratum": _stratum(ratings), "draw": pair_number(seed, DRAW_DIGITS)}
+    drawn = spill(use_all_cores(ratings).withColumns(added))
+    draws = drawn.selectExpr("stratum AS series", "draw AS value")
+    ranked = order_statistics(draws, lambda n: [math.ceil(n * Fraction(str(share)))])
+    limits = {stratum: statistics[0] for stratum, (_, statistics) in ranked.items()}
+    divided = {stratum: limit for stratum, limit in limits.items() if limit.rank < limit.n_up_to}
+
+    last_draw = _of_stratum({stratum: limit.value for stratum, limit in limits.items()})
+    flagged = drawn.withColumn("is_candidate", F.col("draw") <= last_draw)
     if divided:
-        is_tied = F.col("series").isin(*divided) & (F.col("value") == last_draw)
-        flagged = flagged.where(~is_tied).unionByName(spill(_divide_ties(drawn.where(is_tied), divided)))
-    return flagged.drop("series", "value")
+        is_tied = F.col("stratum").isin(*divided) & (F.col("draw") == last_draw)
+        flagged = flagged.where(~is_tied).union(spill(_divide_ties(drawn.where(is_tied), divided, seed)))
+    return flagged.drop("draw")
 
 
 def stable_candidates(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
@@ -97,22 +85,36 @@ def stable_candidates(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: in
     return ratings.withColumn("is_candidate", uniform_draw(seed, "user_id", "movie_id") < share)
 
 
-def assign_subsets(flagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def mark_cold(flagged: DataFrame) -> DataFrame:
+    """The candidates, with ``cold_movie`` and ``cold_user``: whether no other row has that id.
+
+    Only candidates are joined, and they meet only the few ids that have nothing but candidates.
+    """
+    candidates = flagged.where("is_candidate")
+
+    def cold(side: str) -> Measured:
+        ids = flagged.groupBy(f"{side}_id").agg(F.bool_and("is_candidate").alias(f"cold_{side}"))
+        return measure(ids.where(f"cold_{side}"))
+
+    movies, users = side_by_side(flagged.sparkSession, lambda: cold("movie"), lambda: cold("user"))
+    marks = (F.isnotnull(name).alias(name) for name in ("cold_movie", "cold_user"))
+    return attach_both(candidates, movies, users, "left").select(*flagged.columns, *marks).drop("is_candidate")
+
+
+def assign_subsets(flagged: DataFrame) -> DataFrame:
     """Replace ``is_candidate`` by ``subset``, so that a model knows every holdout user and movie.
 
     A candidate is ``holdout`` if its user and its movie each occur among the non-candidates; all
-    other rows are ``train``. The columns in ``by`` tell independent splits apart. Only candidates
-    are joined, and only to the few ids that have nothing but candidates.
+    other rows are ``train``.
     """
-    is_candidate = F.col("is_candidate")
-    candidates = flagged.where(is_candidate)
-    for key, flag in (("user_id", "cold_user"), ("movie_id", "cold_movie")):
-        cold = flagged.groupBy(*by, key).agg(F.bool_and(is_candidate).alias(flag)).where(flag)
-        candidates = attach(candidates, measure(cold), [*by, key], "left")
-    subset = F.when(F.col("cold_user") | F.col("cold_movie"), "train").otherwise("holdout")
-    kept = [name for name in flagged.columns if name != "is_candidate"]
-    others = flagged.where(~is_candidate).select(*kept, F.lit("train").alias("subset"))
-    return others.unionByName(candidates.select(*kept, subset.alias("subset")))
+    others = flagged.where("NOT is_candidate").drop("is_candidate")
+    subset = F.expr("if(cold_movie OR cold_user, 'train', 'holdout') AS subset")
+    return others.withColumn("subset", F.lit("train")).union(spill(mark_cold(flagged).select(*others.columns, subset)))
+
+
+def split_ratings(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+    """Add ``subset``: a stratified share is held out, less the ratings of otherwise unseen users and movies."""
+    return assign_subsets(stratified_candidates(ratings, share, seed).drop("stratum"))
 
 
 def train_rows(rows: DataFrame) -> DataFrame:

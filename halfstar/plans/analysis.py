@@ -1,13 +1,12 @@
 """The analysis of a text archive, step by step and as one restartable run.
 
-Every step writes its tables under ``folder`` and returns its main table as read back. It writes
-that one last, so a complete main table means a complete step.
+Every step writes its tables under ``folder`` and returns its main table as read back.
 
 The split is kept narrow, as ``user_id, movie_id, rating, rated_at, subset``. Titles and genres are
 added only to the tables that show them.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,7 @@ from halfstar.models.four_effects import fit_four_effects
 from halfstar.models.leaderboard import compare_all
 from halfstar.operators import profile
 from halfstar.operators.enrich import by_genre, movie_profiles, with_catalogue
-from halfstar.operators.split import assign_subsets, holdout_rows, stratified_candidates, train_rows
+from halfstar.operators.split import holdout_rows, split_ratings, train_rows
 from halfstar.operators.trend import smooth_with_band
 from halfstar.session import side_by_side
 from halfstar.sources.archive import (
@@ -29,7 +28,7 @@ from halfstar.sources.archive import (
     rejected_rating_lines,
 )
 from halfstar.sources.scratch import checkpoint
-from halfstar.sources.store import current_folder, read_table, write_table
+from halfstar.sources.store import current_folder, exists, leave_marker, read_table, write_table, write_tables
 from halfstar.sources.tables import RATING_SCHEMA
 
 # The genre popularity chart shows these genres, for the years after this one.
@@ -44,55 +43,53 @@ PARTITIONED_SCHEMAS = {
 }
 
 
-def _write_all(spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]) -> None:
-    def write(name: str) -> None:
-        write_table(tables[name](), f"{folder}/{name}")
-
-    side_by_side(spark, *(partial(write, name) for name in tables))
-
-
 def store_rating_log(lines: DataFrame, folder: str) -> DataFrame:
-    """Set unreadable rating lines aside and store the rest as a typed table."""
-    write_table(rejected_rating_lines(lines), f"{folder}/quarantine/rating_lines")
-    return write_table(parse_rating_lines(lines), f"{folder}/ingest_rating_log")
+    """Store the readable rating lines as a typed table and set the others aside."""
+    tables = {
+        "ingest_rating_log": lambda: parse_rating_lines(lines),
+        "quarantine/rating_lines": lambda: rejected_rating_lines(lines),
+    }
+    return write_tables(lines.sparkSession, folder, tables)[0]
 
 
 def store_catalogue(lines: DataFrame, folder: str) -> DataFrame:
-    """Set catalogue lines without a readable id aside and store one row per movie."""
-    write_table(rejected_movie_lines(lines), f"{folder}/quarantine/movie_lines")
-    return write_table(parse_movie_lines(lines), f"{folder}/ingest_movie_catalogue")
-
-
-def split_ratings(ratings: DataFrame) -> DataFrame:
-    """Add ``subset``: a stratified tenth is held out, less the ratings of otherwise unseen users and movies."""
-    return assign_subsets(stratified_candidates(ratings).select(*ratings.columns, "is_candidate"))
+    """Store one row per movie and set the catalogue lines without a readable id aside."""
+    tables = {
+        "ingest_movie_catalogue": lambda: parse_movie_lines(lines),
+        "quarantine/movie_lines": lambda: rejected_movie_lines(lines),
+    }
+    return write_tables(lines.sparkSession, folder, tables)[0]
 
 
 def _store_subsets(rows: DataFrame, folder: str, name: str, unlabelled_name: str) -> DataFrame:
-    write_table(holdout_rows(rows).drop("rating"), f"{folder}/{unlabelled_name}")
-    return write_table(rows, f"{folder}/{name}", partition_by=["subset"])
+    return side_by_side(
+        rows.sparkSession,
+        lambda: write_table(rows, f"{folder}/{name}", partition_by=["subset"]),
+        lambda: write_table(holdout_rows(rows).drop("rating"), f"{folder}/{unlabelled_name}"),
+    )[0]
 
 
-def store_split(split: DataFrame, catalogue: DataFrame, folder: str) -> DataFrame:
+def store_split(ratings: DataFrame, catalogue: DataFrame, folder: str) -> DataFrame:
     """Store train and holdout with titles, genres and years, and the holdout once more without ratings."""
-    rows = with_catalogue(split, catalogue).select(*RATING_COLUMNS, "title", "genres", "release_year", "subset")
+    rows = with_catalogue(split_ratings(ratings), catalogue)
+    rows = rows.select(*RATING_COLUMNS, "title", "genres", "release_year", "subset")
     return _store_subsets(rows, folder, "prepare_train_holdout", "unlabelled_holdout")
 
 
 def store_genre_rows(split: DataFrame, catalogue: DataFrame, folder: str) -> DataFrame:
     """Store train and holdout with one row per rating and genre, and the holdout once more without ratings."""
-    rows = by_genre(with_catalogue(split, catalogue.drop("title"))).select("subset", *RATING_COLUMNS, "release_year", "genre")
+    rows = by_genre(with_catalogue(split, catalogue.drop("title")))
+    rows = rows.select("subset", *RATING_COLUMNS, "release_year", "genre")
     return _store_subsets(rows, folder, "prepare_genre_rows", "unlabelled_holdout_genre_rows")
 
 
 def _exploration_figures(train: DataFrame, movies: DataFrame) -> DataFrame:
     def section(name: str, rows: DataFrame, item: str, amount: str, rating: str = "NULL") -> DataFrame:
-        return rows.selectExpr(
-            f"'{name}' AS section", f"string({item}) AS item", f"double({rating}) AS rating", f"double({amount}) AS amount"
-        )
+        figures = rows.selectExpr(f"'{name}'", f"string({item})", f"double({rating})", f"double({amount})")
+        return figures.toDF("section", "item", "rating", "amount")
 
     totals = movies.selectExpr(
-        "double(coalesce(sum(n_ratings), 0)) AS ratings", "double(count(*)) AS movies", "sum(total) / sum(n_ratings) AS mean"
+        "coalesce(sum(n_ratings), 0) AS ratings", "count(*) AS movies", "sum(total) / sum(n_ratings) AS mean"
     )
     genres = profile.genre_stats(movies)
     sections = [
@@ -110,15 +107,15 @@ def _exploration_figures(train: DataFrame, movies: DataFrame) -> DataFrame:
 def store_exploration(train: DataFrame, catalogue: DataFrame, folder: str) -> DataFrame:
     """Store the key figures of the train set and the table behind each of its charts."""
     movies = checkpoint(movie_profiles(train, catalogue.drop("title")))
-    charts = {
-        "column_summary": lambda: profile.summarise_columns(with_catalogue(train, catalogue)),
-        "top_rating_values": lambda: profile.most_given_values(train),
-        "activity_histograms": lambda: profile.activity_histogram(train),
-        "genre_rating_stats": lambda: profile.genre_intervals(movies),
-        "year_trend_band": lambda: smooth_with_band(profile.year_points(movies)).drop("series"),
+    tables = {
+        "exploration_report": lambda: _exploration_figures(train, movies),
+        "charts/column_summary": lambda: profile.summarise_enriched(train, catalogue),
+        "charts/top_rating_values": lambda: profile.most_given_values(train),
+        "charts/activity_histograms": lambda: profile.activity_histogram(train),
+        "charts/genre_rating_stats": lambda: profile.genre_intervals(movies),
+        "charts/year_trend_band": lambda: smooth_with_band(profile.year_points(movies)).drop("series"),
     }
-    _write_all(train.sparkSession, f"{folder}/charts", charts)
-    return write_table(_exploration_figures(train, movies), f"{folder}/exploration_report")
+    return write_tables(train.sparkSession, folder, tables)[0]
 
 
 def store_genre_popularity(train: DataFrame, catalogue: DataFrame, folder: str) -> DataFrame:
@@ -132,9 +129,12 @@ def store_genre_popularity(train: DataFrame, catalogue: DataFrame, folder: str)
 def store_leaderboard(split: DataFrame, catalogue: DataFrame, folder: str) -> DataFrame:
     """Store the holdout errors of the five models and both penalty curves."""
     board = compare_all(train_rows(split), holdout_rows(split), catalogue)
-    curves = {"movie_user_curve": lambda: board.movie_user_curve, "four_effect_curve": lambda: board.four_effect_curve}
-    _write_all(split.sparkSession, f"{folder}/charts", curves)
-    return write_table(board.scores, f"{folder}/model_leaderboard")
+    tables = {
+        "model_leaderboard": lambda: board.scores,
+        "charts/movie_user_curve": lambda: board.movie_user_curve,
+        "charts/four_effect_curve": lambda: board.four_effect_curve,
+    }
+    return write_tables(split.sparkSession, folder, tables)[0]
 
 
 def store_predictions(split: DataFrame, catalogue: DataFrame, folder: str) -> DataFrame:
@@ -158,9 +158,12 @@ def run_analysis(spark: SparkSession, rating_files: TextFiles, movie_files: Text
     controls: dict[str, DataFrame] = {}
 
     def step(name: str, summed: Column | str, store: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
-        path = f"{output_dir}/{name}"
-        is_complete = current_folder(spark, path) is not None
-        table = read_table(spark, path, PARTITIONED_SCHEMAS.get(name)) if is_complete else store(*inputs, output_dir)
+        path, marker = f"{output_dir}/{name}", f"{output_dir}/_finished/{name}"
+        if exists(spark, marker) and current_folder(spark, path):
+            table = read_table(spark, path, PARTITIONED_SCHEMAS.get(name))
+        else:
+            table = store(*inputs, output_dir)
+            leave_marker(spark, marker)
         controls[name] = _control_row(name, table, summed)
         return table
 
@@ -170,7 +173,7 @@ def run_analysis(spark: SparkSession, rating_files: TextFiles, movie_files: Text
         partial(step, "ingest_movie_catalogue", "release_year", store_catalogue, movie_files.read(spark)),
     )
     held_out = F.when(F.col("subset") == "holdout", F.col("rating"))
-    split = step("prepare_train_holdout", held_out, lambda folder: store_split(split_ratings(ratings), catalogue, folder))
+    split = step("prepare_train_holdout", held_out, store_split, ratings, catalogue)
     split = split.select(*RATING_COLUMNS, "subset")
     side_by_side(
         spark,

@@ -4,16 +4,18 @@ They restore the text files and run steps of ``halfstar.plans.analysis`` on them
 ``output_dir``, or to a new scratch folder without one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models.leaderboard import compare_untuned
 from halfstar.operators.enrich import with_catalogue
-from halfstar.operators.split import holdout_rows, train_rows
+from halfstar.operators.split import holdout_rows, split_ratings, train_rows
 from halfstar.plans import analysis
 from halfstar.session import side_by_side
 from halfstar.sources.archive import rejected_movie_lines, rejected_rating_lines, repeated_movie_lines, unpack_lines
-from halfstar.sources.scratch import output_folder, spill
+from halfstar.sources.scratch import output_folder
 from halfstar.sources.store import write_table
 from halfstar.sources.tables import read_input
 
@@ -32,9 +34,8 @@ def ingest_movie_catalogue(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, DataFrame, str]:
     folder = output_folder(spark, output_dir)
-    ratings, catalogue = side_by_side(
-        spark, lambda: ingest_rating_log(spark, data_dir, folder), lambda: ingest_movie_catalogue(spark, data_dir, folder)
-    )
+    loads = (partial(job, spark, data_dir, folder) for job in (ingest_rating_log, ingest_movie_catalogue))
+    ratings, catalogue = side_by_side(spark, *loads)
     return ratings, catalogue, folder
 
 
@@ -47,49 +48,50 @@ def load_enriched_ratings(spark: SparkSession, data_dir: str, output_dir: str |
 def prepare_train_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make the repeatable 90/10 split, stratified on rating, in which train knows every holdout user and movie."""
     ratings, catalogue, folder = _ingest(spark, data_dir, output_dir)
-    return analysis.store_split(analysis.split_ratings(ratings), catalogue, folder)
+    return analysis.store_split(ratings, catalogue, folder)
 
 
 def prepare_genre_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the train and holdout feature tables with one row per rating and genre."""
     ratings, catalogue, folder = _ingest(spark, data_dir, output_dir)
-    return analysis.store_genre_rows(analysis.split_ratings(ratings), catalogue, folder)
+    return analysis.store_genre_rows(split_ratings(ratings), catalogue, folder)
 
 
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Explore the train set: return its key figures and store the table behind every chart."""
     ratings, catalogue, folder = _ingest(spark, data_dir, output_dir)
-    return analysis.store_exploration(spill(train_rows(analysis.split_ratings(ratings))), catalogue, folder)
+    return analysis.store_exploration(train_rows(split_ratings(ratings)), catalogue, folder)
 
 
 def genre_popularity_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count train ratings per release year for the four charted genres, with zeros filled in."""
     ratings, catalogue, folder = _ingest(spark, data_dir, output_dir)
-    return analysis.store_genre_popularity(train_rows(analysis.split_ratings(ratings)), catalogue, folder)
+    return analysis.store_genre_popularity(train_rows(split_ratings(ratings)), catalogue, folder)
 
 
 def baseline_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show how much movie effects, and then user effects, reduce the holdout error of the plain mean."""
     ratings, _, _ = _ingest(spark, data_dir, output_dir)
-    split = spill(analysis.split_ratings(ratings).drop("rated_at"))
+    split = split_ratings(ratings)
     return compare_untuned(train_rows(split), holdout_rows(split))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune, fit and score the five additive models on the holdout."""
     ratings, catalogue, folder = _ingest(spark, data_dir, output_dir)
-    return analysis.store_leaderboard(spill(analysis.split_ratings(ratings).drop("rated_at")), catalogue, folder)
+    return analysis.store_leaderboard(split_ratings(ratings), catalogue, folder)
 
 
 def final_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict a half-star rating for every holdout user and movie with the four-effect model."""
     ratings, catalogue, folder = _ingest(spark, data_dir, output_dir)
-    return analysis.store_predictions(spill(analysis.split_ratings(ratings).drop("rated_at")), catalogue, folder)
+    return analysis.store_predictions(split_ratings(ratings), catalogue, folder)
 
 
 def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole analysis, or finish a stopped run, and return a control total for each stored table."""
-    files = (unpack_lines(spark, data_dir, name) for name in ("rating_lines", "movie_lines"))
+    names = ("rating_lines", "movie_lines")
+    files = side_by_side(spark, *(partial(unpack_lines, spark, data_dir, name) for name in names))
     return analysis.run_analysis(spark, *files, output_folder(spark, output_dir))
 
 

@@ -3,9 +3,8 @@
 from halfstar.plans.common_sql import (
     DEPLOYED_MODEL,
     GENRE_ROWS,
-    MEAN,
+    HALF_FIXED_SWEEP,
     PIECES,
-    QUARTER_GRID,
     RELEASE_YEAR,
     four_effects,
     one_penalty,
@@ -24,7 +23,8 @@ def _whole(position: int) -> str:
 RATING_LINES = rf"""
 rating_fields AS (
     SELECT line_no, raw_line, {_whole(1)} AS user_id, {_whole(2)} AS movie_id, {_whole(4)} AS rated_at,
-           CASE WHEN regexp_full_match(trim(fields[3], ' '), '[0-9]{{1,18}}(\.[0-9]+)?') THEN fields[3]::DOUBLE END AS rating,
+           CASE WHEN regexp_full_match(trim(fields[3], ' '), '[0-9]{{1,18}}(\.[0-9]+)?')
+                THEN fields[3]::DOUBLE END AS rating,
            CASE WHEN len(fields) <> 4 THEN 'field_count' WHEN user_id IS NULL THEN 'user_id'
                 WHEN movie_id IS NULL THEN 'movie_id' WHEN rating IS NULL THEN 'rating' END AS reason
     FROM (SELECT *, string_split(raw_line, '::') AS fields FROM rating_lines)),
@@ -53,6 +53,19 @@ untuned AS (
     UNION ALL SELECT 1, 'Movie Effect Model', count(*), sqrt(avg((rating - mu - b_i) ^ 2)) FROM plain_scored
     UNION ALL SELECT 2, 'Movie and User Effect Model', count(*), sqrt(avg(error ^ 2)) FROM plain_scored)"""
 
+REFIT_GRID = """SELECT movie_lam, user_lam, movie_lam AS year_lam, movie_lam AS genre_lam
+    FROM swept_curve ORDER BY round(piece_rmse, 9), movie_lam LIMIT 1"""
+
+TUNED_SCORES = f"""{HALF_FIXED_SWEEP}, {four_effects("refitted", REFIT_GRID)},
+tuned_scores AS (
+    SELECT 3 AS model_no, 'Regularized Movie and User Effect Model' AS method, if(n_scored > 0, movie_lam, NULL) AS lam,
+           'rating' AS grain, n_scored, rmse
+    FROM tuned_best
+    UNION ALL
+    SELECT 4, 'Reg Movie, User, Year, and Genre Effect Model', if(n_pieces > 0, movie_lam, NULL),
+           'rating_genre', n_pieces, piece_rmse
+    FROM refitted_curve)"""
+
 INGEST_RATING_LOG = statement(RATING_LINES, "SELECT * FROM rating_log")
 
 INGEST_MOVIE_CATALOGUE = statement(MOVIE_LINES, "SELECT * FROM catalogue")
@@ -99,34 +112,20 @@ BASELINE_MODEL_COMPARISON = statement(SPLIT, UNTUNED_SCORES, "SELECT * FROM untu
 MODEL_LEADERBOARD = statement(
     SPLIT,
     UNTUNED_SCORES,
-    two_effects("tuned", QUARTER_GRID),
-    MEAN,
-    GENRE_ROWS,
-    four_effects(
-        "swept",
-        """SELECT i::DOUBLE AS movie_lam, i::DOUBLE AS user_lam, b.movie_lam AS year_lam, b.movie_lam AS genre_lam
-        FROM range(21) t(i), tuned_best b""",
-    ),
-    four_effects(
-        "refitted",
-        """SELECT movie_lam, user_lam, movie_lam AS year_lam, movie_lam AS genre_lam
-        FROM swept_curve ORDER BY round(piece_rmse, 9), movie_lam LIMIT 1""",
-    ),
-    """
-SELECT model_no, method, NULL::DOUBLE AS lam, 'rating' AS grain, n_scored, rmse FROM untuned
-UNION ALL SELECT 3, 'Regularized Movie and User Effect Model', if(n_scored > 0, movie_lam, NULL), 'rating', n_scored, rmse
-FROM tuned_best
-UNION ALL SELECT 4, 'Reg Movie, User, Year, and Genre Effect Model', if(n_pieces > 0, movie_lam, NULL), 'rating_genre',
-                 n_pieces, piece_rmse
-FROM refitted_curve""",
+    TUNED_SCORES,
+    "SELECT * FROM tuned_scores UNION ALL SELECT model_no, method, NULL, 'rating', n_scored, rmse FROM untuned",
 )
 
 FINAL_PREDICTIONS = statement(
-    SPLIT, DEPLOYED_MODEL, predictions("test"), "SELECT DISTINCT user_id, movie_id, raw_prediction, predicted_rating FROM predicted"
+    SPLIT,
+    DEPLOYED_MODEL,
+    predictions("test"),
+    "SELECT DISTINCT user_id, movie_id, raw_prediction, predicted_rating FROM predicted",
 )
 
 FULL_ANALYSIS_RUN = " UNION ALL ".join(
-    f"SELECT '{name}' AS output_name, count(*) AS n_rows, coalesce(sum({summed}), 0)::DOUBLE AS control_total FROM ({table})"
+    f"""SELECT '{name}' AS output_name, count(*) AS n_rows, coalesce(sum({summed}), 0)::DOUBLE AS control_total
+    FROM ({table})"""
     for name, table, summed in [
         ("ingest_rating_log", INGEST_RATING_LOG, "rating"),
         ("ingest_movie_catalogue", INGEST_MOVIE_CATALOGUE, "release_year"),

@@ -92,6 +92,13 @@ def four_effects(name: str, grid: str) -> str:
 
 DEPLOYED_MODEL = ",".join([MEAN, GENRE_ROWS, four_effects("deployed", one_penalty(14))])
 
+# Gives tuned_best, the best two-effect penalty, and swept_curve, in which year and genre keep it.
+HALF_FIXED_GRID = """SELECT i::DOUBLE AS movie_lam, i AS user_lam, b.movie_lam AS year_lam, b.movie_lam AS genre_lam
+    FROM range(21) t(i), tuned_best b"""
+HALF_FIXED_SWEEP = ",".join(
+    [MEAN, GENRE_ROWS, two_effects("tuned", QUARTER_GRID), four_effects("swept", HALF_FIXED_GRID)]
+)
+
 
 def predictions(pairs: str) -> str:
     """Gives ``explained``, per distinct pair and genre piece, and ``predicted``, per row of ``pairs``."""
@@ -137,10 +144,11 @@ def histogram(flat_edge: str) -> tuple[str, str]:
     return (
         """
 extents AS (
-    SELECT series, min(x) AS lowest, CASE WHEN max(x) - min(x) >= 1e-9 THEN (max(x) - min(x)) / (min(n_bins) - 1) END AS w
+    SELECT series, min(x) AS lowest, if(max(x) - min(x) >= 1e-9, (max(x) - min(x)) / (min(n_bins) - 1), NULL) AS w
     FROM items GROUP BY series),
 occupied AS (
-    SELECT series, coalesce(greatest(ceil(round(x / w, 9) - 0.5), floor(round(lowest / w, 9) + 0.5)), 0)::BIGINT AS bin_no,
+    SELECT series,
+           coalesce(greatest(ceil(round(x / w, 9) - 0.5), floor(round(lowest / w, 9) + 0.5)), 0)::BIGINT AS bin_no,
            count(*) AS n_items
     FROM items JOIN extents USING (series) GROUP BY ALL)""",
         f"""

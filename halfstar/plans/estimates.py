@@ -20,24 +20,25 @@ HEAVY_COUNTERS = 10_000
 # So reporting from 0.45% finds every movie with 0.5% of the rows, and none with less than 0.4%.
 HEAVY_SHARE = 0.0045
 
+# The groups that a movie belongs to, and how many times each of its ratings counts in them.
+MOVIE_GROUPS = """concat(
+    array(struct('all', string(NULL), 1), struct('year', string(release_year), 1)),
+    transform(array_distinct(pieces), name -> struct('genre', string(name), size(filter(pieces, x -> x <=> name))))
+)"""
+
 
 def approx_audience_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct users and movies overall, per release year and per genre.
 
     Audiences are sketched once per movie and then merged. Movies come out exact on the way.
     """
-    movies = read_ratings(spark, data_dir).groupBy("movie_id")
-    movies = movies.agg(F.count("*").alias("n_ratings"), F.hll_sketch_agg("user_id", HLL_PRECISION).alias("audience"))
-    pieces = F.col("pieces")
-
-    def group(breakdown: str, item, times=1):
-        return F.struct(F.lit(breakdown).alias("breakdown"), item.cast("string").alias("item"), F.lit(times).alias("times"))
-
-    genres = F.transform(F.array_distinct(pieces), lambda name: group("genre", name, F.size(F.filter(pieces, lambda piece: piece.eqNullSafe(name)))))
-    groups = F.concat(F.array(group("all", F.lit(None)), group("year", F.col("release_year"))), genres)
-    described = movies.join(read_catalogue(spark, data_dir), "movie_id", "left").withColumn("pieces", genre_pieces())
     return (
-        described.select("n_ratings", "audience", F.inline(groups))
+        read_ratings(spark, data_dir)
+        .groupBy("movie_id")
+        .agg(F.count("*").alias("n_ratings"), F.hll_sketch_agg("user_id", HLL_PRECISION).alias("audience"))
+        .join(read_catalogue(spark, data_dir), "movie_id", "left")
+        .withColumn("pieces", genre_pieces())
+        .selectExpr("n_ratings", "audience", f"inline({MOVIE_GROUPS}) AS (breakdown, item, times)")
         .groupBy("breakdown", "item")
         .agg(
             F.expr("sum(n_ratings * times) AS n_ratings"),
@@ -50,24 +51,32 @@ def approx_audience_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_profile_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of ratings, rating times and user and movie activity, within 0.1% in rank."""
     ratings = read_ratings(spark, data_dir)
-    names = ("rating", "rated_at", "user_activity", "movie_activity")
-    columns = ratings.selectExpr("rating", "double(rated_at) AS rated_at").unpivot([], names[:2], "series", "value")
+    columns = ratings.selectExpr("stack(2, 'rating', rating, 'rated_at', double(rated_at))")
     activities = activity(ratings).selectExpr("concat(series, '_activity')", "double(n_ratings)")
     # A null per series keeps it in the result when it has no values.
-    values = columns.union(activities).union(literal_table(spark, [(name, None) for name in names], "series string, value double"))
-    series = values.groupBy("series").agg(
-        F.count("value").alias("n_values"), F.percentile_approx("value", QUARTILES, QUANTILE_ACCURACY).alias("quartiles")
+    nulls = [(series, None) for series in ("rating", "rated_at", "user_activity", "movie_activity")]
+    quartiles = F.percentile_approx("value", QUARTILES, QUANTILE_ACCURACY)
+    return (
+        literal_table(spark, nulls, "series string, value double")
+        .union(columns)
+        .union(activities)
+        .groupBy("series")
+        .agg(F.count("value").alias("n_values"), quartiles.alias("quartiles"))
+        .withColumn("quartile_no", F.explode(F.lit([1, 2, 3])))
+        .selectExpr("series", "quartile_no", "n_values", "quartiles[quartile_no - 1] AS estimate")
     )
-    quartiles = series.withColumn("quartile_no", F.explode(F.lit([1, 2, 3])))
-    return quartiles.selectExpr("series", "quartile_no", "n_values", "quartiles[quartile_no - 1] AS estimate")
 
 
 def approx_heavy_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the movies that hold about half a percent of all ratings or more, in one pass and fixed memory."""
-    sketch = f"approx_top_k(movie_id, {math.ceil(2 / HEAVY_SHARE)}, {HEAVY_COUNTERS}) AS leaders"
-    leaders = read_ratings(spark, data_dir).selectExpr("count(*) AS n_ratings", sketch).select("n_ratings", F.inline("leaders"))
-    heavy = leaders.where(F.col("count") >= HEAVY_SHARE * F.col("n_ratings"))
-    return heavy.selectExpr("item AS movie_id", "count AS approx_ratings")
+    leaders = f"approx_top_k(movie_id, {math.ceil(2 / HEAVY_SHARE)}, {HEAVY_COUNTERS})"
+    return (
+        read_ratings(spark, data_dir)
+        .selectExpr("count(*) AS n_ratings", f"{leaders} AS leaders")
+        .selectExpr("n_ratings", "inline(leaders) AS (movie_id, approx_ratings)")
+        .where(F.col("approx_ratings") >= HEAVY_SHARE * F.col("n_ratings"))
+        .drop("n_ratings")
+    )
 
 
 def approx_shared_audiences(spark: SparkSession, data_dir: str) -> DataFrame:

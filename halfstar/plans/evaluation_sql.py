@@ -89,6 +89,7 @@ DEMOGRAPHIC_MODEL_SCORES = statement(
     GROUP BY user_id, movie_id)""",
     """
 SELECT n_effects, count(guess) AS n_scored, sqrt(avg((rating - guess) ^ 2)) AS rmse
-FROM (SELECT unnest([4, 5, 6]) AS n_effects) LEFT JOIN (FROM test JOIN extended USING (user_id, movie_id)) USING (n_effects)
+FROM (SELECT unnest([4, 5, 6]) AS n_effects)
+LEFT JOIN (FROM test JOIN extended USING (user_id, movie_id)) USING (n_effects)
 GROUP BY n_effects""",
 )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.scale import is_finite, is_on_scale
 from halfstar.operators import profile
-from halfstar.operators.enrich import movie_profiles, with_catalogue, with_catalogue_for_few
+from halfstar.operators.enrich import movie_profiles, with_catalogue_for_few
 from halfstar.operators.ranking import running_sum, top_rows, with_place, with_running
 from halfstar.operators.trend import smooth, smooth_with_band
 from halfstar.sources.tables import read_catalogue, read_input, read_ratings
@@ -52,7 +52,7 @@ def rating_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every column of the enriched ratings: missing values, extremes, exact quartiles and mean."""
-    return profile.summarise_columns(with_catalogue(read_ratings(spark, data_dir), read_catalogue(spark, data_dir)))
+    return profile.summarise_enriched(read_ratings(spark, data_dir), read_catalogue(spark, data_dir))
 
 
 def rating_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def rating_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first six ratings, with title and genres, in an order that does not depend on storage."""
     ratings = read_ratings(spark, data_dir)
-    first = with_catalogue_for_few(top_rows(ratings, ratings.columns, N_PREVIEW_ROWS), read_input(spark, data_dir, "movies"))
+    first = with_catalogue_for_few(top_rows(ratings, ratings.columns, N_PREVIEW_ROWS), read_catalogue(spark, data_dir))
     return first.select("place", *ratings.columns, "title", "genres")
 
 
@@ -109,7 +109,8 @@ def activity_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank genres by their number of ratings; a rating counts once for each of its genres."""
     counts = profile.genre_stats(_movies(spark, data_dir)).select("genre", "n_ratings")
-    return with_place(counts, [F.desc("n_ratings"), F.asc_nulls_last("genre")]).withColumn("place", F.expr("int(place)"))
+    placed = with_place(counts, [F.desc("n_ratings"), F.asc_nulls_last("genre")])
+    return placed.withColumn("place", F.col("place").cast("int"))
 
 
 def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,4 +142,5 @@ def year_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_trend_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a separate release-year trend of mean ratings for every genre."""
     means = profile.genre_stats(_movies(spark, data_dir).dropna(subset=["release_year", "genres"]), "release_year")
-    return smooth(means.selectExpr("genre AS series", "release_year AS x", "mean_rating AS y")).withColumnRenamed("series", "genre")
+    points = means.selectExpr("genre AS series", "release_year AS x", "mean_rating AS y")
+    return smooth(points).withColumnRenamed("series", "genre")

@@ -49,7 +49,9 @@ SELECT row_number() OVER (ORDER BY user_id, movie_id, rating, rated_at NULLS FIR
 FROM train QUALIFY place <= 6""",
 )
 
-RATING_DISTRIBUTION = statement(TYPED_LOG, "SELECT rating, count(*) AS n_ratings FROM train WHERE rating <> 0 GROUP BY rating")
+RATING_DISTRIBUTION = statement(
+    TYPED_LOG, "SELECT rating, count(*) AS n_ratings FROM train WHERE rating <> 0 GROUP BY rating"
+)
 
 TOP_RATING_VALUES = statement(
     TYPED_LOG,
@@ -66,7 +68,8 @@ SELECT movie_id, title, count(*) AS n_ratings, row_number() OVER chart AS place,
 FROM train GROUP BY movie_id, title WINDOW chart AS (ORDER BY count(*) DESC, movie_id)""",
 )
 
-TOP_MOVIES = f"SELECT place::INTEGER AS place, movie_id, title, n_ratings FROM ({MOVIE_POPULARITY_RANKING}) WHERE place <= 10"
+TOP_MOVIES = f"""
+SELECT place::INTEGER AS place, movie_id, title, n_ratings FROM ({MOVIE_POPULARITY_RANKING}) WHERE place <= 10"""
 
 USER_ACTIVITY_COUNTS = statement(
     TYPED_LOG, "SELECT user_id, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies FROM train GROUP BY user_id"
@@ -105,7 +108,8 @@ YEAR_GENRE_GRID = statement(
     SELECT release_year, genre, count(*) AS n FROM genre_rows
     WHERE rated_at IS NOT NULL AND release_year IS NOT NULL AND genres IS NOT NULL GROUP BY ALL)""",
     """
-SELECT release_year, genre, coalesce(n, 0) AS n_ratings, release_year IN (SELECT release_year FROM cells) AS year_observed
+SELECT release_year, genre, coalesce(n, 0) AS n_ratings,
+       release_year IN (SELECT release_year FROM cells) AS year_observed
 FROM (SELECT unnest(generate_series(min(release_year), max(release_year)))::INTEGER AS release_year FROM cells)
 CROSS JOIN (SELECT DISTINCT genre FROM cells) LEFT JOIN cells USING (release_year, genre)""",
 )

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.numeric import comparable, double, shrunk_mean
+from halfstar.functions.numeric import comparable, double
 from halfstar.functions.text import genre_names
+from halfstar.models.affinity import genre_affinities
 from halfstar.models.backfit import backfit_four_effects, backfit_movie_user
 from halfstar.models.content import expected_effects
-from halfstar.models.demographics import DemographicModel
+from halfstar.models.demographics import DemographicModel, fit_demographics
 from halfstar.models.four_effects import FourEffectModel, fit_four_effects
 from halfstar.models.movie_user import (
     DEFAULT_PENALTY,
@@ -18,7 +19,7 @@ from halfstar.models.movie_user import (
     shrunk_deviation,
 )
 from halfstar.models.sweep import best_point, movie_user_curve
-from halfstar.operators.enrich import by_genre, movie_profiles, with_catalogue, with_catalogue_for_few
+from halfstar.operators.enrich import movie_profiles, with_catalogue_for_few
 from halfstar.operators.histogram import histogram
 from halfstar.operators.ranking import top_per_group
 from halfstar.sources.scratch import literal_table, output_folder
@@ -38,8 +39,9 @@ def deployed_model(spark: SparkSession, data_dir: str) -> FourEffectModel:
 
 def demographic_model(spark: SparkSession, data_dir: str) -> DemographicModel:
     """The deployed model, extended by what users say about themselves."""
-    tables = read_ratings(spark, data_dir), read_catalogue(spark, data_dir), read_input(spark, data_dir, "user_profiles")
-    return DemographicModel(deployed_model(spark, data_dir), *tables)
+    ratings, catalogue = read_ratings(spark, data_dir), read_catalogue(spark, data_dir)
+    profiles = read_input(spark, data_dir, "user_profiles")
+    return fit_demographics(deployed_model(spark, data_dir), ratings, catalogue, profiles)
 
 
 def movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +66,10 @@ def tuned_movie_user_effects(spark: SparkSession, data_dir: str, output_dir: str
     ratings = read_ratings(spark, data_dir)
     penalty = best_point(movie_user_curve(ratings, read_validation(spark, data_dir)).collect()).lam
     model = fit_movie_user(ratings, penalty)
-    effects = model.effect_table()
-    mean = literal_table(spark, [("mu", None, model.movies.totals["n_ratings"] or 0, model.mu)], "term string, entity_id bigint, n_rows bigint, effect double")
+    schema = "term string, entity_id bigint, n_rows bigint, effect double"
+    terms = model.effect_table().union(literal_table(spark, [("mu", None, model.n_ratings, model.mu)], schema))
     path = f"{output_folder(spark, output_dir)}/movie_user_model"
-    return write_table(effects.union(mean).withColumn("lam", F.lit(penalty)), path, ["term"]).where("term != 'mu'")
+    return write_table(terms.withColumn("lam", F.lit(penalty)), path, partition_by=["term"]).where("term != 'mu'")
 
 
 def fit_all_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,8 +91,11 @@ def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_and_worst_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the best and worst movies with and without regularisation, to show how rare titles distort them."""
     movies, mu = measure_with_mean(movie_totals(read_ratings(spark, data_dir)))
-    effects = movies.rows.withColumn("lam", F.explode(F.lit([0.0, DEFAULT_PENALTY])))
-    entries = effects.withColumn("b_i", shrunk_deviation(mu, F.col("lam"))).withColumn("side", F.explode(F.lit(["best", "worst"])))
+    entries = (
+        movies.rows.withColumn("lam", F.explode(F.lit([0.0, DEFAULT_PENALTY])))
+        .withColumn("b_i", shrunk_deviation(mu, F.col("lam")))
+        .withColumn("side", F.explode(F.lit(["best", "worst"])))
+    )
     order = [comparable(F.expr("if(side = 'best', -b_i, b_i)")), "movie_id"]
     charts = top_per_group(entries, ["lam", "side"], order, CHART_LENGTH)
     titled = with_catalogue_for_few(charts, read_input(spark, data_dir, "movies"))
@@ -99,10 +104,7 @@ def best_and_worst_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each user likes each genre beyond what movie and user effects explain."""
-    ratings = read_ratings(spark, data_dir).drop("rated_at")
-    rows = with_catalogue(fit_movie_user(ratings).with_baseline(ratings), read_input(spark, data_dir, "movies").drop("title"))
-    affinity = shrunk_mean(F.expr("rating - baseline"), DEFAULT_PENALTY)
-    return by_genre(rows).groupBy("user_id", "genre").agg(F.count("*").alias("n_ratings"), affinity.alias("affinity"))
+    return genre_affinities(read_ratings(spark, data_dir), read_catalogue(spark, data_dir))
 
 
 def demographic_effects(spark: SparkSession, data_dir: str) -> DataFrame:

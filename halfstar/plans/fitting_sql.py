@@ -23,7 +23,8 @@ unexplained AS (
     JOIN deployed_movies USING (movie_id) JOIN deployed_users USING (user_id) LEFT JOIN people USING (user_id)
     JOIN deployed_years y ON y.release_year IS NOT DISTINCT FROM r.release_year
     JOIN deployed_genres g ON g.genre IS NOT DISTINCT FROM r.genre),
-occupations AS (SELECT occupation, count(*) AS n_o, sum(residual) / (count(*) + 14) AS b_o FROM unexplained GROUP BY ALL),
+occupations AS (
+    SELECT occupation, count(*) AS n_o, sum(residual) / (count(*) + 14) AS b_o FROM unexplained GROUP BY ALL),
 preferences AS (
     SELECT gender, age_band, genre, count(*) AS n_p, sum(residual - b_o) / (count(*) + 14) AS b_p
     FROM unexplained r JOIN occupations o ON o.occupation IS NOT DISTINCT FROM r.occupation GROUP BY ALL)"""
@@ -35,7 +36,8 @@ USER_EFFECTS = statement(PLAIN_EFFECTS, "SELECT user_id, n_u, b_u FROM plain_use
 EFFECT_HISTOGRAMS = statement(
     PLAIN_EFFECTS,
     """items AS MATERIALIZED (
-    SELECT 'movie' AS series, 20 AS n_bins, b_i AS x FROM plain_movies UNION ALL SELECT 'user', 30, b_u FROM plain_users)""",
+    SELECT 'movie' AS series, 20 AS n_bins, b_i AS x FROM plain_movies
+    UNION ALL SELECT 'user', 30, b_u FROM plain_users)""",
     *histogram(flat_edge="0"),
 )
 

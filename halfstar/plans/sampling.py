@@ -11,7 +11,7 @@ from halfstar.sources.tables import read_ratings, read_validation
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag an exact, seeded tenth of each quartile group of the ratings."""
-    return stratified_candidates(read_ratings(spark, data_dir)).drop("split_seed")
+    return stratified_candidates(read_ratings(spark, data_dir))
 
 
 def approx_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from halfstar.plans.common_sql import TYPED_LOG, statement, stratified
 
 STRATIFIED_SPLIT = statement(
-    TYPED_LOG, stratified("split", "train"), "SELECT user_id, movie_id, rating, rated_at, stratum, is_candidate FROM split_flagged"
+    TYPED_LOG, stratified(
+        "split", "train"
+    ), "SELECT user_id, movie_id, rating, rated_at, stratum, is_candidate FROM split_flagged"
 )
 
 WARM_HOLDOUT = statement(

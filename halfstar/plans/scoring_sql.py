@@ -12,13 +12,15 @@ SCORE_REQUESTS = statement(
 )
 
 EXPLAIN_PREDICTIONS = statement(
-    REQUEST_PREDICTIONS, "SELECT request_id, piece_no, release_year, genre, mu, b_i, b_u, b_y, b_g, prediction FROM request_pieces"
+    REQUEST_PREDICTIONS,
+    "SELECT request_id, piece_no, release_year, genre, mu, b_i, b_u, b_y, b_g, prediction FROM request_pieces",
 )
 
 COLD_START_PREDICTIONS = statement(
     REQUEST_PREDICTIONS,
     """
-SELECT request_id, known_user, known_movie, CASE WHEN raw IS NOT NULL THEN least(5, greatest(0.5, raw)) END AS prediction
+SELECT request_id, known_user, known_movie,
+       CASE WHEN raw IS NOT NULL THEN least(5, greatest(0.5, raw)) END AS prediction
 FROM (SELECT request_id, count(b_u) > 0 AS known_user, count(b_i) > 0 AS known_movie,
              avg(mu + coalesce(b_i, 0) + coalesce(b_u, 0) + coalesce(b_y, 0) + coalesce(b_g, 0)) AS raw
       FROM request_pieces GROUP BY request_id)""",

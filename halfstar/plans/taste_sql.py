@@ -24,10 +24,12 @@ ITEM_CF_PREDICTIONS = statement(
     "pairs AS (SELECT DISTINCT user_id, movie_id FROM validation_ratings)",
     """corrections AS (
     SELECT p.user_id, p.movie_id, count(*) AS n, sum(similarity * e) / (1 + sum(similarity)) AS correction
-    FROM pairs p JOIN neighbours USING (movie_id) JOIN residuals r ON r.user_id = p.user_id AND r.movie_id = neighbour_id
+    FROM pairs p JOIN neighbours USING (movie_id)
+    JOIN residuals r ON r.user_id = p.user_id AND r.movie_id = neighbour_id
     GROUP BY ALL)""",
     """
-SELECT user_id, movie_id, mean.mu + coalesce(b_i, 0) + coalesce(b_u, 0) AS baseline, coalesce(n, 0)::INTEGER AS n_neighbours,
+SELECT user_id, movie_id, mean.mu + coalesce(b_i, 0) + coalesce(b_u, 0) AS baseline,
+       coalesce(n, 0)::INTEGER AS n_neighbours,
        CASE WHEN baseline IS NOT NULL THEN least(5, greatest(0.5, baseline + coalesce(correction, 0))) END AS prediction
 FROM pairs CROSS JOIN mean LEFT JOIN corrections USING (user_id, movie_id)
 LEFT JOIN shrunk_movies USING (movie_id) LEFT JOIN shrunk_users USING (user_id)""",

@@ -1,7 +1,9 @@
 """Jobs that choose penalties and test how far a score can be trusted."""
 
-from functools import reduce
-from itertools import pairwise, product
+import math
+from fractions import Fraction
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,22 +11,22 @@ from pyspark.sql import functions as F
 from halfstar.functions.hashing import pair_fold
 from halfstar.functions.numeric import root_mean
 from halfstar.models.four_effects import DEFAULT_PENALTIES, Penalties
-from halfstar.models.movie_user import DEFAULT_PENALTY
+from halfstar.models.movie_user import fit_movie_user
 from halfstar.models.sweep import (
     FOUR_EFFECT_GRID,
     LEFT_OUT,
     FourEffectSweep,
     best_point,
+    half_fixed_settings,
     mark_best,
     movie_user_curve,
     movie_user_errors,
     shared_settings,
     trial_errors,
 )
-from halfstar.operators.lookup import use_all_cores
-from halfstar.operators.quantiles import order_statistics, single_series
-from halfstar.operators.split import assign_subsets, holdout_rows, stratified_candidates, train_rows
-from halfstar.session import side_by_side
+from halfstar.operators.quantiles import OrderStatistic, order_statistics, single_series
+from halfstar.operators.split import holdout_rows, split_ratings, stratified_candidates, train_rows
+from halfstar.session import side_by_side, use_all_cores
 from halfstar.sources.scratch import literal_table, spill
 from halfstar.sources.tables import read_catalogue, read_ratings, read_validation
 
@@ -40,7 +42,8 @@ def _curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sweep(spark: SparkSession, data_dir: str) -> FourEffectSweep:
-    return FourEffectSweep(read_ratings(spark, data_dir), read_validation(spark, data_dir), read_catalogue(spark, data_dir))
+    train, test = read_ratings(spark, data_dir), read_validation(spark, data_dir)
+    return FourEffectSweep(train, test, read_catalogue(spark, data_dir))
 
 
 def sweep_movie_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +59,19 @@ def sweep_separate_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sweep_all_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the four-effect model's error over 21 movie and user penalties; year and genre keep the two-effect optimum."""
-    curve, sweep = side_by_side(spark, lambda: _curve(spark, data_dir).collect(), lambda: _sweep(spark, data_dir))
-    return mark_best(sweep.id_penalty_curve(best_point(curve).lam), "lam")
+    """Trace the four-effect model's validation error over 21 movie and user penalties and mark the best.
+
+    Year and genre keep the two-effect model's best penalty, and every genre row is scored on its own.
+    """
+    fixed, sums = side_by_side(
+        spark,
+        lambda: best_point(_curve(spark, data_dir).collect()).lam,
+        lambda: _sweep(spark, data_dir).residual_sums(shared_settings(FOUR_EFFECT_GRID)),
+    )
+    curve = sums.errors(half_fixed_settings(fixed)).selectExpr(
+        "movie_lam AS lam", "year_lam AS fixed_lam", "n_genre_rows AS n_scored", "genre_row_rmse AS rmse"
+    )
+    return mark_best(curve, "lam")
 
 
 def sweep_shared_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +97,10 @@ def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the two-effect model's penalty by five-fold cross-validation on the train log alone."""
-    folds = list(range(N_FOLDS))
-    ratings = spill(use_all_cores(read_ratings(spark, data_dir).drop("rated_at")).withColumn("fold", pair_fold(N_FOLDS)))
-    train = ratings.withColumn("trial", F.explode(F.lit(folds))).where("trial != fold")
-    errors = trial_errors(train, ratings.withColumnRenamed("fold", "trial"), folds, shared_settings())
+    ratings = use_all_cores(read_ratings(spark, data_dir).drop("rated_at"))
+    folded = spill(ratings.withColumn("fold", pair_fold(N_FOLDS)))
+    train = folded.withColumn("trials", F.array_remove(F.lit(list(range(N_FOLDS))), F.col("fold")))
+    errors = trial_errors(train, folded.withColumn("trials", F.array("fold")), N_FOLDS, shared_settings())
     pooled = errors.groupBy(F.col("movie_lam").alias("lam")).agg(
         F.sum("n_scored").alias("n_scored"), root_mean(F.sum("squared_error"), F.sum("n_scored")).alias("rmse")
     )
@@ -99,7 +112,8 @@ def nested_penalty_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def inner_penalty() -> float:
         flagged = stratified_candidates(read_ratings(spark, data_dir))
-        return best_point(movie_user_curve(flagged.where("NOT is_candidate"), flagged.where("is_candidate")).collect()).lam
+        curve = movie_user_curve(flagged.where("NOT is_candidate"), flagged.where("is_candidate"))
+        return best_point(curve.collect()).lam
 
     inner, curve = side_by_side(spark, inner_penalty, lambda: _curve(spark, data_dir).collect())
     chosen = [("inner", *next(point for point in curve if point.lam == inner)), ("validation", *best_point(curve))]
@@ -108,30 +122,33 @@ def nested_penalty_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat split, fit and scoring under five seeds, to see how much the holdout error depends on the split."""
-    flagged = stratified_candidates(read_ratings(spark, data_dir), seeds=STABILITY_SEEDS)
-    split = assign_subsets(flagged.selectExpr("split_seed AS trial", "user_id", "movie_id", "rating", "is_candidate"), ["trial"])
-    settings = [(LEFT_OUT, LEFT_OUT), (DEFAULT_PENALTY, DEFAULT_PENALTY)]
-    errors = trial_errors(train_rows(split), holdout_rows(split), STABILITY_SEEDS, settings)
-    return errors.groupBy(F.expr("trial AS split_seed"), "n_train", F.expr("n_scored AS n_holdout")).agg(
-        F.expr("max(rmse) FILTER (WHERE setting = 0) AS mean_only_rmse"), F.expr("max(rmse) FILTER (WHERE setting = 1) AS rmse")
-    )
+
+    def trial(seed: int) -> tuple:
+        split = split_ratings(read_ratings(spark, data_dir), seed=seed)
+        model = fit_movie_user(train_rows(split))
+        mean_only, _, both_effects = sorted(model.scores(holdout_rows(split)).collect())
+        return seed, model.n_ratings, both_effects.n_scored, mean_only.rmse, both_effects.rmse
+
+    trials = side_by_side(spark, *(partial(trial, seed) for seed in STABILITY_SEEDS))
+    schema = "split_seed int, n_train bigint, n_holdout bigint, mean_only_rmse double, rmse double"
+    return literal_table(spark, trials, schema)
 
 
 def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the two-effect model on later ratings than it was trained on, over four growing train periods."""
-    ratings, rated_at = read_ratings(spark, data_dir).dropna(subset="rated_at"), F.col("rated_at")
-    ranked = order_statistics(single_series(ratings, "rated_at"), lambda n: [-(-n * percent // 100) for percent in BACKTEST_PERCENTS])
-    cuts = zip(BACKTEST_PERCENTS, ranked[0].statistics if ranked else [], strict=False)
-    periods, train, test = [], [], []
-    for (percent, cut), (_, end) in pairwise(cuts):
-        periods.append((percent, cut.value, end.n_below + end.n_equal - cut.n_below - cut.n_equal))
-        trial = ratings.withColumn("trial", F.lit(percent))
-        train.append(trial.where(rated_at <= cut.value))
-        test.append(trial.where((rated_at > cut.value) & (rated_at <= end.value)))
-    if not periods:
-        return literal_table(spark, [], "train_percent int, cutoff bigint, n_train bigint, n_test bigint, n_scored bigint, rmse double")
-
-    settings = [(DEFAULT_PENALTY, DEFAULT_PENALTY)]
-    errors = trial_errors(reduce(DataFrame.union, train), reduce(DataFrame.union, test), BACKTEST_PERCENTS[:-1], settings)
-    described = errors.join(literal_table(spark, periods, "trial int, cutoff bigint, n_test bigint"), "trial")
-    return described.selectExpr("trial AS train_percent", "cutoff", "n_train", "n_test", "n_scored", "rmse")
+    ratings, rated_at = read_ratings(spark, data_dir), F.col("rated_at")
+
+    def ranks(n: int) -> list[int]:
+        return [math.ceil(Fraction(n * percent, 100)) for percent in BACKTEST_PERCENTS]
+
+    def trial(percent: int, cutoff: OrderStatistic, end: OrderStatistic) -> tuple:
+        model = fit_movie_user(ratings.where(rated_at <= cutoff.value))
+        *_, score = sorted(model.scores(ratings.where((rated_at > cutoff.value) & (rated_at <= end.value))).collect())
+        return percent, cutoff.value, cutoff.n_up_to, end.n_up_to - cutoff.n_up_to, score.n_scored, score.rmse
+
+    ranked = order_statistics(single_series(ratings, "rated_at"), ranks)
+    cuts = ranked[0].statistics if ranked else []
+    periods = zip(BACKTEST_PERCENTS, cuts, cuts[1:], strict=False)
+    trials = side_by_side(spark, *(partial(trial, *period) for period in periods))
+    schema = "train_percent int, cutoff bigint, n_train bigint, n_test bigint, n_scored bigint, rmse double"
+    return literal_table(spark, trials, schema)

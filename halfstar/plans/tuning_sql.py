@@ -2,6 +2,7 @@
 
 from halfstar.plans.common_sql import (
     GENRE_ROWS,
+    HALF_FIXED_SWEEP,
     IS_BEST,
     MEAN,
     QUARTER_GRID,
@@ -27,14 +28,7 @@ SWEEP_SEPARATE_PENALTIES = statement(
 
 SWEEP_ALL_EFFECTS = statement(
     TYPED_LOG,
-    MEAN,
-    GENRE_ROWS,
-    two_effects("tuned", QUARTER_GRID),
-    four_effects(
-        "swept",
-        """SELECT i::DOUBLE AS movie_lam, i::DOUBLE AS user_lam, b.movie_lam AS year_lam, b.movie_lam AS genre_lam
-        FROM range(21) t(i), tuned_best b""",
-    ),
+    HALF_FIXED_SWEEP,
     f"""
 SELECT *, {IS_BEST.format("lam")}
 FROM (SELECT movie_lam AS lam, year_lam AS fixed_lam, n_pieces AS n_scored, piece_rmse AS rmse FROM swept_curve)""",
@@ -44,7 +38,9 @@ SWEEP_SHARED_PENALTY = statement(
     TYPED_LOG,
     MEAN,
     GENRE_ROWS,
-    four_effects("swept", "SELECT i::DOUBLE AS movie_lam, i AS user_lam, i AS year_lam, i AS genre_lam FROM range(21) t(i)"),
+    four_effects(
+        "swept", "SELECT i::DOUBLE AS movie_lam, i AS user_lam, i AS year_lam, i AS genre_lam FROM range(21) t(i)"
+    ),
     f"SELECT movie_lam AS lam, n_scored, rmse, {IS_BEST.format('movie_lam')} FROM swept_curve",
 )
 
@@ -64,7 +60,9 @@ CROSS_VALIDATE_PENALTY = statement(
     TYPED_LOG,
     "folded AS (SELECT *, ('0x' || md5('1:' || user_id || ':' || movie_id)[:8])::BIGINT % 5 AS fold FROM train)",
     *(
-        two_effects(f"fold{fold}", QUARTER_GRID, f"(FROM folded WHERE fold <> {fold})", f"(FROM folded WHERE fold = {fold})")
+        two_effects(
+            f"fold{fold}", QUARTER_GRID, f"(FROM folded WHERE fold <> {fold})", f"(FROM folded WHERE fold = {fold})"
+        )
         for fold in range(5)
     ),
     "pooled AS (" + " UNION ALL ".join(f"SELECT movie_lam, error FROM fold{fold}_scored" for fold in range(5)) + ")",
@@ -77,7 +75,9 @@ FROM (SELECT movie_lam AS lam, count(error) AS n_scored, sqrt(avg(error ^ 2)) AS
 NESTED_PENALTY_SELECTION = statement(
     TYPED_LOG,
     stratified("split", "train"),
-    two_effects("nested", QUARTER_GRID, "(FROM split_flagged WHERE NOT is_candidate)", "(FROM split_flagged WHERE is_candidate)"),
+    two_effects(
+        "nested", QUARTER_GRID, "(FROM split_flagged WHERE NOT is_candidate)", "(FROM split_flagged WHERE is_candidate)"
+    ),
     two_effects("tuned", QUARTER_GRID),
     """
 SELECT 'inner' AS tuned_on, movie_lam AS lam, n_scored, rmse FROM tuned_curve SEMI JOIN nested_best USING (movie_lam)
@@ -89,7 +89,9 @@ def _seed_scores(seed: int) -> str:
     return statement(
         TYPED_LOG,
         stratified("split", "train", seed),
-        two_effects("shrunk", one_penalty(14), "(FROM split WHERE subset = 'train')", "(FROM split WHERE subset = 'holdout')"),
+        two_effects(
+            "shrunk", one_penalty(14), "(FROM split WHERE subset = 'train')", "(FROM split WHERE subset = 'holdout')"
+        ),
         f"""
 SELECT {seed} AS split_seed, (SELECT count(*) FROM split WHERE subset = 'train') AS n_train,
        (SELECT count(*) FROM split WHERE subset = 'holdout') AS n_holdout,

@@ -21,7 +21,8 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id
 REFRESH_EFFECTS_INCREMENTALLY = statement(
     TYPED_LOG,
     EVENTS,
-    "everything AS (SELECT user_id, movie_id, rating FROM train UNION ALL SELECT user_id, movie_id, rating FROM events_once)",
+    """everything AS (
+    SELECT user_id, movie_id, rating FROM train UNION ALL SELECT user_id, movie_id, rating FROM events_once)""",
     two_effects("refitted", one_penalty(14), train="everything"),
     stacked_effects("refitted"),
 )

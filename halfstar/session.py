@@ -1,16 +1,14 @@
-"""A Spark session with the settings that suit these jobs. No result depends on them."""
+"""Starting a Spark session, and the few things that jobs ask of one. No result depends on its settings."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Iterative fits checkpoint on every step; Spark removes the files once they are unreachable.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One step of a fit generates more classes than the default cache holds.
@@ -19,6 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Above Spark's own default, which has to allow for estimates from compressed files.
+DEFAULT_BROADCAST_LIMIT = "64m"
+BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+
 
 def local_settings(cores: int) -> dict[str, str]:
     """Settings for running on ``cores`` threads of one machine."""
@@ -26,17 +28,39 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.driver.memory": f"{2 + cores}g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "4m",
     }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one. ``settings`` override the defaults."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).appName("halfstar").getOrCreate()
+    """Return the running session as it is, or start one. ``settings`` override the defaults."""
+    builder = SparkSession.builder.appName("halfstar").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most measured bytes that may be broadcast; negative if the session has turned broadcasting off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_LIMIT)
+    setting = setting.strip().lower().removesuffix("b")
+    number = setting.rstrip("".join(BYTE_UNITS))
+    return int(number) * BYTE_UNITS[setting[len(number) :]]
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan with too few splits before costly per-row work. A large one is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps together, so that one's small stages do not idle the cluster."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

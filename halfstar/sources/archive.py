@@ -56,13 +56,15 @@ def _other_columns(lines: DataFrame) -> list[str]:
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Replace ``raw_line`` by ``user_id, movie_id, rating, rated_at`` in the readable lines."""
-    fields = split_fields("raw_line")
+    # The first three fields of a readable line hold no colon. Cutting at single colons, which is
+    # three times as fast as at the separator, therefore gives the fields as every other piece.
+    pieces = F.split("raw_line", ":", 7)
     return lines.where(F.col("raw_line").rlike(RATING_LINE)).select(
         *_other_columns(lines),
-        F.get(fields, 0).try_cast("bigint").alias("user_id"),
-        F.get(fields, 1).try_cast("bigint").alias("movie_id"),
-        F.get(fields, 2).try_cast("double").alias("rating"),
-        whole_number(F.get(fields, 3)).alias("rated_at"),
+        F.get(pieces, 0).try_cast("bigint").alias("user_id"),
+        F.get(pieces, 2).try_cast("bigint").alias("movie_id"),
+        F.get(pieces, 4).try_cast("double").alias("rating"),
+        whole_number(F.get(pieces, 6)).alias("rated_at"),
     )
 
 

@@ -6,17 +6,20 @@ earlier table whole, and a job can read the table that it replaces. Nothing is e
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.session import side_by_side
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _locate(spark, path)
     return file_system.exists(hadoop_path)
 
@@ -37,7 +40,7 @@ def _version_folder(path: str, version: int) -> str:
 def current_folder(spark: SparkSession, path: str) -> str | None:
     """The Parquet folder of the table's newest complete version, if it has one."""
     newest_first = (_version_folder(path, version) for version in reversed(numbered_folders(spark, path, "v")))
-    return next((folder for folder in newest_first if _exists(spark, f"{folder}/_SUCCESS")), None)
+    return next((folder for folder in newest_first if exists(spark, f"{folder}/_SUCCESS")), None)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -55,3 +58,18 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     if folder is None:
         raise FileNotFoundError(f"no complete table in {path}")
     return (spark.read.schema(schema) if schema else spark.read).parquet(folder)
+
+
+def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]) -> list[DataFrame]:
+    """Build and write several tables side by side, each under its name, and return them as read back."""
+
+    def write(name: str) -> DataFrame:
+        return write_table(tables[name](), f"{folder}/{name}")
+
+    return side_by_side(spark, *(partial(write, name) for name in tables))
+
+
+def leave_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, for ``exists`` to find."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.createNewFile(hadoop_path)

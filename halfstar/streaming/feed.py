@@ -5,13 +5,18 @@ run again with the same ``output_dir``. An event counts once, however often or l
 there is no watermark: no result depends on batch boundaries, arrival order or restarts.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import root_mean
 from halfstar.models.movie_user import DEFAULT_PENALTY, measure_with_mean, movie_totals, shrunk_deviation
 from halfstar.operators.enrich import by_genre
-from halfstar.operators.lookup import attach, measure_in_place
+from halfstar.operators.lookup import attach
+from halfstar.operators.measured import measure_in_place
 from halfstar.operators.ranking import top_per_group
 from halfstar.sources.scratch import checkpoint, output_folder
 from halfstar.sources.store import current_folder, read_table, write_table
@@ -19,7 +24,7 @@ from halfstar.sources.tables import read_input, read_ratings, stream_input, with
 from halfstar.streaming.serving import served_model
 from halfstar.streaming.sinks import UpsertTable, catch_up, summed_by
 
-TRENDING_WINDOW = "7 days"
+TRENDING_DAYS = 7
 N_TRENDING = 10
 SECONDS_PER_DAY = 86_400
 
@@ -29,15 +34,27 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Every event with a finite rating, once."""
-    return with_finite_rating(stream_input(spark, data_dir, "rating_feed")).select("event_id", *columns).dropDuplicates(["event_id"])
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
+
+
+def _events(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
+    """Every event with a finite rating, once.
+
+    A stream's ``dropDuplicates`` does nothing before its shuffle, so a flood of copies of one event
+    would land in one task. Thinning each Arrow batch first leaves one copy in ten thousand.
+    """
+    events = with_finite_rating(stream_input(spark, data_dir, "rating_feed")).select("event_id", *columns)
+    return events.mapInArrow(_without_nearby_copies, events.schema).dropDuplicates(["event_id"])
 
 
 def _latest_per_pair(rows: DataFrame) -> DataFrame:
-    pairs = rows.groupBy("user_id", "movie_id")
-    pairs = pairs.agg(F.max(F.struct("rated_ts", "event_id", "rating")).alias("latest"), F.sum("n_events").alias("n_events"))
-    return pairs.select("user_id", "movie_id", "latest.event_id", "latest.rating", "latest.rated_ts", "n_events")
+    return (
+        rows.groupBy("user_id", "movie_id")
+        .agg(F.expr("max(struct(rated_ts, event_id, rating)) AS latest"), F.expr("sum(n_events) AS n_events"))
+        .select("user_id", "movie_id", "latest.event_id", "latest.rating", "latest.rated_ts", "n_events")
+    )
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,11 +76,12 @@ def stream_movie_effects(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = f"{output_folder(spark, output_dir)}/stream_movie_effects"
     if not current_folder(spark, f"{folder}/log_totals"):
         write_table(movie_totals(read_ratings(spark, data_dir)), f"{folder}/log_totals")
-    arrived = UpsertTable(spark, f"{folder}/table", "movie_id bigint, n_ratings bigint, total double", summed_by("movie_id"))
+    schema = "movie_id bigint, n_ratings bigint, total double"
+    arrived = UpsertTable(spark, f"{folder}/table", schema, summed_by("movie_id"))
     events = _events(spark, data_dir, "movie_id", "rating").selectExpr("movie_id", "1 AS n_ratings", "rating AS total")
     catch_up(spark, folder, totals=events.writeStream.foreachBatch(arrived.upsert))
 
-    logged = read_table(spark, f"{folder}/log_totals", arrived.schema).withColumn("n_new", F.lit(0))
+    logged = read_table(spark, f"{folder}/log_totals", schema).withColumn("n_new", F.lit(0))
     movies, mu = measure_with_mean(arrived.merge(logged.union(arrived.read().withColumn("n_new", F.col("n_ratings")))))
     effects = movies.rows.withColumn("b_i", shrunk_deviation(mu, DEFAULT_PENALTY))
     return effects.selectExpr("movie_id", "n_ratings AS n_i", "n_new", "total / n_ratings AS mean_rating", "b_i")
@@ -80,8 +98,8 @@ def stream_daily_genre_stats(spark: SparkSession, data_dir: str, output_dir: str
         movies = attach(checkpoint(movie_totals(batch, "rating_date")), catalogue, "movie_id", "left")
         days.upsert(by_genre(movies).select("rating_date", "genre", "n_ratings", "total"), batch_id)
 
-    events = _events(spark, data_dir, "movie_id", "rating", "rated_ts").dropna(subset="rated_ts")
-    catch_up(spark, folder, days=events.withColumn("rating_date", utc_date("rated_ts")).writeStream.foreachBatch(add_batch))
+    events = _events(spark, data_dir, "movie_id", "rating", utc_date("rated_ts").alias("rating_date"))
+    catch_up(spark, folder, days=events.dropna(subset="rating_date").writeStream.foreachBatch(add_batch))
     return days.read().selectExpr("rating_date", "genre", "n_ratings", "total / n_ratings AS mean_rating")
 
 
@@ -95,11 +113,13 @@ def _trending(counts: DataFrame) -> DataFrame:
 def stream_trending_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the ten most rated movies of every seven-day window that starts at a UTC midnight."""
     folder = f"{output_folder(spark, output_dir)}/stream_trending_movies"
-    charts = UpsertTable(spark, f"{folder}/table", "start_date date, place int, movie_id bigint, n_ratings bigint", _trending)
-    events = _events(spark, data_dir, "movie_id", "rated_ts")
-    counts = events.groupBy(F.window("rated_ts", TRENDING_WINDOW, "1 day"), "movie_id").agg(F.count("*").alias("n_ratings"))
-    changed = counts.select(utc_date("window.start").alias("start_date"), "movie_id", "n_ratings")
-    catch_up(spark, folder, charts=changed.writeStream.outputMode("update").foreachBatch(charts.upsert))
+    schema = "start_date date, place int, movie_id bigint, n_ratings bigint"
+    charts = UpsertTable(spark, f"{folder}/table", schema, _trending)
+    events = _events(spark, data_dir, "movie_id", "rated_ts").dropna(subset="rated_ts")
+    in_windows = events.withColumn("age", F.explode(F.lit(list(range(TRENDING_DAYS)))))
+    start_date = F.date_sub(utc_date("rated_ts"), F.col("age")).alias("start_date")
+    counts = in_windows.groupBy(start_date, "movie_id").agg(F.count("*").alias("n_ratings"))
+    catch_up(spark, folder, charts=counts.writeStream.outputMode("update").foreachBatch(charts.upsert))
     return charts.read()
 
 
@@ -115,8 +135,8 @@ def stream_error_monitor(spark: SparkSession, data_dir: str, output_dir: str | N
         terms = ("1 AS n_events", "int(error IS NOT NULL) AS n_scored", "error AS total", "error * error AS squares")
         days.upsert(errors.selectExpr("log_date", *terms), batch_id)
 
-    events = _events(spark, data_dir, "user_id", "movie_id", "rating", "logged_ts")
-    catch_up(spark, folder, days=events.withColumn("log_date", utc_date("logged_ts")).writeStream.foreachBatch(add_batch))
+    events = _events(spark, data_dir, "user_id", "movie_id", "rating", utc_date("logged_ts").alias("log_date"))
+    catch_up(spark, folder, days=events.writeStream.foreachBatch(add_batch))
     return days.read().select(
         "log_date",
         "n_events",

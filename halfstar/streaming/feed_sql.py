@@ -18,9 +18,11 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_ts DESC
 STREAM_MOVIE_EFFECTS = statement(
     TYPED_LOG,
     EVENTS,
-    "everything AS (SELECT movie_id, rating, event_id FROM events_once UNION ALL SELECT movie_id, rating, NULL FROM train)",
+    """everything AS (
+    SELECT movie_id, rating, event_id FROM events_once UNION ALL SELECT movie_id, rating, NULL FROM train)""",
     """
-SELECT movie_id, count(*) AS n_i, count(event_id) AS n_new, avg(rating) AS mean_rating, sum(rating - mu) / (count(*) + 14) AS b_i
+SELECT movie_id, count(*) AS n_i, count(event_id) AS n_new, avg(rating) AS mean_rating,
+       sum(rating - mu) / (count(*) + 14) AS b_i
 FROM everything, (SELECT avg(rating) AS mu FROM everything) GROUP BY movie_id""",
 )
 

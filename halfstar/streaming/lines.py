@@ -15,7 +15,11 @@ def stream_ingest_rating_lines(spark: SparkSession, data_dir: str, output_dir: s
     """
     folder = f"{output_folder(spark, output_dir)}/stream_ingest_rating_lines"
     lines = stream_input(spark, data_dir, "rating_lines")
-    outputs = {"table": parse_rating_lines(lines), "quarantine": rejected_rating_lines(lines)}
-    writers = {name: rows.writeStream.format("parquet").option("path", f"{folder}/{name}") for name, rows in outputs.items()}
-    catch_up(spark, folder, **writers)
-    return spark.read.schema(outputs["table"].schema).parquet(f"{folder}/table")
+    accepted, rejected = parse_rating_lines(lines), rejected_rating_lines(lines)
+    catch_up(
+        spark,
+        folder,
+        table=accepted.writeStream.format("parquet").option("path", f"{folder}/table"),
+        quarantine=rejected.writeStream.format("parquet").option("path", f"{folder}/quarantine"),
+    )
+    return spark.read.schema(accepted.schema).parquet(f"{folder}/table")

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models.four_effects import FourEffectModel, fit_four_effects
-from halfstar.operators.lookup import attach, measure
+from halfstar.operators.lookup import attach
+from halfstar.operators.measured import measure
 from halfstar.operators.outcomes import OUTCOME_HORIZON, first_outcomes, timeline
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.store import current_folder
 from halfstar.sources.tables import SCHEMAS, read_catalogue, read_ratings, stream_input, with_finite_rating
-from halfstar.streaming.sinks import UpsertTable, catch_up
+from halfstar.streaming.sinks import UpsertTable, catch_up, keep_all
 
 
 def served_model(spark: SparkSession, data_dir: str, folder: str) -> FourEffectModel:
@@ -29,13 +30,14 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
     """Answer each arriving request exactly once with a half-star rating; unseen users and movies get null."""
     folder = f"{output_folder(spark, output_dir)}/stream_score_requests"
     schema = SCHEMAS["prediction_requests"] + ", predicted_rating double"
-    answers = UpsertTable(spark, f"{folder}/table", schema, lambda rows: rows)
+    answers = UpsertTable(spark, f"{folder}/table", schema, keep_all)
     model = served_model(spark, data_dir, folder)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         answers.upsert(model.predict(batch).drop("raw_prediction"), batch_id)
 
-    catch_up(spark, folder, answers=stream_input(spark, data_dir, "prediction_requests").writeStream.foreachBatch(answer))
+    requests = stream_input(spark, data_dir, "prediction_requests")
+    catch_up(spark, folder, answers=requests.writeStream.foreachBatch(answer))
     return answers.read()
 
 
@@ -56,14 +58,15 @@ def stream_request_outcomes(spark: SparkSession, data_dir: str, output_dir: str
     folder = f"{output_folder(spark, output_dir)}/stream_request_outcomes"
     events = with_finite_rating(stream_input(spark, data_dir, "rating_feed"))
     moments = timeline(stream_input(spark, data_dir, "prediction_requests"), events)
-    history = UpsertTable(spark, f"{folder}/timeline", moments.schema.toDDL(), lambda rows: rows)
+    history = UpsertTable(spark, f"{folder}/timeline", moments.schema.toDDL(), keep_all)
     schema = "request_id bigint, event_id bigint, rating double, rated_ts timestamp"
     outcomes = UpsertTable(spark, f"{folder}/table", schema, _earliest_per_request)
     horizon, pair = OUTCOME_HORIZON // timedelta(microseconds=1), ["user_id", "movie_id"]
 
     def match(batch: DataFrame, batch_id: int) -> None:
         history.upsert(batch, batch_id)
-        stretches = batch.groupBy(pair).agg((F.min("at") - horizon).alias("since"), (F.max("at") + horizon).alias("until"))
+        stretch = F.expr(f"min(at) - {horizon} AS since"), F.expr(f"max(at) + {horizon} AS until")
+        stretches = batch.groupBy(pair).agg(*stretch)
         touched = measure(stretches, since=F.min("since"), until=F.max("until"))
         recent = history.read().where(F.col("at").between(touched.totals["since"], touched.totals["until"]))
         nearby = attach(recent, touched, pair, match_nulls=True).where("at BETWEEN since AND until")

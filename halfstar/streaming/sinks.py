@@ -4,18 +4,23 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from halfstar.operators.profile import sum_by
 from halfstar.sources.scratch import literal_table
 from halfstar.sources.store import current_folder, numbered_folders, write_table
 
 # An event may come again after any delay, so state is never dropped and must live on disk.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-BATCHES_PER_SNAPSHOT = 16
+# A snapshot waits for this many batches and for this much growth, so that all snapshots together
+# cost only a fixed multiple of the table.
+MIN_SNAPSHOT_GAP = 16
+SNAPSHOT_GROWTH = 0.25
 
 
 def catch_up(spark: SparkSession, folder: str, **writers: DataStreamWriter) -> None:
@@ -26,7 +31,7 @@ def catch_up(spark: SparkSession, folder: str, **writers: DataStreamWriter) -> N
         for name in unset:
             spark.conf.set(name, STATE_SETTINGS[name])
         for name, writer in writers.items():
-            queries.append(writer.option("checkpointLocation", f"{folder}/progress/{name}").trigger(availableNow=True).start())
+            queries.append(writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/progress/{name}"))
         for query in queries:
             query.awaitTermination()
     finally:
@@ -38,11 +43,12 @@ def catch_up(spark: SparkSession, folder: str, **writers: DataStreamWriter) -> N
 
 def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """A merge rule that adds up every column but the keys."""
+    return lambda rows: sum_by(rows, *keys)
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
-    return merge
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The merge rule of a table that is only appended to."""
+    return rows
 
 
 @dataclass(frozen=True)
@@ -50,33 +56,37 @@ class UpsertTable:
     """A table that micro-batches update at the cost of their own size.
 
     ``merge`` reduces rows of the table's schema to one per key, with the same result however they
-    are grouped first. A batch is stored on its own and merged on reading; every so often that
-    result is stored as a snapshot, which reading then starts from. A batch that Spark replays after
-    a stop replaces its earlier attempt, so nothing counts twice.
+    are grouped first. A batch is stored on its own and merged on reading. Now and then that result
+    is stored as a snapshot, which reading then starts from. A batch that Spark replays after a stop
+    replaces its earlier attempt, so nothing counts twice.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
-    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+    min_snapshot_gap: int = MIN_SNAPSHOT_GAP
+
+    def _snapshot(self) -> tuple[int, list[str]]:
+        """The batch that the newest complete snapshot ends with, and its folder; -1 and none without one."""
+        for batch_id in reversed(numbered_folders(self.spark, self.path, "snapshot")):
+            if folder := current_folder(self.spark, f"{self.path}/snapshot{batch_id}"):
+                return batch_id, [folder]
+        return -1, []
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the table; the signature suits ``foreachBatch``."""
         write_table(self.merge(rows), f"{self.path}/batch{batch_id}")
-        if (batch_id + 1) % self.batches_per_snapshot == 0:
+        covered, _ = self._snapshot()
+        if batch_id - covered >= max(self.min_snapshot_gap, SNAPSHOT_GROWTH * covered):
             write_table(self.read(), f"{self.path}/snapshot{batch_id}")
 
-    def _complete(self, kind: str, after: int = -1) -> dict[int, str]:
-        numbers = [number for number in numbered_folders(self.spark, self.path, kind) if number > after]
-        folders = {number: current_folder(self.spark, f"{self.path}/{kind}{number}") for number in numbers}
-        return {number: folder for number, folder in folders.items() if folder}
-
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        snapshots = self._complete("snapshot")
-        newest = max(snapshots, default=-1)
-        folders = [*([snapshots[newest]] if snapshots else []), *self._complete("batch", newest).values()]
+        covered, folders = self._snapshot()
+        for batch_id in numbered_folders(self.spark, self.path, "batch"):
+            if batch_id > covered and (folder := current_folder(self.spark, f"{self.path}/batch{batch_id}")):
+                folders.append(folder)
         if not folders:
             return literal_table(self.spark, [], self.schema)
         return self.merge(self.spark.read.schema(self.schema).parquet(*folders))

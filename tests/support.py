@@ -1,13 +1,21 @@
 """Helpers for comparing tables."""
 
+import importlib
+import importlib.util
+import io
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.jobs import JOBS
+from halfstar.plans.common_sql import TYPED_LOG, statement
 from halfstar.sources.tables import SCHEMAS
 
 
@@ -22,6 +30,50 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def expected_sql(job: str) -> str | None:
+    """The DuckDB statement that stands beside a job's code, if it has one."""
+    module = JOBS[job].__module__ + "_sql"
+    return getattr(importlib.import_module(module), job.upper(), None) if importlib.util.find_spec(module) else None
+
+
+def expected_rows(job: str, data_dir: str) -> pa.Table:
+    """What a job must return for a data folder, according to its statement."""
+    return duck(data_dir).sql(expected_sql(job)).to_arrow_table()
+
+
+def frame(data_dir: str, name: str) -> pd.DataFrame:
+    """An input table, or ``catalogue``, or the enriched finite ratings ``train`` or ``test``, in pandas."""
+    return duck(data_dir).sql(statement(TYPED_LOG, f"SELECT * FROM {name}")).to_arrow_table().to_pandas()
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    """All rows, sorted by every column."""
+    return [tuple(row) for row in rows.orderBy(*rows.columns).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one session setting for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def without_broadcasts(spark: SparkSession):
+    """Treat every table as too large to broadcast."""
+    return setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
     rounded = [pc.round(column, 6) for column in table.columns if pa.types.is_floating(column.type)]
