@@ -223,7 +223,7 @@ def fit_four_effects(
     return FourEffectModel(
         mu=mu,
         n_ratings=movies.totals["n_ratings"],
-        movies=measure(scored),
+        movies=movies.one_for_one(scored),
         users=users.select("user_id", "n_u", "b_u"),
         years=cells.rows.select("release_year", "n_y", "b_y").distinct(),
         genres=cells.rows.select("genre", "n_g", "b_g").distinct(),

@@ -21,7 +21,7 @@ from halfstar.functions.arrow import as_codes, as_lists, as_matrix
 from halfstar.functions.hashing import hash_bucket
 from halfstar.functions.numeric import sql_array, sql_number
 from halfstar.operators.lookup import HotKeys
-from halfstar.session import shuffle_partitions
+from halfstar.session import numbered_groups
 
 BUCKET_ROWS = 200_000
 
@@ -68,7 +68,12 @@ def _hot_user_effects(rows: DataFrame, hot_users: HotKeys, settings: Sequence[Id
 
 
 def sum_residuals(
-    rows: DataFrame, n_rows: int, hot_users: HotKeys, settings: Sequence[IdPenalties], labels: list[str]
+    rows: DataFrame,
+    n_rows: int,
+    hot_users: HotKeys,
+    settings: Sequence[IdPenalties],
+    labels: list[str],
+    n_trials: int = 1,
 ) -> DataFrame:
     """Partial sums of residuals per combination of ``labels``: ``n`` and, by setting, ``sums`` and ``squares``.
 
@@ -80,9 +85,8 @@ def sum_residuals(
     salted = hot_users.with_one_salt(rows).withColumn("given_effects", F.array().cast("array<double>"))
     if hot_users.count():
         salted = salted.unionByName(_hot_user_effects(rows, hot_users, settings), allowMissingColumns=True)
-    n_partitions = shuffle_partitions(rows.sparkSession)
     n_buckets = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / BUCKET_ROWS))
-    bucket_no = F.col("trial") * n_buckets + hash_bucket(n_buckets, "user_id", "_salt")
+    number = F.col("trial") * n_buckets + hash_bucket(n_buckets, "user_id", "_salt")
+    buckets = numbered_groups(salted.withColumn("bucket", number).drop("_salt"), "bucket", n_trials * n_buckets)
     schema = f"{rows.select(labels).schema.toNullable().toDDL()}, n bigint, sums array<double>, squares array<double>"
-    buckets = salted.withColumn("bucket", bucket_no).drop("_salt").repartitionById(n_partitions, "bucket")
-    return buckets.groupBy("bucket").applyInArrow(lambda bucket: _sum_bucket(bucket, labels, settings), schema)
+    return buckets.applyInArrow(lambda bucket: _sum_bucket(bucket, labels, settings), schema)

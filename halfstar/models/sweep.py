@@ -101,7 +101,7 @@ def trial_errors(train: DataFrame, test: DataFrame, n_trials: int, settings: Seq
         "double(NOT is_test) AS weight",
         "is_test AS is_reported",
     )
-    sums = sum_residuals(rows, movies.totals["n_ratings"], hot_users, settings, ["trial"])
+    sums = sum_residuals(rows, movies.totals["n_ratings"], hot_users, settings, ["trial"], n_trials)
 
     nothing = [(trial, 0, setting, 0.0) for trial in trials for setting in range(len(settings))]
     terms = literal_table(spark, nothing, "trial int, n bigint, setting int, error double")

@@ -17,7 +17,7 @@ HASH_JOIN_BYTES = 32 * 2**20
 
 @dataclass(frozen=True)
 class Measured:
-    """A computed table with its row count, its size in memory and any totals taken on the way."""
+    """A table with its row count, its size in memory and any totals taken on the way."""
 
     rows: DataFrame
     n_rows: int
@@ -48,6 +48,10 @@ class Measured:
         growth = (len(kept) + len(numbers) - len(self.rows.columns)) * WORD_BYTES * self.n_rows
         return replace(self, rows=rows, n_bytes=self.n_bytes + growth)
 
+    def one_for_one(self, numbers: DataFrame) -> "Measured":
+        """The size of a table of fixed-width columns with one row for each of these, without computing it."""
+        return replace(self, rows=numbers, n_bytes=(len(numbers.columns) + 1) * WORD_BYTES * self.n_rows)
+
     def renamed(self, *names: str) -> "Measured":
         """The same table with new names for all its columns."""
         return replace(self, rows=self.rows.toDF(*names))

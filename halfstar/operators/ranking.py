@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.measured import measure
-from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -72,7 +71,7 @@ def with_running(rows: DataFrame, order: Order, **aggregates: Running) -> DataFr
             {name: aggregate(value).over(so_far) for name, (value, aggregate, _) in aggregates.items()}
         )
 
-    cut = measured.rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    cut = measured.rows.repartitionByRange(*order)
     ranges = checkpoint(cut.withColumn("_range", F.spark_partition_id()))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

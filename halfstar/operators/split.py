@@ -43,15 +43,15 @@ def _divide_ties(tied: DataFrame, limits: dict[int, OrderStatistic], seed: int)
     They are usually a handful, but one pair can have any number of ratings. Copies are counted,
     ranked as one row and then written out again in chunks.
     """
-    last_places, n_earlier = {}, 0
+    last_places, n_tied = {}, 0
     for stratum, limit in sorted(limits.items()):
-        last_places[stratum] = n_earlier + limit.rank - limit.n_below
-        n_earlier += limit.n_equal
+        last_places[stratum] = n_tied + limit.rank - limit.n_below
+        n_tied += limit.n_equal
 
     counted = tied.groupBy(*tied.columns).agg(F.count("*").alias("copies")).withColumn("digest", pair_digest(seed))
     ranked = with_running(counted, ["stratum", "digest", "rating", "rated_at"], last=running_sum("copies"))
     chunks = ranked.selectExpr("*", f"explode(sequence(last - copies + 1, last, {COPIES_PER_CHUNK})) AS first")
-    chunks = chunks.repartition(shuffle_partitions(tied.sparkSession), "first")
+    chunks = chunks.repartition(min(1 + n_tied // COPIES_PER_CHUNK, shuffle_partitions(tied.sparkSession)), "first")
     placed = chunks.selectExpr("*", f"explode(sequence(first, least(first + {COPIES_PER_CHUNK - 1}, last))) AS place")
     return placed.select(*tied.columns, (F.col("place") <= _of_stratum(last_places)).alias("is_candidate"))
 

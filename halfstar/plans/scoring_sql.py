@@ -31,9 +31,12 @@ RECOMMEND_UNSEEN_MOVIES = statement(
     DEPLOYED_MODEL,
     "offered AS (SELECT NULL::BIGINT AS user_id, movie_id FROM deployed_movies SEMI JOIN movies USING (movie_id))",
     predictions("offered"),
-    "chart AS (SELECT movie_id, avg(mu + b_i + b_y + b_g) AS score FROM explained GROUP BY movie_id)",
+    """chart AS (
+    SELECT *, row_number() OVER (ORDER BY round(score, 9) DESC, movie_id) AS chart_place
+    FROM (SELECT movie_id, avg(mu + b_i + b_y + b_g) AS score FROM explained GROUP BY movie_id))""",
     """
-SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id)::INTEGER AS place,
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY chart_place)::INTEGER AS place,
        movie_id, score + b_u AS prediction
-FROM deployed_users CROSS JOIN chart ANTI JOIN train USING (user_id, movie_id) QUALIFY place <= 10""",
+FROM (SELECT *, unnest(generate_series(1, n_u + 10)) AS chart_place FROM deployed_users)
+JOIN chart USING (chart_place) ANTI JOIN train USING (user_id, movie_id) QUALIFY place <= 10""",
 )

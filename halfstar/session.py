@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -59,6 +59,16 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def numbered_groups(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by a column of numbers from 0, dealing the groups out to tasks in turn.
+
+    This suits groups that are small to shuffle but costly to work on, which hashing would spread
+    unevenly and adaptive execution would merge into few tasks.
+    """
+    n_tasks = max(1, min(n_groups, shuffle_partitions(rows.sparkSession)))
+    return rows.repartitionById(n_tasks, number).groupBy(number)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps together, so that one's small stages do not idle the cluster."""
     with ThreadPoolExecutor(len(steps) or 1) as pool:
