@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import double, root_mean, shrunk_mean, squared_error_around
@@ -77,46 +77,54 @@ def _refit_cells(movies: DataFrame, penalty: float) -> Measured:
     return measure(fit_on_cells(cells, ["genre"], "g", penalty), squares=squares)
 
 
+def _moments(residual: Column) -> Iterator[Column]:
+    """Aggregates ``<side>_n``, ``<side>_sum`` and ``<side>_squares`` for the train and the test side."""
+    for side in ("train", "test"):
+        own = F.when(F.col("side") == side, residual)
+        yield F.count(own).alias(f"{side}_n")
+        yield F.sum(own).alias(f"{side}_sum")
+        yield F.sum(own * own).alias(f"{side}_squares")
+
+
+def _score_movies(movies: DataFrame, cells: Measured) -> Measured:
+    """Give the movies their new year and genre effects, and total the errors that remain."""
+
+    def error(side: str) -> Column:
+        moments = (F.col(f"{side}_{name}") for name in ("n", "sum", "squares"))
+        return squared_error_around(*moments, F.expr("b_i + b_y + b_g"))
+
+    return measure(
+        with_cell_effects(movies.drop("b_y", "b_g"), cells),
+        squares=F.expr("sum(b_i * b_i)"),
+        train_error=F.sum(F.col("weight") * (error("train") + F.expr("train_n * genre_variance"))),
+        n_scored=F.expr("coalesce(sum(test_n), 0)"),
+        rmse=root_mean(F.sum(error("test")), F.sum("test_n")),
+    )
+
+
 def backfit_four_effects(
     train: DataFrame, test: DataFrame, catalogue: DataFrame, n_rounds: int, penalty: float = DEFAULT_PENALTY
 ) -> Iterator[RoundScore]:
     """Backfit the four-effect model and report every round. A round reads the ratings twice."""
     train, test = (rows.select("user_id", "movie_id", "rating") for rows in (train, test))
+    both = train.withColumn("side", F.lit("train")).union(test.withColumn("side", F.lit("test")))
     rated, mu = rated_movies(train, catalogue)
-    both = train.withColumn("side", F.lit("train")).unionByName(test.withColumn("side", F.lit("test")))
-    weight, centred, movie_side = F.col("weight"), F.col("rating") - double(mu), F.expr("b_i + b_y + b_g")
+    weight, centred, zero = F.col("weight"), F.col("rating") - double(mu), F.lit(0.0)
     b_i = weight * F.expr("train_sum - n_ratings * (b_y + b_g)") / (F.col("n_i") + penalty)
-    b_u = F.sum(weight * (centred - F.col("movie_side"))) / (F.sum(weight) + penalty)
+    b_u = F.sum(weight * (centred - F.col("movie_effects"))) / (F.sum(weight) + penalty)
 
-    moments = []
-    for side in ("train", "test"):
-        residual = F.when(F.col("side") == side, centred - F.col("b_u"))
-        figures = {"n": F.count(residual), "sum": F.sum(residual), "squares": F.sum(residual * residual)}
-        moments += [figure.alias(f"{side}_{name}") for name, figure in figures.items()]
-
-    def error(side: str):
-        figures = (F.col(f"{side}_{name}") for name in ("n", "sum", "squares"))
-        return squared_error_around(*figures, movie_side)
-
-    totals = {
-        "squares": F.expr("sum(b_i * b_i)"),
-        "train_error": F.sum(weight * (error("train") + F.col("train_n") * F.col("genre_variance"))),
-        "n_scored": F.sum("test_n"),
-        "rmse": root_mean(F.sum(error("test")), F.sum("test_n")),
-    }
     described = ["movie_id", "release_year", "genres", "n_ratings", "weight", "n_i"]
-    zero = F.lit(0.0)
     movies = rated.select(*described, b_i=F.col("deviation") / (F.col("n_i") + penalty), b_y=zero, b_g=zero)
     with KeyedFacts(train, "movie_id") as by_movie, KeyedFacts(both, "user_id") as by_user:
         for round_no in range(1, n_rounds + 1):
-            per_user = by_movie.attach(movies.select("movie_id", "weight", movie_side=movie_side)).groupBy("user_id")
-            users = measure(per_user.agg(b_u.alias("b_u")), squares=F.expr("sum(b_u * b_u)"))
-            per_movie = by_user.attach(users).groupBy("movie_id")
-            summed = checkpoint(per_movie.agg(*moments).join(movies.join_side, "movie_id"))
+            known = by_movie.attach(movies.select("movie_id", "weight", movie_effects=F.expr("b_i + b_y + b_g")))
+            users = measure(known.groupBy("user_id").agg(b_u.alias("b_u")), squares=F.expr("sum(b_u * b_u)"))
+            after_users = by_user.attach(users).groupBy("movie_id").agg(*_moments(centred - F.col("b_u")))
+            summed = checkpoint(after_users.join(movies.join_side, "movie_id"))
             cells = _refit_cells(summed, penalty)
-            scored = measure(with_cell_effects(summed.drop("b_y", "b_g"), cells), **totals)
+            scored = _score_movies(summed, cells)
 
             squares = sum(table.totals["squares"] or 0.0 for table in (scored, users, cells))
             objective = (scored.totals["train_error"] or 0.0) + penalty * squares
-            yield RoundScore(round_no, objective, scored.totals["n_scored"] or 0, scored.totals["rmse"])
+            yield RoundScore(round_no, objective, scored.totals["n_scored"], scored.totals["rmse"])
             movies = scored.select(*described, "b_y", "b_g", b_i=b_i)

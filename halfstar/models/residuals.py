@@ -8,7 +8,6 @@ A hot user's ratings are salted over several buckets. Their effect comes from a
 beforehand, and each of those buckets gets a copy of it.
 """
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -21,7 +20,7 @@ from halfstar.functions.arrow import as_codes, as_lists, as_matrix
 from halfstar.functions.hashing import hash_bucket
 from halfstar.functions.numeric import sql_array, sql_number
 from halfstar.operators.lookup import HotKeys
-from halfstar.session import numbered_groups
+from halfstar.operators.partitioning import even_group_count, numbered_groups
 
 BUCKET_ROWS = 200_000
 
@@ -30,6 +29,7 @@ IdPenalties = tuple[float, float]
 
 
 def _sum_bucket(bucket: pa.Table, labels: list[str], settings: Sequence[IdPenalties]) -> pa.Table:
+    """Fit the users of one bucket at every setting, and add up the reported rows' residuals by label."""
     users, n_users = as_codes(bucket["user_id"])
     weight, centred, deviation, n_i = (bucket[name].to_numpy() for name in ("weight", "centred", "deviation", "n_i"))
     is_given = pc.list_value_length(bucket["given_effects"]).to_numpy() > 0
@@ -56,13 +56,13 @@ def _sum_bucket(bucket: pa.Table, labels: list[str], settings: Sequence[IdPenalt
 
 
 def _hot_user_effects(rows: DataFrame, hot_users: HotKeys, settings: Sequence[IdPenalties]) -> DataFrame:
-    """One row per hot user, trial and salt, which carries ``given_effects`` and is otherwise inert."""
+    """One row per hot user, fit and salt, which carries ``given_effects`` and is otherwise inert."""
     effects = sql_array(
         f"sum(weight * (centred - deviation / (n_i + {sql_number(movie_lam)})))"
         f" / (sum(weight) + {sql_number(user_lam)})"
         for movie_lam, user_lam in settings
     )
-    fitted = hot_users.among(rows).where("weight > 0").groupBy("trial", "user_id").agg(effects.alias("given_effects"))
+    fitted = hot_users.among(rows).where("weight > 0").groupBy("fit", "user_id").agg(effects.alias("given_effects"))
     inert = ["0D AS weight", "0D AS centred", "0D AS deviation", "1D AS n_i", "false AS is_reported"]
     return hot_users.with_every_salt(fitted).selectExpr("*", *inert)
 
@@ -73,20 +73,21 @@ def sum_residuals(
     hot_users: HotKeys,
     settings: Sequence[IdPenalties],
     labels: list[str],
-    n_trials: int = 1,
+    n_fits: int = 1,
 ) -> DataFrame:
     """Partial sums of residuals per combination of ``labels``: ``n`` and, by setting, ``sums`` and ``squares``.
 
-    Each of the roughly ``n_rows`` ratings in a ``trial`` has a ``user_id``, its ``centred`` value,
-    its movie's ``deviation`` and support ``n_i``, and its ``weight`` in the user's fit: 1 or more
-    for train, 0 for test. The sums cover the rows that are ``is_reported`` and have a fitted user.
+    ``rows`` holds about ``n_rows`` ratings for each independent ``fit``, numbered from 0. A rating
+    has a ``user_id``, its ``centred`` value, its movie's ``deviation`` and support ``n_i``, and its
+    ``weight`` in the user's effect: 1 or more for train, 0 for test. The sums cover the ratings that
+    are ``is_reported`` and whose user has an effect.
     """
     # Empty rather than null, which Spark converts to Arrow many times more slowly.
     salted = hot_users.with_one_salt(rows).withColumn("given_effects", F.array().cast("array<double>"))
     if hot_users.count():
         salted = salted.unionByName(_hot_user_effects(rows, hot_users, settings), allowMissingColumns=True)
-    n_buckets = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / BUCKET_ROWS))
-    number = F.col("trial") * n_buckets + hash_bucket(n_buckets, "user_id", "_salt")
-    buckets = numbered_groups(salted.withColumn("bucket", number).drop("_salt"), "bucket", n_trials * n_buckets)
+    n_buckets = even_group_count(rows.sparkSession, n_rows / BUCKET_ROWS)
+    number = F.col("fit") * n_buckets + hash_bucket(n_buckets, "user_id", "_salt")
+    buckets = numbered_groups(salted.withColumn("bucket", number).drop("_salt"), "bucket", n_fits * n_buckets)
     schema = f"{rows.select(labels).schema.toNullable().toDDL()}, n bigint, sums array<double>, squares array<double>"
     return buckets.applyInArrow(lambda bucket: _sum_bucket(bucket, labels, settings), schema)

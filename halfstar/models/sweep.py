@@ -1,7 +1,7 @@
 """Fitting and scoring many penalties at once.
 
-A sweep costs about as much as a single fit. A movie's count and total serve every penalty, user
-effects are fitted for all penalties in one shuffle, and year and genre effects come from sums.
+A sweep reads the log about as often as a single fit. A movie's count and total serve every penalty,
+user effects are fitted for all penalties in one shuffle, and year and genre effects come from sums.
 """
 
 import math
@@ -30,7 +30,7 @@ from halfstar.models.four_effects import (
 )
 from halfstar.models.residuals import IdPenalties, sum_residuals
 from halfstar.operators.lookup import HotKeys, attach
-from halfstar.operators.measured import measure
+from halfstar.operators.measured import Measured, measure
 from halfstar.session import side_by_side
 from halfstar.sources.scratch import checkpoint, literal_table
 
@@ -38,7 +38,9 @@ from halfstar.sources.scratch import checkpoint, literal_table
 MOVIE_USER_GRID = tuple(quarters / 4 for quarters in range(41))
 FOUR_EFFECT_GRID = tuple(float(penalty) for penalty in range(21))
 
+# The penalty that shrinks an effect to nothing.
 LEFT_OUT = math.inf
+# A search stops when no change would lower the RMSE by more than this.
 SMALLEST_GAIN = 5e-6
 SUM_LABELS = ["release_year", "genres", "is_test"]
 
@@ -62,65 +64,64 @@ def _per_setting(rows: DataFrame, settings: Sequence) -> DataFrame:
     return rows.selectExpr("*", f"explode(sequence(0, {len(settings) - 1})) AS setting")
 
 
-def _stacked(train: DataFrame, test: DataFrame, *extra: str) -> DataFrame:
-    columns = ["user_id", "movie_id", "rating", *extra]
+def _stacked(train: DataFrame, test: DataFrame) -> DataFrame:
+    columns = ["user_id", "movie_id", "rating"]
     return train.selectExpr(*columns, "false AS is_test").union(test.selectExpr(*columns, "true"))
 
 
-def trial_errors(train: DataFrame, test: DataFrame, n_trials: int, settings: Sequence[IdPenalties]) -> DataFrame:
-    """Score the two-effect model at every setting, in several trials at once.
+def _movies_without_each_fold(ratings: DataFrame, n_folds: int) -> Measured:
+    """Per movie, the ``counts`` and ``totals`` outside each fold. The total ``means`` has each fit's mean rating."""
+    folds = range(n_folds)
+    movies = ratings.groupBy("movie_id").agg(
+        F.expr("count(*) AS n_ratings"),
+        sql_array(f"count_if(fold != {fold})" for fold in folds).alias("counts"),
+        sql_array(f"sum(if(fold != {fold}, rating, 0))" for fold in folds).alias("totals"),
+    )
+    means = sql_array(f"try_divide(sum(totals[{fold}]), sum(counts[{fold}]))" for fold in folds)
+    return measure(movies, means=means, n_ratings=F.expr("coalesce(sum(n_ratings), 0)"))
+
+
+def fold_errors(ratings: DataFrame, n_folds: int, settings: Sequence[IdPenalties]) -> DataFrame:
+    """``setting, movie_lam, user_lam, n_scored, rmse`` of the two-effect model, pooled over folds.
 
-    A trial, such as a fold, a seed or a period, has a fit of its own and a number from 0. In both
-    inputs the array ``trials`` lists the ones that a rating takes part in. Test ratings with an
-    unseen user or movie are skipped. Returns
-    ``trial, setting, movie_lam, user_lam, n_train, n_scored, squared_error, rmse``.
+    Each ``fold`` from 0 to ``n_folds - 1`` is scored by a fit on all other ratings, as far as that
+    fit knows its users and movies.
     """
-    spark, ratings, trials = train.sparkSession, _stacked(train, test, "trials"), range(n_trials)
-    trains_in = [f"NOT is_test AND array_contains(trials, {trial})" for trial in trials]
-    totals = ratings.groupBy("movie_id").agg(
-        F.expr("count(*) AS n_rows"),
-        sql_array(f"count_if({condition})" for condition in trains_in).alias("counts"),
-        sql_array(f"sum(if({condition}, rating, 0))" for condition in trains_in).alias("totals"),
-    )
-    overall = {
-        "n_ratings": F.expr("coalesce(sum(n_rows), 0)"),
-        "sizes": sql_array(f"coalesce(sum(counts[{trial}]), 0)" for trial in trials),
-        "means": sql_array(f"try_divide(sum(totals[{trial}]), sum(counts[{trial}]))" for trial in trials),
-    }
-    hot_users = HotKeys(ratings, "user_id")
-    movies, _ = side_by_side(spark, lambda: measure(totals, **overall), hot_users.count)
-
-    rows = attach(ratings, movies, HotKeys(movies.rows, "movie_id", counted_by="n_rows"))
-    rows = rows.selectExpr("*", "explode(trials) AS trial").where("counts[trial] > 0")
-    rows = rows.withColumn("mu", _at("trial", movies.totals["means"])).selectExpr(
-        "trial",
-        "user_id",
-        "rating - mu AS centred",
-        "totals[trial] - counts[trial] * mu AS deviation",
-        "double(counts[trial]) AS n_i",
-        "double(NOT is_test) AS weight",
-        "is_test AS is_reported",
+    spark, hot_users = ratings.sparkSession, HotKeys(ratings, "user_id")
+    movies, _ = side_by_side(spark, lambda: _movies_without_each_fold(ratings, n_folds), hot_users.count)
+    rows = (
+        attach(ratings, movies, HotKeys(movies.rows, "movie_id", counted_by="n_ratings"))
+        .selectExpr("*", f"explode(sequence(0, {n_folds - 1})) AS fit")
+        .where("counts[fit] > 0")
+        .withColumn("mu", _at("fit", movies.totals["means"]))
+        .selectExpr(
+            "fit",
+            "user_id",
+            "rating - mu AS centred",
+            "totals[fit] - counts[fit] * mu AS deviation",
+            "double(counts[fit]) AS n_i",
+            "double(fold != fit) AS weight",
+            "fold = fit AS is_reported",
+        )
     )
-    sums = sum_residuals(rows, movies.totals["n_ratings"], hot_users, settings, ["trial"], n_trials)
+    sums = sum_residuals(rows, movies.totals["n_ratings"], hot_users, settings, labels=["fit"], n_fits=n_folds)
 
-    nothing = [(trial, 0, setting, 0.0) for trial in trials for setting in range(len(settings))]
-    terms = literal_table(spark, nothing, "trial int, n bigint, setting int, error double")
-    terms = terms.union(sums.select("trial", "n", F.posexplode("squares")))
+    # A zero term for every setting keeps it in the result when nothing can be scored.
+    zeros = [(0, setting, 0.0) for setting in range(len(settings))]
+    terms = literal_table(spark, zeros, "n bigint, setting int, error double")
+    terms = terms.union(sums.select("n", F.posexplode("squares")))
     movie_lam, user_lam = (_at("setting", map(float, penalties)) for penalties in zip(*settings, strict=True))
-    return terms.groupBy("trial", "setting").agg(
+    return terms.groupBy("setting").agg(
         movie_lam.alias("movie_lam"),
         user_lam.alias("user_lam"),
-        _at("trial", movies.totals["sizes"]).alias("n_train"),
         F.sum("n").alias("n_scored"),
-        F.sum("error").alias("squared_error"),
         root_mean(F.sum("error"), F.sum("n")).alias("rmse"),
     )
 
 
 def movie_user_errors(train: DataFrame, test: DataFrame, settings: Sequence[IdPenalties]) -> DataFrame:
-    """``setting, movie_lam, user_lam, n_scored, rmse`` of the two-effect model for each pair of penalties."""
-    errors = trial_errors(*(rows.withColumn("trials", F.lit([0])) for rows in (train, test)), 1, settings)
-    return errors.select("setting", "movie_lam", "user_lam", "n_scored", "rmse")
+    """``fold_errors`` for a single train and test set."""
+    return fold_errors(_stacked(train, test).withColumn("fold", F.expr("if(is_test, 0, 1)")), 1, settings)
 
 
 def movie_user_curve(train: DataFrame, test: DataFrame, grid: Sequence[float] = MOVIE_USER_GRID) -> DataFrame:
@@ -176,9 +177,9 @@ class ResidualSums:
         error = squared_error_around(n_test, F.col("residual"), F.col("squares"), F.expr("b_y + b_g"))
         row_error = weight * (error + n_test * F.col("genre_variance"))
 
-        nothing = [(setting, 0, 0.0, 0, 0.0) for setting in range(len(settings))]
+        zeros = [(setting, 0, 0.0, 0, 0.0) for setting in range(len(settings))]
         schema = "setting int, n_test bigint, error double, n_rows bigint, row_error double"
-        terms = literal_table(rows.sparkSession, nothing, schema)
+        terms = literal_table(rows.sparkSession, zeros, schema)
         terms = terms.union(tested.select("setting", n_test, error, weight * n_test, row_error))
         return terms.groupBy("setting").agg(
             *(lam.alias(f"{effect}_lam") for effect, lam in lams._asdict().items()),
@@ -199,7 +200,7 @@ class FourEffectSweep:
             train.sparkSession, lambda: rated_movies(train, catalogue), ratings.count, self._hot_users.count
         )
         self._rows = attach(ratings, movies, "movie_id").selectExpr(
-            "0 AS trial",
+            "0 AS fit",
             "user_id",
             f"rating - {sql_number(mu)} AS centred",
             "deviation",

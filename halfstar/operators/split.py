@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from halfstar.functions.hashing import pair_digest, pair_number, uniform_draw
 from halfstar.operators.lookup import attach_both
 from halfstar.operators.measured import Measured, measure
+from halfstar.operators.partitioning import use_all_cores
 from halfstar.operators.quantiles import OrderStatistic, exact_quantiles, order_statistics, single_series
 from halfstar.operators.ranking import running_sum, with_running
-from halfstar.session import shuffle_partitions, side_by_side, use_all_cores
+from halfstar.session import shuffle_partitions, side_by_side
 from halfstar.sources.scratch import spill
 
 # The standard split: a tenth of the rows, drawn with seed 1 within each quartile group of the rating.

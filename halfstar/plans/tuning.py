@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import pair_fold
-from halfstar.functions.numeric import root_mean
 from halfstar.models.four_effects import DEFAULT_PENALTIES, Penalties
 from halfstar.models.movie_user import fit_movie_user
 from halfstar.models.sweep import (
@@ -17,16 +16,17 @@ from halfstar.models.sweep import (
     LEFT_OUT,
     FourEffectSweep,
     best_point,
+    fold_errors,
     half_fixed_settings,
     mark_best,
     movie_user_curve,
     movie_user_errors,
     shared_settings,
-    trial_errors,
 )
+from halfstar.operators.partitioning import use_all_cores
 from halfstar.operators.quantiles import OrderStatistic, order_statistics, single_series
 from halfstar.operators.split import holdout_rows, split_ratings, stratified_candidates, train_rows
-from halfstar.session import side_by_side, use_all_cores
+from halfstar.session import side_by_side
 from halfstar.sources.scratch import literal_table, spill
 from halfstar.sources.tables import read_catalogue, read_ratings, read_validation
 
@@ -99,12 +99,8 @@ def cross_validate_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the two-effect model's penalty by five-fold cross-validation on the train log alone."""
     ratings = use_all_cores(read_ratings(spark, data_dir).drop("rated_at"))
     folded = spill(ratings.withColumn("fold", pair_fold(N_FOLDS)))
-    train = folded.withColumn("trials", F.array_remove(F.lit(list(range(N_FOLDS))), F.col("fold")))
-    errors = trial_errors(train, folded.withColumn("trials", F.array("fold")), N_FOLDS, shared_settings())
-    pooled = errors.groupBy(F.col("movie_lam").alias("lam")).agg(
-        F.sum("n_scored").alias("n_scored"), root_mean(F.sum("squared_error"), F.sum("n_scored")).alias("rmse")
-    )
-    return mark_best(pooled, "lam")
+    errors = fold_errors(folded, N_FOLDS, shared_settings())
+    return mark_best(errors.selectExpr("movie_lam AS lam", "n_scored", "rmse"), "lam")
 
 
 def nested_penalty_selection(spark: SparkSession, data_dir: str) -> DataFrame:

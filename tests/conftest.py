@@ -5,25 +5,15 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from halfstar.session import build_session
+from halfstar.session import build_session, local_settings
 from tests import made_up
 
-QUICK_STARTING_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session that retries a failed task once. No result may depend on its far-off time zone."""
-    session = build_session(
-        {
-            "spark.master": "local[*,2]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_STARTING_JVM,
-            "spark.buffer.pageSize": "1m",
-        }
-    )
+    overrides = {"spark.master": "local[*,2]", "spark.sql.session.timeZone": "Pacific/Auckland"}
+    session = build_session(local_settings(8) | overrides)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

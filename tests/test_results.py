@@ -1,11 +1,16 @@
 """Every job whose result SQL can state returns exactly that."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from halfstar.jobs import JOBS
 from halfstar.operators import ranking
 from tests.support import assert_same_rows, expected_rows, expected_sql, without_broadcasts
 
+JOBS_AT_A_TIME = 5
 STATED_JOBS = [job for job in JOBS if expected_sql(job)]
 # One job for each kind of join and ranking that goes another way for a large table.
 SIZE_AWARE_JOBS = [
@@ -21,16 +26,27 @@ SIZE_AWARE_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_with_hot_keys_and_dirt(spark, awkward_dir, job):
-    expected = expected_rows(job, awkward_dir)
-    assert len(expected)
-    assert_same_rows(JOBS[job](spark, awkward_dir), expected)
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected jobs' results by job and data folder. Several run at a time, as each leaves most cores idle."""
+    cases = [test.callspec.params for test in request.session.items if "results" in test.fixturenames]
+    pool = ThreadPoolExecutor(JOBS_AT_A_TIME)
+
+    def run(job: str, data_dir: str) -> pa.Table:
+        return JOBS[job](spark, data_dir).toArrow()
+
+    wanted = [(case["job"], request.getfixturevalue(case["data"])) for case in cases]
+    yield {case: pool.submit(run, *case) for case in wanted}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_without_usable_ratings(spark, barren_dir, job):
-    assert_same_rows(JOBS[job](spark, barren_dir), expected_rows(job, barren_dir))
+@pytest.mark.parametrize("data", ["awkward_dir", "barren_dir"])
+def test_with_hot_keys_and_dirt_and_without_usable_ratings(request, results, data, job):
+    data_dir = request.getfixturevalue(data)
+    expected = expected_rows(job, data_dir)
+    assert len(expected) or data == "barren_dir"
+    assert_same_rows(results[job, data_dir].result(), expected)
 
 
 @pytest.mark.parametrize("job", SIZE_AWARE_JOBS)
