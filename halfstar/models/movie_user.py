@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import double, shrunk_mean
-from halfstar.operators.lookup import attach, attach_both
+from halfstar.operators.lookup import HotKeys, attach, attach_both
 from halfstar.operators.measured import Measured, measure
 from halfstar.operators.metrics import score_predictions
 
@@ -43,10 +43,11 @@ class MovieModel:
     n_ratings: int
     movies: Measured
 
-    def fit_users(self, ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
-        """``user_id, n_u, b_u`` from the given ratings of known movies."""
+    def fit_users(self, ratings: DataFrame, penalty: float = DEFAULT_PENALTY, are_new: bool = False) -> DataFrame:
+        """``user_id, n_u, b_u`` from ratings of known movies: the model's own, unless they ``are_new``."""
+        hot = HotKeys(ratings, "movie_id") if are_new else HotKeys(self.movies.rows, "movie_id", counted_by="n_i")
         residual = F.col("rating") - double(self.mu) - F.col("b_i")
-        users = attach(ratings.select("user_id", "movie_id", "rating"), self.movies, "movie_id").groupBy("user_id")
+        users = attach(ratings.select("user_id", "movie_id", "rating"), self.movies, hot).groupBy("user_id")
         return users.agg(F.count("*").alias("n_u"), shrunk_mean(residual, penalty).alias("b_u"))
 
 

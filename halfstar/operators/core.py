@@ -1,39 +1,60 @@
-"""The dense core of the rating graph, in which every user and movie has enough support."""
+"""The dense core of the rating graph, in which every user and movie has enough support.
+
+Every user and movie is a node with a ``slack``: the number of partners that it can still lose. Each
+step takes the nodes whose slack has just run out and charges their partners, until none is left.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import KeyedFacts, attach_both
+from halfstar.operators.components import connected_components
+from halfstar.operators.lookup import KeyedFacts, attach, attach_both
 from halfstar.operators.measured import Measured, measure
-from halfstar.sources.scratch import spill
+from halfstar.sources.scratch import checkpoint, spill
 
 MIN_SUPPORT = 5
+# Most graphs settle within this many steps. One that does not is probably unravelling link by link.
+STEPS_PER_SHORTCUT = 8
+
+NODE = ["is_user", "id"]
+
+
+def _take_stock(nodes: DataFrame) -> Measured:
+    counts = {"n_fallen": "slack < 0", "n_fragile": "slack <= 0", "n_users": "is_user"}
+    return measure(nodes, **{name: F.expr(f"count_if({condition})") for name, condition in counts.items()})
+
+
+def _fell_chains(nodes: Measured, links: KeyedFacts) -> Measured:
+    """Fell in one go every node that hangs on a fallen one by a chain of nodes without slack."""
+    fragile = nodes.where(F.expr("slack <= 0"), nodes.totals["n_fragile"])
+    from_users = links.attach(fragile, "left_semi").where("is_user")
+    to_movies = from_users.selectExpr("concat('user ', id) AS a", "false AS is_user", "partner AS id")
+    name = F.expr("concat(if(is_user, 'user ', 'movie '), id)")
+    components = connected_components(attach(to_movies, fragile, NODE, "left_semi").withColumn("b", name))
+
+    members = checkpoint(fragile.rows.withColumn("node", name).join(components, "node"))
+    broken = measure(members.where("slack < 0").select("component").distinct())
+    doomed = attach(members, broken, "component", "left_semi").selectExpr(*NODE, "-1 AS new_slack")
+    return _take_stock(nodes.rows.join(doomed, NODE, "left").selectExpr(*NODE, "coalesce(new_slack, slack) AS slack"))
 
 
 def dense_core(pairs: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """The largest subset of distinct pairs in which each user and movie occurs ``min_support`` times.
 
-    Every user and movie has a ``slack``, the number of partners that it can still lose. Each step
-    takes the ones whose slack has just run out and charges their partners, for as many steps as it
-    takes. The pairs are written once and only read after that.
+    The pairs are written once and only read after that.
     """
     pairs = spill(pairs)
-    links = pairs.selectExpr(
-        "inline(array(struct(true AS is_user, user_id AS id, movie_id AS partner),"
-        " struct(false AS is_user, movie_id AS id, user_id AS partner)))"
-    )
-    has_fallen = F.col("slack") < 0
-
-    def take_stock(nodes: DataFrame) -> Measured:
-        return measure(nodes, n_fallen=F.count_if(has_fallen), n_users=F.count_if("is_user"))
-
-    nodes = take_stock(links.groupBy("is_user", "id").agg((F.count("*") - min_support).alias("slack")))
-    with KeyedFacts(links, "is_user", "id") as by_node:
-        while n_fallen := nodes.totals["n_fallen"]:
-            broken = by_node.attach(nodes.where(has_fallen, n_fallen), "left_semi")
-            losses = broken.groupBy(F.expr("NOT is_user AS is_user"), F.expr("partner AS id")).count()
-            standing = nodes.rows.where(~has_fallen).join(losses, ["is_user", "id"], "left")
-            nodes = take_stock(standing.selectExpr("is_user", "id", "slack - coalesce(count, 0) AS slack"))
+    both_ways = pairs.selectExpr("stack(2, true, user_id, movie_id, false, movie_id, user_id) (is_user, id, partner)")
+    nodes, n_steps = _take_stock(both_ways.groupBy(NODE).agg((F.count("*") - min_support).alias("slack"))), 0
+    with KeyedFacts(both_ways, *NODE) as links:
+        while nodes.totals["n_fallen"]:
+            n_steps += 1
+            if n_steps % STEPS_PER_SHORTCUT == 0:
+                nodes = _fell_chains(nodes, links)
+            cut = links.attach(nodes.where(F.expr("slack < 0"), nodes.totals["n_fallen"]), "left_semi")
+            losses = cut.groupBy(F.expr("NOT is_user AS is_user"), F.expr("partner AS id")).count()
+            standing = nodes.rows.where("slack >= 0").join(losses, NODE, "left")
+            nodes = _take_stock(standing.selectExpr(*NODE, "slack - coalesce(count, 0) AS slack"))
 
     is_user, n_users = F.col("is_user"), nodes.totals["n_users"]
     users = nodes.where(is_user, n_users).select(user_id=F.col("id"))

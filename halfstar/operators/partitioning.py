@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.session import shuffle_partitions
 
 LARGEST_INT = 2**31 - 1
+MAX_SKETCH_COPIES = 16_384
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
@@ -14,6 +15,11 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the number of partitions, without a shuffle: one task has to combine a sketch from each."""
+    return rows.coalesce(MAX_SKETCH_COPIES)
+
+
 def even_group_count(spark: SparkSession, wanted: float) -> int:
     """The multiple of the cluster's cores that is nearest to ``wanted``, so that no core waits for the others."""
     cores = spark.sparkContext.defaultParallelism

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.measured import Measured, measure
+
 PAIR = ["user_id", "movie_id"]
 
 
@@ -12,18 +14,26 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return latest.select(*PAIR, "latest.rating", "latest.rated_at")
 
 
+def _outer_join(current: DataFrame, changes: Measured) -> DataFrame:
+    """The full outer join. Spark never broadcasts for one, so a small delivery is joined in two halves."""
+    if not changes.fits_broadcast:
+        return current.join(changes.join_side, PAIR, "full")
+    known = current.select(PAIR).join(changes.join_side, PAIR, "left_semi")
+    inserted = changes.rows.join(known, PAIR, "left_anti")
+    return current.join(changes.join_side, PAIR, "left").unionByName(inserted, allowMissingColumns=True)
+
+
 def merge_changes(current: DataFrame, events: DataFrame) -> DataFrame:
     """Apply feed events to ``current_ratings`` and say what became of each pair in ``outcome``.
 
     A pair's latest event, by time and then id, wins unless the stored rating is strictly newer.
     Both sides have one row per pair by the time they are joined.
     """
-    change = F.struct(F.unix_seconds("rated_ts").alias("rated_at"), "event_id", "rating")
-    changes = events.groupBy(PAIR).agg(F.max(change).alias("change"))
-    is_new = F.isnull("rating")
-    wins = F.expr("change IS NOT NULL AND (rated_at IS NULL OR change.rated_at >= rated_at)")
-    return current.join(changes, PAIR, "full").select(
+    latest = events.groupBy(PAIR).agg(F.expr("max(struct(unix_seconds(rated_ts) AS at, event_id, rating)) AS latest"))
+    changes = measure(latest.selectExpr(*PAIR, "latest.rating AS new_rating", "latest.at AS new_rated_at"))
+    wins = F.expr("new_rating IS NOT NULL AND (rated_at IS NULL OR new_rated_at >= rated_at)")
+    return _outer_join(current, changes).select(
         *PAIR,
-        *(F.when(wins, F.col("change")[name]).otherwise(F.col(name)).alias(name) for name in ("rating", "rated_at")),
-        F.when(is_new, "inserted").when(wins, "updated").otherwise("kept").alias("outcome"),
+        *(F.when(wins, F.col(f"new_{name}")).otherwise(F.col(name)).alias(name) for name in ("rating", "rated_at")),
+        F.when(F.isnull("rating"), "inserted").when(wins, "updated").otherwise("kept").alias("outcome"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.text import genre_pieces
 from halfstar.operators.audiences import shared_audiences
+from halfstar.operators.partitioning import for_sketching
 from halfstar.operators.profile import QUARTILES, activity
 from halfstar.sources.scratch import literal_table
 from halfstar.sources.tables import read_catalogue, read_ratings
@@ -51,8 +52,8 @@ def approx_audience_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_profile_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of ratings, rating times and user and movie activity, within 0.1% in rank."""
     ratings = read_ratings(spark, data_dir)
-    columns = ratings.selectExpr("stack(2, 'rating', rating, 'rated_at', double(rated_at))")
-    activities = activity(ratings).selectExpr("concat(series, '_activity')", "double(n_ratings)")
+    columns = for_sketching(ratings).selectExpr("stack(2, 'rating', rating, 'rated_at', double(rated_at))")
+    activities = for_sketching(activity(ratings)).selectExpr("concat(series, '_activity')", "double(n_ratings)")
     # A null per series keeps it in the result when it has no values.
     nulls = [(series, None) for series in ("rating", "rated_at", "user_activity", "movie_activity")]
     quartiles = F.percentile_approx("value", QUARTILES, QUANTILE_ACCURACY)
@@ -71,7 +72,7 @@ def approx_heavy_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the movies that hold about half a percent of all ratings or more, in one pass and fixed memory."""
     leaders = f"approx_top_k(movie_id, {math.ceil(2 / HEAVY_SHARE)}, {HEAVY_COUNTERS})"
     return (
-        read_ratings(spark, data_dir)
+        for_sketching(read_ratings(spark, data_dir))
         .selectExpr("count(*) AS n_ratings", f"{leaders} AS leaders")
         .selectExpr("n_ratings", "inline(leaders) AS (movie_id, approx_ratings)")
         .where(F.col("approx_ratings") >= HEAVY_SHARE * F.col("n_ratings"))

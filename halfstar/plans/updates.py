@@ -46,4 +46,5 @@ def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give users who joined after training an effect from their first ratings, without refitting anything."""
     ratings = read_ratings(spark, data_dir)
     events = _events(spark, data_dir).select("event_id", "user_id", "movie_id", "rating").distinct()
-    return fit_movies(ratings).fit_users(events).join(ratings.select("user_id").distinct(), "user_id", "left_anti")
+    effects = fit_movies(ratings).fit_users(events, are_new=True)
+    return effects.join(ratings.select("user_id").distinct(), "user_id", "left_anti")

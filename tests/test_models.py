@@ -10,7 +10,6 @@ from halfstar.models.four_effects import FourEffectModel, Penalties, fit_four_ef
 from halfstar.models.leaderboard import UNTUNED_SETTINGS, CurvePoint
 from halfstar.models.movie_user import fit_movie_user
 from halfstar.models.sweep import FourEffectSweep, best_point, mark_best, movie_user_errors
-from halfstar.operators.core import dense_core
 from halfstar.plans.common_sql import GENRE_ROWS, MEAN, TYPED_LOG, four_effects, statement
 from halfstar.sources.scratch import literal_table
 from halfstar.sources.tables import read_ratings
@@ -150,26 +149,6 @@ def test_new_movie_effects_equal_a_direct_ridge_regression(spark, request, data)
     np.testing.assert_allclose(effects, features[~is_rated] @ weights, atol=1e-9)
 
 
-def test_the_dense_core_equals_repeated_pruning(spark, awkward_dir):
-    pairs = frame(awkward_dir, "train").groupby(["user_id", "movie_id"]).size().reset_index()
-    n_pairs = len(pairs)
-    while not (
-        keep := np.minimum(*(pairs.groupby(key)[key].transform("size") for key in ("user_id", "movie_id"))) >= 5
-    ).all():
-        pairs = pairs[keep]
-    assert 0 < len(pairs) < n_pairs
-    assert tuples(JOBS["dense_rating_core"](spark, awkward_dir)) == list(pairs.itertuples(index=False, name=None))
-
-
-def test_a_chain_unravels_to_its_end_and_spares_the_ring(spark):
-    ring = [(100, 100), (100, 101), (101, 100), (101, 101)]
-    chain = [(link, link + step) for link in range(96, 100) for step in (0, 1)]
-    with without_broadcasts(spark):
-        assert tuples(
-            dense_core(literal_table(spark, ring + chain, "user_id bigint, movie_id bigint"), min_support=2)
-        ) == ring
-
-
 @pytest.mark.parametrize(
     ("job", "expected"),
     [

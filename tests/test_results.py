@@ -22,6 +22,7 @@ SIZE_AWARE_JOBS = [
     "recommend_unseen_movies",
     "demographic_model_scores",
     "item_cf_predictions",
+    "merge_rating_feed",
     "stream_request_outcomes",
 ]
 
