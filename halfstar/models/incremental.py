@@ -18,8 +18,9 @@ from halfstar.models.movie_user import DEFAULT_PENALTY, movie_totals, shrunk_dev
 from halfstar.operators.lookup import attach
 from halfstar.operators.measured import measure, measure_in_place
 from halfstar.operators.profile import pair_totals, sum_by
+from halfstar.sources.files import numbered_entries
 from halfstar.sources.scratch import literal_table
-from halfstar.sources.store import current_folder, numbered_folders, read_table, write_table, write_tables
+from halfstar.sources.store import current_folder, read_table, write_table, write_tables
 from halfstar.sources.tables import with_finite_rating
 
 STATE_SCHEMAS = {
@@ -46,7 +47,7 @@ class IncrementalModel:
         return f"{self.path}/step{step}/{name}"
 
     def _steps(self) -> list[int]:
-        started = numbered_folders(self.spark, self.path, "step")
+        started = numbered_entries(self.spark, self.path, "step")
         return [step for step in started if current_folder(self.spark, self._table(step, "users"))]
 
     def _last_step(self) -> int:

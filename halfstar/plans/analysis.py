@@ -27,8 +27,9 @@ from halfstar.sources.archive import (
     rejected_movie_lines,
     rejected_rating_lines,
 )
+from halfstar.sources.files import exists, leave_marker, numbered_entries, total_bytes
 from halfstar.sources.scratch import checkpoint
-from halfstar.sources.store import current_folder, exists, leave_marker, read_table, write_table, write_tables
+from halfstar.sources.store import current_folder, read_table, write_table, write_tables
 from halfstar.sources.tables import RATING_SCHEMA
 
 # The genre popularity chart shows these genres, for the years after this one.
@@ -150,11 +151,20 @@ def _control_row(name: str, table: DataFrame, summed: Column | str) -> DataFrame
     return table.agg(F.lit(name).alias("output_name"), F.count("*").alias("n_rows"), total.alias("control_total"))
 
 
+def _claim_folder(spark: SparkSession, output_dir: str, *inputs: TextFiles) -> None:
+    """Note the size of a run's input, and refuse to carry on from steps that were run on other input."""
+    size = sum(total_bytes(spark, files.path) for files in inputs)
+    if numbered_entries(spark, output_dir, "_input_bytes_") not in ([], [size]):
+        raise ValueError(f"{output_dir} holds the analysis of other input; choose a new folder")
+    leave_marker(spark, f"{output_dir}/_input_bytes_{size}")
+
+
 def run_analysis(spark: SparkSession, rating_files: TextFiles, movie_files: TextFiles, output_dir: str) -> DataFrame:
     """Run every step that is not yet complete in ``output_dir``; a folder stands for one run.
 
     Returns ``output_name, n_rows, control_total`` for the eight main tables as they are stored.
     """
+    _claim_folder(spark, output_dir, rating_files, movie_files)
     controls: dict[str, DataFrame] = {}
 
     def step(name: str, summed: Column | str, store: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:

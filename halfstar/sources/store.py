@@ -5,32 +5,13 @@ is the newest one that Spark has marked as complete. A job that stops halfway th
 earlier table whole, and a job can read the table that it replaces. Nothing is ever deleted.
 """
 
-import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.session import side_by_side
-
-
-def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _locate(spark, path)
-    return file_system.exists(hadoop_path)
-
-
-def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """The numbers of the folders ``<path>/<prefix><number>``, ascending."""
-    file_system, hadoop_path = _locate(spark, path)
-    if not file_system.exists(hadoop_path):
-        return []
-    names = [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
-    return sorted(int(name[len(prefix) :]) for name in names if re.fullmatch(rf"{prefix}\d+", name))
+from halfstar.sources.files import exists, numbered_entries
 
 
 def _version_folder(path: str, version: int) -> str:
@@ -39,14 +20,14 @@ def _version_folder(path: str, version: int) -> str:
 
 def current_folder(spark: SparkSession, path: str) -> str | None:
     """The Parquet folder of the table's newest complete version, if it has one."""
-    newest_first = (_version_folder(path, version) for version in reversed(numbered_folders(spark, path, "v")))
+    newest_first = (_version_folder(path, version) for version in reversed(numbered_entries(spark, path, "v")))
     return next((folder for folder in newest_first if exists(spark, f"{folder}/_SUCCESS")), None)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it as read back."""
     spark = rows.sparkSession
-    folder = _version_folder(path, max(numbered_folders(spark, path, "v"), default=0) + 1)
+    folder = _version_folder(path, max(numbered_entries(spark, path, "v"), default=0) + 1)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
@@ -67,9 +48,3 @@ def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, Callable
         return write_table(tables[name](), f"{folder}/{name}")
 
     return side_by_side(spark, *(partial(write, name) for name in tables))
-
-
-def leave_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, for ``exists`` to find."""
-    file_system, hadoop_path = _locate(spark, path)
-    file_system.createNewFile(hadoop_path)

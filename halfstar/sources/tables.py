@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.scale import is_finite
 from halfstar.functions.text import release_year
+from halfstar.sources.files import exists
 
 LINE_SCHEMA = "line_no bigint, raw_line string"
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
@@ -32,6 +33,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream of the files that it has now or gets later."""
+    if not exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"no table {name} in {data_dir}")
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # Written as a glob, the path may be a single file as well as a folder.

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from halfstar.operators.profile import sum_by
+from halfstar.sources.files import numbered_entries
 from halfstar.sources.scratch import literal_table
-from halfstar.sources.store import current_folder, numbered_folders, write_table
+from halfstar.sources.store import current_folder, write_table
 
 # An event may come again after any delay, so state is never dropped and must live on disk.
 STATE_SETTINGS = {
@@ -69,7 +70,7 @@ class UpsertTable:
 
     def _snapshot(self) -> tuple[int, list[str]]:
         """The batch that the newest complete snapshot ends with, and its folder; -1 and none without one."""
-        for batch_id in reversed(numbered_folders(self.spark, self.path, "snapshot")):
+        for batch_id in reversed(numbered_entries(self.spark, self.path, "snapshot")):
             if folder := current_folder(self.spark, f"{self.path}/snapshot{batch_id}"):
                 return batch_id, [folder]
         return -1, []
@@ -84,7 +85,7 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
         covered, folders = self._snapshot()
-        for batch_id in numbered_folders(self.spark, self.path, "batch"):
+        for batch_id in numbered_entries(self.spark, self.path, "batch"):
             if batch_id > covered and (folder := current_folder(self.spark, f"{self.path}/batch{batch_id}")):
                 folders.append(folder)
         if not folders:

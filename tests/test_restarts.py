@@ -85,10 +85,18 @@ def test_a_stopped_analysis_keeps_what_it_finished_and_completes_the_rest(spark,
 
     holdout = read_table(spark, f"{output}/prepare_train_holdout").where("subset = 'holdout'")
     assert_same_rows(read_table(spark, f"{output}/unlabelled_holdout"), holdout.drop("subset", "rating"))
+    with pytest.raises(ValueError, match="other input"):
+        analysis.run_analysis(spark, TextFiles(str(files[1])), TextFiles(str(files[1])), output)
     charts = list((tmp_path / "run" / "charts").iterdir())
     assert len(charts) == 8 and not any(read_table(spark, str(chart)).isEmpty() for chart in charts)
 
 
+def test_a_finished_analysis_of_line_tables_is_only_read_back(spark, tmp_path, awkward_dir):
+    first, second = (tuples(JOBS["full_analysis_run"](spark, awkward_dir, str(tmp_path))) for _ in range(2))
+    assert second == first
+    assert not list(tmp_path.rglob("v000002"))
+
+
 def test_merging_the_same_feed_again_changes_no_rating(spark, tmp_path, awkward_dir):
     first, second = (JOBS["merge_rating_feed"](spark, awkward_dir, str(tmp_path)) for _ in range(2))
     assert_same_rows(second.drop("outcome"), first.drop("outcome"))

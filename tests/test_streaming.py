@@ -57,6 +57,11 @@ def test_every_streamed_line_is_accepted_or_quarantined_once(spark, tmp_path, aw
     ) == [row[:1] for row in awkward_tables()["rating_lines"]]
 
 
+def test_a_missing_table_is_an_error_rather_than_a_quiet_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="rating_feed"):
+        JOBS["stream_latest_ratings"](spark, str(tmp_path))
+
+
 def test_an_upsert_table_ignores_replays_and_reads_from_its_last_snapshot(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "key int, n bigint", summed_by("key"), min_snapshot_gap=2)
     assert tuples(table.read()) == []
