@@ -28,21 +28,33 @@ BUCKET_ROWS = 200_000
 IdPenalties = tuple[float, float]
 
 
-def _sum_bucket(bucket: pa.Table, labels: list[str], settings: Sequence[IdPenalties]) -> pa.Table:
+def _given_effects(bucket: pa.Table, users: np.ndarray, n_settings: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket's hot users and their effects at every setting."""
+    if "given_effects" not in bucket.column_names:
+        return users[:0], np.empty((0, n_settings))
+    is_given = pc.list_value_length(bucket["given_effects"]).to_numpy() > 0
+    return users[is_given], as_matrix(bucket["given_effects"].filter(is_given), n_settings)
+
+
+def _number_groups(labels: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The distinct rows of a table, and each row's position among them."""
+    codes, sizes = zip(*map(as_codes, labels.columns), strict=True)
+    _, first, group = np.unique(np.ravel_multi_index(codes, sizes), return_index=True, return_inverse=True)
+    return labels.take(first), group
+
+
+def _sum_bucket(bucket: pa.Table, labels: Sequence[str], settings: Sequence[IdPenalties]) -> pa.Table:
     """Fit the users of one bucket at every setting, and add up the reported rows' residuals by label."""
     users, n_users = as_codes(bucket["user_id"])
     weight, centred, deviation, n_i = (bucket[name].to_numpy() for name in ("weight", "centred", "deviation", "n_i"))
-    is_given = pc.list_value_length(bucket["given_effects"]).to_numpy() > 0
-    hot_users, given_effects = users[is_given], as_matrix(bucket["given_effects"].filter(is_given), len(settings))
+    hot_users, given_effects = _given_effects(bucket, users, len(settings))
     support = np.bincount(users, weight, n_users)
     support[hot_users] = 1.0
 
     reported = np.flatnonzero(bucket["is_reported"].to_numpy() & (support[users] > 0))
-    described, reported_users = bucket.select(labels).take(reported), users[reported]
-    codes, sizes = zip(*map(as_codes, described.columns), strict=True)
-    _, first, group = np.unique(np.ravel_multi_index(codes, sizes), return_index=True, return_inverse=True)
-
-    sums, squares = np.empty((2, len(first), len(settings)))
+    reported_users = users[reported]
+    groups, group = _number_groups(bucket.select(["is_reported", *labels]).take(reported))
+    sums, squares = np.empty((2, len(groups), len(settings)))
     for slot, (movie_lam, user_lam) in enumerate(settings):
         if slot == 0 or movie_lam != settings[slot - 1][0]:
             after_movie = centred - deviation / (n_i + movie_lam)
@@ -52,7 +64,7 @@ def _sum_bucket(bucket: pa.Table, labels: list[str], settings: Sequence[IdPenalt
         residual = after_movie[reported] - effects[reported_users]
         sums[:, slot], squares[:, slot] = np.bincount(group, residual), np.bincount(group, residual * residual)
     figures = [np.bincount(group), as_lists(sums), as_lists(squares)]
-    return pa.table([*described.take(first).columns, *figures], names=[*labels, "n", "sums", "squares"])
+    return pa.table([*groups.select(labels).columns, *figures], names=[*labels, "n", "sums", "squares"])
 
 
 def _hot_user_effects(rows: DataFrame, hot_users: HotKeys, settings: Sequence[IdPenalties]) -> DataFrame:
@@ -72,7 +84,7 @@ def sum_residuals(
     n_rows: int,
     hot_users: HotKeys,
     settings: Sequence[IdPenalties],
-    labels: list[str],
+    labels: Sequence[str] = (),
     n_fits: int = 1,
 ) -> DataFrame:
     """Partial sums of residuals per combination of ``labels``: ``n`` and, by setting, ``sums`` and ``squares``.
@@ -82,12 +94,14 @@ def sum_residuals(
     ``weight`` in the user's effect: 1 or more for train, 0 for test. The sums cover the ratings that
     are ``is_reported`` and whose user has an effect.
     """
-    # Empty rather than null, which Spark converts to Arrow many times more slowly.
-    salted = hot_users.with_one_salt(rows).withColumn("given_effects", F.array().cast("array<double>"))
+    salted = hot_users.with_one_salt(rows)
     if hot_users.count():
+        # Empty rather than null, which Spark converts to Arrow many times more slowly.
+        salted = salted.withColumn("given_effects", F.array().cast("array<double>"))
         salted = salted.unionByName(_hot_user_effects(rows, hot_users, settings), allowMissingColumns=True)
     n_buckets = even_group_count(rows.sparkSession, n_rows / BUCKET_ROWS)
     number = F.col("fit") * n_buckets + hash_bucket(n_buckets, "user_id", "_salt")
-    buckets = numbered_groups(salted.withColumn("bucket", number).drop("_salt"), "bucket", n_fits * n_buckets)
-    schema = f"{rows.select(labels).schema.toNullable().toDDL()}, n bigint, sums array<double>, squares array<double>"
+    buckets = numbered_groups(salted.withColumn("bucket", number).drop("fit", "_salt"), "bucket", n_fits * n_buckets)
+    label_types = [f"{name} {dict(rows.dtypes)[name]}" for name in labels]
+    schema = ", ".join([*label_types, "n bigint, sums array<double>, squares array<double>"])
     return buckets.applyInArrow(lambda bucket: _sum_bucket(bucket, labels, settings), schema)

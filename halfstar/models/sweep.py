@@ -104,7 +104,7 @@ def fold_errors(ratings: DataFrame, n_folds: int, settings: Sequence[IdPenalties
             "fold = fit AS is_reported",
         )
     )
-    sums = sum_residuals(rows, movies.totals["n_ratings"], hot_users, settings, labels=["fit"], n_fits=n_folds)
+    sums = sum_residuals(rows, movies.totals["n_ratings"], hot_users, settings, n_fits=n_folds)
 
     # A zero term for every setting keeps it in the result when nothing can be scored.
     zeros = [(0, setting, 0.0) for setting in range(len(settings))]

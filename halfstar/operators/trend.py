@@ -19,6 +19,8 @@ CONFIDENCE = 0.95
 
 SMALLEST_WEIGHT = 1e-12
 SMALLEST_TRACE = 1e-9
+# The band's matrix product is cut into blocks of this many rows.
+BLOCK_POINTS = 256
 
 
 def _gather(points: DataFrame) -> DataFrame:
@@ -51,11 +53,16 @@ def _coefficients(places: DataFrame, span: float) -> DataFrame:
 
     distances = F.sort_array(F.transform("points.x", lambda x: F.abs(x - F.col("at"))))
     reach = F.get(distances, F.floor(F.size("points") * span).cast("int") - 1)
-    rows = places.withColumn("reach", reach).select("series", "step_no", "at", "reach", F.inline("points"))
-    rows = rows.withColumn("z", F.try_divide(F.col("x") - F.col("at"), "reach"))
-    rows = rows.withColumn("weight", F.when(F.abs(z) < 1, (1 - F.abs(z) ** 3) ** 3).otherwise(0.0))
+    rows = (
+        places.repartition("series", "step_no")
+        .withColumn("reach", reach)
+        .select("series", "step_no", "at", "reach", F.inline("points"))
+        .withColumn("z", F.expr("try_divide(x - at, reach)"))
+        .withColumn("weight", F.expr("if(abs(z) < 1, pow(1 - pow(abs(z), 3), 3), 0)"))
+    )
 
-    # Each polynomial is tracked at the points and, as "..._here", at the place itself.
+    # Each polynomial is tracked at the points and, as "..._here", at the place itself. The second
+    # pass over the curve removes what rounding left of the first.
     is_solvable = F.count_if(weight > SMALLEST_WEIGHT).over(place) >= 3
     centre = F.when(is_solvable, F.try_divide(total(z), total(1.0)))
     rows = rows.withColumns({"line": z - centre, "line_here": -centre})
@@ -87,36 +94,56 @@ def smooth(points: DataFrame, span: float = SPAN, n_steps: int = N_STEPS) -> Dat
     return _fit(_at_even_steps(_gather(points), n_steps), span).drop("leverage")
 
 
-def _noise(series: DataFrame, span: float, confidence: float) -> DataFrame:
-    """Per series, the ``variance`` about the trend and the ``critical`` multiple of a standard error."""
-
-    @F.pandas_udf("trace double, critical double")
-    def describe(residual_makers: pd.Series) -> pd.DataFrame:
-        described = []
-        for rows in residual_makers:
-            maker = np.stack(rows).astype(float)
-            product = maker @ maker.T
-            trace = np.trace(product)
-            is_usable = trace >= SMALLEST_TRACE
-            critical = student_t_critical(confidence, trace**2 / np.sum(product**2)) if is_usable else None
-            described.append((trace if is_usable else None, critical))
-        return pd.DataFrame(described, columns=["trace", "critical"], dtype=float)
-
-    # A row of the identity minus the smoother turns the observed values into one residual.
-    entry = (F.col("x") == F.col("at")).cast("double") - F.col("coefficient")
-    per_point = (
+def _residual_rows(series: DataFrame, span: float) -> DataFrame:
+    """Per point, its ``residual`` and, as ``entries``, its row of M: the identity minus the smoother."""
+    return (
         _coefficients(_at_own_points(series), span)
+        .withColumn("entry", F.expr("double(x = at) - coefficient"))
         .groupBy("series", "step_no")
         .agg(
-            F.sort_array(F.collect_list(F.struct("x", entry.alias("entry"))))["entry"].alias("entries"),
-            F.sum(entry * F.col("y")).alias("residual"),
+            F.expr("sort_array(collect_list(struct(x, entry))).entry AS entries"), F.expr("sum(entry * y) AS residual")
         )
     )
-    per_series = per_point.groupBy("series").agg(
-        F.collect_list("entries").alias("maker"), F.expr("sum(residual * residual) AS squared_error")
+
+
+def _sum_tile(tile: pd.DataFrame) -> pd.DataFrame:
+    """What two blocks of rows add to the squared error and, for R = M M', to trace(R) and trace(R R)."""
+    first, second = (tile[tile["block"] == tile[side]] for side in ("low", "high"))
+    product = np.stack(first["entries"]).astype(float) @ np.stack(second["entries"]).astype(float).T
+    is_diagonal = len(first) == len(tile)
+    return tile.iloc[:1][["series"]].assign(
+        squared_error=(first["residual"] ** 2).sum() if is_diagonal else 0.0,
+        trace=np.trace(product) if is_diagonal else 0.0,
+        square_trace=np.sum(product**2) * (1 if is_diagonal else 2),
+    )
+
+
+def _noise(series: DataFrame, span: float, confidence: float) -> DataFrame:
+    """Per series, the ``variance`` about the trend and the ``critical`` multiple of a standard error."""
+
+    @F.pandas_udf("double")
+    def critical(degrees: pd.Series) -> pd.Series:
+        return degrees.map(lambda value: student_t_critical(confidence, value))
+
+    tiles = (
+        _residual_rows(series, span)
+        .selectExpr("*", f"explode(sequence(0, (size(entries) - 1) DIV {BLOCK_POINTS})) AS other")
+        .withColumn("block", F.expr(f"step_no DIV {BLOCK_POINTS}"))
+        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        .groupBy("series", "low", "high")
+    )
+    schema = f"series {dict(series.dtypes)['series']}, squared_error double, trace double, square_trace double"
+    return (
+        tiles.applyInPandas(_sum_tile, schema)
+        .groupBy("series")
+        .agg(
+            F.expr("try_divide(sum(squared_error), sum(trace)) AS variance"),
+            F.expr("try_divide(pow(sum(trace), 2), sum(square_trace)) AS degrees"),
+            (F.every(F.isnotnull("trace")) & (F.sum("trace") >= SMALLEST_TRACE)).alias("is_known"),
+        )
+        .where("is_known")
+        .select("series", "variance", critical("degrees").alias("critical"))
     )
-    described = per_series.withColumn("noise", describe("maker"))
-    return described.selectExpr("series", "squared_error / noise.trace AS variance", "noise.critical")
 
 
 def smooth_with_band(

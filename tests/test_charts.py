@@ -49,7 +49,8 @@ def test_a_grid_adds_missing_years_only_on_request(spark):
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "medium_dir"])
-def test_the_year_trend_and_its_band_equal_direct_least_squares(spark, request, data):
+def test_the_year_trend_and_its_band_equal_direct_least_squares(spark, request, monkeypatch, data):
+    monkeypatch.setattr("halfstar.operators.trend.BLOCK_POINTS", 40)
     data_dir = request.getfixturevalue(data)
     means = frame(data_dir, "train").groupby("release_year").rating.mean()
     xs, ys = means.index.to_numpy(float), means.to_numpy()

@@ -65,6 +65,10 @@ def test_measuring_counts_text_and_arrays(spark):
         assert 60_000 < measured.n_bytes < 70_000
 
 
+def test_an_unset_threshold_has_a_default_of_its_own(spark):
+    assert broadcast_limit(spark) == 64 * 2**20
+
+
 @pytest.mark.parametrize(("text", "n_bytes"), [("10485760b", 10 * 2**20), ("64m", 2**26), ("1GB", 2**30), ("-1", -1)])
 def test_the_threshold_is_read_in_any_unit(spark, text, n_bytes):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", text):

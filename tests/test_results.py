@@ -50,6 +50,11 @@ def test_with_hot_keys_and_dirt_and_without_usable_ratings(request, results, dat
     assert_same_rows(results[job, data_dir].result(), expected)
 
 
+@pytest.mark.parametrize("job", ["sweep_all_effects", "cross_validate_penalty", "item_neighbours"])
+def test_without_a_hot_user(spark, medium_dir, job):
+    assert_same_rows(JOBS[job](spark, medium_dir), expected_rows(job, medium_dir))
+
+
 @pytest.mark.parametrize("job", SIZE_AWARE_JOBS)
 def test_when_no_table_counts_as_small(spark, awkward_dir, job, monkeypatch):
     monkeypatch.setattr(ranking, "SINGLE_RANGE_BYTES", 0)
