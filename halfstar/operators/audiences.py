@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.hashing import hash_bucket
 from halfstar.functions.numeric import sql_array
 from halfstar.operators.lookup import HotKeys, attach
-from halfstar.operators.measured import Measured, measure
-from halfstar.sources.scratch import checkpoint, spill
+from halfstar.operators.measured import measure
+from halfstar.operators.partitioning import ordered_copy
 
 MIN_OVERLAP = 0.4
 MIN_AUDIENCE = 10
@@ -21,31 +21,37 @@ SKETCH_MARGIN = 3.5
 # A crowded bucket is compared in tiles of about this many movies a side.
 TILE_SIDE = 256
 # The low bits of a user's hash are the same under every hash function, which tells whose a minimum is.
-OWNER_BITS = 16
+OWNER_BITS = 15
 OWNER_MASK = 2**OWNER_BITS - 1
 
 
 def _sketches(audiences: DataFrame, n_hashes: int) -> DataFrame:
-    """Per movie, its audience ``size`` and, as ``sketch``, the smallest value of each hash over its users."""
-    owner = f"xxhash64(user_id) & {OWNER_MASK}"
-    minima = (f"min(shiftleft(xxhash64({number}, user_id), {OWNER_BITS}) | ({owner}))" for number in range(n_hashes))
-    return audiences.groupBy("movie_id").agg(F.expr("count(*) AS size"), sql_array(minima).alias("sketch"))
+    """Per movie, its audience ``size``, the ``minima`` of each hash over its users, and their ``owners``."""
+    numbers, owner = range(n_hashes), f"xxhash64(user_id) & {OWNER_MASK}"
+    minima = sql_array(f"min(shiftleft(xxhash64({number}, user_id), {OWNER_BITS}) | ({owner}))" for number in numbers)
+    sketches = audiences.groupBy("movie_id").agg(F.expr("count(*) AS size"), minima.alias("minima"))
+    return sketches.withColumn("owners", F.expr(f"transform(minima, minimum -> smallint(minimum & {OWNER_MASK}))"))
 
 
 def _bucket_members(sketches: DataFrame, n_bands: int) -> DataFrame:
-    """``movie_id, size, bucket, n_tiles`` for each band in which another movie has the same two minima."""
-    banded = sketches.selectExpr("*", f"explode(sequence(0, {n_bands - 1})) AS band")
-    banded = banded.selectExpr("movie_id", "size", "sketch[2 * band] AS first", "sketch[2 * band + 1] AS second")
-    # A bucket must stand for two users, or one user who rated everything would unite all movies.
-    of_two_users = banded.where(f"(first ^ second) & {OWNER_MASK} != 0")
-    members = of_two_users.selectExpr("movie_id", "size", "xxhash64(first, second) AS bucket")
+    """``movie_id, size, owners, bucket, n_tiles`` for each band in which another movie has the same two minima."""
+    members = (
+        sketches.selectExpr("*", f"explode(sequence(0, {n_bands - 1})) AS band")
+        .selectExpr("*", "minima[2 * band] AS first", "minima[2 * band + 1] AS second")
+        # A bucket must stand for two users, or one user who rated everything would unite all movies.
+        .where(f"(first ^ second) & {OWNER_MASK} != 0")
+        .selectExpr("movie_id", "size", "owners", "xxhash64(first, second) AS bucket")
+    )
     shared = measure(members.groupBy("bucket").count().where("count > 1"))
     tiled = shared.select("bucket", n_tiles=F.ceil(F.col("count") / TILE_SIDE).cast("int"))
     return attach(members, tiled, HotKeys(shared.rows, "bucket", counted_by="count"))
 
 
-def _candidates(members: DataFrame, min_overlap: float) -> DataFrame:
-    """The distinct ``movie_a, movie_b`` that share a bucket and are close enough in size to overlap that much."""
+def _candidates(members: DataFrame, n_hashes: int, min_overlap: float) -> DataFrame:
+    """The distinct ``movie_a, movie_b, size_a, size_b`` that are worth recounting.
+
+    Sharing a bucket is not enough to become a row: the join itself also tests sizes and whole sketches.
+    """
 
     def side(name: str, own_axis: str, other_axis: str) -> DataFrame:
         return members.select(
@@ -54,22 +60,20 @@ def _candidates(members: DataFrame, min_overlap: float) -> DataFrame:
             F.expr("explode(sequence(0, n_tiles - 1))").alias(other_axis),
             F.col("movie_id").alias(f"movie_{name}"),
             F.col("size").alias(f"size_{name}"),
+            F.col("owners").alias(f"owners_{name}"),
         )
 
-    mates = side("a", "across", "down").join(side("b", "down", "across"), ["bucket", "across", "down"])
-    is_comparable = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_overlap
-    return mates.where(F.expr("movie_a < movie_b") & is_comparable).select("movie_a", "movie_b").distinct()
-
-
-def _plausible(candidates: DataFrame, sketches: Measured, n_hashes: int, min_overlap: float) -> DataFrame:
-    """The candidates whose whole sketches do not rule them out: ``movie_a, movie_b, size_a, size_b``."""
-    rows = candidates
-    for name in ("a", "b"):
-        side = sketches.renamed(f"movie_{name}", f"size_{name}", f"sketch_{name}")
-        rows = attach(rows, side, HotKeys(candidates, f"movie_{name}"))
-    n_agreeing = F.expr(" + ".join(f"int(sketch_a[{number}] = sketch_b[{number}])" for number in range(n_hashes)))
+    n_agreeing = F.expr(" + ".join(f"int(owners_a[{number}] = owners_b[{number}])" for number in range(n_hashes)))
     fewest = n_hashes * min_overlap - SKETCH_MARGIN * math.sqrt(n_hashes * min_overlap * (1 - min_overlap))
-    return rows.where(n_agreeing >= fewest).select("movie_a", "movie_b", "size_a", "size_b")
+    return (
+        side("a", "across", "down")
+        .join(side("b", "down", "across"), ["bucket", "across", "down"])
+        .where("movie_a < movie_b")
+        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_overlap)
+        .where(n_agreeing >= fewest)
+        .select("movie_a", "movie_b", "size_a", "size_b")
+        .distinct()
+    )
 
 
 def shared_audiences(
@@ -83,13 +87,12 @@ def shared_audiences(
     if not 0 < min_overlap < 1:
         raise ValueError("min_overlap must lie between 0 and 1")
     n_bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - min_overlap**2))
-    audiences = spill(ratings.select("user_id", "movie_id").distinct())
+    audiences = ordered_copy(ratings.select("user_id", "movie_id").distinct(), "movie_id", "user_id")
     sketches = measure(_sketches(audiences, 2 * n_bands).where(F.col("size") >= min_audience))
-    candidates = checkpoint(_candidates(_bucket_members(sketches.rows, n_bands), min_overlap))
-    plausible = measure(_plausible(candidates, sketches, 2 * n_bands, min_overlap))
+    candidates = measure(_candidates(_bucket_members(sketches.rows, n_bands), 2 * n_bands, min_overlap))
 
-    fans_of_a = attach(audiences.withColumnRenamed("movie_id", "movie_a"), plausible, "movie_a")
+    fans_of_a = attach(audiences.withColumnRenamed("movie_id", "movie_a"), candidates, "movie_a")
     fans_of_b = audiences.withColumnRenamed("movie_id", "movie_b").hint("merge")
-    counted = fans_of_a.join(fans_of_b, ["user_id", "movie_b"]).groupBy(plausible.rows.columns).count()
+    counted = fans_of_a.join(fans_of_b, ["user_id", "movie_b"]).groupBy(candidates.rows.columns).count()
     overlaps = counted.selectExpr("movie_a", "movie_b", "count n_common", "count / (size_a + size_b - count) overlap")
     return overlaps.where(F.col("overlap") >= min_overlap)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.session import shuffle_partitions
+from halfstar.sources.scratch import spill
 
 LARGEST_INT = 2**31 - 1
 MAX_SKETCH_COPIES = 16_384
@@ -15,6 +16,15 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def ordered_copy(rows: DataFrame, *keys: str) -> DataFrame:
+    """Store rows that are distinct in ``keys`` in ranges of that order.
+
+    Rows with the same first key then lie together, so an aggregate with many sums is nearly done
+    before its shuffle. A hot first key is still cut to size by the keys after it.
+    """
+    return spill(rows.repartitionByRange(*keys).sortWithinPartitions(*keys))
+
+
 def for_sketching(rows: DataFrame) -> DataFrame:
     """Bound the number of partitions, without a shuffle: one task has to combine a sketch from each."""
     return rows.coalesce(MAX_SKETCH_COPIES)
