@@ -22,10 +22,10 @@ ITEM_CF_PREDICTIONS = statement(
     NEIGHBOURS,
     MEAN,
     "pairs AS (SELECT DISTINCT user_id, movie_id FROM validation_ratings)",
+    "wanted AS MATERIALIZED (SELECT * FROM pairs JOIN neighbours USING (movie_id))",
     """corrections AS (
     SELECT p.user_id, p.movie_id, count(*) AS n, sum(similarity * e) / (1 + sum(similarity)) AS correction
-    FROM pairs p JOIN neighbours USING (movie_id)
-    JOIN residuals r ON r.user_id = p.user_id AND r.movie_id = neighbour_id
+    FROM wanted p JOIN residuals r ON r.user_id = p.user_id AND r.movie_id = neighbour_id
     GROUP BY ALL)""",
     """
 SELECT user_id, movie_id, mean.mu + coalesce(b_i, 0) + coalesce(b_u, 0) AS baseline,

@@ -77,6 +77,11 @@ def without_broadcasts(spark: SparkSession):
     return setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+def without_merging_partitions(spark: SparkSession):
+    """Keep every shuffle partition, however small, as happens with large tables."""
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
     rounded = [pc.round(column, 6) for column in table.columns if pa.types.is_floating(column.type)]

@@ -59,9 +59,8 @@ def test_profile_quartiles(spark, data_dir):
 def test_heavy_movies(spark, data_dir):
     counts = frame(data_dir, "train").movie_id.value_counts()
     reported = dict(JOBS["approx_heavy_movies"](spark, data_dir).collect())
-    assert set(
-        counts.index[counts >= 0.005 * counts.sum()]
-    ) <= set(reported) <= set(counts.index[counts >= 0.004 * counts.sum()])
+    required, allowed = (set(counts.index[counts >= share * counts.sum()]) for share in (0.005, 0.004))
+    assert required <= set(reported) <= allowed
     assert all(abs(estimate - counts[movie]) <= 0.001 * counts.sum() for movie, estimate in reported.items())
 
 

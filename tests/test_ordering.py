@@ -12,14 +12,15 @@ from halfstar.operators import quantiles, ranking
 from halfstar.operators.quantiles import exact_quantiles, order_statistics
 from halfstar.operators.ranking import running_min, running_sum, top_per_group, top_with_ties, with_running
 from halfstar.sources.scratch import literal_table
-from tests.support import physical_plan, tuples
+from tests.support import physical_plan, tuples, without_merging_partitions
 
 
 @pytest.mark.parametrize("single_range_bytes", [0, ranking.SINGLE_RANGE_BYTES])
 def test_running_aggregates_carry_across_ranges(spark, monkeypatch, single_range_bytes):
     monkeypatch.setattr(ranking, "SINGLE_RANGE_BYTES", single_range_bytes)
     rows = spark.range(1000).selectExpr("id", "if(id IN (300, 900), -id, NULL) AS rare").repartition(5)
-    result = tuples(with_running(rows, ["id"], total=running_sum("id"), lowest=running_min("rare")))
+    with without_merging_partitions(spark):
+        result = tuples(with_running(rows, ["id"], total=running_sum("id"), lowest=running_min("rare")))
     assert [total for _, _, total, _ in result] == list(accumulate(range(1000)))
     assert [lowest for *_, lowest in result] == [None] * 300 + [-300] * 600 + [-900] * 100
 

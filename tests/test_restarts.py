@@ -51,9 +51,8 @@ def test_lines_survive_the_text_files_verbatim(spark, awkward_dir):
 
 def test_files_from_other_systems_are_read(spark, tmp_path):
     (tmp_path / "log.txt").write_bytes("1::2::3.5::4\r\n5::6::1::7\r\n".encode("utf-8-sig"))
-    assert tuples(
-        parse_rating_lines(TextFiles(str(tmp_path / "log.txt")).read(spark))
-    ) == [(1, 2, 3.5, 4), (5, 6, 1.0, 7)]
+    lines = TextFiles(str(tmp_path / "log.txt")).read(spark)
+    assert tuples(parse_rating_lines(lines)) == [(1, 2, 3.5, 4), (5, 6, 1.0, 7)]
 
 
 def test_a_second_load_replaces_the_first_and_loses_no_line(spark, tmp_path, awkward_dir):

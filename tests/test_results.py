@@ -8,7 +8,7 @@ import pytest
 
 from halfstar.jobs import JOBS
 from halfstar.operators import ranking
-from tests.support import assert_same_rows, expected_rows, expected_sql, without_broadcasts
+from tests.support import assert_same_rows, expected_rows, expected_sql, without_broadcasts, without_merging_partitions
 
 JOBS_AT_A_TIME = 5
 STATED_JOBS = [job for job in JOBS if expected_sql(job)]
@@ -42,8 +42,8 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-@pytest.mark.parametrize("data", ["awkward_dir", "barren_dir"])
-def test_with_hot_keys_and_dirt_and_without_usable_ratings(request, results, data, job):
+@pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "barren_dir"])
+def test_on_ordinary_awkward_and_barren_tables(request, results, data, job):
     data_dir = request.getfixturevalue(data)
     expected = expected_rows(job, data_dir)
     assert len(expected) or data == "barren_dir"
@@ -58,5 +58,5 @@ def test_without_a_hot_user(spark, medium_dir, job):
 @pytest.mark.parametrize("job", SIZE_AWARE_JOBS)
 def test_when_no_table_counts_as_small(spark, awkward_dir, job, monkeypatch):
     monkeypatch.setattr(ranking, "SINGLE_RANGE_BYTES", 0)
-    with without_broadcasts(spark):
+    with without_broadcasts(spark), without_merging_partitions(spark):
         assert_same_rows(JOBS[job](spark, awkward_dir), expected_rows(job, awkward_dir))

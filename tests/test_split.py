@@ -5,20 +5,23 @@ import math
 import pytest
 
 from halfstar.jobs import JOBS
-from halfstar.operators import split
+from halfstar.operators import ranking, split
 from halfstar.operators.split import assign_subsets, stable_candidates, stratified_candidates
 from halfstar.sources.scratch import literal_table
 from halfstar.sources.tables import read_ratings
 from tests.made_up import write_tables
-from tests.support import assert_same_rows, expected_rows, tuples
+from tests.support import assert_same_rows, expected_rows, tuples, without_merging_partitions
 
 
-def test_the_limit_can_fall_within_one_pair_and_between_copies(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("single_range_bytes", [0, ranking.SINGLE_RANGE_BYTES])
+def test_the_limit_can_fall_within_one_pair_and_between_copies(spark, tmp_path, monkeypatch, single_range_bytes):
+    monkeypatch.setattr(ranking, "SINGLE_RANGE_BYTES", single_range_bytes)
     monkeypatch.setattr(split, "COPIES_PER_CHUNK", 7)
     low = [(1, 1, 1.0, None)] * 3 + [(1, 1, 1.0, 5)] * 50 + [(1, 1, 1.5, second) for second in range(30)]
     high = [(2, 2, 5.0, second) for second in range(70)]
     data_dir = write_tables(tmp_path, {"ratings": low + high})
-    assert_same_rows(JOBS["stratified_split"](spark, data_dir), expected_rows("stratified_split", data_dir))
+    with without_merging_partitions(spark):
+        assert_same_rows(JOBS["stratified_split"](spark, data_dir), expected_rows("stratified_split", data_dir))
 
 
 @pytest.mark.parametrize(("n_rows", "share", "n_candidates"), [(25, 0.1, 3), (30, 0.1, 3), (100, 0.07, 7), (1, 0.1, 1)])

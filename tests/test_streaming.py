@@ -8,8 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from halfstar.jobs import JOBS
 from halfstar.sources.scratch import literal_table
+from halfstar.streaming import feed
 from halfstar.streaming.sinks import STATE_SETTINGS, UpsertTable, summed_by
-from tests.made_up import awkward_tables, write_rows
+from tests.made_up import NEW_YEAR, awkward_tables, write_rows, write_tables
 from tests.support import assert_same_rows, expected_rows, tuples
 
 STREAMED_TABLES = ("rating_lines", "rating_feed", "prediction_requests")
@@ -52,9 +53,18 @@ def test_every_streamed_line_is_accepted_or_quarantined_once(spark, tmp_path, aw
     for _ in range(2):
         accepted = JOBS["stream_ingest_rating_lines"](spark, awkward_dir, str(tmp_path))
     rejected = spark.read.parquet(f"{tmp_path}/stream_ingest_rating_lines/quarantine")
-    assert tuples(
-        accepted.select("line_no").union(rejected.select("line_no"))
-    ) == [row[:1] for row in awkward_tables()["rating_lines"]]
+    line_numbers = accepted.select("line_no").union(rejected.select("line_no"))
+    assert tuples(line_numbers) == [row[:1] for row in awkward_tables()["rating_lines"]]
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
+    flood = [(event_id, 1, 1, 4.0, NEW_YEAR, NEW_YEAR) for event_id in [1] * 30_000 + [2, 3]]
+    events = feed._events(spark, write_tables(tmp_path, {"rating_feed": flood}))
+    query = events.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=str(tmp_path / "run"))
+    query.awaitTermination()
+    state = query.lastProgress.stateOperators[0]
+    assert state.numRowsTotal == 2
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
 
 
 def test_a_missing_table_is_an_error_rather_than_a_quiet_stream(spark, tmp_path):

@@ -78,7 +78,8 @@ def test_the_networks_gradient_matches_finite_differences():
 
 
 @pytest.mark.parametrize(("tile_work", "shard_length"), [(600, 1000), (10**6, 7), (600, 7)])
-def test_neighbours_do_not_depend_on_how_hot_movies_and_users_are_cut(spark, awkward_dir, tile_work, shard_length):
+def test_neighbours_do_not_depend_on_how_the_work_is_cut(spark, awkward_dir, monkeypatch, tile_work, shard_length):
+    monkeypatch.setattr("halfstar.operators.similarity.CHUNK_WORK", 150)
     residuals = fit_neighbourhood(read_ratings(spark, awkward_dir)).residuals
     assert_same_rows(
         nearest_movies(residuals, 20, 14.0, tile_work, shard_length), expected_rows("item_neighbours", awkward_dir)
