@@ -63,7 +63,7 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
     query = events.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=str(tmp_path / "run"))
     query.awaitTermination()
     state = query.lastProgress.stateOperators[0]
-    assert state.numRowsTotal == 2
+    assert state.numRowsTotal == len(set(flood))
     assert state.customMetrics["numDroppedDuplicateRows"] < 10
 
 
