@@ -65,6 +65,18 @@ def test_each_movie_vector_solves_its_own_ridge_regression(spark, awkward_dir):
         np.testing.assert_allclose(vector, np.linalg.solve(inputs.T @ inputs + ridge, inputs.T @ targets), atol=1e-9)
 
 
+def test_the_network_learns_what_no_additive_model_can(spark):
+    """Either genre alone is liked, both or neither are not, and the predicted movies have no ratings."""
+    genres = "array('', 'War', 'Comedy', 'War|Comedy')[int(id % 4)] AS genres"
+    catalogue = spark.range(20_004).selectExpr("id AS movie_id", "2000 AS release_year", genres)
+    ratings = spark.range(20_000).selectExpr(
+        "id % 101 AS user_id", "id AS movie_id", "if(id % 4 IN (1, 2), 4D, 2D) rating"
+    )
+    model = network.fit_network(ratings, catalogue, network.NetworkSettings(batch_size=32, min_rows_per_copy=15_000))
+    unrated = spark.range(20_000, 20_004).selectExpr("1L AS user_id", "id AS movie_id")
+    assert [row[-1] for row in tuples(model.predict(unrated))] == pytest.approx([2, 4, 4, 2], abs=0.2)
+
+
 def test_the_networks_gradient_matches_finite_differences():
     chance = np.random.default_rng(2)
     weights = chance.normal(size=network.N_INPUTS + (network.N_INPUTS + 1) * 3)
