@@ -13,6 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step every node takes the name of a random node among its neighbours and itself, and nodes
     of one name merge. That shrinks a component by a constant factor, however long and thin it is.
+    Every other step takes the smallest node instead, which closes a star around it at once.
     """
     remaining, step = measure(edges.select("a", "b")), 0
     nodes = remaining.rows.selectExpr("explode(array(a, b)) AS node").distinct()
@@ -20,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining.n_rows:
         step += 1
         offers = remaining.rows.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (old, offer)")
-        names = measure(offers.groupBy("old").agg(F.min_by("offer", F.xxhash64(F.lit(step), "offer")).alias("new")))
+        priority = F.col("offer") if step % 2 else F.xxhash64(F.lit(step), "offer")
+        names = measure(offers.groupBy("old").agg(F.min_by("offer", priority).alias("new")))
         renamed = attach(members, names.renamed("component", "new"), "component", "left")
         members = checkpoint(renamed.selectExpr("node", "coalesce(new, component) AS component"))
 

@@ -69,6 +69,9 @@ def _value_bytes(column: StructField) -> str:
         return f"coalesce(octet_length(`{column.name}`), 0) + {2 * WORD_BYTES}"
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         return f"(coalesce(array_size(`{column.name}`), 0) + 3) * {WORD_BYTES + 1}"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, StringType):
+        add_one = f"(total, text) -> total + coalesce(octet_length(text), 0) + {2 * WORD_BYTES}"
+        return f"coalesce(aggregate(`{column.name}`, 0L, {add_one}), 0) + {3 * WORD_BYTES}"
     if isinstance(kind, AtomicType):
         return str(WORD_BYTES)
     raise TypeError(f"cannot measure column {column.name} of type {kind.simpleString()}")

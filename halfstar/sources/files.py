@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, as a library other than Spark needs it."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, a folder or everything that a glob matches."""
     file_system, hadoop_path = _locate(spark, path)
