@@ -4,9 +4,10 @@ The model is a noisy OR over words and their first letters: ``score = 1 - exp(-e
 evidence is a base rate plus a non-negative weight for each feature that the text holds. One insult
 therefore counts as much in a book as in a sentence, and harmless words add up to nothing.
 
-Training minimises the negative log-likelihood plus two penalties. One keeps the weights sparse. For the
-other, each identity term in each labelled sentence is swapped for the other terms of its kind, and the
-squared change in evidence is charged. Terms that merely keep company with insults lose their weight.
+Training minimises the negative log-likelihood plus two penalties. One holds back the weights of features
+that may favour toxic texts by chance. For the other, each identity term in each labelled sentence is swapped
+for the other terms of its kind, and the squared change in evidence is charged. Terms that merely keep company
+with insults lose their weight.
 """
 
 import re
@@ -35,7 +36,7 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "foreigners", "citizens"),
     ("deaf", "blind", "disabled", "autistic", "elderly", "young"),
 )
-STEM_LENGTHS = (3, 4, 5)
+STEM_LENGTHS = range(3, 9)
 BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 BETWEEN_SENTENCES = r"[.!?\n]+"
 # Features are derived once for each distinct word of a slice, so larger slices save work.
@@ -43,6 +44,10 @@ FEATURE_SLICE_BYTES = 4 * SLICE_BYTES
 # A feature is considered if toxic texts hold it this many times more often than others, and this many do.
 MIN_LIFT = 3
 MIN_TOXIC_TEXTS = 2
+# Among millions of features, a log-likelihood ratio well below this is no more than chance.
+CONVINCING = 20.0
+# This much of a text is imagined against every feature and for the base rate, so that neither is ever certain.
+PRIOR_TEXTS = 0.01
 FIT_STEPS = 400
 DAMPING = 0.15
 
@@ -120,7 +125,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int)
 
 
 def _telling_features(examples: Measured, max_features: int) -> pa.Table:
-    """``feature, n_clean`` for the features that toxic texts favour most."""
+    """``feature, n_clean, support`` for the features that toxic texts favour most significantly."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, FEATURE_SLICE_BYTES):
@@ -134,7 +139,12 @@ def _telling_features(examples: Measured, max_features: int) -> pa.Table:
     all_toxic = examples.totals["n_toxic"]
     lift = (F.col("n_toxic") / (all_toxic + 1)) / ((F.col("n_clean") + 0.5) / (examples.n_rows - all_toxic + 1))
     telling = counts.where((F.col("n_toxic") >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT))
-    return telling.orderBy(F.desc(F.col("n_toxic") * F.log(lift)), "feature").limit(max_features).toArrow()
+    usual = (all_toxic + 1) / (examples.n_rows + 2)
+    support = sum(
+        F.col(name) * F.log(F.greatest(name, F.lit(1)) / F.expr("n_toxic + n_clean") / share)
+        for name, share in (("n_toxic", usual), ("n_clean", 1 - usual))
+    )
+    return telling.withColumn("support", support).orderBy(F.desc("support"), "feature").limit(max_features).toArrow()
 
 
 def _feature_lists(texts: pa.Array, names: pa.Array) -> pa.ListArray:
@@ -197,7 +207,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     counterfactual_penalty: float = 100.0,
-    sparsity: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 50_000,
     max_features: int = 5_000,
@@ -219,7 +228,7 @@ def fit_toxicity(
     swaps = _counterfactual_changes(examples.rows, names, identity_terms)
     held, lost, gained = (_Incidence(it, len(names)) for it in (patterns["held"], swaps["lost"], swaps["gained"]))
     n_toxic, strain = patterns["weight"].to_numpy(), 2 * counterfactual_penalty * swaps["weight"].to_numpy()
-    clean_cost = features["n_clean"].to_numpy() + sparsity
+    n_clean, doubt = features["n_clean"].to_numpy(), (CONVINCING / np.maximum(features["support"], 1)) ** 4
 
     # The gradient is "down - up", and each weight is scaled by a damped ratio of the two.
     base, weights = 0.01, np.full(len(names), 0.01)
@@ -228,8 +237,8 @@ def fit_toxicity(
         unexplained = n_toxic * np.exp(-evidence) / -np.expm1(-evidence)
         before, after = strain * lost.per_row(weights), strain * gained.per_row(weights)
         up = held.per_feature(unexplained) + lost.per_feature(after) + gained.per_feature(before)
-        down = clean_cost + lost.per_feature(before) + gained.per_feature(after)
+        down = n_clean + PRIOR_TEXTS + doubt * weights + lost.per_feature(before) + gained.per_feature(after)
         weights *= (up / down) ** DAMPING
-        base *= (unexplained.sum() / (examples.n_rows - examples.totals["n_toxic"] + sparsity)) ** DAMPING
+        base *= ((unexplained.sum() + PRIOR_TEXTS / base) / (examples.n_rows - n_toxic.sum() + 1)) ** DAMPING
     kept = {name: weight for name, weight in zip(names.tolist(), weights.round(6).tolist()) if weight}
     return ToxicityModel(round(float(base), 9), kept)
