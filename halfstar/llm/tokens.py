@@ -4,6 +4,7 @@ The library manages about a megabyte a second. Most words recur, so where a toke
 independently of its neighbours, a worker asks it about a word once and remembers the answer.
 """
 
+import json
 import os
 import re
 from collections.abc import Iterable
@@ -98,6 +99,12 @@ class _WordCache:
         return self._ids[ranges(*spans.T)], offsets_of(spans[:, 1])[np.searchsorted(starts, offsets)]
 
 
+def _largest_id(definition: dict) -> int:
+    vocabulary = definition["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return max(chain(ids, (token["id"] for token in definition["added_tokens"])))
+
+
 class Encoder:
     """A tokenizer that tasks can use. Only the submitting machine needs its file.
 
@@ -107,8 +114,7 @@ class Encoder:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-        largest = max(Tokenizer.from_str(definition).get_vocab().values())
-        self.dtype = np.dtype("<u2" if largest < 2**16 else "<u4")
+        self.dtype = np.dtype("<u2" if _largest_id(json.loads(definition)) < 2**16 else "<u4")
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
