@@ -1,28 +1,29 @@
 """A small neural network over user, movie, release-year and genre inputs.
 
 Users and movies enter by their effect and support rather than by embeddings, so the network has a
-fixed size however large the log is. In each epoch every partition trains its own copy on its own
-rows, and Spark averages the copies (Zinkevich et al., 2010).
+fixed size however large the log is. In each epoch every shard trains its own copy on its own rows,
+and Spark averages the copies (Zinkevich et al., 2010). Shards have a fixed size, and a seeded hash
+decides a row's shard and its turn there, so the model depends on the data and its settings alone.
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from halfstar.functions.arrow import as_matrix
-from halfstar.functions.hashing import hash_bucket, uniform_draw
+from halfstar.functions.hashing import hash_bucket
 from halfstar.functions.scale import MIDDLE_RATING, clamp_to_scale
 from halfstar.functions.text import genre_names
 from halfstar.models.movie_user import MovieUserModel, fit_movie_user
 from halfstar.operators.lookup import attach_both
 from halfstar.operators.measured import Measured, measure
+from halfstar.operators.partitioning import numbered_groups
 from halfstar.operators.profile import pair_means
-from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import spill
 
 # Genres are hashed onto the bits of one bigint, so that new names need no vocabulary.
@@ -31,6 +32,9 @@ N_NUMBERS = 6
 N_INPUTS = N_NUMBERS + N_GENRE_BITS + 1
 # Release years are centred and scaled to roughly unit size.
 MIDDLE_YEAR, YEAR_SCALE = 1990, 30
+# Training magnifies the last bits of a sum, which depend on its order. Examples are therefore rounded to
+# the first of these units, and the copies are added up as whole multiples of the second.
+EXAMPLE_UNIT, WEIGHT_UNIT = 2.0**-16, 2.0**-48
 
 
 class NetworkSettings(NamedTuple):
@@ -41,7 +45,7 @@ class NetworkSettings(NamedTuple):
     batch_size: int = 256
     learning_rate: float = 0.002
     effect_penalty: float = 3.0
-    min_rows_per_copy: int = 100_000
+    shard_rows: int = 50_000
     seed: int = 1
 
 
@@ -83,26 +87,24 @@ def _first_weights(settings: NetworkSettings) -> np.ndarray:
     return weights
 
 
-def _run_epoch(examples: DataFrame, start: np.ndarray, batch_size: int, learning_rate: float) -> np.ndarray:
-    """One pass of RMSProp over every partition; the new weights are the copies' mean by row count."""
+def _run_epoch(shards: GroupedData, n_rows: int, start: np.ndarray, batch_size: int, rate: float) -> np.ndarray:
+    """One pass of RMSProp over every shard; the new weights are the copies' mean by row count."""
 
-    def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, scale, n_steps, n_rows = start.copy(), np.zeros_like(start), 0, 0
-        for batch in batches:
-            inputs, targets = _inputs(batch["numbers"], batch["genre_bits"]), batch["target"].to_numpy()
-            n_rows += len(targets)
-            for first in range(0, len(targets), batch_size):
-                slope = gradient(weights, inputs[first : first + batch_size], targets[first : first + batch_size])
-                n_steps += 1
-                scale += (slope**2 - scale) / min(n_steps, 100)
-                weights -= learning_rate * slope / (np.sqrt(scale) + 1e-8)
-        positions, sizes = np.arange(len(weights)), np.full(len(weights), n_rows)
-        yield pa.record_batch({"position": positions, "weight": weights, "n_rows": sizes})
+    def train_copy(shard: pa.Table) -> pa.Table:
+        weights, scale = start.copy(), np.zeros_like(start)
+        in_turn = shard.sort_by("turn").combine_chunks()
+        for n_steps, batch in enumerate(in_turn.to_batches(batch_size), start=1):
+            exact = _inputs(batch["numbers"], batch["genre_bits"]), batch["target"].to_numpy()
+            slope = gradient(weights, *(np.rint(values / EXAMPLE_UNIT) * EXAMPLE_UNIT for values in exact))
+            scale += (slope**2 - scale) / min(n_steps, 100)
+            weights -= rate * slope / (np.sqrt(scale) + 1e-8)
+        change = np.rint((weights - start) * len(shard) / n_rows / WEIGHT_UNIT).astype(np.int64)
+        return pa.table({"position": np.arange(len(weights)), "change": change})
 
-    copies = examples.mapInArrow(train_copy, "position bigint, weight double, n_rows bigint").where("n_rows > 0")
+    changes = shards.applyInArrow(train_copy, "position bigint, change bigint")
     weights = start.copy()
-    for position, weight in copies.groupBy("position").agg(F.expr("sum(weight * n_rows) / sum(n_rows)")).collect():
-        weights[position] = weight
+    for position, change in changes.groupBy("position").sum("change").collect():
+        weights[position] += change * WEIGHT_UNIT
     return weights
 
 
@@ -169,16 +171,13 @@ def fit_network(ratings: DataFrame, catalogue: DataFrame, settings: NetworkSetti
     pairs = spill(pair_means(ratings))
     effects = fit_movie_user(pairs, settings.effect_penalty)
     encoder = _encoder(effects, catalogue, settings.effect_penalty)
-    draw = uniform_draw(settings.seed, "movie_id", "user_id")
-    n_copies = min(1 + effects.n_ratings // settings.min_rows_per_copy, shuffle_partitions(ratings.sparkSession))
-    examples = spill(
-        encoder.encode(pairs.withColumn("target", F.col("rating") - encoder.mu), own=F.col("target"))
-        .repartition(n_copies, draw)
-        .sortWithinPartitions(draw)
-        .select("numbers", "genre_bits", "target")
-    )
+    turn = F.xxhash64(F.lit(settings.seed), "movie_id", "user_id")
+    n_shards = max(1, math.ceil(effects.n_ratings / settings.shard_rows))
+    encoded = encoder.encode(pairs.withColumn("target", F.col("rating") - encoder.mu), own=F.col("target"))
+    examples = spill(encoded.select("numbers", "genre_bits", "target", turn.alias("turn")))
+    shards = numbered_groups(examples.withColumn("shard", hash_bucket(n_shards, "turn")), "shard", n_shards)
 
     weights = _first_weights(settings)
-    for epoch in range(settings.n_epochs):
-        weights = _run_epoch(examples, weights, settings.batch_size, settings.learning_rate / (epoch + 1))
+    for epoch in range(1, settings.n_epochs + 1):
+        weights = _run_epoch(shards, effects.n_ratings, weights, settings.batch_size, settings.learning_rate / epoch)
     return NetworkModel(encoder, weights)
