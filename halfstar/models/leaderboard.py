@@ -10,13 +10,12 @@ from halfstar.models.movie_user import fit_movie_user
 from halfstar.models.sweep import (
     FOUR_EFFECT_GRID,
     LEFT_OUT,
+    CurvePoint,
     FourEffectSweep,
     best_point,
     half_fixed_settings,
-    movie_user_errors,
     shared_settings,
 )
-from halfstar.session import side_by_side
 from halfstar.sources.scratch import literal_table
 
 # The models' labels, in the order of their numbers.
@@ -35,14 +34,6 @@ SCORE_SCHEMA = "model_no int, method string, lam double, grain string, n_scored
 CURVE_SCHEMA = "lam double, n_scored bigint, rmse double"
 
 
-class CurvePoint(NamedTuple):
-    """The holdout error at one penalty."""
-
-    lam: float
-    n_scored: int
-    rmse: float | None
-
-
 class Leaderboard(NamedTuple):
     """The five scores and the curves on which the two tuned models were chosen."""
 
@@ -58,20 +49,17 @@ def compare_untuned(train: DataFrame, holdout: DataFrame) -> DataFrame:
 
 
 def compare_all(train: DataFrame, holdout: DataFrame, catalogue: DataFrame) -> Leaderboard:
-    """Tune and score all five models.
+    """Tune and score all five models, with one shuffle of the ratings between them.
 
     Model 4 tunes its movie and user penalty while year and genre keep model 3's, and is then scored
-    with its own penalty on all four. Both variants share their passes over the ratings. It is scored
-    on genre rows, which ``grain`` points out: its RMSE is not over the same rows as the others'.
+    with its own penalty on all four. It is scored on genre rows, which ``grain`` points out: its RMSE
+    is not over the same rows as the others'.
     """
     spark = train.sparkSession
-    two_effects, sums = side_by_side(
-        spark,
-        lambda: sorted(movie_user_errors(train, holdout, UNTUNED_SETTINGS + shared_settings()).collect()),
-        lambda: FourEffectSweep(train, holdout, catalogue).residual_sums(shared_settings(FOUR_EFFECT_GRID)),
-    )
-    untuned, tuned = two_effects[: len(UNTUNED_SETTINGS)], two_effects[len(UNTUNED_SETTINGS) :]
-    first_curve = [CurvePoint(row.movie_lam, row.n_scored, row.rmse) for row in tuned]
+    sweep = FourEffectSweep(train, holdout, catalogue)
+    sums = sweep.residual_sums(shared_settings(FOUR_EFFECT_GRID), UNTUNED_SETTINGS + shared_settings())
+    two_effects = sums.two_effect_curve()
+    untuned, first_curve = two_effects[: len(UNTUNED_SETTINGS)], two_effects[len(UNTUNED_SETTINGS) :]
     model_3 = best_point(first_curve)
 
     half_fixed = half_fixed_settings(model_3.lam)

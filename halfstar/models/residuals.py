@@ -4,8 +4,8 @@ A table of user effects with a column per penalty would be several times the siz
 is never built. Narrow ratings are shuffled once into buckets of whole users. Each bucket fits its
 users at one penalty after another and returns only sums of residuals.
 
-A hot user's ratings are salted over several buckets. Their effect comes from a Spark aggregate
-beforehand, and each of those buckets gets a copy of it.
+A hot user's ratings are reduced to one row per movie and salted by movie over several buckets. Their
+effect comes from a Spark aggregate beforehand, and each of those buckets gets a copy of it.
 """
 
 from collections.abc import Sequence
@@ -21,13 +21,22 @@ from halfstar.functions.hashing import hash_bucket
 from halfstar.functions.numeric import sql_array, sql_number
 from halfstar.operators.lookup import HotKeys
 from halfstar.operators.partitioning import even_group_count, numbered_groups
+from halfstar.sources.scratch import checkpoint
 
 BUCKET_ROWS = 200_000
+# No user, or piece of a hot one, fills more than this share of a bucket.
+USER_SHARE = 1 / 8
+SUM_SCHEMA = "kind bigint, is_test boolean, n bigint, sums array<double>, squares array<double>"
 
 # A movie penalty and a user penalty.
 IdPenalties = tuple[float, float]
 
 
+def hot_users_of(ratings: DataFrame) -> HotKeys:
+    """The users who have too many ratings for one bucket."""
+    return HotKeys(ratings, "user_id", piece_rows=int(USER_SHARE * BUCKET_ROWS))
+
+
 def _given_effects(bucket: pa.Table, users: np.ndarray, n_settings: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket's hot users and their effects at every setting."""
     if "given_effects" not in bucket.column_names:
@@ -43,65 +52,94 @@ def _number_groups(labels: pa.Table) -> tuple[pa.Table, np.ndarray]:
     return labels.take(first), group
 
 
-def _sum_bucket(bucket: pa.Table, labels: Sequence[str], settings: Sequence[IdPenalties]) -> pa.Table:
-    """Fit the users of one bucket at every setting, and add up the reported rows' residuals by label."""
+def _sum_bucket(bucket: pa.Table, by_rating: Sequence[IdPenalties], by_genre: Sequence[IdPenalties]) -> pa.Table:
+    """Fit the users of one bucket at every setting, and add up the residuals that ``sum_residuals`` reports."""
+
+    def column(name: str, default: float = 1.0) -> np.ndarray:
+        return bucket[name].to_numpy() if name in bucket.column_names else np.full(len(bucket), default)
+
     users, n_users = as_codes(bucket["user_id"])
-    weight, centred, deviation, n_i = (bucket[name].to_numpy() for name in ("weight", "centred", "deviation", "n_i"))
-    hot_users, given_effects = _given_effects(bucket, users, len(settings))
-    support = np.bincount(users, weight, n_users)
-    support[hot_users] = 1.0
-
-    reported = np.flatnonzero(bucket["is_reported"].to_numpy() & (support[users] > 0))
-    reported_users = users[reported]
-    groups, group = _number_groups(bucket.select(["is_reported", *labels]).take(reported))
-    sums, squares = np.empty((2, len(groups), len(settings)))
-    for slot, (movie_lam, user_lam) in enumerate(settings):
-        if slot == 0 or movie_lam != settings[slot - 1][0]:
-            after_movie = centred - deviation / (n_i + movie_lam)
-            totals = np.bincount(users, weight * after_movie, n_users)
-        effects = totals / (np.maximum(support, 1.0) + user_lam)
-        effects[hot_users] = given_effects[:, slot]
-        residual = after_movie[reported] - effects[reported_users]
-        sums[:, slot], squares[:, slot] = np.bincount(group, residual), np.bincount(group, residual * residual)
-    figures = [np.bincount(group), as_lists(sums), as_lists(squares)]
-    return pa.table([*groups.select(labels).columns, *figures], names=[*labels, "n", "sums", "squares"])
-
-
-def _hot_user_effects(rows: DataFrame, hot_users: HotKeys, settings: Sequence[IdPenalties]) -> DataFrame:
-    """One row per hot user, fit and salt, which carries ``given_effects`` and is otherwise inert."""
+    centred, deviation, n_i, is_test, copies = map(column, ("centred", "deviation", "n_i", "is_test", "copies"))
+    hot_users, given_effects = _given_effects(bucket, users, len(by_rating) + len(by_genre))
+
+    def summed(
+        settings: Sequence[IdPenalties], given: np.ndarray, n_rows: np.ndarray, wanted: np.ndarray, kind: pa.Array
+    ) -> pa.Table:
+        weight = n_rows * copies * ~is_test
+        support = np.bincount(users, weight, n_users)
+        support[hot_users] = 1.0
+        reported = np.flatnonzero(wanted & (copies > 0) & (support[users] > 0))
+        reported_users, counts = users[reported], copies[reported]
+        groups, group = _number_groups(pa.table({"kind": kind, "is_test": is_test}).take(reported))
+        sums, squares = np.empty((2, len(groups), len(settings)))
+        for slot, (movie_lam, user_lam) in enumerate(settings):
+            if slot == 0 or movie_lam != settings[slot - 1][0]:
+                after_movie = centred - deviation / (n_i + movie_lam / n_rows)
+                totals = np.bincount(users, weight * after_movie, n_users)
+            effects = totals / (np.maximum(support, 1.0) + user_lam)
+            effects[hot_users] = given[:, slot]
+            residual = after_movie[reported] - effects[reported_users]
+            counted = counts * residual
+            sums[:, slot], squares[:, slot] = np.bincount(group, counted), np.bincount(group, counted * residual)
+        squares += np.bincount(group, column("spread", 0.0)[reported])[:, None]
+        figures = [np.bincount(group, counts).astype(np.int64), as_lists(sums), as_lists(squares)]
+        return pa.table([*groups.columns, *figures], names=[*groups.column_names, "n", "sums", "squares"])
+
+    tables = []
+    if by_rating:
+        tables.append(summed(by_rating, given_effects, np.ones(1), is_test, pa.nulls(len(bucket), pa.int64())))
+    if by_genre:
+        given = given_effects[:, len(by_rating) :]
+        tables.append(summed(by_genre, given, column("n_genres"), np.ones(1, bool), bucket["kind"]))
+    return pa.concat_tables(tables)
+
+
+def _hot_user_rows(
+    rows: DataFrame, hot_users: HotKeys, by_rating: Sequence[IdPenalties], by_genre: Sequence[IdPenalties]
+) -> DataFrame:
+    """The hot users' ratings of each movie as their number of ``copies``, their mean and their ``spread`` about it.
+
+    One more row per hot user, fit and salt stands for no rating and carries the ``given_effects``.
+    """
+    figures = "double(count(*)) AS copies", "avg(centred) AS centred", "count(*) * var_pop(centred) AS spread"
+    pairs = checkpoint(hot_users.among(rows).groupBy(rows.drop("centred").columns).agg(*map(F.expr, figures)))
     effects = sql_array(
-        f"sum(weight * (centred - deviation / (n_i + {sql_number(movie_lam)})))"
-        f" / (sum(weight) + {sql_number(user_lam)})"
+        f"sum(copies * {n_rows} * (centred - deviation / (n_i + {sql_number(movie_lam)} / {n_rows})))"
+        f" / (sum(copies * {n_rows}) + {sql_number(user_lam)})"
+        for n_rows, settings in (("1", by_rating), ("n_genres", by_genre))
         for movie_lam, user_lam in settings
     )
-    fitted = hot_users.among(rows).where("weight > 0").groupBy("fit", "user_id").agg(effects.alias("given_effects"))
-    inert = ["0D AS weight", "0D AS centred", "0D AS deviation", "1D AS n_i", "false AS is_reported"]
-    return hot_users.with_every_salt(fitted).selectExpr("*", *inert)
+    fitted = pairs.where("NOT is_test").groupBy("fit", "user_id").agg(effects.alias("given_effects"))
+    inert = {"copies": 0.0, "spread": 0.0, "centred": 0.0, "deviation": 0.0, "n_i": 1.0, "is_test": True}
+    inert |= {"n_genres": 1, "kind": 0} if by_genre else {}
+    carriers = hot_users.with_every_salt(fitted).withColumns({name: F.lit(value) for name, value in inert.items()})
+    return hot_users.with_one_salt(pairs, "movie_id").unionByName(carriers, allowMissingColumns=True)
 
 
 def sum_residuals(
     rows: DataFrame,
     n_rows: int,
     hot_users: HotKeys,
-    settings: Sequence[IdPenalties],
-    labels: Sequence[str] = (),
+    by_rating: Sequence[IdPenalties],
+    by_genre: Sequence[IdPenalties] = (),
     n_fits: int = 1,
 ) -> DataFrame:
-    """Partial sums of residuals per combination of ``labels``: ``n`` and, by setting, ``sums`` and ``squares``.
+    """Partial sums of residuals: ``kind, is_test, n`` and, by setting, ``sums`` and ``squares``.
+
+    ``rows`` holds about ``n_rows`` ratings for each independent ``fit``, numbered from 0. A rating has
+    ``user_id, movie_id, is_test``, its ``centred`` value, and the number ``n_i`` and total ``deviation``
+    of its movie's train ratings. Only ratings whose user has an effect are summed.
 
-    ``rows`` holds about ``n_rows`` ratings for each independent ``fit``, numbered from 0. A rating
-    has a ``user_id``, its ``centred`` value, its movie's ``deviation`` and support ``n_i``, and its
-    ``weight`` in the user's effect: 1 or more for train, 0 for test. The sums cover the ratings that
-    are ``is_reported`` and whose user has an effect.
+    At the settings ``by_rating`` a rating counts once, and the test ratings are summed under a null kind.
+    At those ``by_genre`` it counts ``n_genres`` times in the fit, and all are summed by their movie's ``kind``.
     """
-    salted = hot_users.with_one_salt(rows)
+    salted = hot_users.apart_from(rows).withColumn("_salt", F.lit(0))
     if hot_users.count():
+        single = salted.withColumns({"copies": F.lit(1.0), "spread": F.lit(0.0)})
+        salted = single.unionByName(_hot_user_rows(rows, hot_users, by_rating, by_genre), allowMissingColumns=True)
         # Empty rather than null, which Spark converts to Arrow many times more slowly.
-        salted = salted.withColumn("given_effects", F.array().cast("array<double>"))
-        salted = salted.unionByName(_hot_user_effects(rows, hot_users, settings), allowMissingColumns=True)
+        salted = salted.withColumn("given_effects", F.coalesce("given_effects", F.array()))
     n_buckets = even_group_count(rows.sparkSession, n_rows / BUCKET_ROWS)
-    number = F.col("fit") * n_buckets + hash_bucket(n_buckets, "user_id", "_salt")
-    buckets = numbered_groups(salted.withColumn("bucket", number).drop("fit", "_salt"), "bucket", n_fits * n_buckets)
-    label_types = [f"{name} {dict(rows.dtypes)[name]}" for name in labels]
-    schema = ", ".join([*label_types, "n bigint, sums array<double>, squares array<double>"])
-    return buckets.applyInArrow(lambda bucket: _sum_bucket(bucket, labels, settings), schema)
+    numbered = salted.withColumn("bucket", F.col("fit") * n_buckets + hash_bucket(n_buckets, "user_id", "_salt"))
+    buckets = numbered_groups(numbered.drop("fit", "movie_id", "_salt"), "bucket", n_fits * n_buckets)
+    return buckets.applyInArrow(lambda bucket: _sum_bucket(bucket, by_rating, by_genre), SUM_SCHEMA)

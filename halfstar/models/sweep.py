@@ -7,6 +7,7 @@ user effects are fitted for all penalties in one shuffle, and year and genre eff
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -20,15 +21,8 @@ from halfstar.functions.numeric import (
     squared_error_around,
 )
 from halfstar.functions.text import genre_pieces
-from halfstar.models.four_effects import (
-    DEFAULT_PENALTIES,
-    Penalties,
-    fit_on_cells,
-    rated_movies,
-    with_cell_effects,
-    year_genre_cells,
-)
-from halfstar.models.residuals import IdPenalties, sum_residuals
+from halfstar.models.four_effects import DEFAULT_PENALTIES, Penalties, fit_on_cells, with_cell_effects, year_genre_cells
+from halfstar.models.residuals import IdPenalties, hot_users_of, sum_residuals
 from halfstar.operators.lookup import HotKeys, attach
 from halfstar.operators.measured import Measured, measure
 from halfstar.session import side_by_side
@@ -42,7 +36,14 @@ FOUR_EFFECT_GRID = tuple(float(penalty) for penalty in range(21))
 LEFT_OUT = math.inf
 # A search stops when no change would lower the RMSE by more than this.
 SMALLEST_GAIN = 5e-6
-SUM_LABELS = ["release_year", "genres", "is_test"]
+
+
+class CurvePoint(NamedTuple):
+    """The test error at one penalty."""
+
+    lam: float
+    n_scored: int
+    rmse: float | None
 
 
 def shared_settings(grid: Sequence[float] = MOVIE_USER_GRID) -> list[IdPenalties]:
@@ -87,7 +88,7 @@ def fold_errors(ratings: DataFrame, n_folds: int, settings: Sequence[IdPenalties
     Each ``fold`` from 0 to ``n_folds - 1`` is scored by a fit on all other ratings, as far as that
     fit knows its users and movies.
     """
-    spark, hot_users = ratings.sparkSession, HotKeys(ratings, "user_id")
+    spark, hot_users = ratings.sparkSession, hot_users_of(ratings)
     movies, _ = side_by_side(spark, lambda: _movies_without_each_fold(ratings, n_folds), hot_users.count)
     rows = (
         attach(ratings, movies, HotKeys(movies.rows, "movie_id", counted_by="n_ratings"))
@@ -97,11 +98,11 @@ def fold_errors(ratings: DataFrame, n_folds: int, settings: Sequence[IdPenalties
         .selectExpr(
             "fit",
             "user_id",
+            "movie_id",
             "rating - mu AS centred",
             "totals[fit] - counts[fit] * mu AS deviation",
             "double(counts[fit]) AS n_i",
-            "double(fold != fit) AS weight",
-            "fold = fit AS is_reported",
+            "fold = fit AS is_test",
         )
     )
     sums = sum_residuals(rows, movies.totals["n_ratings"], hot_users, settings, n_fits=n_folds)
@@ -149,11 +150,21 @@ class ResidualSums:
     """What movie and user effects leave of the train and test ratings, per release year and list of genres.
 
     The arrays have one entry for each of ``id_penalties``. Year and genre penalties can be tried on
-    this table alone, without reading a rating again.
+    this table alone, without reading a rating again. The row without a ``kind`` belongs to the
+    ``two_effect_settings``, which shared the pass.
     """
 
     rows: DataFrame
     id_penalties: Sequence[IdPenalties]
+    two_effect_settings: Sequence[IdPenalties]
+
+    def two_effect_curve(self) -> list[CurvePoint]:
+        """The two-effect model's error at each of its settings, named by the movie penalty."""
+        n, squares = self.rows.where("kind IS NULL").select("n", "squares").first() or (0, None)
+        return [
+            CurvePoint(lam, n, math.sqrt(squares[slot] / n) if n else None)
+            for slot, (lam, _) in enumerate(self.two_effect_settings)
+        ]
 
     def errors(self, settings: Sequence[Penalties]) -> DataFrame:
         """One row per ``setting``, with its four penalties and its error at two grains.
@@ -164,7 +175,7 @@ class ResidualSums:
         lams = Penalties(*(_at("setting", map(float, penalties)) for penalties in zip(*settings, strict=True)))
         slot = _at("setting", (self.id_penalties.index(setting[:2]) for setting in settings))
         kind = ["setting", "release_year", "genres"]
-        rows = _per_setting(self.rows, settings).select(
+        rows = _per_setting(self.rows.where("kind IS NOT NULL"), settings).select(
             *kind, "is_test", "n", F.col("sums")[slot].alias("residual"), F.col("squares")[slot].alias("squares")
         )
 
@@ -195,28 +206,41 @@ class FourEffectSweep:
 
     def __init__(self, train: DataFrame, test: DataFrame, catalogue: DataFrame):
         ratings = _stacked(train, test)
-        self._hot_users = HotKeys(ratings, "user_id")
-        (movies, mu), self._n_ratings, _ = side_by_side(
-            train.sparkSession, lambda: rated_movies(train, catalogue), ratings.count, self._hot_users.count
-        )
-        self._rows = attach(ratings, movies, "movie_id").selectExpr(
+        totals = "count(*) AS n_ratings", "count_if(NOT is_test) AS n_i", "sum(if(is_test, 0, rating)) AS total"
+        by_movie = ratings.groupBy("movie_id").agg(*map(F.expr, totals))
+        described = by_movie.join(catalogue.select("movie_id", "release_year", "genres"), "movie_id", "left")
+        overall = {"mu": F.expr("try_divide(sum(total), sum(n_i))"), "n": F.expr("coalesce(sum(n_ratings), 0)")}
+        self._hot_users = hot_users_of(ratings)
+        movies, _ = side_by_side(train.sparkSession, lambda: measure(described, **overall), self._hot_users.count)
+        mu, self._n_ratings = sql_number(movies.totals["mu"]), movies.totals["n"]
+
+        # A number travels with each rating in place of its movie's year and genres.
+        kind = F.xxhash64(F.isnull("genres"), "release_year", "genres")
+        self._kinds = movies.rows.select(kind.alias("kind"), "release_year", "genres").distinct()
+        narrow = movies.select("movie_id", "n_i", "total", kind=kind, n_genres=F.size(genre_pieces()))
+        rated = attach(ratings, narrow, HotKeys(movies.rows, "movie_id", counted_by="n_ratings")).where("n_i > 0")
+        self._rows = rated.selectExpr(
             "0 AS fit",
             "user_id",
-            f"rating - {sql_number(mu)} AS centred",
-            "deviation",
+            "movie_id",
+            f"rating - {mu} AS centred",
+            f"total - n_i * {mu} AS deviation",
             "double(n_i) AS n_i",
-            "if(is_test, 0D, weight) AS weight",
-            "true AS is_reported",
-            *SUM_LABELS,
+            "is_test",
+            "n_genres",
+            "kind",
         )
 
-    def residual_sums(self, id_penalties: Sequence[IdPenalties]) -> ResidualSums:
-        """Fit movie and user effects at each pair of penalties, in one pass over the ratings."""
-        partial_sums = sum_residuals(self._rows, self._n_ratings, self._hot_users, id_penalties, SUM_LABELS)
-        slots = range(len(id_penalties))
-        totals = (sql_array(f"sum({name}[{slot}])" for slot in slots).alias(name) for name in ("sums", "squares"))
-        summed = partial_sums.groupBy(SUM_LABELS).agg(F.sum("n").alias("n"), *totals)
-        return ResidualSums(checkpoint(summed), list(id_penalties))
+    def residual_sums(
+        self, id_penalties: Sequence[IdPenalties], two_effect_settings: Sequence[IdPenalties] = ()
+    ) -> ResidualSums:
+        """Fit movie and user effects at each pair of penalties, and the two-effect model too, in one shuffle."""
+        partial_sums = sum_residuals(self._rows, self._n_ratings, self._hot_users, two_effect_settings, id_penalties)
+        widths = {"sums": len(id_penalties), "squares": max(len(id_penalties), len(two_effect_settings))}
+        totals = (sql_array(f"sum(get({name}, {at}))" for at in range(n)).alias(name) for name, n in widths.items())
+        summed = partial_sums.groupBy("kind", "is_test").agg(F.sum("n").alias("n"), *totals)
+        named = checkpoint(summed.join(self._kinds, "kind", "left"))
+        return ResidualSums(named, list(id_penalties), two_effect_settings)
 
     def errors(self, settings: Sequence[Penalties]) -> DataFrame:
         """See ``ResidualSums.errors``."""

@@ -36,18 +36,18 @@ class HotKeys:
     """The keys that hold an outsized share of some facts. They are counted only if a shuffle needs them.
 
     ``rows`` are the facts, or anything cheaper to read that has their keys as often, or a table
-    whose column ``counted_by`` says how often.
+    whose column ``counted_by`` says how often. A key with more than ``piece_rows`` rows counts as hot.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str, counted_by: str | None = None):
-        self.keys, self._rows, self._counted_by = keys, rows, counted_by
+    def __init__(self, rows: DataFrame, *keys: str, counted_by: str | None = None, piece_rows: int = PIECE_ROWS):
+        self.keys, self._rows, self._counted_by, self._piece_rows = keys, rows, counted_by, piece_rows
 
     @cached_property
     def _salt_counts(self) -> Measured:
         count = self._counted_by or "count"
         counts = self._rows if self._counted_by else self._rows.groupBy(*self.keys).count()
         n_pieces = PIECES_PER_PARTITION * shuffle_partitions(counts.sparkSession)
-        piece = f"greatest(least(sum({count}) / {n_pieces}, {PIECE_ROWS}), sum({count}) / {MAX_PIECES})"
+        piece = f"greatest(least(sum({count}) / {n_pieces}, {self._piece_rows}), sum({count}) / {MAX_PIECES})"
         salts = F.ceil(F.col(count) / counts.selectExpr(piece).scalar()).cast("int")
         return measure(counts.select(*self.keys, salts.alias("_salts")).where("_salts > 1"))
 
@@ -64,12 +64,18 @@ class HotKeys:
         """The facts that have a hot key."""
         return self._with_salt_count(facts).where("_salts > 1").drop("_salts")
 
-    def with_one_salt(self, facts: DataFrame) -> DataFrame:
-        """Add a ``_salt`` that scatters the rows of a hot key and is 0 for any other."""
-        # Whole numbers and the partition id are the same when a lost task runs again. The partition
-        # id also separates rows that are copies of each other.
+    def apart_from(self, facts: DataFrame) -> DataFrame:
+        """The facts that have no hot key."""
+        return self._with_salt_count(facts).where("_salts = 1").drop("_salts")
+
+    def with_one_salt(self, facts: DataFrame, *spread_by: str) -> DataFrame:
+        """Add a ``_salt`` that scatters the rows of a hot key and is 0 for any other.
+
+        ``spread_by`` are columns that tell the rows of a key apart. Without them, all whole numbers and the
+        partition id serve: they are the same when a lost task runs again, and keep a piece within one input split.
+        """
         steady = [column.name for column in facts.schema if isinstance(column.dataType, IntegralType)]
-        salt = hash_bucket(F.col("_salts"), F.spark_partition_id(), *steady)
+        salt = hash_bucket(F.col("_salts"), *(spread_by or [F.spark_partition_id(), *steady]))
         return self._with_salt_count(facts).select(*facts.columns, salt.alias("_salt"))
 
     def with_every_salt(self, table: DataFrame) -> DataFrame:
