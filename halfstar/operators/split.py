@@ -1,7 +1,9 @@
 """Repeatable train and holdout splits."""
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,17 +59,7 @@ def _divide_ties(tied: DataFrame, limits: dict[int, OrderStatistic], seed: int)
     return placed.select(*tied.columns, (F.col("place") <= _of_stratum(last_places)).alias("is_candidate"))
 
 
-def stratified_candidates(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
-    """Add ``stratum``, the rating's quartile group, and flag exactly ``ceil(share * n)`` of its ``n`` rows.
-
-    ``is_candidate`` is true for the first rows by the seeded digest of user and movie, then rating,
-    then time. Nothing is sorted for this: the last chosen digest is found by counting, and rows
-    compare themselves with it.
-    """
-    if not 0 < share <= 1:
-        raise ValueError("share must be above 0 and at most 1")
-    added = {"stratum": _stratum(ratings), "draw": pair_number(seed, DRAW_DIGITS)}
-    drawn = spill(use_all_cores(ratings).withColumns(added))
+def _flag_first_draws(drawn: DataFrame, share: float, seed: int) -> DataFrame:
     draws = drawn.selectExpr("stratum AS series", "draw AS value")
     ranked = order_statistics(draws, lambda n: [math.ceil(n * Fraction(str(share)))])
     limits = {stratum: statistics[0] for stratum, (_, statistics) in ranked.items()}
@@ -81,6 +73,30 @@ def stratified_candidates(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed
     return flagged.drop("draw")
 
 
+def candidates_by_seed(ratings: DataFrame, seeds: Sequence[int], share: float = HOLDOUT_SHARE) -> dict[int, DataFrame]:
+    """``stratified_candidates`` under several seeds, which share the quartile cuts and one copy of the ratings.
+
+    The copy holds each seed's draw, so that the many scans of a split need not compute a digest again.
+    """
+    if not 0 < share <= 1:
+        raise ValueError("share must be above 0 and at most 1")
+    draws = {f"draw{number}": pair_number(seed, DRAW_DIGITS) for number, seed in enumerate(seeds)}
+    drawn = spill(use_all_cores(ratings).withColumns({"stratum": _stratum(ratings), **draws}))
+    views = (drawn.select(*ratings.columns, "stratum", F.col(name).alias("draw")) for name in draws)
+    steps = (partial(_flag_first_draws, view, share, seed) for view, seed in zip(views, seeds, strict=True))
+    return dict(zip(seeds, side_by_side(ratings.sparkSession, *steps), strict=True))
+
+
+def stratified_candidates(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+    """Add ``stratum``, the rating's quartile group, and flag exactly ``ceil(share * n)`` of its ``n`` rows.
+
+    ``is_candidate`` is true for the first rows by the seeded digest of user and movie, then rating,
+    then time. Nothing is sorted for this: the last chosen digest is found by counting, and rows
+    compare themselves with it.
+    """
+    return candidates_by_seed(ratings, [seed], share)[seed]
+
+
 def stable_candidates(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
     """Flag about ``share`` of the pairs as ``is_candidate``. Further data never changes a flag."""
     return ratings.withColumn("is_candidate", uniform_draw(seed, "user_id", "movie_id") < share)

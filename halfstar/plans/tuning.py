@@ -25,7 +25,7 @@ from halfstar.models.sweep import (
 )
 from halfstar.operators.partitioning import use_all_cores
 from halfstar.operators.quantiles import OrderStatistic, order_statistics, single_series
-from halfstar.operators.split import holdout_rows, split_ratings, stratified_candidates, train_rows
+from halfstar.operators.split import assign_subsets, candidates_by_seed, holdout_rows, stratified_candidates, train_rows
 from halfstar.session import side_by_side
 from halfstar.sources.scratch import literal_table, spill
 from halfstar.sources.tables import read_catalogue, read_ratings, read_validation
@@ -63,11 +63,8 @@ def sweep_all_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Year and genre keep the two-effect model's best penalty, and every genre row is scored on its own.
     """
-    fixed, sums = side_by_side(
-        spark,
-        lambda: best_point(_curve(spark, data_dir).collect()).lam,
-        lambda: _sweep(spark, data_dir).residual_sums(shared_settings(FOUR_EFFECT_GRID)),
-    )
+    sums = _sweep(spark, data_dir).residual_sums(shared_settings(FOUR_EFFECT_GRID), shared_settings())
+    fixed = best_point(sums.two_effect_curve()).lam
     curve = sums.errors(half_fixed_settings(fixed)).selectExpr(
         "movie_lam AS lam", "year_lam AS fixed_lam", "n_genre_rows AS n_scored", "genre_row_rmse AS rmse"
     )
@@ -119,13 +116,14 @@ def nested_penalty_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat split, fit and scoring under five seeds, to see how much the holdout error depends on the split."""
 
-    def trial(seed: int) -> tuple:
-        split = split_ratings(read_ratings(spark, data_dir), seed=seed)
+    def trial(seed: int, flagged: DataFrame) -> tuple:
+        split = assign_subsets(flagged.drop("stratum"))
         model = fit_movie_user(train_rows(split))
         mean_only, _, both_effects = sorted(model.scores(holdout_rows(split)).collect())
         return seed, model.n_ratings, both_effects.n_scored, mean_only.rmse, both_effects.rmse
 
-    trials = side_by_side(spark, *(partial(trial, seed) for seed in STABILITY_SEEDS))
+    candidates = candidates_by_seed(read_ratings(spark, data_dir), STABILITY_SEEDS)
+    trials = side_by_side(spark, *(partial(trial, *drawn) for drawn in candidates.items()))
     schema = "split_seed int, n_train bigint, n_holdout bigint, mean_only_rmse double, rmse double"
     return literal_table(spark, trials, schema)
 
