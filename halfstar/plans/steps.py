@@ -11,7 +11,7 @@ from halfstar.operators import profile
 from halfstar.operators.enrich import by_genre, with_catalogue
 from halfstar.operators.split import mark_cold
 from halfstar.plans.fitting import deployed_model
-from halfstar.sources.tables import read_catalogue, read_ratings, read_validation
+from halfstar.sources.tables import read_catalogue, read_ratings, read_unlabelled, read_validation
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hide_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the validation set its movie features and take its ratings away, as input for blind scoring."""
-    return with_catalogue(read_validation(spark, data_dir).drop("rating"), read_catalogue(spark, data_dir))
+    return with_catalogue(read_unlabelled(spark, data_dir), read_catalogue(spark, data_dir))
 
 
 def anti_join_removed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +61,5 @@ def attach_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each validation pair once, as the mean over its genres, both raw and as a half-star rating."""
-    pairs = read_validation(spark, data_dir).select("user_id", "movie_id").distinct()
+    pairs = read_unlabelled(spark, data_dir).select("user_id", "movie_id").distinct()
     return deployed_model(spark, data_dir).predict(pairs)

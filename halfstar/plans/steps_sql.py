@@ -1,7 +1,7 @@
 """DuckDB statements of the intermediate tables."""
 
 from halfstar.plans.archive_sql import TUNED_SCORES
-from halfstar.plans.common_sql import GENRE_ROWS, TYPED_LOG, statement
+from halfstar.plans.common_sql import DEPLOYED_MODEL, GENRE_ROWS, TYPED_LOG, predictions, statement
 from halfstar.plans.evaluation_sql import VALIDATION_ERRORS
 
 ENRICH_RATINGS = statement(
@@ -12,7 +12,9 @@ EXPLODE_GENRES = statement(
     TYPED_LOG, GENRE_ROWS, "SELECT user_id, movie_id, rating, rated_at, release_year, genre FROM genre_rows"
 )
 
-HIDE_LABEL = statement(TYPED_LOG, "SELECT user_id, movie_id, rated_at, title, genres, release_year FROM test")
+HIDE_LABEL = statement(
+    TYPED_LOG, "SELECT * EXCLUDE (rating) FROM validation_ratings LEFT JOIN catalogue USING (movie_id)"
+)
 
 ANTI_JOIN_REMOVED = statement(
     TYPED_LOG,
@@ -45,5 +47,8 @@ FROM test JOIN explained e USING (user_id, movie_id)""",
 )
 
 COLLAPSE_PREDICTIONS = statement(
-    VALIDATION_ERRORS, "SELECT DISTINCT user_id, movie_id, raw_prediction, predicted_rating FROM predicted"
+    TYPED_LOG,
+    DEPLOYED_MODEL,
+    predictions("validation_ratings"),
+    "SELECT DISTINCT user_id, movie_id, raw_prediction, predicted_rating FROM predicted",
 )

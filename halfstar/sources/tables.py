@@ -56,6 +56,11 @@ def read_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_finite_rating(read_input(spark, data_dir, "validation_ratings"))
 
 
+def read_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every validation row without its rating, which therefore has no say in what is predicted."""
+    return read_input(spark, data_dir, "validation_ratings").drop("rating")
+
+
 def read_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per movie: ``movie_id, title, genres, release_year``."""
     return read_input(spark, data_dir, "movies").withColumn("release_year", release_year("title"))
