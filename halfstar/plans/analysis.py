@@ -6,6 +6,7 @@ The split is kept narrow, as ``user_id, movie_id, rating, rated_at, subset``. Ti
 added only to the tables that show them.
 """
 
+import hashlib
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -21,13 +22,13 @@ from halfstar.operators.split import holdout_rows, split_ratings, train_rows
 from halfstar.operators.trend import smooth_with_band
 from halfstar.session import side_by_side
 from halfstar.sources.archive import (
-    TextFiles,
+    LineSource,
     parse_movie_lines,
     parse_rating_lines,
     rejected_movie_lines,
     rejected_rating_lines,
 )
-from halfstar.sources.files import exists, leave_marker, numbered_entries, total_bytes
+from halfstar.sources.files import exists, leave_marker, numbered_entries
 from halfstar.sources.scratch import checkpoint
 from halfstar.sources.store import current_folder, read_table, write_table, write_tables
 from halfstar.sources.tables import RATING_SCHEMA
@@ -151,15 +152,22 @@ def _control_row(name: str, table: DataFrame, summed: Column | str) -> DataFrame
     return table.agg(F.lit(name).alias("output_name"), F.count("*").alias("n_rows"), total.alias("control_total"))
 
 
-def _claim_folder(spark: SparkSession, output_dir: str, *inputs: TextFiles) -> None:
-    """Note the size of a run's input, and refuse to carry on from steps that were run on other input."""
-    size = sum(total_bytes(spark, files.path) for files in inputs)
-    if numbered_entries(spark, output_dir, "_input_bytes_") not in ([], [size]):
+def _claim_folder(spark: SparkSession, output_dir: str, *inputs: LineSource) -> None:
+    """Note what a run's inputs hold, and refuse to carry on from steps that were run on other input.
+
+    An input is known by the number of its lines and the sum of their hashes, so their order does not matter.
+    """
+    figures = ["count(*)", "sum(cast(xxhash64(raw_line) AS decimal(28)))"]
+    summaries = (source.lines(spark).selectExpr(str(number), *figures) for number, source in enumerate(inputs))
+    contents = repr(sorted(map(tuple, reduce(DataFrame.union, summaries).collect())))
+    fingerprint = int.from_bytes(hashlib.sha256(contents.encode()).digest()[:16])
+    claims = numbered_entries(spark, output_dir, "_input_")
+    if claims != [fingerprint] and (claims or exists(spark, f"{output_dir}/_finished")):
         raise ValueError(f"{output_dir} holds the analysis of other input; choose a new folder")
-    leave_marker(spark, f"{output_dir}/_input_bytes_{size}")
+    leave_marker(spark, f"{output_dir}/_input_{fingerprint}")
 
 
-def run_analysis(spark: SparkSession, rating_files: TextFiles, movie_files: TextFiles, output_dir: str) -> DataFrame:
+def run_analysis(spark: SparkSession, rating_files: LineSource, movie_files: LineSource, output_dir: str) -> DataFrame:
     """Run every step that is not yet complete in ``output_dir``; a folder stands for one run.
 
     Returns ``output_name, n_rows, control_total`` for the eight main tables as they are stored.
@@ -177,10 +185,13 @@ def run_analysis(spark: SparkSession, rating_files: TextFiles, movie_files: Text
         controls[name] = _control_row(name, table, summed)
         return table
 
+    def ingest(name: str, summed: str, store: Callable[..., DataFrame], source: LineSource) -> DataFrame:
+        return step(name, summed, lambda folder: store(source.read(spark), folder))
+
     ratings, catalogue = side_by_side(
         spark,
-        partial(step, "ingest_rating_log", "rating", store_rating_log, rating_files.read(spark)),
-        partial(step, "ingest_movie_catalogue", "release_year", store_catalogue, movie_files.read(spark)),
+        partial(ingest, "ingest_rating_log", "rating", store_rating_log, rating_files),
+        partial(ingest, "ingest_movie_catalogue", "release_year", store_catalogue, movie_files),
     )
     held_out = F.when(F.col("subset") == "holdout", F.col("rating"))
     split = step("prepare_train_holdout", held_out, store_split, ratings, catalogue)

@@ -14,7 +14,7 @@ from halfstar.operators.enrich import with_catalogue
 from halfstar.operators.split import holdout_rows, split_ratings, train_rows
 from halfstar.plans import analysis
 from halfstar.session import side_by_side
-from halfstar.sources.archive import rejected_movie_lines, rejected_rating_lines, repeated_movie_lines, unpack_lines
+from halfstar.sources.archive import LineTable, rejected_movie_lines, rejected_rating_lines, repeated_movie_lines
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.store import write_table
 from halfstar.sources.tables import read_input
@@ -22,13 +22,13 @@ from halfstar.sources.tables import read_input
 
 def ingest_rating_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the rating file into a typed table and quarantine its unreadable lines."""
-    lines = unpack_lines(spark, data_dir, "rating_lines").read(spark)
+    lines = LineTable(data_dir, "rating_lines").read(spark)
     return analysis.store_rating_log(lines, output_folder(spark, output_dir))
 
 
 def ingest_movie_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the catalogue file into one row per movie, with its release year."""
-    lines = unpack_lines(spark, data_dir, "movie_lines").read(spark)
+    lines = LineTable(data_dir, "movie_lines").read(spark)
     return analysis.store_catalogue(lines, output_folder(spark, output_dir))
 
 
@@ -90,9 +90,8 @@ def final_predictions(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole analysis, or finish a stopped run, and return a control total for each stored table."""
-    names = ("rating_lines", "movie_lines")
-    files = side_by_side(spark, *(partial(unpack_lines, spark, data_dir, name) for name in names))
-    return analysis.run_analysis(spark, *files, output_folder(spark, output_dir))
+    members = (LineTable(data_dir, name) for name in ("rating_lines", "movie_lines"))
+    return analysis.run_analysis(spark, *members, output_folder(spark, output_dir))
 
 
 def rejected_line_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,27 @@ class TextFiles:
         """One row per line, in the column ``raw_line``."""
         return spark.read.schema("raw_line string").text(self.path, lineSep=self.line_end)
 
+    lines = read
+
+
+@dataclass(frozen=True)
+class LineTable:
+    """A member of the archive that is kept as a table of lines."""
+
+    data_dir: str
+    name: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Restore the text files and read them."""
+        return unpack_lines(spark, self.data_dir, self.name).read(spark)
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """The same lines, without writing any file."""
+        return read_input(spark, self.data_dir, self.name).select("raw_line")
+
+
+LineSource = TextFiles | LineTable
+
 
 def unpack_lines(spark: SparkSession, data_dir: str, name: str) -> TextFiles:
     """Restore the text files of an archive member that is kept as a table of lines."""

@@ -22,21 +22,13 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, a folder or everything that a glob matches."""
-    file_system, hadoop_path = _locate(spark, path)
-    if not (matches := file_system.globStatus(hadoop_path)):
-        raise FileNotFoundError(path)
-    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
-
-
 def numbered_entries(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """The numbers of the files or folders ``<path>/<prefix><number>``, ascending."""
     file_system, hadoop_path = _locate(spark, path)
     if not file_system.exists(hadoop_path):
         return []
     names = [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
-    return sorted(int(name[len(prefix) :]) for name in names if re.fullmatch(rf"{prefix}\d+", name))
+    return sorted(int(name[len(prefix) :]) for name in names if re.fullmatch(rf"{prefix}-?\d+", name))
 
 
 def leave_marker(spark: SparkSession, path: str) -> None:
