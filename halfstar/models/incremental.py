@@ -8,19 +8,23 @@ So a user needs only the sums of ``excess = rating - level`` and of ``pull`` ove
 do not depend on ``mu``, and a batch changes them only through the movies that it touches.
 """
 
+from collections.abc import Container
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.hashing import hash_bucket
 from halfstar.functions.numeric import double
 from halfstar.models.movie_user import DEFAULT_PENALTY, movie_totals, shrunk_deviation, stack_effects
-from halfstar.operators.lookup import attach
+from halfstar.operators.lookup import HotKeys, attach
 from halfstar.operators.measured import measure, measure_in_place
 from halfstar.operators.profile import pair_totals, sum_by
+from halfstar.session import side_by_side
 from halfstar.sources.files import numbered_entries
-from halfstar.sources.scratch import literal_table
-from halfstar.sources.store import current_folder, read_table, write_table, write_tables
+from halfstar.sources.scratch import checkpoint, literal_table
+from halfstar.sources.store import current_folder, part_folders, read_folders, read_table, write_parts, write_table
 from halfstar.sources.tables import with_finite_rating
 
 STATE_SCHEMAS = {
@@ -29,19 +33,25 @@ STATE_SCHEMAS = {
     "movies": "movie_id bigint, n_ratings bigint, total double",
     "users": "user_id bigint, n_ratings bigint, excess double, pull double",
 }
+HISTORY_ORDER = {"events": ["event_id"], "pairs": ["movie_id", "user_id"]}
+# Up to this many touched movies are named in the filter of the scan.
+MAX_LISTED_MOVIES = 500
 
 
 @dataclass(frozen=True)
 class IncrementalModel:
-    """The state under ``path``, one folder per step. Use the same ``penalty`` for its whole life.
+    """The state under ``path``, one folder per step. Keep ``penalty`` and ``n_parts`` for its whole life.
 
     A step stores the ``events`` and ``pairs`` that it added, then the new ``movies`` and ``users``.
-    It counts only once ``users`` is complete.
+    It counts only once ``users`` is complete. Events and pairs lie in ``n_parts`` parts by a hash of
+    event or movie, sorted within. A batch opens only the parts that it touches, and the files'
+    statistics let it skip older events and, for a small batch, other movies.
     """
 
     spark: SparkSession
     path: str
     penalty: float = DEFAULT_PENALTY
+    n_parts: int = 32
 
     def _table(self, step: int, name: str) -> str:
         return f"{self.path}/step{step}/{name}"
@@ -58,9 +68,14 @@ class IncrementalModel:
     def _read(self, step: int, name: str) -> DataFrame:
         return read_table(self.spark, self._table(step, name), STATE_SCHEMAS[name])
 
-    def _history(self, name: str) -> DataFrame:
-        folders = (current_folder(self.spark, self._table(step, name)) for step in self._steps())
-        return self.spark.read.schema(STATE_SCHEMAS[name]).parquet(*folders)
+    def _part(self, name: str) -> Column:
+        return hash_bucket(self.n_parts, HISTORY_ORDER[name][0])
+
+    def _history(self, name: str, parts: Container[int]) -> DataFrame:
+        """What all steps have added to the given parts of ``events`` or ``pairs``."""
+        versions = (current_folder(self.spark, self._table(step, name)) for step in self._steps())
+        folders = [folder for version in versions for folder in part_folders(self.spark, version, parts)]
+        return read_folders(self.spark, folders, STATE_SCHEMAS[name])
 
     def _level_and_pull(self, n_ratings: str = "n_ratings", total: str = "total") -> tuple[Column, Column]:
         divisor = F.expr(n_ratings) + self.penalty
@@ -68,8 +83,12 @@ class IncrementalModel:
 
     def _store(self, step: int, events: DataFrame, ratings: DataFrame, movies: DataFrame, users: DataFrame) -> None:
         """Store a step, given the new ``movies`` totals and the ``users`` sums without its own ratings."""
-        tables = {"events": lambda: events, "pairs": lambda: pair_totals(ratings), "movies": lambda: movies}
-        _, pairs, movies = write_tables(self.spark, f"{self.path}/step{step}", tables)
+        additions = {"events": events, "pairs": (pairs := checkpoint(pair_totals(ratings)))}
+        writes = (
+            partial(write_parts, rows, self._table(step, name), self._part(name), *HISTORY_ORDER[name])
+            for name, rows in additions.items()
+        )
+        movies, *_ = side_by_side(self.spark, partial(write_table, movies, self._table(step, "movies")), *writes)
         level, pull = self._level_and_pull()
         added = attach(pairs, measure_in_place(movies).select("movie_id", level=level, pull=pull), "movie_id")
         added = added.selectExpr("user_id", "n_ratings", "total - n_ratings * level", "n_ratings * pull")
@@ -81,7 +100,11 @@ class IncrementalModel:
         level, pull = self._level_and_pull("n_ratings + n_added", "total + added")
         touched = movies.join(additions.toDF("movie_id", "n_added", "added"), "movie_id")
         shifts = touched.select("movie_id", (level - old_level).alias("level"), (pull - old_pull).alias("pull"))
-        earlier = attach(self._history("pairs"), measure(shifts), "movie_id")
+        shifts = measure(shifts, parts=F.collect_set(self._part("pairs")))
+        pairs = self._history("pairs", set(shifts.totals["parts"]))
+        if shifts.n_rows <= MAX_LISTED_MOVIES:
+            pairs = pairs.where(F.col("movie_id").isin([row.movie_id for row in shifts.rows.collect()]))
+        earlier = attach(pairs, shifts, HotKeys(movies, "movie_id", counted_by="n_ratings"))
         return earlier.selectExpr("user_id", "0L", "-n_ratings * level", "n_ratings * pull")
 
     def start(self, ratings: DataFrame) -> None:
@@ -94,7 +117,10 @@ class IncrementalModel:
         """Take in a batch of feed events. An event that was counted before is ignored."""
         last = self._last_step()
         distinct = with_finite_rating(events).select("event_id", "user_id", "movie_id", "rating").distinct()
-        fresh = measure(distinct.join(self._history("events"), "event_id", "left_anti"))
+        batch = measure(distinct, parts=F.collect_set(self._part("events")), first=F.min("event_id"))
+        counted = self._history("events", set(batch.totals["parts"])).where(F.col("event_id") >= batch.totals["first"])
+        repeats = attach(counted, batch.select("event_id"), HotKeys(batch.rows, "event_id"), "left_semi")
+        fresh = measure(batch.rows.join(repeats, "event_id", "left_anti"))
         if fresh.n_rows:
             old_movies, additions = self._read(last, "movies"), movie_totals(fresh.rows)
             movies = sum_by(old_movies.union(additions), "movie_id")

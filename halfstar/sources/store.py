@@ -5,13 +5,14 @@ is the newest one that Spark has marked as complete. A job that stops halfway th
 earlier table whole, and a job can read the table that it replaces. Nothing is ever deleted.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from halfstar.session import side_by_side
 from halfstar.sources.files import exists, numbered_entries
+from halfstar.sources.scratch import literal_table
 
 
 def _version_folder(path: str, version: int) -> str:
@@ -24,13 +25,17 @@ def current_folder(spark: SparkSession, path: str) -> str | None:
     return next((folder for folder in newest_first if exists(spark, f"{folder}/_SUCCESS")), None)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` and return it as read back."""
-    spark = rows.sparkSession
-    folder = _version_folder(path, max(numbered_entries(spark, path, "v"), default=0) + 1)
+def _write_version(rows: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+    folder = _version_folder(path, max(numbered_entries(rows.sparkSession, path, "v"), default=0) + 1)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    return folder
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``path`` and return it as read back."""
+    folder = _write_version(rows, path, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -41,6 +46,23 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return (spark.read.schema(schema) if schema else spark.read).parquet(folder)
 
 
+def write_parts(rows: DataFrame, path: str, part: Column, *order: str) -> None:
+    """Replace a table, with a folder for each number that ``part`` gives and sorted files. A large part has several."""
+    ranged = rows.withColumn("part", part).repartitionByRange("part", *order).sortWithinPartitions("part", *order)
+    _write_version(ranged, path, ["part"])
+
+
+def part_folders(spark: SparkSession, folder: str, wanted: Container[int] | None = None) -> list[str]:
+    """The folders of the wanted parts, or of all, in one version of a table that ``write_parts`` wrote."""
+    numbers = numbered_entries(spark, folder, "part=")
+    return [f"{folder}/part={number}" for number in numbers if wanted is None or number in wanted]
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """The rows of any number of Parquet folders."""
+    return spark.read.schema(schema).parquet(*folders) if folders else literal_table(spark, [], schema)
+
+
 def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]) -> list[DataFrame]:
     """Build and write several tables side by side, each under its name, and return them as read back."""
 

@@ -52,25 +52,29 @@ def stream_request_outcomes(spark: SparkSession, data_dir: str, output_dir: str
 
     Either side may arrive first, and arbitrarily late. A stream-to-stream join would need a
     watermark to report unmatched requests, and would pair every request of a busy pair with every
-    event. Instead each batch is added to a stored timeline, and the stretch that it touches is
-    matched again.
+    event. Instead each batch is matched with the stretch of a stored timeline that it touches, and is
+    then added to it. The timeline is stored by day, and only the days that can hold a match are read.
     """
     folder = f"{output_folder(spark, output_dir)}/stream_request_outcomes"
     events = with_finite_rating(stream_input(spark, data_dir, "rating_feed"))
     moments = timeline(stream_input(spark, data_dir, "prediction_requests"), events)
-    history = UpsertTable(spark, f"{folder}/timeline", moments.schema.toDDL(), keep_all)
+    horizon, pair = OUTCOME_HORIZON // timedelta(microseconds=1), ["user_id", "movie_id"]
+    # Each day has a part for its requests, followed by one for its events.
+    is_event = F.isnull("request_id")
+    part = 2 * F.expr(f"(at - pmod(at, {horizon})) div {horizon}") + is_event.cast("int")
+    history = UpsertTable(spark, f"{folder}/days", moments.schema.toDDL(), keep_all, part=part, order=[*pair, "at"])
     schema = "request_id bigint, event_id bigint, rating double, rated_ts timestamp"
     outcomes = UpsertTable(spark, f"{folder}/table", schema, _earliest_per_request)
-    horizon, pair = OUTCOME_HORIZON // timedelta(microseconds=1), ["user_id", "movie_id"]
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        history.upsert(batch, batch_id)
         stretch = F.expr(f"min(at) - {horizon} AS since"), F.expr(f"max(at) + {horizon} AS until")
-        stretches = batch.groupBy(pair).agg(*stretch)
-        touched = measure(stretches, since=F.min("since"), until=F.max("until"))
-        recent = history.read().where(F.col("at").between(touched.totals["since"], touched.totals["until"]))
-        nearby = attach(recent, touched, pair, match_nulls=True).where("at BETWEEN since AND until")
-        outcomes.upsert(first_outcomes(nearby.select(batch.columns)), batch_id)
+        arrived = measure(batch, parts=F.collect_set(part))
+        touched = measure(arrived.rows.groupBy(pair).agg(*stretch))
+        # Requests need the events of their day and the next; events, the requests of their day and the one before.
+        needed = {number + (-step if number % 2 else step) for number in arrived.totals["parts"] for step in (1, 3)}
+        nearby = attach(history.read(needed), touched, pair).where("at BETWEEN since AND until")
+        outcomes.upsert(first_outcomes(nearby.select(batch.columns).union(arrived.rows)), batch_id)
+        history.upsert(arrived.rows, batch_id)
 
     catch_up(spark, folder, outcomes=moments.writeStream.foreachBatch(match))
     return outcomes.read()

@@ -1,15 +1,14 @@
 """Running a stream, and the keyed table that its batches are merged into."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from halfstar.operators.profile import sum_by
 from halfstar.sources.files import numbered_entries
-from halfstar.sources.scratch import literal_table
-from halfstar.sources.store import current_folder, write_table
+from halfstar.sources.store import current_folder, part_folders, read_folders, write_parts, write_table
 
 # An event may come again after any delay, so state is never dropped and must live on disk.
 STATE_SETTINGS = {
@@ -60,6 +59,9 @@ class UpsertTable:
     are grouped first. A batch is stored on its own and merged on reading. Now and then that result
     is stored as a snapshot, which reading then starts from. A batch that Spark replays after a stop
     replaces its earlier attempt, so nothing counts twice.
+
+    With ``part``, a whole number for each row, the table is stored in parts that can be read on their
+    own. ``order`` then names the columns by which a large part is spread over files.
     """
 
     spark: SparkSession
@@ -67,6 +69,14 @@ class UpsertTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame]
     min_snapshot_gap: int = MIN_SNAPSHOT_GAP
+    part: Column | None = None
+    order: Sequence[str] = ()
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        if self.part is None:
+            write_table(rows, f"{self.path}/{name}")
+        else:
+            write_parts(rows, f"{self.path}/{name}", self.part, *self.order)
 
     def _snapshot(self) -> tuple[int, list[str]]:
         """The batch that the newest complete snapshot ends with, and its folder; -1 and none without one."""
@@ -77,17 +87,17 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the table; the signature suits ``foreachBatch``."""
-        write_table(self.merge(rows), f"{self.path}/batch{batch_id}")
+        self._write(self.merge(rows), f"batch{batch_id}")
         covered, _ = self._snapshot()
         if batch_id - covered >= max(self.min_snapshot_gap, SNAPSHOT_GROWTH * covered):
-            write_table(self.read(), f"{self.path}/snapshot{batch_id}")
+            self._write(self.read(), f"snapshot{batch_id}")
 
-    def read(self) -> DataFrame:
-        """The table as of its last complete batch."""
+    def read(self, parts: Container[int] | None = None) -> DataFrame:
+        """The table, or only the given parts of it, as of its last complete batch."""
         covered, folders = self._snapshot()
         for batch_id in numbered_entries(self.spark, self.path, "batch"):
             if batch_id > covered and (folder := current_folder(self.spark, f"{self.path}/batch{batch_id}")):
                 folders.append(folder)
-        if not folders:
-            return literal_table(self.spark, [], self.schema)
-        return self.merge(self.spark.read.schema(self.schema).parquet(*folders))
+        if self.part is not None:
+            folders = [part for folder in folders for part in part_folders(self.spark, folder, parts)]
+        return self.merge(read_folders(self.spark, folders, self.schema))

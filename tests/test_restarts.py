@@ -90,12 +90,29 @@ def test_a_stopped_analysis_keeps_what_it_finished_and_completes_the_rest(spark,
     assert len(charts) == 8 and not any(read_table(spark, str(chart)).isEmpty() for chart in charts)
 
 
-def test_a_finished_analysis_of_line_tables_is_only_read_back(spark, tmp_path, awkward_dir):
-    first, second = (tuples(JOBS["full_analysis_run"](spark, awkward_dir, str(tmp_path))) for _ in range(2))
-    assert second == first
+def test_a_finished_analysis_of_line_tables_is_only_read_back(spark, tmp_path, monkeypatch, awkward_dir):
+    first = tuples(JOBS["full_analysis_run"](spark, awkward_dir, str(tmp_path)))
+    monkeypatch.setattr("halfstar.sources.archive.unpack_lines", stop)
+    assert tuples(JOBS["full_analysis_run"](spark, awkward_dir, str(tmp_path))) == first
     assert not list(tmp_path.rglob("v000002"))
 
 
+def test_a_restart_accepts_reordered_lines_but_no_changed_digit(spark, tmp_path, monkeypatch):
+    def run(name: str, *lines: str) -> None:
+        (tmp_path / name).write_text("\n".join(lines))
+        files = (TextFiles(f"{tmp_path}/{file}") for file in (name, "movies"))
+        analysis.run_analysis(spark, *files, f"{tmp_path}/run")
+
+    (tmp_path / "movies").write_text("1::Film (2000)::Drama")
+    monkeypatch.setattr(analysis, "split_ratings", stop)
+    with pytest.raises(InterruptedError):
+        run("first", "1::1::2::9", "1::1::2::9", "2::1::3::9")
+    with pytest.raises(InterruptedError):
+        run("reordered", "2::1::3::9", "1::1::2::9", "1::1::2::9")
+    with pytest.raises(ValueError, match="other input"):
+        run("corrected", "1::1::4::9", "1::1::4::9", "2::1::3::9")
+
+
 def test_merging_the_same_feed_again_changes_no_rating(spark, tmp_path, awkward_dir):
     first, second = (JOBS["merge_rating_feed"](spark, awkward_dir, str(tmp_path)) for _ in range(2))
     assert_same_rows(second.drop("outcome"), first.drop("outcome"))
@@ -112,3 +129,16 @@ def test_overlapping_repeated_and_stopped_batches_end_at_the_full_fit(spark, tmp
         model.apply(feed.where(condition))
     assert_same_rows(model.effect_table(), expected_rows("refresh_effects_incrementally", awkward_dir))
     assert sorted(step.name for step in tmp_path.iterdir()) == ["step0", "step1", "step2"]
+
+
+def test_a_small_batch_opens_only_the_parts_of_history_that_it_touches(spark, tmp_path, monkeypatch, awkward_dir):
+    model = incremental.IncrementalModel(spark, str(tmp_path), n_parts=8)
+    feed = read_input(spark, awkward_dir, "rating_feed")
+    model.start(read_ratings(spark, awkward_dir))
+    for remainder in range(3):
+        model.apply(feed.where(f"event_id < 300 AND event_id % 3 = {remainder}"))
+    opened, read = [], incremental.read_folders
+    monkeypatch.setattr(incremental, "read_folders", lambda *given: opened.append(given[1]) or read(*given))
+    model.apply(feed.where("event_id = 300"))
+    assert [len({folder.rpartition("/")[2] for folder in folders}) for folders in opened] == [1, 1]
+    assert_same_rows(model.effect_table(), expected_rows("refresh_effects_incrementally", awkward_dir))

@@ -1,6 +1,7 @@
 """Streams end at the same table whatever the batches, their order and the stops between them."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from halfstar.jobs import JOBS
 from halfstar.sources.scratch import literal_table
-from halfstar.streaming import feed
+from halfstar.streaming import feed, sinks
 from halfstar.streaming.sinks import STATE_SETTINGS, UpsertTable, summed_by
 from tests.made_up import NEW_YEAR, awkward_tables, write_rows, write_tables
 from tests.support import assert_same_rows, expected_rows, tuples
@@ -39,7 +40,14 @@ def test_deliveries_in_any_order_with_a_crash_between_them(spark, tmp_path, monk
     deliver(tmp_path / "data", 0)
     run()
     deliver(tmp_path / "data", 1)
-    if job != "stream_ingest_rating_lines":
+    if job == "stream_ingest_rating_lines":
+        # Both sinks have written the batch, but the stream stopped before it recorded that.
+        run()
+        records = list((tmp_path / "output").glob("*/progress/*/commits/*1*"))
+        assert len(records) >= 2
+        for record in records:
+            record.unlink()
+    else:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after writing"):
             patch.setattr(UpsertTable, "upsert", store_and_crash)
             run()
@@ -67,6 +75,23 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
     assert state.customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_small_batch_reads_only_the_days_that_can_match(spark, tmp_path, monkeypatch):
+    def run(delivery: int, asked: list[float], rated: list[float]):
+        requests = [(int(10 * day), 1, 1, NEW_YEAR + timedelta(day)) for day in asked]
+        events = [(int(10 * day), 1, 1, 4.0, NEW_YEAR + timedelta(day), NEW_YEAR) for day in rated]
+        for name, rows in (("prediction_requests", requests), ("rating_feed", events)):
+            write_rows(tmp_path / f"{name}.parquet" / f"{delivery}.parquet", name, rows)
+        return JOBS["stream_request_outcomes"](spark, str(tmp_path), str(tmp_path / "output"))
+
+    for delivery in range(2):
+        run(delivery, [day + 0.7 for day in range(delivery, 40, 2)], [day + 0.5 for day in range(delivery, 40, 6)])
+    opened, read = [], sinks.read_folders
+    monkeypatch.setattr(sinks, "read_folders", lambda *given: opened.extend(given[1]) or read(*given))
+    outcomes = run(2, [35.9], [-3000, 3.1])
+    assert len([folder for folder in opened if "/days/" in folder]) == 3
+    assert_same_rows(outcomes, expected_rows("stream_request_outcomes", str(tmp_path)))
+
+
 def test_a_missing_table_is_an_error_rather_than_a_quiet_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="rating_feed"):
         JOBS["stream_latest_ratings"](spark, str(tmp_path))
