@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from halfstar.functions.hashing import hash_bucket
 from halfstar.functions.numeric import sql_array
 from halfstar.operators.lookup import HotKeys, attach
-from halfstar.operators.measured import measure
+from halfstar.operators.measured import Measured, measure
 from halfstar.operators.partitioning import ordered_copy
+from halfstar.sources.scratch import checkpoint
 
 MIN_OVERLAP = 0.4
 MIN_AUDIENCE = 10
@@ -18,11 +19,14 @@ MIN_AUDIENCE = 10
 MISS_CHANCE = 0.005
 # A candidate is recounted unless its sketches agree this many standard deviations too rarely.
 SKETCH_MARGIN = 3.5
-# A crowded bucket is compared in tiles of about this many movies a side.
+# A bucket with more movies than this is crowded. It is split if it can be, and else compared in tiles of this side.
 TILE_SIDE = 256
+# A crowded bucket is split by each of this many further minima, so that a true pair most likely meets again.
+N_SPLITS = 8
 # The low bits of a user's hash are the same under every hash function, which tells whose a minimum is.
 OWNER_BITS = 15
 OWNER_MASK = 2**OWNER_BITS - 1
+MOVIE = ("movie_id", "size", "owners")
 
 
 def _sketches(audiences: DataFrame, n_hashes: int) -> DataFrame:
@@ -33,18 +37,43 @@ def _sketches(audiences: DataFrame, n_hashes: int) -> DataFrame:
     return sketches.withColumn("owners", F.expr(f"transform(minima, minimum -> smallint(minimum & {OWNER_MASK}))"))
 
 
+def _shared_buckets(members: DataFrame) -> tuple[Measured, HotKeys]:
+    """The ``count`` of each ``bucket`` with several members."""
+    counts = members.groupBy("bucket").count().where("count > 1")
+    shared = measure(counts, n_crowded=F.count_if(F.col("count") > TILE_SIDE))
+    return shared, HotKeys(shared.rows, "bucket", counted_by="count")
+
+
+def _split_crowds(crowd: DataFrame) -> DataFrame:
+    """Move the members of crowded buckets to buckets that stand for a third user as well.
+
+    Two users who rated everything crowd a bucket with movies that have nothing else in common. Movies that
+    crowd a finer bucket too are truly alike, and stay where they were rather than meet several times over.
+    """
+    thirds = crowd.withColumn("third", F.expr(f"explode(slice(concat(minima, minima), 2 * band + 3, {N_SPLITS}))"))
+    others = thirds.where(f"(third ^ first) & {OWNER_MASK} != 0 AND (third ^ second) & {OWNER_MASK} != 0")
+    finer = checkpoint(others.selectExpr(*MOVIE, "bucket AS coarse", "xxhash64(bucket, third) AS bucket"))
+    counted = attach(finer, *_shared_buckets(finer))
+    return counted.selectExpr(*MOVIE, f"if(count > {TILE_SIDE}, coarse, bucket) AS bucket").distinct()
+
+
 def _bucket_members(sketches: DataFrame, n_bands: int) -> DataFrame:
-    """``movie_id, size, owners, bucket, n_tiles`` for each band in which another movie has the same two minima."""
+    """``movie_id, size, owners, bucket, n_tiles`` for each band in which another movie has the same minima."""
     members = (
         sketches.selectExpr("*", f"explode(sequence(0, {n_bands - 1})) AS band")
         .selectExpr("*", "minima[2 * band] AS first", "minima[2 * band + 1] AS second")
         # A bucket must stand for two users, or one user who rated everything would unite all movies.
         .where(f"(first ^ second) & {OWNER_MASK} != 0")
-        .selectExpr("movie_id", "size", "owners", "xxhash64(first, second) AS bucket")
+        .withColumn("bucket", F.xxhash64("first", "second"))
     )
-    shared = measure(members.groupBy("bucket").count().where("count > 1"))
+    shared, hot = _shared_buckets(members)
+    if shared.totals["n_crowded"]:
+        counted, is_crowded = attach(members, shared, hot), F.col("count") > TILE_SIDE
+        staying = counted.where(~is_crowded).select(*MOVIE, "bucket")
+        members = checkpoint(staying.union(_split_crowds(counted.where(is_crowded))))
+        shared, hot = _shared_buckets(members)
     tiled = shared.select("bucket", n_tiles=F.ceil(F.col("count") / TILE_SIDE).cast("int"))
-    return attach(members, tiled, HotKeys(shared.rows, "bucket", counted_by="count"))
+    return attach(members.select(*MOVIE, "bucket"), tiled, hot)
 
 
 def _candidates(members: DataFrame, n_hashes: int, min_overlap: float) -> DataFrame:

@@ -93,6 +93,24 @@ def test_borderline_pairs_and_crowded_buckets_are_found(spark, monkeypatch):
     assert sum(pair[2:] == (6, 0.4) for pair in found) >= 285
 
 
+def test_two_users_who_rated_everything_crowd_no_bucket(spark, monkeypatch):
+    """Every movie has eight fans besides the two, and the first 400 share four of them with a twin."""
+    monkeypatch.setattr(audiences, "TILE_SIDE", 8)
+    n_compared, candidates = [], audiences._candidates
+
+    def counting(members, *settings):
+        n_compared.append(members.groupBy("bucket").count().selectExpr("sum(count * count)").first()[0])
+        return candidates(members, *settings)
+
+    monkeypatch.setattr(audiences, "_candidates", counting)
+    seats = spark.range(6000).selectExpr("id AS movie_id", "explode(sequence(0, 9)) AS seat")
+    owner = "CASE WHEN seat < 2 THEN -1 WHEN seat < 6 AND movie_id < 400 THEN movie_id div 2 * 2 ELSE movie_id END"
+    found = tuples(audiences.shared_audiences(seats.selectExpr(f"10 * {owner} + seat AS user_id", "movie_id")))
+    assert set(found) <= {(movie, movie + 1, 6, 6 / 14) for movie in range(0, 400, 2)} and len(found) >= 190
+    # Unsplit, the two users' 62 buckets alone would make some 280,000 comparisons.
+    assert n_compared[0] < 2 * 6000
+
+
 def test_the_bootstrap_agrees_with_the_delta_method(spark, data_dir):
     squares = duck(data_dir).sql(statement(VALIDATION_ERRORS, "SELECT error ^ 2 AS square FROM errors")).df().square
     interval = JOBS["bootstrap_rmse_interval"](spark, data_dir).first()
@@ -108,6 +126,24 @@ def test_the_bootstrap_agrees_with_the_delta_method(spark, data_dir):
     )
 
 
+def test_two_users_who_rated_everything_crowd_no_bucket(spark, monkeypatch):
+    """Every movie has eight fans besides the two, and the first 400 share four of them with a twin."""
+    monkeypatch.setattr(audiences, "TILE_SIDE", 8)
+    n_compared, candidates = [], audiences._candidates
+
+    def counting(members, *settings):
+        n_compared.append(members.groupBy("bucket").count().selectExpr("sum(count * count)").first()[0])
+        return candidates(members, *settings)
+
+    monkeypatch.setattr(audiences, "_candidates", counting)
+    seats = spark.range(6000).selectExpr("id AS movie_id", "explode(sequence(0, 9)) AS seat")
+    owner = "CASE WHEN seat < 2 THEN -1 WHEN seat < 6 AND movie_id < 400 THEN movie_id div 2 * 2 ELSE movie_id END"
+    found = tuples(audiences.shared_audiences(seats.selectExpr(f"10 * {owner} + seat AS user_id", "movie_id")))
+    assert set(found) <= {(movie, movie + 1, 6, 6 / 14) for movie in range(0, 400, 2)} and len(found) >= 190
+    # Unsplit, the two users' 62 buckets alone would make some 280,000 comparisons.
+    assert n_compared[0] < 2 * 6000
+
+
 def test_the_bootstrap_does_not_depend_on_partitioning(spark):
     errors = spark.range(20_000).selectExpr("id AS user_id", "id % 7 AS movie_id", "3D AS rating", "sin(id) AS error")
     assert_same_rows(bootstrap_rmse(errors), bootstrap_rmse(errors.repartition(3, "movie_id")), tolerance=1e-12)

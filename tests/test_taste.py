@@ -1,5 +1,7 @@
 """Neighbours, factors, the network and recommendations."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,12 +10,14 @@ from halfstar.jobs import JOBS
 from halfstar.models import factor_search, network
 from halfstar.models.factors import FactorModel, FactorSettings, fit_factors
 from halfstar.models.neighbourhood import fit_neighbourhood
+from halfstar.operators import similarity
 from halfstar.operators.measured import measure
 from halfstar.operators.similarity import nearest_movies
+from halfstar.session import side_by_side
 from halfstar.sources.scratch import literal_table
-from halfstar.sources.tables import read_ratings
-from tests.made_up import write_tables
-from tests.support import assert_same_rows, expected_rows, frame, tuples, without_broadcasts
+from halfstar.sources.tables import read_catalogue, read_ratings
+from tests.made_up import awkward_tables, write_tables
+from tests.support import assert_same_rows, expected_rows, frame, setting, tuples, without_broadcasts
 
 PAIR = ["user_id", "movie_id"]
 LEARNED_JOBS = ["latent_factor_predictions", "neural_rating_predictions", "blended_predictions"]
@@ -28,12 +32,15 @@ def additive_baseline(train: pd.DataFrame, pairs: pd.DataFrame) -> pd.Series:
 
 
 @pytest.mark.parametrize(("job", "gain"), list(zip(LEARNED_JOBS, [0.05, 0.005, 0.05], strict=True)))
-def test_learned_models_beat_the_additive_baseline(spark, medium_dir, job, gain):
+def test_learned_models_beat_the_movie_means_and_the_additive_baseline(spark, medium_dir, job, gain):
     test = frame(medium_dir, "test")
     scored = test.merge(JOBS[job](spark, medium_dir).toArrow().to_pandas(), on=PAIR, validate="many_to_one")
-    baseline = additive_baseline(frame(medium_dir, "train"), scored)
+    train = frame(medium_dir, "train")
+    baseline = additive_baseline(train, scored)
+    movie_means = scored.movie_id.map(train.groupby("movie_id").rating.mean()).fillna(train.rating.mean())
     assert len(scored) == len(test)
     assert np.linalg.norm(scored.rating - scored.prediction) < (1 - gain) * np.linalg.norm(scored.rating - baseline)
+    assert np.linalg.norm(scored.rating - scored.prediction) < 0.98 * np.linalg.norm(scored.rating - movie_means)
     if "baseline" in scored:
         np.testing.assert_allclose(scored.baseline, baseline)
 
@@ -49,6 +56,30 @@ def test_every_pair_gets_a_prediction_on_the_scale(spark, request, job, data):
     assert all(0.5 <= row[-1] <= 5 for row in predicted)
 
 
+def test_validation_ratings_have_no_say_in_any_prediction(spark, tmp_path, awkward_dir):
+    tables = awkward_tables()
+    others = [None, 5.0, 0.5]
+    changed = [(user, movie, others[at % 3], None) for at, (user, movie, *_) in enumerate(tables["validation_ratings"])]
+    folders = awkward_dir, write_tables(tmp_path, tables | {"validation_ratings": changed})
+    results = side_by_side(spark, *(partial(JOBS[job], spark, folder) for job in LEARNED_JOBS for folder in folders))
+    for before, after in zip(results[::2], results[1::2], strict=True):
+        assert_same_rows(after, before)
+
+
+def test_the_network_does_not_depend_on_partitions_or_file_splits(spark, small_dir):
+    def predictions(n_partitions: int, split_size: str):
+        with (
+            setting(spark, "spark.sql.shuffle.partitions", str(n_partitions)),
+            setting(spark, "spark.sql.files.maxPartitionBytes", split_size),
+        ):
+            ratings = read_ratings(spark, small_dir).repartition(n_partitions)
+            settings = network.NetworkSettings(shard_rows=1000, batch_size=32)
+            model = network.fit_network(ratings, read_catalogue(spark, small_dir), settings)
+            return model.predict(ratings.select(PAIR).distinct()).toArrow()
+
+    assert_same_rows(predictions(2, "16k"), predictions(5, "128m"))
+
+
 def test_each_movie_vector_solves_its_own_ridge_regression(spark, awkward_dir):
     settings = FactorSettings(rank=2, factor_penalty=0.5, n_iterations=2)
     with without_broadcasts(spark):
@@ -72,7 +103,7 @@ def test_the_network_learns_what_no_additive_model_can(spark):
     ratings = spark.range(20_000).selectExpr(
         "id % 101 AS user_id", "id AS movie_id", "if(id % 4 IN (1, 2), 4D, 2D) rating"
     )
-    model = network.fit_network(ratings, catalogue, network.NetworkSettings(batch_size=32, min_rows_per_copy=15_000))
+    model = network.fit_network(ratings, catalogue, network.NetworkSettings(batch_size=32, shard_rows=15_000))
     unrated = spark.range(20_000, 20_004).selectExpr("1L AS user_id", "id AS movie_id")
     assert [row[-1] for row in tuples(model.predict(unrated))] == pytest.approx([2, 4, 4, 2], abs=0.2)
 
@@ -98,6 +129,25 @@ def test_neighbours_do_not_depend_on_how_the_work_is_cut(spark, awkward_dir, mon
     )
 
 
+@pytest.mark.parametrize("n_heavy", [1, 5, 100])
+def test_neighbours_do_not_depend_on_who_counts_as_heavy(spark, awkward_dir, monkeypatch, n_heavy):
+    monkeypatch.setattr(similarity, "HEAVY_MOVIES", 7)
+    monkeypatch.setattr(similarity, "MAX_HEAVY_USERS", n_heavy)
+    residuals = fit_neighbourhood(read_ratings(spark, awkward_dir)).residuals
+    assert_same_rows(nearest_movies(residuals, 20, 14.0, 600, 7), expected_rows("item_neighbours", awkward_dir))
+
+
+def test_heavy_users_with_little_overlap_cost_linear_work(spark):
+    """Each of five users has 20,000 movies and shares ten with the next. Every movie has a casual fan too."""
+    heavy = spark.range(100_000).selectExpr("-1 - id div 20000 AS user_id", "id - 10 * (id div 20000) AS movie_id")
+    casual = spark.range(99_960).selectExpr("id div 2", "id")
+    entries = heavy.union(casual).selectExpr("*", "1D AS value")
+    placed, _, _ = similarity._placed_entries(entries, similarity.TILE_WORK, similarity.SHARD_LENGTH)
+    assert placed.groupBy("user_id").count().selectExpr("sum(count * count)").first()[0] == 2 * 99_960 + 4 * 10**2
+    by_support = nearest_movies(entries, 20, 14.0).groupBy("n_common").count()
+    assert tuples(by_support) == [(2, 99_960 - 40 + 40 * 8), (3, 40)]
+
+
 def test_recommendations_reach_past_everything_that_a_keen_user_rated(spark, tmp_path):
     chart = range(1, 301)
     rated = {
