@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +14,16 @@ from halfstar.sources.store import write_table
 
 SHOWN_ROWS = 20
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def _parser() -> argparse.ArgumentParser:
+
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="halfstar", description="Analyse and predict movie ratings on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs and what each is for")
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
-    run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from 'halfstar list'")
+    run.add_argument("job", choices=jobs, metavar="JOB", help="a name from 'halfstar list'")
     run.add_argument("--data", required=True, help="the folder with the input tables")
     run.add_argument("--output", help="the folder for the result and for any tables that the job keeps")
 
@@ -35,24 +37,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> DataFrame:
-    job = JOBS[name]
+def _run_job(spark: SparkSession, job: Callable[..., DataFrame], data_dir: str, output_dir: str | None) -> DataFrame:
     keeps_tables = "output_dir" in inspect.signature(job).parameters
     result = job(spark, data_dir, output_dir) if keeps_tables else job(spark, data_dir)
-    return write_table(result, f"{output_dir}/results/{name}") if output_dir else result
+    return write_table(result, f"{output_dir}/results/{job.__name__}") if output_dir else result
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one command and show the first rows of its result."""
-    options = _parser().parse_args(arguments)
+    options = _parser(jobs).parse_args(arguments)
     if options.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:31} {inspect.getdoc(job).splitlines()[0]}")
         return
 
     spark = build_session(local_settings(options.local) if options.local else None)
     if options.command == "run":
-        result = _run_job(spark, options.job, options.data, options.output)
+        result = _run_job(spark, jobs[options.job], options.data, options.output)
     else:
         result = run_analysis(spark, TextFiles(options.ratings), TextFiles(options.movies), options.output)
     result.show(SHOWN_ROWS, truncate=60)

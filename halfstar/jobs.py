@@ -25,7 +25,7 @@ BATCH_MODULES = (archive, steps, exploration, estimates, sampling, fitting, tuni
 STREAMING_MODULES = (lines, feed, serving)
 
 
-def _jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     """A job is a public function of the module that returns a DataFrame."""
     return {
         name: member
@@ -37,4 +37,4 @@ def _jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-JOBS = {name: job for module in BATCH_MODULES + STREAMING_MODULES for name, job in _jobs_of(module).items()}
+JOBS = {name: job for module in BATCH_MODULES + STREAMING_MODULES for name, job in jobs_of(module).items()}

@@ -9,6 +9,14 @@ from halfstar.session import build_session, local_settings
 from tests import made_up
 
 
+def sample_folder(name: str) -> str:
+    """One of the sample folders. Without them a test fails, and says why."""
+    samples = os.environ.get("TEST_DATA_DIR")
+    if not samples or not os.path.isdir(folder := os.path.join(samples, name)):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session that retries a failed task once. No result may depend on its far-off time zone."""
@@ -21,13 +29,19 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest sample of the tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A sample that is large enough to judge accuracy on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """A sample with enough examples to learn rare things from."""
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
