@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.hashing import uniform_draw
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -10,8 +12,8 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
-# Stands in for a null doc_id, which thereby comes after every other.
-NO_ID = 2**63 - 1
+# Stands in for a null doc_id, which thereby comes last. It avoids the very largest numbers, which real ids may be.
+NO_ID = 2**63 - 1_000_003
 ROW_KEYS = ("id_key", "text_key")
 
 
@@ -36,6 +38,15 @@ def as_doc_id(id_key: str) -> Column:
     return F.nullif(F.col(id_key), F.lit(NO_ID))
 
 
+def bounded_sample(rows: DataFrame, n_rows: int, limit: int, seed: int, *keys: str) -> DataFrame:
+    """A seeded sample of at most ``limit`` of about ``n_rows`` rows, in random order.
+
+    A filter first leaves about twice as many, so that no task gets a share from every partition of a large table.
+    """
+    draw = uniform_draw(seed, *keys)
+    return rows.where(draw * n_rows <= 2 * limit + 20).orderBy(draw, *keys).limit(limit)
+
+
 def boxed(rows: DataFrame, *working: Column | str) -> DataFrame:
     """Working columns beside the struct ``row`` of the caller's own, whose names then cannot clash with them."""
     return rows.select(F.struct("*").alias("row"), *working)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import SLICE_BYTES, offsets_of, ranges, text_slices
-from halfstar.llm.tables import boxed, whole_text
+from halfstar.llm.tables import bounded_sample, boxed, whole_text
 from halfstar.operators.measured import Measured, measure
 
 IDENTITY_TERMS = (
@@ -118,7 +118,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int)
     """``text, toxic`` for a seeded sample of the labelled ids. The corpus is scanned once and not shuffled."""
     usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     verdicts = usable.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    sample = verdicts.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples)
+    sample = bounded_sample(verdicts, verdicts.count(), max_examples, seed, "doc_id")
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
     one_each = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     return measure(one_each.select("text", "toxic"), n_toxic=F.count_if("toxic"))

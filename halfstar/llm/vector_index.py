@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.arrow import as_lists, as_matrix
+from halfstar.llm.tables import bounded_sample
 from halfstar.operators.measured import Measured, measure
 
 # A list is dealt into shards of about this many vectors, however crowded it is, and a shard is cut into blocks.
@@ -77,7 +78,7 @@ def _probes_needed(points: np.ndarray, lists: np.ndarray, centroids: np.ndarray,
 
 
 def _fit_layout(sample: np.ndarray, n_rows: int, recall: float, seed: int) -> Layout:
-    centre = sample.mean(axis=0, dtype=np.float64)
+    centre = np.median(sample.astype(np.float64), axis=0)
     rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(centre), len(centre))))
     points = (sample - centre) @ rotation
     centroids = points[: max(1, min(round(n_rows**0.5), len(points) // SAMPLE_ROWS_PER_LIST))]
@@ -105,9 +106,9 @@ def build_index(vectors: DataFrame, sample_rows: int = 2**15, recall: float = 0.
     """
     lengths = usable_vectors(vectors).groupBy(F.size("embedding").alias("length")).count()
     n_dimensions, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    rows = usable_vectors(vectors, n_dimensions).withColumn("draw", F.xxhash64(F.lit(seed), "vec_id", "embedding"))
-    sample = as_matrix(rows.orderBy("draw").limit(sample_rows).toArrow()["embedding"], n_dimensions)
-    layout = _fit_layout(sample if n_rows else np.zeros((1, 1)), n_rows, recall, seed)
+    rows = usable_vectors(vectors, n_dimensions).withColumn("draw", F.xxhash64("vec_id", "embedding"))
+    sample = as_matrix(bounded_sample(rows, n_rows, sample_rows, seed, "draw").toArrow()["embedding"], n_dimensions)
+    layout = _fit_layout(sample if len(sample) else np.zeros((1, n_dimensions)), n_rows, recall, seed)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from halfstar.llm import jobs
 from halfstar.llm.secret_scan import ASSIGNMENT, FORMAT_RULES, Rule, TrigramIndex, find_secrets
+from halfstar.llm.tables import NO_ID
 from halfstar.llm.trigram_queries import ANY_TEXT, AllOf, Query, trigram_query
 from tests.llm.made_up import documents, odd_rows, prose
 from tests.llm.support import bag, runs_python, stored
@@ -86,7 +87,7 @@ def test_a_whole_index_serves_later_rules_and_names_only_likely_documents(spark)
     docs = documents(spark, [(1, "my PIN-1234"), (-70, "spin in-"), (200, "pin 1234"), (None, "pin-9")])
     index, rule = TrigramIndex.build(docs), Rule("pin", r"(?i)pin-\d+")
     candidates = index.candidates({0: trigram_query(rule.pattern)})
-    assert [id_key for id_key, _ in tuples(candidates)] == [-70, 1, 2**63 - 1]
+    assert [id_key for id_key, _ in tuples(candidates)] == [-70, 1, NO_ID]
     assert bag(find_secrets(docs, [rule], index)) == {(1, "pin", 3, 11): 1, (None, "pin", 0, 5): 1}
 
 
