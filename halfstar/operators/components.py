@@ -1,33 +1,80 @@
 """Connected components by random contraction (Bögeholz, Brand and Todor, 2020)."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.arrow import as_codes
 from halfstar.operators.lookup import HotKeys, attach
-from halfstar.operators.measured import measure
+from halfstar.operators.measured import Measured, measure
 from halfstar.sources.scratch import checkpoint
 
+# Once contraction has left no more edges than this, one task finishes them instead of many more steps.
+LAST_EDGES = 100_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def _merge_all(edges: pa.Table) -> pa.Table:
+    """``old, new``: a common name for all nodes that the edges connect."""
+    nodes = pa.chunked_array(edges["a"].chunks + edges["b"].chunks)
+    codes, n_nodes = as_codes(nodes)
+    parents, ends = np.arange(n_nodes), codes.reshape(2, -1)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while (parents != parents[parents]).any():
+            parents = parents[parents]
+        ends = parents[ends]
+    names = nodes.take(np.unique(codes, return_index=True)[1])
+    return pa.table({"old": names, "new": names.take(parents)})
+
+
+def _new_names(edges: DataFrame, step: int) -> Measured:
+    """``old, new, degree``: every node takes the name of a random node among its neighbours and itself.
+
+    Every other step takes the smallest instead, which closes a star around it at once.
+    """
+    offers = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (old, offer)")
+    priority = F.col("offer") if step % 2 else F.xxhash64(F.lit(step), "offer")
+    return measure(offers.groupBy("old").agg(F.min_by("offer", priority).alias("new"), F.count("*").alias("degree")))
+
+
+def _renamed(members: DataFrame, names: Measured) -> DataFrame:
+    renamed = attach(members, names.select("old", "new").renamed("component", "new"), "component", "left")
+    return checkpoint(renamed.selectExpr("node", "coalesce(new, component) AS component"))
+
+
+def _contracted(edges: DataFrame, names: Measured) -> DataFrame:
+    for end in ("a", "b"):
+        of_end = names.renamed(end, f"new_{end}", "degree")
+        edges = attach(edges, of_end.select(end, f"new_{end}"), HotKeys(of_end.rows, end, counted_by="degree"))
+    return edges.selectExpr("new_a AS a", "new_b AS b").where("a != b").distinct()
+
+
+def _away_from_full_pieces(edges: DataFrame, members: DataFrame, max_nodes: int) -> DataFrame:
+    full = measure(members.groupBy("component").count().where(F.col("count") >= max_nodes).select("component"))
+    for end in ("a", "b") if full.n_rows else ():
+        edges = attach(checkpoint(edges), full.renamed(end), end, "left_anti")
+    return edges
+
+
+def connected_components(edges: DataFrame, max_nodes: int | None = None) -> DataFrame:
     """``node, component`` for both ends of every edge ``a, b``. A component is named after one of its nodes.
 
-    In each step every node takes the name of a random node among its neighbours and itself, and nodes
-    of one name merge. That shrinks a component by a constant factor, however long and thin it is.
-    Every other step takes the smallest node instead, which closes a star around it at once.
+    In each step the nodes take new names, and nodes of one name merge. That shrinks a component by a
+    constant factor, however long and thin it is.
+
+    With ``max_nodes``, a piece stops growing once it is that large, so a larger component comes back in pieces.
     """
-    remaining, step = measure(edges.select("a", "b")), 0
-    nodes = remaining.rows.selectExpr("explode(array(a, b)) AS node").distinct()
-    members = nodes.withColumn("component", F.col("node"))
-    while remaining.n_rows:
-        step += 1
-        offers = remaining.rows.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (old, offer)")
-        priority = F.col("offer") if step % 2 else F.xxhash64(F.lit(step), "offer")
-        names = measure(offers.groupBy("old").agg(F.min_by("offer", priority).alias("new")))
-        renamed = attach(members, names.renamed("component", "new"), "component", "left")
-        members = checkpoint(renamed.selectExpr("node", "coalesce(new, component) AS component"))
-
-        merged = remaining.rows
-        for end in ("a", "b"):
-            merged = attach(merged, names.renamed(end, f"new_{end}"), HotKeys(remaining.rows, end))
-        remaining = measure(merged.selectExpr("new_a AS a", "new_b AS b").where("a != b").distinct())
-    return members
+    edges, step = checkpoint(edges.select("a", "b")), 1
+    names = _new_names(edges, step)
+    members = names.rows.selectExpr("old AS node", "new AS component")
+    while True:
+        edges = _contracted(edges, names)
+        remaining = measure(_away_from_full_pieces(edges, members, max_nodes) if max_nodes else edges)
+        edges, step = remaining.rows, step + 1
+        if not remaining.n_rows:
+            return members
+        if remaining.n_rows <= LAST_EDGES and not max_nodes:
+            return _renamed(members, measure(edges.groupBy().applyInArrow(_merge_all, edges.toDF("old", "new").schema)))
+        names = _new_names(edges, step)
+        members = _renamed(members, names)

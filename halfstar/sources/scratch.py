@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# A checkpoint keeps its plan's size estimate, and a join multiplies those of its sides. Over many steps the
+# estimate gains millions of digits and planning stalls, so one beyond this is replaced by "unknown".
+ABSURD_BYTES = 2**128
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -35,8 +39,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, keep them in the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    plan = stored._jdf.queryExecution().analyzed()
+    if plan.stats().sizeInBytes() < ABSURD_BYTES:
+        return stored
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
 
 
 def spill(rows: DataFrame) -> DataFrame:

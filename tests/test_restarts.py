@@ -10,7 +10,7 @@ from halfstar.jobs import JOBS
 from halfstar.models import incremental
 from halfstar.plans import analysis
 from halfstar.sources.archive import TextFiles, parse_rating_lines, unpack_lines
-from halfstar.sources.scratch import shared_folder, spill
+from halfstar.sources.scratch import ABSURD_BYTES, checkpoint, shared_folder, spill
 from halfstar.sources.store import current_folder, read_table, write_table
 from halfstar.sources.tables import read_input, read_ratings
 from tests.support import assert_same_rows, expected_rows, frame, tuples
@@ -38,6 +38,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_size_estimates_do_not_snowball_from_checkpoint_to_checkpoint(spark):
+    rows = spark.range(3)
+    for _ in range(7):
+        rows = checkpoint(rows.join(rows, "id"))
+    assert tuples(rows) == [(0,), (1,), (2,)]
+    assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < ABSURD_BYTES
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
