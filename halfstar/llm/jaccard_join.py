@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.bloom import join_few
 from halfstar.llm.jaccard_index import candidate_families, prefixes, screen
-from halfstar.llm.jaccard_tiles import family_sizes, find_links
+from halfstar.llm.jaccard_tiles import find_links, large_families
 from halfstar.llm.shingles import Similarity
 from halfstar.llm.tables import ROW_KEYS, as_doc_id, boxed, row_keys, whole_text
 from halfstar.operators.components import connected_components
@@ -29,36 +29,44 @@ DEFAULT_SIMILARITY = Similarity()
 
 def _with_components(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Add each set's ``component``, which is named after one of its sets."""
-    edges = links.selectExpr("set_id AS a", "reaches AS b").where("a != b").distinct()
-    labelled = sets.join(connected_components(edges).withColumnRenamed("node", "set_id"), "set_id", "left")
+    components = connected_components(links.selectExpr("set_id AS a", "reaches AS b").where("a != b"))
+    labelled = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     return checkpoint(labelled.withColumn("component", F.coalesce("component", "set_id")))
 
 
+def _all_links(sets: DataFrame, members: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    return find_links(sets, members, large_families(members), pairs, similarity)
+
+
 def _connecting_links(sets: DataFrame, members: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough links to connect all that the join connects, without comparing a crowd of near copies pair by pair.
 
     Every pack first meets only one pack of each candidate family, which connects most of a crowd. Each large
     family is then split into its main component and the rest, and two parts of one component need not meet.
     """
-    links = find_links(sets, members, pairs, similarity, first_packs_only=True)
-    large = measure(family_sizes(members).where("n_packs > 1").select("family", "n_sets"))
+    large = large_families(members)
+    links = find_links(sets, members, large, pairs, similarity, first_packs_only=True)
     if not large.n_rows:
         return links
 
     by_family = HotKeys(large.rows, "family", counted_by="n_sets")
     crowd = _with_components(attach(members, large, by_family, "left_semi"), links)
     counts = crowd.groupBy("family", "component").count()
-    mains = measure(counts.groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("main")))
-    part = F.xxhash64("family", F.col("component") == F.col("main"))
+    main = F.max_by("component", F.struct("count", "component")).alias("main")
+    mains = measure(counts.groupBy("family").agg(main, F.expr("int(count(*) > 1) AS last_part")))
+
+    theirs = mains.renamed("other", "other_main", "other_last_part")
+    both = attach(attach(pairs, mains, "family"), theirs, HotKeys(pairs, "other"))
+    for side in ("", "other_"):
+        both = both.withColumn(f"{side}part", F.expr(f"explode(sequence(0, {side}last_part))"))
+    apart = both.where("part > 0 OR other_part > 0 OR main != other_main")
+    ends = F.xxhash64("family", "part"), F.xxhash64("other", "other_part")
+    open_pairs = measure(apart.select(F.least(*ends).alias("family"), F.greatest(*ends).alias("other")).distinct())
+    if not open_pairs.n_rows:
+        return links
+    part = F.xxhash64("family", F.expr("int(component != main)"))
     parts = checkpoint(attach(crowd, mains, by_family).select("set_id", "size", part.alias("family")))
-
-    both = attach(attach(pairs, mains, "family"), mains.renamed("other", "other_main"), HotKeys(pairs, "other"))
-    for side in ("inner", "other_inner"):
-        both = both.withColumn(side, F.explode(F.lit([True, False])))
-    apart = both.where("NOT (inner AND other_inner AND main = other_main)")
-    ends = F.xxhash64("family", "inner"), F.xxhash64("other", "other_inner")
-    open_pairs = apart.select(F.least(*ends).alias("family"), F.greatest(*ends).alias("other")).distinct()
-    return links.union(find_links(sets, parts, open_pairs, similarity))
+    return links.union(_all_links(sets, parts, open_pairs.rows, similarity))
 
 
 def _linked_rows(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
@@ -73,9 +81,9 @@ def _linked_rows(docs: DataFrame, similarity: Similarity, count_links: bool) ->
 
     prefixed = prefixes(sets, similarity)
     members = prefixed.drop("prefix")
-    inward = family_sizes(members).where("n_sets > 1").selectExpr("family", "family AS other")
+    inward = members.groupBy("family").count().where("count > 1").selectExpr("family", "family AS other")
     pairs = checkpoint(candidate_families(prefixed, similarity).union(inward))
-    links = (find_links if count_links else _connecting_links)(sets, members, pairs, similarity)
+    links = (_all_links if count_links else _connecting_links)(sets, members, pairs, similarity)
 
     partners = links.groupBy("set_id").agg(F.sum("n_links").alias("n_partners"))
     labelled = _with_components(distinct.rows.join(partners, "set_id", "left"), links)

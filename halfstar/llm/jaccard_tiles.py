@@ -6,6 +6,7 @@ the two differ. A tile returns a row for each linked set, never one for each pai
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from halfstar.functions.hashing import hash_bucket
 from halfstar.llm.shingles import Similarity
 from halfstar.operators.lookup import HotKeys, attach
 from halfstar.operators.measured import Measured, measure
-from halfstar.session import shuffle_partitions
+from halfstar.session import shuffle_partitions, side_by_side
 from halfstar.sources.scratch import checkpoint
 
 PACK_SETS = 256
@@ -25,7 +26,7 @@ PRODUCT_COLUMNS = 4096
 
 
 def overlaps(sets: list[np.ndarray], n_left: int) -> np.ndarray:
-    """How many shingles each of the first ``n_left`` sets has in common with each other set.
+    """How many shingles each of the first ``n_left`` sets has in common with each set.
 
     With ``edits(x)`` the symmetric difference of ``x`` and the anchor, ``x`` and ``y`` differ in
     ``|edits(x)| + |edits(y)| - 2 |edits(x) & edits(y)|`` shingles. Edits of one set alone cannot add to the last term.
@@ -43,6 +44,7 @@ def overlaps(sets: list[np.ndarray], n_left: int) -> np.ndarray:
         holds = np.zeros((len(sets), min(PRODUCT_COLUMNS, n_columns - first)), np.float32)
         holds[owners[within], columns[within] - first] = 1
         same_edits += (holds[:n_left] @ holds.T).astype(np.int64)
+    np.fill_diagonal(same_edits, n_edits)
     unedited = sizes - n_edits
     return (unedited[:n_left, None] + unedited) // 2 + same_edits
 
@@ -72,51 +74,63 @@ def _decide(tiles: DataFrame, similarity: Similarity) -> DataFrame:
                 found.append(answers[:, links.any(axis=1)])
             yield pa.record_batch([*np.ascontiguousarray(np.hstack(found))], names=["set_id", "reaches", "n_links"])
 
-    ordered = tiles.select("ids", "copies", "texts", "n_left")
-    return ordered.mapInArrow(decide, "set_id bigint, reaches bigint, n_links bigint")
+    return tiles.mapInArrow(decide, "set_id bigint, reaches bigint, n_links bigint")
 
 
-def family_sizes(members: DataFrame) -> DataFrame:
-    """``family, n_sets, n_packs`` for the rows ``set_id, size, family``."""
-    wanted = F.ceil(F.greatest(F.count("*") / PACK_SETS, F.sum("size") / PACK_SHINGLES))
-    return members.groupBy("family").agg(F.count("*").alias("n_sets"), F.least(wanted, F.count("*")).alias("n_packs"))
+def large_families(members: DataFrame) -> Measured:
+    """``family, n_sets, n_packs`` for the families of the rows ``set_id, size, family`` that need several packs."""
+    n_sets = F.count("*")
+    n_packs = F.least(n_sets, F.ceil(F.greatest(n_sets / PACK_SETS, F.sum("size") / PACK_SHINGLES))).cast("int")
+    return measure(members.groupBy("family").agg(n_sets.alias("n_sets"), n_packs.alias("n_packs")).where("n_packs > 1"))
 
 
-def _packs(sets: DataFrame, members: DataFrame, families: Measured) -> Measured:
-    counted = attach(members, families, HotKeys(families.rows, "family", counted_by="n_sets"))
+def _packs(sets: DataFrame, members: DataFrame, large: Measured, pairs: DataFrame) -> Measured:
+    """The packs of every family that is paired, and whether it is paired ``inward``, with itself."""
+    ends = pairs.selectExpr("family = other AS inward", "explode(array(family, other)) AS paired")
+    paired = ends.groupBy(F.col("paired").alias("family")).agg(F.max("inward").alias("inward"))
+    families = paired.join(large.join_side, "family", "left").selectExpr(
+        "family", "inward", "explode(sequence(0, ifnull(n_packs, 1) - 1)) AS pack"
+    )
+    counted = attach(members, large, HotKeys(large.rows, "family", counted_by="n_sets"), "left").fillna(1, "n_packs")
     placed = counted.select("set_id", "family", hash_bucket(F.col("n_packs"), "set_id").alias("pack"))
     gathered = F.collect_list(F.struct("set_id", "n_copies", "text")).alias("all")
-    packs = sets.join(placed, "set_id").groupBy("family", "pack").agg(gathered)
+    packs = sets.join(placed.join(families, ["family", "pack"]), "set_id").groupBy(families.columns).agg(gathered)
     listed = "all.set_id AS ids", "all.n_copies AS copies", "all.text AS texts"
-    return measure(packs.selectExpr("family", "pack", *listed))
+    return measure(packs.selectExpr("family", "pack", "inward", *listed))
+
+
+def _tiles(pairs: DataFrame, large: Measured, first_packs_only: bool) -> DataFrame:
+    """``family, pack, other, other_pack`` for each pair of different packs that has to meet."""
+    n_packs = large.select("family", "n_packs")
+    counted = attach(pairs, n_packs, "family", "left")
+    counted = attach(counted, n_packs.renamed("other", "n_others"), HotKeys(pairs, "other"), "left").fillna(1)
+    last_other = F.when(F.lit(first_packs_only) & (F.col("pack") > 0), 0).otherwise(F.col("n_others") - 1)
+    rows = counted.withColumn("pack", F.expr("explode(sequence(0, n_packs - 1))"))
+    # A tile is cheap to shuffle but costly to decide, so the rows of the grid are dealt out evenly.
+    rows = rows.repartition(shuffle_partitions(pairs.sparkSession), "family", "pack", "other")
+    grid = rows.select("family", "pack", "other", F.explode(F.sequence(F.lit(0), last_other)).alias("other_pack"))
+    return checkpoint(grid.where("family != other OR pack > other_pack"))
 
 
 def find_links(
-    sets: DataFrame, members: DataFrame, pairs: DataFrame, similarity: Similarity, first_packs_only: bool = False
+    sets: DataFrame,
+    members: DataFrame,
+    large: Measured,
+    pairs: DataFrame,
+    similarity: Similarity,
+    first_packs_only: bool = False,
 ) -> DataFrame:
     """``set_id, reaches, n_links``: per tile, the smallest set that a set is connected to, and its linked documents.
 
-    ``sets`` has ``set_id, n_copies, text`` and ``members`` has ``set_id, size, family``. ``pairs`` names each
-    ``family, other`` to compare once, a family with itself too. With ``first_packs_only``, a pack meets only
-    the first pack of the other family, which is complete unless both families have several.
+    ``sets`` has ``set_id, n_copies, text``, and ``large`` are the ``large_families`` of ``members``. ``pairs``
+    names each ``family, other`` to compare once, a family with itself too. With ``first_packs_only``, a pack
+    meets only the first pack of the other family, which is complete unless both families are large.
     """
-    sizes, pairs = family_sizes(members), checkpoint(pairs)
-    named = pairs.selectExpr("explode(array(family, other)) AS family").distinct()
-    families = measure(sizes.join(named, "family", "left_semi"))
-    packs = _packs(sets, members, families)
-
-    n_packs = families.select("family", "n_packs")
-    counted = attach(attach(pairs, n_packs, "family"), n_packs.renamed("other", "n_others"), HotKeys(pairs, "other"))
-    last_other = F.when(F.lit(first_packs_only) & (F.col("pack") > 0), 0).otherwise(F.col("n_others") - 1)
-    rows = counted.withColumn("pack", F.expr("explode(sequence(0, int(n_packs) - 1))"))
-    grid = rows.select("family", "pack", "other", F.explode(F.sequence(F.lit(0), last_other.cast("int"))).alias("with"))
-    tiles = checkpoint(grid.where("family != other OR pack > with"))
-
-    theirs = packs.renamed("other", "with", "other_ids", "other_copies", "other_texts")
-    both = attach(attach(tiles, packs, ["family", "pack"]), theirs, HotKeys(tiles, "other", "with"))
+    packs, tiles = side_by_side(
+        sets.sparkSession, partial(_packs, sets, members, large, pairs), partial(_tiles, pairs, large, first_packs_only)
+    )
+    theirs = packs.renamed("other", *(f"other_{name}" for name in packs.rows.columns[1:]))
+    both = attach(attach(tiles, packs, ["family", "pack"]), theirs, HotKeys(tiles, "other", "other_pack"))
     joined = [F.concat(name, f"other_{name}").alias(name) for name in ("ids", "copies", "texts")]
-    # A tile is cheap to shuffle but costly to decide, so the tiles are dealt out evenly.
-    across = both.repartition(shuffle_partitions(sets.sparkSession), *tiles.columns).select(*joined, F.size("ids"))
-    inward = attach(packs.rows, measure(pairs.where("family = other").select("family")), "family", "left_semi")
-    within = inward.select("ids", "copies", "texts", F.size("ids").alias("n_left"))
-    return checkpoint(_decide(within.union(across), similarity))
+    within = packs.rows.where("inward").select("ids", "copies", "texts", F.size("ids").alias("n_left"))
+    return checkpoint(_decide(within.union(both.select(*joined, F.size("ids"))), similarity))
