@@ -2,61 +2,107 @@
 
 Every user and movie is a node with a ``slack``: the number of partners that it can still lose. Each
 step takes the nodes whose slack has just run out and charges their partners, until none is left.
+
+A cascade would take a step for each link. So now and then the nodes with little slack are gathered
+into connected regions of bounded size, and a task follows the cascades of one region to their end.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.arrow import as_codes
+from halfstar.functions.hashing import hash_bucket
 from halfstar.operators.components import connected_components
-from halfstar.operators.lookup import KeyedFacts, attach, attach_both
+from halfstar.operators.lookup import HotKeys, KeyedFacts, attach, attach_both
 from halfstar.operators.measured import Measured, measure
 from halfstar.sources.scratch import checkpoint, spill
 
 MIN_SUPPORT = 5
 # Most graphs settle within this many steps. One that does not is probably unravelling link by link.
 STEPS_PER_SHORTCUT = 8
+# A region has about this many nodes at most, and their slack bounds the links of each.
+REGION_NODES = 2**15
+REGION_SLACK = 64
+# The pairs are written anew once no more than this share of them is alive.
+LIVE_SHARE = 0.5
 
 NODE = ["is_user", "id"]
 
 
 def _take_stock(nodes: DataFrame) -> Measured:
-    counts = {"n_fallen": "slack < 0", "n_fragile": "slack <= 0", "n_users": "is_user"}
-    return measure(nodes, **{name: F.expr(f"count_if({condition})") for name, condition in counts.items()})
+    counts = {"n_fallen": "slack < 0", "n_fragile": f"slack <= {REGION_SLACK}", "n_users": "is_user"}
+    totals = {name: F.expr(f"count_if({condition})") for name, condition in counts.items()}
+    return measure(nodes, user_slack=F.expr("sum(if(is_user, slack, 0))"), **totals)
 
 
-def _fell_chains(nodes: Measured, links: KeyedFacts) -> Measured:
-    """Fell in one go every node that hangs on a fallen one by a chain of nodes without slack."""
-    fragile = nodes.where(F.expr("slack <= 0"), nodes.totals["n_fragile"])
-    from_users = links.attach(fragile, "left_semi").where("is_user")
-    to_movies = from_users.selectExpr("concat('user ', id) AS a", "false AS is_user", "partner AS id")
-    name = F.expr("concat(if(is_user, 'user ', 'movie '), id)")
-    components = connected_components(attach(to_movies, fragile, NODE, "left_semi").withColumn("b", name))
+def _peel_region(links: pa.Table) -> pa.Table:
+    """The nodes that fall within a region, whose rows are ``a, a_slack, b, b_slack``."""
+    names = pa.chunked_array(links["a"].chunks + links["b"].chunks)
+    ends, n_nodes = as_codes(names)
+    by_node = np.argsort(ends)
+    partners, starts = np.roll(ends, len(links))[by_node], np.searchsorted(ends[by_node], np.arange(n_nodes + 1))
+    slack = np.concatenate([links["a_slack"], links["b_slack"]])[by_node[starts[:-1]]]
+    falling = np.flatnonzero(slack < 0).tolist()
+    while falling:
+        node = falling.pop()
+        charged = partners[starts[node] : starts[node + 1]]
+        slack[charged] -= 1
+        falling += charged[slack[charged] == -1].tolist()
+    return pa.table({"node": names.take(by_node[starts[:-1]][slack < 0])})
+
 
-    members = checkpoint(fragile.rows.withColumn("node", name).join(components, "node"))
-    broken = measure(members.where("slack < 0").select("component").distinct())
-    doomed = attach(members, broken, "component", "left_semi").selectExpr(*NODE, "-1 AS new_slack")
-    return _take_stock(nodes.rows.join(doomed, NODE, "left").selectExpr(*NODE, "coalesce(new_slack, slack) AS slack"))
+def _fell_cascades(nodes: Measured, links: KeyedFacts) -> Measured:
+    """Fell in one go every node that the cascades within its region would reach."""
+    fragile = nodes.where(F.col("slack") <= REGION_SLACK, nodes.totals["n_fragile"])
+    name = F.expr("concat(if(is_user, 'user ', 'movie '), id)")
+    from_users = links.attach(fragile).where("is_user").withColumn("a", name)
+    to_movies = from_users.selectExpr("a", "slack AS a_slack", "false AS is_user", "partner AS id")
+    both = attach(to_movies, fragile, NODE).withColumn("b", name)
+    edges = checkpoint(both.selectExpr("a", "a_slack", "b", "slack AS b_slack"))
 
+    # A piece may overshoot when many merge at once; such a one is cut by hash.
+    pieces = connected_components(edges, REGION_NODES if fragile.n_rows > REGION_NODES else None)
+    sizes = measure(pieces.groupBy("component").count())
+    sized = attach(pieces, sizes, HotKeys(sizes.rows, "component", counted_by="count"))
+    part = hash_bucket(F.ceil(F.col("count") / (4 * REGION_NODES)), "node")
+    regions = edges.join(sized.select(F.col("node").alias("a"), "component", part.alias("part")), "a")
+    fallen = regions.groupBy("component", "part").applyInArrow(_peel_region, "node string").distinct()
+    marked = nodes.rows.join(fallen, name == F.col("node"), "left")
+    return _take_stock(marked.selectExpr(*NODE, "if(node IS NULL, slack, -1) AS slack"))
 
-def dense_core(pairs: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
-    """The largest subset of distinct pairs in which each user and movie occurs ``min_support`` times.
-
-    The pairs are written once and only read after that.
-    """
-    pairs = spill(pairs)
-    both_ways = pairs.selectExpr("stack(2, true, user_id, movie_id, false, movie_id, user_id) (is_user, id, partner)")
-    nodes, n_steps = _take_stock(both_ways.groupBy(NODE).agg((F.count("*") - min_support).alias("slack"))), 0
-    with KeyedFacts(both_ways, *NODE) as links:
-        while nodes.totals["n_fallen"]:
-            n_steps += 1
-            if n_steps % STEPS_PER_SHORTCUT == 0:
-                nodes = _fell_chains(nodes, links)
-            cut = links.attach(nodes.where(F.expr("slack < 0"), nodes.totals["n_fallen"]), "left_semi")
-            losses = cut.groupBy(F.expr("NOT is_user AS is_user"), F.expr("partner AS id")).count()
-            standing = nodes.rows.where("slack >= 0").join(losses, NODE, "left")
-            nodes = _take_stock(standing.selectExpr(*NODE, "slack - coalesce(count, 0) AS slack"))
 
+def _among(pairs: DataFrame, nodes: Measured) -> DataFrame:
     is_user, n_users = F.col("is_user"), nodes.totals["n_users"]
     users = nodes.where(is_user, n_users).select(user_id=F.col("id"))
     movies = nodes.where(~is_user, nodes.n_rows - n_users).select(movie_id=F.col("id"))
     return attach_both(pairs, movies, users, "left_semi").select(pairs.columns)
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, true, user_id, movie_id, false, movie_id, user_id) (is_user, id, partner)")
+
+
+def dense_core(pairs: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """The largest subset of distinct pairs in which each user and movie occurs ``min_support`` times."""
+
+    def n_live(nodes: Measured) -> int:
+        return nodes.totals["user_slack"] + min_support * nodes.totals["n_users"]
+
+    pairs, n_steps = spill(pairs), 0
+    nodes = _take_stock(_both_ways(pairs).groupBy(NODE).agg((F.count("*") - min_support).alias("slack")))
+    while nodes.totals["n_fallen"]:
+        if n_steps:
+            pairs = spill(_among(pairs, nodes))
+        n_stored = n_live(nodes)
+        with KeyedFacts(_both_ways(pairs), *NODE) as links:
+            while nodes.totals["n_fallen"] and n_live(nodes) >= LIVE_SHARE * n_stored:
+                n_steps += 1
+                if n_steps % STEPS_PER_SHORTCUT == 0:
+                    nodes = _fell_cascades(nodes, links)
+                cut = links.attach(nodes.where(F.expr("slack < 0"), nodes.totals["n_fallen"]), "left_semi")
+                losses = cut.groupBy(F.expr("NOT is_user AS is_user"), F.expr("partner AS id")).count()
+                standing = nodes.rows.where("slack >= 0").join(losses, NODE, "left")
+                nodes = _take_stock(standing.selectExpr(*NODE, "slack - coalesce(count, 0) AS slack"))
+    return _among(pairs, nodes)

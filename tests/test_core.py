@@ -49,7 +49,36 @@ def test_a_chain_of_thousands_takes_few_steps_and_a_closed_one_stands(spark, mon
     assert len(steps) < 20
 
 
-def test_components_of_paths_stars_and_loops(spark):
+def test_bands_with_slack_unravel_in_few_steps(spark, monkeypatch):
+    closed = [(-1 - link, -1 - (link + step) % 200) for link in range(200) for step in range(6)]
+    users = {6: range(60_000, 63_000), 7: range(70_000, 73_000)}
+    bands = [(link, link + step) for width, links in users.items() for link in links for step in range(width)]
+    steps, take_stock = [], core._take_stock
+    monkeypatch.setattr(core, "_take_stock", lambda nodes: steps.append(nodes) or take_stock(nodes))
+    monkeypatch.setattr(core, "STEPS_PER_SHORTCUT", 2)
+    assert tuples(core.dense_core(literal_table(spark, [*closed, *bands, (61_500, -1)], PAIR_SCHEMA))) == sorted(closed)
+    assert len(steps) < 10
+
+
+def test_a_cascade_crosses_regions_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(core, "REGION_NODES", 24)
+    monkeypatch.setattr(core, "STEPS_PER_SHORTCUT", 1)
+    pairs = [(link, link + step) for link in range(70) for step in range(6 if link < 60 else 12)]
+    assert tuples(core.dense_core(literal_table(spark, pairs, PAIR_SCHEMA))) == pruned(pairs, 5) != []
+
+
+def test_dead_pairs_are_not_scanned_again(spark, monkeypatch):
+    written, spill = [], core.spill
+    monkeypatch.setattr(core, "spill", lambda rows: written.append(spill(rows)) or written[-1])
+    chain = [(link, link + step) for link in range(3) for step in (0, 1)]
+    loners = [(-number, -number) for number in range(1, 500)]
+    assert core.dense_core(literal_table(spark, chain + loners, PAIR_SCHEMA), min_support=2).isEmpty()
+    assert written[1].count() <= len(chain)
+
+
+@pytest.mark.parametrize("last_edges", [0, 1000])
+def test_components_of_paths_stars_and_loops(spark, monkeypatch, last_edges):
+    monkeypatch.setattr("halfstar.operators.components.LAST_EDGES", last_edges)
     edges = [(node, node + 1) for node in range(60)] + [(100, leaf) for leaf in range(101, 140)] * 2 + [(200, 200)]
     members = connected_components(literal_table(spark, edges, "a bigint, b bigint")).toArrow().to_pandas()
     groups = sorted(sorted(nodes) for _, nodes in members.groupby("component").node)
