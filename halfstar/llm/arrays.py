@@ -35,6 +35,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -
         firsts = np.flatnonzero(np.diff(before // n_bytes, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+    # Workers outlive their tasks, and Arrow's allocator would keep all that this one has used.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

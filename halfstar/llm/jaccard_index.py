@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``set_id, size, prefix, family`` for the rows ``set_id, text``.
+    """``set_id, size, n_bytes, prefix, family`` for the rows ``set_id, text``.
 
     The prefix is a set's rarest shingles, enough of them that linked sets share one. Sets of like size whose
     prefixes lead up to the same shingle form a family. Any grouping would be correct; this one puts a crowd
@@ -85,7 +86,7 @@ def prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
                 firsts.append(own[first])
                 leads.append(own[first[ranks[first].argmax()]])
             columns = {"set_id": batch["set_id"], "size": sizes, "prefix": as_ragged_lists(firsts), "lead": leads}
-            yield pa.record_batch(columns)
+            yield pa.record_batch(columns | {"n_bytes": pc.binary_length(batch["text"]).cast(pa.int64())})
 
     texts = sets.select("set_id", "text")
     listed = texts.mapInArrow(shingles_of, "set_id bigint, all array<bigint>")
@@ -95,10 +96,10 @@ def prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     ranked = join_few(shingles, ranks, HotKeys(counts.rows, "shingle", counted_by="count"))
     common = ranked.groupBy("set_id").agg(F.collect_list(F.struct("shingle", "rank")).alias("common"))
 
-    schema = "set_id bigint, size bigint, prefix array<bigint>, lead bigint"
+    schema = "set_id bigint, size bigint, prefix array<bigint>, lead bigint, n_bytes bigint"
     ordered = texts.join(common, "set_id", "left").mapInArrow(prefixes_of, schema)
     family = F.xxhash64("lead", F.floor(F.log(FAMILY_SIZE_RATIO, "size")))
-    return checkpoint(ordered.select("set_id", "size", "prefix", family.alias("family")))
+    return checkpoint(ordered.select("set_id", "size", "n_bytes", "prefix", family.alias("family")))
 
 
 def candidate_families(prefixed: DataFrame, similarity: Similarity) -> DataFrame:

@@ -65,7 +65,7 @@ def _connecting_links(sets: DataFrame, members: DataFrame, pairs: DataFrame, sim
     if not open_pairs.n_rows:
         return links
     part = F.xxhash64("family", F.expr("int(component != main)"))
-    parts = checkpoint(attach(crowd, mains, by_family).select("set_id", "size", part.alias("family")))
+    parts = checkpoint(attach(crowd, mains, by_family).select("set_id", "n_bytes", part.alias("family")))
     return links.union(_all_links(sets, parts, open_pairs.rows, similarity))
 
 

@@ -21,7 +21,7 @@ from halfstar.session import shuffle_partitions, side_by_side
 from halfstar.sources.scratch import checkpoint
 
 PACK_SETS = 256
-PACK_SHINGLES = 2**18
+PACK_BYTES = 2**21
 PRODUCT_COLUMNS = 4096
 
 
@@ -78,9 +78,9 @@ def _decide(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def large_families(members: DataFrame) -> Measured:
-    """``family, n_sets, n_packs`` for the families of the rows ``set_id, size, family`` that need several packs."""
+    """``family, n_sets, n_packs`` for the families that need several packs, from ``n_bytes, family`` of each set."""
     n_sets = F.count("*")
-    n_packs = F.least(n_sets, F.ceil(F.greatest(n_sets / PACK_SETS, F.sum("size") / PACK_SHINGLES))).cast("int")
+    n_packs = F.least(n_sets, F.ceil(F.greatest(n_sets / PACK_SETS, F.sum("n_bytes") / PACK_BYTES))).cast("int")
     return measure(members.groupBy("family").agg(n_sets.alias("n_sets"), n_packs.alias("n_packs")).where("n_packs > 1"))
 
 
