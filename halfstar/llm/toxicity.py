@@ -1,8 +1,9 @@
 """A toxicity classifier that is trained to ignore which group a sentence mentions (Garg and others, 2019).
 
 The model is a noisy OR over words and their first letters: ``score = 1 - exp(-evidence)``, where the
-evidence is a base rate plus a non-negative weight for each feature that the text holds. One insult
-therefore counts as much in a book as in a sentence, and harmless words add up to nothing.
+evidence is a base rate plus a non-negative weight for each feature that the text holds. A known insult
+counts as much in a book as in a sentence, and harmless words add up to nothing. Stems carry over to unseen
+forms of a word, but also turn up by chance, so they count by how densely their forms occur.
 
 Training minimises the negative log-likelihood plus two penalties. One holds back the weights of features
 that may favour toxic texts by chance. For the other, each identity term in each labelled sentence is swapped
@@ -12,14 +13,16 @@ with insults lose their weight.
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.llm.arrays import SLICE_BYTES, offsets_of, ranges, text_slices
 from halfstar.llm.tables import bounded_sample, boxed, whole_text
@@ -37,6 +40,8 @@ IDENTITY_TERMS = (
     ("deaf", "blind", "disabled", "autistic", "elderly", "young"),
 )
 STEM_LENGTHS = range(3, 9)
+# Stems count per this many distinct words.
+PAGE_WORDS = 300
 BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 BETWEEN_SENTENCES = r"[.!?\n]+"
 # Features are derived once for each distinct word of a slice, so larger slices save work.
@@ -44,12 +49,15 @@ FEATURE_SLICE_BYTES = 4 * SLICE_BYTES
 # A feature is considered if toxic texts hold it this many times more often than others, and this many do.
 MIN_LIFT = 3
 MIN_TOXIC_TEXTS = 2
+# No single toxic text speaks for a feature with more forms than this.
+MAX_FORMS = 8
 # Among millions of features, a log-likelihood ratio well below this is no more than chance.
 CONVINCING = 20.0
 # This much of a text is imagined against every feature and for the base rate, so that neither is ever certain.
 PRIOR_TEXTS = 0.01
 FIT_STEPS = 400
 DAMPING = 0.15
+PATTERN_SCHEMA = pa.schema({"held": pa.list_(pa.int64()), "amounts": pa.list_(pa.float64()), "weight": pa.float64()})
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -57,11 +65,18 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.diff(values, prepend=-1) != 0]
 
 
-def _features(texts: pa.Array, known: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Which text holds which feature, as two arrays of numbers ordered by text, and the features' names.
+class _Features(NamedTuple):
+    """One entry for each text and each feature that it holds, ordered by text."""
 
-    A feature is a word in lower case, or its first letters and a star. Given ``known`` names, only those count.
-    """
+    holders: np.ndarray
+    held: np.ndarray
+    n_forms: np.ndarray
+    amounts: np.ndarray
+    names: pa.Array
+
+
+def _features(texts: pa.Array, known: pa.Array | None = None) -> _Features:
+    """A feature is a word in lower case, or its first letters and a star. Given ``known`` names, only those count."""
     tokens = pc.ascii_split_whitespace(texts.cast(pa.string()))
     coded = pc.list_flatten(tokens).dictionary_encode()
     split = pc.split_pattern_regex(pc.utf8_lower(coded.dictionary), BETWEEN_WORDS)
@@ -74,10 +89,14 @@ def _features(texts: pa.Array, known: pa.Array | None = None) -> tuple[np.ndarra
     numbers = pc.index_in(names, known).fill_null(-1).to_numpy()
 
     n_features = np.bincount(token_of_word[word[numbers >= 0]], minlength=len(coded.dictionary))
-    token = coded.indices.to_numpy()
-    held = numbers[numbers >= 0][ranges(offsets_of(n_features)[token], n_features[token])]
-    holders = np.repeat(pc.list_parent_indices(tokens).to_numpy(), n_features[token])
-    return *np.divmod(_distinct(holders * len(known) + held), max(len(known), 1)), known
+    occurrences = pc.list_parent_indices(tokens).to_numpy() * len(coded.dictionary) + coded.indices.to_numpy()
+    text, token = np.divmod(_distinct(occurrences), max(len(coded.dictionary), 1))
+    found = numbers[numbers >= 0][ranges(offsets_of(n_features)[token], n_features[token])]
+    entries, n_forms = np.unique(np.repeat(text, n_features[token]) * len(known) + found, return_counts=True)
+    holders, held = np.divmod(entries, max(len(known), 1))
+    density = (n_forms - 0.5) / np.maximum(1, np.bincount(text)[holders] / PAGE_WORDS)
+    is_stem = pc.ends_with(known, "*").to_numpy(zero_copy_only=False)[held]
+    return _Features(holders, held, n_forms, np.where(is_stem, density, n_forms), known)
 
 
 @dataclass(frozen=True)
@@ -95,8 +114,8 @@ class ToxicityModel:
         def score(texts: pa.Array) -> pa.Array:
             evidence = [np.zeros(0)]
             for batch in text_slices([pa.record_batch({"text": texts})], FEATURE_SLICE_BYTES):
-                holders, held, _ = _features(batch["text"], names)
-                evidence.append(base + np.bincount(holders, weights[held], len(batch)))
+                found = _features(batch["text"], names)
+                evidence.append(base + np.bincount(found.holders, weights[found.held] * found.amounts, len(batch)))
             return pa.array(-np.expm1(-np.concatenate(evidence)))
 
         return rows.withColumn("score", score("text")).drop("text")
@@ -125,20 +144,22 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int)
 
 
 def _telling_features(examples: Measured, max_features: int) -> pa.Table:
-    """``feature, n_clean, support`` for the features that toxic texts favour most significantly."""
+    """``feature, support, clean_amount`` for the features whose forms toxic texts favour most significantly."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, FEATURE_SLICE_BYTES):
-            holders, held, names = _features(batch["text"])
+            holders, held, n_forms, amounts, names = _features(batch["text"])
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)[holders]
-            n_toxic, n_clean = (np.bincount(held[chosen], minlength=len(names)) for chosen in (toxic, ~toxic))
-            yield pa.record_batch({"feature": names, "n_toxic": n_toxic, "n_clean": n_clean})
+            terms = toxic, toxic * np.minimum(n_forms, MAX_FORMS), ~toxic * n_forms, ~toxic * amounts
+            sums = (np.bincount(held, term, len(names)).astype(float) for term in terms)
+            yield pa.record_batch([names, *sums], names=["feature", *figures])
 
-    partial = examples.rows.mapInArrow(count, "feature string, n_toxic bigint, n_clean bigint")
-    counts = partial.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("n_toxic", "n_clean")))
+    figures = "n_texts", "n_toxic", "n_clean", "clean_amount"
+    partial = examples.rows.mapInArrow(count, "feature string, " + ", ".join(f"{name} double" for name in figures))
+    counts = partial.groupBy("feature").agg(*(F.sum(name).alias(name) for name in figures))
     all_toxic = examples.totals["n_toxic"]
     lift = (F.col("n_toxic") / (all_toxic + 1)) / ((F.col("n_clean") + 0.5) / (examples.n_rows - all_toxic + 1))
-    telling = counts.where((F.col("n_toxic") >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT))
+    telling = counts.where((F.col("n_texts") >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT))
     usual = (all_toxic + 1) / (examples.n_rows + 2)
     support = sum(
         F.col(name) * F.log(F.greatest(name, F.lit(1)) / F.expr("n_toxic + n_clean") / share)
@@ -147,60 +168,59 @@ def _telling_features(examples: Measured, max_features: int) -> pa.Table:
     return telling.withColumn("support", support).orderBy(F.desc("support"), "feature").limit(max_features).toArrow()
 
 
-def _feature_lists(texts: pa.Array, names: pa.Array) -> pa.ListArray:
-    holders, held, _ = _features(texts, names)
-    return pa.ListArray.from_arrays(np.searchsorted(holders, np.arange(len(texts) + 1)), held.astype(np.int32))
+def _feature_lists(texts: pa.Array, names: pa.Array) -> pa.RecordBatch:
+    """A row of ``PATTERN_SCHEMA`` for each text."""
+    found = _features(texts, names)
+    offsets = np.searchsorted(found.holders, np.arange(len(texts) + 1))
+    lists = (pa.ListArray.from_arrays(offsets, values) for values in (found.held, found.amounts))
+    return pa.record_batch([*lists, np.ones(len(texts))], schema=PATTERN_SCHEMA)
 
 
-def _toxic_patterns(examples: DataFrame, names: pa.Array) -> pa.Table:
-    """``held, weight``: each combination of features that toxic texts hold, and how many do."""
+def _gathered(examples: DataFrame, patterns_of: Callable[[pa.Array], pa.RecordBatch]) -> pa.Table:
+    """The patterns that a function finds in the texts, equal ones as one row with their total weight."""
 
     def patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, FEATURE_SLICE_BYTES):
-            yield pa.record_batch({"held": _feature_lists(batch["text"], names)})
+        return (patterns_of(batch["text"]) for batch in text_slices(batches))
 
-    held = examples.where("toxic").mapInArrow(patterns, "held array<int>")
-    return held.groupBy("held").agg(F.count("*").alias("weight")).toArrow()
+    found = examples.mapInArrow(patterns, from_arrow_schema(PATTERN_SCHEMA))
+    return found.groupBy("held", "amounts").agg(F.sum("weight").alias("weight")).toArrow()
 
 
-def _counterfactual_changes(examples: DataFrame, names: pa.Array, identity_terms: Sequence[Sequence[str]]) -> pa.Table:
-    """``lost, gained, weight``: the features that swaps change. The swaps of one term in one sentence weigh 1."""
+def _swap_effects(texts: pa.Array, names: pa.Array, identity_terms: Sequence[Sequence[str]]) -> pa.RecordBatch:
+    """By how much swapping identity terms changes the features. The swaps of one term in one sentence weigh 1."""
     others = {term: [other for other in kind if other != term] for kind in identity_terms for term in kind}
     mention = rf"(?i)\b(?:{'|'.join(map(re.escape, others))})\b"
-
-    def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            texts = batch["text"].filter(pc.match_substring_regex(batch["text"], mention))
-            pairs, shares = [], []
-            for sentence in pc.list_flatten(pc.split_pattern_regex(pc.utf8_lower(texts), BETWEEN_SENTENCES)).tolist():
-                for term in others.keys() & re.findall(mention, sentence):
-                    for other in others[term]:
-                        pairs += [sentence, re.sub(rf"\b{re.escape(term)}\b", other, sentence)]
-                        shares.append(1 / len(others[term]))
-            held = [set(features) for features in _feature_lists(pa.array(pairs, pa.string()), names).tolist()]
-            weights = Counter()
-            for before, after, share in zip(held[::2], held[1::2], shares, strict=True):
-                weights[tuple(sorted(before - after)), tuple(sorted(after - before))] += share
-            if weights:
-                lost, gained = (pa.array(side, pa.list_(pa.int32())) for side in zip(*weights))
-                yield pa.record_batch({"lost": lost, "gained": gained, "weight": [*weights.values()]})
-
-    changed = examples.mapInArrow(changes, "lost array<int>, gained array<int>, weight double")
-    return changed.groupBy("lost", "gained").agg(F.sum("weight").alias("weight")).toArrow()
-
-
-class _Incidence:
-    """A column of lists of features as a sparse matrix of zeros and ones."""
-
-    def __init__(self, lists: pa.ChunkedArray, n_features: int):
-        self._rows, self._features = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
-        self._n_rows, self._n_features = len(lists), n_features
+    mentioning = pc.utf8_lower(texts.filter(pc.match_substring_regex(texts, mention)))
+    pairs, shares = [], []
+    for sentence in pc.list_flatten(pc.split_pattern_regex(mentioning, BETWEEN_SENTENCES)).tolist():
+        for term in others.keys() & re.findall(mention, sentence):
+            for other in others[term]:
+                pairs += [sentence, re.sub(rf"\b{re.escape(term)}\b", other, sentence)]
+                shares.append(1 / len(others[term]))
+
+    listed = _feature_lists(pa.array(pairs, pa.string()), names).to_pylist()
+    amounts, weights = [Counter(dict(zip(row["held"], row["amounts"]))) for row in listed], Counter()
+    for before, after, share in zip(amounts[::2], amounts[1::2], shares, strict=True):
+        after.subtract(before)
+        changed = sorted(feature for feature, change in after.items() if change)
+        weights[tuple(changed), tuple(after[feature] for feature in changed)] += share
+    rows = [dict(zip(PATTERN_SCHEMA.names, (*pattern, weight))) for pattern, weight in weights.items()]
+    return pa.RecordBatch.from_pylist(rows, PATTERN_SCHEMA)
+
+
+class _Amounts:
+    """The amounts of one sign in a table of patterns, as a sparse matrix."""
+
+    def __init__(self, patterns: pa.Table, n_features: int, sign: int = 1):
+        self._rows = pc.list_parent_indices(patterns["held"]).to_numpy()
+        self._features, amounts = (pc.list_flatten(patterns[name]).to_numpy() for name in ("held", "amounts"))
+        self._amounts, self._n_rows, self._n_features = np.maximum(sign * amounts, 0), len(patterns), n_features
 
     def per_row(self, by_feature: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, by_feature[self._features], self._n_rows)
+        return np.bincount(self._rows, self._amounts * by_feature[self._features], self._n_rows)
 
     def per_feature(self, by_row: np.ndarray) -> np.ndarray:
-        return np.bincount(self._features, by_row[self._rows], self._n_features)
+        return np.bincount(self._features, self._amounts * by_row[self._rows], self._n_features)
 
 
 def fit_toxicity(
@@ -224,11 +244,11 @@ def fit_toxicity(
     examples = _examples(docs, labels, max_examples, seed)
     features = _telling_features(examples, max_features)
     names = features["feature"].combine_chunks()
-    patterns = _toxic_patterns(examples.rows, names)
-    swaps = _counterfactual_changes(examples.rows, names, identity_terms)
-    held, lost, gained = (_Incidence(it, len(names)) for it in (patterns["held"], swaps["lost"], swaps["gained"]))
+    patterns = _gathered(examples.rows.where("toxic"), lambda texts: _feature_lists(texts, names))
+    swaps = _gathered(examples.rows, lambda texts: _swap_effects(texts, names, identity_terms))
+    held, lost, gained = _Amounts(patterns, len(names)), _Amounts(swaps, len(names), -1), _Amounts(swaps, len(names))
     n_toxic, strain = patterns["weight"].to_numpy(), 2 * counterfactual_penalty * swaps["weight"].to_numpy()
-    n_clean, doubt = features["n_clean"].to_numpy(), (CONVINCING / np.maximum(features["support"], 1)) ** 4
+    in_clean, doubt = features["clean_amount"].to_numpy(), (CONVINCING / np.maximum(features["support"], 1)) ** 4
 
     # The gradient is "down - up", and each weight is scaled by a damped ratio of the two.
     base, weights = 0.01, np.full(len(names), 0.01)
@@ -237,7 +257,7 @@ def fit_toxicity(
         unexplained = n_toxic * np.exp(-evidence) / -np.expm1(-evidence)
         before, after = strain * lost.per_row(weights), strain * gained.per_row(weights)
         up = held.per_feature(unexplained) + lost.per_feature(after) + gained.per_feature(before)
-        down = n_clean + PRIOR_TEXTS + doubt * weights + lost.per_feature(before) + gained.per_feature(after)
+        down = in_clean + PRIOR_TEXTS + doubt * weights + lost.per_feature(before) + gained.per_feature(after)
         weights *= (up / down) ** DAMPING
         base *= ((unexplained.sum() + PRIOR_TEXTS / base) / (examples.n_rows - n_toxic.sum() + 1)) ** DAMPING
     kept = {name: weight for name, weight in zip(names.tolist(), weights.round(6).tolist()) if weight}

@@ -60,12 +60,14 @@ def test_training_keeps_to_its_bound_of_examples(biased):
     assert toxicity._examples(*biased, max_examples=25, seed=1).n_rows == 25
 
 
-def test_the_job_is_accurate_on_held_out_documents(spark, large_dir):
-    found = {row.doc_id: row for row in jobs.toxicity_scores(spark, large_dir).collect()}
-    assert sorted(found) == sorted(doc_id for doc_id, in stored(large_dir, "documents", "doc_id"))
+@pytest.mark.parametrize("data", ["medium_dir", "large_dir"])
+def test_the_job_is_accurate_on_held_out_documents(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    found = {row.doc_id: row for row in jobs.toxicity_scores(spark, data_dir).collect()}
+    assert sorted(found) == sorted(doc_id for doc_id, in stored(data_dir, "documents", "doc_id"))
     for doc_id, held_out, score, predicted in found.values():
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) and predicted == (score >= 0.3)
-    labels = stored(large_dir, "labels", "doc_id", "toxic")
+    labels = stored(data_dir, "labels", "doc_id", "toxic")
     outcomes = Counter((toxic, found[doc_id].predicted) for doc_id, toxic in labels if found[doc_id].held_out)
     assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[1, 0]) > 0
     assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]
