@@ -35,7 +35,8 @@ def _at_even_steps(series: DataFrame, n_steps: int) -> DataFrame:
 
 
 def _at_own_points(series: DataFrame) -> DataFrame:
-    return series.select("*", F.posexplode("points.x").alias("step_no", "at"))
+    """These places are numbered from 0 downwards, which sets them apart from the even steps."""
+    return series.select("*", F.posexplode("points.x").alias("step_no", "at")).withColumn("step_no", -F.col("step_no"))
 
 
 def _coefficients(places: DataFrame, span: float) -> DataFrame:
@@ -84,14 +85,14 @@ def _coefficients(places: DataFrame, span: float) -> DataFrame:
     return rows.select("series", "step_no", "at", "x", "y", coefficient.alias("coefficient"))
 
 
-def _fit(places: DataFrame, span: float) -> DataFrame:
-    fits = _coefficients(places, span).groupBy("series", "step_no", F.col("at").alias("x"))
-    return fits.agg(F.expr("sum(coefficient * y) AS fitted"), F.expr("sum(coefficient * coefficient) AS leverage"))
+def _fit(places: DataFrame, span: float, *further: str) -> DataFrame:
+    fits = _coefficients(places, span).groupBy("series", "step_no", "at")
+    return fits.agg(*map(F.expr, ["sum(coefficient * y) AS fitted", *further])).withColumnRenamed("at", "x")
 
 
 def smooth(points: DataFrame, span: float = SPAN, n_steps: int = N_STEPS) -> DataFrame:
     """The trend of every series at even steps over its range: ``series, step_no, x, fitted``."""
-    return _fit(_at_even_steps(_gather(points), n_steps), span).drop("leverage")
+    return _fit(_at_even_steps(_gather(points), n_steps), span)
 
 
 def _residual_rows(series: DataFrame, span: float) -> DataFrame:
@@ -118,21 +119,23 @@ def _sum_tile(tile: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _noise(series: DataFrame, span: float, confidence: float) -> DataFrame:
-    """Per series, the ``variance`` about the trend and the ``critical`` multiple of a standard error."""
+def _noise(own_fits: DataFrame, confidence: float) -> DataFrame:
+    """Per series, the ``variance`` about the trend and the ``critical`` multiple of a standard error.
+
+    Each point brings its ``residual`` and, as ``entries``, its row of M: the identity minus the smoother.
+    """
 
     @F.pandas_udf("double")
     def critical(degrees: pd.Series) -> pd.Series:
         return degrees.map(lambda value: student_t_critical(confidence, value))
 
     tiles = (
-        _residual_rows(series, span)
-        .selectExpr("*", f"explode(sequence(0, (size(entries) - 1) DIV {BLOCK_POINTS})) AS other")
-        .withColumn("block", F.expr(f"step_no DIV {BLOCK_POINTS}"))
+        own_fits.selectExpr("*", f"explode(sequence(0, (size(entries) - 1) DIV {BLOCK_POINTS})) AS other")
+        .withColumn("block", F.expr(f"-step_no DIV {BLOCK_POINTS}"))
         .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
         .groupBy("series", "low", "high")
     )
-    schema = f"series {dict(series.dtypes)['series']}, squared_error double, trace double, square_trace double"
+    schema = f"series {dict(own_fits.dtypes)['series']}, squared_error double, trace double, square_trace double"
     return (
         tiles.applyInPandas(_sum_tile, schema)
         .groupBy("series")
@@ -151,9 +154,15 @@ def smooth_with_band(
 ) -> DataFrame:
     """``smooth`` with ``std_error, lower_bound, upper_bound``; null if the noise cannot be estimated."""
     series = checkpoint(_gather(points))
+    sums = (
+        "sum(coefficient * coefficient) AS leverage",
+        "sum((double(x = at) - coefficient) * y) AS residual",
+        "sort_array(collect_list(struct(x, double(x = at) - coefficient AS entry))).entry AS entries",
+    )
+    places = checkpoint(_fit(_at_even_steps(series, n_steps).unionByName(_at_own_points(series)), span, *sums))
     fitted, std_error = F.col("fitted"), F.sqrt(F.col("variance") * F.col("leverage"))
     margin = F.col("critical") * std_error
-    fits = _fit(_at_even_steps(series, n_steps), span).join(_noise(series, span, confidence), "series", "left")
+    fits = places.where("step_no > 0").join(_noise(places.where("step_no <= 0"), confidence), "series", "left")
     return fits.select(
         "series",
         "step_no",
