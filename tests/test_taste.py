@@ -205,3 +205,13 @@ def test_factor_recommendations_are_catalogued_and_unrated(spark, request, data)
         assert set(own.movie_id) <= unrated
         assert list(own.place) == list(range(1, min(10, len(unrated)) + 1))
         assert own.prediction.is_monotonic_decreasing
+
+
+def test_factor_lists_hold_more_and_better_held_out_movies_than_additive_ones(spark, medium_dir):
+    test = frame(medium_dir, "test")
+    by_factors, additive = (
+        test.merge(JOBS[job](spark, medium_dir).select(PAIR).toArrow().to_pandas()).rating
+        for job in ("latent_factor_recommendations", "recommend_unseen_movies")
+    )
+    assert (by_factors >= 4).sum() > (additive >= 4).sum() > 0
+    assert by_factors.mean() > additive.mean() > test.rating.mean() + 0.5
