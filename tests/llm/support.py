@@ -1,7 +1,9 @@
 """Helpers for comparing the corpus operators with plain Python."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import combinations
 
 import duckdb
 import pyarrow as pa
@@ -9,7 +11,9 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from halfstar.llm.shingles import Similarity
 from halfstar.llm.tables import SCHEMAS
+from tests.llm.made_up import id_order
 from tests.support import physical_plan
 
 
@@ -31,6 +35,30 @@ def stated(statement: str, data_dir: str) -> pa.Table:
     return connection.sql(statement).to_arrow_table()
 
 
+def _shingles(text: str | None, n_words: int) -> set[tuple]:
+    words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
+    return {tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, bool(words)))}
+
+
+def every_pair(rows, similarity: Similarity) -> list[tuple]:
+    """``doc_id, n_shingles, component_id, n_links`` for each row."""
+    sets, partners = [_shingles(text, similarity.n_words) for _, text in rows], defaultdict(set)
+    for (one, these), (other, those) in combinations(enumerate(sets), 2):
+        if 100 * min(len(these), len(those)) >= similarity.percent * max(len(these), len(those), 1):
+            common = len(these & those)
+            if 100 * common >= similarity.percent * (len(these) + len(those) - common):
+                partners[one].add(other)
+                partners[other].add(one)
+    components = {}
+    for first in sorted(range(len(rows)), key=lambda at: id_order(rows[at][0])):
+        reached = [first]
+        while reached:
+            if (at := reached.pop()) not in components:
+                components[at] = rows[first][0]
+                reached += partners[at]
+    return [(row[0], len(sets[at]), components[at], len(partners[at])) for at, row in enumerate(rows)]
+
+
 def runs_python(rows: DataFrame) -> bool:
     """Whether the plan starts Python workers."""
     return any(word in physical_plan(rows) for word in ("Python", "Pandas", "Arrow"))

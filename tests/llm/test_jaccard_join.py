@@ -1,9 +1,7 @@
 """The Jaccard join against comparing every pair."""
 
 import random
-import re
-from collections import Counter, defaultdict
-from itertools import combinations
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -16,35 +14,11 @@ from halfstar.llm.jaccard_join import drop_near_copies, similar_documents
 from halfstar.llm.shingles import Similarity
 from halfstar.llm.tables import row_keys
 from halfstar.sources.scratch import literal_table
-from tests.llm.made_up import documents, edited, id_order, odd_rows, prose
-from tests.llm.support import bag, stored
+from tests.llm.made_up import documents, edited, odd_rows, prose
+from tests.llm.support import bag, every_pair, stored
 from tests.support import tuples, without_broadcasts
 
 
-def shingles(text: str | None, n_words: int) -> set[tuple]:
-    words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-    return {tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, bool(words)))}
-
-
-def every_pair(rows, similarity: Similarity) -> list[tuple]:
-    """``doc_id, n_shingles, component_id, n_links`` for each row."""
-    sets, partners = [shingles(text, similarity.n_words) for _, text in rows], defaultdict(set)
-    for (one, these), (other, those) in combinations(enumerate(sets), 2):
-        if 100 * min(len(these), len(those)) >= similarity.percent * max(len(these), len(those), 1):
-            common = len(these & those)
-            if 100 * common >= similarity.percent * (len(these) + len(those) - common):
-                partners[one].add(other)
-                partners[other].add(one)
-    components = {}
-    for first in sorted(range(len(rows)), key=lambda at: id_order(rows[at][0])):
-        reached = [first]
-        while reached:
-            if (at := reached.pop()) not in components:
-                components[at] = rows[first][0]
-                reached += partners[at]
-    return [(row[0], len(sets[at]), components[at], len(partners[at])) for at, row in enumerate(rows)]
-
-
 def tangled_rows() -> list[tuple]:
     """A crowd of near copies, a chain, shared passages, exact ties and short texts over very few words."""
     chance, crowd, chain = random.Random(3), prose("crowd", 150), prose("chain", 400).split()

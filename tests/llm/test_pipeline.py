@@ -11,8 +11,7 @@ from halfstar.llm.tables import read_corpus_table
 from halfstar.session import side_by_side
 from halfstar.sources.store import read_table
 from tests.llm.made_up import documents, library_ids, odd_rows
-from tests.llm.support import bag, stored
-from tests.llm.test_jaccard_join import every_pair
+from tests.llm.support import bag, every_pair, stored
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, medium_dir):
