@@ -66,9 +66,9 @@ class VectorIndex:
     dtype: np.dtype
 
 
-def _probes_needed(points: np.ndarray, lists: np.ndarray, centroids: np.ndarray, recall: float) -> int:
+def _probes_needed(points: np.ndarray, centroids: np.ndarray, recall: float) -> int:
     """How many lists hold that share of the true neighbours of some of the points, found by brute force."""
-    ranks = []
+    lists, ranks = _nearest(points, centroids), []
     for trial, point in enumerate(points[:TRIAL_QUERIES, None]):
         distances = squared_distances(point, points)[0]
         distances[trial] = np.inf
@@ -81,23 +81,25 @@ def _fit_layout(sample: np.ndarray, n_rows: int, recall: float, seed: int) -> La
     centre = np.median(sample.astype(np.float64), axis=0)
     rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(centre), len(centre))))
     points = (sample - centre) @ rotation
-    centroids = points[: max(1, min(round(n_rows**0.5), len(points) // SAMPLE_ROWS_PER_LIST))]
+    # Lists suit the points that shaped them better than any others, so they are tried out on the second half.
+    fitted, tried = points[: (len(points) + 1) // 2], points[len(points) // 2 :]
+    centroids = fitted[: max(1, min(round(n_rows**0.5), len(points) // SAMPLE_ROWS_PER_LIST))]
     for _ in range(KMEANS_STEPS):
-        lists = _nearest(points, centroids)
+        lists = _nearest(fitted, centroids)
         sums, counts = np.zeros_like(centroids), np.bincount(lists, minlength=len(centroids))
-        np.add.at(sums, lists, points)
+        np.add.at(sums, lists, fitted)
         centroids = sums[counts > 0] / counts[counts > 0, None]
 
     lists = _nearest(points, centroids)
     expected_rows = (np.bincount(lists, minlength=len(centroids)) + 1) * n_rows / len(points)
     n_shards = 1 + (expected_rows // SHARD_ROWS).astype(np.int32)
-    return Layout(centre, rotation, centroids, n_shards, _probes_needed(points, lists, centroids, recall))
+    return Layout(centre, rotation, centroids, n_shards, _probes_needed(tried, centroids, recall))
 
 
 def build_index(vectors: DataFrame, sample_rows: int = 2**15, recall: float = 0.98, seed: int = 1) -> VectorIndex:
     """Index every usable row ``vec_id, embedding``.
 
-    The lists are fitted on a seeded sample of at most ``sample_rows`` rows. Brute force on that sample then
+    The lists are fitted on half of a seeded sample of at most ``sample_rows`` rows. Brute force on the other half
     shows how many of them a query must probe to find the share ``recall`` of its neighbours.
 
     A row takes no part if its id or vector is null, if the vector is empty or zero or holds a null or
