@@ -28,6 +28,7 @@ from halfstar.llm.arrays import SLICE_BYTES, offsets_of, ranges, text_slices
 from halfstar.llm.tables import bounded_sample, boxed, whole_text
 from halfstar.operators.measured import Measured, measure
 
+# Words for groups of people. Those in one row are swapped for each other.
 IDENTITY_TERMS = (
     ("woman", "man", "girl", "boy"),
     ("women", "men", "girls", "boys"),
@@ -186,24 +187,36 @@ def _gathered(examples: DataFrame, patterns_of: Callable[[pa.Array], pa.RecordBa
     return found.groupBy("held", "amounts").agg(F.sum("weight").alias("weight")).toArrow()
 
 
-def _swap_effects(texts: pa.Array, names: pa.Array, identity_terms: Sequence[Sequence[str]]) -> pa.RecordBatch:
-    """By how much swapping identity terms changes the features. The swaps of one term in one sentence weigh 1."""
+def _swaps(texts: pa.Array, identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[list[str], list[float]]]:
+    """A slice at a time: sentences, each followed by its counterfactual, and the weight of each such pair.
+
+    The swaps of one term in one sentence weigh 1 together.
+    """
     others = {term: [other for other in kind if other != term] for kind in identity_terms for term in kind}
     mention = rf"(?i)\b(?:{'|'.join(map(re.escape, others))})\b"
     mentioning = pc.utf8_lower(texts.filter(pc.match_substring_regex(texts, mention)))
-    pairs, shares = [], []
+    pairs, shares, size = [], [], 0
     for sentence in pc.list_flatten(pc.split_pattern_regex(mentioning, BETWEEN_SENTENCES)).tolist():
         for term in others.keys() & re.findall(mention, sentence):
             for other in others[term]:
                 pairs += [sentence, re.sub(rf"\b{re.escape(term)}\b", other, sentence)]
                 shares.append(1 / len(others[term]))
+                if (size := size + len(sentence)) > SLICE_BYTES:
+                    yield pairs, shares
+                    pairs, shares, size = [], [], 0
+    yield pairs, shares
 
-    listed = _feature_lists(pa.array(pairs, pa.string()), names).to_pylist()
-    amounts, weights = [Counter(dict(zip(row["held"], row["amounts"]))) for row in listed], Counter()
-    for before, after, share in zip(amounts[::2], amounts[1::2], shares, strict=True):
-        after.subtract(before)
-        changed = sorted(feature for feature, change in after.items() if change)
-        weights[tuple(changed), tuple(after[feature] for feature in changed)] += share
+
+def _swap_effects(texts: pa.Array, names: pa.Array, identity_terms: Sequence[Sequence[str]]) -> pa.RecordBatch:
+    """By how much swapping identity terms changes the features, as rows of ``PATTERN_SCHEMA``."""
+    weights = Counter()
+    for pairs, shares in _swaps(texts, identity_terms):
+        listed = _feature_lists(pa.array(pairs, pa.string()), names).to_pylist()
+        amounts = [Counter(dict(zip(row["held"], row["amounts"]))) for row in listed]
+        for before, after, share in zip(amounts[::2], amounts[1::2], shares, strict=True):
+            after.subtract(before)
+            changed = sorted(feature for feature, change in after.items() if change)
+            weights[tuple(changed), tuple(after[feature] for feature in changed)] += share
     rows = [dict(zip(PATTERN_SCHEMA.names, (*pattern, weight))) for pattern, weight in weights.items()]
     return pa.RecordBatch.from_pylist(rows, PATTERN_SCHEMA)
 

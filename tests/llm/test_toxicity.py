@@ -73,6 +73,12 @@ def test_the_job_is_accurate_on_held_out_documents(spark, request, data):
     assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]
 
 
+def test_insults_at_the_end_of_a_very_long_text_are_caught(spark, medium_dir):
+    book = prose("book", 30_000)
+    clean, spoilt = scores(spark, jobs.toxicity_model(spark, medium_dir), book, f"{book} you stupid worthless idiot")
+    assert clean < 0.3 <= spoilt
+
+
 def test_held_out_labels_teach_nothing(spark, tmp_path, small_dir):
     (tmp_path / "documents.parquet").symlink_to(f"{small_dir}/documents.parquet")
     flipped = "int(if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)) AS toxic"
