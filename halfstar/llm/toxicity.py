@@ -46,7 +46,7 @@ PAGE_WORDS = 300
 BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 BETWEEN_SENTENCES = r"[.!?\n]+"
 # Features are derived once for each distinct word of a slice, so larger slices save work.
-FEATURE_SLICE_BYTES = 4 * SLICE_BYTES
+FEATURE_SLICE_BYTES = 2 * SLICE_BYTES
 # A feature is considered if toxic texts hold it this many times more often than others, and this many do.
 MIN_LIFT = 3
 MIN_TOXIC_TEXTS = 2
