@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.chunk_dedup import remove_repeated_passages
+from halfstar.llm.dialogue_repair import repair_conversations, repaired_turns
 from halfstar.llm.exact_dedup import mark_copies
+from halfstar.llm.exact_search import build_approximation_file, highest_inner_products
 from halfstar.llm.jaccard_join import similar_documents
 from halfstar.llm.mixing import Recipe, plan_mixture
 from halfstar.llm.packing import cut_pieces, pack_pieces
@@ -17,6 +19,8 @@ from halfstar.llm.toxicity import ToxicityModel, fit_toxicity
 from halfstar.llm.url_filter import judge_urls, rule_table
 from halfstar.llm.vector_index import build_index
 from halfstar.llm.vector_search import nearest_neighbours
+from halfstar.llm.vectors import integer_vectors
+from halfstar.llm.whitening import fit_whitening
 from halfstar.sources.scratch import output_folder
 
 FILE_END_ID = 2
@@ -137,3 +141,33 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences, with a checksum of its ids."""
     pieces = cut_pieces(_documents(spark, data_dir), Encoder(spark), SEQUENCE_TOKENS, SEQUENCE_END_ID, "<u4")
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four leading components at unit variance, with what they explain and how white they are.
+
+    Entries count in steps of 1/256. A deviation that is too large for a bigint is null.
+    """
+    points = integer_vectors(read_corpus_table(spark, data_dir, "embeddings"), 256)
+    fit = fit_whitening(points, n_components=4)
+    rows = fit.transform(points).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.n).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        "whitened",
+        F.lit(fit.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(fit.identity_error()).alias("identity_error"),
+    )
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly the 20 best-matching embeddings, in steps of 1/64, of each one whose id is divisible by 20."""
+    points = integer_vectors(read_corpus_table(spark, data_dir, "embeddings"), 64)
+    return highest_inner_products(build_approximation_file(points), points.where("vec_id % 20 = 0"), k=20)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make user and assistant alternate."""
+    return repaired_turns(repair_conversations(read_corpus_table(spark, data_dir, "conversations")))

@@ -28,3 +28,19 @@ SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_s
 FROM digests
 WINDOW equal AS (PARTITION BY text_sha256)
 """
+
+TOP_INNER_PRODUCTS = """
+WITH points AS (
+    SELECT vec_id, list_transform(embedding, lambda entry: floor(64 * entry::DOUBLE)) AS point
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda entry: isfinite(entry))) = len(embedding)
+),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.point, c.point)::BIGINT AS score
+    FROM points q JOIN points c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 20
+"""

@@ -1,5 +1,6 @@
-"""Documents for tests. All texts, including the deliberately odd ones, are made up."""
+"""Documents and vectors for tests. All texts, including the deliberately odd ones, are made up."""
 
+import math
 import os
 import random
 from collections.abc import Iterable
@@ -14,8 +15,10 @@ from halfstar.sources.scratch import literal_table
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = (
     "row id_key text_key digest serial score epoch budget domain draw left size n n_tokens start length ids "
-    "component_id sequence_id offset host rule rank list _hash _salt"
+    "component_id sequence_id offset host rule rank list _hash _salt part state after given symbols count point group "
+    "width word bits place"
 ).split() + ["a.b", "two words"]
+UNUSABLE_VECTORS = None, [None], [1.0, None], [math.nan, 1.0], [None, math.nan], [math.inf, 1.0], [-math.inf, 1.0]
 
 
 def prose(seed: int | str, n_words: int) -> str:
@@ -64,6 +67,11 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return with_clashing_columns(literal_table(spark, padded, "doc_id bigint, text string, lang string, source string"))
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """A table of ``vec_id, embedding``, with clashing columns besides."""
+    return with_clashing_columns(literal_table(spark, rows, "vec_id bigint, embedding array<float>"))
+
+
 def id_order(doc_id: int | None) -> float:
     """Sorts a null id last."""
     return float("inf") if doc_id is None else doc_id
