@@ -1,7 +1,9 @@
 """Array helpers that let a task work on many texts at once, without a Python loop over their words."""
 
+import secrets
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,11 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def row_slices(batches: Iterable[pa.RecordBatch | pa.Table], n_rows: int) -> Iterator[pa.RecordBatch | pa.Table]:
+    """The same rows, at most ``n_rows`` at a time."""
+    return (batch.slice(first, n_rows) for batch in batches for first in range(0, len(batch), n_rows))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``n_bytes`` of ``text``. No text is cut."""
     for batch in batches:
@@ -63,16 +70,41 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each non-empty span of bytes: the sum of its 8-byte limbs, each scrambled with its place."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    limb_at = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-    n_limbs = (ends - starts + 7) >> 3
-    places = np.repeat(starts, n_limbs) + (ranges(0, n_limbs) << 3)
-    left = np.repeat(ends, n_limbs) - places
-    limbs = limb_at[places] & LOW_BYTES[np.minimum(left, 8)]
-    scrambled = mixed(mixed(limbs) + left.astype(np.uint64) * GOLDEN)
-    return np.add.reduceat(scrambled, offsets_of(n_limbs)[:-1])
+class Limbs(NamedTuple):
+    """Non-empty spans of bytes as 8-byte ``values``, the bytes ``left`` from each on, and the ``offsets`` of spans."""
+
+    values: np.ndarray
+    left: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> "Limbs":
+        """A span's last limb is filled up with zeros."""
+        padded = np.concatenate([data, np.zeros(8, np.uint8)])
+        limb_at = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+        n_limbs = (ends - starts + 7) >> 3
+        places = np.repeat(starts, n_limbs) + (ranges(0, n_limbs) << 3)
+        left = np.repeat(ends, n_limbs) - places
+        return cls(limb_at[places] & LOW_BYTES[np.minimum(left, 8)], left, offsets_of(n_limbs))
+
+
+class SpanHash:
+    """A 64-bit hash of spans of bytes under secret keys, which are drawn anew for each instance.
+
+    Texts are untrusted, and any fixed hash this cheap could be inverted to make them collide. A job makes one
+    instance and sends it to all its tasks, so a retried task hashes alike.
+    """
+
+    def __init__(self):
+        self._keys = np.frombuffer(secrets.token_bytes(16), np.uint64)
+
+    def of_limbs(self, limbs: Limbs) -> np.ndarray:
+        """The sum of each span's limbs, every one scrambled with the keys and its place."""
+        scrambled = mixed(mixed(limbs.values + self._keys[0]) + limbs.left.astype(np.uint64) * (self._keys[1] | 1))
+        return np.add.reduceat(scrambled, limbs.offsets[:-1])
+
+    def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return self.of_limbs(Limbs.of(data, starts, ends))
 
 
 def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -1,23 +1,27 @@
-"""Blocked Bloom filters made of Spark expressions, and a join that uses one to leave most rows unshuffled.
+"""Blocked Bloom filters made of Spark expressions, and joins that use them to leave most rows unshuffled.
 
-A key sets a few bits in one 64-bit word, so filters are built with ``bit_or`` and probed with one lookup.
+A key sets a few bits in one 64-bit word, so filters are built with ``bit_or`` and probed with one lookup. A filter
+grows with its keys. As tasks can be sent only so much at a time, it is cut into shards that are probed in turn.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.tables import as_doc_id
 from halfstar.operators.lookup import HotKeys, attach
 from halfstar.operators.measured import Measured
-from halfstar.sources.scratch import checkpoint
+from halfstar.operators.partitioning import for_sketching
+from halfstar.sources.scratch import checkpoint, spill
 
 BITS_PER_PROBE = 4
 KEYS_PER_WORD = 4
-# A filter is sent to every task, so it stops growing at 64 MB. More keys then only let more rows through.
-MAX_WORDS = 2**23
+# A shard takes at most 64 MB.
+SHARD_WORDS = 2**23
 PAGE_WORDS = 256
 
 
@@ -26,58 +30,104 @@ def word_of(hashed: Column, n_words: int) -> Column:
     return F.shiftrightunsigned(hashed, 6 * BITS_PER_PROBE) % n_words
 
 
+def bit_places(hashed: Column) -> list[Column]:
+    """The places, from 0 to 63, of the bits that a 64-bit hash sets in its word."""
+    return [F.shiftright(hashed, 6 * probe).bitwiseAND(63).cast("int") for probe in range(BITS_PER_PROBE)]
+
+
 def bits_of(hashed: Column) -> Column:
     """The bits that a 64-bit hash sets in its word."""
-    places = (F.shiftright(hashed, 6 * probe).bitwiseAND(63).cast("int") for probe in range(BITS_PER_PROBE))
-    return reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in places))
+    one = F.lit(1).cast("bigint")
+    return reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in bit_places(hashed)))
 
 
-@dataclass(frozen=True)
-class BloomFilter:
-    """A filter of ``n_words`` words, stored as the one array of the table ``words``."""
+def computed_once(value: Column) -> Column:
+    """A value for a ``select`` that Spark will not substitute into a later filter, and so compute repeatedly."""
+    return F.explode_outer(F.array(value))
 
-    words: DataFrame
-    n_words: int
 
-    @classmethod
-    def folded(cls, words: DataFrame, n_keys: int) -> "BloomFilter":
-        """Fold the rows ``word, bits`` of a filter whose width is a multiple of ``MAX_WORDS`` to suit ``n_keys``."""
-        n_words = min(MAX_WORDS, 1 << (n_keys // KEYS_PER_WORD).bit_length())
-        blank = words.sparkSession.range(n_words).selectExpr("id AS word", "0L AS bits")
-        placed = words.selectExpr(f"word % {n_words} AS word", "bits").union(blank)
-        paged = placed.withColumn("page", F.expr(f"word div {PAGE_WORDS}")).repartition("page")
-        merged = paged.groupBy("page", "word").agg(F.bit_or("bits").alias("bits"))
-        pages = merged.groupBy("page").agg(F.expr("sort_array(collect_list(struct(word, bits))).bits AS bits"))
-        return cls(checkpoint(pages.selectExpr("flatten(sort_array(collect_list(struct(page, bits))).bits)")), n_words)
+def _count_shards(n_keys: int) -> int:
+    return max(1, math.ceil(n_keys / (KEYS_PER_WORD * SHARD_WORDS)))
 
-    @classmethod
-    def of(cls, table: Measured, hashed: Column) -> "BloomFilter":
-        """The filter of a table's hashes."""
-        words = table.rows.select(word_of(hashed, MAX_WORDS).alias("word"), bits_of(hashed).alias("bits"))
-        return cls.folded(words, table.n_rows)
 
-    def might_contain(self, hashed: Column) -> Column:
-        """True for every hash that was added, and for a few others. ``hashed`` is evaluated several times."""
-        word = self.words.scalar()[word_of(hashed, self.n_words).cast("int")]
-        return bits_of(hashed).bitwiseAND(F.bitwise_not(word)) == 0
+def _shard_ranges(words: DataFrame, by: str, n_shards: int) -> list[Column]:
+    """Conditions on a column that deal any rows into shards, and these rows about evenly. Nulls go to the first."""
+    if n_shards == 1:
+        return [F.lit(True)]
+    quantiles = F.percentile_approx(by, [shard / n_shards for shard in range(1, n_shards)], 100 * n_shards)
+    value, bounds = F.col(by), sorted(set(for_sketching(words).select(quantiles).first()[0] or [0]))
+    between = ((value >= low) & (value < high) for low, high in pairwise(bounds))
+    return [value.isNull() | (value < bounds[0]), *between, value >= bounds[-1]]
 
 
-def computed_once(value: Column) -> Column:
-    """A value for a ``select`` that Spark will not substitute into a later filter, and so compute repeatedly."""
-    return F.explode_outer(F.array(value))
+def _passes(hashed: Column, words: DataFrame, n_keys: int) -> Column:
+    """Probe the rows ``word, bits``, folded into one array that suits ``n_keys``."""
+    n_words = 1 << (max(n_keys - 1, 0) // KEYS_PER_WORD).bit_length()
+    blank = words.sparkSession.range(n_words).selectExpr("id AS word", "0L AS bits")
+    placed = words.selectExpr(f"word % {n_words} AS word", "bits").union(blank)
+    paged = placed.withColumn("page", F.expr(f"word div {PAGE_WORDS}")).repartition("page")
+    merged = paged.groupBy("page", "word").agg(F.bit_or("bits").alias("bits"))
+    pages = merged.groupBy("page").agg(F.expr("sort_array(collect_list(struct(word, bits))).bits AS bits"))
+    shard = checkpoint(pages.selectExpr("flatten(sort_array(collect_list(struct(page, bits))).bits)"))
+    return bits_of(hashed).bitwiseAND(F.bitwise_not(shard.scalar()[word_of(hashed, n_words).cast("int")])) == 0
+
+
+def sift(rows: DataFrame, hashed: Column, words: DataFrame, n_keys: int, by: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash passes a filter, and all the others, neither of them shuffled.
+
+    ``words`` has the ``word, bits`` that ``n_keys`` hashes set, in a filter whose width is a power of two. Shards are
+    ranges of the column ``by``, which both tables have. Each shard scans its own range, so rows that are stored in
+    that order are read once. What an earlier shard has sifted is stored, so that only one is in use at a time.
+    """
+    n_shards = _count_shards(n_keys)
+
+    def sifted(within: Column) -> DataFrame:
+        passed = _passes(F.col("_hash"), words.where(within), n_keys // n_shards)
+        own = rows.where(within).select("*", computed_once(hashed).alias("_hash"))
+        return own.withColumn("_passed", passed).drop("_hash")
+
+    *earlier, last = _shard_ranges(words, by, n_shards)
+    flagged = reduce(DataFrame.union, [*(spill(sifted(within)) for within in earlier), sifted(last)])
+    return flagged.where("_passed").drop("_passed"), flagged.where("NOT _passed").drop("_passed")
+
+
+def _sift_by_keys(
+    rows: DataFrame, table: DataFrame, n_keys: int, keys: Sequence[str], by: str
+) -> tuple[DataFrame, DataFrame]:
+    hashed = F.xxhash64(*keys)
+    words = table.select(by, word_of(hashed, SHARD_WORDS).alias("word"), bits_of(hashed).alias("bits"))
+    return sift(rows, hashed, words, n_keys, by)
+
+
+def sift_documents(docs: DataFrame, table: Measured, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a table's ``keys``, which include ``id_key``, and the rest. Shards go by ``doc_id``."""
+    return _sift_by_keys(docs, table.rows.withColumn("doc_id", as_doc_id("id_key")), table.n_rows, keys, "doc_id")
+
+
+def _with_misses(joined: DataFrame, misses: DataFrame, how: str) -> DataFrame:
+    return joined if how in ("inner", "left_semi") else joined.unionByName(misses, allowMissingColumns=True)
+
+
+def join_documents(docs: DataFrame, table: Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table that matches few documents. However large it is, nearly all other texts stay out of the shuffle."""
+    if table.fits_broadcast:
+        return docs.join(table.join_side, list(keys), how)
+    hits, misses = sift_documents(docs, table, keys)
+    return _with_misses(hits.join(table.join_side, list(keys), how), misses, how)
 
 
 def join_few(rows: DataFrame, table: Measured, on: Sequence[str] | HotKeys, how: str = "inner") -> DataFrame:
-    """Join a table that matches few of the rows, on keys that are never null.
+    """Join a table that matches few of some narrow rows, on keys that are never null. ``HotKeys`` are salted.
 
-    If the table is too large to broadcast, only the rows that pass a Bloom filter of its keys are
-    shuffled. Keys given as ``HotKeys`` are salted.
+    A table that is too large to broadcast sends a filter of its keys ahead if one shard holds them. Scanning
+    unordered rows for each of several shards would cost more than shuffling them.
     """
     keys = list(on.keys if isinstance(on, HotKeys) else on)
-    if table.fits_broadcast:
-        return rows.join(table.join_side, keys, how)
-    likely = BloomFilter.of(table, F.xxhash64(*keys)).might_contain(F.col("_hash"))
-    hashed = rows.select("*", computed_once(F.xxhash64(*keys)).alias("_hash"))
-    hits, misses = hashed.where(likely).drop("_hash"), hashed.where(~likely).drop("_hash")
-    joined = attach(hits, table, on, how) if isinstance(on, HotKeys) else hits.join(table.join_side, keys, how)
-    return joined if how in ("inner", "left_semi") else joined.unionByName(misses, allowMissingColumns=True)
+
+    def joined(some: DataFrame) -> DataFrame:
+        return attach(some, table, on, how) if isinstance(on, HotKeys) else some.join(table.join_side, keys, how)
+
+    if table.fits_broadcast or _count_shards(table.n_rows) > 1:
+        return joined(rows)
+    hits, misses = _sift_by_keys(rows, table.rows, table.n_rows, keys, keys[0])
+    return _with_misses(joined(hits), misses, how)

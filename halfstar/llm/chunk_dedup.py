@@ -1,21 +1,23 @@
 """Removing passages that an earlier document already holds, by content-defined chunking.
 
-A gear hash (Xia and others, 2014) rolls over each text. A chunk starts at every word at which that hash is
-the smallest within a few words, so cuts depend on nearby content only: an insertion moves no cut further
-away, and a passage is cut alike wherever it stands. Chunks are deduplicated by digest. Single chunks recur by
-chance, so only long runs of chunks that were all seen before are removed.
+A gear hash (Xia and others, 2014) rolls over the bytes of each text. A chunk starts wherever that hash is smaller
+than anywhere nearby, so cuts depend on nearby content only: an insertion moves no cut further away, and a passage
+is cut alike wherever it stands and whatever its script. Single chunks recur by chance, so what is deduplicated by
+digest is the passage that begins with each chunk: the fewest consecutive chunks that have enough words.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import GOLDEN, mixed, offsets_of, span_hashes, text_slices, utf8, word_spans
-from halfstar.llm.bloom import join_few
-from halfstar.llm.tables import ROW_KEYS, row_keys, whole_text
+from halfstar.llm.arrays import GOLDEN, SpanHash, mixed, offsets_of, ranges, text_slices, utf8, word_spans
+from halfstar.llm.bloom import join_documents, join_few
+from halfstar.llm.tables import ROW_KEYS, as_doc_id, row_keys, whole_text
 from halfstar.operators.lookup import HotKeys
 from halfstar.operators.measured import measure
 from halfstar.sources.scratch import spill
@@ -23,9 +25,15 @@ from halfstar.sources.scratch import spill
 # A 16-bit gear hash forgets a byte after 16 shifts.
 GEAR = mixed(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
 WINDOW_BYTES = 16
-# The first UTF-8 bytes of kana and ideographs, which are written without spaces and count as a word each.
+# Added to the hash, so that a word is cut only if no other starts nearby, and a character never.
+INSIDE_WORD, NEVER = np.int32(2**16), np.int32(2**17)
+CHARACTER_BYTES = 4
+# The first UTF-8 bytes of kana and ideographs, which count as a word each.
 UNSPACED_SCRIPTS = 0xE3, 0xE9
-CHUNK_SCHEMA = "id_key bigint, text_key bigint, start int, length int, n_words int, digest bigint"
+# Any other text without spaces counts as a word for every so many bytes.
+LONG_WORD_BYTES = 12
+PASSAGE_SCHEMA = "id_key bigint, text_key bigint, start int, end int, first_start int, digest bigint"
+SPAN_FIELDS = "start", "end", "source_id", "source_start"
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -36,84 +44,136 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _chunk_batch(batch: pa.RecordBatch, reach: int) -> pa.RecordBatch:
-    data, offsets = utf8(batch["text"])
-    opens_word = (data >= UNSPACED_SCRIPTS[0]) & (data <= UNSPACED_SCRIPTS[1])
-    opens_word[word_spans(data, offsets)[0]] = True
-    words = np.flatnonzero(opens_word)
-    text_of = np.repeat(np.arange(len(batch)), np.diff(np.searchsorted(words, offsets)))
-
-    # Near the start of a text the window still holds bytes of the text before it.
-    cuts = words - offsets[text_of] >= WINDOW_BYTES
-    hashes = np.where(cuts, gear_hashes(data)[words - 1].astype(np.int32), 2**16)
-    for distance in range(1, reach + 1):
-        apart = text_of[distance:] != text_of[:-distance]
-        cuts[distance:] &= apart | (hashes[distance:] <= hashes[:-distance])
-        cuts[:-distance] &= apart | (hashes[:-distance] <= hashes[distance:])
-    firsts = np.flatnonzero(cuts | (np.diff(text_of, prepend=-1) > 0))
-
-    starts, texts = words[firsts], text_of[firsts]
-    ends = np.minimum(np.append(starts, len(data))[1:], offsets[texts + 1])
-    characters = offsets_of((data & 0xC0) != 0x80)
-    return pa.record_batch(
-        {
-            **{key: batch[key].take(texts) for key in ROW_KEYS},
-            "start": (characters[starts] - characters[offsets[texts]]).astype(np.int32),
-            "length": (characters[ends] - characters[starts]).astype(np.int32),
-            "n_words": np.diff(firsts, append=len(words)).astype(np.int32),
-            "digest": span_hashes(data, starts, ends).view(np.int64),
-        }
-    )
-
-
-def cut_chunks(docs: DataFrame, reach: int = 3) -> DataFrame:
-    """The chunks of every text from its first word on, about ``2 * reach + 1`` words each, in code points."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_chunk_batch(batch, reach) for batch in text_slices(batches))
-
-    return docs.select(*row_keys(), whole_text().alias("text")).mapInArrow(cut, CHUNK_SCHEMA)
-
-
-def _repeated_spans(chunks: DataFrame, min_words: int) -> DataFrame:
-    """The ``starts`` and ``ends`` of each document's long runs of chunks that a smaller id holds too."""
-    holders = chunks.groupBy("digest").agg(F.min("id_key").alias("first"), F.count("*").alias("n"))
-    shared = measure(holders.where("n > 1"))
-    found = join_few(chunks, shared.select("digest", "first"), HotKeys(shared.rows, "digest", counted_by="n"))
-    repeats = found.where("id_key > first").selectExpr(*ROW_KEYS, "start", "start + length AS end", "n_words")
-
-    in_order = Window.partitionBy(*ROW_KEYS).orderBy("start")
-    gap = F.col("start") - F.lag("end", default=-1).over(in_order)
-    # A negative gap is the same chunk again, from a repeated row.
-    spaced = repeats.withColumn("gap", gap).where("gap >= 0")
-    runs = spaced.withColumn("run", F.sum("gap").over(in_order)).groupBy(*ROW_KEYS, "run")
-    spans = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"))
-    long_spans = spans.where(F.col("n_words") >= min_words).groupBy(*ROW_KEYS)
-    return long_spans.agg(*(F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end")))
-
-
-def remove_repeated_passages(docs: DataFrame, min_words: int = 25, reach: int = 3) -> DataFrame:
+def _local_minima(values: np.ndarray, reach: int) -> np.ndarray:
+    """The places whose value is below all others within ``reach``."""
+    least, width = np.pad(values, reach, constant_values=NEVER), 1
+    while step := min(width, reach - width):
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return np.flatnonzero((values < least[: len(values)]) & (values < least[reach + 1 :]))
+
+
+class Chunks(NamedTuple):
+    """For each chunk of some texts: the number of its text, its ends in code points, its words and its digest."""
+
+    texts: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    n_words: np.ndarray
+    digests: np.ndarray
+
+
+@dataclass(frozen=True)
+class Chunker:
+    """Cuts texts into chunks of ``min_bytes`` to ``max_bytes``, about twice the smallest size on average."""
+
+    min_bytes: int = 16
+    max_bytes: int = 128
+    digest: SpanHash = field(default_factory=SpanHash)
+
+    def __post_init__(self):
+        if self.min_bytes < WINDOW_BYTES or self.max_bytes < 3 * self.min_bytes:
+            raise ValueError(f"the smallest chunk needs {WINDOW_BYTES} bytes, and the largest three times the smallest")
+
+    def _with_forced_cuts(self, cuts: np.ndarray, opens_character: np.ndarray) -> np.ndarray:
+        """Divide the stretches that are too long because their content repeats and so has no smallest hash."""
+        lengths, step = np.diff(cuts), self.max_bytes - self.min_bytes - CHARACTER_BYTES
+        n_forced = np.where(lengths > self.max_bytes, (lengths - self.min_bytes) // step, 0)
+        forced = np.repeat(cuts[:-1], n_forced) + step * ranges(1, n_forced)
+        for _ in range(CHARACTER_BYTES - 1):
+            forced -= ~opens_character[forced]
+        return np.sort(np.concatenate([cuts, forced]))
+
+    def cut(self, texts: pa.Array) -> Chunks:
+        """The chunks of all texts, in order. A text below the smallest size is one chunk, and an empty one none."""
+        data, offsets = utf8(texts)
+        opens_character = (data & 0xC0) != 0x80
+        opens_word = (data >= UNSPACED_SCRIPTS[0]) & (data <= UNSPACED_SCRIPTS[1])
+        opens_word[word_spans(data, offsets)[0]] = True
+
+        priorities = np.where(opens_character, np.roll(gear_hashes(data), 1) + INSIDE_WORD * ~opens_word, NEVER)
+        near_an_end = (offsets[:, None] + np.arange(1 - self.min_bytes, self.min_bytes)).ravel()
+        priorities[near_an_end[(near_an_end >= 0) & (near_an_end < len(data))]] = NEVER
+        cuts = np.sort(np.concatenate([np.unique(offsets), _local_minima(priorities, self.min_bytes - 1)]))
+        cuts = self._with_forced_cuts(cuts, opens_character)
+
+        starts, ends = cuts[:-1], cuts[1:]
+        owners = np.searchsorted(offsets, starts, "right") - 1
+        characters = offsets_of(np.add.reduceat(opens_character, starts, dtype=np.int32))
+        before = characters[np.searchsorted(owners, owners)]
+        n_words = np.maximum(np.add.reduceat(opens_word, starts, dtype=np.int32), (ends - starts) // LONG_WORD_BYTES)
+        digests = self.digest(data, starts, ends)
+        return Chunks(owners, characters[:-1] - before, characters[1:] - before, n_words, digests)
+
+
+def _passages(batch: pa.RecordBatch, chunker: Chunker, min_words: int) -> pa.RecordBatch:
+    """The passage from each chunk on. Where too few words are left, the last one is also extended to the text's end."""
+    chunks = chunker.cut(batch["text"])
+    words, text_ends = offsets_of(chunks.n_words), np.searchsorted(chunks.texts, chunks.texts, "right")
+    stops = np.searchsorted(words, words[:-1] + min_words)
+    firsts = np.flatnonzero(stops <= text_ends)
+    closing = firsts[(np.diff(chunks.texts[firsts], append=-1) != 0) & (stops[firsts] < text_ends[firsts])]
+    firsts, stops = np.concatenate([firsts, closing]), np.concatenate([stops[firsts], text_ends[closing]])
+
+    digests = np.zeros(len(firsts), np.uint64)
+    for step in range((stops - firsts).max(initial=0)):
+        longer = np.flatnonzero(firsts + step < stops)
+        digests[longer] = mixed(digests[longer] + chunks.digests[firsts[longer] + step])
+    texts, starts = chunks.texts[firsts], chunks.starts[firsts].astype(np.int32)
+    _, earliest, which = np.unique(digests + texts.astype(np.uint64), return_index=True, return_inverse=True)
+    places = {"start": starts, "end": chunks.ends[stops - 1].astype(np.int32), "first_start": starts[earliest[which]]}
+    keys = {key: batch[key].take(texts) for key in ROW_KEYS}
+    return pa.record_batch(keys | places | {"digest": digests.view(np.int64)})
+
+
+def _repeated_spans(passages: DataFrame) -> DataFrame:
+    """For each document with passages that a smaller id holds too: a list for each of the ``SPAN_FIELDS``."""
+    source = F.min("id_key").alias("source"), F.min_by("first_start", "id_key").alias("source_start")
+    shared = measure(passages.groupBy("digest").agg(*source, F.count("*").alias("n")).where("n > 1"))
+    sources, hot = shared.select("digest", "source", "source_start"), HotKeys(shared.rows, "digest", counted_by="n")
+    found = join_few(passages.drop("first_start"), sources, hot).where("id_key > source")
+    repeats = found.selectExpr(*ROW_KEYS, "start", "end", "source", "source_start - start AS shift")
+
+    # Passages overlap. They form one span only as long as they continue each other in the source as well.
+    in_order = Window.partitionBy(*ROW_KEYS).orderBy("start", "end")
+    pieces = repeats.withColumn("covered", F.lag("end", default=0).over(in_order)).where("covered < end")
+    origin = F.struct("source", "shift")
+    opens = (F.col("start") > F.col("covered")) | ~origin.eqNullSafe(F.lag(origin).over(in_order))
+    numbered = pieces.withColumn("opens", opens).withColumn("span", F.count_if("opens").over(in_order))
+    extent = F.expr("min(greatest(start, covered)) AS start"), F.max("end").alias("end")
+    spans = numbered.groupBy(*ROW_KEYS, "span", "source", "shift").agg(*extent)
+    span = F.struct("start", "end", as_doc_id("source").alias("source_id"), F.expr("start + shift AS source_start"))
+    listed = spans.groupBy(*ROW_KEYS).agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    return listed.select(*ROW_KEYS, *(f"spans.{name}" for name in SPAN_FIELDS))
+
+
+def remove_repeated_passages(docs: DataFrame, min_words: int = 25, chunker: Chunker | None = None) -> DataFrame:
     """For every row: ``doc_id``, the ``text`` that is left, ``removed_chars`` and the ``removed_spans``.
 
-    A run of at least ``min_words`` words goes if each of its chunks also occurs under a smaller ``doc_id``.
-    The chunks that straddle a passage's ends stay, some ten words in all, so the default suits passages of
-    fifty words and more. Spans are ``start, end`` in code points of the original text, the end excluded.
+    Consecutive chunks of at least ``min_words`` words go if they stand in the same order under a smaller ``doc_id``.
+    The chunks that straddle a passage's ends stay, some ten words in all, so the default suits passages of fifty
+    words and more. A span is ``start, end, source_id, source_start`` in code points of the original texts, the end
+    excluded. The source holds it word for word, so every text can be restored.
 
     Texts of any length are chunked whole. A null text comes back as the empty one. Rows of one id, repeated or
     not, take nothing from each other, nor does a text from itself, and a null id counts as the largest.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    spans = measure(_repeated_spans(spill(cut_chunks(docs, reach)), min_words))
-    texts = join_few(docs.select("doc_id", whole_text().alias("text"), *row_keys()), spans, ROW_KEYS, "left")
+    chunker = chunker or Chunker()
+
+    def list_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_passages(batch, chunker, min_words) for batch in text_slices(batches))
+
+    texts = docs.select("doc_id", whole_text().alias("text"), *row_keys())
+    spans = measure(_repeated_spans(spill(texts.mapInArrow(list_passages, PASSAGE_SCHEMA))))
     between = F.zip_with(
-        F.array_prepend("ends", 0),
-        F.array_append("starts", F.length("text")),
+        F.array_prepend("end", 0),
+        F.array_append("start", F.length("text")),
         lambda start, end: F.substr("text", start + 1, end - start),
     )
-    removed = F.expr("ifnull(zip_with(starts, ends, (a, b) -> named_struct('start', a, 'end', b)), array())")
-    return texts.select(
+    removed = F.coalesce(F.arrays_zip(*SPAN_FIELDS), F.array())
+    return join_documents(texts, spans, ROW_KEYS, "left").select(
         "doc_id",
-        F.when(F.col("starts").isNull(), F.col("text")).otherwise(F.array_join(between, "")).alias("text"),
+        F.when(F.col("start").isNull(), F.col("text")).otherwise(F.array_join(between, "")).alias("text"),
         F.aggregate(removed, F.lit(0).cast("bigint"), lambda n, it: n + it["end"] - it["start"]).alias("removed_chars"),
         removed.alias("removed_spans"),
     )

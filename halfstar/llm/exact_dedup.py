@@ -1,8 +1,9 @@
 """Exact deduplication in two passes around a Bloom filter, in Spark expressions only.
 
-The first pass adds every text's hash to a wide Bloom filter that is spread over the cluster by word, and
-keeps the words in which some bit was set twice. The second pass tests each row against those words. Only
-the rows that may be repeated are shuffled and compared by SHA-256; all others pass straight through.
+The first pass adds every text's hash to a filter that is sized by the number of rows and cut into pages. Each
+partition builds its own pages, which tell the bits it has seen from those it has seen twice, and only pages are
+shuffled and merged. The second pass tests each row against the bits seen twice. Only the rows that may be repeated
+are shuffled and compared by SHA-256; all others pass straight through.
 
 Texts are equal if they are identical once every run of ASCII white space is one space. A null text is the
 empty text, and texts of any length are hashed whole. Of equal texts the row with the smallest ``doc_id``
@@ -10,10 +11,10 @@ stays, a null id counting as the largest. Of rows that tie, repeated ones includ
 empty table gives an empty result.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from halfstar.llm.bloom import MAX_WORDS, BloomFilter, bits_of, computed_once, word_of
+from halfstar.llm.bloom import BITS_PER_PROBE, bit_places, sift, sift_documents, word_of
 from halfstar.llm.tables import ROW_KEYS, as_doc_id, boxed, row_keys, whole_text
 from halfstar.operators.lookup import HotKeys, attach
 from halfstar.operators.measured import measure
@@ -22,8 +23,9 @@ from halfstar.sources.scratch import spill
 
 # Runs of white space other than a lone space, which would only be replaced by itself.
 UNEVEN_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
-# Empty words take no room, so the first filter can be wide enough for few chance collisions in any corpus.
-WIDE_WORDS = MAX_WORDS * 2**15
+# The filter has a word or two for each row. It has at least this many pages, of at most this many words.
+FEWEST_PAGES = 16
+MOST_PAGE_WORDS = 2**18
 
 
 def text_digest() -> Column:
@@ -31,28 +33,50 @@ def text_digest() -> Column:
     return F.sha2(F.regexp_replace(whole_text(), UNEVEN_SPACE, " "), 256)
 
 
-def _possibly_repeated(rows: DataFrame) -> Column:
-    """A condition that holds for every row whose ``digest`` another row has, and for few others."""
-    hashed = F.xxhash64("digest")
-    probes = rows.select(word_of(hashed, WIDE_WORDS).alias("word"), bits_of(hashed).alias("own"))
-    words = probes.groupBy("word").agg(F.bit_or("own").alias("bits"), F.sum(F.bit_count("own")).alias("n_set"))
-    set_twice = measure(words.where(F.col("n_set") > F.bit_count("bits")).drop("n_set"))
-    return BloomFilter.folded(set_twice.rows, set_twice.n_rows).might_contain(hashed)
+def _as_page(groups: GroupedData, places: Column) -> DataFrame:
+    """A page is nearly empty, so it lists the ``places`` of its bits: once if seen, and twice if seen again."""
+    listed = groups.agg(F.sort_array(places).alias("places"))
+    return listed.selectExpr("page", "filter(places, (place, at) -> NOT place <=> get(places, at - 2)) AS places")
 
 
-def mark_copies(docs: DataFrame) -> DataFrame:
-    """For every row: ``doc_id, keep_id, group_size, kept, text_sha256``. Other columns are ignored."""
-    id_key, _ = row_keys()
+def partition_pages(rows: DataFrame, page_words: int) -> DataFrame:
+    """``page, places``: the pages of each partition's own filter, from the ``word`` and ``hash`` of its rows."""
+    page, word = F.expr(f"word div {page_words} AS page"), F.expr(f"int(word % {page_words})")
+    places = F.array_distinct(F.array(*(64 * word + bit for bit in bit_places(F.col("hash")))))
+    bits = rows.withColumn("origin", F.spark_partition_id()).select("origin", page, F.explode(places).alias("at"))
+    return _as_page(bits.groupBy("origin", "page"), F.collect_list("at"))
+
+
+def seen_twice(pages: DataFrame, page_words: int) -> DataFrame:
+    """Merge the pages, and return the ``word, bits`` that more than one row has set."""
+    merged = _as_page(pages.groupBy("page"), F.flatten(F.collect_list("places")))
+    again = merged.selectExpr("page", "explode(filter(places, (place, at) -> place = get(places, at - 1))) AS place")
+    words = again.groupBy("page", F.expr(f"page * {page_words} + place div 64 AS word"))
+    return words.agg(F.expr("bit_or(shiftleft(1L, place % 64)) AS bits")).drop("page")
+
+
+def sift_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``id_key, serial, digest`` of the rows whose text may be repeated, and of those whose text certainly is not."""
+    n_words = max(FEWEST_PAGES, 1 << docs.count().bit_length())
+    page_words = min(n_words // FEWEST_PAGES, MOST_PAGE_WORDS)
+    hashed = docs.select(row_keys()[0], text_digest().alias("digest")).withColumn("hash", F.xxhash64("digest"))
+    in_order = hashed.withColumn("word", word_of(F.col("hash"), n_words)).sortWithinPartitions("word")
     # Serial numbers tell repeated rows apart. Once stored, a lost task cannot change them.
-    rows = spill(docs.select(id_key, F.monotonically_increasing_id().alias("serial"), text_digest().alias("digest")))
-    suspect = _possibly_repeated(rows)
+    rows = spill(in_order.withColumn("serial", F.monotonically_increasing_id()))
+
+    twice = measure(seen_twice(partition_pages(rows, page_words), page_words), n_bits=F.sum(F.bit_count("bits")))
+    sides = sift(rows, F.col("hash"), twice.rows, (twice.totals["n_bits"] or 0) // BITS_PER_PROBE, by="word")
+    return tuple(side.select("id_key", "serial", "digest") for side in sides)
+
 
-    suspects = rows.where(suspect)
+def mark_copies(docs: DataFrame) -> DataFrame:
+    """For every row: ``doc_id, keep_id, group_size, kept, text_sha256``. Other columns are ignored."""
+    suspects, singles = sift_repeats(docs)
     firsts = suspects.groupBy("digest").agg(F.min(F.struct("id_key", "serial")).alias("kept"), F.count("*").alias("n"))
     groups = measure(firsts.selectExpr("digest", "kept.id_key AS keep_key", "kept.serial AS keep_serial", "n"))
     compared = attach(suspects, groups, HotKeys(groups.rows, "digest", counted_by="n"))
-    single = rows.where(~suspect).selectExpr("*", "id_key AS keep_key", "serial AS keep_serial", "1L AS n")
-    return compared.unionByName(single).select(
+    alone = singles.selectExpr("*", "id_key AS keep_key", "serial AS keep_serial", "1L AS n")
+    return compared.unionByName(alone).select(
         as_doc_id("id_key").alias("doc_id"),
         as_doc_id("keep_key").alias("keep_id"),
         F.col("n").alias("group_size"),
@@ -63,7 +87,7 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that stay, with all their columns unchanged, whatever those are named."""
-    rows = boxed(docs, *row_keys(), computed_once(text_digest()).alias("digest"))
-    suspect = _possibly_repeated(rows)
-    firsts = top_per_group(rows.where(suspect), ["digest"], ROW_KEYS, 1)
-    return rows.where(~suspect).select("row.*").union(firsts.select("row.*"))
+    suspected = measure(sift_repeats(docs)[0].select("id_key"))
+    suspects, singles = sift_documents(boxed(docs, "doc_id", row_keys()[0]), suspected, ["id_key"])
+    digested = suspects.select("row", "doc_id", "row.text").select("row", *row_keys(), text_digest().alias("digest"))
+    return singles.select("row.*").union(top_per_group(digested, ["digest"], ROW_KEYS, 1).select("row.*"))

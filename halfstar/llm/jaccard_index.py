@@ -4,41 +4,49 @@ Every step is a filter that provably loses no link.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import as_ragged_lists, text_slices
+from halfstar.functions.numeric import sql_array
+from halfstar.llm.arrays import SpanHash, as_ragged_lists, row_slices, text_slices
 from halfstar.llm.bloom import join_few
+from halfstar.llm.jaccard_families import edited
 from halfstar.llm.shingles import Similarity
 from halfstar.llm.tables import ROW_KEYS
 from halfstar.operators.lookup import HotKeys, attach
-from halfstar.operators.measured import measure
+from halfstar.operators.measured import Measured, measure
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import checkpoint, spill
 
 # The screen asks a set to share one more of its first shingles for every so many that it has.
 SHINGLES_PER_WITNESS = 16
-# Shingles in no more sets than this are all equally rare, which spares looking up their counts.
+N_LEADS = 13
+# Shingles that are stored no more often than this are all equally rare, which spares looking up their counts.
 RARE_COUNT = 8
-# The sizes of the sets in a family differ by less than this factor.
-FAMILY_SIZE_RATIO = 1.5
+# The top byte of a shingle's key is the logarithm of its count.
+RANK_BITS = 8
+SKETCH_BUCKETS = 32
+BLOCK_ENTRIES = 2**14
+ROWS_PER_BATCH = 1024
 
 
-def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def screen(texts: DataFrame, similarity: Similarity, word_hash: SpanHash) -> DataFrame:
     """For every row of ``texts``: its keys, its set's ``size`` and ``digest``, and whether it ``may_link``.
 
     In any fixed order, a set's j-th shingle in common with a partner is among its first
     ``size - least_overlap + j``. A set whose first shingles by hash are nearly all its own therefore has no
-    partner. That settles most documents after shuffling about a quarter of their shingles.
+    partner. That settles most documents after shuffling about a quarter of their shingles. The others keep how
+    many of those were their own, ``n_own``, and their very first, the ``leads``.
     """
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sets = similarity.sets(batch["text"])
+            sets = similarity.sets(batch["text"], word_hash)
             sizes = np.array([len(own) for own in sets])
             overlaps = similarity.least_overlap(sizes)
             lengths = np.minimum(sizes, sizes - overlaps + 1 + sizes // SHINGLES_PER_WITNESS)
@@ -48,84 +56,102 @@ def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "size": sizes,
                     "digest": [xxhash.xxh3_128_digest(own) for own in sets],
                     "head": as_ragged_lists([own[:length] for own, length in zip(sets, lengths)]),
+                    "leads": as_ragged_lists([own[:N_LEADS] for own in sets]),
                     "most_own": lengths - 1 - overlaps // SHINGLES_PER_WITNESS,
                 }
             )
 
-    schema = "id_key bigint, text_key bigint, size bigint, digest binary, head array<bigint>, most_own bigint"
+    schema = """id_key bigint, text_key bigint, size bigint, digest binary,
+        head array<bigint>, leads array<bigint>, most_own bigint"""
     rows = spill(texts.mapInArrow(heads, schema).withColumn("serial", F.monotonically_increasing_id()))
     shingles = rows.select("serial", F.explode("head").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.min("serial").alias("serial"), F.count("*").alias("n"))
     own = holders.where("n = 1").groupBy("serial").agg(F.count("*").alias("n_own"))
-    judged = rows.join(own, "serial", "left").withColumn("may_link", F.expr("ifnull(n_own, 0) <= most_own"))
-    return checkpoint(judged.select("serial", *ROW_KEYS, "size", "digest", "may_link"))
-
-
-def prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``set_id, size, n_bytes, prefix, family`` for the rows ``set_id, text``.
-
-    The prefix is a set's rarest shingles, enough of them that linked sets share one. Sets of like size whose
-    prefixes lead up to the same shingle form a family. Any grouping would be correct; this one puts a crowd
-    of near copies into a few families, so that the index lists it a few times instead of once for each copy.
+    judged = rows.join(own, "serial", "left").fillna(0, "n_own").withColumn("may_link", F.expr("n_own <= most_own"))
+    kept = "serial", *ROW_KEYS, "size", "digest", "may_link", "n_own", "if(may_link, leads, NULL) AS leads"
+    return checkpoint(judged.selectExpr(*kept))
+
+
+def _pack_prefix(pack: pa.StructScalar, similarity: Similarity) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """The least size, the prefix keys with their earliest positions, and the fullest sketch of any member."""
+    anchor = pack["anchor"].values.to_numpy()
+    sets = [edited(anchor, own.values.to_numpy()) for own in pack["edits"].values]
+    keys, rests, sketch = [], [], np.zeros(SKETCH_BUCKETS, np.int64)
+    for own in sets:
+        own_keys = (own.view(np.uint64) >> RANK_BITS).view(np.int64)
+        if pack["common"].is_valid:
+            common, their_keys = (field.to_numpy() for field in pack["common"].values.flatten())
+            places = np.searchsorted(common, own) % len(common)
+            own_keys = np.where(common[places] == own, their_keys[places], own_keys)
+        rests.append(np.arange(len(own), similarity.least_overlap(len(own)) - 1, -1))
+        keys.append(np.sort(own_keys)[: len(rests[-1])])
+        sketch = np.maximum(sketch, np.bincount(own_keys % SKETCH_BUCKETS, minlength=SKETCH_BUCKETS))
+
+    size, rests = min(map(len, sets)), np.concatenate(rests)
+    longest_first = np.argsort(-rests, kind="stable")
+    keys, firsts = np.unique(np.concatenate(keys)[longest_first], return_index=True)
+    return size, keys, (size - rests[longest_first[firsts]]).astype(np.int32), sketch.astype(np.int32)
+
+
+def prefixes(families: DataFrame, similarity: Similarity) -> DataFrame:
+    """``family, size, keys, positions, sketch`` for each row of ``form_families``.
+
+    A set's prefix is its rarest shingles, enough of them that linked sets share one. Common shingles that have
+    the same holders, as those of a stock paragraph do, share one key. The sketch counts a set's shingles in
+    buckets by key, so a paragraph that only one of two sets has shows there in full.
     """
 
-    def shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield pa.record_batch({"set_id": batch["set_id"], "all": as_ragged_lists(similarity.sets(batch["text"]))})
-
     def prefixes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            sizes, firsts, leads = [], [], []
-            for own, listed in zip(similarity.sets(batch["text"]), batch["common"]):
-                ranks = np.zeros(len(own), np.int8)
-                if listed.is_valid:
-                    common, their_ranks = listed.values.flatten()
-                    ranks[np.searchsorted(own, common)] = their_ranks
-                first = np.argsort(ranks, kind="stable")[: len(own) - similarity.least_overlap(len(own)) + 1]
-                sizes.append(len(own))
-                firsts.append(own[first])
-                leads.append(own[first[ranks[first].argmax()]])
-            columns = {"set_id": batch["set_id"], "size": sizes, "prefix": as_ragged_lists(firsts), "lead": leads}
-            yield pa.record_batch(columns | {"n_bytes": pc.binary_length(batch["text"]).cast(pa.int64())})
-
-    texts = sets.select("set_id", "text")
-    listed = texts.mapInArrow(shingles_of, "set_id bigint, all array<bigint>")
-    shingles = listed.select("set_id", F.explode("all").alias("shingle"))
-    counts = measure(shingles.groupBy("shingle").count().where(F.col("count") > RARE_COUNT))
-    ranks = counts.select("shingle", rank=F.log2("count").cast("tinyint"))
-    ranked = join_few(shingles, ranks, HotKeys(counts.rows, "shingle", counted_by="count"))
-    common = ranked.groupBy("set_id").agg(F.collect_list(F.struct("shingle", "rank")).alias("common"))
-
-    schema = "set_id bigint, size bigint, prefix array<bigint>, lead bigint, n_bytes bigint"
-    ordered = texts.join(common, "set_id", "left").mapInArrow(prefixes_of, schema)
-    family = F.xxhash64("lead", F.floor(F.log(FAMILY_SIZE_RATIO, "size")))
-    return checkpoint(ordered.select("set_id", "size", "n_bytes", "prefix", family.alias("family")))
+        for some in row_slices(batches, ROWS_PER_BATCH):
+            sizes, *lists = zip(*(_pack_prefix(pack, similarity) for pack in some.to_struct_array()))
+            named = dict(zip(("keys", "positions", "sketch"), map(as_ragged_lists, lists)))
+            yield pa.record_batch({"family": some["family"], "size": sizes} | named)
+
+    packs = families.selectExpr("family", "members.set_id[0] AS first_set", "anchor", "members.edits")
+    shingles = packs.selectExpr("first_set", "explode(concat(anchor, flatten(edits))) AS shingle")
+    holders = F.expr("xxhash64(min(hash(first_set)), max(hash(first_set))) AS holders")
+    counts = measure(shingles.groupBy("shingle").agg(F.count("*").alias("n"), holders).where(F.col("n") > RARE_COUNT))
+    key = F.expr(f"shiftleft(floor(log2(n)), {64 - RANK_BITS}) | shiftrightunsigned(holders, {RANK_BITS})")
+    keyed = join_few(shingles, counts.select("shingle", key=key), HotKeys(counts.rows, "shingle", counted_by="n"))
+    common = keyed.groupBy("first_set").agg(F.sort_array(F.collect_set(F.struct("shingle", "key"))).alias("common"))
+
+    schema = "family bigint, size bigint, keys array<bigint>, positions array<int>, sketch array<int>"
+    return spill(packs.join(common, "first_set", "left").mapInArrow(prefixes_of, schema))
+
+
+def _entries(prefixed: DataFrame) -> Measured:
+    """``list, family, size, position, sketch`` for the keys that several families have. Equal lists become one."""
+    positions = prefixed.selectExpr("family", "size", "inline(arrays_zip(keys, positions)) AS (key, position)")
+    name = "xxhash64(min(family), max(family), sum(hash(family))) AS list"
+    lists = positions.groupBy("key").agg(*map(F.expr, (name, "min(family) != max(family) AS mixed", "count(*) AS n")))
+    shared = measure(lists.where("mixed").drop("mixed"))
+    listed = join_few(positions, shared.select("key", "list"), HotKeys(shared.rows, "key", counted_by="n"))
+    entries = checkpoint(listed.groupBy("list", "size", "family").agg(F.min("position").alias("position")))
+
+    fullest = sql_array(f"max(sketch[{bucket}])" for bucket in range(SKETCH_BUCKETS)).alias("sketch")
+    sketched = attach(entries, measure(prefixed.groupBy("family").agg(fullest)), "family")
+    # An entry is small but may probe a long list, so they are dealt out evenly.
+    return measure(sketched.repartition(shuffle_partitions(prefixed.sparkSession), "list", "family"))
 
 
 def candidate_families(prefixed: DataFrame, similarity: Similarity) -> DataFrame:
     """``family, other``: the pairs of different families between which there may be a link.
 
-    A shingle's list is cut into blocks by set size, and each block is sorted by the shingle's position in
-    its sets. Two sets whose first common shingle comes too late in either cannot overlap enough. A probe
-    therefore skips a block whose size or first position fails, and in any other block finds the first
-    failing position by binary search and skips everything from there on.
+    A key's list is cut into blocks by set size, and each block is sorted by the key's position in its sets. Two
+    sets whose first common shingle comes too late in either cannot overlap enough. A probe therefore skips a
+    block whose size or first position fails, and in any other block finds the first failing position by binary
+    search and skips everything from there on. What is left becomes a row only if the two sketches overlap enough.
     """
-    positions = prefixed.select("family", "size", F.posexplode("prefix").alias("position", "shingle"))
-    lists = positions.groupBy("shingle").agg(F.expr("min(family) != max(family) AS mixed"), F.count("*").alias("n"))
-    shared = measure(lists.where("mixed").drop("mixed"))
-    hot = HotKeys(shared.rows, "shingle", counted_by="n")
-    listed = join_few(positions, shared.select("shingle"), hot, "left_semi")
-    entries = checkpoint(listed.groupBy("shingle", "size", "family").agg(F.min("position").alias("position")))
-
-    in_order = F.sort_array(F.collect_list(F.struct("position", "family"))).alias("entries")
-    grouped = hot.with_one_salt(entries).groupBy("shingle", "size", "_salt").agg(in_order)
-    columns = "shingle", "size AS other_size", "entries.position AS places", "entries.family AS others"
-    blocks = measure(grouped.selectExpr(*columns))
+    entries = _entries(prefixed)
+    hot = HotKeys(entries.rows, "list", piece_rows=BLOCK_ENTRIES)
+    in_order = F.expr("sort_array(collect_list((position AS place, family AS other, sketch AS other_sketch))) AS block")
+    grouped = hot.with_one_salt(entries.rows, "family").groupBy("list", "size", "_salt").agg(in_order)
+    blocks = replace(entries, rows=grouped.selectExpr("list", "size AS other_size", "block.place AS places", "block"))
 
     percent = similarity.percent
     overlap = F.expr(f"({percent} * (size + other_size) + {99 + percent}) div {100 + percent}")
     latest = F.col("other_size") - overlap
-    probed = attach(entries, blocks, hot).where(
+    probed = attach(entries.rows, blocks, hot).where(
         (F.col("other_size") <= F.col("size"))
         & (F.col("position") <= F.col("size") - overlap)
         & (F.col("places")[0] <= latest)
@@ -136,5 +162,7 @@ def candidate_families(prefixed: DataFrame, similarity: Similarity) -> DataFrame
         return F.when(F.get("places", further - 1) <= latest, further).otherwise(n_passed)
 
     n_passed = F.aggregate(F.expr("sequence(int(log2(size(places))) + 1, 0)"), F.lit(0), search_on)
-    pairs = probed.select("family", F.explode(F.slice("others", 1, n_passed)).alias("other")).where("family != other")
+    met = probed.select("family", "sketch", overlap.alias("needed"), F.inline(F.slice("block", 1, n_passed)))
+    at_most = " + ".join(f"least(sketch[{bucket}], other_sketch[{bucket}])" for bucket in range(SKETCH_BUCKETS))
+    pairs = met.where(f"family != other AND {at_most} >= needed")
     return pairs.selectExpr("least(family, other) AS family", "greatest(family, other) AS other").distinct()

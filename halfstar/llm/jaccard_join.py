@@ -1,12 +1,13 @@
 """An exact Jaccard join of word shingles that skips work by the relations between sets (Wang and others, 2017).
 
 1. A screen sets aside the documents that cannot link, and equal sets become one.
-2. Similar sets form families. A prefix index, whose lists are skipped by block and position, pairs the families
-   that may link (``jaccard_index``).
-3. Within a pair of families, each set's answers are derived from those of a very similar set (``jaccard_tiles``).
+2. Sets that are verified to be close to an anchor form its family, and are kept as edits (``jaccard_families``).
+3. A prefix index, whose lists are skipped by block and position, pairs the families that may link
+   (``jaccard_index``). A set without close relatives is a family of its own.
+4. Within a pair of families, each set's answers are derived from those of its anchor (``jaccard_tiles``).
 
-Shingles are compared by 64-bit hashes. Texts of any length are shingled whole. A null or empty text, or one
-without words, has the empty set and links with nothing. Every row is a document, so repeated rows link with
+Shingles are compared by keyed 64-bit hashes. Texts of any length are shingled whole. A null or empty text, or
+one without words, has the empty set and links with nothing. Every row is a document, so repeated rows link with
 each other. A null ``doc_id`` counts as the largest, and names a component only if all its ids are null. A
 similarity that ties with the threshold links. An empty table gives an empty result.
 """
@@ -14,79 +15,80 @@ similarity that ties with the threshold links. An empty table gives an empty res
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.bloom import join_few
+from halfstar.llm.arrays import SpanHash
+from halfstar.llm.bloom import join_documents
+from halfstar.llm.jaccard_families import anchor_of, form_families, is_tied
 from halfstar.llm.jaccard_index import candidate_families, prefixes, screen
-from halfstar.llm.jaccard_tiles import find_links, large_families
+from halfstar.llm.jaccard_tiles import family_sizes, find_links
 from halfstar.llm.shingles import Similarity
 from halfstar.llm.tables import ROW_KEYS, as_doc_id, boxed, row_keys, whole_text
 from halfstar.operators.components import connected_components
 from halfstar.operators.lookup import HotKeys, attach
-from halfstar.operators.measured import measure
-from halfstar.sources.scratch import checkpoint, spill
+from halfstar.operators.measured import Measured, measure
+from halfstar.sources.scratch import checkpoint
 
 DEFAULT_SIMILARITY = Similarity()
 
 
-def _with_components(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Add each set's ``component``, which is named after one of its sets."""
+def _components(links: DataFrame) -> Measured:
+    """``set_id, component`` for every set that is linked. A component is named after one of its sets."""
     components = connected_components(links.selectExpr("set_id AS a", "reaches AS b").where("a != b"))
-    labelled = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-    return checkpoint(labelled.withColumn("component", F.coalesce("component", "set_id")))
+    return measure(components.withColumnRenamed("node", "set_id"))
 
 
-def _all_links(sets: DataFrame, members: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    return find_links(sets, members, large_families(members), pairs, similarity)
+def _inward(sizes: DataFrame) -> DataFrame:
+    return sizes.selectExpr("family", "family AS other")
 
 
-def _connecting_links(sets: DataFrame, members: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough links to connect all that the join connects, without comparing a crowd of near copies pair by pair.
+def _connected(families: DataFrame, large: Measured, pairs: DataFrame, similarity: Similarity) -> Measured:
+    """The ``_components``, without comparing a crowd of near copies pair by pair.
 
-    Every pack first meets only one pack of each candidate family, which connects most of a crowd. Each large
-    family is then split into its main component and the rest, and two parts of one component need not meet.
+    The links within each row of a family are known already. One link connects two tied families, so at first only
+    one pack of each meets the other, and the rest follow only if their anchors are still apart after that.
     """
-    large = large_families(members)
-    links = find_links(sets, members, large, pairs, similarity, first_packs_only=True)
+    both_tied = is_tied("family") & is_tied("other")
+    pairs = checkpoint(pairs.union(_inward(large.rows.where(~is_tied("family")))))
+    known = families.select(F.inline("members")).select("set_id", "reaches")
+    links = known.union(find_links(families, large, pairs, similarity, glance=both_tied).drop("n_links"))
+    components = _components(links)
     if not large.n_rows:
-        return links
-
-    by_family = HotKeys(large.rows, "family", counted_by="n_sets")
-    crowd = _with_components(attach(members, large, by_family, "left_semi"), links)
-    counts = crowd.groupBy("family", "component").count()
-    main = F.max_by("component", F.struct("count", "component")).alias("main")
-    mains = measure(counts.groupBy("family").agg(main, F.expr("int(count(*) > 1) AS last_part")))
-
-    theirs = mains.renamed("other", "other_main", "other_last_part")
-    both = attach(attach(pairs, mains, "family"), theirs, HotKeys(pairs, "other"))
-    for side in ("", "other_"):
-        both = both.withColumn(f"{side}part", F.expr(f"explode(sequence(0, {side}last_part))"))
-    apart = both.where("part > 0 OR other_part > 0 OR main != other_main")
-    ends = F.xxhash64("family", "part"), F.xxhash64("other", "other_part")
-    open_pairs = measure(apart.select(F.least(*ends).alias("family"), F.greatest(*ends).alias("other")).distinct())
-    if not open_pairs.n_rows:
-        return links
-    part = F.xxhash64("family", F.expr("int(component != main)"))
-    parts = checkpoint(attach(crowd, mains, by_family).select("set_id", "n_bytes", part.alias("family")))
-    return links.union(_all_links(sets, parts, open_pairs.rows, similarity))
+        return components
+
+    glanced = pairs.where(both_tied)
+    for side in ("family", "other"):
+        sized = attach(glanced, large.select("family", "n_packs").renamed(side, f"{side}_packs"), side, "left")
+        anchored = sized.withColumn("set_id", anchor_of(side))
+        labelled = attach(anchored, components, "set_id", "left")
+        glanced = labelled.select(*sized.columns, F.coalesce("component", "set_id").alias(f"{side}_component"))
+    apart = measure(glanced.where("greatest(family_packs, other_packs) > 1 AND family_component != other_component"))
+    if not apart.n_rows:
+        return components
+    further = find_links(families, large, apart.rows.select("family", "other"), similarity)
+    return _components(links.union(further.drop("n_links")))
 
 
 def _linked_rows(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """For every row: its keys, ``size``, the ``first_key`` of its component and, if they are counted, ``n_links``."""
-    texts = docs.select(*row_keys(), whole_text().alias("text"))
-    rows = screen(texts, similarity)
-    first = F.min(F.struct(*ROW_KEYS, "serial")).alias("first")
+    texts, word_hash = docs.select("doc_id", *row_keys(), whole_text().alias("text")), SpanHash()
+    rows = screen(texts, similarity, word_hash)
+    first = F.min(F.struct(*ROW_KEYS, F.col("serial").alias("set_id"), "size", "n_own", "leads")).alias("first")
     equal = rows.where("may_link").groupBy("digest").agg(first, F.count("*").alias("n_copies"))
-    distinct = measure(equal.select("digest", "n_copies", "first.*").withColumnRenamed("serial", "set_id"))
-    fetched = join_few(texts, distinct.select(*ROW_KEYS, "set_id", "n_copies"), ROW_KEYS)
-    sets = spill(fetched.dropDuplicates(list(ROW_KEYS)).select("set_id", "n_copies", "text"))
-
-    prefixed = prefixes(sets, similarity)
-    members = prefixed.drop("prefix")
-    inward = members.groupBy("family").count().where("count > 1").selectExpr("family", "family AS other")
-    pairs = checkpoint(candidate_families(prefixed, similarity).union(inward))
-    links = (_all_links if count_links else _connecting_links)(sets, members, pairs, similarity)
-
-    partners = links.groupBy("set_id").agg(F.sum("n_links").alias("n_partners"))
-    labelled = _with_components(distinct.rows.join(partners, "set_id", "left"), links)
+    distinct = measure(equal.select("digest", "n_copies", "first.*"))
+
+    families = form_families(texts, distinct.rows.drop("digest"), similarity, word_hash)
+    large = measure(family_sizes(families).where("n_rows > 1"))
+    pairs = candidate_families(prefixes(families, similarity), similarity)
+    sets = distinct.rows.select("digest", "n_copies", "set_id", "id_key")
+    if count_links:
+        pairs = checkpoint(pairs.union(_inward(family_sizes(families).where("n_sets > 1"))))
+        links = find_links(families, large, pairs, similarity)
+        partners = links.groupBy("set_id").agg(F.sum("n_links").alias("n_partners"))
+        sets, components = sets.join(partners, "set_id", "left"), _components(links)
+    else:
+        sets, components = sets.withColumn("n_partners", F.lit(0)), _connected(families, large, pairs, similarity)
+
+    labelled = sets.join(components.join_side, "set_id", "left")
+    labelled = checkpoint(labelled.withColumn("component", F.coalesce("component", "set_id")))
     firsts = measure(labelled.groupBy("component").agg(F.min("id_key").alias("first_key"), F.count("*").alias("n")))
     named = attach(labelled, firsts, HotKeys(firsts.rows, "component", counted_by="n"))
     answers = measure(named.selectExpr("digest", "first_key", "ifnull(n_partners, 0) + n_copies - 1 AS n_links"))
@@ -116,4 +118,4 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARIT
     Rows that tie for it all stay; ``drop_copies`` removes repeated ones. Any column names are safe.
     """
     later = _linked_rows(docs, similarity, count_links=False).where("id_key != first_key").select(*ROW_KEYS)
-    return join_few(boxed(docs, *row_keys()), measure(later), ROW_KEYS, "left_anti").select("row.*")
+    return join_documents(boxed(docs, "doc_id", *row_keys()), measure(later), ROW_KEYS, "left_anti").select("row.*")

@@ -1,8 +1,8 @@
 """Deciding which sets of two families link, in tiles of bounded size.
 
-A family is cut into packs, and a tile is a pair of packs. Only the tile's first set, its anchor, is compared
-with the others in full. Every other set's answers follow from the anchor's and from the few shingles in which
-the two differ. A tile returns a row for each linked set, never one for each pair.
+A family is cut into packs, and a tile is a pair of packs. Only their two anchors are compared in full. Every
+member's answers follow from that comparison and from the member's edits, which are all that a tile is sent of it.
+A tile returns a row for each linked set, never one for each pair.
 """
 
 from collections.abc import Iterator
@@ -10,127 +10,97 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import hash_bucket
+from halfstar.llm.bloom import join_few
+from halfstar.llm.jaccard_families import count_packs, edited, first_reachable, link_matrix
 from halfstar.llm.shingles import Similarity
 from halfstar.operators.lookup import HotKeys, attach
 from halfstar.operators.measured import Measured, measure
 from halfstar.session import shuffle_partitions, side_by_side
 from halfstar.sources.scratch import checkpoint
 
-PACK_SETS = 256
-PACK_BYTES = 2**21
-PRODUCT_COLUMNS = 4096
+PACK_FIELDS = "anchor", "ids", "copies", "sizes", "n_edits", "edits"
 
 
-def overlaps(sets: list[np.ndarray], n_left: int) -> np.ndarray:
-    """How many shingles each of the first ``n_left`` sets has in common with each set.
-
-    With ``edits(x)`` the symmetric difference of ``x`` and the anchor, ``x`` and ``y`` differ in
-    ``|edits(x)| + |edits(y)| - 2 |edits(x) & edits(y)|`` shingles. Edits of one set alone cannot add to the last term.
-    """
-    edits = [np.setxor1d(own, sets[0], assume_unique=True) for own in sets]
-    sizes, n_edits = (np.array([len(own) for own in arrays]) for arrays in (sets, edits))
-    owners = np.repeat(np.arange(len(sets)), n_edits)
-    _, shingles, counts = np.unique(np.concatenate(edits), return_inverse=True, return_counts=True)
-    matters = (counts > 1) & (np.bincount(shingles[owners < n_left], minlength=len(counts)) > 0)
-    owners, columns = owners[matters[shingles]], (np.cumsum(matters) - 1)[shingles[matters[shingles]]]
-
-    same_edits, n_columns = np.zeros((n_left, len(sets)), np.int64), int(matters.sum())
-    for first in range(0, n_columns, PRODUCT_COLUMNS):
-        within = (columns >= first) & (columns < first + PRODUCT_COLUMNS)
-        holds = np.zeros((len(sets), min(PRODUCT_COLUMNS, n_columns - first)), np.float32)
-        holds[owners[within], columns[within] - first] = 1
-        same_edits += (holds[:n_left] @ holds.T).astype(np.int64)
-    np.fill_diagonal(same_edits, n_edits)
-    unedited = sizes - n_edits
-    return (unedited[:n_left, None] + unedited) // 2 + same_edits
-
-
-def _smallest_reachable(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    while not np.array_equal(lower := np.minimum(ids, np.where(links, ids, ids.max()).min(axis=1)), ids):
-        ids = lower
-    return ids
+def _tile_links(left: pa.StructScalar, right: pa.StructScalar, similarity: Similarity) -> np.ndarray:
+    packs = [{name: pack[name].values.to_numpy() for name in PACK_FIELDS} for pack in (left, right) if pack.is_valid]
+    edits = []
+    for pack in packs:
+        between_anchors = edited(packs[0]["anchor"], pack["anchor"])
+        edits += [edited(own, between_anchors) for own in np.split(pack["edits"], np.cumsum(pack["n_edits"])[:-1])]
+    ids, copies, sizes = (np.concatenate([pack[name] for pack in packs]) for name in ("ids", "copies", "sizes"))
+    links = link_matrix(edits, sizes, len(packs[0]["ids"]), similarity)
+    return np.stack([ids, ids[first_reachable(links)], links @ copies])[:, links.any(axis=1)]
 
 
 def _decide(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """A tile lists ``ids, copies, texts`` of one pack, or of two with ``n_left`` sets in the first."""
+    """A tile is a ``left`` and a ``right`` pack. Without the latter, the sets of the former meet each other."""
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for ids, copies, texts, n_left in zip(*batch.columns[:3], batch["n_left"].tolist()):
-                ids, sets = ids.values.to_numpy(), similarity.sets(texts.values)
-                sizes, common = np.array([len(own) for own in sets]), overlaps(sets, n_left)
-                links = np.zeros((len(sets), len(sets)), bool)
-                links[:n_left] = 100 * common >= similarity.percent * (sizes[:n_left, None] + sizes - common)
-                if n_left < len(sets):
-                    links[:, :n_left] = False
-                np.fill_diagonal(links, False)
-                links |= links.T
-                answers = np.stack([ids, _smallest_reachable(links, ids), links @ copies.values.to_numpy()])
-                found.append(answers[:, links.any(axis=1)])
-            yield pa.record_batch([*np.ascontiguousarray(np.hstack(found))], names=["set_id", "reaches", "n_links"])
+            found = np.hstack([_tile_links(*tile, similarity) for tile in zip(batch["left"], batch["right"])])
+            yield pa.record_batch([*np.ascontiguousarray(found)], names=["set_id", "reaches", "n_links"])
 
     return tiles.mapInArrow(decide, "set_id bigint, reaches bigint, n_links bigint")
 
 
-def large_families(members: DataFrame) -> Measured:
-    """``family, n_sets, n_packs`` for the families that need several packs, from ``n_bytes, family`` of each set."""
-    n_sets = F.count("*")
-    n_packs = F.least(n_sets, F.ceil(F.greatest(n_sets / PACK_SETS, F.sum("n_bytes") / PACK_BYTES))).cast("int")
-    return measure(members.groupBy("family").agg(n_sets.alias("n_sets"), n_packs.alias("n_packs")).where("n_packs > 1"))
+def family_sizes(families: DataFrame) -> DataFrame:
+    """For each ``family``: in how many ``n_rows`` it was formed, its ``n_sets``, and the ``n_packs`` that they need."""
+    n_sets, n_edits = F.sum(F.size("members.set_id")), F.sum(F.size(F.flatten("members.edits")))
+    counts = F.count("*").alias("n_rows"), n_sets.alias("n_sets"), count_packs(n_sets, n_edits).alias("n_packs")
+    return families.groupBy("family").agg(*counts)
 
 
-def _packs(sets: DataFrame, members: DataFrame, large: Measured, pairs: DataFrame) -> Measured:
-    """The packs of every family that is paired, and whether it is paired ``inward``, with itself."""
+def _packs(families: DataFrame, large: Measured, pairs: DataFrame) -> Measured:
+    """``family, pack``, whether the family is paired ``inward``, with itself, and the ``PACK_FIELDS``."""
     ends = pairs.selectExpr("family = other AS inward", "explode(array(family, other)) AS paired")
-    paired = ends.groupBy(F.col("paired").alias("family")).agg(F.max("inward").alias("inward"))
-    families = paired.join(large.join_side, "family", "left").selectExpr(
-        "family", "inward", "explode(sequence(0, ifnull(n_packs, 1) - 1)) AS pack"
-    )
-    counted = attach(members, large, HotKeys(large.rows, "family", counted_by="n_sets"), "left").fillna(1, "n_packs")
-    placed = counted.select("set_id", "family", hash_bucket(F.col("n_packs"), "set_id").alias("pack"))
-    gathered = F.collect_list(F.struct("set_id", "n_copies", "text")).alias("all")
-    packs = sets.join(placed.join(families, ["family", "pack"]), "set_id").groupBy(families.columns).agg(gathered)
-    listed = "all.set_id AS ids", "all.n_copies AS copies", "all.text AS texts"
-    return measure(packs.selectExpr("family", "pack", "inward", *listed))
-
-
-def _tiles(pairs: DataFrame, large: Measured, first_packs_only: bool) -> DataFrame:
+    paired = measure(ends.groupBy(F.col("paired").alias("family")).agg(F.max("inward").alias("inward")))
+    hot = HotKeys(large.rows, "family", counted_by="n_rows")
+    named = join_few(families.withColumn("first_set", F.col("members")[0]["set_id"]), paired, hot)
+    rows = attach(named, large.select("family", "n_packs"), hot, "left").fillna(1, "n_packs")
+
+    members = rows.select("family", "n_packs", F.inline("members"))
+    dealt = members.groupBy("family", hash_bucket(F.col("n_packs"), "set_id").alias("pack"))
+    gathered = dealt.agg(F.collect_list(F.struct("set_id", "n_copies", "size", "edits")).alias("all"))
+    anchors = rows.groupBy("family", "inward", "n_packs").agg(F.first("anchor").alias("anchor"))
+    packs = gathered.join(anchors.withColumn("pack", F.expr("explode(sequence(0, n_packs - 1))")), ["family", "pack"])
+    edits = "transform(all.edits, it -> size(it))", "flatten(all.edits)"
+    fields = "anchor", "all.set_id", "all.n_copies", "all.size", *edits
+    return measure(packs.selectExpr("family", "pack", "inward", *fields).toDF("family", "pack", "inward", *PACK_FIELDS))
+
+
+def _tiles(pairs: DataFrame, large: Measured, glance: Column) -> DataFrame:
     """``family, pack, other, other_pack`` for each pair of different packs that has to meet."""
+
+    def numbers(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.when(glance, 0).otherwise(F.col(count) - 1)))
+
     n_packs = large.select("family", "n_packs")
     counted = attach(pairs, n_packs, "family", "left")
     counted = attach(counted, n_packs.renamed("other", "n_others"), HotKeys(pairs, "other"), "left").fillna(1)
-    last_other = F.when(F.lit(first_packs_only) & (F.col("pack") > 0), 0).otherwise(F.col("n_others") - 1)
-    rows = counted.withColumn("pack", F.expr("explode(sequence(0, n_packs - 1))"))
+    rows = counted.withColumn("pack", numbers("n_packs"))
     # A tile is cheap to shuffle but costly to decide, so the rows of the grid are dealt out evenly.
     rows = rows.repartition(shuffle_partitions(pairs.sparkSession), "family", "pack", "other")
-    grid = rows.select("family", "pack", "other", F.explode(F.sequence(F.lit(0), last_other)).alias("other_pack"))
+    grid = rows.select("family", "pack", "other", numbers("n_others").alias("other_pack"))
     return checkpoint(grid.where("family != other OR pack > other_pack"))
 
 
 def find_links(
-    sets: DataFrame,
-    members: DataFrame,
-    large: Measured,
-    pairs: DataFrame,
-    similarity: Similarity,
-    first_packs_only: bool = False,
+    families: DataFrame, large: Measured, pairs: DataFrame, similarity: Similarity, glance: Column | bool = False
 ) -> DataFrame:
-    """``set_id, reaches, n_links``: per tile, the smallest set that a set is connected to, and its linked documents.
+    """``set_id, reaches, n_links``: per tile, the first set that a set is connected to, and its linked documents.
 
-    ``sets`` has ``set_id, n_copies, text``, and ``large`` are the ``large_families`` of ``members``. ``pairs``
-    names each ``family, other`` to compare once, a family with itself too. With ``first_packs_only``, a pack
-    meets only the first pack of the other family, which is complete unless both families are large.
+    ``large`` has the ``family_sizes`` of at least the families that need several packs. ``pairs`` names each
+    ``family, other`` to compare once, a family with itself too. Where ``glance`` holds, only their first packs meet.
     """
-    packs, tiles = side_by_side(
-        sets.sparkSession, partial(_packs, sets, members, large, pairs), partial(_tiles, pairs, large, first_packs_only)
-    )
+    steps = partial(_packs, families, large, pairs), partial(_tiles, pairs, large, F.lit(glance))
+    packs, tiles = side_by_side(families.sparkSession, *steps)
     theirs = packs.renamed("other", *(f"other_{name}" for name in packs.rows.columns[1:]))
     both = attach(attach(tiles, packs, ["family", "pack"]), theirs, HotKeys(tiles, "other", "other_pack"))
-    joined = [F.concat(name, f"other_{name}").alias(name) for name in ("ids", "copies", "texts")]
-    within = packs.rows.where("inward").select("ids", "copies", "texts", F.size("ids").alias("n_left"))
-    return checkpoint(_decide(within.union(both.select(*joined, F.size("ids"))), similarity))
+    left = F.struct(*PACK_FIELDS).alias("left")
+    right = F.struct(*(F.col(f"other_{name}").alias(name) for name in PACK_FIELDS)).alias("right")
+    within = packs.rows.where("inward").select(left)
+    return checkpoint(_decide(both.select(left, right).unionByName(within, allowMissingColumns=True), similarity))

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.bloom import computed_once, join_few
+from halfstar.llm.bloom import computed_once, join_documents
 from halfstar.llm.tables import ROW_KEYS, as_doc_id, row_keys, whole_text
 from halfstar.llm.trigram_queries import ANY_TEXT, AllOf, Query, trigram_query, trigrams_of
 from halfstar.operators.measured import measure
@@ -134,10 +134,10 @@ def find_secrets(
     indexed = {number: rules[number] for number, query in queries.items() if index.answers(query)}
     unindexed = {number: rules[number] for number in queries if number not in indexed}
 
-    texts, searches = docs.select(*row_keys(), whole_text().alias("text")), []
+    texts, searches = docs.select("doc_id", *row_keys(), whole_text().alias("text")), []
     if indexed:
         candidates = measure(index.candidates({number: queries[number] for number in indexed}))
-        searches.append(_matches(join_few(texts, candidates, ["id_key"]), indexed))
+        searches.append(_matches(join_documents(texts, candidates, ["id_key"]), indexed))
     if unindexed:
         searches.append(_matches(texts.withColumn("fulfilled", F.lit(list(unindexed))), unindexed))
 

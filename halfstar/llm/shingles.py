@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.llm.arrays import mixed, offsets_of, ranges, span_hashes, utf8, word_spans
+from halfstar.llm.arrays import SpanHash, mixed, offsets_of, ranges, utf8, word_spans
 
 
 @dataclass(frozen=True)
@@ -20,11 +20,16 @@ class Similarity:
         if self.n_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("a shingle needs a word, and the threshold must be from 1 to 100 percent")
 
+    @property
+    def close_percent(self) -> int:
+        """The Jaccard index that makes a set close to an anchor: about that of two links in a row."""
+        return max(self.percent**2 // 100, 50)
+
     def least_overlap(self, size: int | np.ndarray) -> int | np.ndarray:
         """The fewest shingles that a set shares with any set that it links with."""
         return (self.percent * size + 99) // 100
 
-    def sets(self, texts: pa.Array) -> list[np.ndarray]:
+    def sets(self, texts: pa.Array, word_hash: SpanHash) -> list[np.ndarray]:
         """Each text's distinct shingles as ascending 64-bit hashes.
 
         Words are separated by ASCII white space, with A to Z in lower case. A text of fewer words than a
@@ -32,7 +37,7 @@ class Similarity:
         """
         data, offsets = utf8(pc.ascii_lower(texts))
         starts, ends = word_spans(data, offsets)
-        words = np.append(span_hashes(data, starts, ends), np.zeros(self.n_words, np.uint64))
+        words = np.append(word_hash(data, starts, ends), np.zeros(self.n_words, np.uint64))
         bounds = np.searchsorted(starts, offsets)
         n_shingles = np.maximum(np.diff(bounds) - self.n_words + 1, np.diff(bounds) > 0)
 

@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from halfstar.llm.arrays import offsets_of, ranges, span_hashes, utf8, word_spans
+from halfstar.llm.arrays import Limbs, SpanHash, as_binaries, offsets_of, ranges, utf8, word_spans
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# A worker's memory of words takes 64 MB, and their ids up to 32 MB.
+# A worker's table of words takes 64 MB, and their bytes and their ids up to 32 MB each.
 WORD_SLOTS = 2**22
+REMEMBERED_LIMBS = 2**22
 REMEMBERED_IDS = 2**23
 
 LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
@@ -34,8 +35,27 @@ def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), np.uint32), offsets_of([len(ids) for ids in lists])
 
 
+class _Store:
+    """An array that is filled from the front."""
+
+    def __init__(self, capacity: int, dtype: type):
+        self.values, self.n_used = np.zeros(capacity, dtype), 0
+
+    def append(self, values: np.ndarray) -> int:
+        """Add values, growing if need be, and return where they start."""
+        start, self.n_used = self.n_used, self.n_used + len(values)
+        if self.n_used > len(self.values):
+            self.values = np.resize(self.values, self.n_used)
+        self.values[start : self.n_used] = values
+        return start
+
+
 class _WordCache:
-    """A tokenizer and a direct-mapped table, by 64-bit hash, of the words that it has encoded."""
+    """A tokenizer and a direct-mapped table of the words that it has encoded.
+
+    A hash only chooses the slot. The slot says where a word's bytes and ids are stored and how many there are, and
+    a word counts as known only if all its bytes equal the stored ones.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -46,9 +66,8 @@ class _WordCache:
         ways = (self._shortcut_ids, self._library_ids)
         self._word_ids = next((way for way in ways if self._matches_library(map(way, PROBE.split()))), None)
 
-        self._hashes = np.zeros(WORD_SLOTS, np.uint64)
-        self._spans = np.zeros((WORD_SLOTS, 2), np.int32)
-        self._ids, self._n_ids = np.empty(REMEMBERED_IDS, np.uint32), 0
+        self._hash, self._slots = SpanHash(), np.zeros((WORD_SLOTS, 4), np.int32)
+        self._limbs, self._ids = _Store(REMEMBERED_LIMBS, np.uint64), _Store(REMEMBERED_IDS, np.uint32)
 
     def _library_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -68,35 +87,36 @@ class _WordCache:
             return self._library_ids(word)
         return [token.id for part in plain.groups() if part for token in self._merge(part.translate(self._spelling))]
 
-    def _learn(self, words: list[str], hashes: np.ndarray) -> np.ndarray:
-        """Encode new words, and return the start and length of the ids of each."""
-        ids, offsets = _flattened([self._word_ids(word) for word in words])
-        spans = np.column_stack([self._n_ids + offsets[:-1], np.diff(offsets)])
-        if self._n_ids + len(ids) > len(self._ids):
-            self._ids = np.resize(self._ids, self._n_ids + len(ids))
-        self._ids[self._n_ids : self._n_ids + len(ids)] = ids
-        self._n_ids += len(ids)
-        slots, winners = np.unique(hashes % WORD_SLOTS, return_index=True)
-        self._hashes[slots], self._spans[slots] = hashes[winners], spans[winners]
-        return spans
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode and remember distinct words, and return the entry of each."""
+        data, offsets = utf8(words)
+        limbs = Limbs.of(data, offsets[:-1], offsets[1:])
+        ids, id_offsets = _flattened([self._word_ids(word) for word in words.to_numpy(zero_copy_only=False)])
+        spelled = self._limbs.append(limbs.values) + limbs.offsets[:-1], np.diff(offsets)
+        entries = np.column_stack([*spelled, self._ids.append(ids) + id_offsets[:-1], np.diff(id_offsets)])
+        slots, winners = np.unique(self._hash.of_limbs(limbs) % WORD_SLOTS, return_index=True)
+        self._slots[slots] = entries[winners]
+        return entries
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._word_ids is None:
             return _flattened([self._library_ids(text) for text in texts.to_pylist()])
-        if self._n_ids >= REMEMBERED_IDS:
-            self._hashes[:], self._n_ids = 0, 0
+        if self._ids.n_used >= REMEMBERED_IDS or self._limbs.n_used >= REMEMBERED_LIMBS:
+            self._slots[:] = self._ids.n_used = self._limbs.n_used = 0
 
         data, offsets = utf8(texts)
         starts, ends = word_spans(data, offsets)
-        hashes = span_hashes(data, starts, ends)
-        slots = (hashes % WORD_SLOTS).astype(np.int64)
-        spans = self._spans.take(slots, axis=0)
-
-        unknown = np.flatnonzero(self._hashes[slots] != hashes)
-        new, firsts, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
-        raw, places = data.tobytes(), zip(starts[unknown[firsts]].tolist(), ends[unknown[firsts]].tolist())
-        spans[unknown] = self._learn([raw[start:end].decode() for start, end in places], new)[which]
-        return self._ids[ranges(*spans.T)], offsets_of(spans[:, 1])[np.searchsorted(starts, offsets)]
+        limbs, lengths = Limbs.of(data, starts, ends), ends - starts
+        entries = self._slots.take((self._hash.of_limbs(limbs) % WORD_SLOTS).astype(np.int64), axis=0)
+        stored = self._limbs.values.take(ranges(entries[:, 0], np.diff(limbs.offsets)), mode="clip")
+        misspelled = np.logical_or.reduceat(stored != limbs.values, limbs.offsets[:-1])
+
+        unknown = np.flatnonzero(misspelled | (entries[:, 1] != lengths))
+        spelled = as_binaries(data[ranges(starts[unknown], lengths[unknown])], offsets_of(lengths[unknown]))
+        new = spelled.cast(pa.string()).dictionary_encode()
+        entries[unknown] = self._learn(new.dictionary)[new.indices.to_numpy()]
+        ids = self._ids.values[ranges(entries[:, 2], entries[:, 3])]
+        return ids, offsets_of(entries[:, 3])[np.searchsorted(starts, offsets)]
 
 
 def _largest_id(definition: dict) -> int:

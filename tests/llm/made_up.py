@@ -18,6 +18,8 @@ CLASHING_NAMES = (
     "component_id sequence_id offset host rule rank list _hash _salt part state after given symbols count point group "
     "width word bits place"
 ).split() + ["a.b", "two words"]
+# The second was built to have the same sum of scrambled 8-byte limbs as the first, if no key goes into it.
+LOOKALIKE_WORDS = ["responsibilities", "feboqtkhnb4rdy5#"]
 UNUSABLE_VECTORS = None, [None], [1.0, None], [math.nan, 1.0], [None, math.nan], [math.inf, 1.0], [-math.inf, 1.0]
 
 
@@ -52,6 +54,7 @@ def odd_rows() -> tuple[tuple, ...]:
         (None, prose("no id", 80)),
         (None, None),
         (2**40, prose("no id", 80)),
+        *enumerate(LOOKALIKE_WORDS, start=2**41),
     )
 
 

@@ -1,44 +1,126 @@
-"""Content-defined chunks and the removal of repeated passages."""
+"""Content-defined chunks and the removal of repeated passages, against a plain version that goes byte by byte."""
 
+import base64
+import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from halfstar.llm import jobs
-from halfstar.llm.chunk_dedup import GEAR, cut_chunks, gear_hashes, remove_repeated_passages
-from tests.llm.made_up import documents, odd_rows, prose
+from halfstar.llm.chunk_dedup import GEAR, Chunker, gear_hashes, remove_repeated_passages
+from tests.llm.made_up import LOOKALIKE_WORDS, documents, odd_rows, prose
 from tests.llm.support import bag, stored
 from tests.support import without_broadcasts
 
+SPACE = b" \t\n\x0b\x0c\r"
+
+
+def letters(seed: int, first: int, last: int, count: int) -> str:
+    return "".join(map(chr, np.random.default_rng(seed).integers(first, last, count)))
+
+
+def rolled(data: bytes) -> list[int]:
+    hashes, state = [], 0
+    for byte in data:
+        state = ((state << 1) + int(GEAR[byte])) % 2**16
+        hashes.append(state)
+    return hashes
+
+
+def plain_chunks(text: str) -> list[tuple[str, int]]:
+    """Each chunk's text and number of words."""
+    data = text.encode()
+    hashes, inside = rolled(data), [0x80 <= byte < 0xC0 for byte in data]
+    opens = [0xE3 <= byte <= 0xE9 or (byte not in SPACE and before in SPACE) for before, byte in pairwise(b" " + data)]
+    ranks = {at: (not opens[at], hashes[at - 1]) for at in range(16, len(data) - 15) if not inside[at]}
+    minima = [at for at in ranks if all(ranks[at] < ranks.get(at + by, (2,)) for by in range(-15, 16) if by)]
+    cuts = [0]
+    for start, end in pairwise([0, *minima, len(data)] if data else []):
+        for forced in range(start + 108, end - 15, 108) if end - start > 128 else ():
+            cuts.append(next(at for at in range(forced, 0, -1) if not inside[at]))
+        cuts.append(end)
+    return [(data[at:end].decode(), max(sum(opens[at:end]), (end - at) // 12)) for at, end in pairwise(cuts)]
+
+
+def plain_removal(rows: list[tuple]) -> list[tuple]:
+    """``doc_id, text, removed_chars, removed_spans`` for distinct ids."""
+    first_seen, results = {}, []
+    for doc_id, text in sorted(rows):
+        chunks, passages, start = plain_chunks(text), [], 0
+        for first, (own, _) in enumerate(chunks):
+            taken, n_words = [], 0
+            for chunk, count in chunks[first : first + 25]:
+                if n_words < 25:
+                    taken, n_words = [*taken, chunk], n_words + count
+            if n_words >= 25:
+                passages.append((start, tuple(taken), first))
+            start += len(own)
+        passages += [(start, tuple(chunk for chunk, _ in chunks[first:]), first) for start, _, first in passages[-1:]]
+
+        spans = []
+        for start, taken, _ in passages:
+            source_id, source_start = first_seen.setdefault(taken, (doc_id, start))
+            end, covered = start + sum(map(len, taken)), spans[-1][1] if spans else 0
+            if source_id == doc_id or end <= covered:
+                continue
+            if spans and start <= covered and (source_id, source_start - start + spans[-1][0]) == spans[-1][2:]:
+                spans[-1] = (spans[-1][0], end, *spans[-1][2:])
+            else:
+                spans.append((max(start, covered), end, source_id, source_start + max(covered - start, 0)))
+        results.append((doc_id, without(text, spans), sum(end - start for start, end, *_ in spans), spans))
+    return results
+
 
 def without(text: str, spans) -> str:
-    for start, end in reversed(spans):
+    for start, end, *_ in reversed(spans):
         text = text[:start] + text[end:]
     return text
 
 
 def test_the_gear_hash_equals_its_rolling_definition():
-    data, rolled, state = np.random.default_rng(1).integers(0, 256, 200, np.uint8), [], 0
-    for byte in data:
-        state = ((state << 1) + int(GEAR[byte])) % 2**16
-        rolled.append(state)
-    assert gear_hashes(data).tolist() == rolled
+    data = np.random.default_rng(1).integers(0, 256, 200, np.uint8)
+    assert gear_hashes(data).tolist() == rolled(data.tobytes())
+
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.tuples(st.text("ab \nß日ก😀", max_size=40), st.integers(1, 70)), max_size=3), max_size=3))
+def test_chunks_equal_the_plain_ones_and_keep_their_sizes(recipes):
+    texts = ["".join(piece * times for piece, times in recipe) for recipe in recipes]
+    chunks = Chunker().cut(pa.array(texts, pa.string()))
+    for number, text in enumerate(texts):
+        own = [(text[start:end], n_words) for owner, start, end, n_words, _ in zip(*chunks) if owner == number]
+        assert own == plain_chunks(text)
+        assert all(min(16, len(text.encode())) <= len(chunk.encode()) <= 128 for chunk, _ in own)
 
-def test_chunks_tile_the_text_and_resist_insertions_and_batching(spark):
-    text = prose(1, 2000)
-    rows = [(1, text), (2, "new " + text[:5000] + " more words " + text[5000:]), (3, "ab"), (4, text)]
-    chunks = cut_chunks(documents(spark, rows).coalesce(1)).orderBy("start").collect()
-    first, shifted, again = ([chunk for chunk in chunks if chunk.id_key == doc_id] for doc_id in (1, 2, 4))
-    assert "".join(text[chunk.start :][: chunk.length] for chunk in first) == text
-    assert 200 < len(first) < 400 and len({chunk.n_words for chunk in first}) > 5
-    assert [chunk.digest for chunk in again] == [chunk.digest for chunk in first]
-    assert len({chunk.digest for chunk in first} - {chunk.digest for chunk in shifted}) <= 5
+
+@pytest.mark.parametrize("text", [prose(1, 2000), letters(1, 0xE01, 0xE2F, 6000)], ids=["spaced", "unspaced"])
+def test_chunks_tile_the_text_and_resist_insertions_and_batching(text):
+    chunks = Chunker().cut(pa.array([text, "new " + text[:5000] + " more words " + text[5000:], "ab", text]))
+    first, shifted, again = (chunks.digests[chunks.texts == number].tolist() for number in (0, 1, 3))
+    pieces = [text[start:end] for start, end in zip(chunks.starts[: len(first)], chunks.ends)]
+    assert pieces == [chunk for chunk, _ in plain_chunks(text)] and "".join(pieces) == text
+    assert 25 < len(text.encode()) / len(first) < 40 and len({len(piece) for piece in pieces}) > 5
+    assert again == first and len(set(first) - set(shifted)) <= 5
+
+
+def test_words_that_were_built_to_collide_get_different_digests():
+    assert len(set(Chunker().cut(pa.array(LOOKALIKE_WORDS)).digests)) == 2
+
+
+@pytest.mark.parametrize("sizes", [(8, 128), (16, 40)])
+def test_impossible_sizes_are_refused(sizes):
+    with pytest.raises(ValueError):
+        Chunker(*sizes)
 
 
 def test_planted_passages_stay_only_in_their_first_document(spark):
     passages = [prose(f"passage {number}", 51) for number in range(150)]
-    passages.append("".join(map(chr, np.random.default_rng(1).integers(0x4E00, 0x9FFF, 80))))
+    passages.append(letters(1, 0x4E00, 0x9FFF, 80))
     texts = {}
     for number, passage in enumerate(passages):
         for copy in range(200 if number == 0 else 2):
@@ -46,12 +128,28 @@ def test_planted_passages_stay_only_in_their_first_document(spark):
             texts[doc_id] = f"{prose(f'before {doc_id}', copy % 40)} {passage}\n{prose(f'after {doc_id}', 30)}"
     texts |= {-number: f"{prose(f'c{number}', 40)} {prose('short line', 15)}" for number in range(1, 50)}
     with without_broadcasts(spark):
-        cleaned = remove_repeated_passages(documents(spark, texts.items())).collect()
-    assert len(cleaned) == len(texts)
-    for doc_id, text, n_removed, spans in cleaned:
-        assert text == without(texts[doc_id], spans) and n_removed == len(texts[doc_id]) - len(text)
-        assert len(spans) == (doc_id >= 1000)
-        assert all(texts[doc_id][start:end].strip() in passages[doc_id % 1000] for start, end in spans)
+        cleaned = remove_repeated_passages(documents(spark, texts.items())).orderBy("doc_id").collect()
+    assert cleaned == plain_removal(texts.items())
+    for doc_id, _, n_removed, spans in cleaned:
+        assert bool(spans) == (doc_id >= 1000)
+        if spans:
+            removed = texts[doc_id][spans[0].start : spans[-1].end]
+            assert len(removed) == n_removed and removed.strip() in passages[doc_id % 1000]
+
+
+def test_shifted_passages_without_spaces_are_removed(spark):
+    thai, encoded = letters(2, 0xE01, 0xE2F, 20_000), base64.b64encode(random.Random(1).randbytes(60_000)).decode()
+    rows = [(1, thai), (2, encoded), (3, f"ก{thai[:9000]}ข{thai[9000:]}"), (4, f"x{encoded[:777]}y{encoded[777:]}")]
+    cleaned = remove_repeated_passages(documents(spark, rows)).orderBy("doc_id").collect()
+    assert cleaned == plain_removal(rows)
+    assert [row.text for row in cleaned[:2]] == [thai, encoded] and max(len(row.text) for row in cleaned[2:]) < 200
+
+
+def test_known_chunks_in_a_new_order_stay(spark):
+    lines = [prose(f"line {number}", 20) for number in range(12)]
+    rows = [(1, " ".join(lines)), (2, " ".join(reversed(lines)))]
+    rows += [(-number, f"{later} {earlier}"[70:190]) for number, (earlier, later) in enumerate(pairwise(lines))]
+    assert remove_repeated_passages(documents(spark, rows)).where("removed_chars > 0").isEmpty()
 
 
 def test_odd_documents(spark):
@@ -65,14 +163,21 @@ def test_odd_documents(spark):
 
 
 def test_the_job_agrees_with_comparing_every_window_of_words(spark, medium_dir):
+    texts = dict(sorted(stored(medium_dir, "documents", "doc_id", "text")))
+
     def repeating(n_words: int) -> set[int]:
         seen, found = set(), set()
-        for doc_id, text in sorted(stored(medium_dir, "documents", "doc_id", "text")):
+        for doc_id, text in texts.items():
             words = text.split(" ")
             windows = {hash(tuple(words[at : at + n_words])) for at in range(len(words) - n_words + 1)}
             found |= {doc_id} if windows & seen else set()
             seen |= windows
         return found
 
-    changed = {row.doc_id for row in jobs.passage_dedup(spark, medium_dir).where("removed_chars > 0").collect()}
-    assert set() < repeating(50) <= changed <= repeating(10)
+    cleaned = jobs.passage_dedup(spark, medium_dir).orderBy("doc_id").collect()
+    assert cleaned == plain_removal(texts.items())
+    assert set() < repeating(50) <= {row.doc_id for row in cleaned if row.removed_chars} <= repeating(10)
+    for doc_id, text, _, spans in cleaned:
+        for start, end, source_id, source_start in spans:
+            text = text[:start] + texts[source_id][source_start:][: end - start] + text[start:]
+        assert text == texts[doc_id] and all(span.source_id < doc_id for span in spans)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import bloom, exact_dedup, jobs, jobs_sql
 from halfstar.llm.exact_dedup import drop_copies, mark_copies
+from halfstar.llm.tables import boxed, read_corpus_table, row_keys
 from halfstar.operators.measured import measure
 from tests.llm.made_up import documents, id_order, odd_rows
 from tests.llm.support import bag, failing_once, runs_python, stated
-from tests.support import assert_same_rows, without_broadcasts
+from tests.support import assert_same_rows, physical_plan, tuples, without_broadcasts
 
 SPACED = ["a b", "a  b", "a\tb", "a \n b", "a\x0b\x0c\rb", " a b", "a b\n", "a b ", "A b", "a b", "ab", " "]
 ROWS = [*odd_rows(), *enumerate(SPACED, start=20), *((900 - number, "a crowd") for number in range(300))]
@@ -48,18 +49,50 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_few_single_texts_are_suspected(spark):
-    rows = spark.range(50_000).selectExpr("id", "string(id % 48000) AS digest")
-    suspects = rows.where(exact_dedup._possibly_repeated(rows))
-    assert suspects.where("id % 48000 < 2000").count() == 4000
-    assert suspects.count() < 4000 + 0.02 * 46_000
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "string(id % 48000) AS text")
+    suspects, singles = exact_dedup.sift_repeats(docs)
+    assert suspects.where("id_key % 48000 < 2000").count() == 4000
+    assert 50_000 - singles.count() == suspects.count() < 4000 + 0.02 * 46_000
+
+
+def test_the_first_pass_merges_a_few_bounded_pages_into_the_bits_seen_twice(spark):
+    hashes = spark.range(30_000, numPartitions=5).selectExpr("xxhash64(if(id % 3 = 0, 0, id % 25000)) AS hash")
+    pages = exact_dedup.partition_pages(hashes.withColumn("word", bloom.word_of(F.col("hash"), 2**15)), 2**11)
+    assert pages.count() == 5 * 16 and pages.selectExpr("max(size(places))").first()[0] < 1300
+
+    seen, twice = defaultdict(int), defaultdict(int)
+    for (hashed,) in hashes.collect():
+        word, bits = (hashed >> 24) % 2**15, sum({1 << (hashed >> shift) % 64 for shift in (0, 6, 12, 18)})
+        twice[word] |= seen[word] & bits
+        seen[word] |= bits
+    found = {word: bits % 2**64 for word, bits in exact_dedup.seen_twice(pages, 2**11).collect()}
+    assert found == {word: bits for word, bits in twice.items() if bits}
+
+
+def test_a_filter_of_many_shards_lets_as_few_rows_through(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "SHARD_WORDS", 256)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "string(id % 17000) AS text")
+    assert 6000 <= exact_dedup.sift_repeats(docs)[0].count() < 6000 + 0.02 * 14_000
+    assert tuples(drop_copies(docs).select("doc_id")) == [(doc_id,) for doc_id in range(17_000)]
+
+
+def test_each_shard_reads_only_its_range_of_documents(spark, monkeypatch, small_dir):
+    monkeypatch.setattr(bloom, "SHARD_WORDS", 4)
+    docs = boxed(read_corpus_table(spark, small_dir, "documents"), "doc_id", *row_keys())
+    hits, _ = bloom.sift_documents(docs, measure(docs.select("id_key").where("id_key % 8 = 0")), ["id_key"])
+    assert "GreaterThanOrEqual(doc_id" in physical_plan(hits) and "Exchange" not in physical_plan(hits)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_filtered_join_equals_a_plain_one_even_with_an_overfull_filter(spark, monkeypatch, how):
-    monkeypatch.setattr(bloom, "MAX_WORDS", 8)
-    rows, table = spark.range(2000), spark.range(0, 3000, 15).withColumn("half", F.col("id") / 2)
+@pytest.mark.parametrize("shard_words", [16, 64])
+def test_filtered_joins_equal_plain_ones_with_one_shard_or_several(spark, monkeypatch, how, shard_words):
+    monkeypatch.setattr(bloom, "SHARD_WORDS", shard_words)
+    rows = spark.range(2000).selectExpr("nullif(id, 30) AS doc_id").select("*", row_keys()[0])
+    table = rows.where("ifnull(doc_id, 0) % 15 = 0").selectExpr("id_key", "id_key / 2 AS half")
+    expected = rows.join(table, "id_key", how)
     with without_broadcasts(spark):
-        assert bag(bloom.join_few(rows, measure(table), ["id"], how)) == bag(rows.join(table, "id", how))
+        for join in (bloom.join_few, bloom.join_documents):
+            assert bag(join(rows, measure(table), ["id_key"], how)) == bag(expected)
 
 
 def test_the_job_equals_its_statement(spark, medium_dir):

@@ -8,7 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm import jaccard_tiles, jobs
+from halfstar.llm import jaccard_families, jaccard_index, jaccard_tiles, jobs
+from halfstar.llm.arrays import SpanHash
+from halfstar.llm.jaccard_families import close_groups, overlaps
 from halfstar.llm.jaccard_index import candidate_families, screen
 from halfstar.llm.jaccard_join import drop_near_copies, similar_documents
 from halfstar.llm.shingles import Similarity
@@ -31,34 +33,73 @@ def tangled_rows() -> list[tuple]:
     return [*odd_rows(), *zip(chance.sample(range(10, 5000), len(texts)), texts)]
 
 
+def templated_rows(n_pages: int, n_stock: int, n_chosen: int = 6) -> list[tuple]:
+    """Pages that each string together a few stock paragraphs."""
+    chance, stock = random.Random(4), [prose(f"stock {number}", 50) for number in range(n_stock)]
+    return [(number, " ".join(chance.sample(stock, n_chosen))) for number in range(n_pages)]
+
+
+@pytest.fixture
+def tile_work(monkeypatch) -> Counter:
+    """Counts the ``tiles`` that are decided and the ``shingles`` that are sent to them."""
+    work, decide = Counter(), jaccard_tiles._decide
+
+    def counting(tiles, similarity):
+        sizes = (f"ifnull(array_size({side}.{name}), 0)" for side in ("left", "right") for name in ("anchor", "edits"))
+        work.update(tiles.selectExpr("count(*) tiles", f"ifnull(sum({'+'.join(sizes)}), 0) shingles").first().asDict())
+        return decide(tiles, similarity)
+
+    monkeypatch.setattr(jaccard_tiles, "_decide", counting)
+    return work
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(2, 50)])
 def test_links_and_components_equal_brute_force(spark, monkeypatch, similarity):
-    monkeypatch.setattr(jaccard_tiles, "PACK_SETS", 16)
+    monkeypatch.setattr(jaccard_families, "PACK_SETS", 16)
     found = similar_documents(documents(spark, tangled_rows()), similarity, count_links=True)
     assert bag(found) == Counter(every_pair(tangled_rows(), similarity))
 
 
 def test_the_first_of_each_component_stays_when_crowds_are_skipped(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_tiles, "PACK_SETS", 3)
+    monkeypatch.setattr(jaccard_families, "PACK_SETS", 3)
+    monkeypatch.setattr(jaccard_index, "BLOCK_ENTRIES", 5)
     rows = tangled_rows()
     firsts = [row for row, (doc_id, _, first, _) in zip(rows, every_pair(rows, Similarity())) if doc_id == first]
     with without_broadcasts(spark):
         assert bag(drop_near_copies(documents(spark, rows))) == bag(documents(spark, firsts))
 
 
-def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_tiles, "PACK_SETS", 10)
-    n_tiles, decide = [], jaccard_tiles._decide
-
-    def counting(tiles, similarity):
-        n_tiles.append(tiles.count())
-        return decide(tiles, similarity)
-
-    monkeypatch.setattr(jaccard_tiles, "_decide", counting)
+def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch, tile_work):
+    monkeypatch.setattr(jaccard_families, "PACK_SETS", 10)
     crowd = documents(spark, [(number, edited(prose(0, 200), number, 1)) for number in range(2000)])
     assert tuples(similar_documents(crowd).select("component_id").distinct()) == [(0,)]
     # Its 200 packs would make 20,000 tiles.
-    assert sum(n_tiles) < 1500
+    assert tile_work["tiles"] < 300
+
+
+def test_two_crowds_are_connected_by_the_only_link_between_them(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_families, "PACK_SETS", 4)
+    words = prose("bridge", 2400).split()
+    texts = [" ".join(words[start : start + 2000] + [str(copy)]) for start in (0, 230) for copy in range(60)]
+    rows = list(enumerate([*texts, " ".join(words[12:2012])]))
+    assert {row[2] for row in every_pair(rows[:-1], Similarity())} == {0, 60}
+    assert tuples(similar_documents(documents(spark, rows)).select("component_id").distinct()) == [(0,)]
+
+
+def test_templated_pages_equal_brute_force(spark):
+    rows = templated_rows(600, n_stock=11)
+    expected = every_pair(rows, Similarity(4, 85))
+    assert sum(n_links > 0 for *_, n_links in expected) > 300
+    assert tuples(similar_documents(documents(spark, rows), Similarity(4, 85), count_links=True)) == expected
+
+
+def test_templated_pages_without_links_stay_out_of_tiles(spark, tile_work):
+    rows = templated_rows(8000, n_stock=60)
+    n_choices = len({frozenset(text.split()) for _, text in rows})
+    components = similar_documents(documents(spark, rows), Similarity(4, 85)).select("component_id").distinct()
+    assert components.count() == n_choices > 7990
+    # Half of all pairs share a paragraph, yet tiles are sent less than a tenth of the pages' own shingles.
+    assert tile_work["shingles"] < 0.1 * 8000 * 300
 
 
 def test_an_empty_table_and_one_without_links(spark):
@@ -70,25 +111,38 @@ def test_an_empty_table_and_one_without_links(spark):
 def test_the_screen_sets_aside_documents_that_only_share_a_line(spark):
     rows = [(number, f"{prose('line', 12)} {prose(number, 500)}") for number in range(100)]
     texts = documents(spark, [*rows, (100, edited(rows[7][1], 1, 5))]).select(*row_keys(), "text")
-    assert tuples(screen(texts, Similarity()).where("may_link").select("id_key")) == [(7,), (100,)]
+    assert tuples(screen(texts, Similarity(), SpanHash()).where("may_link").select("id_key")) == [(7,), (100,)]
 
 
-def test_the_index_skips_wrong_sizes_and_late_positions(spark):
-    def entry(family: int, size: int, position: int) -> tuple:
-        return family, size, [-100 * family - own for own in range(position)] + [1]
+def test_the_index_skips_wrong_sizes_late_positions_and_unlike_sketches(spark):
+    def entry(family: int, size: int, position: int, bucket: int = 0) -> tuple:
+        sketch = [size * (place == bucket) for place in range(jaccard_index.SKETCH_BUCKETS)]
+        return family, size, [-family, 1], [0, position], sketch
 
     entries = [entry(1, 100, 0), entry(2, 100, 11), entry(3, 100, 12), entry(4, 79, 0), entry(5, 80, 0)]
-    prefixed = literal_table(spark, entries, "family bigint, size bigint, prefix array<bigint>")
+    schema = "family bigint, size bigint, keys array<bigint>, positions array<int>, sketch array<int>"
+    prefixed = literal_table(spark, [*entries, entry(6, 100, 0, bucket=1)], schema)
     assert tuples(candidate_families(prefixed, Similarity())) == [(1, 2), (1, 5), (2, 5), (3, 5), (4, 5)]
 
 
 @settings(deadline=None)
 @given(st.lists(st.sets(st.integers(0, 15), min_size=1), min_size=2, max_size=8))
 def test_overlaps_derived_from_the_anchor_are_exact(sets):
-    found = jaccard_tiles.overlaps([np.array(sorted(own)) for own in sets], 2)
+    found = overlaps([np.array(sorted(own ^ sets[-1]), int) for own in sets], np.array([*map(len, sets)]), 2)
     assert found.tolist() == [[len(these & those) for those in sets] for these in sets[:2]]
 
 
+@given(st.lists(st.sets(st.integers(0, 5), min_size=1), min_size=1, max_size=12))
+def test_a_set_joins_the_first_anchor_that_it_is_close_to(sets):
+    def is_close(one: int, other: int) -> bool:
+        return 100 * len(sets[one] & sets[other]) >= 64 * len(sets[one] | sets[other])
+
+    groups = [group.tolist() for group in close_groups([np.array(sorted(own)) for own in sets], Similarity())]
+    assert sorted(sum(groups, [])) == list(range(len(sets)))
+    for group in groups:
+        assert {next(other[0] for other in groups if is_close(other[0], member)) for member in group} == {group[0]}
+
+
 def test_the_jobs_equal_brute_force(spark, medium_dir):
     expected = sorted(every_pair(stored(medium_dir, "documents", "doc_id", "text"), Similarity(4, 85)))
     assert tuples(jobs.jaccard_link_counts(spark, medium_dir)) == expected

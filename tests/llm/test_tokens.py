@@ -16,7 +16,7 @@ from pyspark.errors import PythonException
 
 from halfstar.llm import jobs, tokens
 from halfstar.llm.token_files import read_token_files, write_token_files
-from tests.llm.made_up import documents, id_order, library_ids, odd_rows, prose
+from tests.llm.made_up import LOOKALIKE_WORDS, documents, id_order, library_ids, odd_rows, prose
 from tests.llm.support import stored
 from tests.support import tuples, without_merging_partitions
 
@@ -51,6 +51,15 @@ def test_a_full_memory_forgets_words_without_changing_ids(monkeypatch):
         assert encoded(small, texts) == [library_ids(text) for text in texts]
 
 
+@pytest.mark.parametrize("n_slots", [1, tokens.WORD_SLOTS])
+def test_words_in_one_slot_are_told_apart_by_their_bytes(monkeypatch, n_slots):
+    monkeypatch.setattr(tokens, "WORD_SLOTS", n_slots)
+    monkeypatch.setattr(tokens, "REMEMBERED_LIMBS", 40)
+    small, words = word_cache(), [*LOOKALIKE_WORDS, "responsibilitiez", "responsi", "a", "a\x00", "a"]
+    for texts in [*([word] for word in words), words, [" ".join(words)], [""]] * 2:
+        assert encoded(small, texts) == [library_ids(text) for text in texts]
+
+
 def test_a_tokenizer_that_keeps_spaces_gets_whole_texts():
     name, texts = "byte_bpe_50k.json", ["Two  words\n here", ""]
     assert encoded(word_cache(name), texts) == [library_ids(text, name) for text in texts]
