@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.llm import dialogue_edits as edits
+from halfstar.llm.arrays import row_slices
 from halfstar.operators.lookup import HotKeys, attach
 from halfstar.operators.measured import measure
 from halfstar.sources.scratch import spill
@@ -40,6 +41,8 @@ PART_KEYS = ["conv_id", "part"]
 PLAN_SCHEMA = "audit string, cost bigint, places array<int>, roles array<string>"
 COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 
+RowWork = Callable[[Iterator[dict]], Iterable[dict]]
+
 
 def _diagnosed(turns: DataFrame) -> DataFrame:
     """For each part: its ``given`` turns in order, each with its fault, and their ``symbols``."""
@@ -67,21 +70,20 @@ def _diagnosed(turns: DataFrame) -> DataFrame:
     )
 
 
-def _streamed(parts: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], columns: str) -> DataFrame:
+def _streamed(parts: DataFrame, work: RowWork, columns: str) -> DataFrame:
     """Stream each partition's rows through a function that gives rows of ``conv_id`` and some columns."""
     schema = StructType.fromDDL(f"conv_id {parts.schema['conv_id'].dataType.simpleString()}, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(at, ROWS_PER_BATCH) for batch in batches for at in range(0, len(batch), ROWS_PER_BATCH))
-        results = iter(work(row for rows in slices for row in rows.to_pylist()))
+        results = iter(work(row for rows in row_slices(batches, ROWS_PER_BATCH) for row in rows.to_pylist()))
         while rows := list(islice(results, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return parts.mapInArrow(stream, schema)
 
 
-def _along(parts: DataFrame, order: Column, work: Callable[[Iterator[dict]], Iterable[dict]], columns: str) -> DataFrame:
+def _along(parts: DataFrame, order: Column, work: RowWork, columns: str) -> DataFrame:
     """Stream each conversation's parts through a function, in order and without holding them all."""
 
     def by_conversation(rows: Iterator[dict]) -> Iterator[dict]:

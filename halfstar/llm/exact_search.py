@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.arrays import row_slices
 from halfstar.llm.vector_tiles import Nearest, count_groups, nearest_overall, places_in_runs, search_tiles
 from halfstar.llm.vectors import LARGEST_BIGINT, exact_type, magnitude, padded_matrix
 from halfstar.operators.measured import Measured, measure
@@ -44,7 +45,7 @@ class ApproximationFile:
 
 def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, dict]]:
     """Each block of points as a matrix and as a row of ``VECTORS_SCHEMA``, in the narrowest type that holds it."""
-    for block in (batch.slice(at, BLOCK_ROWS) for batch in batches for at in range(0, len(batch), BLOCK_ROWS)):
+    for block in row_slices(batches, BLOCK_ROWS):
         points = padded_matrix(block["point"], width)
         exact = points.astype(np.min_scalar_type(-1 - min(magnitude(points), LARGEST_BIGINT)))
         yield points, {"width": np.int32([width]), "ids": [block["vec_id"].to_numpy()], "exact": [exact.tobytes()]}

@@ -87,7 +87,7 @@ def roots_above(polynomial: Sequence[int], point: Fraction) -> int:
 
 
 def isolate_root(polynomial: Sequence[int], place: int) -> tuple[Fraction, int]:
-    """A point just below the positive root of this place, from 1 for the largest, and how many roots lie clear above."""
+    """A point just below the positive root of this place, from 1 for the largest, and how many roots are larger."""
     low, high = Fraction(0), Fraction(2 ** abs(polynomial[1]).bit_length())
     above_low, above_high = roots_above(polynomial, low), 0
     while (high - low) * 2**ROOT_BITS > high:

@@ -1,4 +1,4 @@
-"""An inverted file of randomly rotated vectors, stored dimension by dimension in blocks."""
+"""An inverted file of randomly rotated vectors, stored in blocks of a few dimensions each."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -9,66 +9,96 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.arrow import as_lists, as_matrix
+from halfstar.llm.arrays import row_slices
 from halfstar.llm.tables import bounded_sample
+from halfstar.llm.vectors import is_finite_vector
 from halfstar.operators.measured import Measured, measure
 
 # A list is dealt into shards of about this many vectors, however crowded it is, and a shard is cut into blocks.
 SHARD_ROWS = 2**15
 BLOCK_ROWS = 1024
+BLOCK_COLUMNS = 16
+ROTATION_ROUNDS = 3
 SAMPLE_ROWS_PER_LIST = 16
 KMEANS_STEPS = 8
 TRIAL_QUERIES = 256
 TRIAL_NEIGHBOURS = 10
 LARGEST_FLOAT = float(np.finfo(np.float32).max)
-BLOCK_SCHEMA = "list int, shard int, ids array<bigint>, columns binary, originals binary"
+BLOCK_SCHEMA = "width int, list int, shard bigint, ids array<bigint>, columns binary"
 
 
 def squared_distances(these: np.ndarray, those: np.ndarray) -> np.ndarray:
     """The squared distance from each row of one matrix to each row of the other."""
+    these, those = these.astype(float, copy=False), those.astype(float, copy=False)
     return np.square(these).sum(axis=1)[:, None] - 2 * these @ those.T + np.square(those).sum(axis=1)
 
 
-def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+def nearest_lists(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The number of the centroid that is nearest to each point."""
     blocks = np.split(points, range(BLOCK_ROWS, len(points), BLOCK_ROWS))
-    return np.concatenate([squared_distances(block, centroids).argmin(axis=1) for block in blocks])
+    return np.concatenate([squared_distances(block, centroids).argmin(axis=1) for block in blocks]).astype(np.int32)
 
 
-def usable_vectors(vectors: DataFrame, n_dimensions: int | None = None) -> DataFrame:
-    """``vec_id, embedding`` of the rows that have an id and a finite, non-zero vector, of this length if given."""
-    finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    if n_dimensions is not None:
-        usable &= F.size("embedding") == n_dimensions
-    return vectors.where(usable).select(F.col("vec_id").cast("bigint"), "embedding")
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """``vec_id, embedding, width`` of the rows that have an id and a finite, non-zero vector."""
+    usable = F.col("vec_id").isNotNull() & is_finite_vector() & F.exists("embedding", lambda value: value != 0)
+    return vectors.where(usable).selectExpr("bigint(vec_id) AS vec_id", "embedding", "size(embedding) AS width")
+
+
+def split_by(rows: pa.RecordBatch | pa.Table, column: str) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
+    """Each value of a column of numbers, with its rows."""
+    values = np.asarray(rows[column])
+    return ((value, rows.filter(values == value)) for value in np.unique(values).tolist())
+
+
+def _rotated(vectors: np.ndarray, seed: int) -> np.ndarray:
+    """Random signs and a Hartley transform, repeated, act like a random rotation without needing its matrix."""
+    for signs in np.random.default_rng(seed).choice([-1.0, 1.0], (ROTATION_ROUNDS, vectors.shape[1])):
+        spectrum = np.fft.fft(vectors * signs, norm="ortho")
+        vectors = spectrum.real - spectrum.imag
+    return vectors.clip(-LARGEST_FLOAT, LARGEST_FLOAT).astype(np.float32)
+
+
+def in_column_blocks(points: np.ndarray) -> bytes:
+    """All points' first ``BLOCK_COLUMNS`` dimensions, then their next, and so on."""
+    return b"".join(points[:, at : at + BLOCK_COLUMNS].tobytes() for at in range(0, points.shape[1], BLOCK_COLUMNS))
+
+
+def column_blocks(row: pa.StructScalar) -> list[np.ndarray]:
+    """The matrices that ``in_column_blocks`` stored as a row's ``columns``."""
+    values, n_rows = np.frombuffer(row["columns"].as_buffer(), np.float32), len(row["ids"])
+    size = n_rows * BLOCK_COLUMNS
+    return [values[at : at + size].reshape(n_rows, -1) for at in range(0, len(values), size)]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """What was fitted on the sample: a rotation about its centre, the lists, and how many a query must probe."""
+    """What was fitted for vectors of one length: their centre, the lists, and how many a query must probe."""
 
+    seed: int
     centre: np.ndarray
-    rotation: np.ndarray
     centroids: np.ndarray
+    n_sampled: np.ndarray
     n_shards: np.ndarray
     n_probes: int
 
-    def rotated(self, vectors: np.ndarray) -> np.ndarray:
-        """Distances stay as they are, but each dimension now holds an equal, random share of them."""
-        return (vectors - self.centre) @ self.rotation
+    def rotated(self, vectors: pa.Array) -> np.ndarray:
+        """Distances stay as they are, but each dimension now holds a random share of them."""
+        return _rotated(as_matrix(vectors) - self.centre, self.seed)
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Each row of ``blocks`` has some ``ids`` of one list, their rotated ``columns`` and their ``originals``."""
+    """A layout for each ``width`` of the ``vectors``. A row of ``blocks`` has some ``ids`` of one ``list``."""
 
-    layout: Layout
+    layouts: dict[int, Layout]
     blocks: Measured
-    dtype: np.dtype
+    vectors: DataFrame
 
 
 def _probes_needed(points: np.ndarray, centroids: np.ndarray, recall: float) -> int:
     """How many lists hold that share of the true neighbours of some of the points, found by brute force."""
-    lists, ranks = _nearest(points, centroids), []
+    lists, ranks = nearest_lists(points, centroids), []
     for trial, point in enumerate(points[:TRIAL_QUERIES, None]):
         distances = squared_distances(point, points)[0]
         distances[trial] = np.inf
@@ -78,59 +108,58 @@ def _probes_needed(points: np.ndarray, centroids: np.ndarray, recall: float) ->
 
 
 def _fit_layout(sample: np.ndarray, n_rows: int, recall: float, seed: int) -> Layout:
-    centre = np.median(sample.astype(np.float64), axis=0)
-    rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(centre), len(centre))))
-    points = (sample - centre) @ rotation
+    centre = np.median(sample.astype(float), axis=0)
+    points = _rotated(sample - centre, seed).astype(float)
     # Lists suit the points that shaped them better than any others, so they are tried out on the second half.
     fitted, tried = points[: (len(points) + 1) // 2], points[len(points) // 2 :]
     centroids = fitted[: max(1, min(round(n_rows**0.5), len(points) // SAMPLE_ROWS_PER_LIST))]
     for _ in range(KMEANS_STEPS):
-        lists = _nearest(fitted, centroids)
+        lists = nearest_lists(fitted, centroids)
         sums, counts = np.zeros_like(centroids), np.bincount(lists, minlength=len(centroids))
         np.add.at(sums, lists, fitted)
         centroids = sums[counts > 0] / counts[counts > 0, None]
 
-    lists = _nearest(points, centroids)
-    expected_rows = (np.bincount(lists, minlength=len(centroids)) + 1) * n_rows / len(points)
-    n_shards = 1 + (expected_rows // SHARD_ROWS).astype(np.int32)
-    return Layout(centre, rotation, centroids, n_shards, _probes_needed(tried, centroids, recall))
+    n_sampled = np.bincount(nearest_lists(points, centroids), minlength=len(centroids))
+    n_shards = 1 + ((n_sampled + 1) * n_rows / len(points) // SHARD_ROWS).astype(np.int32)
+    return Layout(seed, centre, centroids, n_sampled, n_shards, _probes_needed(tried, centroids, recall))
 
 
 def build_index(vectors: DataFrame, sample_rows: int = 2**15, recall: float = 0.98, seed: int = 1) -> VectorIndex:
-    """Index every usable row ``vec_id, embedding``.
+    """Index every usable row ``vec_id, embedding``, the vectors of each length apart.
 
     The lists are fitted on half of a seeded sample of at most ``sample_rows`` rows. Brute force on the other half
-    shows how many of them a query must probe to find the share ``recall`` of its neighbours.
+    shows how many of them a query must probe to find the share ``recall`` of its neighbours. A length that is too
+    rare for the sample gets one list.
 
-    A row takes no part if its id or vector is null, if the vector is empty or zero or holds a null or
-    non-finite value, or if its length is not the commonest. Repeated rows are all indexed, other columns are
-    ignored, and an empty table gives an index in which nothing is found.
+    A row takes no part if its id or vector is null, or if the vector is empty or zero or holds a null or
+    non-finite value. Repeated rows are all indexed, other columns are ignored, and an empty table gives an index
+    in which nothing is found.
     """
-    lengths = usable_vectors(vectors).groupBy(F.size("embedding").alias("length")).count()
-    n_dimensions, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    rows = usable_vectors(vectors, n_dimensions).withColumn("draw", F.xxhash64("vec_id", "embedding"))
-    sample = as_matrix(bounded_sample(rows, n_rows, sample_rows, seed, "draw").toArrow()["embedding"], n_dimensions)
-    layout = _fit_layout(sample if len(sample) else np.zeros((1, n_dimensions)), n_rows, recall, seed)
+    usable = usable_vectors(vectors)
+    counts = dict(usable.groupBy("width").count().collect())
+    rows = usable.withColumn("draw", F.xxhash64("vec_id", "embedding"))
+    sample = bounded_sample(rows, sum(counts.values()), sample_rows, seed, "draw").toArrow()
+    samples = {width: as_matrix(own["embedding"]) for width, own in split_by(sample, "width")}
+    layouts = {
+        width: _fit_layout(samples.get(width, np.zeros((1, width))), n_rows, recall, seed)
+        for width, n_rows in counts.items()
+    }
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = _nearest(layout.rotated(as_matrix(batch["embedding"], n_dimensions)), layout.centroids)
-            shards = batch["draw"].to_numpy() % layout.n_shards[lists]
-            numbers = {"list": lists.astype(np.int32), "shard": shards.astype(np.int32)}
-            yield pa.record_batch(numbers | {name: batch[name] for name in ("vec_id", "embedding")})
+        for width, some in (part for batch in batches for part in split_by(batch, "width")):
+            points = layouts[width].rotated(some["embedding"])
+            lists = nearest_lists(points, layouts[width].centroids)
+            shards = some["draw"].to_numpy() % layouts[width].n_shards[lists]
+            place = {"width": some["width"], "list": lists, "shard": shards}
+            yield pa.record_batch(place | {"vec_id": some["vec_id"], "point": as_lists(points)})
 
     def cut_blocks(shard: pa.Table) -> pa.Table:
         blocks = []
-        for first in range(0, len(shard), BLOCK_ROWS):
-            block = shard.slice(first, BLOCK_ROWS)
-            originals = as_matrix(block["embedding"], n_dimensions)
-            columns = layout.rotated(originals).T.clip(-LARGEST_FLOAT, LARGEST_FLOAT).astype(np.float32)
-            place = {name: block[name][:1] for name in ("list", "shard")}
-            ids = as_lists(block["vec_id"].to_numpy()[None])
-            stored = {"ids": ids, "columns": [columns.tobytes()], "originals": [originals.tobytes()]}
-            blocks.append(pa.table(place | stored))
+        for block in row_slices([shard], BLOCK_ROWS):
+            stored = {"ids": [block["vec_id"].to_numpy()], "columns": [in_column_blocks(as_matrix(block["point"]))]}
+            blocks.append(pa.table({name: block[name][:1] for name in ("width", "list", "shard")} | stored))
         return pa.concat_tables(blocks)
 
-    schema = f"list int, shard int, vec_id bigint, embedding {rows.schema['embedding'].dataType.simpleString()}"
-    blocks = rows.mapInArrow(assign, schema).groupBy("list", "shard").applyInArrow(cut_blocks, BLOCK_SCHEMA)
-    return VectorIndex(layout, measure(blocks), sample.dtype)
+    assigned = rows.mapInArrow(assign, "width int, list int, shard bigint, vec_id bigint, point array<float>")
+    blocks = assigned.groupBy("width", "list", "shard").applyInArrow(cut_blocks, BLOCK_SCHEMA)
+    return VectorIndex(layouts, measure(blocks), usable)

@@ -1,147 +1,221 @@
 """Approximate nearest neighbours by an adaptive scan over dimensions (Gao and Long, 2023).
 
-After a random rotation, the squared distance over the first ``d`` of ``D`` dimensions estimates ``d / D`` of
-the whole. A candidate is abandoned as soon as that estimate rejects the hypothesis that it lies within the
-query's radius. The radius comes from a first scan of the query's nearest lists. Survivors are measured exactly.
+After a random rotation, the share of a squared distance that lies in the first ``d`` of ``D`` dimensions follows
+a beta distribution. After each block of columns, a candidate is abandoned if its partial distance rejects the
+hypothesis that it is nearer than the query's k-th neighbour so far. Only the survivors get further columns.
+
+Every query first scans its nearest lists, and takes the k-th distance found there to all its other lists. Queries
+with the same nearest list form a group (see ``vector_tiles``), which is sent only the lists that it probes.
 """
 
 from collections.abc import Iterator
+from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.arrow import as_matrix
-from halfstar.llm.vector_index import VectorIndex, squared_distances, usable_vectors
+from halfstar.llm.arrays import row_slices
+from halfstar.llm.bloom import join_few
+from halfstar.llm.vector_index import (
+    BLOCK_COLUMNS,
+    Layout,
+    VectorIndex,
+    column_blocks,
+    in_column_blocks,
+    nearest_lists,
+    split_by,
+    squared_distances,
+    usable_vectors,
+)
+from halfstar.llm.vector_tiles import Nearest, count_groups, nearest_overall, search_tiles
 from halfstar.operators.lookup import attach
-from halfstar.operators.measured import Measured, measure
-from halfstar.operators.ranking import top_per_group
-from halfstar.session import shuffle_partitions
+from halfstar.operators.measured import measure
 from halfstar.sources.scratch import checkpoint
 
-DIMENSIONS_PER_TEST = 16
-# While more pairs than this survive, a matrix product over all of them is cheaper than picking them out.
-DENSE_SHARE = 1 / 16
-# The relative error that storing rotated vectors in single precision may cause.
-ROUNDING = 1e-6
+# The error of a matrix product, as a share of the squared lengths in it.
+ROUNDING = 1e-12
+INTEGRATION_STEPS = 2**14
 FIRST_SCAN_SHARE = 1 / 8
-QUERIES_PER_TASK = 4096
-QUERIES_PER_BLOCK = 256
-PROBE_SCHEMA = "list int, shard int, query_ids array<bigint>, radii array<double>, queries binary"
+QUERIES_PER_ROW = 1024
+QUERIES_AT_ONCE = 128
+PROBE_SCHEMA = (
+    "group int, width int, ids array<bigint>, columns binary, reaches array<double>, probed binary, lists array<int>"
+)
+
+
+class Scan(NamedTuple):
+    """The settings of a search, and which of its two scans this is."""
+
+    k: int
+    significance: float
+    n_probes: int | None
+    is_first: bool
+
+
+@cache
+def plausible_shares(width: int, significance: float) -> tuple[float, ...]:
+    """After each block of columns: the share of a squared distance that is exceeded only with this probability."""
+    grid, shares = (np.arange(INTEGRATION_STEPS) + 0.5) / INTEGRATION_STEPS, []
+    for seen in range(BLOCK_COLUMNS, width, BLOCK_COLUMNS):
+        log_density = (seen / 2 - 1) * np.log(grid) + ((width - seen) / 2 - 1) * np.log1p(-grid)
+        tails = np.exp(log_density - log_density.max())[::-1].cumsum()
+        shares.append(1 - np.searchsorted(tails, significance * tails[-1]) / INTEGRATION_STEPS)
+    return (*shares, 1.0)
+
+
+def paired_distances(these: np.ndarray, those: np.ndarray) -> np.ndarray:
+    """The squared distance between the two matrices' rows of the same number."""
+    differences = these - those
+    return np.einsum("ij,ij->i", differences, differences)
 
 
 def surviving_pairs(
-    queries: np.ndarray, radii: np.ndarray, columns: np.ndarray, caution: float
+    queries: list[np.ndarray], vectors: list[np.ndarray], reaches: np.ndarray, shares: tuple[float, ...]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rotated queries and the vectors, by number, that pass the test after every group of dimensions."""
-    n_dimensions = len(columns)
-    reach = np.square(radii + ROUNDING * (radii + np.linalg.norm(queries, axis=1)))
-    partial, alive = np.zeros((len(queries), columns.shape[1])), np.ones((len(queries), columns.shape[1]), bool)
-    for first in range(0, n_dimensions, DIMENSIONS_PER_TEST):
-        seen = min(first + DIMENSIONS_PER_TEST, n_dimensions)
-        limits = reach * min(1, seen / n_dimensions * (1 + caution / seen**0.5) ** 2)
-        if alive.mean() > DENSE_SHARE:
-            partial += squared_distances(queries[:, first:seen], columns[first:seen].T.astype(np.float64))
-            alive &= partial <= limits[:, None]
-        else:
-            query, vector = pairs = np.nonzero(alive)
-            if not len(query):
-                break
-            partial[pairs] += np.square(queries[query, first:seen] - columns[first:seen, vector].T).sum(axis=1)
-            alive[pairs] = partial[pairs] <= limits[query]
-    return np.nonzero(alive)
-
-
-def _probes(index: VectorIndex, queries: Measured, first: int, last: int) -> DataFrame:
-    """Blocks of queries for every shard of the lists that rank from ``first`` to ``last`` in nearness to them.
-
-    After the first scan, a query that still has too few neighbours for a radius probes all remaining lists.
+    """The queries and vectors, by number, that pass every test against the query's squared radius in ``reaches``."""
+    limits = np.outer(shares, reaches + ROUNDING * (reaches + np.square(queries[0]).sum(axis=1)))
+    so_far = squared_distances(queries[0], vectors[0])
+    query, vector = np.nonzero(so_far <= limits[0, :, None])
+    so_far = so_far[query, vector]
+    for these, those, limit in zip(queries[1:], vectors[1:], limits[1:]):
+        so_far += paired_distances(these.take(query, axis=0), those.take(vector, axis=0))
+        alive = np.flatnonzero(so_far <= limit[query])
+        query, vector, so_far = query[alive], vector[alive], so_far[alive]
+    return query, vector
+
+
+def scan_lists(group: list[pa.StructScalar], blocks: Iterator[pa.StructScalar], scan: Scan) -> Nearest:
+    """Scan each block for the queries that probe its list. Every neighbour found shrinks the radius for the next."""
+    nearest = Nearest(np.concatenate([row["ids"].values for row in group]), scan.k, float)
+    known = np.concatenate([row["reaches"].values for row in group])
+    queries = [np.concatenate(columns) for columns in zip(*map(column_blocks, group))]
+    probed = np.frombuffer(b"".join(row["probed"].as_py() for row in group), np.uint8).reshape(len(known), -1)
+    shares = plausible_shares(group[0]["width"].as_py(), scan.significance)
+
+    def reaches(askers: np.ndarray) -> np.ndarray:
+        return np.minimum(known[askers], nearest.kth_distance(askers))
+
+    for block in blocks:
+        ids, vectors, number = block["ids"].values.to_numpy(), column_blocks(block), block["list"].as_py()
+        probing = np.flatnonzero(probed[:, number // 8] & (1 << number % 8))
+        for askers in (probing[at : at + QUERIES_AT_ONCE] for at in range(0, len(probing), QUERIES_AT_ONCE)):
+            these = [columns[askers].astype(float) for columns in queries]
+            # Nothing can be abandoned without a radius, so a first one is taken from a few vectors.
+            start, end = 0, 2 * scan.k if np.isinf(reaches(askers)).any() else len(ids)
+            while start < len(ids):
+                those = [columns[start:end].astype(float) for columns in vectors]
+                query, vector = surviving_pairs(these, those, reaches(askers), shares)
+                # Without the matrix product, copies of a vector get the very same distance, and so tie.
+                distances = sum(paired_distances(ours[query], theirs[vector]) for ours, theirs in zip(these, those))
+                nearest.offer(askers[query], ids[start + vector], distances)
+                start, end = end, 3 * end
+    return nearest
+
+
+def _grouped(layouts: dict[int, Layout], queries: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """The usable queries with their ``group``, and the number of groups."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for width, some in (part for batch in batches for part in split_by(batch, "width")):
+            homes = nearest_lists(layouts[width].rotated(some["embedding"]), layouts[width].centroids)
+            yield some.append_column("home", pa.array(homes))
+
+    usable = usable_vectors(queries).where(F.col("width").isin(list(layouts)))
+    located = measure(usable.mapInArrow(locate, usable.selectExpr("*", "width AS home").schema))
+    n_groups = count_groups(located.n_rows, located.n_bytes, k)
+    ranged = located.rows.repartitionByRange(n_groups, "width", "home", "vec_id")
+    return checkpoint(ranged.withColumn("group", F.spark_partition_id())), n_groups
+
+
+def _probed_lists(layout: Layout, points: np.ndarray, reaches: np.ndarray, scan: Scan) -> np.ndarray:
+    """Whether each query probes each list.
+
+    The first scan takes enough lists to hold ``k`` neighbours, and all of them if the sample cannot vouch for so
+    many. The second passes over a list whose border with the query's nearest one lies beyond the radius.
     """
-    layout = index.layout
-
-    def deal(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids, radii = batch["vec_id"].to_numpy(), batch["radius"].to_numpy()
-        vectors = as_matrix(batch["embedding"], len(layout.centre)).astype(np.float64)
-        distances = squared_distances(layout.rotated(vectors), layout.centroids)
-        ranks = distances.argsort(axis=1, kind="stable").argsort(axis=1)
-        probed = (ranks >= first) & ((ranks < last) | (np.isinf(radii) & (first > 0))[:, None])
-        for number, n_shards in enumerate(layout.n_shards):
-            askers = np.flatnonzero(probed[:, number])
-            for start in range(0, len(askers), QUERIES_PER_BLOCK):
-                block = askers[start : start + QUERIES_PER_BLOCK]
-                place = {"list": np.int32([number]), "shard": np.int32([n_shards])}
-                asked = {"query_ids": [ids[block]], "radii": [radii[block]], "queries": [vectors[block].tobytes()]}
-                yield pa.record_batch(place | asked)
-
-    def deal_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (probe for batch in batches for probe in deal(batch))
-
-    gathered = queries.rows.repartition(1 + queries.n_rows // QUERIES_PER_TASK)
-    by_list = gathered.mapInArrow(deal_all, PROBE_SCHEMA)
-    by_shard = by_list.withColumn("shard", F.expr("explode(sequence(0, shard - 1))"))
-    n_tasks = shuffle_partitions(by_shard.sparkSession)
-    return checkpoint(by_shard.repartition(n_tasks, "list", "shard", F.col("query_ids")[0]))
-
-
-def _scan(index: VectorIndex, probes: DataFrame, k: int, caution: float) -> DataFrame:
-    """``query_id, vec_id, score``: each query's ``k`` nearest survivors of each block that it probes."""
-    layout, dtype = index.layout, index.dtype
-
-    def scan_block(tile: pa.StructScalar) -> Iterator[tuple[np.ndarray, ...]]:
-        ids, query_ids, radii = (tile[name].values.to_numpy() for name in ("ids", "query_ids", "radii"))
-        queries = np.frombuffer(tile["queries"].as_buffer(), np.float64).reshape(len(query_ids), -1)
-        originals = np.frombuffer(tile["originals"].as_buffer(), dtype).reshape(len(ids), -1)
-        columns = np.frombuffer(tile["columns"].as_buffer(), np.float32).reshape(-1, len(ids))
-        askers, survivors = surviving_pairs(layout.rotated(queries), radii, columns, caution)
-        askers, firsts = np.unique(askers, return_index=True)
-        for asker, found in zip(askers, np.split(survivors, firsts[1:])):
-            found = found[ids[found] != query_ids[asker]]
-            scores = np.sqrt(np.square(originals[found] - queries[asker]).sum(axis=1))
-            nearest = np.lexsort((ids[found], scores))
-            nearest = nearest[np.sort(np.unique(ids[found[nearest]], return_index=True)[1])[:k]]
-            yield np.full(len(nearest), query_ids[asker]), ids[found[nearest]], scores[nearest]
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if found := [nearest for tile in batch.to_struct_array() for nearest in scan_block(tile)]:
-                yield pa.record_batch([*map(np.concatenate, zip(*found))], names=["query_id", "vec_id", "score"])
-
-    tiles = attach(probes, index.blocks, ["list", "shard"])
-    return tiles.mapInArrow(scan, "query_id bigint, vec_id bigint, score double")
-
-
-def _ranked(found: DataFrame, k: int) -> DataFrame:
-    once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    nearest = top_per_group(once, ["query_id"], ["score", "vec_id"], k)
-    return nearest.selectExpr("query_id", "place AS rank", "vec_id", "score")
+    distances, n_probes = squared_distances(points, layout.centroids), scan.n_probes or layout.n_probes
+    nearest_first = distances.argsort(axis=1, kind="stable")
+    n_too_few = (layout.n_sampled[nearest_first].cumsum(axis=1) <= scan.k).sum(axis=1)
+    ranks = nearest_first.argsort(axis=1)
+    in_first = ranks <= np.maximum(n_too_few, FIRST_SCAN_SHARE * (n_probes - 1))[:, None]
+    if scan.is_first:
+        return in_first
+    apart = squared_distances(layout.centroids[nearest_first[:, 0]], layout.centroids)
+    to_border = np.square(distances - distances.min(axis=1)[:, None]) / np.where(apart > 0, 4 * apart, np.inf)
+    return ~in_first & (ranks < n_probes) & (to_border <= reaches[:, None])
+
+
+def probe_rows(layout: Layout, queries: pa.RecordBatch, scan: Scan) -> Iterator[pa.RecordBatch]:
+    """Rows of ``PROBE_SCHEMA`` for queries of one group and width. ``probed`` has a bit for each query and list."""
+    for some in row_slices([queries], QUERIES_PER_ROW):
+        points, reaches = layout.rotated(some["embedding"]), some["reach"].to_numpy()
+        probed = _probed_lists(layout, points, reaches, scan)
+        yield pa.record_batch(
+            {
+                **{name: some[name][:1] for name in ("group", "width")},
+                "ids": [some["vec_id"].to_numpy()],
+                "columns": [in_column_blocks(points)],
+                "reaches": [reaches],
+                "probed": [np.packbits(probed, axis=1, bitorder="little").tobytes()],
+                "lists": [np.flatnonzero(probed.any(axis=0)).astype(np.int32)],
+            }
+        )
+
+
+def _probes(layouts: dict[int, Layout], queries: DataFrame, scan: Scan) -> DataFrame:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in (part for batch in batches for part in split_by(batch, "group")):
+            for width, some in split_by(group, "width"):
+                yield from probe_rows(layouts[width], some, scan)
+
+    return checkpoint(queries.mapInArrow(deal, PROBE_SCHEMA))
+
+
+def _measured_exactly(found: DataFrame, queries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Give each ``query_id, vec_id`` the ``distance`` between the original vectors."""
+    wanted = measure(join_few(vectors, measure(found.select("vec_id").distinct()), ["vec_id"], "left_semi"))
+    asking = queries.selectExpr("vec_id AS query_id", "embedding AS query", "width")
+    pairs = attach(found.join(asking, "query_id"), wanted, ["vec_id", "width"])
+    squares = "zip_with(query, embedding, (ours, theirs) -> pow(double(ours) - double(theirs), 2))"
+    return pairs.selectExpr("query_id", "vec_id", f"sqrt(aggregate({squares}, 0D, (sum, it) -> sum + it)) AS distance")
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int = 10, caution: float = 2.1, n_probes: int | None = None
+    index: VectorIndex, queries: DataFrame, k: int = 10, significance: float = 0.005, n_probes: int | None = None
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest rows found for each row ``vec_id, embedding``.
 
-    The score is the Euclidean distance of the original vectors in double precision, and ties go to the smaller
-    ``vec_id``. A query never finds its own id, finds each other id once, and finds all if there are fewer than
-    ``k``. More ``caution`` abandons fewer true neighbours, and ``n_probes`` overrides the index's own number.
+    The candidates are the vectors of the query's own length. The score is the Euclidean distance of the original
+    vectors in double precision, and ties go to the smaller ``vec_id``. A query never finds its own id, finds each
+    other id once, and finds all if there are fewer than ``k``. One test abandons a true neighbour with a
+    probability of at most ``significance``, and ``n_probes`` overrides the index's own number.
 
     Queries that the index would not accept as rows get no answer. Those with one id share one answer.
     """
-    n_probes = n_probes or index.layout.n_probes
-    n_first = 1 + int(FIRST_SCAN_SHARE * (n_probes - 1))
-    unbounded = F.lit(float("inf"))
-    asked = measure(usable_vectors(queries, len(index.layout.centre)).withColumn("radius", unbounded))
-    near = checkpoint(_ranked(_scan(index, _probes(index, asked, 0, n_first), k, caution), k))
+    asked, n_groups = _grouped(index.layouts, queries, k)
 
-    radii = near.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score")
-    bounded = asked.rows.join(radii, "vec_id", "left").withColumn("radius", F.coalesce("score", unbounded))
-    further = _scan(index, _probes(index, measure(bounded.drop("score")), n_first, n_probes), k, caution)
-    return _ranked(near.drop("rank").union(further), k)
+    def search(bounded: DataFrame, is_first: bool) -> DataFrame:
+        scan = Scan(k, significance, n_probes, is_first)
+        probes, scan_tile = _probes(index.layouts, bounded, scan), partial(scan_lists, scan=scan)
+        routes = measure(probes.select("group", "width", F.explode("lists").alias("list")).distinct())
+        blocks = attach(index.blocks.rows, routes, ["width", "list"])
+        return search_tiles(probes.drop("lists"), blocks, n_groups, index.blocks.n_bytes, scan_tile, "double")
+
+    unbounded = F.lit(float("inf"))
+    near = checkpoint(nearest_overall(search(asked.withColumn("reach", unbounded), is_first=True), k))
+    radii = near.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "distance")
+    bounded = asked.join(radii, "vec_id", "left").withColumn("reach", F.coalesce("distance", unbounded))
+    further = search(bounded.repartitionById(n_groups, "group"), is_first=False)
+    found = checkpoint(nearest_overall(near.drop("rank").union(further), k).select("query_id", "vec_id"))
+    return nearest_overall(_measured_exactly(found, asked, index.vectors), k).withColumnRenamed("distance", "score")
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 10) -> float:
     """The share of the true ``k`` nearest rows that a search finds, against a scan that guesses nothing."""
-    truth = nearest_neighbours(index, queries, k, caution=float("inf"), n_probes=len(index.layout.centroids))
+    n_lists = max((len(layout.centroids) for layout in index.layouts.values()), default=1)
+    truth = nearest_neighbours(index, queries, k, significance=0, n_probes=n_lists)
     found = nearest_neighbours(index, queries, k).selectExpr("query_id", "vec_id", "1 AS found")
     return truth.join(found, ["query_id", "vec_id"], "left").selectExpr("ifnull(avg(ifnull(found, 0)), 1)").first()[0]

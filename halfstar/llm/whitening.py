@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.arrow import as_lists
 from halfstar.functions.numeric import sql_array
+from halfstar.llm.arrays import row_slices
 from halfstar.llm.exact_spectrum import leading_eigenpairs
 from halfstar.llm.vectors import exact_type, magnitude, padded_matrix
 from halfstar.sources.scratch import spill
@@ -75,7 +76,7 @@ class Whitening:
         pairs = [*combinations_with_replacement(np.flatnonzero(self.variances), 2)]
         if not pairs:
             return 0.0
-        errors = sql_array(f"abs(covar_pop(whitened[{one}], whitened[{other}]) - {one == other:d})" for one, other in pairs)
+        errors = sql_array(f"abs(covar_pop(whitened[{a}], whitened[{b}]) - {int(a == b)})" for a, b in pairs)
         return self.transform(self.points.selectExpr("0L AS vec_id", "point")).select(F.array_max(errors)).first()[0]
 
 
@@ -84,7 +85,7 @@ def exact_moments(points: DataFrame, width: int) -> np.ndarray:
     rows, columns = np.triu_indices(width + 1)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch.slice(at, SUMMED_ROWS) for batch in batches for at in range(0, len(batch), SUMMED_ROWS)):
+        for some in row_slices(batches, SUMMED_ROWS):
             rest, digits = np.pad(padded_matrix(some["point"], width), ((0, 0), (0, 1)), constant_values=1), []
             while magnitude(rest) > 2**DIGIT_BITS:
                 rest, digit = np.divmod(rest, 2**DIGIT_BITS)
@@ -112,4 +113,5 @@ def fit_whitening(points: DataFrame, n_components: int) -> Whitening:
     # In whole numbers this equals the sum over centred points, and is n squared times their covariance.
     scatter = n * moments[:-1, :-1] - np.outer(sums, sums)
     values, components = leading_eigenpairs(points.sparkSession, scatter, min(n_components, width))
-    return Whitening(distinct, n, sums, components, values / float(max(n, 1) ** 2), values / float(scatter.trace() or 1))
+    variances, explained = values / float(max(n, 1) ** 2), values / float(scatter.trace() or 1)
+    return Whitening(distinct, n, sums, components, variances, explained)

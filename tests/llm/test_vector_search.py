@@ -1,23 +1,18 @@
 """The nearest-neighbour search against brute force."""
 
-import math
-
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from halfstar.llm import jobs, vector_index
+from halfstar.llm import jobs, vector_index, vector_search, vector_tiles
+from halfstar.llm.tables import read_corpus_table
 from halfstar.llm.vector_index import build_index
-from halfstar.llm.vector_search import measure_recall, nearest_neighbours, surviving_pairs
-from halfstar.sources.scratch import literal_table
-from tests.llm.made_up import with_clashing_columns
+from halfstar.llm.vector_search import measure_recall, nearest_neighbours, plausible_shares, surviving_pairs
+from tests.llm.made_up import UNUSABLE_VECTORS, embeddings
 from tests.llm.support import stored
 from tests.support import tuples, without_broadcasts
 
 
-def vectors(spark, rows):
-    return with_clashing_columns(literal_table(spark, rows, "vec_id bigint, embedding array<float>"))
-
-
 def brute_force(rows: list[tuple], query_ids) -> list[tuple]:
     ids, points = np.array([row[0] for row in rows]), np.array([row[1] for row in rows], np.float32).astype(float)
     found = []
@@ -39,51 +34,121 @@ def recall(found: list[tuple], expected: list[tuple]) -> float:
 def test_clustered_vectors_need_few_lists_and_copies_tie_by_id(spark, monkeypatch):
     monkeypatch.setattr(vector_index, "SHARD_ROWS", 300)
     monkeypatch.setattr(vector_index, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(vector_tiles, "GROUP_BYTES", 20_000)
     chance = np.random.default_rng(1)
     points = 4 * chance.normal(size=(40, 48))[chance.integers(0, 40, 6000)] + chance.normal(size=(6000, 48))
     points[::3] = points[0]
     rows = list(enumerate(points.tolist()))
-    table = vectors(spark, rows)
+    table = embeddings(spark, rows)
     index = build_index(table, sample_rows=2000)
     with without_broadcasts(spark):
         found = tuples(nearest_neighbours(index, table.where("vec_id % 20 = 0")))
     expected = brute_force(rows, range(0, 6000, 20))
     assert recall(found, expected) >= 0.95
     assert [row for row in found if row[0] % 3 == 0] == [row for row in expected if row[0] % 3 == 0]
-    assert index.layout.n_probes < len(index.layout.centroids) / 4
+    assert index.layouts[48].n_probes < len(index.layouts[48].centroids) / 4
     shards = index.blocks.rows.selectExpr("list", "shard", "explode(ids)").groupBy("list", "shard").count().collect()
     assert sum(shard["count"] for shard in shards) == 6000 and max(shard["count"] for shard in shards) < 600
     assert measure_recall(index, table.where("vec_id % 20 = 0")) == pytest.approx(recall(found, expected))
 
 
+def test_groups_of_queries_are_sent_only_the_lists_that_they_probe(spark, monkeypatch):
+    monkeypatch.setattr(vector_tiles, "GROUP_BYTES", 10_000)
+    n_sent, search_tiles = [], vector_search.search_tiles
+
+    def counting(queries, blocks, n_groups, *rest):
+        assert n_groups >= 10
+        n_sent.append(blocks.selectExpr("explode(ids)").count())
+        return search_tiles(queries, blocks, n_groups, *rest)
+
+    monkeypatch.setattr(vector_search, "search_tiles", counting)
+    chance = np.random.default_rng(3)
+    points = 9 * chance.normal(size=(60, 32))[chance.integers(0, 60, 4000)] + chance.normal(size=(4000, 32))
+    table = embeddings(spark, enumerate(points.tolist()))
+    assert nearest_neighbours(build_index(table), table.where("vec_id % 15 = 0")).count() == 2670
+    assert sum(n_sent) < 4 * 4000
+
+
 def test_far_candidates_are_abandoned_on_their_first_dimensions():
-    columns = np.zeros((64, 3), np.float32)
-    columns[:16, 0], columns[:, 1], columns[48:, 2] = 0.24, 0.12, 0.26
+    points = np.zeros((3, 64))
+    points[0, :16], points[1], points[2, 48:] = 0.24, 0.12, 0.26
+    blocks = np.hsplit(np.zeros((1, 64)), 4), np.hsplit(points, 4), np.ones(1)
     # The first lies within the radius, but that is implausible after 16 dimensions. The last lies outside.
-    assert surviving_pairs(np.zeros((1, 64)), np.ones(1), columns, 2.1)[1].tolist() == [1]
-    assert surviving_pairs(np.zeros((1, 64)), np.ones(1), columns, math.inf)[1].tolist() == [0, 1]
+    assert surviving_pairs(*blocks, plausible_shares(64, 0.005))[1].tolist() == [1]
+    assert surviving_pairs(*blocks, plausible_shares(64, 0))[1].tolist() == [0, 1]
+
+
+@pytest.mark.parametrize("width", [20, 64, 100])
+def test_the_test_has_its_significance_even_along_the_original_axes(width):
+    squares = np.square(np.vstack([vector_index._rotated(np.eye(width), seed) for seed in range(200)]))
+    for block, share in enumerate(plausible_shares(width, 0.02)[:-1], start=1):
+        assert np.mean(squares[:, : 16 * block].sum(axis=1) > share) == pytest.approx(0.02, abs=0.01)
+
+
+def test_abandoned_pairs_cost_no_further_dimension(spark, monkeypatch, large_dir):
+    table = read_corpus_table(spark, large_dir, "embeddings")
+    index = build_index(table)
+    queries = table.where("vec_id % 100 = 0").selectExpr("*", "0 AS group", "64 AS width", "double('inf') AS reach")
+    paired_distances, n_given, n_computed = vector_search.paired_distances, [], []
+
+    def counting(these, those):
+        n_computed.append(len(these))
+        return paired_distances(these, those)
+
+    def checked(these, those, reaches, shares):
+        parts = [np.square(ours[:, None] - theirs).sum(axis=2) for ours, theirs in zip(these, those)]
+        alive = np.logical_and.accumulate(np.cumsum(parts, axis=0) <= np.outer(shares, reaches)[:, :, None])
+        n_given.append(alive.size)
+        n_computed.append(alive[0].size)
+        with monkeypatch.context() as patch:
+            patch.setattr(vector_search, "paired_distances", counting)
+            found = surviving_pairs(these, those, reaches, shares)
+        assert n_computed[-3:] == alive[:-1].sum(axis=(1, 2)).tolist()
+        np.testing.assert_array_equal(found, np.nonzero(alive[-1]))
+        return found
+
+    monkeypatch.setattr(vector_search, "surviving_pairs", checked)
+    (batch,) = queries.toArrow().combine_chunks().to_batches()
+    scan = vector_search.Scan(k=10, significance=0.005, n_probes=10**6, is_first=True)
+    (probes,) = vector_search.probe_rows(index.layouts[64], batch, scan)
+    blocks = iter(index.blocks.rows.toArrow().to_struct_array())
+    nearest = vector_search.scan_lists([*probes.to_struct_array()], blocks, scan)
+    assert len(pa.Table.from_batches(nearest.results())) == 200
+    assert sum(n_given) == 20 * 2000 * 4 and sum(n_computed) < 0.7 * sum(n_given)
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_found(spark):
     good = [(0, [1.0, 0.0]), (-1, [0.0, 1.0]), (2, [0.0, -1.0]), (3, [1.0, 0.0]), (2**40, [3e38, -3e38])]
-    odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
-    table = vectors(spark, [*good, good[0], (None, [1.0, 1.0]), *enumerate(odd, start=10)])
+    odd = [*UNUSABLE_VECTORS, [], [0.0, -0.0]]
+    table = embeddings(spark, [*good, good[0], (None, [1.0, 1.0]), *enumerate(odd, start=10)])
     assert tuples(nearest_neighbours(build_index(table), table)) == brute_force(good, [row[0] for row in good])
 
 
+def test_vectors_of_every_length_find_those_of_their_own(spark):
+    chance = np.random.default_rng(4)
+    shapes = (300, 8), (5, 3), (2, 5000), (1, 1)
+    kinds = [[*enumerate(chance.normal(size=shape).tolist(), start=1000 * at)] for at, shape in enumerate(shapes)]
+    table = embeddings(spark, sum(kinds, []))
+    found = tuples(nearest_neighbours(build_index(table, sample_rows=40), table))
+    expected = [row for rows in kinds for row in brute_force(rows, dict(rows))]
+    assert recall(found, expected) >= 0.9 and recall(found[3000:], expected[3000:]) == 1
+
+
 def test_a_wild_outlier_does_not_blur_the_other_distances(spark):
     rows = [*enumerate(np.random.default_rng(2).normal(size=(600, 20)).tolist()), (600, [1e30] * 20)]
-    table = vectors(spark, rows)
+    table = embeddings(spark, rows)
     found = tuples(nearest_neighbours(build_index(table), table.where("vec_id % 20 = 1")))
     assert recall(found, brute_force(rows, range(1, 600, 20))) >= 0.9
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
 def test_nothing_is_found_without_candidates(spark, rows):
-    assert nearest_neighbours(build_index(vectors(spark, rows)), vectors(spark, rows)).isEmpty()
+    assert nearest_neighbours(build_index(embeddings(spark, rows)), embeddings(spark, rows)).isEmpty()
 
 
-def test_the_job_reaches_its_recall(spark, medium_dir):
-    rows = stored(medium_dir, "embeddings", "vec_id", "embedding")
+@pytest.mark.parametrize("data", ["medium_dir", "large_dir"])
+def test_the_job_reaches_its_recall(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    rows = stored(data_dir, "embeddings", "vec_id", "embedding")
     expected = brute_force(rows, [vec_id for vec_id, _ in rows if vec_id % 100 == 0])
-    assert recall(tuples(jobs.nearest_vectors(spark, medium_dir)), expected) >= 0.9
+    assert recall(tuples(jobs.nearest_vectors(spark, data_dir)), expected) >= 0.9

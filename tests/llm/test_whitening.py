@@ -119,7 +119,8 @@ def test_short_vectors_are_filled_up_and_every_row_comes_back(spark):
     points = integer_vectors(embeddings(spark, rows), 1)
     fit = fit_whitening(points, 4)
     assert fit.n == 5 and fit.explained.tolist() == [0.5, 0.5] and fit.identity_error() < 1e-14
-    lengths = [(row.vec_id, round(math.hypot(*row.whitened) ** 2, 9), row.deviation) for row in fit.transform(points).collect()]
+    whitened = fit.transform(points).collect()
+    lengths = [(row.vec_id, round(math.hypot(*row.whitened) ** 2, 9), row.deviation) for row in whitened]
     assert sorted(lengths, key=str) == sorted([(vec_id, 2.5, 25) for vec_id, _ in rows[:-1]] + [(5, 0, 0)], key=str)
 
 
@@ -136,8 +137,8 @@ def test_a_wild_outlier_does_not_blur_the_other_components(spark, tmp_path):
         ([(1, [])], []),
         ([(1, [0.5]), (2, [0.5])], [(1, 1, 1, 0, 0, 0, 0), (2, 1, 1, 0, 0, 0, 0)]),
         (
-            [(1, [0.0, 1.0]), (2, [1.0, 1.0])],
-            [(1, 1, 2, 2**16, -1, 1, 0), (1, 2, 2, 2**16, 0, 0, 0), (2, 1, 2, 2**16, 1, 1, 0), (2, 2, 2, 2**16, 0, 0, 0)],
+            [(1, [0.0, 1.0]), (2, [1 / 128, 1.0])],
+            [(1, 1, 2, 4, -1, 1, 0), (1, 2, 2, 4, 0, 0, 0), (2, 1, 2, 4, 1, 1, 0), (2, 2, 2, 4, 0, 0, 0)],
         ),
     ],
 )
