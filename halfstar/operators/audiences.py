@@ -1,127 +1,96 @@
-"""Movies with largely the same audience, by min-hashing (Broder, 1997) and an exact recount."""
+"""Movies with largely the same audience, by prefix filtering (Bayardo, Ma and Srikant, 2007) and a recount.
 
-import math
+Every audience is ordered from its least active users to its most active. Two audiences that overlap enough must
+share a user near the front of both, so only those prefixes are joined. Users who rated everything come last, and
+bring two movies together only if they alone make the overlap. No pair is missed.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import hash_bucket
-from halfstar.functions.numeric import sql_array
+from halfstar.functions.numeric import comparable
 from halfstar.operators.lookup import HotKeys, attach
-from halfstar.operators.measured import Measured, measure
-from halfstar.operators.partitioning import ordered_copy
-from halfstar.sources.scratch import checkpoint
+from halfstar.operators.measured import measure, measure_in_place
+from halfstar.session import shuffle_partitions
+from halfstar.sources.scratch import spill
 
 MIN_OVERLAP = 0.4
 MIN_AUDIENCE = 10
 
-# The chance that two large audiences right at the threshold share no bucket, which sets the number of bands.
-MISS_CHANCE = 0.005
-# A candidate is recounted unless its sketches agree this many standard deviations too rarely.
-SKETCH_MARGIN = 3.5
-# A bucket with more movies than this is crowded. It is split if it can be, and else compared in tiles of this side.
-TILE_SIDE = 256
-# A crowded bucket is split by each of this many further minima, so that a true pair most likely meets again.
-N_SPLITS = 8
-# The low bits of a user's hash are the same under every hash function, which tells whose a minimum is.
-OWNER_BITS = 15
-OWNER_MASK = 2**OWNER_BITS - 1
-MOVIE = ("movie_id", "size", "owners")
+# Audiences are ordered by tiers of users, so none has to be sorted. A doubling of activity has this many steps,
+# and the users of one step are dealt into this many tiers.
+STEPS_PER_DOUBLING = 4
+TIERS_PER_STEP = 16
+# A prefix takes one more user for every so many in the audience. Large audiences then have to share as many more.
+USERS_PER_WITNESS = 16
 
 
-def _sketches(audiences: DataFrame, n_hashes: int) -> DataFrame:
-    """Per movie, its audience ``size``, the ``minima`` of each hash over its users, and their ``owners``."""
-    numbers, owner = range(n_hashes), f"xxhash64(user_id) & {OWNER_MASK}"
-    minima = sql_array(f"min(shiftleft(xxhash64({number}, user_id), {OWNER_BITS}) | ({owner}))" for number in numbers)
-    sketches = audiences.groupBy("movie_id").agg(F.expr("count(*) AS size"), minima.alias("minima"))
-    return sketches.withColumn("owners", F.expr(f"transform(minima, minimum -> smallint(minimum & {OWNER_MASK}))"))
+def _tiered(audiences: DataFrame) -> DataFrame:
+    """Add each user's ``tier``."""
+    step = F.floor(STEPS_PER_DOUBLING * F.log2("count"))
+    tier = (step * TIERS_PER_STEP + hash_bucket(TIERS_PER_STEP, "user_id")).cast("int")
+    users = measure(audiences.groupBy("user_id").count().withColumn("tier", tier))
+    return spill(attach(audiences, users.select("user_id", "tier"), HotKeys(users.rows, "user_id", counted_by="count")))
 
 
-def _shared_buckets(members: DataFrame) -> tuple[Measured, HotKeys]:
-    """The ``count`` of each ``bucket`` with several members."""
-    counts = members.groupBy("bucket").count().where("count > 1")
-    shared = measure(counts, n_crowded=F.count_if(F.col("count") > TILE_SIDE))
-    return shared, HotKeys(shared.rows, "bucket", counted_by="count")
+def _prefixes(tiered: DataFrame, min_overlap: float, min_audience: int) -> DataFrame:
+    """The users of each movie's long prefix, with the audience's ``size`` and both prefixes' last tier and ``rest``.
 
-
-def _split_crowds(crowd: DataFrame) -> DataFrame:
-    """Move the members of crowded buckets to buckets that stand for a third user as well.
-
-    Two users who rated everything crowd a bucket with movies that have nothing else in common. Movies that
-    crowd a finer bucket too are truly alike, and stay where they were rather than meet several times over.
+    The long prefix meets smaller audiences. The short one meets larger ones, with which it has to share more.
     """
-    thirds = crowd.withColumn("third", F.expr(f"explode(slice(concat(minima, minima), 2 * band + 3, {N_SPLITS}))"))
-    others = thirds.where(f"(third ^ first) & {OWNER_MASK} != 0 AND (third ^ second) & {OWNER_MASK} != 0")
-    finer = checkpoint(others.selectExpr(*MOVIE, "bucket AS coarse", "xxhash64(bucket, third) AS bucket"))
-    counted = attach(finer, *_shared_buckets(finer))
-    return counted.selectExpr(*MOVIE, f"if(count > {TILE_SIDE}, coarse, bucket) AS bucket").distinct()
-
-
-def _bucket_members(sketches: DataFrame, n_bands: int) -> DataFrame:
-    """``movie_id, size, owners, bucket, n_tiles`` for each band in which another movie has the same minima."""
-    members = (
-        sketches.selectExpr("*", f"explode(sequence(0, {n_bands - 1})) AS band")
-        .selectExpr("*", "minima[2 * band] AS first", "minima[2 * band + 1] AS second")
-        # A bucket must stand for two users, or one user who rated everything would unite all movies.
-        .where(f"(first ^ second) & {OWNER_MASK} != 0")
-        .withColumn("bucket", F.xxhash64("first", "second"))
-    )
-    shared, hot = _shared_buckets(members)
-    if shared.totals["n_crowded"]:
-        counted, is_crowded = attach(members, shared, hot), F.col("count") > TILE_SIDE
-        staying = counted.where(~is_crowded).select(*MOVIE, "bucket")
-        members = checkpoint(staying.union(_split_crowds(counted.where(is_crowded))))
-        shared, hot = _shared_buckets(members)
-    tiled = shared.select("bucket", n_tiles=F.ceil(F.col("count") / TILE_SIDE).cast("int"))
-    return attach(members.select(*MOVIE, "bucket"), tiled, hot)
-
-
-def _candidates(members: DataFrame, n_hashes: int, min_overlap: float) -> DataFrame:
-    """The distinct ``movie_a, movie_b, size_a, size_b`` that are worth recounting.
-
-    Sharing a bucket is not enough to become a row: the join itself also tests sizes and whole sketches.
-    """
-
-    def side(name: str, own_axis: str, other_axis: str) -> DataFrame:
-        return members.select(
-            "bucket",
-            hash_bucket(F.col("n_tiles"), "movie_id").alias(own_axis),
-            F.expr("explode(sequence(0, n_tiles - 1))").alias(other_axis),
-            F.col("movie_id").alias(f"movie_{name}"),
-            F.col("size").alias(f"size_{name}"),
-            F.col("owners").alias(f"owners_{name}"),
-        )
-
-    n_agreeing = F.expr(" + ".join(f"int(owners_a[{number}] = owners_b[{number}])" for number in range(n_hashes)))
-    fewest = n_hashes * min_overlap - SKETCH_MARGIN * math.sqrt(n_hashes * min_overlap * (1 - min_overlap))
-    return (
-        side("a", "across", "down")
-        .join(side("b", "down", "across"), ["bucket", "across", "down"])
-        .where("movie_a < movie_b")
-        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_overlap)
-        .where(n_agreeing >= fewest)
-        .select("movie_a", "movie_b", "size_a", "size_b")
-        .distinct()
-    )
+    movie = Window.partitionBy("movie_id")
+    before = F.sum("count").over(movie.orderBy("tier")) - F.col("count")
+    tiers = tiered.groupBy("movie_id", "tier").count()
+    tiers = tiers.withColumns({"size": F.sum("count").over(movie), "before": before})
+
+    def prefix(name: str, least_share: float) -> tuple[Column, Column]:
+        n_unshared = F.col("size") - F.ceil(comparable(least_share * F.col("size")))
+        within = F.col("before") <= n_unshared + F.floor(F.col("size") / USERS_PER_WITNESS)
+        rest = F.sum(F.when(within, 0).otherwise(F.col("count")))
+        return F.max(F.when(within, F.col("tier"))).alias(f"{name}_tier"), rest.alias(f"{name}_rest")
+
+    ends = *prefix("long", min_overlap), *prefix("short", 2 * min_overlap / (1 + min_overlap))
+    movies = measure(tiers.where(F.col("size") >= min_audience).groupBy("movie_id", "size").agg(*ends))
+    return spill(attach(tiered, movies, HotKeys(movies.rows, "movie_id", counted_by="size")).where("tier <= long_tier"))
+
+
+def _meetings(prefixes: DataFrame, min_overlap: float) -> DataFrame:
+    """A row for each user in the short prefix of a ``small`` audience and the long one of a ``large`` audience."""
+    short = prefixes.where("tier <= short_tier")
+    small = short.selectExpr("user_id", "movie_id AS small", "size AS small_size", "short_tier", "short_rest")
+    large = prefixes.selectExpr("user_id", "movie_id AS large", "size AS large_size", "long_tier", "long_rest")
+    # All meetings of a pair then arise in one task and are counted there, unless the join has to shuffle again.
+    by_movie = large.repartitionByRange(shuffle_partitions(prefixes.sparkSession), "large", "user_id")
+    met = attach(by_movie, measure_in_place(small), HotKeys(prefixes, "user_id"))
+    is_smaller = F.expr("small_size < large_size OR (small_size = large_size AND small < large)")
+    return met.where(is_smaller & (F.col("small_size") / F.col("large_size") >= min_overlap))
 
 
 def shared_audiences(
     ratings: DataFrame, min_overlap: float = MIN_OVERLAP, min_audience: int = MIN_AUDIENCE
 ) -> DataFrame:
-    """``movie_a, movie_b, n_common, overlap`` for audiences whose Jaccard overlap reaches ``min_overlap``.
-
-    Every reported figure is exact. A pair right at the threshold is missed about once in a hundred
-    times, and a closer one far more rarely.
-    """
+    """``movie_a, movie_b, n_common, overlap`` for all audiences whose Jaccard overlap reaches ``min_overlap``."""
     if not 0 < min_overlap < 1:
         raise ValueError("min_overlap must lie between 0 and 1")
-    n_bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - min_overlap**2))
-    audiences = ordered_copy(ratings.select("user_id", "movie_id").distinct(), "movie_id", "user_id")
-    sketches = measure(_sketches(audiences, 2 * n_bands).where(F.col("size") >= min_audience))
-    candidates = measure(_candidates(_bucket_members(sketches.rows, n_bands), 2 * n_bands, min_overlap))
-
-    fans_of_a = attach(audiences.withColumnRenamed("movie_id", "movie_a"), candidates, "movie_a")
-    fans_of_b = audiences.withColumnRenamed("movie_id", "movie_b").hint("merge")
-    counted = fans_of_a.join(fans_of_b, ["user_id", "movie_b"]).groupBy(candidates.rows.columns).count()
-    overlaps = counted.selectExpr("movie_a", "movie_b", "count n_common", "count / (size_a + size_b - count) overlap")
-    return overlaps.where(F.col("overlap") >= min_overlap)
+
+    def overlap(n_common: Column) -> Column:
+        return n_common / (F.col("small_size") + F.col("large_size") - n_common)
+
+    audiences = spill(ratings.select("user_id", "movie_id").distinct())
+    meetings = _meetings(_prefixes(_tiered(audiences), min_overlap, min_audience), min_overlap)
+    # Any further common users come after the prefix that ends first.
+    unseen = F.expr("if(short_tier <= long_tier, short_rest, long_rest) AS unseen")
+    pair = "small", "large", "small_size", "large_size"
+    at_most = F.least(F.expr("count + unseen"), "small_size")
+    candidates = measure(meetings.groupBy(*pair, unseen).count().where(overlap(at_most) >= min_overlap).select(*pair))
+
+    fans_of_small = attach(audiences.withColumnRenamed("movie_id", "small"), candidates, "small")
+    fans_of_large = audiences.withColumnRenamed("movie_id", "large").hint("merge")
+    counted = fans_of_small.join(fans_of_large, ["user_id", "large"]).groupBy(*pair).count()
+    return counted.select(
+        F.least("small", "large").alias("movie_a"),
+        F.greatest("small", "large").alias("movie_b"),
+        F.col("count").alias("n_common"),
+        overlap(F.col("count")).alias("overlap"),
+    ).where(F.col("overlap") >= min_overlap)

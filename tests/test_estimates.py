@@ -70,14 +70,10 @@ def test_shared_audiences(spark, data_dir):
     overlaps = (
         (a, b, common := len(fans[a] & fans[b]), common / (len(fans[a]) + len(fans[b]) - common)) for a, b in pairs
     )
-    expected = {pair for pair in overlaps if pair[-1] >= 0.4}
-    reported = tuples(JOBS["approx_shared_audiences"](spark, data_dir))
-    assert set(reported) <= expected
-    assert len(reported) == len(set(reported)) >= len(expected) - math.ceil(len(expected) / 10)
+    assert tuples(JOBS["approx_shared_audiences"](spark, data_dir)) == [pair for pair in overlaps if pair[-1] >= 0.4]
 
 
-def test_borderline_pairs_and_crowded_buckets_are_found(spark, monkeypatch):
-    monkeypatch.setattr(audiences, "TILE_SIDE", 8)
+def test_borderline_pairs_and_crowds_of_equal_audiences_are_found(spark):
     borderline = [
         (100 * pair + 4 * side + user, 2 * pair + side)
         for pair in range(300)
@@ -90,25 +86,35 @@ def test_borderline_pairs_and_crowded_buckets_are_found(spark, monkeypatch):
             audiences.shared_audiences(literal_table(spark, borderline + alike, "user_id bigint, movie_id bigint"))
         )
     assert [pair for pair in found if pair[0] < 0] == [(*pair, 10, 1.0) for pair in combinations(range(-30, 0), 2)]
-    assert sum(pair[2:] == (6, 0.4) for pair in found) >= 285
+    assert sum(pair[2:] == (6, 0.4) for pair in found) == 300
 
 
-def test_two_users_who_rated_everything_crowd_no_bucket(spark, monkeypatch):
-    """Every movie has eight fans besides the two, and the first 400 share four of them with a twin."""
-    monkeypatch.setattr(audiences, "TILE_SIDE", 8)
-    n_compared, candidates = [], audiences._candidates
+@pytest.mark.parametrize("min_overlap", [0.15, 0.4, 0.7])
+def test_no_pair_of_nested_or_shifted_audiences_is_missed(spark, min_overlap):
+    chance = np.random.default_rng(1)
+    stretches = chance.integers(3, 90, (150, 2))
+    fans = [set(chance.integers(first, first + size, 2 * size).tolist()) for first, size in stretches]
+    rows = [(user, movie) for movie, users in enumerate(fans) for user in users]
+    found = audiences.shared_audiences(literal_table(spark, rows, "user_id bigint, movie_id bigint"), min_overlap, 1)
+    pairs = combinations(range(len(fans)), 2)
+    expected = [(a, b) for a, b in pairs if len(fans[a] & fans[b]) / len(fans[a] | fans[b]) >= min_overlap]
+    assert tuples(found.select("movie_a", "movie_b")) == expected
 
-    def counting(members, *settings):
-        n_compared.append(members.groupBy("bucket").count().selectExpr("sum(count * count)").first()[0])
-        return candidates(members, *settings)
 
-    monkeypatch.setattr(audiences, "_candidates", counting)
+def test_five_users_who_rated_everything_bring_no_movies_together(spark, monkeypatch):
+    """Every movie has five fans besides them, and the first 400 share one of those with a twin."""
+    n_met, meetings = [], audiences._meetings
+
+    def counting(*arguments):
+        n_met.append(meetings(*arguments).count())
+        return meetings(*arguments)
+
+    monkeypatch.setattr(audiences, "_meetings", counting)
     seats = spark.range(6000).selectExpr("id AS movie_id", "explode(sequence(0, 9)) AS seat")
-    owner = "CASE WHEN seat < 2 THEN -1 WHEN seat < 6 AND movie_id < 400 THEN movie_id div 2 * 2 ELSE movie_id END"
+    owner = "CASE WHEN seat < 5 THEN -1 WHEN seat < 6 AND movie_id < 400 THEN movie_id div 2 * 2 ELSE movie_id END"
     found = tuples(audiences.shared_audiences(seats.selectExpr(f"10 * {owner} + seat AS user_id", "movie_id")))
-    assert set(found) <= {(movie, movie + 1, 6, 6 / 14) for movie in range(0, 400, 2)} and len(found) >= 190
-    # Unsplit, the two users' 62 buckets alone would make some 280,000 comparisons.
-    assert n_compared[0] < 2 * 6000
+    assert found == [(movie, movie + 1, 6, 6 / 14) for movie in range(0, 400, 2)]
+    assert n_met == [200]
 
 
 def test_the_bootstrap_agrees_with_the_delta_method(spark, data_dir):
@@ -126,24 +132,6 @@ def test_the_bootstrap_agrees_with_the_delta_method(spark, data_dir):
     )
 
 
-def test_two_users_who_rated_everything_crowd_no_bucket(spark, monkeypatch):
-    """Every movie has eight fans besides the two, and the first 400 share four of them with a twin."""
-    monkeypatch.setattr(audiences, "TILE_SIDE", 8)
-    n_compared, candidates = [], audiences._candidates
-
-    def counting(members, *settings):
-        n_compared.append(members.groupBy("bucket").count().selectExpr("sum(count * count)").first()[0])
-        return candidates(members, *settings)
-
-    monkeypatch.setattr(audiences, "_candidates", counting)
-    seats = spark.range(6000).selectExpr("id AS movie_id", "explode(sequence(0, 9)) AS seat")
-    owner = "CASE WHEN seat < 2 THEN -1 WHEN seat < 6 AND movie_id < 400 THEN movie_id div 2 * 2 ELSE movie_id END"
-    found = tuples(audiences.shared_audiences(seats.selectExpr(f"10 * {owner} + seat AS user_id", "movie_id")))
-    assert set(found) <= {(movie, movie + 1, 6, 6 / 14) for movie in range(0, 400, 2)} and len(found) >= 190
-    # Unsplit, the two users' 62 buckets alone would make some 280,000 comparisons.
-    assert n_compared[0] < 2 * 6000
-
-
 def test_the_bootstrap_does_not_depend_on_partitioning(spark):
     errors = spark.range(20_000).selectExpr("id AS user_id", "id % 7 AS movie_id", "3D AS rating", "sin(id) AS error")
     assert_same_rows(bootstrap_rmse(errors), bootstrap_rmse(errors.repartition(3, "movie_id")), tolerance=1e-12)
