@@ -95,18 +95,6 @@ def smooth(points: DataFrame, span: float = SPAN, n_steps: int = N_STEPS) -> Dat
     return _fit(_at_even_steps(_gather(points), n_steps), span)
 
 
-def _residual_rows(series: DataFrame, span: float) -> DataFrame:
-    """Per point, its ``residual`` and, as ``entries``, its row of M: the identity minus the smoother."""
-    return (
-        _coefficients(_at_own_points(series), span)
-        .withColumn("entry", F.expr("double(x = at) - coefficient"))
-        .groupBy("series", "step_no")
-        .agg(
-            F.expr("sort_array(collect_list(struct(x, entry))).entry AS entries"), F.expr("sum(entry * y) AS residual")
-        )
-    )
-
-
 def _sum_tile(tile: pd.DataFrame) -> pd.DataFrame:
     """What two blocks of rows add to the squared error and, for R = M M', to trace(R) and trace(R R)."""
     first, second = (tile[tile["block"] == tile[side]] for side in ("low", "high"))
