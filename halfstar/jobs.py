@@ -12,6 +12,7 @@ from halfstar.plans import (
     evaluation,
     exploration,
     fitting,
+    monitoring,
     sampling,
     scoring,
     steps,
@@ -21,7 +22,8 @@ from halfstar.plans import (
 )
 from halfstar.streaming import feed, lines, serving
 
-BATCH_MODULES = (archive, steps, exploration, estimates, sampling, fitting, tuning, scoring, evaluation, taste, updates)
+ANALYSIS_MODULES = (archive, steps, exploration, estimates, sampling, fitting, tuning, scoring, evaluation, taste)
+BATCH_MODULES = (*ANALYSIS_MODULES, updates, monitoring)
 STREAMING_MODULES = (lines, feed, serving)
 
 

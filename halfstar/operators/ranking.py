@@ -57,32 +57,33 @@ def running_min(value: Column | str) -> Running:
     return Running(value, F.min, F.least)
 
 
-def with_running(rows: DataFrame, order: Order, **aggregates: Running) -> DataFrame:
-    """Add running aggregates over the whole table in the given order.
+def with_running(rows: DataFrame, order: Order, by: Sequence[str] = (), **aggregates: Running) -> DataFrame:
+    """Add running aggregates in the given order, over the whole table or afresh for each non-null key ``by``.
 
     The table is cut into ranges of that order. Each range runs on its own and starts from what
-    the earlier ones add up to, a table with one row per range. Range bounds come from a sample,
-    so the checkpoint is what makes both passes see the same ranges.
+    the earlier ones add up to, a table with one row per range and key. Range bounds come from a
+    sample, so the checkpoint is what makes both passes see the same ranges.
     """
     measured = measure(rows)
     if measured.n_bytes <= SINGLE_RANGE_BYTES:
-        so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return measured.rows.withColumns(
             {name: aggregate(value).over(so_far) for name, (value, aggregate, _) in aggregates.items()}
         )
 
-    cut = measured.rows.repartitionByRange(*order)
+    cut = measured.rows.repartitionByRange(*by, *order)
     ranges = checkpoint(cut.withColumn("_range", F.spark_partition_id()))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
     starts, results = [], []
     for name, (value, aggregate, combine) in aggregates.items():
         starts.append(aggregate(aggregate(value)).over(earlier).alias(f"_start_{name}"))
         start, own = F.col(f"_start_{name}"), aggregate(value).over(so_far)
         results.append(F.coalesce(combine(start, own), start, own).alias(name))
-    per_range = ranges.groupBy("_range").agg(*starts)
-    return ranges.join(F.broadcast(per_range), "_range").select(*rows.columns, *results)
+    per_range = ranges.groupBy("_range", *by).agg(*starts)
+    per_range = measure(per_range).join_side if by else F.broadcast(per_range)
+    return ranges.join(per_range, ["_range", *by]).select(*rows.columns, *results)
 
 
 def with_place(rows: DataFrame, order: Order) -> DataFrame:

@@ -23,6 +23,7 @@ SIZE_AWARE_JOBS = [
     "demographic_model_scores",
     "item_cf_predictions",
     "merge_rating_feed",
+    "point_in_time_features",
     "stream_request_outcomes",
 ]
 
