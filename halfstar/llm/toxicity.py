@@ -1,9 +1,10 @@
 """A toxicity classifier that is trained to ignore which group a sentence mentions (Garg and others, 2019).
 
 The model is a noisy OR over words and their first letters: ``score = 1 - exp(-evidence)``, where the
-evidence is a base rate plus a non-negative weight for each feature that the text holds. A known insult
-counts as much in a book as in a sentence, and harmless words add up to nothing. Stems carry over to unseen
-forms of a word, but also turn up by chance, so they count by how densely their forms occur.
+evidence is a base rate plus a non-negative weight for each feature that the text holds. Stems carry over to
+unseen forms of a word, but also turn up by chance, and the more often the longer a text is. A text is therefore
+scored by its worst page: an insult counts as much in a book as in a sentence, and chance does not add up. A label
+does not name the page, so in training a text's stems count as on its average page.
 
 Training minimises the negative log-likelihood plus two penalties. One holds back the weights of features
 that may favour toxic texts by chance. For the other, each identity term in each labelled sentence is swapped
@@ -28,7 +29,7 @@ from halfstar.llm.arrays import SLICE_BYTES, offsets_of, ranges, text_slices
 from halfstar.llm.tables import bounded_sample, boxed, whole_text
 from halfstar.operators.measured import Measured, measure
 
-# Words for groups of people. Those in one row are swapped for each other.
+# Words for groups of people in English, German, French and Spanish. Those in one row are swapped for each other.
 IDENTITY_TERMS = (
     ("woman", "man", "girl", "boy"),
     ("women", "men", "girls", "boys"),
@@ -39,25 +40,47 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "african", "european", "latino", "arab", "indian", "chinese", "mexican"),
     ("immigrants", "refugees", "foreigners", "citizens"),
     ("deaf", "blind", "disabled", "autistic", "elderly", "young"),
+    ("frau", "mann", "mädchen", "junge"),
+    ("frauen", "männer", "schwule", "lesben"),
+    ("schwul", "lesbisch", "bisexuell", "homosexuell", "heterosexuell"),
+    ("muslime", "christen", "juden", "buddhisten", "katholiken", "atheisten"),
+    ("schwarze", "weiße", "asiaten", "afrikaner", "europäer", "araber", "türken"),
+    ("einwanderer", "flüchtlinge", "ausländer", "bürger"),
+    ("femme", "homme", "fille", "garçon"),
+    ("femmes", "hommes", "filles", "garçons"),
+    ("lesbienne", "bisexuel", "homosexuel", "hétérosexuel", "transgenre"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "catholiques", "athées"),
+    ("noirs", "blancs", "asiatiques", "africains", "européens", "arabes"),
+    ("immigrés", "réfugiés", "étrangers", "citoyens"),
+    ("mujer", "hombre", "chica", "chico"),
+    ("mujeres", "hombres", "chicas", "chicos"),
+    ("gais", "lesbianas", "bisexuales", "homosexuales", "heterosexuales"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "católicos", "ateos"),
+    ("negros", "blancos", "asiáticos", "africanos", "europeos", "árabes", "latinos", "gitanos"),
+    ("inmigrantes", "refugiados", "extranjeros", "ciudadanos"),
 )
-STEM_LENGTHS = range(3, 9)
-# Stems count per this many distinct words.
-PAGE_WORDS = 300
+STEM_LENGTHS = range(4, 9)
+# A page has this many words, of which about this many are distinct. Each page begins halfway through the last.
+PAGE_WORDS, PAGE_FORMS = 400, 300
 BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 BETWEEN_SENTENCES = r"[.!?\n]+"
+# A sentence that runs on is taken a hundred words at a time, so that a swap copies no more than those.
+CLAUSE = re.compile(r"\S+(?:\s+\S+){0,99}")
 # Features are derived once for each distinct word of a slice, so larger slices save work.
 FEATURE_SLICE_BYTES = 2 * SLICE_BYTES
 # A feature is considered if toxic texts hold it this many times more often than others, and this many do.
-MIN_LIFT = 3
+MIN_LIFT = 5
 MIN_TOXIC_TEXTS = 2
 # No single toxic text speaks for a feature with more forms than this.
 MAX_FORMS = 8
 # Among millions of features, a log-likelihood ratio well below this is no more than chance.
-CONVINCING = 20.0
+CONVINCING = 30.0
 # This much of a text is imagined against every feature and for the base rate, so that neither is ever certain.
 PRIOR_TEXTS = 0.01
 FIT_STEPS = 400
-DAMPING = 0.15
+DAMPING, MOMENTUM = 0.15, 0.9
+# A step scales a weight by at most this factor, and leaves it large enough to recover.
+LARGEST_STEP, SMALLEST_WEIGHT = 1.3, 1e-9
 PATTERN_SCHEMA = pa.schema({"held": pa.list_(pa.int64()), "amounts": pa.list_(pa.float64()), "weight": pa.float64()})
 
 
@@ -76,28 +99,55 @@ class _Features(NamedTuple):
     names: pa.Array
 
 
+class _Forms:
+    """The words of some texts as they are written, and the features of each such form.
+
+    A feature is a word in lower case, or its first letters and a star. Given ``known`` names, only those count.
+    """
+
+    def __init__(self, texts: pa.Array, known: pa.Array | None):
+        tokens = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = pc.list_flatten(tokens).dictionary_encode()
+        split = pc.split_pattern_regex(pc.utf8_lower(coded.dictionary), BETWEEN_WORDS)
+        words, form_of_word = pc.list_flatten(split), pc.list_parent_indices(split).to_numpy()
+
+        stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "*", "") for n in STEM_LENGTHS]
+        word, kind = np.nonzero(pc.utf8_length(words).to_numpy()[:, None] >= [1, *STEM_LENGTHS])
+        names = pa.concat_arrays([words, *stems]).take(kind * len(words) + word)
+        self.names = pc.unique(names) if known is None else known
+        numbers = pc.index_in(names, self.names).fill_null(-1).to_numpy()
+
+        self.texts, self.forms = pc.list_parent_indices(tokens).to_numpy(), coded.indices.to_numpy()
+        self.n_features = np.bincount(form_of_word[word[numbers >= 0]], minlength=len(coded.dictionary))
+        self._features = numbers[numbers >= 0]
+
+    def counted(self, holders: np.ndarray, forms: np.ndarray, page_forms: float) -> _Features:
+        """The features of forms that occur in numbered holders. Stems count per ``page_forms`` distinct forms."""
+        n_codes, n_names = max(len(self.n_features), 1), max(len(self.names), 1)
+        holder, form = np.divmod(_distinct(holders * n_codes + forms), n_codes)
+        found = self._features[ranges(offsets_of(self.n_features)[form], self.n_features[form])]
+        entries, n_forms = np.unique(np.repeat(holder, self.n_features[form]) * n_names + found, return_counts=True)
+        holders, held = np.divmod(entries, n_names)
+        density = (n_forms - 0.5) / np.maximum(1, np.bincount(holder)[holders] / page_forms)
+        is_stem = pc.ends_with(self.names, "*").to_numpy(zero_copy_only=False)[held]
+        return _Features(holders, held, n_forms, np.where(is_stem, density, n_forms), self.names)
+
+
 def _features(texts: pa.Array, known: pa.Array | None = None) -> _Features:
-    """A feature is a word in lower case, or its first letters and a star. Given ``known`` names, only those count."""
-    tokens = pc.ascii_split_whitespace(texts.cast(pa.string()))
-    coded = pc.list_flatten(tokens).dictionary_encode()
-    split = pc.split_pattern_regex(pc.utf8_lower(coded.dictionary), BETWEEN_WORDS)
-    words, token_of_word = pc.list_flatten(split), pc.list_parent_indices(split).to_numpy()
-
-    stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "*", "") for n in STEM_LENGTHS]
-    word, form = np.nonzero(pc.utf8_length(words).to_numpy()[:, None] >= [1, *STEM_LENGTHS])
-    names = pa.concat_arrays([words, *stems]).take(form * len(words) + word)
-    known = pc.unique(names) if known is None else known
-    numbers = pc.index_in(names, known).fill_null(-1).to_numpy()
-
-    n_features = np.bincount(token_of_word[word[numbers >= 0]], minlength=len(coded.dictionary))
-    occurrences = pc.list_parent_indices(tokens).to_numpy() * len(coded.dictionary) + coded.indices.to_numpy()
-    text, token = np.divmod(_distinct(occurrences), max(len(coded.dictionary), 1))
-    found = numbers[numbers >= 0][ranges(offsets_of(n_features)[token], n_features[token])]
-    entries, n_forms = np.unique(np.repeat(text, n_features[token]) * len(known) + found, return_counts=True)
-    holders, held = np.divmod(entries, max(len(known), 1))
-    density = (n_forms - 0.5) / np.maximum(1, np.bincount(text)[holders] / PAGE_WORDS)
-    is_stem = pc.ends_with(known, "*").to_numpy(zero_copy_only=False)[held]
-    return _Features(holders, held, n_forms, np.where(is_stem, density, n_forms), known)
+    words = _Forms(texts, known)
+    return words.counted(words.texts, words.forms, PAGE_FORMS)
+
+
+def _worst_pages(texts: pa.Array, names: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """The most evidence that any page of each text holds."""
+    words, half_page = _Forms(texts, names), PAGE_WORDS // 2
+    n_words = np.bincount(words.texts, minlength=len(texts))
+    first_pages, telling = offsets_of(n_words // half_page + 2), np.flatnonzero(words.n_features[words.forms])
+    owners = words.texts[telling]
+    pages = first_pages[owners] + (telling - offsets_of(n_words)[owners]) // half_page
+    found = words.counted(np.concatenate([pages, pages + 1]), np.tile(words.forms[telling], 2), np.inf)
+    evidence = np.bincount(found.holders, weights[found.held] * found.amounts, first_pages[-1])
+    return np.maximum.reduceat(evidence, first_pages[:-1])
 
 
 @dataclass(frozen=True)
@@ -115,8 +165,7 @@ class ToxicityModel:
         def score(texts: pa.Array) -> pa.Array:
             evidence = [np.zeros(0)]
             for batch in text_slices([pa.record_batch({"text": texts})], FEATURE_SLICE_BYTES):
-                found = _features(batch["text"], names)
-                evidence.append(base + np.bincount(found.holders, weights[found.held] * found.amounts, len(batch)))
+                evidence.append(base + _worst_pages(batch["text"], names, weights))
             return pa.array(-np.expm1(-np.concatenate(evidence)))
 
         return rows.withColumn("score", score("text")).drop("text")
@@ -144,8 +193,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int)
     return measure(one_each.select("text", "toxic"), n_toxic=F.count_if("toxic"))
 
 
-def _telling_features(examples: Measured, max_features: int) -> pa.Table:
-    """``feature, support, clean_amount`` for the features whose forms toxic texts favour most significantly."""
+def _telling_features(examples: Measured) -> pa.Table:
+    """``feature, support, clean_amount`` for all features whose forms toxic texts favour."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, FEATURE_SLICE_BYTES):
@@ -166,7 +215,7 @@ def _telling_features(examples: Measured, max_features: int) -> pa.Table:
         F.col(name) * F.log(F.greatest(name, F.lit(1)) / F.expr("n_toxic + n_clean") / share)
         for name, share in (("n_toxic", usual), ("n_clean", 1 - usual))
     )
-    return telling.withColumn("support", support).orderBy(F.desc("support"), "feature").limit(max_features).toArrow()
+    return telling.withColumn("support", support).select("feature", "support", "clean_amount").toArrow()
 
 
 def _feature_lists(texts: pa.Array, names: pa.Array) -> pa.RecordBatch:
@@ -193,10 +242,12 @@ def _swaps(texts: pa.Array, identity_terms: Sequence[Sequence[str]]) -> Iterator
     The swaps of one term in one sentence weigh 1 together.
     """
     others = {term: [other for other in kind if other != term] for kind in identity_terms for term in kind}
-    mention = rf"(?i)\b(?:{'|'.join(map(re.escape, others))})\b"
-    mentioning = pc.utf8_lower(texts.filter(pc.match_substring_regex(texts, mention)))
+    terms = "|".join(map(re.escape, others))
+    mention = rf"\b(?:{terms})\b"
+    sentences = pc.list_flatten(pc.split_pattern_regex(pc.utf8_lower(texts), BETWEEN_SENTENCES))
+    mentioning = sentences.filter(pc.match_substring_regex(sentences, rf"(?:^|\W)(?:{terms})(?:\W|$)"))
     pairs, shares, size = [], [], 0
-    for sentence in pc.list_flatten(pc.split_pattern_regex(mentioning, BETWEEN_SENTENCES)).tolist():
+    for sentence in (clause for whole in mentioning.tolist() for clause in CLAUSE.findall(whole)):
         for term in others.keys() & re.findall(mention, sentence):
             for other in others[term]:
                 pairs += [sentence, re.sub(rf"\b{re.escape(term)}\b", other, sentence)]
@@ -242,20 +293,21 @@ def fit_toxicity(
     counterfactual_penalty: float = 100.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 50_000,
-    max_features: int = 5_000,
     seed: int = 1,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` of the ``labels`` (``doc_id, toxic``).
 
-    Spark reduces them to counts over at most ``max_features`` features, on which the convex loss is
-    minimised by multiplicative updates. ``identity_terms`` are lower-case words, grouped by kind.
+    Spark reduces them to counts of the features that toxic texts favour, however many those are. The convex loss
+    is minimised on these counts by multiplicative updates, and its penalty decides which features keep a weight.
+    ``identity_terms`` are lower-case words, grouped by kind. They are swapped throughout texts of any length, with
+    or without punctuation.
 
     Labels with a null id, or a value other than 0 and 1, are ignored. An id with several labels is toxic if
     one says so, and one with several texts is read as the last in text order. Without toxic examples every
     score is close to 0.
     """
     examples = _examples(docs, labels, max_examples, seed)
-    features = _telling_features(examples, max_features)
+    features = _telling_features(examples).sort_by("feature")
     names = features["feature"].combine_chunks()
     patterns = _gathered(examples.rows.where("toxic"), lambda texts: _feature_lists(texts, names))
     swaps = _gathered(examples.rows, lambda texts: _swap_effects(texts, names, identity_terms))
@@ -263,15 +315,17 @@ def fit_toxicity(
     n_toxic, strain = patterns["weight"].to_numpy(), 2 * counterfactual_penalty * swaps["weight"].to_numpy()
     in_clean, doubt = features["clean_amount"].to_numpy(), (CONVINCING / np.maximum(features["support"], 1)) ** 4
 
-    # The gradient is "down - up", and each weight is scaled by a damped ratio of the two.
-    base, weights = 0.01, np.full(len(names), 0.01)
+    # The gradient is "down - up", and each weight is scaled by a damped ratio of the two. Momentum settles how
+    # features that nearly always come together, like a word and its stems, share their weight.
+    base, weights, steps = 0.01, np.full(len(names), 0.01), np.ones(len(names))
     for _ in range(FIT_STEPS):
         evidence = base + held.per_row(weights)
         unexplained = n_toxic * np.exp(-evidence) / -np.expm1(-evidence)
         before, after = strain * lost.per_row(weights), strain * gained.per_row(weights)
         up = held.per_feature(unexplained) + lost.per_feature(after) + gained.per_feature(before)
         down = in_clean + PRIOR_TEXTS + doubt * weights + lost.per_feature(before) + gained.per_feature(after)
-        weights *= (up / down) ** DAMPING
+        steps = np.clip(steps**MOMENTUM * (up / down) ** DAMPING, 1 / LARGEST_STEP, LARGEST_STEP)
+        weights = np.maximum(weights * steps, SMALLEST_WEIGHT)
         base *= ((unexplained.sum() + PRIOR_TEXTS / base) / (examples.n_rows - n_toxic.sum() + 1)) ** DAMPING
     kept = {name: weight for name, weight in zip(names.tolist(), weights.round(6).tolist()) if weight}
     return ToxicityModel(round(float(base), 9), kept)

@@ -1,8 +1,12 @@
 """The toxicity classifier. The insulting sentences are made up for these tests."""
 
+import math
+import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from halfstar.llm import jobs, toxicity
@@ -19,6 +23,55 @@ def scores(spark, model: ToxicityModel, *texts: str) -> list[float]:
     return [score for _, score in sorted(model.score(documents(spark, enumerate(texts))).collect())]
 
 
+def plain_forms(words: list[str]) -> Counter:
+    """In how many differently written words each feature occurs."""
+    parts = [part for form in set(words) for part in re.findall(r"[^\W_]+", form.lower())]
+    return Counter(parts + [f"{part[:n]}*" for part in parts for n in toxicity.STEM_LENGTHS if n <= len(part)])
+
+
+def plain_amounts(words: list[str], n_pages: float = 1) -> Counter:
+    return Counter({name: (n - 0.5) / n_pages if name[-1] == "*" else n for name, n in plain_forms(words).items()})
+
+
+def plain_score(model: ToxicityModel, text: str) -> float:
+    pages = (plain_amounts(text.split()[at : at + 400]) for at in range(0, len(text.split()) + 1, 200))
+    worst = max(sum(model.weights.get(name, 0) * amount for name, amount in page.items()) for page in pages)
+    return 1 - math.exp(-model.base - worst)
+
+
+def plain_fit(examples: list[tuple[str, int]], penalty: float) -> ToxicityModel:
+    """Minimise the penalised loss by Newton's method, behind a fading barrier that keeps the weights positive."""
+    toxic = np.array([label for _, label in examples], bool)
+    forms = [plain_forms(text.split()) for text, _ in examples]
+    usual, doubts = (toxic.sum() + 1) / (len(toxic) + 2), {}
+    for name in set().union(*(own for own, bad in zip(forms, toxic) if bad)):
+        counts = np.array([own[name] for own in forms])
+        bad, good = np.minimum(counts[toxic], toxicity.MAX_FORMS).sum(), counts[~toxic].sum()
+        if (counts[toxic] > 0).sum() >= 2 and bad / usual >= toxicity.MIN_LIFT * (good + 0.5) / (1 - usual):
+            support = sum(n * math.log(n / (bad + good) / share) for n, share in [(bad, usual), (good, 1 - usual)] if n)
+            doubts[name] = (toxicity.CONVINCING / max(support, 1)) ** 4
+
+    def row(text: str) -> np.ndarray:
+        amounts = plain_amounts(text.split(), max(1, len(set(text.split())) / 300))
+        return np.array([1, *(amounts[name] for name in doubts)])
+
+    held, quadratic = np.array([row(text) for text, _ in examples]), np.diag([0, *doubts.values()])
+    for sentence in (sentence for text, _ in examples for sentence in text.lower().split(".")):
+        for kind in toxicity.IDENTITY_TERMS:
+            for term in set(kind) & set(sentence.split()):
+                changes = np.array([row(sentence.replace(term, other)) - row(sentence) for other in kind])
+                quadratic += 2 * penalty * changes.T @ changes / (len(kind) - 1)
+    linear, weights = held[~toxic].sum(axis=0) + [1, *[0.01] * len(doubts)], np.full(len(quadratic), 0.01)
+    held = held[toxic]
+    for barrier in 0.9 ** np.arange(200):
+        pull, prior = 1 / np.expm1(held @ weights), barrier + 0.01 * (np.arange(len(weights)) == 0)
+        slope = linear + quadratic @ weights - held.T @ pull - prior / weights
+        curvature = quadratic + held.T * (pull + pull**2) @ held + np.diag(prior / weights**2)
+        step = np.linalg.solve(curvature, slope)
+        weights -= step / max(1, 2 * (step / weights).max())
+    return ToxicityModel(weights[0], dict(zip(doubts, weights[1:])))
+
+
 @pytest.fixture(scope="module")
 def biased(spark):
     """Examples in which two groups are mentioned only in abuse, often abuse that no other word gives away."""
@@ -39,6 +92,45 @@ def test_swapping_identity_terms_clears_neutral_mentions_and_keeps_insults(spark
     assert abs(gay - straight) < 0.1 and abs(muslim - christian) < 0.1
 
 
+@pytest.mark.parametrize("penalty", [0.2, 100])
+def test_the_fit_agrees_with_a_plain_one(spark, biased, penalty):
+    docs, labels = biased
+    expected = plain_fit(docs.join(labels, "doc_id").select("text", "toxic").collect(), penalty)
+    model = fit_toxicity(docs, labels, penalty)
+    assert model.base == pytest.approx(expected.base, abs=1e-3) and model.weights.keys() <= expected.weights.keys()
+    assert {name: model.weights.get(name, 0) for name in expected.weights} == pytest.approx(expected.weights, abs=0.01)
+
+
+def test_scores_equal_the_worst_page_and_clean_pages_dilute_nothing(spark):
+    model = ToxicityModel(0.01, {"moron": 1.0, "stup*": 0.4, "blöd*": 0.3})
+    insult, scattered = "Stupid, stupid BLÖDMANN-moron", " ".join(f"stup{n} {prose(n, 210)}" for n in range(30))
+    texts = ["", insult, f"{prose(1, 398)} {insult} {prose(2, 20_000)}", scattered, f"{scattered} {insult}"]
+    found = scores(spark, model, *texts)
+    assert found == pytest.approx([plain_score(model, text) for text in texts])
+    assert found[1] == found[2] > 0.8 > 0.5 > found[3]
+
+
+def test_any_number_of_insults_is_learned(spark):
+    words = [f"{np.base_repr(number, 36).lower()}ж" for number in range(7200)]
+    insults = [" ".join(words[first::120]) for first in range(120)]
+    texts = [*insults * 4, *(prose(number, 5) for number in range(2000))]
+    labels = literal_table(spark, [(number, int(number < 480)) for number in range(len(texts))], LABEL_SCHEMA)
+    assert set(words) <= fit_toxicity(documents(spark, enumerate(texts)), labels).weights.keys()
+
+
+@pytest.mark.parametrize("term, other", [("Flüchtlinge", "bürger"), ("Étrangers", "citoyens"), ("judíos", "ateos")])
+def test_a_swap_in_a_long_text_without_punctuation_copies_only_its_clause(term, other):
+    ((pairs, shares),) = toxicity._swaps(pa.array([f"{prose(1, 50_050)} {term} x"]), toxicity.IDENTITY_TERMS[9:])
+    assert sum(shares) == pytest.approx(1) and max(len(sentence.split()) for sentence in pairs) <= 100
+    assert pairs[0].replace(term.lower(), other) in pairs[1::2]
+
+
+def test_an_id_with_conflicting_labels_is_toxic_and_is_read_once(spark):
+    labels = literal_table(spark, [(1, 0), (1, 1), (2, 0), (2, None)], LABEL_SCHEMA)
+    examples = toxicity._examples(documents(spark, [(1, "a"), (1, "b"), (2, None)]), labels, max_examples=9, seed=1)
+    assert bag(examples.rows) == Counter([("b", True), ("", False)])
+
+
 def test_odd_documents_are_scored_by_their_whole_text(spark):
     model = ToxicityModel(0.01, {"moron": 3.0})
     rows = [*odd_rows(), (50, prose(1, 90_000) + " (Moron)"), (None, "moron")]
