@@ -95,9 +95,9 @@ def allocate_budgets(leaves: DataFrame, recipe: Recipe) -> Measured:
     return budgets
 
 
-def _draw(recipe: Recipe) -> Column:
-    """A document's place in the order of its leaf's last, incomplete epoch."""
-    return F.xxhash64(F.lit(recipe.seed), F.expr("budget div leaf_tokens"), "id_key", "text_key")
+def _draw(recipe: Recipe, epoch: str = "budget div leaf_tokens") -> Column:
+    """A document's place in the order of an epoch, by default its leaf's last and incomplete one."""
+    return F.xxhash64(F.lit(recipe.seed), F.expr(f"bigint({epoch})"), "id_key", "text_key")
 
 
 def _last_reached(rows: DataFrame, key: str) -> DataFrame:
@@ -122,12 +122,14 @@ class Mixture:
         return placed.where(n_epochs > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), n_epochs - 1)))
 
     def readings(self) -> DataFrame:
-        """``doc_id, domain, lang, source, epoch, n_tokens, n_taken`` for each time that a document is read.
+        """``doc_id, domain, lang, source, epoch, n_tokens, n_taken, position`` for each time that a document is read.
 
-        ``n_taken`` is below ``n_tokens`` only for the document in which a leaf's budget runs out.
+        A leaf is read by ascending epoch and position. ``n_taken`` is below ``n_tokens`` only for the last document,
+        in which its budget runs out.
         """
         n_taken = "if(epoch = budget div leaf_tokens AND draw = last_draw, least(left, n_tokens), n_tokens) AS n_taken"
-        return self._with_epochs(self.sizes).selectExpr("doc_id", *LEVELS, "epoch", "n_tokens", n_taken)
+        read = self._with_epochs(self.sizes).withColumn("position", _draw(self.recipe, "epoch"))
+        return read.selectExpr("doc_id", *LEVELS, "epoch", "n_tokens", n_taken, "position")
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The rows of the planned corpus, whole and with all their columns, once for each time they are read."""

@@ -49,7 +49,8 @@ def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(spark):
         if taken := min(budgets.get(row.source, 0), len(library_ids(row.text)) + 1):
             expected.append((row.doc_id, row["pass"], taken))
             budgets[row.source] -= taken
-    assert sorted((row.doc_id, row.epoch, row.n_taken) for row in readings) == sorted(expected)
+    readings.sort(key=lambda row: (row.epoch, row.position))
+    assert [(row.doc_id, row.epoch, row.n_taken) for row in readings] == expected
     assert max(row.epoch for row in readings) > 0
     whole = {row.doc_id: tuple(row) for row in docs.collect()}
     assert mixed == Counter(whole[row.doc_id] for row in readings)
@@ -64,6 +65,15 @@ def test_a_budget_beyond_the_corpus_reads_every_odd_row_in_every_epoch(spark, ro
     assert bag(mixture.readings().select("doc_id", "epoch", "n_taken")) == sizes
 
 
+def test_repeated_rows_are_read_or_left_together_under_a_tight_budget(spark):
+    rows = [(number, prose(number, 10)) for number in range(60)] * 3
+    docs, n_tokens = documents(spark, rows), {doc_id: len(library_ids(text)) + 1 for doc_id, text in rows}
+    mixture = plan_mixture(docs, Encoder(spark), Recipe(tokens=2000))
+    read = [row.doc_id for row in mixture.readings().orderBy("position").collect()]
+    assert set(Counter(read).values()) == {3} and bag(mixture.documents(docs).select("doc_id")) == Counter(zip(read))
+    assert sum(map(n_tokens.get, read[:-3])) < 2000 <= sum(map(n_tokens.get, read)) < sum(n_tokens.values()) * 2
+
+
 @pytest.mark.parametrize("wrong", [{"weights": {"colour": {}}}, {"weights": {"lang": {"en": -1}}}, {"tokens": -1}])
 def test_a_senseless_recipe_is_refused(wrong):
     with pytest.raises(ValueError):

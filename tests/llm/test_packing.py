@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -66,6 +67,24 @@ def test_the_program_finds_what_greedy_packing_misses(counts, fewest):
     assert plan_sequences(demand).total() <= 1.02 * fewest
 
 
+@cache
+def fewest_sequences(lengths: tuple[int, ...], capacity: int, room: int = 0) -> int:
+    """By trying every piece as the next one."""
+    counts = []
+    for at, length in enumerate(lengths):
+        rest, opens = lengths[:at] + lengths[at + 1 :], length > room
+        counts.append(opens + fewest_sequences(rest, capacity, (capacity if opens else room) - length))
+    return min(counts, default=0)
+
+
+def test_small_plans_are_at_most_one_sequence_from_the_optimum_and_nearly_always_reach_it():
+    excess = Counter()
+    for lengths in np.sort(np.random.default_rng(1).integers(3, 18, (60, 10))):
+        plan = plan_sequences(np.bincount(lengths, minlength=31))
+        excess[plan.total() - fewest_sequences(tuple(lengths.tolist()), 30)] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 54
+
+
 def test_sequences_hold_every_piece_of_every_odd_document_once(spark):
     rows = [*odd_rows(), *((100 + number, prose(number, number % 50)) for number in range(300))]
     with without_broadcasts(spark):
