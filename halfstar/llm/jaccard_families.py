@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from halfstar.functions.hashing import hash_bucket
 from halfstar.llm.arrays import SpanHash, offsets_of
-from halfstar.llm.bloom import join_documents
+from halfstar.llm.bloom import computed_once, join_documents
 from halfstar.llm.shingles import Similarity
 from halfstar.llm.tables import ROW_KEYS
 from halfstar.operators.lookup import HotKeys, attach
@@ -128,15 +128,15 @@ def _verified(proposed: pa.StructArray, similarity: Similarity, word_hash: SpanH
 
 def _proposed(sets: DataFrame) -> DataFrame:
     """Add each set's ``proposal``. Hashes that are rare for the set stem from its own edits, and are passed over."""
-    leads = sets.select("set_id", F.explode("leads").alias("lead"))
+    kept = sets.drop("leads").columns
+    leads = sets.select(*kept, F.explode("leads").alias("lead"))
     counts = measure(leads.groupBy("lead").count().where("count > 1"))
     counted = attach(leads, counts, HotKeys(counts.rows, "lead", counted_by="count"), "left").fillna(1, "count")
-    listed = counted.groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("lead", "count"))).alias("all"))
-    usual = listed.selectExpr("*", "sort_array(all.count)[int(size(all) / 2)] AS median")
-    shared = F.expr("filter(all, it -> 2 * it.count > median).lead")
-    agreeing = usual.select("set_id", F.slice(shared, 1, AGREEING_LEADS).alias("kept"))
-    proposal = F.xxhash64("kept", F.floor(F.log(SIZE_RATIO, "size")))
-    return checkpoint(sets.join(agreeing, "set_id").withColumn("proposal", proposal).drop("leads", "kept"))
+    listed = counted.groupBy(kept).agg(F.sort_array(F.collect_list(F.struct("lead", "count"))).alias("all"))
+    agreeing = F.slice(F.expr("filter(all, it -> 2 * it.count > median).lead"), 1, AGREEING_LEADS)
+    proposal = F.xxhash64(agreeing, F.floor(F.log(SIZE_RATIO, "size"))).alias("proposal")
+    median = computed_once(F.expr("sort_array(all.count)[int(size(all) / 2)]"))
+    return checkpoint(listed.withColumn("median", median).select(*kept, proposal))
 
 
 def _dealt(sets: DataFrame) -> Measured:

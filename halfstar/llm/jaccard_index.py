@@ -121,17 +121,15 @@ def prefixes(families: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _entries(prefixed: DataFrame) -> Measured:
     """``list, family, size, position, sketch`` for the keys that several families have. Equal lists become one."""
-    positions = prefixed.selectExpr("family", "size", "inline(arrays_zip(keys, positions)) AS (key, position)")
+    positions = prefixed.selectExpr("*", "inline(arrays_zip(keys, positions)) AS (key, position)").drop("keys", "positions")
     name = "xxhash64(min(family), max(family), sum(hash(family))) AS list"
     lists = positions.groupBy("key").agg(*map(F.expr, (name, "min(family) != max(family) AS mixed", "count(*) AS n")))
     shared = measure(lists.where("mixed").drop("mixed"))
     listed = join_few(positions, shared.select("key", "list"), HotKeys(shared.rows, "key", counted_by="n"))
-    entries = checkpoint(listed.groupBy("list", "size", "family").agg(F.min("position").alias("position")))
-
     fullest = sql_array(f"max(sketch[{bucket}])" for bucket in range(SKETCH_BUCKETS)).alias("sketch")
-    sketched = attach(entries, measure(prefixed.groupBy("family").agg(fullest)), "family")
+    entries = listed.groupBy("list", "size", "family").agg(F.min("position").alias("position"), fullest)
     # An entry is small but may probe a long list, so they are dealt out evenly.
-    return measure(sketched.repartition(shuffle_partitions(prefixed.sparkSession), "list", "family"))
+    return measure(entries.repartition(shuffle_partitions(prefixed.sparkSession), "list", "family"))
 
 
 def candidate_families(prefixed: DataFrame, similarity: Similarity) -> DataFrame:

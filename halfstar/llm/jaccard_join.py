@@ -19,7 +19,7 @@ from halfstar.llm.arrays import SpanHash
 from halfstar.llm.bloom import join_documents
 from halfstar.llm.jaccard_families import anchor_of, form_families, is_tied
 from halfstar.llm.jaccard_index import candidate_families, prefixes, screen
-from halfstar.llm.jaccard_tiles import family_sizes, find_links
+from halfstar.llm.jaccard_tiles import BOTH_CROWDED, family_sizes, find_links, with_pack_counts
 from halfstar.llm.shingles import Similarity
 from halfstar.llm.tables import ROW_KEYS, as_doc_id, boxed, row_keys, whole_text
 from halfstar.operators.components import connected_components
@@ -30,41 +30,37 @@ from halfstar.sources.scratch import checkpoint
 DEFAULT_SIMILARITY = Similarity()
 
 
-def _components(links: DataFrame) -> Measured:
+def _components(links: DataFrame) -> DataFrame:
     """``set_id, component`` for every set that is linked. A component is named after one of its sets."""
-    components = connected_components(links.selectExpr("set_id AS a", "reaches AS b").where("a != b"))
-    return measure(components.withColumnRenamed("node", "set_id"))
+    edges = links.selectExpr("set_id AS a", "reaches AS b").where("a != b").distinct()
+    return connected_components(edges).withColumnRenamed("node", "set_id")
 
 
 def _inward(sizes: DataFrame) -> DataFrame:
     return sizes.selectExpr("family", "family AS other")
 
 
-def _connected(families: DataFrame, large: Measured, pairs: DataFrame, similarity: Similarity) -> Measured:
+def _connected(families: DataFrame, pairs: Measured, similarity: Similarity) -> DataFrame:
     """The ``_components``, without comparing a crowd of near copies pair by pair.
 
-    The links within each row of a family are known already. One link connects two tied families, so at first only
-    one pack of each meets the other, and the rest follow only if their anchors are still apart after that.
+    The links within each row of a family are known already. One link connects two tied families, so if both are
+    crowds only one pack of each meets the other at first. The rest follow if their anchors are still apart then.
     """
-    both_tied = is_tied("family") & is_tied("other")
-    pairs = checkpoint(pairs.union(_inward(large.rows.where(~is_tied("family")))))
+    glance = is_tied("family") & is_tied("other") & F.expr(BOTH_CROWDED)
     known = families.select(F.inline("members")).select("set_id", "reaches")
-    links = known.union(find_links(families, large, pairs, similarity, glance=both_tied).drop("n_links"))
+    links = known.union(find_links(families, pairs.rows, similarity, glance).drop("n_links"))
     components = _components(links)
-    if not large.n_rows:
+    if not pairs.totals["n_crowded"]:
         return components
 
-    glanced = pairs.where(both_tied)
+    glanced, labels = pairs.rows.where(glance), measure(components)
     for side in ("family", "other"):
-        sized = attach(glanced, large.select("family", "n_packs").renamed(side, f"{side}_packs"), side, "left")
-        anchored = sized.withColumn("set_id", anchor_of(side))
-        labelled = attach(anchored, components, "set_id", "left")
-        glanced = labelled.select(*sized.columns, F.coalesce("component", "set_id").alias(f"{side}_component"))
-    apart = measure(glanced.where("greatest(family_packs, other_packs) > 1 AND family_component != other_component"))
+        labelled = attach(glanced.withColumn("set_id", anchor_of(side)), labels, "set_id", "left")
+        glanced = labelled.select(*glanced.columns, F.coalesce("component", "set_id").alias(f"{side}_component"))
+    apart = measure(glanced.where("family_component != other_component"))
     if not apart.n_rows:
         return components
-    further = find_links(families, large, apart.rows.select("family", "other"), similarity)
-    return _components(links.union(further.drop("n_links")))
+    return _components(links.union(find_links(families, apart.rows, similarity).drop("n_links")))
 
 
 def _linked_rows(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
@@ -80,14 +76,16 @@ def _linked_rows(docs: DataFrame, similarity: Similarity, count_links: bool) ->
     pairs = candidate_families(prefixes(families, similarity), similarity)
     sets = distinct.rows.select("digest", "n_copies", "set_id", "id_key")
     if count_links:
-        pairs = checkpoint(pairs.union(_inward(family_sizes(families).where("n_sets > 1"))))
-        links = find_links(families, large, pairs, similarity)
+        inward = _inward(family_sizes(families).where("n_sets > 1"))
+        links = find_links(families, with_pack_counts(pairs.union(inward), large).rows, similarity)
         partners = links.groupBy("set_id").agg(F.sum("n_links").alias("n_partners"))
         sets, components = sets.join(partners, "set_id", "left"), _components(links)
     else:
-        sets, components = sets.withColumn("n_partners", F.lit(0)), _connected(families, large, pairs, similarity)
+        inward = _inward(large.rows.where(~is_tied("family")))
+        components = _connected(families, with_pack_counts(pairs.union(inward), large), similarity)
+        sets = sets.withColumn("n_partners", F.lit(0))
 
-    labelled = sets.join(components.join_side, "set_id", "left")
+    labelled = sets.join(components, "set_id", "left")
     labelled = checkpoint(labelled.withColumn("component", F.coalesce("component", "set_id")))
     firsts = measure(labelled.groupBy("component").agg(F.min("id_key").alias("first_key"), F.count("*").alias("n")))
     named = attach(labelled, firsts, HotKeys(firsts.rows, "component", counted_by="n"))

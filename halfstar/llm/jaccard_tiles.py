@@ -23,6 +23,7 @@ from halfstar.session import shuffle_partitions, side_by_side
 from halfstar.sources.scratch import checkpoint
 
 PACK_FIELDS = "anchor", "ids", "copies", "sizes", "n_edits", "edits"
+BOTH_CROWDED = "least(n_packs, n_others) > 1"
 
 
 def _tile_links(left: pa.StructScalar, right: pa.StructScalar, similarity: Similarity) -> np.ndarray:
@@ -54,13 +55,24 @@ def family_sizes(families: DataFrame) -> DataFrame:
     return families.groupBy("family").agg(*counts)
 
 
-def _packs(families: DataFrame, large: Measured, pairs: DataFrame) -> Measured:
+def with_pack_counts(pairs: DataFrame, large: Measured) -> Measured:
+    """Add ``n_packs`` and ``n_others`` to each ``family, other``, and count the ``n_crowded`` with several of both.
+
+    ``large`` has the ``family_sizes`` of the families that were formed in several rows. Any other is one pack.
+    """
+    pairs, n_packs = checkpoint(pairs), large.select("family", "n_packs")
+    counted = attach(pairs, n_packs, "family", "left")
+    counted = attach(counted, n_packs.renamed("other", "n_others"), HotKeys(pairs, "other"), "left").fillna(1)
+    return measure(counted, n_crowded=F.count_if(F.expr(BOTH_CROWDED)))
+
+
+def _packs(families: DataFrame, pairs: DataFrame) -> Measured:
     """``family, pack``, whether the family is paired ``inward``, with itself, and the ``PACK_FIELDS``."""
-    ends = pairs.selectExpr("family = other AS inward", "explode(array(family, other)) AS paired")
-    paired = measure(ends.groupBy(F.col("paired").alias("family")).agg(F.max("inward").alias("inward")))
-    hot = HotKeys(large.rows, "family", counted_by="n_rows")
-    named = join_few(families.withColumn("first_set", F.col("members")[0]["set_id"]), paired, hot)
-    rows = attach(named, large.select("family", "n_packs"), hot, "left").fillna(1, "n_packs")
+    ends = pairs.selectExpr("family = other AS inward", "stack(2, family, n_packs, other, n_others) AS (paired, n)")
+    named = ends.groupBy(F.col("paired").alias("family"), F.col("n").alias("n_packs"))
+    paired = measure(named.agg(F.max("inward").alias("inward")))
+    told_apart = families.withColumn("first_set", F.col("members")[0]["set_id"])
+    rows = join_few(told_apart, paired, HotKeys(paired.rows, "family", counted_by="n_packs"))
 
     members = rows.select("family", "n_packs", F.inline("members"))
     dealt = members.groupBy("family", hash_bucket(F.col("n_packs"), "set_id").alias("pack"))
@@ -72,16 +84,13 @@ def _packs(families: DataFrame, large: Measured, pairs: DataFrame) -> Measured:
     return measure(packs.selectExpr("family", "pack", "inward", *fields).toDF("family", "pack", "inward", *PACK_FIELDS))
 
 
-def _tiles(pairs: DataFrame, large: Measured, glance: Column) -> DataFrame:
+def _tiles(pairs: DataFrame, glance: Column) -> DataFrame:
     """``family, pack, other, other_pack`` for each pair of different packs that has to meet."""
 
     def numbers(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.when(glance, 0).otherwise(F.col(count) - 1)))
 
-    n_packs = large.select("family", "n_packs")
-    counted = attach(pairs, n_packs, "family", "left")
-    counted = attach(counted, n_packs.renamed("other", "n_others"), HotKeys(pairs, "other"), "left").fillna(1)
-    rows = counted.withColumn("pack", numbers("n_packs"))
+    rows = pairs.withColumn("pack", numbers("n_packs"))
     # A tile is cheap to shuffle but costly to decide, so the rows of the grid are dealt out evenly.
     rows = rows.repartition(shuffle_partitions(pairs.sparkSession), "family", "pack", "other")
     grid = rows.select("family", "pack", "other", numbers("n_others").alias("other_pack"))
@@ -89,14 +98,14 @@ def _tiles(pairs: DataFrame, large: Measured, glance: Column) -> DataFrame:
 
 
 def find_links(
-    families: DataFrame, large: Measured, pairs: DataFrame, similarity: Similarity, glance: Column | bool = False
+    families: DataFrame, pairs: DataFrame, similarity: Similarity, glance: Column | bool = False
 ) -> DataFrame:
     """``set_id, reaches, n_links``: per tile, the first set that a set is connected to, and its linked documents.
 
-    ``large`` has the ``family_sizes`` of at least the families that need several packs. ``pairs`` names each
-    ``family, other`` to compare once, a family with itself too. Where ``glance`` holds, only their first packs meet.
+    ``pairs`` names each ``family, other`` to compare once, a family with itself too, ``with_pack_counts``. Where
+    ``glance`` holds, only their first packs meet.
     """
-    steps = partial(_packs, families, large, pairs), partial(_tiles, pairs, large, F.lit(glance))
+    steps = partial(_packs, families, pairs), partial(_tiles, pairs, F.lit(glance))
     packs, tiles = side_by_side(families.sparkSession, *steps)
     theirs = packs.renamed("other", *(f"other_{name}" for name in packs.rows.columns[1:]))
     both = attach(attach(tiles, packs, ["family", "pack"]), theirs, HotKeys(tiles, "other", "other_pack"))
