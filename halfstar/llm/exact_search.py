@@ -21,18 +21,20 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import row_slices
 from halfstar.llm.vector_tiles import Nearest, count_groups, nearest_overall, places_in_runs, search_tiles
-from halfstar.llm.vectors import LARGEST_BIGINT, exact_type, magnitude, padded_matrix
+from halfstar.llm.vectors import LARGEST_BIGINT, copies_before, exact_type, magnitude, padded_matrix
 from halfstar.operators.measured import Measured, measure
 
 CELL_BITS = 4
 N_CELLS = 2**CELL_BITS
-BLOCK_ROWS = 8192
+# A block has at most this many rows, and about this many values.
+BLOCK_ROWS, BLOCK_VALUES = 2**13, 2**19
 QUERIES_AT_ONCE = 128
-# A query reads k exact vectors, and then twice as many each time, but at most this many at once.
-MOST_READS = 256
+# A query reads k exact vectors, and then twice as many each time, but about this many values at most.
+READ_VALUES = 2**14
 # Cells are widened by this share of their distance from zero, which covers all rounding in a bound.
 ROUNDING = 2.0**-32
 VECTORS_SCHEMA = "width int, ids array<bigint>, exact binary"
+BLOCK_SCHEMA = f"{VECTORS_SCHEMA}, cells binary, edges binary, copies_before array<int>"
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class ApproximationFile:
 
 def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, dict]]:
     """Each block of points as a matrix and as a row of ``VECTORS_SCHEMA``, in the narrowest type that holds it."""
-    for block in row_slices(batches, BLOCK_ROWS):
+    for block in row_slices(batches, min(BLOCK_ROWS, 1 + BLOCK_VALUES // width)):
         points = padded_matrix(block["point"], width)
         exact = points.astype(np.min_scalar_type(-1 - min(magnitude(points), LARGEST_BIGINT)))
         yield points, {"width": np.int32([width]), "ids": [block["vec_id"].to_numpy()], "exact": [exact.tobytes()]}
@@ -56,8 +58,8 @@ def _exact_vectors(row: pa.StructScalar) -> np.ndarray:
     return np.frombuffer(stored, f"i{len(stored) // math.prod(shape)}").reshape(shape)
 
 
-def approximate(points: np.ndarray) -> dict[str, list[bytes]]:
-    """The ``cells`` of some points, two to a byte, and as ``edges`` the least and greatest value in each cell.
+def approximate(points: np.ndarray, ids: np.ndarray) -> dict[str, list]:
+    """The ``cells`` of some points, two to a byte, the ``edges`` of the values in each, and the ``copies_before``.
 
     The marks lie halfway between those of equally full and of equally wide cells, which keeps the outer cells narrow.
     """
@@ -69,14 +71,15 @@ def approximate(points: np.ndarray) -> dict[str, list[bytes]]:
     for side, extreme in zip(edges, (np.minimum, np.maximum)):
         extreme.at(side, (cells, np.arange(points.shape[1])), values)
     pairs = np.resize(cells, (math.ceil(cells.size / 2), 2))
-    return {"cells": [(pairs[:, 0] << CELL_BITS | pairs[:, 1]).tobytes()], "edges": [edges.tobytes()]}
+    packed = pairs[:, 0] << CELL_BITS | pairs[:, 1]
+    return {"cells": [packed.tobytes()], "edges": [edges.tobytes()], "copies_before": [copies_before(points, ids)]}
 
 
-def _boxes(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
-    """The centre and half the side lengths of each vector's cell."""
+def _boxes(block: pa.StructScalar, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centre and half the side lengths of the cells of some rows."""
     n_rows, width = len(block["ids"]), block["width"].as_py()
     pairs = np.column_stack(np.divmod(np.frombuffer(block["cells"].as_buffer(), np.uint8), N_CELLS))
-    cells = pairs.ravel()[: n_rows * width].reshape(n_rows, width)
+    cells = pairs.ravel()[: n_rows * width].reshape(n_rows, width)[rows]
     low, high = np.frombuffer(block["edges"].as_buffer()).reshape(2, N_CELLS, width)[:, cells, np.arange(width)]
     return (high + low) / 2, (high - low) / 2 + ROUNDING * np.maximum(high, -low)
 
@@ -90,7 +93,8 @@ def exact_distances(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 def search_block(nearest: Nearest, queries: np.ndarray, block: pa.StructScalar, k: int) -> None:
     """Offer every vector of the block that is among the ``k`` nearest of a query so far."""
-    ids, vectors, (centres, reaches) = block["ids"].values.to_numpy(), _exact_vectors(block), _boxes(block)
+    rows = np.flatnonzero(block["copies_before"].values.to_numpy() <= k)
+    ids, vectors, (centres, reaches) = block["ids"].values.to_numpy()[rows], _exact_vectors(block), _boxes(block, rows)
     # So many rows surely hold k ids besides the query's own.
     n_enough = k + 1 + len(ids) - len(np.unique(ids))
     for first in range(0, len(queries), QUERIES_AT_ONCE):
@@ -107,9 +111,10 @@ def search_block(nearest: Nearest, queries: np.ndarray, block: pa.StructScalar,
         unread, n_read = (first + query, vector, lower[query, vector], places_in_runs(query)), 0
         while len(unread[0]):
             query, vector, bound, place = unread
-            n_read += min(max(n_read, k), MOST_READS)
+            n_read += min(max(n_read, k), 1 + READ_VALUES // queries.shape[1])
             now = place < n_read
-            nearest.offer(query[now], ids[vector[now]], exact_distances(queries[query[now]], vectors[vector[now]]))
+            distances = exact_distances(queries[query[now]], vectors[rows[vector[now]]])
+            nearest.offer(query[now], ids[vector[now]], distances)
             uncertain = ~now & (bound <= nearest.kth_distance(query))
             unread = tuple(column[uncertain] for column in unread)
 
@@ -120,9 +125,9 @@ def build_approximation_file(points: DataFrame) -> ApproximationFile:
     n_rows, width = points.selectExpr("count(*)", "greatest(max(size(point)), 1)").first()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(row | approximate(matrix)) for matrix, row in _blocks(batches, width))
+        return (pa.record_batch(row | approximate(matrix, *row["ids"])) for matrix, row in _blocks(batches, width))
 
-    blocks = points.coalesce(1 + n_rows // BLOCK_ROWS).mapInArrow(cut, f"{VECTORS_SCHEMA}, cells binary, edges binary")
+    blocks = points.coalesce(1 + n_rows // BLOCK_ROWS).mapInArrow(cut, BLOCK_SCHEMA)
     return ApproximationFile(measure(blocks), width)
 
 
@@ -148,5 +153,5 @@ def highest_inner_products(file: ApproximationFile, queries: DataFrame, k: int)
     n_groups = count_groups(asked.totals["n_queries"] or 0, asked.n_bytes, k)
     groups = asked.rows.withColumn("group", F.pmod(F.xxhash64("serial"), n_groups)).drop("serial")
     blocks = file.blocks.rows.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
-    found = search_tiles(groups, blocks, n_groups, file.blocks.n_bytes, search, "bigint")
+    found = search_tiles(groups, blocks, n_groups, file.blocks, search, "bigint")
     return nearest_overall(found, k).selectExpr("query_id", "rank", "vec_id", "-distance AS score")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.arrow import as_lists, as_matrix
 from halfstar.llm.arrays import row_slices
 from halfstar.llm.tables import bounded_sample
-from halfstar.llm.vectors import is_finite_vector
+from halfstar.llm.vectors import copies_before, is_finite_vector
 from halfstar.operators.measured import Measured, measure
 
 # A list is dealt into shards of about this many vectors, however crowded it is, and a shard is cut into blocks.
@@ -24,7 +24,7 @@ KMEANS_STEPS = 8
 TRIAL_QUERIES = 256
 TRIAL_NEIGHBOURS = 10
 LARGEST_FLOAT = float(np.finfo(np.float32).max)
-BLOCK_SCHEMA = "width int, list int, shard bigint, ids array<bigint>, columns binary"
+BLOCK_SCHEMA = "width int, list int, shard bigint, ids array<bigint>, copies_before array<int>, columns binary"
 
 
 def squared_distances(these: np.ndarray, those: np.ndarray) -> np.ndarray:
@@ -89,7 +89,10 @@ class Layout:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A layout for each ``width`` of the ``vectors``. A row of ``blocks`` has some ``ids`` of one ``list``."""
+    """A layout for each ``width`` of the ``vectors``, and ``blocks`` that each have some ``ids`` of one ``list``.
+
+    A shard's vectors are ordered by their ``copies_before``, so a search can leave out most of a crowd of copies.
+    """
 
     layouts: dict[int, Layout]
     blocks: Measured
@@ -154,10 +157,11 @@ def build_index(vectors: DataFrame, sample_rows: int = 2**15, recall: float = 0.
             yield pa.record_batch(place | {"vec_id": some["vec_id"], "point": as_lists(points)})
 
     def cut_blocks(shard: pa.Table) -> pa.Table:
-        blocks = []
-        for block in row_slices([shard], BLOCK_ROWS):
-            stored = {"ids": [block["vec_id"].to_numpy()], "columns": [in_column_blocks(as_matrix(block["point"]))]}
-            blocks.append(pa.table({name: block[name][:1] for name in ("width", "list", "shard")} | stored))
+        blocks, before = [], copies_before(as_matrix(shard["point"]), shard["vec_id"].to_numpy())
+        for block in row_slices([shard.append_column("before", [before]).sort_by("before")], BLOCK_ROWS):
+            row = {name: block[name][:1] for name in ("width", "list", "shard")}
+            row |= {"ids": [block["vec_id"].to_numpy()], "copies_before": [block["before"].to_numpy()]}
+            blocks.append(pa.table(row | {"columns": [in_column_blocks(as_matrix(block["point"]))]}))
         return pa.concat_tables(blocks)
 
     assigned = rows.mapInArrow(assign, "width int, list int, shard bigint, vec_id bigint, point array<float>")

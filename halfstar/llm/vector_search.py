@@ -99,7 +99,8 @@ def scan_lists(group: list[pa.StructScalar], blocks: Iterator[pa.StructScalar],
         return np.minimum(known[askers], nearest.kth_distance(askers))
 
     for block in blocks:
-        ids, vectors, number = block["ids"].values.to_numpy(), column_blocks(block), block["list"].as_py()
+        n_rows, number = np.searchsorted(block["copies_before"].values, scan.k, "right"), block["list"].as_py()
+        ids, vectors = block["ids"].values.to_numpy()[:n_rows], [columns[:n_rows] for columns in column_blocks(block)]
         probing = np.flatnonzero(probed[:, number // 8] & (1 << number % 8))
         for askers in (probing[at : at + QUERIES_AT_ONCE] for at in range(0, len(probing), QUERIES_AT_ONCE)):
             these = [columns[askers].astype(float) for columns in queries]
@@ -201,8 +202,8 @@ def nearest_neighbours(
         scan = Scan(k, significance, n_probes, is_first)
         probes, scan_tile = _probes(index.layouts, bounded, scan), partial(scan_lists, scan=scan)
         routes = measure(probes.select("group", "width", F.explode("lists").alias("list")).distinct())
-        blocks = attach(index.blocks.rows, routes, ["width", "list"])
-        return search_tiles(probes.drop("lists"), blocks, n_groups, index.blocks.n_bytes, scan_tile, "double")
+        blocks = attach(index.blocks.rows.where(F.col("copies_before")[0] <= k), routes, ["width", "list"])
+        return search_tiles(probes.drop("lists"), blocks, n_groups, index.blocks, scan_tile, "double")
 
     unbounded = F.lit(float("inf"))
     near = checkpoint(nearest_overall(search(asked.withColumn("reach", unbounded), is_first=True), k))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import hash_bucket
+from halfstar.operators.measured import Measured
 from halfstar.operators.ranking import top_per_group
 
 # The memory that a group's queries and their results take, and the blocks that one tile reads.
@@ -78,17 +79,17 @@ def search_tiles(
     queries: DataFrame,
     blocks: DataFrame,
     n_groups: int,
-    index_bytes: int,
+    index: Measured,
     search: Callable[[list[pa.StructScalar], Iterator[pa.StructScalar]], Nearest],
     distance_type: str,
 ) -> DataFrame:
     """``query_id, vec_id, distance``: what ``search`` finds for each group of queries in each stripe of blocks.
 
     A row of either table stands for many vectors. Both have their ``ids``, their ``width``, and the ``group`` that
-    they belong to or are meant for. Only rows of one width meet.
+    they belong to or are meant for. Only rows of one width meet. The ``index`` has each block once.
     """
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_stripes = math.ceil(max(cores / n_groups, index_bytes / STRIPE_BYTES))
+    n_stripes = math.ceil(max(1, min(cores / n_groups, index.n_rows), index.n_bytes / STRIPE_BYTES))
     asking = queries.selectExpr("*", f"explode(sequence(0, {n_stripes - 1})) AS stripe", "false AS is_block")
     offering = blocks.withColumns({"stripe": hash_bucket(n_stripes, "ids"), "is_block": F.lit(True)})
     rows = asking.unionByName(offering, allowMissingColumns=True)

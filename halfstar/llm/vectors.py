@@ -42,3 +42,14 @@ def magnitude(values: np.ndarray) -> int:
 def exact_type(bound: int) -> type:
     """The array type in which whole numbers up to this size cannot overflow."""
     return np.int64 if bound <= LARGEST_BIGINT else object
+
+
+def copies_before(points: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each row, how many smaller ids have the very same point.
+
+    Ties go to the smaller id, so a row with more than ``k`` of them is among nobody's ``k`` nearest.
+    """
+    spelled = np.ascontiguousarray(points).view(f"V{points.shape[1] * points.itemsize}").ravel()
+    kinds, id_ranks = (np.unique(values, return_inverse=True)[1] for values in (spelled, ids))
+    pairs, places = np.unique(kinds * len(ids) + id_ranks, return_inverse=True)
+    return (places - np.searchsorted(pairs, kinds * len(ids))).astype(np.int32)

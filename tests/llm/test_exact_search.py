@@ -33,7 +33,8 @@ def search_in_memory(points: np.ndarray, ids: np.ndarray, asking: np.ndarray, k:
     nearest = Nearest(ids[asking], k, np.int64)
     for some in np.array_split(np.arange(len(points)), n_blocks):
         row = {"width": [points.shape[1]], "ids": [ids[some]], "exact": [points[some].tobytes()]}
-        search_block(nearest, points[asking], pa.record_batch(row | approximate(points[some])).to_struct_array()[0], k)
+        (block,) = pa.record_batch(row | approximate(points[some], ids[some])).to_struct_array()
+        search_block(nearest, points[asking], block, k)
     found = pa.Table.from_batches(nearest.results()).to_pylist()
     return [(row["query_id"], row["vec_id"], -row["distance"]) for row in found]
 
@@ -50,8 +51,10 @@ def test_bounds_lose_nothing_to_ties_or_rounding(points, k, n_blocks):
     assert search_in_memory(points, ids, ids, k, n_blocks) == [(query, *rest) for query, _, *rest in expected]
 
 
-def test_few_exact_vectors_are_read(monkeypatch, large_dir):
+@pytest.mark.parametrize("n_copies", [0, 700])
+def test_few_exact_vectors_are_read(monkeypatch, large_dir, n_copies):
     points = np.floor(64 * np.array(stored(large_dir, "embeddings", "embedding"))[:, 0]).astype(np.int64)
+    points[:n_copies] = points[0]
     n_read, exact_distances = [], exact_search.exact_distances
 
     def counting(queries, vectors):
@@ -86,6 +89,13 @@ def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
     assert found == brute_force(rows, {vec_id for vec_id, _ in rows}, 20)
 
 
+def test_long_vectors_are_read_a_few_at_a_time(spark):
+    rows = list(enumerate(np.random.default_rng(2).integers(-999, 999, (150, 4001)).tolist()))
+    points = integer_vectors(embeddings(spark, rows), 1)
+    found = highest_inner_products(build_approximation_file(points), points.where("vec_id % 50 = 0"), 20)
+    assert tuples(found) == brute_force(rows, [0, 50, 100], 20)
+
+
 def test_queries_may_be_longer_than_every_row(spark):
     rows, queries = (integer_vectors(embeddings(spark, own), 2) for own in ([(1, [1.4]), (2, [-0.1])], [(9, [1, 5])]))
     assert tuples(highest_inner_products(build_approximation_file(rows), queries, 3)) == [(9, 1, 1, 4), (9, 2, 2, -2)]

@@ -49,6 +49,7 @@ def test_clustered_vectors_need_few_lists_and_copies_tie_by_id(spark, monkeypatc
     assert index.layouts[48].n_probes < len(index.layouts[48].centroids) / 4
     shards = index.blocks.rows.selectExpr("list", "shard", "explode(ids)").groupBy("list", "shard").count().collect()
     assert sum(shard["count"] for shard in shards) == 6000 and max(shard["count"] for shard in shards) < 600
+    assert index.blocks.rows.where("copies_before[0] > 10").selectExpr("explode(ids)").count() > 1000
     assert measure_recall(index, table.where("vec_id % 20 = 0")) == pytest.approx(recall(found, expected))
 
 
