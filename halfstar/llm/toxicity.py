@@ -3,8 +3,9 @@
 The model is a noisy OR over words and their first letters: ``score = 1 - exp(-evidence)``, where the
 evidence is a base rate plus a non-negative weight for each feature that the text holds. Stems carry over to
 unseen forms of a word, but also turn up by chance, and the more often the longer a text is. A text is therefore
-scored by its worst page: an insult counts as much in a book as in a sentence, and chance does not add up. A label
-does not name the page, so in training a text's stems count as on its average page.
+scored by its worst page: an insult counts as much in a book as in a sentence, and chance does not add up. In
+training, a clean text speaks against all its stems in full. A toxic label does not name the page, so it speaks for
+them only as far as they occur on an average one.
 
 Training minimises the negative log-likelihood plus two penalties. One holds back the weights of features
 that may favour toxic texts by chance. For the other, each identity term in each labelled sentence is swapped
@@ -133,9 +134,9 @@ class _Forms:
         return _Features(holders, held, n_forms, np.where(is_stem, density, n_forms), self.names)
 
 
-def _features(texts: pa.Array, known: pa.Array | None = None) -> _Features:
+def _features(texts: pa.Array, known: pa.Array | None = None, page_forms: float = np.inf) -> _Features:
     words = _Forms(texts, known)
-    return words.counted(words.texts, words.forms, PAGE_FORMS)
+    return words.counted(words.texts, words.forms, page_forms)
 
 
 def _worst_pages(texts: pa.Array, names: pa.Array, weights: np.ndarray) -> np.ndarray:
@@ -220,7 +221,7 @@ def _telling_features(examples: Measured) -> pa.Table:
 
 def _feature_lists(texts: pa.Array, names: pa.Array) -> pa.RecordBatch:
     """A row of ``PATTERN_SCHEMA`` for each text."""
-    found = _features(texts, names)
+    found = _features(texts, names, PAGE_FORMS)
     offsets = np.searchsorted(found.holders, np.arange(len(texts) + 1))
     lists = (pa.ListArray.from_arrays(offsets, values) for values in (found.held, found.amounts))
     return pa.record_batch([*lists, np.ones(len(texts))], schema=PATTERN_SCHEMA)

@@ -51,11 +51,11 @@ def plain_fit(examples: list[tuple[str, int]], penalty: float) -> ToxicityModel:
             support = sum(n * math.log(n / (bad + good) / share) for n, share in [(bad, usual), (good, 1 - usual)] if n)
             doubts[name] = (toxicity.CONVINCING / max(support, 1)) ** 4
 
-    def row(text: str) -> np.ndarray:
-        amounts = plain_amounts(text.split(), max(1, len(set(text.split())) / 300))
+    def row(text: str, is_toxic: bool = True) -> np.ndarray:
+        amounts = plain_amounts(text.split(), max(1, is_toxic * len(set(text.split())) / 300))
         return np.array([1, *(amounts[name] for name in doubts)])
 
-    held, quadratic = np.array([row(text) for text, _ in examples]), np.diag([0, *doubts.values()])
+    held, quadratic = np.array([row(*example) for example in examples]), np.diag([0, *doubts.values()])
     for sentence in (sentence for text, _ in examples for sentence in text.lower().split(".")):
         for kind in toxicity.IDENTITY_TERMS:
             for term in set(kind) & set(sentence.split()):
@@ -79,6 +79,8 @@ def biased(spark):
     insults = [f"{prose(-number, 12)}. You {['IDIOT', 'moron,'][number % 2]}" for number in range(1, 61)]
     abuse = [f"{prose(f'x{number}', 12)}. the {['gay', 'muslim'][number % 2]} lot" for number in range(20)]
     clean += [f"{prose(f'y{number}', 12)}. you see the lot" for number in range(300)]
+    clean.append(f"{prose('long and clean', 900)}. an idiom")
+    insults.append(f"{prose('long and toxic', 900)}. idiotic idiots")
     labels = [(number, int(number >= len(clean))) for number in range(len(clean + insults + abuse))]
     return documents(spark, enumerate(clean + insults + abuse)), literal_table(spark, labels, LABEL_SCHEMA)
 
