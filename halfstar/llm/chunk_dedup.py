@@ -1,7 +1,7 @@
 """Removing passages that an earlier document already holds, by content-defined chunking.
 
-A gear hash (Xia and others, 2014) rolls over the bytes of each text. A chunk starts wherever that hash is smaller
-than anywhere nearby, so cuts depend on nearby content only: an insertion moves no cut further away, and a passage
+A gear hash (Xia and others, 2014) rolls over the bytes of each text. A chunk starts wherever that hash is the
+smallest nearby, so cuts depend on nearby content only: an insertion moves no cut further away, and a passage
 is cut alike wherever it stands and whatever its script. Single chunks recur by chance, so what is deduplicated by
 digest is the passage that begins with each chunk: the fewest consecutive chunks that have enough words.
 """
@@ -45,11 +45,16 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def _local_minima(values: np.ndarray, reach: int) -> np.ndarray:
-    """The places whose value is below all others within ``reach``."""
+    """The places with no smaller value within ``reach``. Of equal ones, each must be beyond reach of the last taken."""
     least, width = np.pad(values, reach, constant_values=NEVER), 1
-    while step := min(width, reach - width):
+    while step := min(width, 2 * reach + 1 - width):
         least, width = np.minimum(least[:-step], least[step:]), width + step
-    return np.flatnonzero((values < least[: len(values)]) & (values < least[reach + 1 :]))
+    places = np.flatnonzero((values == least) & (values < NEVER))
+    taken, last = np.diff(places, prepend=-reach - 1) > reach, 0
+    for number in np.flatnonzero(~taken).tolist():
+        last = places[number - 1] if taken[number - 1] else last
+        taken[number] = places[number] - last > reach
+    return places[taken]
 
 
 class Chunks(NamedTuple):
@@ -75,7 +80,7 @@ class Chunker:
             raise ValueError(f"the smallest chunk needs {WINDOW_BYTES} bytes, and the largest three times the smallest")
 
     def _with_forced_cuts(self, cuts: np.ndarray, opens_character: np.ndarray) -> np.ndarray:
-        """Divide the stretches that are too long because their content repeats and so has no smallest hash."""
+        """Divide the few stretches that are too long, in which every hash has a smaller one nearby."""
         lengths, step = np.diff(cuts), self.max_bytes - self.min_bytes - CHARACTER_BYTES
         n_forced = np.where(lengths > self.max_bytes, (lengths - self.min_bytes) // step, 0)
         forced = np.repeat(cuts[:-1], n_forced) + step * ranges(1, n_forced)

@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from halfstar.llm import jobs
@@ -32,16 +32,18 @@ def rolled(data: bytes) -> list[int]:
     return hashes
 
 
-def plain_chunks(text: str) -> list[tuple[str, int]]:
+def plain_chunks(text: str, largest: int = 128) -> list[tuple[str, int]]:
     """Each chunk's text and number of words."""
     data = text.encode()
     hashes, inside = rolled(data), [0x80 <= byte < 0xC0 for byte in data]
     opens = [0xE3 <= byte <= 0xE9 or (byte not in SPACE and before in SPACE) for before, byte in pairwise(b" " + data)]
     ranks = {at: (not opens[at], hashes[at - 1]) for at in range(16, len(data) - 15) if not inside[at]}
-    minima = [at for at in ranks if all(ranks[at] < ranks.get(at + by, (2,)) for by in range(-15, 16) if by)]
-    cuts = [0]
-    for start, end in pairwise([0, *minima, len(data)] if data else []):
-        for forced in range(start + 108, end - 15, 108) if end - start > 128 else ():
+    minima, cuts, step = [0], [0], largest - 20
+    for at, rank in ranks.items():
+        if at - minima[-1] >= 16 and all(rank <= ranks.get(at + by, rank) for by in range(-15, 16)):
+            minima.append(at)
+    for start, end in pairwise([*minima, len(data)] if data else []):
+        for forced in range(start + step, end - 15, step) if end - start > largest else ():
             cuts.append(next(at for at in range(forced, 0, -1) if not inside[at]))
         cuts.append(end)
     return [(data[at:end].decode(), max(sum(opens[at:end]), (end - at) // 12)) for at, end in pairwise(cuts)]
@@ -87,15 +89,17 @@ def test_the_gear_hash_equals_its_rolling_definition():
     assert gear_hashes(data).tolist() == rolled(data.tobytes())
 
 
+@pytest.mark.parametrize("largest", [48, 128])
 @settings(deadline=None)
 @given(st.lists(st.lists(st.tuples(st.text("ab \nß日ก😀", max_size=40), st.integers(1, 70)), max_size=3), max_size=3))
-def test_chunks_equal_the_plain_ones_and_keep_their_sizes(recipes):
+@example([[(letters(3, 0xE01, 0xE2F, 2000), 1)], [], [(prose(3, 500), 1)]])
+def test_chunks_equal_the_plain_ones_and_keep_their_sizes(largest, recipes):
     texts = ["".join(piece * times for piece, times in recipe) for recipe in recipes]
-    chunks = Chunker().cut(pa.array(texts, pa.string()))
+    chunks = Chunker(16, largest).cut(pa.array(texts, pa.string()))
     for number, text in enumerate(texts):
         own = [(text[start:end], n_words) for owner, start, end, n_words, _ in zip(*chunks) if owner == number]
-        assert own == plain_chunks(text)
-        assert all(min(16, len(text.encode())) <= len(chunk.encode()) <= 128 for chunk, _ in own)
+        assert own == plain_chunks(text, largest)
+        assert all(min(16, len(text.encode())) <= len(chunk.encode()) <= largest for chunk, _ in own)
 
 
 @pytest.mark.parametrize("text", [prose(1, 2000), letters(1, 0xE01, 0xE2F, 6000)], ids=["spaced", "unspaced"])
@@ -145,6 +149,12 @@ def test_shifted_passages_without_spaces_are_removed(spark):
     assert [row.text for row in cleaned[:2]] == [thai, encoded] and max(len(row.text) for row in cleaned[2:]) < 200
 
 
+def test_a_run_of_one_word_is_cut_alike_whatever_comes_before_it(spark):
+    rows = [(number, f"{prose(number, number)} {'spam ' * 60}") for number in range(1, 12)]
+    cleaned = remove_repeated_passages(documents(spark, rows)).orderBy("doc_id").collect()
+    assert cleaned == plain_removal(rows) and all(row.removed_chars > 200 for row in cleaned[1:])
+
+
 def test_known_chunks_in_a_new_order_stay(spark):
     lines = [prose(f"line {number}", 20) for number in range(12)]
     rows = [(1, " ".join(lines)), (2, " ".join(reversed(lines)))]
