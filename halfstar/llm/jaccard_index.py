@@ -30,7 +30,9 @@ N_LEADS = 13
 RARE_COUNT = 8
 # The top byte of a shingle's key is the logarithm of its count.
 RANK_BITS = 8
-SKETCH_BUCKETS = 32
+# A sketch counts every shingle once in each of its rows, so two keys seldom hide behind each other in all of them.
+SKETCH_ROWS, SKETCH_BUCKETS = 2, 24
+SKETCH_CELLS = np.arange(SKETCH_ROWS * SKETCH_BUCKETS).reshape(SKETCH_ROWS, SKETCH_BUCKETS)
 BLOCK_ENTRIES = 2**14
 ROWS_PER_BATCH = 1024
 
@@ -72,11 +74,16 @@ def screen(texts: DataFrame, similarity: Similarity, word_hash: SpanHash) -> Dat
     return checkpoint(judged.selectExpr(*kept))
 
 
+def _sketch(keys: np.ndarray) -> np.ndarray:
+    cells = [row[(keys >> 16 * number) % SKETCH_BUCKETS] for number, row in enumerate(SKETCH_CELLS)]
+    return np.bincount(np.concatenate(cells), minlength=SKETCH_CELLS.size)
+
+
 def _pack_prefix(pack: pa.StructScalar, similarity: Similarity) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """The least size, the prefix keys with their earliest positions, and the fullest sketch of any member."""
     anchor = pack["anchor"].values.to_numpy()
     sets = [edited(anchor, own.values.to_numpy()) for own in pack["edits"].values]
-    keys, rests, sketch = [], [], np.zeros(SKETCH_BUCKETS, np.int64)
+    keys, rests, sketch = [], [], np.zeros(SKETCH_CELLS.size, np.int64)
     for own in sets:
         own_keys = (own.view(np.uint64) >> RANK_BITS).view(np.int64)
         if pack["common"].is_valid:
@@ -85,7 +92,7 @@ def _pack_prefix(pack: pa.StructScalar, similarity: Similarity) -> tuple[int, np
             own_keys = np.where(common[places] == own, their_keys[places], own_keys)
         rests.append(np.arange(len(own), similarity.least_overlap(len(own)) - 1, -1))
         keys.append(np.sort(own_keys)[: len(rests[-1])])
-        sketch = np.maximum(sketch, np.bincount(own_keys % SKETCH_BUCKETS, minlength=SKETCH_BUCKETS))
+        sketch = np.maximum(sketch, _sketch(own_keys))
 
     size, rests = min(map(len, sets)), np.concatenate(rests)
     longest_first = np.argsort(-rests, kind="stable")
@@ -126,7 +133,7 @@ def _entries(prefixed: DataFrame) -> Measured:
     lists = positions.groupBy("key").agg(*map(F.expr, (name, "min(family) != max(family) AS mixed", "count(*) AS n")))
     shared = measure(lists.where("mixed").drop("mixed"))
     listed = join_few(positions, shared.select("key", "list"), HotKeys(shared.rows, "key", counted_by="n"))
-    fullest = sql_array(f"max(sketch[{bucket}])" for bucket in range(SKETCH_BUCKETS)).alias("sketch")
+    fullest = sql_array(f"max(sketch[{cell}])" for cell in SKETCH_CELLS.flat).alias("sketch")
     entries = listed.groupBy("list", "size", "family").agg(F.min("position").alias("position"), fullest)
     # An entry is small but may probe a long list, so they are dealt out evenly.
     return measure(entries.repartition(shuffle_partitions(prefixed.sparkSession), "list", "family"))
@@ -161,6 +168,6 @@ def candidate_families(prefixed: DataFrame, similarity: Similarity) -> DataFrame
 
     n_passed = F.aggregate(F.expr("sequence(int(log2(size(places))) + 1, 0)"), F.lit(0), search_on)
     met = probed.select("family", "sketch", overlap.alias("needed"), F.inline(F.slice("block", 1, n_passed)))
-    at_most = " + ".join(f"least(sketch[{bucket}], other_sketch[{bucket}])" for bucket in range(SKETCH_BUCKETS))
-    pairs = met.where(f"family != other AND {at_most} >= needed")
+    bounds = (" + ".join(f"least(sketch[{cell}], other_sketch[{cell}])" for cell in row) for row in SKETCH_CELLS)
+    pairs = met.where(" AND ".join(["family != other", *(f"{bound} >= needed" for bound in bounds)]))
     return pairs.selectExpr("least(family, other) AS family", "greatest(family, other) AS other").distinct()

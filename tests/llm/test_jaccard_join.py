@@ -98,8 +98,8 @@ def test_templated_pages_without_links_stay_out_of_tiles(spark, tile_work):
     n_choices = len({frozenset(text.split()) for _, text in rows})
     components = similar_documents(documents(spark, rows), Similarity(4, 85)).select("component_id").distinct()
     assert components.count() == n_choices > 7990
-    # Half of all pairs share a paragraph, yet tiles are sent less than a tenth of the pages' own shingles.
-    assert tile_work["shingles"] < 0.1 * 8000 * 300
+    # Half of all pairs share a paragraph, yet tiles are sent less than a hundredth of the pages' own shingles.
+    assert tile_work["shingles"] < 0.01 * 8000 * 300
 
 
 def test_an_empty_table_and_one_without_links(spark):
@@ -116,7 +116,7 @@ def test_the_screen_sets_aside_documents_that_only_share_a_line(spark):
 
 def test_the_index_skips_wrong_sizes_late_positions_and_unlike_sketches(spark):
     def entry(family: int, size: int, position: int, bucket: int = 0) -> tuple:
-        sketch = [size * (place == bucket) for place in range(jaccard_index.SKETCH_BUCKETS)]
+        sketch = [size * (place == bucket) for place in range(jaccard_index.SKETCH_BUCKETS)] * 2
         return family, size, [-family, 1], [0, position], sketch
 
     entries = [entry(1, 100, 0), entry(2, 100, 11), entry(3, 100, 12), entry(4, 79, 0), entry(5, 80, 0)]
