@@ -14,7 +14,7 @@ from halfstar.llm.tables import bounded_sample
 from halfstar.llm.vectors import copies_before, is_finite_vector
 from halfstar.operators.measured import Measured, measure
 
-# A list is dealt into shards of about this many vectors, however crowded it is, and a shard is cut into blocks.
+# A list is dealt into shards of at most about this many vectors, or two average lists. A shard is cut into blocks.
 SHARD_ROWS = 2**15
 BLOCK_ROWS = 1024
 BLOCK_COLUMNS = 16
@@ -123,7 +123,8 @@ def _fit_layout(sample: np.ndarray, n_rows: int, recall: float, seed: int) -> La
         centroids = sums[counts > 0] / counts[counts > 0, None]
 
     n_sampled = np.bincount(nearest_lists(points, centroids), minlength=len(centroids))
-    n_shards = 1 + ((n_sampled + 1) * n_rows / len(points) // SHARD_ROWS).astype(np.int32)
+    shard_rows = min(SHARD_ROWS, 2 * n_rows / len(centroids))
+    n_shards = 1 + ((n_sampled + 1) * n_rows / len(points) // shard_rows).astype(np.int32)
     return Layout(seed, centre, centroids, n_sampled, n_shards, _probes_needed(tried, centroids, recall))
 
 
