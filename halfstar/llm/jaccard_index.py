@@ -128,7 +128,7 @@ def prefixes(families: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _entries(prefixed: DataFrame) -> Measured:
     """``list, family, size, position, sketch`` for the keys that several families have. Equal lists become one."""
-    positions = prefixed.selectExpr("*", "inline(arrays_zip(keys, positions)) AS (key, position)").drop("keys", "positions")
+    positions = prefixed.selectExpr("family", "size", "sketch", "inline(arrays_zip(keys, positions)) (key, position)")
     name = "xxhash64(min(family), max(family), sum(hash(family))) AS list"
     lists = positions.groupBy("key").agg(*map(F.expr, (name, "min(family) != max(family) AS mixed", "count(*) AS n")))
     shared = measure(lists.where("mixed").drop("mixed"))

@@ -135,7 +135,8 @@ def _probed_lists(layout: Layout, points: np.ndarray, reaches: np.ndarray, scan:
     """Whether each query probes each list.
 
     The first scan takes enough lists to hold ``k`` neighbours, and all of them if the sample cannot vouch for so
-    many. The second passes over a list whose border with the query's nearest one lies beyond the radius.
+    many. The second passes over a list whose border with the query's nearest one lies beyond the radius, and takes
+    all that remain for a query that repeated ids have left without a radius.
     """
     distances, n_probes = squared_distances(points, layout.centroids), scan.n_probes or layout.n_probes
     nearest_first = distances.argsort(axis=1, kind="stable")
@@ -146,7 +147,7 @@ def _probed_lists(layout: Layout, points: np.ndarray, reaches: np.ndarray, scan:
         return in_first
     apart = squared_distances(layout.centroids[nearest_first[:, 0]], layout.centroids)
     to_border = np.square(distances - distances.min(axis=1)[:, None]) / np.where(apart > 0, 4 * apart, np.inf)
-    return ~in_first & (ranks < n_probes) & (to_border <= reaches[:, None])
+    return ~in_first & ((ranks < n_probes) | np.isinf(reaches)[:, None]) & (to_border <= reaches[:, None])
 
 
 def probe_rows(layout: Layout, queries: pa.RecordBatch, scan: Scan) -> Iterator[pa.RecordBatch]:
