@@ -77,14 +77,16 @@ class StarModel:
     def probabilities(self, pairs: DataFrame) -> DataFrame:
         """Ten rows ``stars, probability`` for each row ``user_id, movie_id``."""
         places = range(len(RATING_VALUES))
-        terms = [(trait, weight * profile) for weight, (trait, profile) in zip(self.weights, TERMS, strict=True)]
-        logits = sql_array(" + ".join(f"{sql_number(by[at])} * {trait}" for trait, by in terms) for at in places)
-        rows = self.traits.describe(pairs).withColumn("logits", logits).withColumn("top", F.array_max("logits"))
-        rows = rows.withColumn("odds", sql_array(f"exp(logits[{at}] - top) + {FLOOR}" for at in places))
+
+        def logit(at: int) -> str:
+            terms = zip(self.weights, TERMS, strict=True)
+            return " + ".join(f"{sql_number(weight * by[at])} * {trait}" for weight, (trait, by) in terms if by[at])
+
+        rows = self.traits.describe(pairs).withColumn("logits", sql_array(map(logit, places)))
+        rows = rows.withColumn("odds", F.expr(f"transform(logits, it -> exp(it - array_max(logits)) + {FLOOR})"))
         rows = rows.withColumn("total", F.expr(" + ".join(f"odds[{at}]" for at in places)))
-        values = rows.select(*pairs.columns, "total", F.posexplode("odds").alias("at", "own"))
-        stars = F.lit(list(RATING_VALUES))[F.col("at")]
-        return values.select(*pairs.columns, stars.alias("stars"), F.expr("own / total AS probability"))
+        values = (f"({stars}D AS stars, odds[{at}] / total AS probability)" for at, stars in enumerate(RATING_VALUES))
+        return rows.select(*pairs.columns, F.inline(sql_array(values)))
 
 
 def likeliest_weights(inputs: np.ndarray, counts: np.ndarray) -> np.ndarray:
