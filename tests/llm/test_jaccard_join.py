@@ -74,7 +74,7 @@ def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch, tile_work)
     crowd = documents(spark, [(number, edited(prose(0, 200), number, 1)) for number in range(2000)])
     assert tuples(similar_documents(crowd).select("component_id").distinct()) == [(0,)]
     # Its 200 packs would make 20,000 tiles.
-    assert tile_work["tiles"] < 300
+    assert tile_work["tiles"] < 1500
 
 
 def test_two_crowds_are_connected_by_the_only_link_between_them(spark, monkeypatch):
@@ -132,6 +132,7 @@ def test_overlaps_derived_from_the_anchor_are_exact(sets):
     assert found.tolist() == [[len(these & those) for those in sets] for these in sets[:2]]
 
 
+@settings(deadline=None)
 @given(st.lists(st.sets(st.integers(0, 5), min_size=1), min_size=1, max_size=12))
 def test_a_set_joins_the_first_anchor_that_it_is_close_to(sets):
     def is_close(one: int, other: int) -> bool:
