@@ -49,7 +49,10 @@ def test_clustered_vectors_need_few_lists_and_copies_tie_by_id(spark, monkeypatc
     assert index.layouts[48].n_probes < len(index.layouts[48].centroids) / 4
     shards = index.blocks.rows.selectExpr("list", "shard", "explode(ids)").groupBy("list", "shard").count().collect()
     assert sum(shard["count"] for shard in shards) == 6000 and max(shard["count"] for shard in shards) < 600
-    assert index.blocks.rows.where("copies_before[0] > 10").selectExpr("explode(ids)").count() > 1000
+    crowd = index.blocks.rows.selectExpr("shard", "inline(arrays_zip(ids, copies_before))").where("ids % 3 = 0")
+    places = crowd.selectExpr("copies_before", "row_number() OVER (PARTITION BY shard ORDER BY ids) - 1").collect()
+    assert all(stored_place == place for stored_place, place in places)
+    assert sum(place <= 10 for place, _ in places) < 0.1 * len(places)
     assert measure_recall(index, table.where("vec_id % 20 = 0")) == pytest.approx(recall(found, expected))
 
 
