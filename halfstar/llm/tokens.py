@@ -8,6 +8,7 @@ import json
 import os
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -19,10 +20,11 @@ from tokenizers import Tokenizer
 from halfstar.llm.arrays import Limbs, SpanHash, as_binaries, offsets_of, ranges, utf8, word_spans
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# A worker's table of words takes 64 MB, and their bytes and their ids up to 32 MB each.
+# A worker's slots take 16 MB, and the entries, bytes and ids of its words up to as much each.
 WORD_SLOTS = 2**22
-REMEMBERED_LIMBS = 2**22
-REMEMBERED_IDS = 2**23
+REMEMBERED_WORDS = 2**20
+REMEMBERED_LIMBS = 2**21
+REMEMBERED_IDS = 2**22
 
 LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 STOPS = ".,;:!?"
@@ -38,14 +40,17 @@ def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 class _Store:
     """An array that is filled from the front."""
 
-    def __init__(self, capacity: int, dtype: type):
+    def __init__(self, capacity: int, dtype: np.dtype | type):
         self.values, self.n_used = np.zeros(capacity, dtype), 0
 
+    def has_room(self, count: int) -> bool:
+        return self.n_used + count <= len(self.values)
+
     def append(self, values: np.ndarray) -> int:
         """Add values, growing if need be, and return where they start."""
+        if not self.has_room(len(values)):
+            self.values = np.concatenate([self.values[: self.n_used], values], dtype=self.values.dtype)
         start, self.n_used = self.n_used, self.n_used + len(values)
-        if self.n_used > len(self.values):
-            self.values = np.resize(self.values, self.n_used)
         self.values[start : self.n_used] = values
         return start
 
@@ -53,8 +58,8 @@ class _Store:
 class _WordCache:
     """A tokenizer and a direct-mapped table of the words that it has encoded.
 
-    A hash only chooses the slot. The slot says where a word's bytes and ids are stored and how many there are, and
-    a word counts as known only if all its bytes equal the stored ones.
+    A hash only chooses the slot. The slot's entry says where a word's bytes and ids are stored and how many there
+    are, and a word counts as known only if all its bytes equal the stored ones.
     """
 
     def __init__(self, definition: str):
@@ -66,8 +71,15 @@ class _WordCache:
         ways = (self._shortcut_ids, self._library_ids)
         self._word_ids = next((way for way in ways if self._matches_library(map(way, PROBE.split()))), None)
 
-        self._hash, self._slots = SpanHash(), np.zeros((WORD_SLOTS, 4), np.int32)
+        self._hash, self._slots = SpanHash(), np.zeros(WORD_SLOTS, np.int32)
+        self._entries = _Store(REMEMBERED_WORDS, np.dtype((np.int32, 4)))
         self._limbs, self._ids = _Store(REMEMBERED_LIMBS, np.uint64), _Store(REMEMBERED_IDS, np.uint32)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Point every slot at the entry of the empty word, which no text holds."""
+        self._slots[:] = self._limbs.n_used = self._ids.n_used = 0
+        self._entries.n_used = 1
 
     def _library_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -94,20 +106,20 @@ class _WordCache:
         ids, id_offsets = _flattened([self._word_ids(word) for word in words.to_numpy(zero_copy_only=False)])
         spelled = self._limbs.append(limbs.values) + limbs.offsets[:-1], np.diff(offsets)
         entries = np.column_stack([*spelled, self._ids.append(ids) + id_offsets[:-1], np.diff(id_offsets)])
-        slots, winners = np.unique(self._hash.of_limbs(limbs) % WORD_SLOTS, return_index=True)
-        self._slots[slots] = entries[winners]
+        self._slots[self._hash.of_limbs(limbs) % WORD_SLOTS] = self._entries.append(entries) + np.arange(len(entries))
         return entries
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._word_ids is None:
             return _flattened([self._library_ids(text) for text in texts.to_pylist()])
-        if self._ids.n_used >= REMEMBERED_IDS or self._limbs.n_used >= REMEMBERED_LIMBS:
-            self._slots[:] = self._ids.n_used = self._limbs.n_used = 0
+        if not all(store.has_room(len(store.values) // 16) for store in (self._entries, self._limbs, self._ids)):
+            self._forget()
 
         data, offsets = utf8(texts)
         starts, ends = word_spans(data, offsets)
         limbs, lengths = Limbs.of(data, starts, ends), ends - starts
-        entries = self._slots.take((self._hash.of_limbs(limbs) % WORD_SLOTS).astype(np.int64), axis=0)
+        slots = (self._hash.of_limbs(limbs) % WORD_SLOTS).astype(np.int64)
+        entries = self._entries.values.take(self._slots[slots], axis=0)
         stored = self._limbs.values.take(ranges(entries[:, 0], np.diff(limbs.offsets)), mode="clip")
         misspelled = np.logical_or.reduceat(stored != limbs.values, limbs.offsets[:-1])
 
@@ -119,6 +131,12 @@ class _WordCache:
         return ids, offsets_of(entries[:, 3])[np.searchsorted(starts, offsets)]
 
 
+@lru_cache(maxsize=1)
+def _worker_cache(definition: str) -> _WordCache:
+    """A worker keeps one cache from task to task, and from job to job as long as the tokenizer stays the same."""
+    return _WordCache(definition)
+
+
 def _largest_id(definition: dict) -> int:
     vocabulary = definition["model"]["vocab"]
     ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
@@ -135,14 +153,10 @@ class Encoder:
     def __init__(self, spark: SparkSession, path: str | None = None):
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
         self.dtype = np.dtype("<u2" if _largest_id(json.loads(definition)) < 2**16 else "<u4")
-        self._shared = spark.sparkContext.broadcast({"definition": definition})
+        self._definition = spark.sparkContext.broadcast(definition)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets between the texts."""
-        # A worker keeps a broadcast value from task to task, and so the cache that is left in it.
-        shared = self._shared.value
-        if "cache" not in shared:
-            shared["cache"] = _WordCache(shared["definition"])
-        ids, offsets = shared["cache"].encode(texts)
+        ids, offsets = _worker_cache(self._definition.value).encode(texts)
         ended = np.insert(ids.astype(self.dtype), offsets[1:], self.dtype.type(end_id))
         return ended, offsets + np.arange(len(offsets))
