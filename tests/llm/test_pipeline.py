@@ -3,14 +3,13 @@
 from collections import Counter
 
 import numpy as np
-import pytest
 
 import corpus_pipeline
 from halfstar.llm.shingles import Similarity
 from halfstar.llm.tables import read_corpus_table
 from halfstar.session import side_by_side
 from halfstar.sources.store import read_table
-from tests.llm.made_up import documents, library_ids, odd_rows
+from tests.llm.made_up import documents, edited, library_ids, odd_rows, prose
 from tests.llm.support import bag, every_pair, stored
 
 
@@ -33,12 +32,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, medium_dir
     assert len(sequences) <= len(packed) / 2048 + 2
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), []])
-def test_every_stage_takes_odd_rows_and_empty_tables(spark, small_dir, rows):
+def every_stage_on(spark, data_dir: str, rows) -> tuple[list[Counter], int]:
+    """The ``doc_id, text`` that each filtering stage keeps of the same rows, and the tokens that the last packs."""
     docs = documents(spark, rows)
-    steps = (lambda stage=stage: stage(spark, docs, small_dir) for _, stage in corpus_pipeline.STAGES)
+    steps = (lambda stage=stage: stage(spark, docs, data_dir) for _, stage in corpus_pipeline.STAGES)
     *filtered, packed = side_by_side(spark, *steps)
-    for table in filtered:
-        assert table.columns == docs.columns
-        assert set(bag(table)) <= set(bag(docs)) and table.isEmpty() == (not rows)
-    assert sum(row.n_tokens for row in packed.collect()) == sum(len(library_ids(text)) + 1 for _, text in rows)
+    kept = [bag(table) for table in filtered]
+    assert all(table.columns == docs.columns for table in filtered) and set().union(*kept) <= set(bag(docs))
+    return [Counter(row[:2] for row in own.elements()) for own in kept], sum(row.n_tokens for row in packed.collect())
+
+
+def test_every_stage_does_its_work_among_odd_rows(spark, medium_dir):
+    # The insult is made up for this test.
+    toxic, near_copy = (20, "you stupid worthless idiot"), (21, edited(prose("long", 60_000), 1, 5))
+    rows = Counter([*odd_rows(), toxic, near_copy])
+    (polite, distinct, dissimilar, mixed), n_packed = every_stage_on(spark, medium_dir, rows.elements())
+    assert rows - polite == Counter([toxic])
+    assert rows - distinct == Counter([(1, ""), (None, None), (6, prose("repeated", 70)), (None, prose("no id", 80))])
+    assert rows - dissimilar == Counter([near_copy, (None, prose("no id", 80))])
+    assert Counter() < mixed < rows
+    assert n_packed == sum(len(library_ids(text)) + 1 for _, text in rows.elements())
+
+
+def test_every_stage_takes_an_empty_table(spark, small_dir):
+    assert every_stage_on(spark, small_dir, []) == ([Counter()] * 4, 0)
