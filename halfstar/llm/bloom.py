@@ -60,15 +60,20 @@ def _shard_ranges(words: DataFrame, by: str, n_shards: int) -> list[Column]:
     return [value.isNull() | (value < bounds[0]), *between, value >= bounds[-1]]
 
 
-def _passes(hashed: Column, words: DataFrame, n_keys: int) -> Column:
-    """Probe the rows ``word, bits``, folded into one array that suits ``n_keys``."""
-    n_words = 1 << (max(n_keys - 1, 0) // KEYS_PER_WORD).bit_length()
+def folded(words: DataFrame, n_words: int) -> DataFrame:
+    """The rows ``word, bits`` as one row with an array of ``n_words`` ``words``. The caller bounds that number."""
     blank = words.sparkSession.range(n_words).selectExpr("id AS word", "0L AS bits")
     placed = words.selectExpr(f"word % {n_words} AS word", "bits").union(blank)
     paged = placed.withColumn("page", F.expr(f"word div {PAGE_WORDS}")).repartition("page")
     merged = paged.groupBy("page", "word").agg(F.bit_or("bits").alias("bits"))
     pages = merged.groupBy("page").agg(F.expr("sort_array(collect_list(struct(word, bits))).bits AS bits"))
-    shard = checkpoint(pages.selectExpr("flatten(sort_array(collect_list(struct(page, bits))).bits)"))
+    return pages.selectExpr("flatten(sort_array(collect_list(struct(page, bits))).bits) AS words")
+
+
+def _passes(hashed: Column, words: DataFrame, n_keys: int) -> Column:
+    """Probe the rows ``word, bits``, folded into one array that suits ``n_keys``."""
+    n_words = 1 << (max(n_keys - 1, 0) // KEYS_PER_WORD).bit_length()
+    shard = checkpoint(folded(words, n_words))
     return bits_of(hashed).bitwiseAND(F.bitwise_not(shard.scalar()[word_of(hashed, n_words).cast("int")])) == 0
 
 

@@ -3,83 +3,90 @@
 The first level holds the listed keys. The second holds the keys of the universe that the first lets
 through by mistake, the third the listed keys that the second lets through, and so on until a level makes
 no mistake. The first level that turns a key away decides: an odd one says no, an even one yes.
+
+The levels are stored rows that reach the tasks as a scalar subquery, so a plan is as small for a long list as for a
+short one.
 """
 
-import json
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.bloom import folded
 from halfstar.operators.measured import Measured, measure
+from halfstar.sources.scratch import checkpoint
 
-# A level becomes part of the query plan, so it stops growing at 16 MB. A fuller level only makes more
-# mistakes, which further levels then correct.
+# Every task holds the levels, so one stops growing at 16 MB. A fuller level only makes more mistakes, which
+# further levels then correct.
 MAX_LEVEL_WORDS = 2**21
 # Beyond this, levels of that size would hardly turn any key away.
 MAX_KEYS = 16 * MAX_LEVEL_WORDS
 MAX_ERROR_RATE = 1 / 64
 
 
-def _bit_place(key: Column, depth: int, probe: Column, n_words: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(depth), probe, key), F.lit(64 * n_words))
+def _bit_place(key: Column, depth: Column, probe: Column, n_words: Column) -> Column:
+    return F.pmod(F.xxhash64(depth, probe, key), 64 * n_words)
 
 
-@dataclass(frozen=True)
-class _Level:
-    depth: int
-    n_probes: int
-    words: list[int]
+def _stored_level(keys: DataFrame, n_keys: int, n_others: int, depth: int) -> DataFrame:
+    """One row with a ``level`` that lets through fewer of the other keys than it holds, so that the levels shrink."""
+    error_rate = min(MAX_ERROR_RATE, max(n_keys, 1) / max(n_others, 1))
+    n_words = min(MAX_LEVEL_WORDS, 1 + int(-n_keys * math.log(error_rate) / math.log(2) ** 2 / 64))
+    n_probes = max(1, round(min(-math.log2(error_rate), math.log(2) * 64 * n_words / max(n_keys, 1))))
+    probes = F.sequence(F.lit(1), F.lit(n_probes))
+    probed = keys.select("key", F.explode(probes).alias("probe"))
+    places = probed.select(_bit_place(F.col("key"), F.lit(depth), F.col("probe"), F.lit(n_words)).alias("place"))
+    by_word = places.groupBy(F.expr("place div 64").alias("word"))
+    words = folded(by_word.agg(F.expr("bit_or(shiftleft(1L, int(place % 64))) AS bits")), n_words)
+    level = F.struct(F.lit(depth).alias("depth"), probes.alias("probes"), "words")
+    return checkpoint(words.select(level.alias("level")))
 
-    @classmethod
-    def of(cls, keys: DataFrame, n_keys: int, n_others: int, depth: int) -> "_Level":
-        """A filter that lets through fewer of the other keys than it holds, so that the levels shrink."""
-        error_rate = min(MAX_ERROR_RATE, max(n_keys, 1) / max(n_others, 1))
-        n_words = min(MAX_LEVEL_WORDS, 1 + int(-n_keys * math.log(error_rate) / math.log(2) ** 2 / 64))
-        n_probes = max(1, round(min(-math.log2(error_rate), math.log(2) * 64 * n_words / max(n_keys, 1))))
-        probes = keys.select("key", F.explode(F.sequence(F.lit(1), F.lit(n_probes))).alias("probe"))
-        places = probes.select(_bit_place(F.col("key"), depth, F.col("probe"), n_words).alias("place"))
-        filled = places.groupBy(F.expr("place div 64")).agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))"))
-        words = dict(filled.collect())
-        return cls(depth, n_probes, [words.get(word, 0) for word in range(n_words)])
 
-    def might_contain(self, key: Column) -> Column:
-        words = F.from_json(F.lit(json.dumps(self.words)), "array<bigint>")
+def _might_contain(level: Column, key: Column) -> Column:
+    def is_set(probe: Column) -> Column:
+        place = _bit_place(key, level["depth"], probe, F.size(level["words"]))
+        return F.getbit(level["words"][F.shiftright(place, 6).cast("int")], (place % 64).cast("int")) == 1
+
+    return F.forall(level["probes"], is_set)
 
-        def is_set(probe: Column) -> Column:
-            place = _bit_place(key, self.depth, probe, len(self.words))
-            return F.getbit(words[F.shiftright(place, 6).cast("int")], (place % 64).cast("int")) == 1
 
-        return F.forall(F.sequence(F.lit(1), F.lit(self.n_probes)), is_set)
+def _let_through(keys: DataFrame, level: DataFrame) -> DataFrame:
+    return keys.withColumn("level", level.scalar()).where(_might_contain(F.col("level"), F.col("key"))).drop("level")
+
+
+def contains(levels: Column, key: Column) -> Column:
+    """Whether a cascade's ``levels`` list a key. For a key outside its universe the answer may be wrong."""
+    return F.aggregate(levels, F.lit(False), lambda deeper, level: ~deeper & _might_contain(level, key))
 
 
 @dataclass(frozen=True)
 class FilterCascade:
-    """Says exactly which keys of one universe are listed. Its size follows the list, not the universe."""
+    """Says exactly which keys of one universe are listed. Its size follows the list, not the universe.
+
+    A subquery cannot be written inside an array function. So select ``levels`` as a column of its own, and pass that
+    column to ``contains`` once, in the next step. Spark then merges the two steps, and no row carries the levels.
+    """
 
-    levels: list[_Level]
+    levels: Column
+    n_levels: int
 
     @classmethod
     def build(cls, listed: Measured, universe: DataFrame, n_universe: int) -> "FilterCascade":
         """Both tables have a column ``key``. The universe may repeat keys; ``n_universe`` only sizes the levels."""
         if listed.n_rows > MAX_KEYS:
             raise ValueError(f"a cascade holds at most {MAX_KEYS} keys, not {listed.n_rows}")
-        levels = [_Level.of(listed.rows, listed.n_rows, n_universe, 0)]
-        passed = universe.where(levels[0].might_contain(F.col("key"))).selectExpr("key", "false AS listed")
+        levels = [_stored_level(listed.rows, listed.n_rows, n_universe, 0)]
+        passed = _let_through(universe, levels[0]).selectExpr("key", "false AS listed")
         marked = passed.union(listed.rows.selectExpr("key", "true")).groupBy("key")
         # "held" marks the keys of the newest level; the others are its mistakes.
         open_keys = measure(marked.agg(F.max("listed").alias("held")), n_held=F.count_if("held"))
         while n_mistakes := open_keys.n_rows - open_keys.totals["n_held"]:
-            level = _Level.of(open_keys.rows.where("NOT held"), n_mistakes, open_keys.totals["n_held"], len(levels))
+            level = _stored_level(open_keys.rows.where("NOT held"), n_mistakes, open_keys.totals["n_held"], len(levels))
             levels.append(level)
-            still_open = open_keys.rows.where(level.might_contain(F.col("key")))
+            still_open = _let_through(open_keys.rows, level)
             open_keys = measure(still_open.selectExpr("key", "NOT held AS held"), n_held=F.count_if("held"))
-        return cls(levels)
-
-    def contains(self, key: Column) -> Column:
-        """Whether a key is listed. For a key outside the universe the answer may be wrong."""
-        answer = F.lit(False)
-        for level in reversed(self.levels):
-            answer = level.might_contain(key) & ~answer
-        return answer
+        deepest_first = reduce(DataFrame.union, levels).select(F.sort_array(F.collect_list("level"), asc=False))
+        return cls(checkpoint(deepest_first).scalar(), len(levels))

@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.cascade import FilterCascade
+from halfstar.llm.cascade import FilterCascade, contains
 from halfstar.operators.measured import measure
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -65,15 +65,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = "allow") -> D
     listed = measure(distinct, n_blocking=F.count_if("blocks"))
 
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), HOST_AND_PATH, group) for group in (1, 2))
-    urls = pages.select("page_id", _lower_ascii(host).alias("host"), path.alias("path"))
+    # A generator keeps this step apart, so that the levels are merged into the step that probes them instead.
+    urls = pages.select("page_id", F.inline(F.array(F.struct(_lower_ascii(host).alias("host"), path.alias("path")))))
     keys = _possible_keys(listed.rows)
     is_rule = FilterCascade.build(listed, urls.select(F.explode(keys).alias("key")), pages.count())
     blocks = FilterCascade.build(listed.where(F.col("blocks"), listed.totals["n_blocking"]), listed.rows, listed.n_rows)
 
     fitting = F.transform(
-        F.filter(keys, is_rule.contains),
-        lambda key: F.struct(F.length(key), blocks.contains(key).alias("blocks"), key.alias("rule")),
+        F.filter(keys, lambda key: contains(F.col("rules"), key)),
+        lambda key: F.struct(F.length(key), contains(F.col("blocking"), key).alias("blocks"), key.alias("rule")),
     )
     verdict = F.when(F.col("best.blocks"), "block").when(~F.col("best.blocks"), "allow").otherwise(unlisted)
-    judged = urls.withColumn("best", F.array_max(fitting))
+    with_levels = urls.withColumns({"rules": is_rule.levels, "blocking": blocks.levels})
+    judged = with_levels.select(*urls.columns, F.array_max(fitting).alias("best"))
     return judged.select("page_id", "host", "path", "best.rule", verdict.alias("verdict"))

@@ -82,8 +82,22 @@ def test_crowded_levels_are_corrected_by_further_ones(spark, monkeypatch):
     monkeypatch.setattr(cascade, "MAX_LEVEL_WORDS", 64)
     universe = spark.range(6000).selectExpr("id", "string(id) AS key")
     built = cascade.FilterCascade.build(measure(universe.where("id % 7 = 0")), universe.union(universe), 6000)
-    assert len(built.levels) > 2
-    assert universe.where(built.contains(F.col("key")) != F.expr("id % 7 = 0")).isEmpty()
+    assert built.n_levels > 2
+    is_listed = cascade.contains(F.col("levels"), F.col("key"))
+    assert universe.withColumn("levels", built.levels).where(is_listed != F.expr("id % 7 = 0")).isEmpty()
+
+
+def test_neither_the_plan_nor_the_rows_carry_the_levels_of_a_long_list(spark):
+    verdict = "if(id % 2 = 0, 'block', 'allow') AS verdict"
+    rules = spark.range(0, 600_000, 3).selectExpr(verdict, "concat('site', id, '.net') AS host", "'/' AS path")
+    urls = spark.range(60_000).selectExpr("id AS page_id", "concat('http://www.site', id, '.net/a') AS url")
+    verdicts = judge_urls(urls, rules, unlisted="review")
+    expected = "CASE page_id % 6 WHEN 0 THEN 'block' WHEN 3 THEN 'allow' ELSE 'review' END"
+    assert verdicts.where(f"verdict = {expected}").count() == 60_000
+    for result in (verdicts, verdicts.where("verdict = 'allow'"), verdicts.groupBy("verdict").count()):
+        plan = physical_plan(result)
+        assert len(plan) < 50_000
+        assert not re.search(r"\b(rules|blocking)#", plan)
 
 
 def test_no_pages_and_no_rules(spark):
