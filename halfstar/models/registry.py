@@ -58,10 +58,13 @@ class ModelRegistry:
         """The versions of the latest decision, as rows of ``RECORD_SCHEMA``. Exactly one ``is_live``."""
         return read_table(self.spark, f"{self.path}/record", RECORD_SCHEMA)
 
+    def live_version(self) -> int:
+        """The number of the version that answers requests."""
+        return self.record().where("is_live").first().model_version
+
     def model(self, version: int | None = None) -> FourEffectModel:
         """A stored version, by default the live one."""
-        version = version or self.record().where("is_live").first().model_version
-        return FourEffectModel.load(self.spark, f"{self.path}/versions/{version}")
+        return FourEffectModel.load(self.spark, f"{self.path}/versions/{version or self.live_version()}")
 
     def _switch(self, *rows: tuple) -> DataFrame:
         return write_table(literal_table(self.spark, rows, RECORD_SCHEMA).coalesce(1), f"{self.path}/record")
@@ -93,3 +96,19 @@ class ModelRegistry:
             (live.model_version, live.n_train, *scores.live, not scores.wins, live.trained_on),
             (number, new.n_ratings, *scores.new, scores.wins, trained_on),
         )
+
+    def put_live(self, version: int) -> DataFrame:
+        """Overrule the latest decision, as to roll back a bad promotion, and return the record.
+
+        The record keeps the latest version and its scores, so retraining on the same tables does not undo this, and
+        later versions are numbered after it. A version that had no part in that decision gets a row without scores.
+        """
+        rows = {row.model_version: row.asDict() for row in self.record().collect()}
+        latest = max(rows)
+        if not 1 <= version <= latest:
+            raise ValueError(f"{self.path} has the versions 1 to {latest}, not {version}")
+        if version not in rows:
+            unscored = dict.fromkeys(rows[latest])
+            rows[version] = unscored | {"model_version": version, "n_train": self.model(version).n_ratings}
+        chosen = (rows[number] | {"is_live": number == version} for number in sorted({version, latest}))
+        return self._switch(*(tuple(row.values()) for row in chosen))

@@ -4,25 +4,28 @@ Each job works off the files that have arrived, returns its table and resumes fr
 run again with the same ``output_dir``.
 """
 
-from datetime import timedelta
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.models.four_effects import FourEffectModel, fit_four_effects
+from halfstar.models.four_effects import FourEffectModel
+from halfstar.models.registry import ModelRegistry
 from halfstar.operators.lookup import attach
 from halfstar.operators.measured import measure
-from halfstar.operators.outcomes import OUTCOME_HORIZON, first_outcomes, timeline
+from halfstar.operators.outcomes import first_outcomes, timeline
+from halfstar.plans.fitting import deployed_model
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.store import current_folder
-from halfstar.sources.tables import SCHEMAS, read_catalogue, read_ratings, stream_input, with_finite_rating
+from halfstar.sources.tables import SCHEMAS, stream_input, with_finite_rating
+from halfstar.streaming.history import HORIZON_MICROS, StoredTimeline, day_sizes
 from halfstar.streaming.sinks import UpsertTable, catch_up, keep_all
 
 
 def served_model(spark: SparkSession, data_dir: str, folder: str) -> FourEffectModel:
     """A stream's own stored model. The first run fits it, so that a restart answers with the same one."""
     if not current_folder(spark, f"{folder}/model"):
-        fit_four_effects(read_ratings(spark, data_dir), read_catalogue(spark, data_dir)).save(f"{folder}/model")
+        deployed_model(spark, data_dir).save(f"{folder}/model")
     return FourEffectModel.load(spark, f"{folder}/model")
 
 
@@ -41,6 +44,32 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
     return answers.read()
 
 
+def stream_score_with_live_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer each arriving request from the model version that is live then, and name that version.
+
+    It follows the models that ``retrain_and_promote_model`` keeps in the same ``output_dir``, so a promotion or a
+    rollback takes effect with the next batch. Without any, the model of the log goes live as version 1. A stored
+    answer never changes, even if its batch is replayed after a stop and another version has gone live meanwhile.
+    """
+    output = output_folder(spark, output_dir)
+    folder, registry = f"{output}/stream_score_with_live_model", ModelRegistry(spark, f"{output}/models")
+    if registry.is_empty():
+        registry.start(deployed_model(spark, data_dir))
+    schema = SCHEMAS["prediction_requests"] + ", predicted_rating double, model_version int"
+    answers = UpsertTable(spark, f"{folder}/table", schema, keep_all)
+    loaded = lru_cache(maxsize=1)(registry.model)
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        if not answers.holds(batch_id):
+            version = registry.live_version()
+            predicted = loaded(version).predict(batch).drop("raw_prediction")
+            answers.upsert(predicted.withColumn("model_version", F.lit(version)), batch_id)
+
+    requests = stream_input(spark, data_dir, "prediction_requests")
+    catch_up(spark, folder, answers=requests.writeStream.foreachBatch(answer))
+    return answers.read()
+
+
 def _earliest_per_request(rows: DataFrame) -> DataFrame:
     outcome = F.when(F.isnotnull("event_id"), F.struct("rated_ts", "event_id", "rating"))
     earliest = rows.groupBy("request_id").agg(F.min(outcome).alias("earliest"))
@@ -53,28 +82,22 @@ def stream_request_outcomes(spark: SparkSession, data_dir: str, output_dir: str
     Either side may arrive first, and arbitrarily late. A stream-to-stream join would need a
     watermark to report unmatched requests, and would pair every request of a busy pair with every
     event. Instead each batch is matched with the stretch of a stored timeline that it touches, and is
-    then added to it. The timeline is stored by day, and only the days that can hold a match are read.
+    then added to it. The timeline is stored by time, and only the parts that can hold a match are read.
     """
     folder = f"{output_folder(spark, output_dir)}/stream_request_outcomes"
     events = with_finite_rating(stream_input(spark, data_dir, "rating_feed"))
     moments = timeline(stream_input(spark, data_dir, "prediction_requests"), events)
-    horizon, pair = OUTCOME_HORIZON // timedelta(microseconds=1), ["user_id", "movie_id"]
-    # Each day has a part for its requests, followed by one for its events.
-    is_event = F.isnull("request_id")
-    part = 2 * F.expr(f"(at - pmod(at, {horizon})) div {horizon}") + is_event.cast("int")
-    history = UpsertTable(spark, f"{folder}/days", moments.schema.toDDL(), keep_all, part=part, order=[*pair, "at"])
+    history, pair = StoredTimeline(spark, folder, moments.schema.toDDL()), ["user_id", "movie_id"]
     schema = "request_id bigint, event_id bigint, rating double, rated_ts timestamp"
     outcomes = UpsertTable(spark, f"{folder}/table", schema, _earliest_per_request)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        stretch = F.expr(f"min(at) - {horizon} AS since"), F.expr(f"max(at) + {horizon} AS until")
-        arrived = measure(batch, parts=F.collect_set(part))
-        touched = measure(arrived.rows.groupBy(pair).agg(*stretch))
-        # Requests need the events of their day and the next; events, the requests of their day and the one before.
-        needed = {number + (-step if number % 2 else step) for number in arrived.totals["parts"] for step in (1, 3)}
-        nearby = attach(history.read(needed), touched, pair).where("at BETWEEN since AND until")
-        outcomes.upsert(first_outcomes(nearby.select(batch.columns).union(arrived.rows)), batch_id)
-        history.upsert(arrived.rows, batch_id)
+        stretch = F.expr(f"min(at) - {HORIZON_MICROS} AS since"), F.expr(f"max(at) + {HORIZON_MICROS} AS until")
+        arrived = measure(batch).rows
+        sizes, touched = day_sizes(arrived), measure(arrived.groupBy(pair).agg(*stretch))
+        nearby = attach(history.around(sizes), touched, pair).where("at BETWEEN since AND until")
+        outcomes.upsert(first_outcomes(nearby.select(batch.columns).union(arrived)), batch_id)
+        history.add(arrived, sizes, batch_id)
 
     catch_up(spark, folder, outcomes=moments.writeStream.foreachBatch(match))
     return outcomes.read()

@@ -7,6 +7,11 @@ STREAM_SCORE_REQUESTS = statement(
     REQUEST_PREDICTIONS, "SELECT request_id, user_id, movie_id, requested_ts, predicted_rating FROM predicted"
 )
 
+STREAM_SCORE_WITH_LIVE_MODEL = statement(
+    REQUEST_PREDICTIONS,
+    "SELECT request_id, user_id, movie_id, requested_ts, predicted_rating, 1 AS model_version FROM predicted",
+)
+
 STREAM_REQUEST_OUTCOMES = statement(
     EVENTS,
     """

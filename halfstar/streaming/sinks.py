@@ -85,6 +85,10 @@ class UpsertTable:
                 return batch_id, [folder]
         return -1, []
 
+    def holds(self, batch_id: int) -> bool:
+        """Whether a batch has been stored whole."""
+        return current_folder(self.spark, f"{self.path}/batch{batch_id}") is not None
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the table; the signature suits ``foreachBatch``."""
         self._write(self.merge(rows), f"batch{batch_id}")

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from halfstar.jobs import JOBS
 from halfstar.models import registry
@@ -10,6 +11,7 @@ from halfstar.models.history import LAST_SECOND, effects_as_of, monthly_effects
 from halfstar.models.registry import ModelRegistry
 from halfstar.sources.scratch import literal_table
 from halfstar.sources.tables import RATING_SCHEMA, read_ratings
+from halfstar.streaming.sinks import UpsertTable
 from tests.made_up import NEW_YEAR, write_rows, write_tables
 from tests.support import assert_same_rows, expected_rows, tuples
 
@@ -76,6 +78,36 @@ def test_a_worse_delivery_is_kept_as_a_version_but_does_not_go_live(spark, tmp_p
     write_rows(tmp_path / "data" / "rating_feed.parquet", "rating_feed", delivery(100, range(1, 20), 0.5))
     assert decision() == decision() == [(2, 10, True), (3, 10, False)]
 
+    models = ModelRegistry(spark, f"{tmp_path}/output/models")
+    for unknown in (0, 4):
+        with pytest.raises(ValueError, match="versions 1 to 3"):
+            models.put_live(unknown)
+    models.put_live(1)
+    assert decision() == [(1, None, True), (3, 10, False)] and models.model().n_ratings == 41
+    models.put_live(3)
+    assert decision() == [(3, 10, True)]
+
+
+def test_answers_follow_promotion_and_rollback_and_never_change(spark, tmp_path, monkeypatch, data_dir):
+    def answers(request_id: int) -> list[tuple]:
+        file = tmp_path / "requests" / "prediction_requests.parquet" / f"{request_id}.parquet"
+        write_rows(file, "prediction_requests", [(request_id, 35, 2, NEW_YEAR)])
+        answered = JOBS["stream_score_with_live_model"](spark, f"{tmp_path}/requests", f"{tmp_path}/output")
+        return tuples(answered.select("request_id", "model_version", "predicted_rating"))
+
+    def store_and_crash(table, rows, batch_id, store=UpsertTable.upsert):
+        store(table, rows, batch_id)
+        raise OSError("stopped after writing")
+
+    models = ModelRegistry(spark, f"{tmp_path}/output/models")
+    JOBS["retrain_and_promote_model"](spark, data_dir, f"{tmp_path}/output")
+    assert answers(1) == [(1, 2, 5.0)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after writing"):
+        patch.setattr(UpsertTable, "upsert", store_and_crash)
+        answers(2)
+    assert tuples(models.put_live(1).select("model_version", "n_scored", "is_live")) == [(1, 10, True), (2, 10, False)]
+    assert answers(3) == [(1, 2, 5.0), (2, 2, 5.0), (3, 1, 2.5)]
+
 
 def test_later_ratings_change_no_earlier_features(spark, awkward_dir):
     ratings, earlier = read_ratings(spark, awkward_dir), "rated_at <= 1205000000"

@@ -92,6 +92,26 @@ def test_a_small_batch_reads_only_the_days_that_can_match(spark, tmp_path, monke
     assert_same_rows(outcomes, expected_rows("stream_request_outcomes", str(tmp_path)))
 
 
+def test_scattered_rows_share_a_few_parts_and_are_still_matched(spark, tmp_path):
+    def run(delivery: int, asked: list[float], rated: list[float]):
+        first = 10_000 * delivery
+        requests = [(first + n, 1, 1, NEW_YEAR + timedelta(day)) for n, day in enumerate(asked)]
+        events = [(first + n, 1, 1, 4.0, NEW_YEAR + timedelta(day), NEW_YEAR) for n, day in enumerate(rated)]
+        for name, rows in (("prediction_requests", requests), ("rating_feed", events)):
+            write_rows(tmp_path / f"{name}.parquet" / f"{delivery}.parquet", name, rows)
+        return JOBS["stream_request_outcomes"](spark, str(tmp_path), str(tmp_path / "output"))
+
+    # Both stretches cross the ends of spans, and one the start of 1970, where day numbers change their sign.
+    early, late, busy = range(-20_240, -19_940), range(-600, -300), [0.5] * 2000
+    run(0, [*busy, *(day + 0.9 for day in early)], [day + 1.1 for day in late])
+    history = tmp_path / "output" / "stream_request_outcomes"
+    assert len(list(history.glob("days/*/*/part=*"))) == 1 and len(list(history.glob("spans/*/*/part=*"))) <= 8
+
+    outcomes = run(1, [day + 0.9 for day in late], [day + 1.1 for day in early])
+    assert outcomes.where("event_id IS NOT NULL").count() == len(early) + len(late)
+    assert_same_rows(outcomes, expected_rows("stream_request_outcomes", str(tmp_path)))
+
+
 def test_a_missing_table_is_an_error_rather_than_a_quiet_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="rating_feed"):
         JOBS["stream_latest_ratings"](spark, str(tmp_path))
