@@ -3,7 +3,8 @@
 import importlib
 import importlib.util
 import io
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -82,6 +83,25 @@ def without_merging_partitions(spark: SparkSession):
     return setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+def shuffled_rows(spark: SparkSession, folder: Path, work: Callable[[], object]) -> int:
+    """How many rows ``work`` shuffles when only tiny tables can be broadcast, by an event log kept in ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    where = jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", *where, conf, context.hadoopConfiguration())
+    log.start()
+    context.addSparkListener(log)
+    try:
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "8k"):
+            with setting(spark, "spark.sql.maxPlanStringLength", "100"):
+                work()
+        context.listenerBus().waitUntilEmpty(120_000)
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', (folder / "events").read_text())))
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
     rounded = [pc.round(column, 6) for column in table.columns if pa.types.is_floating(column.type)]
