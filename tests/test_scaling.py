@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from halfstar.jobs import JOBS
+from halfstar.operators import similarity
 from tests.made_up import write_tables
-from tests.support import shuffled_rows
+from tests.support import assert_same_rows, expected_rows, shuffled_rows
 
 N_RATINGS = 40_000
 
@@ -33,3 +34,10 @@ def logs_shuffled(spark, tmp_path, log_dir):
 
 def test_a_blend_does_not_shuffle_the_log_in_every_iteration(logs_shuffled):
     assert logs_shuffled(JOBS["blended_predictions"]) < 12
+
+
+def test_predictions_from_neighbours_do_not_depend_on_the_waves(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(similarity, "_grid", lambda movies, *_: similarity.Grid(3, 2, 2, movies.totals["n_entries"]))
+    monkeypatch.setattr(similarity, "HEAVY_MOVIES", 7)
+    monkeypatch.setattr(similarity, "PART_SHARE", 1e-5)
+    assert_same_rows(JOBS["item_cf_predictions"](spark, awkward_dir), expected_rows("item_cf_predictions", awkward_dir))
