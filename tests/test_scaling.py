@@ -5,6 +5,7 @@ import pytest
 
 from halfstar.jobs import JOBS
 from halfstar.operators import similarity
+from halfstar.operators.measured import Measured
 from tests.made_up import write_tables
 from tests.support import assert_same_rows, expected_rows, shuffled_rows
 
@@ -41,3 +42,12 @@ def test_predictions_from_neighbours_do_not_depend_on_the_waves(spark, awkward_d
     monkeypatch.setattr(similarity, "HEAVY_MOVIES", 7)
     monkeypatch.setattr(similarity, "PART_SHARE", 1e-5)
     assert_same_rows(JOBS["item_cf_predictions"](spark, awkward_dir), expected_rows("item_cf_predictions", awkward_dir))
+
+
+@pytest.mark.parametrize("n_entries", [10**7, 10**8, 10**10])
+def test_a_wave_of_neighbours_shuffles_a_bounded_multiple_of_the_log(spark, n_entries):
+    movies = Measured(spark.range(0), 0, 0, {"work": 70.0 * n_entries, "longest": 5000, "n_entries": n_entries})
+    grid = similarity._grid(movies, similarity.TILE_WORK, similarity.SHARD_LENGTH)
+    # An entry goes to a row and a column of tiles at most, and no product needs more than two entries.
+    assert min(grid.n_blocks + grid.n_shards / grid.n_waves, 2 * 70 / grid.n_waves) <= 8
+    assert grid.n_waves * grid.n_blocks * grid.n_shards >= 0.5 * movies.totals["work"] / similarity.TILE_WORK
