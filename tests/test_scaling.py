@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from halfstar.jobs import JOBS
+from halfstar.models.factors import FactorSettings, fit_factors
 from halfstar.operators import similarity
 from halfstar.operators.measured import Measured
+from halfstar.sources import tables
 from tests.made_up import write_tables
 from tests.support import assert_same_rows, expected_rows, shuffled_rows
 
@@ -51,3 +53,15 @@ def test_a_wave_of_neighbours_shuffles_a_bounded_multiple_of_the_log(spark, n_en
     # An entry goes to a row and a column of tiles at most, and no product needs more than two entries.
     assert min(grid.n_blocks + grid.n_shards / grid.n_waves, 2 * 70 / grid.n_waves) <= 8
     assert grid.n_waves * grid.n_blocks * grid.n_shards >= 0.5 * movies.totals["work"] / similarity.TILE_WORK
+
+
+def test_factors_are_fitted_without_moving_the_ratings(logs_shuffled):
+    assert logs_shuffled(JOBS["latent_factor_predictions"]) < 7
+
+
+def test_spreading_users_over_buckets_changes_no_vector(spark, awkward_dir, monkeypatch):
+    ratings, settings = tables.read_ratings(spark, awkward_dir), FactorSettings(rank=2, n_iterations=1)
+    whole = fit_factors(ratings, settings)
+    monkeypatch.setattr("halfstar.models.residuals.USER_SHARE", 5e-6)
+    spread = fit_factors(ratings, settings)
+    assert_same_rows(spread.with_estimate(ratings), whole.with_estimate(ratings))
