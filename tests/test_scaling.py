@@ -1,9 +1,14 @@
 """What the jobs shuffle and hold in memory, and that the cutting of their work changes no result."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from halfstar.functions.arrow import as_lists
 from halfstar.jobs import JOBS
+from halfstar.models import factor_search
 from halfstar.models.factors import FactorSettings, fit_factors
 from halfstar.operators import similarity
 from halfstar.operators.measured import Measured
@@ -65,3 +70,16 @@ def test_spreading_users_over_buckets_changes_no_vector(spark, awkward_dir, monk
     monkeypatch.setattr("halfstar.models.residuals.USER_SHARE", 5e-6)
     spread = fit_factors(ratings, settings)
     assert_same_rows(spread.with_estimate(ratings), whole.with_estimate(ratings))
+
+
+def test_a_large_tile_is_searched_exactly_without_holding_its_scores():
+    chance, ids = np.random.default_rng(3), np.arange(6000)
+    users, movies = chance.normal(size=(2, 6000, 4)) * chance.exponential(size=(2, 6000, 1))
+    best = np.array([np.argsort(-(movies[:, 0] + movies[:, 1:] @ user[1:]))[:4].copy() for user in users])
+    visits = {"user_id": ids, "user_vector": as_lists(users), "to_beat": ids - np.inf, "rated": as_lists(best[:, :1])}
+    tracemalloc.start()
+    found = factor_search._search_tile(pa.table(visits), pa.table({"movie_id": ids, "movie_vector": list(movies)}), 3)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.sort_by("user_id")["movie_id"].to_pylist() == best[:, 1:].ravel().tolist()
+    assert peak < 64 * 2**20
