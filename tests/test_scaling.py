@@ -83,3 +83,7 @@ def test_a_large_tile_is_searched_exactly_without_holding_its_scores():
     tracemalloc.stop()
     assert found.sort_by("user_id")["movie_id"].to_pylist() == best[:, 1:].ravel().tolist()
     assert peak < 64 * 2**20
+
+
+def test_judging_three_kinds_of_lists_shuffles_no_vector_per_rating(logs_shuffled):
+    assert logs_shuffled(JOBS["recommendation_quality_report"]) < 21
