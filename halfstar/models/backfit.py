@@ -3,19 +3,25 @@
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.numeric import double, root_mean, shrunk_mean, squared_error_around
+from halfstar.functions.numeric import root_mean
 from halfstar.models.four_effects import fit_on_cells, rated_movies, with_cell_effects
 from halfstar.models.movie_user import DEFAULT_PENALTY, MovieUserModel, fit_movies
+from halfstar.models.residuals import bucket_by_user
+from halfstar.operators.buckets import Bucket
 from halfstar.operators.enrich import by_genre
-from halfstar.operators.lookup import KeyedFacts
 from halfstar.operators.measured import Measured, measure
+from halfstar.operators.profile import sum_by
 from halfstar.sources.scratch import checkpoint
 
 TOLERANCE = 1e-4
 MAX_ROUNDS = 50
+# Sums of what the user effects leave. The squares matter only in total, so a bucket books them all on one movie.
+MOVIE_SUMS = "train_sum", "test_n", "test_sum", "train_squares", "test_squares", "user_squares"
 
 
 def backfit_movie_user(
@@ -23,35 +29,44 @@ def backfit_movie_user(
 ) -> tuple[MovieUserModel, int]:
     """Alternate movie and user effects until none moves by more than ``tolerance``.
 
-    Returns the model and the number of rounds run. An effect is linear in the other side's
-    effects, so its ``move`` follows from their moves in the same aggregate, without a join to the
-    values of the round before.
+    Returns the model and the number of rounds run. The ratings stay in buckets of users, and a round shuffles only
+    figures per movie. From the second round on, a user moves by a shrunken mean of their movies' moves, so the
+    largest move is always a movie's.
     """
     ratings = ratings.select("user_id", "movie_id", "rating")
     first = fit_movies(ratings, penalty)
-    centred = F.col("rating") - double(first.mu)
-
-    def with_largest_move(effects: DataFrame) -> Measured:
-        return measure(effects, largest_move=F.expr("coalesce(max(abs(move)), 0)"))
-
-    def refit(facts: KeyedFacts, others: Measured, other: str, key: str, suffix: str) -> Measured:
-        effects = facts.attach(others).groupBy(key).agg(
-            F.count("*").alias(f"n_{suffix}"),
-            shrunk_mean(centred - F.col(other), penalty).alias(f"b_{suffix}"),
-            shrunk_mean(-F.col("move"), penalty).alias("move"),
-        )
-        return with_largest_move(effects)
-
-    movies = with_largest_move(first.movies.rows.withColumn("move", F.col("b_i")))
-    users = with_largest_move(first.fit_users(ratings, penalty).withColumn("move", F.col("b_u")))
-    n_rounds = 1
-    with KeyedFacts(ratings, "user_id") as by_user, KeyedFacts(ratings, "movie_id") as by_movie:
-        while n_rounds < max_rounds and max(movies.totals["largest_move"], users.totals["largest_move"]) > tolerance:
-            movies = refit(by_user, users, "b_u", "movie_id", "i")
-            users = refit(by_movie, movies, "b_i", "user_id", "u")
+    mu = first.mu
+
+    def fit_users(bucket: Bucket) -> pa.Table:
+        n_u = bucket.user_sums(np.ones(len(bucket.user)))
+        totals = bucket.user_sums(bucket["rating"] - mu - bucket.movies["b_i"].to_numpy()[bucket.movie])
+        return pa.table({"user_id": bucket.user_ids, "n_u": n_u.astype(np.int64), "b_u": totals / (n_u + penalty)})
+
+    def after_users(bucket: Bucket) -> pa.Table:
+        residual = bucket["rating"] - mu - fit_users(bucket)["b_u"].to_numpy()[bucket.user]
+        return pa.table({"movie_id": bucket.movie_ids, "total": bucket.movie_sums(residual)})
+
+    def with_largest(effects: DataFrame, move: str) -> tuple[Measured, float]:
+        measured = measure(effects, largest=F.expr(f"coalesce(max(abs({move})), 0)"))
+        return measured, measured.totals["largest"]
+
+    def users_given(movies: Measured) -> DataFrame:
+        effects = movies.rows.select("movie_id", "b_i")
+        return buckets.per_user(effects, fit_users, "user_id bigint, n_u bigint, b_u double")
+
+    b_i = F.col("total") / (F.col("n_i") + penalty)
+    with bucket_by_user(ratings, first.n_ratings) as buckets:
+        (movies, move), n_rounds = with_largest(first.movies.rows, "b_i"), 1
+        if move <= tolerance:
+            _, move = with_largest(users_given(movies), "b_u")
+        while n_rounds < max_rounds and move > tolerance:
+            sums = buckets.apply(movies.rows.select("movie_id", "b_i"), after_users, "movie_id bigint, total double")
+            before = movies.rows.selectExpr("movie_id", "n_i", "b_i AS before")
+            refitted = sum_by(sums.unionByName(before, allowMissingColumns=True), "movie_id").withColumn("b_i", b_i)
+            movies, move = with_largest(refitted.drop("total"), "b_i - before")
             n_rounds += 1
-    effects = movies.select("movie_id", "n_i", "b_i"), users.select("user_id", "n_u", "b_u")
-    return MovieUserModel(first.mu, first.n_ratings, *effects), n_rounds
+        users = measure(users_given(movies))
+    return MovieUserModel(mu, first.n_ratings, movies.select("movie_id", "n_i", "b_i"), users), n_rounds
 
 
 class RoundScore(NamedTuple):
@@ -77,54 +92,63 @@ def _refit_cells(movies: DataFrame, penalty: float) -> Measured:
     return measure(fit_on_cells(cells, ["genre"], "g", penalty), squares=squares)
 
 
-def _moments(residual: Column) -> Iterator[Column]:
-    """Aggregates ``<side>_n``, ``<side>_sum`` and ``<side>_squares`` for the train and the test side."""
-    for side in ("train", "test"):
-        own = F.when(F.col("side") == side, residual)
-        yield F.count(own).alias(f"{side}_n")
-        yield F.sum(own).alias(f"{side}_sum")
-        yield F.sum(own * own).alias(f"{side}_squares")
+def _after_users(bucket: Bucket, mu: float, penalty: float) -> pa.Table:
+    """Refit a bucket's users and return the ``MOVIE_SUMS`` of those of its movies that occur in train."""
+    weight, effects = (bucket.movies[name].fill_null(0).to_numpy() for name in ("weight", "movie_effects"))
+    is_known, is_test, centred = weight > 0, bucket["is_test"], bucket["rating"] - mu
+    weight = weight[bucket.movie] * ~is_test
+    support = bucket.user_sums(weight)
+    b_u = bucket.user_sums(weight * (centred - effects[bucket.movie])) / (np.maximum(support, 1) + penalty)
+    residual, is_scored = centred - b_u[bucket.user], is_test & is_known[bucket.movie] & (support > 0)[bucket.user]
+
+    sums = [bucket.movie_sums(values)[is_known] for values in (residual * ~is_test, is_scored, residual * is_scored)]
+    # A hot user's effect counts by this bucket's share of their rows.
+    share = np.bincount(bucket.user, weight) / np.maximum(support, 1)
+    squares = (weight * residual**2).sum(), (residual[is_scored] ** 2).sum(), (share * b_u**2).sum()
+    booked = [np.where(np.arange(is_known.sum()) == 0, total, 0.0) for total in squares]
+    return pa.table([bucket.movie_ids.filter(is_known), *sums, *booked], names=["movie_id", *MOVIE_SUMS])
 
 
 def _score_movies(movies: DataFrame, cells: Measured) -> Measured:
     """Give the movies their new year and genre effects, and total the errors that remain."""
 
-    def error(side: str) -> Column:
-        moments = (F.col(f"{side}_{name}") for name in ("n", "sum", "squares"))
-        return squared_error_around(*moments, F.expr("b_i + b_y + b_g"))
+    def gain(n: str, total: str) -> Column:
+        effects = F.expr("b_i + b_y + b_g")
+        return effects * (2 * F.col(total) - F.col(n) * effects)
 
+    effects = with_cell_effects(movies.select("movie_id", "release_year", "genres"), cells)
+    train_gain = F.col("weight") * (gain("n_ratings", "train_sum") - F.expr("n_ratings * genre_variance"))
+    test_error = F.greatest(F.sum(F.col("test_squares") - gain("test_n", "test_sum")), F.lit(0.0))
     return measure(
-        with_cell_effects(movies.drop("b_y", "b_g"), cells),
-        squares=F.expr("sum(b_i * b_i)"),
-        train_error=F.sum(F.col("weight") * (error("train") + F.expr("train_n * genre_variance"))),
-        n_scored=F.expr("coalesce(sum(test_n), 0)"),
-        rmse=root_mean(F.sum(error("test")), F.sum("test_n")),
+        movies.drop("b_y", "b_g").join(effects.drop("release_year", "genres"), "movie_id"),
+        squares=F.expr("sum(b_i * b_i + user_squares)"),
+        train_error=F.sum(F.col("train_squares") - train_gain),
+        n_scored=F.expr("bigint(coalesce(sum(test_n), 0))"),
+        rmse=root_mean(test_error, F.sum("test_n")),
     )
 
 
 def backfit_four_effects(
     train: DataFrame, test: DataFrame, catalogue: DataFrame, n_rounds: int, penalty: float = DEFAULT_PENALTY
 ) -> Iterator[RoundScore]:
-    """Backfit the four-effect model and report every round. A round reads the ratings twice."""
+    """Backfit the four-effect model and report every round. A round reads the ratings once and shuffles none."""
     train, test = (rows.select("user_id", "movie_id", "rating") for rows in (train, test))
-    both = train.withColumn("side", F.lit("train")).union(test.withColumn("side", F.lit("test")))
+    both = train.withColumn("is_test", F.lit(False)).union(test.withColumn("is_test", F.lit(True)))
     rated, mu = rated_movies(train, catalogue)
-    weight, centred, zero = F.col("weight"), F.col("rating") - double(mu), F.lit(0.0)
-    b_i = weight * F.expr("train_sum - n_ratings * (b_y + b_g)") / (F.col("n_i") + penalty)
-    b_u = F.sum(weight * (centred - F.col("movie_effects"))) / (F.sum(weight) + penalty)
+    b_i, zero = F.expr("weight * (train_sum - n_ratings * (b_y + b_g))") / (F.col("n_i") + penalty), F.lit(0.0)
+    schema = "movie_id bigint, " + ", ".join(f"{name} double" for name in MOVIE_SUMS)
 
     described = ["movie_id", "release_year", "genres", "n_ratings", "weight", "n_i"]
     movies = rated.select(*described, b_i=F.col("deviation") / (F.col("n_i") + penalty), b_y=zero, b_g=zero)
-    with KeyedFacts(train, "movie_id") as by_movie, KeyedFacts(both, "user_id") as by_user:
+    with bucket_by_user(both, rated.totals["n_ratings"] + test.count()) as buckets:
         for round_no in range(1, n_rounds + 1):
-            known = by_movie.attach(movies.select("movie_id", "weight", movie_effects=F.expr("b_i + b_y + b_g")))
-            users = measure(known.groupBy("user_id").agg(b_u.alias("b_u")), squares=F.expr("sum(b_u * b_u)"))
-            after_users = by_user.attach(users).groupBy("movie_id").agg(*_moments(centred - F.col("b_u")))
-            summed = checkpoint(after_users.join(movies.join_side, "movie_id"))
+            known = movies.rows.selectExpr("movie_id", "weight", "b_i + b_y + b_g AS movie_effects")
+            after_users = buckets.apply(known, lambda bucket: _after_users(bucket, mu or 0.0, penalty), schema)
+            summed = checkpoint(sum_by(after_users, "movie_id").join(movies.join_side, "movie_id"))
             cells = _refit_cells(summed, penalty)
             scored = _score_movies(summed, cells)
 
-            squares = sum(table.totals["squares"] or 0.0 for table in (scored, users, cells))
+            squares = sum(table.totals["squares"] or 0.0 for table in (scored, cells))
             objective = (scored.totals["train_error"] or 0.0) + penalty * squares
             yield RoundScore(round_no, objective, scored.totals["n_scored"], scored.totals["rmse"])
             movies = scored.select(*described, "b_y", "b_g", b_i=b_i)

@@ -87,3 +87,7 @@ def test_a_large_tile_is_searched_exactly_without_holding_its_scores():
 
 def test_judging_three_kinds_of_lists_shuffles_no_vector_per_rating(logs_shuffled):
     assert logs_shuffled(JOBS["recommendation_quality_report"]) < 21
+
+
+def test_ten_rounds_of_four_effects_shuffle_only_movies(logs_shuffled):
+    assert logs_shuffled(JOBS["backfit_all_effects"]) < 5.5
