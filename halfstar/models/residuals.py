@@ -1,14 +1,11 @@
-"""What movie and user effects leave unexplained, for many pairs of penalties in one shuffle.
+"""Buckets of users, and what movie and user effects leave unexplained in them at many pairs of penalties.
 
 A table of user effects with a column per penalty would be several times the size of the log, so it
-is never built. Narrow ratings are shuffled once into buckets of whole users. Each bucket fits its
-users at one penalty after another and returns only sums of residuals.
-
-A hot user's ratings are reduced to one row per movie and salted by movie over several buckets. Their
-effect comes from a Spark aggregate beforehand, and each of those buckets gets a copy of it.
+is never built. Narrow ratings are dealt once into buckets of users. Each bucket fits its users at
+one penalty after another and returns only sums of residuals.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,27 +15,25 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.arrow import as_codes, as_lists, as_matrix
 from halfstar.functions.hashing import hash_bucket
-from halfstar.functions.numeric import sql_array, sql_number
-from halfstar.operators.buckets import UserBuckets
+from halfstar.functions.text import GENRE_SEPARATOR
+from halfstar.operators.buckets import Bucket, UserBuckets
 from halfstar.operators.lookup import HotKeys
 from halfstar.operators.partitioning import even_group_count, numbered_groups
-from halfstar.sources.scratch import checkpoint
 
-BUCKET_ROWS = 200_000
-CACHED_BUCKET_ROWS = 2_000_000
+# A movie is sent to every bucket that rates it, so buckets are as large as a task can comfortably hold.
+BUCKET_ROWS = 2_000_000
 # No user, or piece of a hot one, fills more than this share of a bucket.
 USER_SHARE = 1 / 8
-SUM_SCHEMA = "kind bigint, is_test boolean, n bigint, sums array<double>, squares array<double>"
+
+ERROR_SCHEMA = "n bigint, setting int, error double"
+# A test rating counts once in every cell of its movie, or is shared out among them.
+CELL_SUMS = "n_rows", "residual", "n_test", "test_sum", "test_squares", "shared_n", "shared_sum", "shared_squares"
+SUM_SCHEMA = "part string, setting int, release_year int, genre string, sums array<double>"
 
 # A movie penalty and a user penalty.
 IdPenalties = tuple[float, float]
 
 
-def hot_users_of(ratings: DataFrame) -> HotKeys:
-    """The users who have too many ratings for one bucket."""
-    return HotKeys(ratings, "user_id", piece_rows=int(USER_SHARE * BUCKET_ROWS))
-
-
 def _with_copy_numbers(rows: DataFrame, run: int) -> DataFrame:
     """Tell equal rows apart by ``_copy``, in a way that a retried task repeats."""
     runs = rows.groupBy(rows.columns).count().withColumn("_first", F.expr(f"explode(sequence(1, count, {run}))"))
@@ -48,8 +43,8 @@ def _with_copy_numbers(rows: DataFrame, run: int) -> DataFrame:
 
 def bucket_by_user(ratings: DataFrame, n_rows: int) -> UserBuckets:
     """Deal about ``n_rows`` ratings into buckets of bounded size. Only a hot user is spread over several."""
-    n_buckets = even_group_count(ratings.sparkSession, n_rows / CACHED_BUCKET_ROWS)
-    bucket, most = hash_bucket(n_buckets, "user_id", "_salt"), int(USER_SHARE * CACHED_BUCKET_ROWS)
+    n_buckets = even_group_count(ratings.sparkSession, n_rows / BUCKET_ROWS)
+    bucket, most = hash_bucket(n_buckets, "user_id", "_salt"), int(USER_SHARE * BUCKET_ROWS)
     busiest = ratings.groupBy("user_id").count().where(F.col("count") > most)
     hot = HotKeys(busiest, "user_id", counted_by="count", piece_rows=most)
     has_hot_users = n_rows > most and hot.count() > 0
@@ -66,12 +61,43 @@ def bucket_by_user(ratings: DataFrame, n_rows: int) -> UserBuckets:
     return UserBuckets(groups, n_buckets, dict(ratings.drop("user_id", "movie_id").dtypes), address, has_hot_users)
 
 
-def _given_effects(bucket: pa.Table, users: np.ndarray, n_settings: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket's hot users and their effects at every setting."""
-    if "given_effects" not in bucket.column_names:
-        return users[:0], np.empty((0, n_settings))
-    is_given = pc.list_value_length(bucket["given_effects"]).to_numpy() > 0
-    return users[is_given], as_matrix(bucket["given_effects"].filter(is_given), n_settings)
+def _residuals(
+    bucket: Bucket,
+    is_test: np.ndarray,
+    mu: float,
+    n_i: np.ndarray,
+    total: np.ndarray,
+    n_rows: np.ndarray,
+    settings: Sequence[IdPenalties],
+) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+    """Which test ratings can be scored, and every rating's residual at one setting after another.
+
+    Each movie has ``n_i`` train ratings that add up to ``total``, and each of them counts ``n_rows`` times.
+    """
+    centred, weight = bucket["rating"] - mu, n_rows[bucket.movie] * ~is_test
+    support = bucket.user_sums(weight)
+
+    def at_each_setting() -> Iterator[np.ndarray]:
+        for slot, (movie_lam, user_lam) in enumerate(settings):
+            if slot == 0 or movie_lam != settings[slot - 1][0]:
+                after_movie = centred - ((total - n_i * mu) / (np.maximum(n_i, 1) + movie_lam / n_rows))[bucket.movie]
+                totals = bucket.user_sums(weight * after_movie)
+            yield after_movie - (totals / (np.maximum(support, 1.0) + user_lam))[bucket.user]
+
+    return np.flatnonzero(is_test & (n_i > 0)[bucket.movie] & (support > 0)[bucket.user]), at_each_setting()
+
+
+def sum_fold_errors(bucket: Bucket, means: Sequence[float | None], settings: Sequence[IdPenalties]) -> pa.Table:
+    """Rows of ``ERROR_SCHEMA``: the two-effect model's squared errors, each ``fold`` scored by a fit on the rest.
+
+    The movies have the ``counts`` and ``totals`` of their ratings outside each fold, whose ``means`` are given.
+    """
+    counts, totals, folds = as_matrix(bucket.movies["counts"]), as_matrix(bucket.movies["totals"]), bucket["fold"]
+    n, errors, once = 0, np.zeros(len(settings)), np.ones(len(counts))
+    for fit, mu in enumerate(means):
+        scored, residuals = _residuals(bucket, folds == fit, mu or 0.0, counts[:, fit], totals[:, fit], once, settings)
+        n, errors = n + len(scored), errors + [np.square(residual[scored]).sum() for residual in residuals]
+    return pa.table({"n": np.full(len(errors), n), "setting": np.arange(len(errors), dtype=np.int32), "error": errors})
 
 
 def _number_groups(labels: pa.Table) -> tuple[pa.Table, np.ndarray]:
@@ -81,94 +107,41 @@ def _number_groups(labels: pa.Table) -> tuple[pa.Table, np.ndarray]:
     return labels.take(first), group
 
 
-def _sum_bucket(bucket: pa.Table, by_rating: Sequence[IdPenalties], by_genre: Sequence[IdPenalties]) -> pa.Table:
-    """Fit the users of one bucket at every setting, and add up the residuals that ``sum_residuals`` reports."""
-
-    def column(name: str, default: float = 1.0) -> np.ndarray:
-        return bucket[name].to_numpy() if name in bucket.column_names else np.full(len(bucket), default)
-
-    users, n_users = as_codes(bucket["user_id"])
-    centred, deviation, n_i, is_test, copies = map(column, ("centred", "deviation", "n_i", "is_test", "copies"))
-    hot_users, given_effects = _given_effects(bucket, users, len(by_rating) + len(by_genre))
-
-    def summed(
-        settings: Sequence[IdPenalties], given: np.ndarray, n_rows: np.ndarray, wanted: np.ndarray, kind: pa.Array
-    ) -> pa.Table:
-        weight = n_rows * copies * ~is_test
-        support = np.bincount(users, weight, n_users)
-        support[hot_users] = 1.0
-        reported = np.flatnonzero(wanted & (copies > 0) & (support[users] > 0))
-        reported_users, counts = users[reported], copies[reported]
-        groups, group = _number_groups(pa.table({"kind": kind, "is_test": is_test}).take(reported))
-        sums, squares = np.empty((2, len(groups), len(settings)))
-        for slot, (movie_lam, user_lam) in enumerate(settings):
-            if slot == 0 or movie_lam != settings[slot - 1][0]:
-                after_movie = centred - deviation / (n_i + movie_lam / n_rows)
-                totals = np.bincount(users, weight * after_movie, n_users)
-            effects = totals / (np.maximum(support, 1.0) + user_lam)
-            effects[hot_users] = given[:, slot]
-            residual = after_movie[reported] - effects[reported_users]
-            counted = counts * residual
-            sums[:, slot], squares[:, slot] = np.bincount(group, counted), np.bincount(group, counted * residual)
-        squares += np.bincount(group, column("spread", 0.0)[reported])[:, None]
-        figures = [np.bincount(group, counts).astype(np.int64), as_lists(sums), as_lists(squares)]
-        return pa.table([*groups.columns, *figures], names=[*groups.column_names, "n", "sums", "squares"])
-
-    tables = []
-    if by_rating:
-        tables.append(summed(by_rating, given_effects, np.ones(1), is_test, pa.nulls(len(bucket), pa.int64())))
-    if by_genre:
-        given = given_effects[:, len(by_rating) :]
-        tables.append(summed(by_genre, given, column("n_genres"), np.ones(1, bool), bucket["kind"]))
-    return pa.concat_tables(tables)
-
-
-def _hot_user_rows(
-    rows: DataFrame, hot_users: HotKeys, by_rating: Sequence[IdPenalties], by_genre: Sequence[IdPenalties]
-) -> DataFrame:
-    """The hot users' ratings of each movie as their number of ``copies``, their mean and their ``spread`` about it.
-
-    One more row per hot user, fit and salt stands for no rating and carries the ``given_effects``.
-    """
-    figures = "double(count(*)) AS copies", "avg(centred) AS centred", "count(*) * var_pop(centred) AS spread"
-    pairs = checkpoint(hot_users.among(rows).groupBy(rows.drop("centred").columns).agg(*map(F.expr, figures)))
-    effects = sql_array(
-        f"sum(copies * {n_rows} * (centred - deviation / (n_i + {sql_number(movie_lam)} / {n_rows})))"
-        f" / (sum(copies * {n_rows}) + {sql_number(user_lam)})"
-        for n_rows, settings in (("1", by_rating), ("n_genres", by_genre))
-        for movie_lam, user_lam in settings
-    )
-    fitted = pairs.where("NOT is_test").groupBy("fit", "user_id").agg(effects.alias("given_effects"))
-    inert = {"copies": 0.0, "spread": 0.0, "centred": 0.0, "deviation": 0.0, "n_i": 1.0, "is_test": True}
-    inert |= {"n_genres": 1, "kind": 0} if by_genre else {}
-    carriers = hot_users.with_every_salt(fitted).withColumns({name: F.lit(value) for name, value in inert.items()})
-    return hot_users.with_one_salt(pairs, "movie_id").unionByName(carriers, allowMissingColumns=True)
+def _sum_rows(part: str, setting: int, sums: Sequence, **labels: pa.ChunkedArray) -> pa.Table:
+    matrix = np.column_stack(sums).astype(float)
+    n = len(matrix)
+    named = {"part": pa.repeat(part, n), "setting": np.full(n, setting, np.int32)}
+    unlabelled = {"release_year": pa.nulls(n, pa.int32()), "genre": pa.nulls(n, pa.string())}
+    return pa.table(named | unlabelled | labels | {"sums": as_lists(matrix)})
 
 
 def sum_residuals(
-    rows: DataFrame,
-    n_rows: int,
-    hot_users: HotKeys,
-    by_rating: Sequence[IdPenalties],
-    by_genre: Sequence[IdPenalties] = (),
-    n_fits: int = 1,
-) -> DataFrame:
-    """Partial sums of residuals: ``kind, is_test, n`` and, by setting, ``sums`` and ``squares``.
-
-    ``rows`` holds about ``n_rows`` ratings for each independent ``fit``, numbered from 0. A rating has
-    ``user_id, movie_id, is_test``, its ``centred`` value, and the number ``n_i`` and total ``deviation``
-    of its movie's train ratings. Only ratings whose user has an effect are summed.
-
-    At the settings ``by_rating`` a rating counts once, and the test ratings are summed under a null kind.
-    At those ``by_genre`` it counts ``n_genres`` times in the fit, and all are summed by their movie's ``kind``.
+    bucket: Bucket, mu: float, by_rating: Sequence[IdPenalties], by_genre: Sequence[IdPenalties]
+) -> pa.Table:
+    """Rows of ``SUM_SCHEMA``, from ratings with ``is_test`` and movies with ``n_i, total, release_year, genres``.
+
+    There are three parts. ``cells`` has the ``CELL_SUMS`` of each year and genre at the settings ``by_genre``, where
+    a rating counts once per genre in the fit. ``lists`` has the number of scored ratings for each whole list of
+    genres. ``ratings`` has their number and squared error at the settings ``by_rating``, where a rating counts once.
     """
-    salted = hot_users.apart_from(rows).withColumn("_salt", F.lit(0))
-    if hot_users.count():
-        single = salted.withColumns({"copies": F.lit(1.0), "spread": F.lit(0.0)})
-        salted = single.unionByName(_hot_user_rows(rows, hot_users, by_rating, by_genre), allowMissingColumns=True)
-        # Empty rather than null, which Spark converts to Arrow many times more slowly.
-        salted = salted.withColumn("given_effects", F.coalesce("given_effects", F.array()))
-    n_buckets = even_group_count(rows.sparkSession, n_rows / BUCKET_ROWS)
-    numbered = salted.withColumn("bucket", F.col("fit") * n_buckets + hash_bucket(n_buckets, "user_id", "_salt"))
-    buckets = numbered_groups(numbered.drop("fit", "movie_id", "_salt"), "bucket", n_fits * n_buckets)
-    return buckets.applyInArrow(lambda bucket: _sum_bucket(bucket, by_rating, by_genre), SUM_SCHEMA)
+    is_test, genres = bucket["is_test"], bucket.movies["genres"].combine_chunks()
+    n_i, total = (bucket.movies[name].to_numpy() for name in ("n_i", "total"))
+    pieces = pc.split_pattern(genres, GENRE_SEPARATOR).fill_null(pa.scalar([None], pa.list_(genres.type)))
+    owner, n_genres = pieces.value_parent_indices().to_numpy(), pieces.value_lengths().to_numpy()
+    years = bucket.movies["release_year"].take(owner)
+    cells, cell = _number_groups(pa.table({"release_year": years, "genre": pieces.flatten()}))
+    lists, own_list = _number_groups(pa.table({"genres": genres}))
+
+    scored, residuals = _residuals(bucket, is_test, mu, n_i, total, n_genres, by_genre)
+    tested, n_train = bucket.movie[scored], bucket.movie_sums(~is_test)
+    tables = [_sum_rows("lists", 0, [np.bincount(own_list[tested], minlength=len(lists))], genre=lists["genres"])]
+    for slot, residual in enumerate(residuals):
+        test = [np.bincount(tested, residual[scored] ** power, len(n_i)) for power in range(3)]
+        by_movie = [n_train, bucket.movie_sums(residual * ~is_test), *test, *(sums / n_genres for sums in test)]
+        by_cell = [np.bincount(cell, sums[owner]) for sums in by_movie]
+        tables.append(_sum_rows("cells", slot, by_cell, release_year=cells["release_year"], genre=cells["genre"]))
+
+    _, residuals = _residuals(bucket, is_test, mu, n_i, total, np.ones(len(n_i)), by_rating)
+    for slot, residual in enumerate(residuals):
+        tables.append(_sum_rows("ratings", slot, [len(scored), np.square(residual[scored]).sum()]))
+    return pa.concat_tables(tables).combine_chunks()

@@ -20,12 +20,20 @@ from halfstar.functions.numeric import (
     sql_number,
     squared_error_around,
 )
-from halfstar.functions.text import genre_pieces
-from halfstar.models.four_effects import DEFAULT_PENALTIES, Penalties, fit_on_cells, with_cell_effects, year_genre_cells
-from halfstar.models.residuals import IdPenalties, hot_users_of, sum_residuals
-from halfstar.operators.lookup import HotKeys, attach
+from halfstar.models.four_effects import DEFAULT_PENALTIES, Penalties, fit_on_cells
+from halfstar.models.residuals import (
+    CELL_SUMS,
+    ERROR_SCHEMA,
+    SUM_SCHEMA,
+    IdPenalties,
+    bucket_by_user,
+    sum_fold_errors,
+    sum_residuals,
+)
+from halfstar.operators.buckets import UserBuckets
+from halfstar.operators.enrich import by_genre
+from halfstar.operators.lookup import attach
 from halfstar.operators.measured import Measured, measure
-from halfstar.session import side_by_side
 from halfstar.sources.scratch import checkpoint, literal_table
 
 # The penalties tried for the two-effect model (0 to 10 by 0.25) and the four-effect model (0 to 20).
@@ -88,29 +96,14 @@ def fold_errors(ratings: DataFrame, n_folds: int, settings: Sequence[IdPenalties
     Each ``fold`` from 0 to ``n_folds - 1`` is scored by a fit on all other ratings, as far as that
     fit knows its users and movies.
     """
-    spark, hot_users = ratings.sparkSession, hot_users_of(ratings)
-    movies, _ = side_by_side(spark, lambda: _movies_without_each_fold(ratings, n_folds), hot_users.count)
-    rows = (
-        attach(ratings, movies, HotKeys(movies.rows, "movie_id", counted_by="n_ratings"))
-        .selectExpr("*", f"explode(sequence(0, {n_folds - 1})) AS fit")
-        .where("counts[fit] > 0")
-        .withColumn("mu", _at("fit", movies.totals["means"]))
-        .selectExpr(
-            "fit",
-            "user_id",
-            "movie_id",
-            "rating - mu AS centred",
-            "totals[fit] - counts[fit] * mu AS deviation",
-            "double(counts[fit]) AS n_i",
-            "fold = fit AS is_test",
-        )
-    )
-    sums = sum_residuals(rows, movies.totals["n_ratings"], hot_users, settings, n_fits=n_folds)
+    spark, movies = ratings.sparkSession, _movies_without_each_fold(ratings, n_folds)
+    means, outside = movies.totals["means"], movies.rows.drop("n_ratings")
+    with bucket_by_user(ratings.select("user_id", "movie_id", "rating", "fold"), movies.totals["n_ratings"]) as buckets:
+        sums = checkpoint(buckets.apply(outside, lambda bucket: sum_fold_errors(bucket, means, settings), ERROR_SCHEMA))
 
     # A zero term for every setting keeps it in the result when nothing can be scored.
     zeros = [(0, setting, 0.0) for setting in range(len(settings))]
-    terms = literal_table(spark, zeros, "n bigint, setting int, error double")
-    terms = terms.union(sums.select("n", F.posexplode("squares")))
+    terms = literal_table(spark, zeros, ERROR_SCHEMA).union(sums)
     movie_lam, user_lam = (_at("setting", map(float, penalties)) for penalties in zip(*settings, strict=True))
     return terms.groupBy("setting").agg(
         movie_lam.alias("movie_lam"),
@@ -147,11 +140,10 @@ def best_point(curve: Iterable[Row]) -> Row:
 
 @dataclass(frozen=True)
 class ResidualSums:
-    """What movie and user effects leave of the train and test ratings, per release year and list of genres.
+    """What movie and user effects leave of the train and test ratings: the totals of ``sum_residuals``.
 
-    The arrays have one entry for each of ``id_penalties``. Year and genre penalties can be tried on
-    this table alone, without reading a rating again. The row without a ``kind`` belongs to the
-    ``two_effect_settings``, which shared the pass.
+    There is a cell per release year and genre at each of ``id_penalties``. Year and genre penalties can be
+    tried on this table alone, without reading a rating again. The ``two_effect_settings`` shared the pass.
     """
 
     rows: DataFrame
@@ -160,11 +152,9 @@ class ResidualSums:
 
     def two_effect_curve(self) -> list[CurvePoint]:
         """The two-effect model's error at each of its settings, named by the movie penalty."""
-        n, squares = self.rows.where("kind IS NULL").select("n", "squares").first() or (0, None)
-        return [
-            CurvePoint(lam, n, math.sqrt(squares[slot] / n) if n else None)
-            for slot, (lam, _) in enumerate(self.two_effect_settings)
-        ]
+        sums = dict(self.rows.where("part = 'ratings'").select("setting", "sums").collect())
+        figures = ((lam, *sums.get(slot, (0, None))[:2]) for slot, (lam, _) in enumerate(self.two_effect_settings))
+        return [CurvePoint(lam, int(n), math.sqrt(squares / n) if n else None) for lam, n, squares in figures]
 
     def errors(self, settings: Sequence[Penalties]) -> DataFrame:
         """One row per ``setting``, with its four penalties and its error at two grains.
@@ -174,28 +164,29 @@ class ResidualSums:
         """
         lams = Penalties(*(_at("setting", map(float, penalties)) for penalties in zip(*settings, strict=True)))
         slot = _at("setting", (self.id_penalties.index(setting[:2]) for setting in settings))
-        kind = ["setting", "release_year", "genres"]
-        rows = _per_setting(self.rows.where("kind IS NOT NULL"), settings).select(
-            *kind, "is_test", "n", F.col("sums")[slot].alias("residual"), F.col("squares")[slot].alias("squares")
-        )
-
-        cells = year_genre_cells(rows.where("NOT is_test").withColumnRenamed("n", "n_ratings"), "setting")
+        sums = (f"sums[{at}] AS {name}" for at, name in enumerate(CELL_SUMS))
+        cells = self.rows.where("part = 'cells'").selectExpr("setting AS slot", "release_year", "genre", *sums)
+        cells = _per_setting(cells.where("n_rows > 0"), settings).where(F.col("slot") == slot)
         cells = fit_on_cells(cells, ["setting", "release_year"], "y", lams.year)
-        cells = measure(fit_on_cells(cells, ["setting", "genre"], "g", lams.genre))
+        cells = checkpoint(fit_on_cells(cells, ["setting", "genre"], "g", lams.genre))
 
-        tested = with_cell_effects(rows.where("is_test"), cells, kind)
-        n_test, weight = F.col("n"), F.size(genre_pieces())
-        error = squared_error_around(n_test, F.col("residual"), F.col("squares"), F.expr("b_y + b_g"))
-        row_error = weight * (error + n_test * F.col("genre_variance"))
+        # A rating's (residual - b_y - mean b_g)^2 is linear in its cells, but for the square of the mean b_g.
+        error = F.expr("shared_squares - 2 * (b_y + b_g) * shared_sum + shared_n * b_y * (b_y + 2 * b_g)")
+        row_error = squared_error_around(*map(F.col, ("n_test", "test_sum", "test_squares")), F.expr("b_y + b_g"))
+        of_cells = cells.select("setting", F.lit(0), error, F.col("n_test").cast("bigint"), row_error)
+        lists = self.rows.where("part = 'lists' AND sums[0] > 0").selectExpr("genre AS genres", "bigint(sums[0]) AS n")
+        effects = measure(cells.groupBy("setting", "genre").agg(F.first("b_g").alias("b_g")))
+        pieces = attach(by_genre(_per_setting(lists, settings)), effects, ["setting", "genre"], match_nulls=True)
+        of_lists = pieces.groupBy("setting", "genres", "n").agg(F.avg("b_g").alias("b_g"))
 
         zeros = [(setting, 0, 0.0, 0, 0.0) for setting in range(len(settings))]
         schema = "setting int, n_test bigint, error double, n_rows bigint, row_error double"
-        terms = literal_table(rows.sparkSession, zeros, schema)
-        terms = terms.union(tested.select("setting", n_test, error, weight * n_test, row_error))
+        terms = literal_table(cells.sparkSession, zeros, schema).union(of_cells)
+        terms = terms.union(of_lists.selectExpr("setting", "n", "n * b_g * b_g", "0", "0D"))
         return terms.groupBy("setting").agg(
             *(lam.alias(f"{effect}_lam") for effect, lam in lams._asdict().items()),
             F.sum("n_test").alias("n_scored"),
-            root_mean(F.sum("error"), F.sum("n_test")).alias("rmse"),
+            root_mean(F.expr("greatest(sum(error), 0)"), F.sum("n_test")).alias("rmse"),
             F.sum("n_rows").alias("n_genre_rows"),
             root_mean(F.sum("row_error"), F.sum("n_rows")).alias("genre_row_rmse"),
         )
@@ -210,41 +201,34 @@ class FourEffectSweep:
         by_movie = ratings.groupBy("movie_id").agg(*map(F.expr, totals))
         described = by_movie.join(catalogue.select("movie_id", "release_year", "genres"), "movie_id", "left")
         overall = {"mu": F.expr("try_divide(sum(total), sum(n_i))"), "n": F.expr("coalesce(sum(n_ratings), 0)")}
-        self._hot_users = hot_users_of(ratings)
-        movies, _ = side_by_side(train.sparkSession, lambda: measure(described, **overall), self._hot_users.count)
-        mu, self._n_ratings = sql_number(movies.totals["mu"]), movies.totals["n"]
-
-        # A number travels with each rating in place of its movie's year and genres.
-        kind = F.xxhash64(F.isnull("genres"), "release_year", "genres")
-        self._kinds = movies.rows.select(kind.alias("kind"), "release_year", "genres").distinct()
-        narrow = movies.select("movie_id", "n_i", "total", kind=kind, n_genres=F.size(genre_pieces()))
-        rated = attach(ratings, narrow, HotKeys(movies.rows, "movie_id", counted_by="n_ratings")).where("n_i > 0")
-        self._rows = rated.selectExpr(
-            "0 AS fit",
-            "user_id",
-            "movie_id",
-            f"rating - {mu} AS centred",
-            f"total - n_i * {mu} AS deviation",
-            "double(n_i) AS n_i",
-            "is_test",
-            "n_genres",
-            "kind",
-        )
+        self._ratings, self._movies = ratings, measure(described, **overall)
+
+    def _buckets(self) -> UserBuckets:
+        return bucket_by_user(self._ratings, self._movies.totals["n"])
+
+    def _sums(
+        self, buckets: UserBuckets, id_penalties: Sequence[IdPenalties], by_rating: Sequence[IdPenalties] = ()
+    ) -> ResidualSums:
+        mu, movies = self._movies.totals["mu"] or 0.0, self._movies.rows.drop("n_ratings")
+        parts = buckets.apply(movies, lambda bucket: sum_residuals(bucket, mu, by_rating, id_penalties), SUM_SCHEMA)
+        totals = sql_array(f"sum(get(sums, {at}))" for at in range(len(CELL_SUMS))).alias("sums")
+        summed = parts.groupBy("part", "setting", "release_year", "genre").agg(totals)
+        return ResidualSums(checkpoint(summed, release=True), list(id_penalties), by_rating)
+
+    def _errors(self, buckets: UserBuckets, settings: Sequence[Penalties]) -> DataFrame:
+        return self._sums(buckets, list(dict.fromkeys(setting[:2] for setting in settings))).errors(settings)
 
     def residual_sums(
         self, id_penalties: Sequence[IdPenalties], two_effect_settings: Sequence[IdPenalties] = ()
     ) -> ResidualSums:
-        """Fit movie and user effects at each pair of penalties, and the two-effect model too, in one shuffle."""
-        partial_sums = sum_residuals(self._rows, self._n_ratings, self._hot_users, two_effect_settings, id_penalties)
-        widths = {"sums": len(id_penalties), "squares": max(len(id_penalties), len(two_effect_settings))}
-        totals = (sql_array(f"sum(get({name}, {at}))" for at in range(n)).alias(name) for name, n in widths.items())
-        summed = partial_sums.groupBy("kind", "is_test").agg(F.sum("n").alias("n"), *totals)
-        named = checkpoint(summed.join(self._kinds, "kind", "left"))
-        return ResidualSums(named, list(id_penalties), two_effect_settings)
+        """Fit movie and user effects at each pair of penalties, and the two-effect model too, in one pass."""
+        with self._buckets() as buckets:
+            return self._sums(buckets, id_penalties, two_effect_settings)
 
     def errors(self, settings: Sequence[Penalties]) -> DataFrame:
         """See ``ResidualSums.errors``."""
-        return self.residual_sums(list(dict.fromkeys(setting[:2] for setting in settings))).errors(settings)
+        with self._buckets() as buckets:
+            return self._errors(buckets, settings)
 
     def descend(self, start: Penalties = DEFAULT_PENALTIES, grid: Sequence[float] = FOUR_EFFECT_GRID) -> Row:
         """Change penalties until no single change lowers the RMSE by more than ``SMALLEST_GAIN``.
@@ -262,11 +246,12 @@ class FourEffectSweep:
             return min(points, key=lambda point: _compared_rmse(scores[point]))
 
         current = start
-        while True:
-            around = {effect: changes(current, effect) for effect in Penalties._fields}
-            if unscored := sorted({point for points in around.values() for point in points} - set(scores)):
-                scores.update(zip(unscored, sorted(self.errors(unscored).collect()), strict=True))
-            if scores[current].rmse is None or scores[current].rmse - scores[best(scores)].rmse <= SMALLEST_GAIN:
-                return scores[current]
-            leap = Penalties(*(getattr(best(points), effect) for effect, points in around.items()))
-            current = best(scores) if leap in scores else leap
+        with self._buckets() as buckets:
+            while True:
+                around = {effect: changes(current, effect) for effect in Penalties._fields}
+                if unscored := sorted({point for points in around.values() for point in points} - set(scores)):
+                    scores.update(zip(unscored, sorted(self._errors(buckets, unscored).collect()), strict=True))
+                if scores[current].rmse is None or scores[current].rmse - scores[best(scores)].rmse <= SMALLEST_GAIN:
+                    return scores[current]
+                leap = Penalties(*(getattr(best(points), effect) for effect, points in around.items()))
+                current = best(scores) if leap in scores else leap

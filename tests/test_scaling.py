@@ -10,8 +10,11 @@ from halfstar.functions.arrow import as_lists
 from halfstar.jobs import JOBS
 from halfstar.models import factor_search
 from halfstar.models.factors import FactorSettings, fit_factors
+from halfstar.models.four_effects import Penalties
+from halfstar.models.sweep import FourEffectSweep
 from halfstar.operators import similarity
 from halfstar.operators.measured import Measured
+from halfstar.operators.partitioning import numbered_groups
 from halfstar.sources import tables
 from tests.made_up import write_tables
 from tests.support import assert_same_rows, expected_rows, shuffled_rows
@@ -91,3 +94,13 @@ def test_judging_three_kinds_of_lists_shuffles_no_vector_per_rating(logs_shuffle
 
 def test_ten_rounds_of_four_effects_shuffle_only_movies(logs_shuffled):
     assert logs_shuffled(JOBS["backfit_all_effects"]) < 5.5
+
+
+def test_all_sweeps_of_a_search_share_one_shuffle_of_the_log(spark, log_dir, monkeypatch):
+    deals = []
+    monkeypatch.setattr(
+        "halfstar.models.residuals.numbered_groups", lambda *given: deals.append(given) or numbered_groups(*given)
+    )
+    inputs = (read(spark, log_dir) for read in (tables.read_ratings, tables.read_validation, tables.read_catalogue))
+    best = FourEffectSweep(*inputs).descend(Penalties.shared(0.0), grid=(0.0, 20.0))
+    assert (best.user_lam, len(deals)) == (20.0, 1)
