@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import double, shrunk_mean
+from halfstar.operators.buckets import UserBuckets
 from halfstar.operators.lookup import HotKeys, attach, attach_both
 from halfstar.operators.measured import Measured, measure
 from halfstar.operators.metrics import score_predictions
@@ -46,9 +47,12 @@ class MovieModel:
     def fit_users(self, ratings: DataFrame, penalty: float = DEFAULT_PENALTY, are_new: bool = False) -> DataFrame:
         """``user_id, n_u, b_u`` from ratings of known movies: the model's own, unless they ``are_new``."""
         hot = HotKeys(ratings, "movie_id") if are_new else HotKeys(self.movies.rows, "movie_id", counted_by="n_i")
+        return self.users_of(attach(ratings.select("user_id", "movie_id", "rating"), self.movies, hot), penalty)
+
+    def users_of(self, ratings: DataFrame, penalty: float) -> DataFrame:
+        """``fit_users`` for ratings that already have their movie's ``b_i``."""
         residual = F.col("rating") - double(self.mu) - F.col("b_i")
-        users = attach(ratings.select("user_id", "movie_id", "rating"), self.movies, hot).groupBy("user_id")
-        return users.agg(F.count("*").alias("n_u"), shrunk_mean(residual, penalty).alias("b_u"))
+        return ratings.groupBy("user_id").agg(F.count("*").alias("n_u"), shrunk_mean(residual, penalty).alias("b_u"))
 
 
 @dataclass(frozen=True)
@@ -94,7 +98,13 @@ def fit_movies(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> MovieMod
     return MovieModel(mu, totals.totals["n_ratings"], movies)
 
 
-def fit_movie_user(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> MovieUserModel:
-    """Fit the mean and both effects in two passes over the ratings."""
+def fit_movie_user(
+    ratings: DataFrame, penalty: float = DEFAULT_PENALTY, buckets: UserBuckets | None = None
+) -> MovieUserModel:
+    """Fit the mean and both effects in two passes over the ratings. Their ``buckets``, if given, spare a shuffle."""
     model = fit_movies(ratings, penalty)
-    return MovieUserModel(model.mu, model.n_ratings, model.movies, measure(model.fit_users(ratings, penalty)))
+    if buckets is None:
+        users = model.fit_users(ratings, penalty)
+    else:
+        users = model.users_of(buckets.attach(model.movies.rows.select("movie_id", "b_i")), penalty)
+    return MovieUserModel(model.mu, model.n_ratings, model.movies, measure(users))

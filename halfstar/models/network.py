@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -20,9 +21,10 @@ from halfstar.functions.hashing import hash_bucket
 from halfstar.functions.scale import MIDDLE_RATING, clamp_to_scale
 from halfstar.functions.text import genre_names
 from halfstar.models.movie_user import MovieUserModel, fit_movie_user
+from halfstar.models.residuals import bucket_by_user
 from halfstar.operators.lookup import attach_both
 from halfstar.operators.measured import Measured, measure
-from halfstar.operators.partitioning import numbered_groups
+from halfstar.operators.partitioning import task_count
 from halfstar.operators.profile import pair_means
 from halfstar.sources.scratch import spill
 
@@ -94,8 +96,7 @@ def _run_epoch(shards: GroupedData, n_rows: int, start: np.ndarray, batch_size:
         weights, scale = start.copy(), np.zeros_like(start)
         in_turn = shard.sort_by("turn").combine_chunks()
         for n_steps, batch in enumerate(in_turn.to_batches(batch_size), start=1):
-            exact = _inputs(batch["numbers"], batch["genre_bits"]), batch["target"].to_numpy()
-            slope = gradient(weights, *(np.rint(values / EXAMPLE_UNIT) * EXAMPLE_UNIT for values in exact))
+            slope = gradient(weights, _inputs(batch["numbers"], batch["genre_bits"]), batch["target"].to_numpy())
             scale += (slope**2 - scale) / min(n_steps, 100)
             weights -= rate * slope / (np.sqrt(scale) + 1e-8)
         change = np.rint((weights - start) * len(shard) / n_rows / WEIGHT_UNIT).astype(np.int64)
@@ -117,13 +118,14 @@ class Encoder:
     movies: Measured
     users: Measured
 
-    def encode(self, pairs: DataFrame, own: Column | None = None) -> DataFrame:
+    def encode(self, pairs: DataFrame, own: Column | None = None, joined: DataFrame | None = None) -> DataFrame:
         """Add ``numbers`` and ``genre_bits``. Unseen ids have effect 0 and support 0.
 
         For a train pair, ``own`` is its rating minus the mean. That is taken out of both effects
-        again, so that the inputs do not give the target away.
+        again, so that the inputs do not give the target away. ``joined`` are the pairs with the
+        columns of ``movies`` and ``users``, if the caller has a cheaper way to those.
         """
-        rows = attach_both(pairs, self.movies, self.users, "left")
+        rows = attach_both(pairs, self.movies, self.users, "left") if joined is None else joined
         rows = rows.fillna(0, ["n_i", "b_i", "n_u", "b_u", "genre_bits"])
         n_i, b_i, n_u, b_u = map(F.col, ("n_i", "b_i", "n_u", "b_u"))
         if own is not None:
@@ -166,18 +168,34 @@ def _encoder(effects: MovieUserModel, catalogue: DataFrame, penalty: float) -> E
     return Encoder(MIDDLE_RATING if effects.mu is None else effects.mu, penalty, movies, effects.users)
 
 
+def _rounded(value: Column) -> Column:
+    return F.rint(value / EXAMPLE_UNIT) * EXAMPLE_UNIT
+
+
 def fit_network(ratings: DataFrame, catalogue: DataFrame, settings: NetworkSettings = DEFAULT_SETTINGS) -> NetworkModel:
-    """Train on each pair's mean rating, in a seeded random order."""
+    """Train on each pair's mean rating, in a seeded random order. The examples are shuffled once for all epochs."""
     pairs = spill(pair_means(ratings))
-    effects = fit_movie_user(pairs, settings.effect_penalty)
-    encoder = _encoder(effects, catalogue, settings.effect_penalty)
-    turn = F.xxhash64(F.lit(settings.seed), "movie_id", "user_id")
-    n_shards = max(1, math.ceil(effects.n_ratings / settings.shard_rows))
-    encoded = encoder.encode(pairs.withColumn("target", F.col("rating") - encoder.mu), own=F.col("target"))
-    examples = spill(encoded.select("numbers", "genre_bits", "target", turn.alias("turn")))
-    shards = numbered_groups(examples.withColumn("shard", hash_bucket(n_shards, "turn")), "shard", n_shards)
-
-    weights = _first_weights(settings)
-    for epoch in range(1, settings.n_epochs + 1):
-        weights = _run_epoch(shards, effects.n_ratings, weights, settings.batch_size, settings.learning_rate / epoch)
+    n_pairs = pairs.count()
+    turn = F.xxhash64(F.lit(settings.seed), "movie_id", "user_id").alias("turn")
+    n_shards = max(1, math.ceil(n_pairs / settings.shard_rows))
+    with bucket_by_user(pairs, n_pairs) as buckets:
+        effects = fit_movie_user(pairs, settings.effect_penalty, buckets)
+        encoder = _encoder(effects, catalogue, settings.effect_penalty)
+        target = F.col("rating") - encoder.mu
+        encoded = encoder.encode(pairs, target, buckets.attach(encoder.movies.rows, encoder.users.rows))
+        numbers = F.array(*(_rounded(F.col("numbers")[at]) for at in range(N_NUMBERS))).alias("numbers")
+        examples = (
+            encoded.select(numbers, "genre_bits", _rounded(target).alias("target"), turn)
+            .withColumn("shard", hash_bucket(n_shards, "turn"))
+            .repartitionById(min(n_shards, task_count(ratings.sparkSession, n_pairs)), "shard")
+            .persist(StorageLevel.DISK_ONLY)
+        )
+        try:
+            # The planner learns a cache's partitioning only once it is filled.
+            examples.count()
+            shards, weights = examples.groupBy("shard"), _first_weights(settings)
+            for epoch in range(1, settings.n_epochs + 1):
+                weights = _run_epoch(shards, n_pairs, weights, settings.batch_size, settings.learning_rate / epoch)
+        finally:
+            examples.unpersist()
     return NetworkModel(encoder, weights)

@@ -104,3 +104,7 @@ def test_all_sweeps_of_a_search_share_one_shuffle_of_the_log(spark, log_dir, mon
     inputs = (read(spark, log_dir) for read in (tables.read_ratings, tables.read_validation, tables.read_catalogue))
     best = FourEffectSweep(*inputs).descend(Penalties.shared(0.0), grid=(0.0, 20.0))
     assert (best.user_lam, len(deals)) == (20.0, 1)
+
+
+def test_epochs_share_one_shuffle_of_the_examples(logs_shuffled):
+    assert logs_shuffled(JOBS["neural_rating_predictions"]) < 5.5
