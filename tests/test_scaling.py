@@ -9,6 +9,7 @@ import pytest
 from halfstar.functions.arrow import as_lists
 from halfstar.jobs import JOBS
 from halfstar.models import factor_search
+from halfstar.models.backfit import backfit_movie_user
 from halfstar.models.factors import FactorSettings, fit_factors
 from halfstar.models.four_effects import Penalties
 from halfstar.models.sweep import FourEffectSweep
@@ -108,3 +109,10 @@ def test_all_sweeps_of_a_search_share_one_shuffle_of_the_log(spark, log_dir, mon
 
 def test_epochs_share_one_shuffle_of_the_examples(logs_shuffled):
     assert logs_shuffled(JOBS["neural_rating_predictions"]) < 5.5
+
+
+def test_rounds_of_two_effects_shuffle_only_movies(logs_shuffled):
+    def six_rounds(*source):
+        return backfit_movie_user(tables.read_ratings(*source), tolerance=0.0, max_rounds=6)[0].effect_table()
+
+    assert logs_shuffled(six_rounds) < 3.5
