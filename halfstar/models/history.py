@@ -1,15 +1,16 @@
 """The two-effect model along the time of rating: month by month, and as it stood just before each rating."""
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.numeric import double
+from halfstar.functions.hashing import hash_bucket
+from halfstar.functions.numeric import double, sql_array, sql_number
 from halfstar.models.movie_user import DEFAULT_PENALTY, fit_movies
 from halfstar.operators.lookup import HotKeys, attach
 from halfstar.operators.measured import measure
-from halfstar.operators.ranking import running_sum, with_running
+from halfstar.operators.partitioning import for_sketching, task_count
 from halfstar.sources.scratch import spill
 
 SECONDS_PER_DAY = 86_400
@@ -45,27 +46,67 @@ def monthly_effects(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> Dat
     )
 
 
-def _with_past_by_moments(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``with_past`` for keys of any size: one row per key and time is summed in ranges, and joined back."""
-    moments = rows.groupBy(*keys, "rated_at").agg(F.count("*").alias("n"), F.sum(value).alias("total"))
-    running = with_running(moments, ["rated_at"], keys, n_so_far=running_sum("n"), total_so_far=running_sum("total"))
-    past = measure(running.selectExpr(*keys, "rated_at", "n", "n_so_far - n n_past", "total_so_far - total past_total"))
-    simultaneous = HotKeys(past.rows, *keys, "rated_at", counted_by="n")
-    return attach(rows, past.select(*keys, "rated_at", "n_past", "past_total"), simultaneous)
+class Periods(NamedTuple):
+    """Ascending ``cuts`` that divide a log's times evenly among ``n_tasks``. A very frequent time is always a cut."""
 
+    cuts: list[int]
+    n_tasks: int
 
-def with_past(rows: DataFrame, key: str | None, value: str) -> DataFrame:
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Periods":
+        """Cuts at estimated quantiles of ``rated_at``. They decide only how the work is shared."""
+        n_tasks = task_count(rows.sparkSession, rows.count())
+        shares = sql_array(sql_number(part / n_tasks) for part in range(1, n_tasks + 1))
+        cuts = for_sketching(rows).agg(F.percentile_approx("rated_at", shares, 10 * n_tasks)).first()[0]
+        return cls(sorted(set(cuts or [0])), n_tasks)
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Add ``_period``, which rises with the time. Each cut is a period of its own, with an odd number."""
+        cuts, time, n_before = sql_array(map(sql_number, self.cuts)), F.col("rated_at"), F.col("_period")
+        rows = rows.withColumn("_period", F.lit(0))
+        for step in (2**power for power in reversed(range(len(self.cuts).bit_length()))):
+            is_later = F.get(cuts, n_before + step - 1) < time
+            rows = rows.withColumn("_period", F.when(is_later, n_before + step).otherwise(n_before))
+        return rows.withColumn("_period", 2 * n_before + F.get(cuts, n_before).eqNullSafe(time).cast("int"))
+
+
+def with_past(
+    rows: DataFrame, key: str | None, value: str, source: DataFrame | None = None, periods: Periods | None = None
+) -> DataFrame:
     """Add ``n_past`` and ``past_total``: the number and the sum of the key's values with a smaller ``rated_at``.
 
-    Without a key, all rows count. No time may be null. Only keys of ordinary size are sorted in one window.
+    Without a key, all rows count. No time may be null. The rows are shuffled once. Only keys of ordinary size are
+    sorted in one window; any other is cut into periods, each of which starts from the totals of the earlier ones.
+    ``source`` is a cheaper way to the same rows. It has their keys and times, and may lack the value.
     """
-    if key is None:
-        return _with_past_by_moments(rows, [], value)
-    hot = HotKeys(rows, key)
-    so_far, now = Window.partitionBy(key).orderBy("rated_at"), Window.partitionBy(key, "rated_at")
-    sums = {"n_past": F.count("*"), "past_total": F.sum(value)}
-    ordinary = hot.apart_from(rows).withColumns({name: it.over(so_far) - it.over(now) for name, it in sums.items()})
-    return ordinary.unionByName(_with_past_by_moments(hot.among(rows), [key], value)) if hot.count() else ordinary
+    source, keys = rows if source is None else source, [] if key is None else [key]
+    periods, hot, columns = periods or Periods.of(source), HotKeys(source, *keys), rows.columns
+    if key is not None and not hot.count():
+        windows, rows = keys, rows.repartition(periods.n_tasks, key).selectExpr("*", "0L AS _n", "0D AS _total")
+    else:
+        if value not in source.columns:
+            rows = source = spill(rows)
+        earlier = Window.partitionBy(*keys).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+        so_far = F.sum(F.count("*")).over(earlier).alias("_n"), F.sum(F.sum(value)).over(earlier).alias("_total")
+        starts = measure(periods.number(hot.among(source) if keys else source).groupBy(*keys, "_period").agg(*so_far))
+
+        rows = periods.number(rows)
+        if keys:
+            rows = hot.with_flag(rows, "_is_hot").withColumn("_period", F.expr("if(_is_hot, _period, 0)"))
+        # The rows at a cut are simultaneous and need not meet, however many there are.
+        scattered = hash_bucket(periods.n_tasks, *(name for name in RATING_COLUMNS if name in columns))
+        rows = rows.withColumn("_piece", F.when(F.col("_period") % 2 == 1, scattered).otherwise(0)).drop("_is_hot")
+        windows, period = [*keys, "_period", "_piece"], [*keys, "_period"]
+        if starts.fits_broadcast:
+            rows = attach(rows.repartition(periods.n_tasks, *windows), starts, period, "left")
+        else:
+            rows = attach(spill(rows), starts, period, "left").repartition(periods.n_tasks, *windows)
+        rows = rows.fillna(0, ["_n", "_total"])
+
+    so_far, now = Window.partitionBy(*windows).orderBy("rated_at"), Window.partitionBy(*windows, "rated_at")
+    sums = {"n_past": (F.col("_n"), F.count("*")), "past_total": (F.col("_total"), F.sum(value))}
+    past = ((start + (it.over(so_far) - it.over(now))).alias(name) for name, (start, it) in sums.items())
+    return rows.select(*columns, *past)
 
 
 def effects_as_of(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
@@ -75,16 +116,18 @@ def effects_as_of(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataF
     earlier ratings left unexplained at their own moments. A rating without a time has no past and is in none.
     """
     timed = ratings.select(*RATING_COLUMNS).where("rated_at IS NOT NULL")
-    by_time = with_past(timed, None, "rating").selectExpr(*RATING_COLUMNS, "try_divide(past_total, n_past) AS mu")
+    periods = Periods.of(timed)
+    by_time = with_past(timed, None, "rating", timed, periods)
+    by_time = by_time.selectExpr(*RATING_COLUMNS, "try_divide(past_total, n_past) AS mu")
 
     shrunk = F.col("n_past") + penalty
     b_i = F.expr("if(n_past > 0, past_total - n_past * mu, 0)") / shrunk
-    by_movie = with_past(spill(by_time), "movie_id", "rating")
+    by_movie = with_past(by_time, "movie_id", "rating", timed, periods)
     by_movie = by_movie.select(*RATING_COLUMNS, "mu", F.col("n_past").alias("n_i"), b_i.alias("b_i"))
 
     b_u = F.expr("if(n_past > 0, past_total, 0)") / shrunk
-    residuals = spill(by_movie).withColumn("residual", F.expr("ifnull(rating - mu - b_i, 0)"))
-    by_user = with_past(residuals, "user_id", "residual")
+    residuals = by_movie.withColumn("residual", F.expr("ifnull(rating - mu - b_i, 0)"))
+    by_user = with_past(residuals, "user_id", "residual", timed, periods)
     by_user = by_user.select(*by_movie.columns, F.col("n_past").alias("n_u"), b_u.alias("b_u"))
 
     untimed = ratings.where("rated_at IS NULL").selectExpr(*RATING_COLUMNS, "double(NULL)", "0L", "0D", "0L", "0D")

@@ -60,6 +60,10 @@ class HotKeys:
             return rows.withColumn("_salts", F.lit(1))
         return _join(rows, F.broadcast(self._salt_counts.rows), self.keys, "left", True).fillna(1, "_salts")
 
+    def with_flag(self, facts: DataFrame, name: str) -> DataFrame:
+        """Add a column that says whether the key is hot."""
+        return self._with_salt_count(facts).select(*facts.columns, (F.col("_salts") > 1).alias(name))
+
     def among(self, facts: DataFrame) -> DataFrame:
         """The facts that have a hot key."""
         return self._with_salt_count(facts).where("_salts > 1").drop("_salts")

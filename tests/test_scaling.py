@@ -116,3 +116,7 @@ def test_rounds_of_two_effects_shuffle_only_movies(logs_shuffled):
         return backfit_movie_user(tables.read_ratings(*source), tolerance=0.0, max_rounds=6)[0].effect_table()
 
     assert logs_shuffled(six_rounds) < 3.5
+
+
+def test_features_take_one_shuffle_each_by_time_movie_and_user(logs_shuffled):
+    assert logs_shuffled(JOBS["point_in_time_features"]) < 4
