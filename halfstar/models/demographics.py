@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.numeric import double, root_mean, squared_error_around
 from halfstar.models.four_effects import FourEffectModel, fit_on_cells
 from halfstar.models.movie_user import DEFAULT_PENALTY
+from halfstar.models.residuals import bucket_by_user
 from halfstar.operators.enrich import by_genre
 from halfstar.operators.lookup import attach, attach_both
 from halfstar.operators.measured import Measured, measure
@@ -88,11 +89,10 @@ def fit_demographics(
         lambda: measure(base.users.rows.select("user_id", "b_u").join(people, "user_id", "left")),
     )
 
-    cells = (
-        by_genre(attach_both(ratings.select("user_id", "movie_id", "rating"), movies, users))
-        .groupBy("occupation", *PREFERENCE_KEY)
-        .agg(F.expr("count(*) AS n_rows"), F.expr("sum(rating - before_genre - b_u) AS residual"))
-    )
+    sums = F.expr("count(*) AS n_rows"), F.expr("sum(rating - before_genre - b_u) AS residual")
+    with bucket_by_user(ratings.select("user_id", "movie_id", "rating"), base.n_ratings) as buckets:
+        rows = by_genre(buckets.attach(movies.rows.drop("movie_score"), users.rows))
+        cells = checkpoint(rows.groupBy("occupation", *PREFERENCE_KEY).agg(*sums))
     cells = base.with_genre_effect(cells).withColumn("residual", F.expr("residual - n_rows * b_g"))
     cells = fit_on_cells(cells, ["occupation"], "o", penalty)
     cells = checkpoint(fit_on_cells(cells, PREFERENCE_KEY, "p", penalty))

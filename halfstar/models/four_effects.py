@@ -9,6 +9,7 @@ narrow passes over the log, each reduced before its shuffle.
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -20,6 +21,7 @@ from halfstar.functions.numeric import double
 from halfstar.functions.scale import clamp_to_scale, to_half_star
 from halfstar.functions.text import genre_pieces
 from halfstar.models.movie_user import DEFAULT_PENALTY, measure_with_mean, movie_totals
+from halfstar.models.residuals import bucket_by_user
 from halfstar.operators.enrich import by_genre, with_catalogue
 from halfstar.operators.lookup import HotKeys, attach, attach_both
 from halfstar.operators.measured import Measured, measure, measure_in_place
@@ -208,15 +210,19 @@ def fit_four_effects(
     weight, centred = F.col("weight"), F.col("rating") - double(mu)
     b_u = F.sum(weight * (centred - F.col("b_i"))) / (F.sum(weight) + penalties.user)
     popular = HotKeys(movies.rows, "movie_id", counted_by="n_ratings")
-    by_user = attach(ratings, movies.select("movie_id", "weight", "b_i"), popular).groupBy("user_id")
-    users = measure(by_user.agg(F.expr("count(*) AS n_ratings"), F.sum(weight).alias("n_u"), b_u.alias("b_u")))
-
-    active = HotKeys(users.rows, "user_id", counted_by="n_ratings")
-    by_movie = attach(ratings, users.select("user_id", "b_u"), active).groupBy("movie_id")
-    left_over = by_movie.agg(F.sum(centred - F.col("b_u")).alias("after_users")).join(movies.join_side, "movie_id")
-    cells = year_genre_cells(left_over.withColumn("residual", F.expr("after_users - n_ratings * b_i")))
-    cells = fit_on_cells(cells, ["release_year"], "y", penalties.year)
-    cells = measure(fit_on_cells(cells, ["genre"], "g", penalties.genre))
+    effects = movies.select("movie_id", "weight", "b_i")
+    # A shuffle by movie would scatter each user's ratings, so movies that cannot be broadcast go to the users.
+    with nullcontext() if effects.fits_broadcast else bucket_by_user(ratings, movies.totals["n_ratings"]) as buckets:
+        by_user = (buckets.attach(effects.rows) if buckets else attach(ratings, effects, popular)).groupBy("user_id")
+        users = measure(by_user.agg(F.expr("count(*) AS n_ratings"), F.sum(weight).alias("n_u"), b_u.alias("b_u")))
+
+        effects, active = users.select("user_id", "b_u"), HotKeys(users.rows, "user_id", counted_by="n_ratings")
+        with_users = buckets.attach(users=effects.rows) if buckets else attach(ratings, effects, active)
+        by_movie = with_users.groupBy("movie_id").agg(F.sum(centred - F.col("b_u")).alias("after_users"))
+        left_over = by_movie.join(movies.join_side, "movie_id")
+        cells = year_genre_cells(left_over.withColumn("residual", F.expr("after_users - n_ratings * b_i")))
+        cells = fit_on_cells(cells, ["release_year"], "y", penalties.year)
+        cells = measure(fit_on_cells(cells, ["genre"], "g", penalties.genre))
 
     score = double(mu) + F.expr("b_i + b_y + b_g")
     scored = with_cell_effects(movies.rows, cells).select("movie_id", "n_i", "b_i", score.alias("movie_score"))

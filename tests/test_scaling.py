@@ -120,3 +120,7 @@ def test_rounds_of_two_effects_shuffle_only_movies(logs_shuffled):
 
 def test_features_take_one_shuffle_each_by_time_movie_and_user(logs_shuffled):
     assert logs_shuffled(JOBS["point_in_time_features"]) < 4
+
+
+def test_scoring_demographics_shuffles_the_log_once_per_fit(logs_shuffled):
+    assert logs_shuffled(JOBS["demographic_model_scores"]) < 4.2
