@@ -14,6 +14,7 @@ from halfstar.functions.numeric import comparable, rmse
 from halfstar.models.four_effects import FourEffectModel, fit_four_effects
 from halfstar.operators.lookup import attach
 from halfstar.operators.measured import measure
+from halfstar.operators.partitioning import in_bounded_parts
 from halfstar.sources.scratch import literal_table
 from halfstar.sources.store import current_folder, read_table, write_table
 
@@ -89,7 +90,9 @@ class ModelRegistry:
         fit_four_effects(ratings, catalogue).save(f"{self.path}/versions/{number}")
 
         new, pair = self.model(number), ["user_id", "movie_id"]
-        unseen = validation.select(pair).distinct().join(ratings, pair, "left_anti")
+        n_rows = new.n_ratings + validation.count()
+        asked, trained = (in_bounded_parts(rows.select(pair), *pair, n_rows=n_rows) for rows in (validation, ratings))
+        unseen = asked.distinct().join(trained, pair, "left_anti")
         judged = attach(validation.select(*pair, "rating"), measure(unseen), pair, "left_semi")
         scores = _contest(self.model(live.model_version), new, judged)
         return self._switch(

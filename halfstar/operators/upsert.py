@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.measured import Measured, measure
+from halfstar.operators.partitioning import in_bounded_parts
 
 PAIR = ["user_id", "movie_id"]
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """The latest rating of each pair. A missing time is the earliest, and ties go to the higher rating."""
-    latest = ratings.groupBy(PAIR).agg(F.max(F.struct("rated_at", "rating")).alias("latest"))
+    latest = in_bounded_parts(ratings, *PAIR).groupBy(PAIR).agg(F.max(F.struct("rated_at", "rating")).alias("latest"))
     return latest.select(*PAIR, "latest.rating", "latest.rated_at")
 
 

@@ -1,5 +1,6 @@
 """What the jobs shuffle and hold in memory, and that the cutting of their work changes no result."""
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -16,9 +17,10 @@ from halfstar.models.sweep import FourEffectSweep
 from halfstar.operators import similarity
 from halfstar.operators.measured import Measured
 from halfstar.operators.partitioning import numbered_groups
+from halfstar.operators.upsert import current_ratings
 from halfstar.sources import tables
 from tests.made_up import write_tables
-from tests.support import assert_same_rows, expected_rows, shuffled_rows
+from tests.support import assert_same_rows, expected_rows, physical_plan, shuffled_rows
 
 N_RATINGS = 40_000
 
@@ -124,3 +126,18 @@ def test_features_take_one_shuffle_each_by_time_movie_and_user(logs_shuffled):
 
 def test_scoring_demographics_shuffles_the_log_once_per_fit(logs_shuffled):
     assert logs_shuffled(JOBS["demographic_model_scores"]) < 4.2
+
+
+def first_step_is_a_bounded_shuffle(rows) -> bool:
+    """Whether the log reaches its first aggregate through a shuffle into tasks of 1,000 rows."""
+    shuffle = re.search(rf"hashpartitioning\(.*, {N_RATINGS // 1000}\)", physical_plan(rows).split("Aggregate")[-1])
+    return shuffle is not None
+
+
+@pytest.fixture
+def small_tasks(monkeypatch) -> None:
+    monkeypatch.setattr("halfstar.operators.partitioning.TASK_ROWS", 1000)
+
+
+def test_the_latest_ratings_are_sorted_in_tasks_of_bounded_size(spark, log_dir, small_tasks):
+    assert first_step_is_a_bounded_shuffle(current_ratings(tables.read_ratings(spark, log_dir)))
