@@ -5,13 +5,14 @@ Arguments named ``movies`` are the result of ``movie_profiles``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from halfstar.functions.numeric import comparable, sql_array, sql_number
 from halfstar.operators.enrich import by_genre, movie_profiles
 from halfstar.operators.histogram import histogram
+from halfstar.operators.partitioning import in_bounded_parts
 from halfstar.operators.quantiles import exact_quantiles
 from halfstar.operators.ranking import top_rows, top_with_ties, with_place
 from halfstar.session import side_by_side
@@ -64,14 +65,19 @@ def sum_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
+def by_pair(ratings: DataFrame) -> GroupedData:
+    """Group by user and movie. Nearly every rating is a group of its own, so a task gets a bounded share of them."""
+    return in_bounded_parts(ratings, "user_id", "movie_id").groupBy("user_id", "movie_id")
+
+
 def pair_totals(ratings: DataFrame) -> DataFrame:
     """One row per user and movie, with ``n_ratings`` and their ``total``."""
-    return ratings.groupBy("user_id", "movie_id").agg(F.expr("count(*) AS n_ratings"), F.expr("sum(rating) AS total"))
+    return by_pair(ratings).agg(F.expr("count(*) AS n_ratings"), F.expr("sum(rating) AS total"))
 
 
 def pair_means(ratings: DataFrame) -> DataFrame:
     """One row per user and movie, with their mean ``rating``."""
-    return ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
+    return by_pair(ratings).agg(F.avg("rating").alias("rating"))
 
 
 def activity(ratings: DataFrame) -> DataFrame:

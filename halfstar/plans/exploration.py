@@ -97,8 +97,8 @@ def movie_popularity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each user's ratings and distinct rated movies."""
-    users = read_ratings(spark, data_dir).groupBy("user_id")
-    return users.agg(F.count("*").alias("n_ratings"), F.count_distinct("movie_id").alias("n_movies"))
+    users = profile.pair_totals(read_ratings(spark, data_dir)).groupBy("user_id")
+    return users.agg(F.sum("n_ratings").alias("n_ratings"), F.count("*").alias("n_movies"))
 
 
 def activity_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
