@@ -149,3 +149,7 @@ def test_demographic_effects_shuffle_no_rating_with_its_genres(logs_shuffled):
 
 def test_a_users_movies_are_counted_in_tasks_of_bounded_size(spark, log_dir, small_tasks):
     assert first_step_is_a_bounded_shuffle(JOBS["user_activity_counts"](spark, log_dir))
+
+
+def test_the_overview_counts_pairs_in_tasks_of_bounded_size(spark, log_dir, small_tasks):
+    assert first_step_is_a_bounded_shuffle(JOBS["rating_overview"](spark, log_dir))
