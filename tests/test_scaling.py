@@ -153,3 +153,7 @@ def test_a_users_movies_are_counted_in_tasks_of_bounded_size(spark, log_dir, sma
 
 def test_the_overview_counts_pairs_in_tasks_of_bounded_size(spark, log_dir, small_tasks):
     assert first_step_is_a_bounded_shuffle(JOBS["rating_overview"](spark, log_dir))
+
+
+def test_five_folds_share_one_shuffle_of_the_log(logs_shuffled):
+    assert logs_shuffled(JOBS["cross_validate_penalty"]) < 3.5
