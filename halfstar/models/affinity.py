@@ -8,6 +8,8 @@ from halfstar.functions.text import genre_pieces
 from halfstar.models.movie_user import DEFAULT_PENALTY, fit_movies
 from halfstar.operators.lookup import HotKeys, attach
 from halfstar.operators.measured import measure
+from halfstar.operators.partitioning import in_bounded_parts
+from halfstar.operators.profile import sum_by
 
 
 def genre_affinities(ratings: DataFrame, catalogue: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
@@ -20,10 +22,13 @@ def genre_affinities(ratings: DataFrame, catalogue: DataFrame, penalty: float =
     movies = measure(model.movies.rows.join(catalogue.select("movie_id", "genres"), "movie_id", "left"))
     residual = (F.col("rating") - double(model.mu) - F.col("b_i")).alias("residual")
     popular = HotKeys(movies.rows, "movie_id", counted_by="n_i")
+    rated = attach(ratings.select("user_id", "movie_id", "rating"), movies, popular)
+    salted = HotKeys(ratings, "user_id").with_one_salt(rated).select("user_id", "_salt", residual, "genres")
+    # Genres are split only once a user's ratings lie together, where their cells are few.
     cells = (
-        attach(ratings.select("user_id", "movie_id", "rating"), movies, popular)
-        .select("user_id", residual, F.posexplode(genre_pieces()).alias("position", "genre"))
-        .groupBy("user_id", "genre")
+        in_bounded_parts(salted, "user_id", "_salt", n_rows=model.n_ratings)
+        .select("user_id", "_salt", "residual", F.posexplode(genre_pieces()).alias("position", "genre"))
+        .groupBy("user_id", "_salt", "genre")
         .agg(
             F.expr("count(*) AS n_ratings"),
             F.expr("sum(residual) AS total"),
@@ -31,6 +36,7 @@ def genre_affinities(ratings: DataFrame, catalogue: DataFrame, penalty: float =
             F.expr("sum(if(position = 0, residual, 0)) AS first_total"),
         )
     )
+    cells = sum_by(in_bounded_parts(cells.drop("_salt"), "user_id", n_rows=model.n_ratings), "user_id", "genre")
     user = Window.partitionBy("user_id")
     b_u = F.sum("first_total").over(user) / (F.sum("n_first").over(user) + penalty)
     affinity = (F.col("total") - F.col("n_ratings") * b_u) / (F.col("n_ratings") + penalty)

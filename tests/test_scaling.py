@@ -157,3 +157,7 @@ def test_the_overview_counts_pairs_in_tasks_of_bounded_size(spark, log_dir, smal
 
 def test_five_folds_share_one_shuffle_of_the_log(logs_shuffled):
     assert logs_shuffled(JOBS["cross_validate_penalty"]) < 3.5
+
+
+def test_affinities_are_summed_in_tasks_of_bounded_size(spark, log_dir, small_tasks):
+    assert first_step_is_a_bounded_shuffle(JOBS["user_genre_affinity"](spark, log_dir))
