@@ -161,3 +161,7 @@ def test_five_folds_share_one_shuffle_of_the_log(logs_shuffled):
 
 def test_affinities_are_summed_in_tasks_of_bounded_size(spark, log_dir, small_tasks):
     assert first_step_is_a_bounded_shuffle(JOBS["user_genre_affinity"](spark, log_dir))
+
+
+def test_tuning_the_two_effect_model_shuffles_the_log_once(logs_shuffled):
+    assert logs_shuffled(JOBS["sweep_movie_user"]) < 1.8
