@@ -213,7 +213,7 @@ class FourEffectSweep:
         parts = buckets.apply(movies, lambda bucket: sum_residuals(bucket, mu, by_rating, id_penalties), SUM_SCHEMA)
         totals = sql_array(f"sum(get(sums, {at}))" for at in range(len(CELL_SUMS))).alias("sums")
         summed = parts.groupBy("part", "setting", "release_year", "genre").agg(totals)
-        return ResidualSums(checkpoint(summed, release=True), list(id_penalties), by_rating)
+        return ResidualSums(checkpoint(summed), list(id_penalties), by_rating)
 
     def _errors(self, buckets: UserBuckets, settings: Sequence[Penalties]) -> DataFrame:
         return self._sums(buckets, list(dict.fromkeys(setting[:2] for setting in settings))).errors(settings)

@@ -2,6 +2,7 @@
 
 import re
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +10,13 @@ import pytest
 
 from halfstar.functions.arrow import as_lists
 from halfstar.jobs import JOBS
-from halfstar.models import factor_search
+from halfstar.models import factor_search, neighbourhood
 from halfstar.models.backfit import backfit_movie_user
 from halfstar.models.factors import FactorSettings, fit_factors
 from halfstar.models.four_effects import Penalties
 from halfstar.models.sweep import FourEffectSweep
 from halfstar.operators import similarity
-from halfstar.operators.measured import Measured
+from halfstar.operators.measured import Measured, measure
 from halfstar.operators.partitioning import numbered_groups
 from halfstar.operators.upsert import current_ratings
 from halfstar.sources import tables
@@ -165,3 +166,25 @@ def test_affinities_are_summed_in_tasks_of_bounded_size(spark, log_dir, small_ta
 
 def test_tuning_the_two_effect_model_shuffles_the_log_once(logs_shuffled):
     assert logs_shuffled(JOBS["sweep_movie_user"]) < 1.8
+
+
+def test_a_stored_step_leaves_no_shuffle_on_disk(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    stored = measure(spark.range(1000).repartition(4))
+    assert shuffle_files() <= before
+    assert stored.rows.count() == 1000
+
+
+def test_residuals_for_neighbours_take_one_shuffle_of_the_log(logs_shuffled, monkeypatch):
+    monkeypatch.setattr(neighbourhood, "nearest_movies", lambda residuals, *_: residuals)
+    assert logs_shuffled(JOBS["item_neighbours"]) < 2
+
+
+def test_spreading_users_over_buckets_changes_no_neighbour(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("halfstar.models.residuals.USER_SHARE", 5e-6)
+    assert_same_rows(JOBS["item_neighbours"](spark, awkward_dir), expected_rows("item_neighbours", awkward_dir))
