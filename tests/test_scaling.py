@@ -188,3 +188,10 @@ def test_residuals_for_neighbours_take_one_shuffle_of_the_log(logs_shuffled, mon
 def test_spreading_users_over_buckets_changes_no_neighbour(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr("halfstar.models.residuals.USER_SHARE", 5e-6)
     assert_same_rows(JOBS["item_neighbours"](spark, awkward_dir), expected_rows("item_neighbours", awkward_dir))
+
+
+def test_factors_merge_repeated_ratings_without_a_shuffle_of_their_own(logs_shuffled):
+    def one_iteration(*source):
+        return fit_factors(tables.read_ratings(*source), FactorSettings(n_iterations=1)).movies.rows
+
+    assert logs_shuffled(one_iteration) < 2
