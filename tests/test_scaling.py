@@ -16,6 +16,7 @@ from halfstar.models.factors import FactorSettings, fit_factors
 from halfstar.models.four_effects import Penalties
 from halfstar.models.sweep import FourEffectSweep
 from halfstar.operators import similarity
+from halfstar.operators.list_quality import list_quality
 from halfstar.operators.measured import Measured, measure
 from halfstar.operators.partitioning import numbered_groups
 from halfstar.operators.upsert import current_ratings
@@ -195,3 +196,12 @@ def test_factors_merge_repeated_ratings_without_a_shuffle_of_their_own(logs_shuf
         return fit_factors(tables.read_ratings(*source), FactorSettings(n_iterations=1)).movies.rows
 
     assert logs_shuffled(one_iteration) < 2
+
+
+def test_a_list_is_judged_without_shuffling_a_row_per_place(logs_shuffled):
+    def judge(spark, _):
+        listed = spark.range(N_RATINGS).selectExpr("id DIV 10 AS user_id", "id % 97 AS movie_id")
+        liked = spark.range(1000).selectExpr("id AS user_id", "id % 89 AS movie_id")
+        return list_quality({"made_up": listed}, liked, n_offered=97, k=10)
+
+    assert logs_shuffled(judge) < 0.5
