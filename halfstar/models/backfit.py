@@ -15,6 +15,7 @@ from halfstar.models.residuals import bucket_by_user
 from halfstar.operators.buckets import Bucket
 from halfstar.operators.enrich import by_genre
 from halfstar.operators.measured import Measured, measure
+from halfstar.operators.movie_shards import MovieShards
 from halfstar.operators.profile import sum_by
 from halfstar.sources.scratch import checkpoint
 
@@ -37,30 +38,29 @@ def backfit_movie_user(
     first = fit_movies(ratings, penalty)
     mu = first.mu
 
-    def fit_users(bucket: Bucket) -> pa.Table:
+    def fit_users(bucket: Bucket, b_i: np.ndarray) -> pa.Table:
         n_u = bucket.user_sums(np.ones(len(bucket.user)))
-        totals = bucket.user_sums(bucket["rating"] - mu - bucket.movies["b_i"].to_numpy()[bucket.movie])
+        totals = bucket.user_sums(bucket["rating"] - mu - b_i[bucket.movie])
         return pa.table({"user_id": bucket.user_ids, "n_u": n_u.astype(np.int64), "b_u": totals / (n_u + penalty)})
 
-    def after_users(bucket: Bucket) -> pa.Table:
-        residual = bucket["rating"] - mu - fit_users(bucket)["b_u"].to_numpy()[bucket.user]
-        return pa.table({"movie_id": bucket.movie_ids, "total": bucket.movie_sums(residual)})
+    def after_users(bucket: Bucket, b_i: np.ndarray) -> np.ndarray:
+        return bucket.movie_sums(bucket["rating"] - mu - fit_users(bucket, b_i)["b_u"].to_numpy()[bucket.user])
 
     def with_largest(effects: DataFrame, move: str) -> tuple[Measured, float]:
         measured = measure(effects, largest=F.expr(f"coalesce(max(abs({move})), 0)"))
         return measured, measured.totals["largest"]
 
     def users_given(movies: Measured) -> DataFrame:
-        effects = movies.rows.select("movie_id", "b_i")
-        return buckets.per_user(effects, fit_users, "user_id bigint, n_u bigint, b_u double")
+        effects, schema = movies.rows.select("movie_id", "b_i"), "user_id bigint, n_u bigint, b_u double"
+        return buckets.per_user(effects, lambda bucket: fit_users(bucket, bucket.movies["b_i"].to_numpy()), schema)
 
     b_i = F.col("total") / (F.col("n_i") + penalty)
-    with bucket_by_user(ratings, first.n_ratings) as buckets:
+    with bucket_by_user(ratings, first.n_ratings) as buckets, MovieShards(buckets) as shards:
         (movies, move), n_rounds = with_largest(first.movies.rows, "b_i"), 1
         if move <= tolerance:
             _, move = with_largest(users_given(movies), "b_u")
         while n_rounds < max_rounds and move > tolerance:
-            sums = buckets.apply(movies.rows.select("movie_id", "b_i"), after_users, "movie_id bigint, total double")
+            sums = shards.totals(movies.rows, "b_i", after_users)
             before = movies.rows.selectExpr("movie_id", "n_i", "b_i AS before")
             refitted = sum_by(sums.unionByName(before, allowMissingColumns=True), "movie_id").withColumn("b_i", b_i)
             movies, move = with_largest(refitted.drop("total"), "b_i - before")

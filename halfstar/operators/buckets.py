@@ -6,6 +6,7 @@ columns. Here a movie's row travels once to each bucket that rates it, and a use
 
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
+from functools import cached_property
 from uuid import uuid4
 
 import numpy as np
@@ -61,21 +62,26 @@ class Bucket:
 
     def __init__(self, slices: pa.Table, sent: pa.Table):
         self._slices, self._sent = slices.sort_by("first"), sent
-        self.n_hot = slices["n_hot"][0].as_py()
+        self.number, self.n_hot = slices["bucket"][0].as_py(), slices["n_hot"][0].as_py()
         self.user_ids, self.movie_ids = self.column("user_ids"), self.column("movie_ids")
         self.user, self.movie = self["user"].astype(np.intp), self["movie"].astype(np.intp)
-        self.movies = _aligned(self._part("movies"), "movie_id", self.movie_ids)
         self.hot_sums, self._totals = np.empty((self.n_hot, 0)), None
         if self.n_hot and "_totals" in sent.column_names:
-            self._totals = as_matrix(_aligned(self._part("totals"), "user_id", self.user_ids[: self.n_hot])["_totals"])
+            self._totals = as_matrix(_aligned(self.part("totals"), "user_id", self.user_ids[: self.n_hot])["_totals"])
 
-    def _part(self, name: str) -> pa.Table:
+    def part(self, name: str) -> pa.Table:
+        """The rows that were sent to this bucket under a name, in any order."""
         return self._sent.filter(pc.field("_part") == name) if "_part" in self._sent.column_names else self._sent
 
+    @cached_property
+    def movies(self) -> pa.Table:
+        """The rows of the movie table, in the order of ``movie_ids``."""
+        return _aligned(self.part("movies"), "movie_id", self.movie_ids)
+
     @property
     def users(self) -> pa.Table:
         """The rows of the user table, in the order of ``user_ids``."""
-        return _aligned(self._part("users"), "user_id", self.user_ids)
+        return _aligned(self.part("users"), "user_id", self.user_ids)
 
     def column(self, name: str) -> pa.Array:
         """A column of the ratings, with its nulls."""
@@ -121,7 +127,7 @@ class UserBuckets(AbstractContextManager):
         has_hot_users: bool,
         merge_repeats: bool = False,
     ):
-        self._n_buckets, self._columns, self._address, self._has_hot_users = n_buckets, columns, address, has_hot_users
+        self.n_buckets, self._columns, self._address, self._has_hot_users = n_buckets, columns, address, has_hot_users
         arrays = ", ".join(f"{name} array<{kind}>" for name, kind in (ID_TYPES | columns).items())
         schema = f"bucket int, first int, n_hot int, {arrays}"
         packed = groups.applyInArrow(lambda rows: _pack(rows, columns, merge_repeats), schema)
@@ -142,7 +148,7 @@ class UserBuckets(AbstractContextManager):
         for rows in others:
             sent = sent.unionByName(rows, allowMissingColumns=True)
         sent = (sent if others else sent.drop("_part")).withColumnRenamed("bucket", "_to")
-        arrived = sent.repartitionById(self._n_buckets, "_to").groupBy("_to")
+        arrived = sent.repartitionById(self.n_buckets, "_to").groupBy("_to")
         return self._slices.groupBy("bucket").cogroup(arrived).applyInArrow(run, schema)
 
     def _hot_totals(self, tables: dict[str, DataFrame], work: Callable[[Bucket], pa.Table]) -> DataFrame:
@@ -162,13 +168,20 @@ class UserBuckets(AbstractContextManager):
         routed = movies.join(self._routes.hint("merge"), "movie_id")
         return {"movies": routed.select(*movies.columns, F.explode("buckets").alias("bucket"))}
 
-    def apply(self, movies: DataFrame, work: Callable[[Bucket], pa.Table], schema: str) -> DataFrame:
-        """The rows that ``work`` returns for each bucket, given at most one row per ``movie_id``."""
-        tables = self._routed(movies)
+    def scan(self, work: Callable[[Bucket], pa.Table], schema: str) -> DataFrame:
+        """The rows that ``work`` returns for each bucket from its ratings alone."""
+        return self._slices.groupBy("bucket").applyInArrow(lambda slices: work(Bucket(slices, pa.table({}))), schema)
+
+    def deliver(self, tables: dict[str, DataFrame], work: Callable[[Bucket], pa.Table], schema: str) -> DataFrame:
+        """The rows that ``work`` returns for each bucket, given named tables whose rows say their ``bucket``."""
         if self._has_hot_users:
-            tables["totals"] = self._address(self._hot_totals(tables, work))
+            tables = tables | {"totals": self._address(self._hot_totals(tables, work))}
         return self._run(tables, work, schema)
 
+    def apply(self, movies: DataFrame, work: Callable[[Bucket], pa.Table], schema: str) -> DataFrame:
+        """The rows that ``work`` returns for each bucket, given at most one row per ``movie_id``."""
+        return self.deliver(self._routed(movies), work, schema)
+
     def per_user(self, movies: DataFrame, work: Callable[[Bucket], pa.Table], schema: str) -> DataFrame:
         """``apply`` for work that returns a row per ``user_id``. A hot user's row is kept once."""
         rows = self.apply(movies, work, schema)
@@ -185,7 +198,7 @@ class UserBuckets(AbstractContextManager):
 
         pairs = self.apply(movies, sums, "user_id bigint, movie_id bigint, n bigint, total double")
         if self._has_hot_users:
-            pairs = sum_by(pairs.repartition(self._n_buckets, "user_id", "movie_id"), "user_id", "movie_id")
+            pairs = sum_by(pairs.repartition(self.n_buckets, "user_id", "movie_id"), "user_id", "movie_id")
         return pairs.selectExpr("user_id", "movie_id", "total / n AS value")
 
     def attach(self, movies: DataFrame | None = None, users: DataFrame | None = None) -> DataFrame:

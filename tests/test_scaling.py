@@ -205,3 +205,20 @@ def test_a_list_is_judged_without_shuffling_a_row_per_place(logs_shuffled):
         return list_quality({"made_up": listed}, liked, n_offered=97, k=10)
 
     assert logs_shuffled(judge) < 0.5
+
+
+def test_rounds_of_two_effects_shuffle_no_row_per_movie_and_bucket(logs_shuffled):
+    def six_rounds(*source):
+        return backfit_movie_user(tables.read_ratings(*source), tolerance=0.0, max_rounds=6)[0].effect_table()
+
+    assert logs_shuffled(six_rounds) < 1.8
+
+
+def test_backfitting_depends_neither_on_hot_users_nor_on_the_range_of_movie_ids(spark, log_dir, monkeypatch):
+    ratings = tables.read_ratings(spark, log_dir).selectExpr("least(user_id, 3000) AS user_id", "movie_id", "rating")
+    far = "(movie_id - 200) * 46116860184273879 AS movie_id"
+    whole, _ = backfit_movie_user(ratings, max_rounds=2)
+    monkeypatch.setattr("halfstar.models.residuals.USER_SHARE", 1e-3)
+    spread, _ = backfit_movie_user(ratings.selectExpr("user_id", far, "rating"), max_rounds=2)
+    assert_same_rows(spread.users.rows, whole.users.rows)
+    assert_same_rows(spread.movies.rows, whole.movies.rows.selectExpr(far, "n_i", "b_i"))
