@@ -1,5 +1,6 @@
 """Two more effects on top of the four: occupation, then genre preference by gender and age band."""
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from halfstar.functions.numeric import double, root_mean, squared_error_around
 from halfstar.models.four_effects import FourEffectModel, fit_on_cells
 from halfstar.models.movie_user import DEFAULT_PENALTY
 from halfstar.models.residuals import bucket_by_user
+from halfstar.operators.buckets import UserBuckets
 from halfstar.operators.enrich import by_genre
 from halfstar.operators.lookup import attach, attach_both
 from halfstar.operators.measured import Measured, measure
@@ -77,8 +79,9 @@ def fit_demographics(
     catalogue: DataFrame,
     profiles: DataFrame,
     penalty: float = DEFAULT_PENALTY,
+    buckets: UserBuckets | None = None,
 ) -> DemographicModel:
-    """Fit both effects on what ``base`` leaves of its train ratings, in one more pass over them."""
+    """Fit both effects on what ``base`` leaves of its train ratings, in one more pass over them or their ``buckets``."""
     age_band = F.floor(F.col("age") / AGE_BAND_YEARS) * AGE_BAND_YEARS
     people = profiles.select("user_id", "occupation", "gender", age_band.alias("age_band"))
     listed = base.with_year_effect(base.movies.rows.join(catalogue, "movie_id", "left"))
@@ -90,7 +93,8 @@ def fit_demographics(
     )
 
     sums = F.expr("count(*) AS n_rows"), F.expr("sum(rating - before_genre - b_u) AS residual")
-    with bucket_by_user(ratings.select("user_id", "movie_id", "rating"), base.n_ratings) as buckets:
+    ratings = ratings.select("user_id", "movie_id", "rating")
+    with nullcontext(buckets) if buckets else bucket_by_user(ratings, base.n_ratings) as buckets:
         rows = by_genre(buckets.attach(movies.rows.drop("movie_score"), users.rows))
         cells = checkpoint(rows.groupBy("occupation", *PREFERENCE_KEY).agg(*sums))
     cells = base.with_genre_effect(cells).withColumn("residual", F.expr("residual - n_rows * b_g"))

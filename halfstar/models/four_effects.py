@@ -22,6 +22,7 @@ from halfstar.functions.scale import clamp_to_scale, to_half_star
 from halfstar.functions.text import genre_pieces
 from halfstar.models.movie_user import DEFAULT_PENALTY, measure_with_mean, movie_totals
 from halfstar.models.residuals import bucket_by_user
+from halfstar.operators.buckets import UserBuckets
 from halfstar.operators.enrich import by_genre, with_catalogue
 from halfstar.operators.lookup import HotKeys, attach, attach_both
 from halfstar.operators.measured import Measured, measure, measure_in_place
@@ -200,9 +201,15 @@ def with_cell_effects(
 
 
 def fit_four_effects(
-    ratings: DataFrame, catalogue: DataFrame, penalties: Penalties = DEFAULT_PENALTIES
+    ratings: DataFrame,
+    catalogue: DataFrame,
+    penalties: Penalties = DEFAULT_PENALTIES,
+    buckets: UserBuckets | None = None,
 ) -> FourEffectModel:
-    """Fit the model on ``user_id, movie_id, rating`` and a catalogue with years and genres."""
+    """Fit the model on ``user_id, movie_id, rating`` and a catalogue with years and genres.
+
+    The ratings' ``buckets``, if given, spare a shuffle.
+    """
     ratings = ratings.select("user_id", "movie_id", "rating")
     movies, mu = rated_movies(ratings, catalogue)
     movies = movies.select(*movies.rows.columns, b_i=F.col("deviation") / (F.col("n_i") + penalties.movie))
@@ -212,7 +219,8 @@ def fit_four_effects(
     popular = HotKeys(movies.rows, "movie_id", counted_by="n_ratings")
     effects = movies.select("movie_id", "weight", "b_i")
     # A shuffle by movie would scatter each user's ratings, so movies that cannot be broadcast go to the users.
-    with nullcontext() if effects.fits_broadcast else bucket_by_user(ratings, movies.totals["n_ratings"]) as buckets:
+    must_deal = buckets is None and not effects.fits_broadcast
+    with bucket_by_user(ratings, movies.totals["n_ratings"]) if must_deal else nullcontext(buckets) as buckets:
         by_user = (buckets.attach(effects.rows) if buckets else attach(ratings, effects, popular)).groupBy("user_id")
         users = measure(by_user.agg(F.expr("count(*) AS n_ratings"), F.sum(weight).alias("n_u"), b_u.alias("b_u")))
 

@@ -18,7 +18,9 @@ from halfstar.models.movie_user import (
     movie_totals,
     shrunk_deviation,
 )
+from halfstar.models.residuals import bucket_by_user
 from halfstar.models.sweep import best_point, movie_user_curve
+from halfstar.operators.buckets import UserBuckets
 from halfstar.operators.enrich import movie_profiles, with_catalogue_for_few
 from halfstar.operators.histogram import histogram
 from halfstar.operators.ranking import top_per_group
@@ -32,16 +34,24 @@ CHART_LENGTH = 10
 N_BACKFIT_ROUNDS = 10
 
 
-def deployed_model(spark: SparkSession, data_dir: str) -> FourEffectModel:
+def log_buckets(spark: SparkSession, data_dir: str) -> UserBuckets:
+    """The whole rating log in buckets of users, for several fits to share."""
+    ratings = read_ratings(spark, data_dir).drop("rated_at")
+    return bucket_by_user(ratings, ratings.count())
+
+
+def deployed_model(spark: SparkSession, data_dir: str, buckets: UserBuckets | None = None) -> FourEffectModel:
     """The four-effect model of the whole rating log."""
-    return fit_four_effects(read_ratings(spark, data_dir), read_catalogue(spark, data_dir))
+    return fit_four_effects(read_ratings(spark, data_dir), read_catalogue(spark, data_dir), buckets=buckets)
 
 
 def demographic_model(spark: SparkSession, data_dir: str) -> DemographicModel:
     """The deployed model, extended by what users say about themselves."""
     ratings, catalogue = read_ratings(spark, data_dir), read_catalogue(spark, data_dir)
     profiles = read_input(spark, data_dir, "user_profiles")
-    return fit_demographics(deployed_model(spark, data_dir), ratings, catalogue, profiles)
+    with log_buckets(spark, data_dir) as buckets:
+        base = deployed_model(spark, data_dir, buckets)
+        return fit_demographics(base, ratings, catalogue, profiles, buckets=buckets)
 
 
 def movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:

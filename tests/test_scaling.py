@@ -22,7 +22,7 @@ from halfstar.operators.partitioning import numbered_groups
 from halfstar.operators.upsert import current_ratings
 from halfstar.sources import tables
 from tests.made_up import write_tables
-from tests.support import assert_same_rows, expected_rows, physical_plan, shuffled_rows
+from tests.support import assert_same_rows, expected_rows, physical_plan, shuffled_rows, without_broadcasts
 
 N_RATINGS = 40_000
 
@@ -222,3 +222,13 @@ def test_backfitting_depends_neither_on_hot_users_nor_on_the_range_of_movie_ids(
     spread, _ = backfit_movie_user(ratings.selectExpr("user_id", far, "rating"), max_rounds=2)
     assert_same_rows(spread.users.rows, whole.users.rows)
     assert_same_rows(spread.movies.rows, whole.movies.rows.selectExpr(far, "n_i", "b_i"))
+
+
+def test_all_six_effects_share_one_shuffle_of_the_log(spark, log_dir, monkeypatch):
+    deals = []
+    monkeypatch.setattr(
+        "halfstar.models.residuals.numbered_groups", lambda *given: deals.append(given) or numbered_groups(*given)
+    )
+    with without_broadcasts(spark):
+        assert_same_rows(JOBS["demographic_effects"](spark, log_dir), expected_rows("demographic_effects", log_dir))
+    assert len(deals) == 1
