@@ -26,7 +26,7 @@ SLICE_ROWS = 65_536
 ID_TYPES = {"user_ids": "bigint", "movie_ids": "bigint", "user": "int", "movie": "int"}
 
 
-def _pack(rows: pa.Table, columns: Sequence[str], merge_repeats: bool) -> pa.Table:
+def _pack(rows: pa.Table, columns: Sequence[str], merge_repeats: bool) -> pa.StructArray:
     """A bucket's ratings as slices of arrays, in the order of their users. Hot users come first."""
     if merge_repeats:
         pairs = rows.group_by([name for name in rows.column_names if name not in columns], use_threads=False)
@@ -43,9 +43,9 @@ def _pack(rows: pa.Table, columns: Sequence[str], merge_repeats: bool) -> pa.Tab
 
     bounds = np.arange(0, len(rows) + SLICE_ROWS, SLICE_ROWS, dtype=np.int32)
     first = bounds[:-1]
-    labels = {"bucket": rows["bucket"][: len(first)], "first": first, "n_hot": np.full_like(first, len(hot_ids))}
+    labels = {"first": first, "n_hot": np.full_like(first, len(hot_ids))}
     slices = {name: pa.ListArray.from_arrays(np.minimum(bounds, len(it)), it) for name, it in arrays.items()}
-    return pa.table(labels | slices)
+    return pa.record_batch(labels | slices).to_struct_array()
 
 
 def _aligned(table: pa.Table, key: str, ids: pa.Array) -> pa.Table:
@@ -129,10 +129,17 @@ class UserBuckets(AbstractContextManager):
     ):
         self.n_buckets, self._columns, self._address, self._has_hot_users = n_buckets, columns, address, has_hot_users
         arrays = ", ".join(f"{name} array<{kind}>" for name, kind in (ID_TYPES | columns).items())
-        schema = f"bucket int, first int, n_hot int, {arrays}"
-        packed = groups.applyInArrow(lambda rows: _pack(rows, columns, merge_repeats), schema)
+        names = ["user_id", "movie_id", "is_hot", *columns]
+
+        @F.arrow_udf(f"array<struct<first int, n_hot int, {arrays}>>")
+        def pack(*values: pa.Array) -> pa.Scalar:
+            slices = _pack(pa.table(list(values), names=names), columns, merge_repeats)
+            return pa.ListArray.from_arrays([0, len(slices)], slices)[0]
+
+        # Unlike a grouped map, an aggregate keeps its partitioning, so the slices need no shuffle of their own.
+        packed = groups.agg(pack(*names).alias("slices")).select("bucket", F.inline("slices"))
         # Equal plans share one cache, which the first of two concurrent fits would release under the other.
-        self._slices = packed.withColumn("_owner", F.lit(uuid4().hex)).repartitionById(n_buckets, "bucket").persist()
+        self._slices = packed.withColumn("_owner", F.lit(uuid4().hex)).persist()
         # This also fills the cache, after which the planner knows its partitioning.
         visits = self._slices.select("bucket", F.explode("movie_ids").alias("movie_id")).repartition("movie_id")
         self._routes = checkpoint(visits.groupBy("movie_id").agg(F.collect_list("bucket").alias("buckets")))

@@ -14,7 +14,7 @@ from halfstar.models import factor_search, neighbourhood
 from halfstar.models.backfit import backfit_movie_user
 from halfstar.models.factors import FactorSettings, fit_factors
 from halfstar.models.four_effects import Penalties
-from halfstar.models.sweep import FourEffectSweep
+from halfstar.models.sweep import FourEffectSweep, fold_errors
 from halfstar.operators import similarity
 from halfstar.operators.list_quality import list_quality
 from halfstar.operators.measured import Measured, measure
@@ -232,3 +232,14 @@ def test_all_six_effects_share_one_shuffle_of_the_log(spark, log_dir, monkeypatc
     with without_broadcasts(spark):
         assert_same_rows(JOBS["demographic_effects"](spark, log_dir), expected_rows("demographic_effects", log_dir))
     assert len(deals) == 1
+
+
+def test_packed_ratings_are_not_shuffled_a_second_time(spark, tmp_path_factory):
+    def shuffled_bytes(work) -> int:
+        shuffled_rows(spark, folder := tmp_path_factory.mktemp("events"), work)
+        return sum(map(int, re.findall(r'"Shuffle Bytes Written":(\d+)', (folder / "events").read_text())))
+
+    columns = "id DIV 100 AS user_id", "id % 100 AS movie_id", "rand(1) AS rating", "int(id % 3) AS fold"
+    ratings = spark.range(200_000).selectExpr(*columns)
+    once = shuffled_bytes(ratings.repartition(8, "user_id").toArrow)
+    assert shuffled_bytes(lambda: fold_errors(ratings, 3, [(1.0, 1.0)]).collect()) < 1.35 * once
