@@ -25,9 +25,12 @@ from halfstar.llm.tables import ROW_KEYS, as_doc_id, boxed, row_keys, whole_text
 from halfstar.operators.components import connected_components
 from halfstar.operators.lookup import HotKeys, attach
 from halfstar.operators.measured import Measured, measure
+from halfstar.session import arrow_batches_of
 from halfstar.sources.scratch import checkpoint
 
 DEFAULT_SIMILARITY = Similarity()
+# A row may be a whole pack of texts or sets, and a worker holds several batches' worth of memory.
+BATCH_BYTES = 4 * 2**20
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -102,7 +105,9 @@ def similar_documents(
     ``count_links`` adds ``n_links``, the number of other rows that a row links with. That takes deciding every
     pair within a crowd of near copies, in even tiles; components alone do not. Other columns are ignored.
     """
-    return _linked_rows(docs, similarity, count_links).select(
+    with arrow_batches_of(docs.sparkSession, BATCH_BYTES):
+        linked = _linked_rows(docs, similarity, count_links)
+    return linked.select(
         as_doc_id("id_key").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         as_doc_id("first_key").alias("component_id"),
@@ -115,5 +120,6 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARIT
 
     Rows that tie for it all stay; ``drop_copies`` removes repeated ones. Any column names are safe.
     """
-    later = _linked_rows(docs, similarity, count_links=False).where("id_key != first_key").select(*ROW_KEYS)
+    with arrow_batches_of(docs.sparkSession, BATCH_BYTES):
+        later = _linked_rows(docs, similarity, count_links=False).where("id_key != first_key").select(*ROW_KEYS)
     return join_documents(boxed(docs, "doc_id", *row_keys()), measure(later), ROW_KEYS, "left_anti").select("row.*")

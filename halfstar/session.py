@@ -1,7 +1,8 @@
 """Starting a Spark session, and the few things that jobs ask of one. No result depends on its settings."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -20,6 +21,7 @@ DEFAULT_SETTINGS = {
 # Above Spark's own default, which has to allow for estimates from compressed files.
 DEFAULT_BROADCAST_LIMIT = "64m"
 BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def local_settings(cores: int) -> dict[str, str]:
@@ -45,14 +47,34 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most measured bytes that may be broadcast; negative if the session has turned broadcasting off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_LIMIT)
+def _as_bytes(setting: str) -> int:
     setting = setting.strip().lower().removesuffix("b")
     number = setting.rstrip("".join(BYTE_UNITS))
     return int(number) * BYTE_UNITS[setting[len(number) :]]
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most measured bytes that may be broadcast; negative if the session has turned broadcasting off."""
+    return _as_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_LIMIT))
+
+
+@contextmanager
+def arrow_batches_of(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Hand Python workers at most about ``n_bytes`` of whole rows at a time, for the length of a ``with`` block."""
+    if _as_bytes(spark.conf.get(ARROW_BATCH_SETTING)) <= n_bytes:
+        yield
+        return
+    before = spark.conf.get(ARROW_BATCH_SETTING, None)
+    spark.conf.set(ARROW_BATCH_SETTING, n_bytes)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(ARROW_BATCH_SETTING)
+        else:
+            spark.conf.set(ARROW_BATCH_SETTING, before)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps together, so that one's small stages do not idle the cluster."""
     with ThreadPoolExecutor(len(steps) or 1) as pool:

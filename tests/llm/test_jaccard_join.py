@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from halfstar.llm import jaccard_families, jaccard_index, jaccard_tiles, jobs
-from halfstar.llm.arrays import SpanHash
+from halfstar.llm.arrays import SpanHash, text_slices
 from halfstar.llm.jaccard_families import close_groups, overlaps
 from halfstar.llm.jaccard_index import candidate_families, screen
 from halfstar.llm.jaccard_join import drop_near_copies, similar_documents
@@ -148,3 +148,16 @@ def test_the_jobs_equal_brute_force(spark, medium_dir):
     expected = sorted(every_pair(stored(medium_dir, "documents", "doc_id", "text"), Similarity(4, 85)))
     assert tuples(jobs.jaccard_link_counts(spark, medium_dir)) == expected
     assert tuples(jobs.jaccard_components(spark, medium_dir)) == [row[:3] for row in expected]
+
+
+def test_workers_get_long_texts_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def weighed(batches):
+        for batch in batches:
+            assert batch.nbytes < 5 * 2**20
+            yield from text_slices([batch])
+
+    monkeypatch.setattr(jaccard_index, "text_slices", weighed)
+    name, text = "spark.sql.execution.arrow.maxBytesPerBatch", "repeat(md5(string(id DIV 2)), 4000) AS text"
+    before, docs = spark.conf.get(name), spark.range(0, 100, numPartitions=1).selectExpr("id AS doc_id", text)
+    assert bag(similar_documents(docs, count_links=True)) == Counter((at, 1, at - at % 2, 1) for at in range(100))
+    assert spark.conf.get(name) == before
