@@ -243,3 +243,7 @@ def test_packed_ratings_are_not_shuffled_a_second_time(spark, tmp_path_factory):
     ratings = spark.range(200_000).selectExpr(*columns)
     once = shuffled_bytes(ratings.repartition(8, "user_id").toArrow)
     assert shuffled_bytes(lambda: fold_errors(ratings, 3, [(1.0, 1.0)]).collect()) < 1.35 * once
+
+
+def test_the_three_fits_of_the_leaderboard_share_one_shuffle_of_the_log(logs_shuffled):
+    assert logs_shuffled(JOBS["leaderboard_per_rating"]) < 4.2
