@@ -1,6 +1,8 @@
 """Array helpers that let a task work on many texts at once, without a Python loop over their words."""
 
+import ctypes
 import secrets
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -11,6 +13,8 @@ import pyarrow.compute as pc
 
 # Working arrays take some tens of bytes for each byte of text, so tasks take on this much text at a time.
 SLICE_BYTES = 2**20
+# A batch on its way to Python is held several times over, by the executor outside its heap and by the worker.
+BATCH_BYTES = 4 * 2**20
 # The increment and the multipliers of SplitMix64.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -35,6 +39,13 @@ def row_slices(batches: Iterable[pa.RecordBatch | pa.Table], n_rows: int) -> Ite
     return (batch.slice(first, n_rows) for batch in batches for first in range(0, len(batch), n_rows))
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and the allocators of Arrow and glibc would keep it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``n_bytes`` of ``text``. No text is cut."""
     for batch in batches:
@@ -42,8 +53,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -
         firsts = np.flatnonzero(np.diff(before // n_bytes, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
-    # Workers outlive their tasks, and Arrow's allocator would keep all that this one has used.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ similarity that ties with the threshold links. An empty table gives an empty res
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import SpanHash
+from halfstar.llm.arrays import BATCH_BYTES, SpanHash
 from halfstar.llm.bloom import join_documents
 from halfstar.llm.jaccard_families import anchor_of, form_families, is_tied
 from halfstar.llm.jaccard_index import candidate_families, prefixes, screen
@@ -29,8 +29,6 @@ from halfstar.session import arrow_batches_of
 from halfstar.sources.scratch import checkpoint
 
 DEFAULT_SIMILARITY = Similarity()
-# A row may be a whole pack of texts or sets, and a worker holds several batches' worth of memory.
-BATCH_BYTES = 4 * 2**20
 
 
 def _components(links: DataFrame) -> DataFrame:

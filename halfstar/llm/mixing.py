@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import text_slices
+from halfstar.llm.arrays import BATCH_BYTES, text_slices
 from halfstar.llm.tables import boxed, row_keys, whole_text
 from halfstar.llm.tokens import Encoder
 from halfstar.operators.lookup import HotKeys, attach
 from halfstar.operators.measured import Measured, measure
+from halfstar.session import arrow_batches_of
 from halfstar.sources.scratch import spill
 
 LEVELS = ("domain", "lang", "source")
@@ -157,7 +158,8 @@ def plan_mixture(docs: DataFrame, encoder: Encoder, recipe: Recipe) -> Mixture:
         slices = text_slices([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([np.diff(encoder.encode(batch["text"], 0)[1]) for batch in slices]))
 
-    sizes = spill(docs.select("doc_id", *_leaf_and_keys(recipe), n_tokens(whole_text()).alias("n_tokens")))
+    with arrow_batches_of(docs.sparkSession, BATCH_BYTES):
+        sizes = spill(docs.select("doc_id", *_leaf_and_keys(recipe), n_tokens(whole_text()).alias("n_tokens")))
     totals = sizes.groupBy(*LEVELS).agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("leaf_tokens"))
     budgets = allocate_budgets(totals, recipe)
 

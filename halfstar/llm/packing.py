@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import hash_bucket
-from halfstar.llm.arrays import as_binaries, ranges, text_slices
+from halfstar.llm.arrays import BATCH_BYTES, as_binaries, ranges, text_slices
 from halfstar.llm.packing_plan import Configuration, plan_sequences
 from halfstar.llm.tables import boxed, whole_text
 from halfstar.llm.tokens import Encoder
 from halfstar.operators.measured import measure
+from halfstar.session import arrow_batches_of
 from halfstar.sources.scratch import literal_table, spill
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -82,7 +83,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Pieces of one length, repeated ones too, are interchangeable and each get a place of their own. No pieces
     make no sequences.
     """
-    rows = spill(boxed(pieces, F.col("length").cast("bigint"), F.xxhash64("*").alias("draw")))
+    with arrow_batches_of(pieces.sparkSession, BATCH_BYTES):
+        rows = spill(boxed(pieces, F.col("length").cast("bigint"), F.xxhash64("*").alias("draw")))
     counts = rows.groupBy("length").count().limit(capacity + 1).collect()
     demand = np.zeros(capacity + 1, np.int64)
     for length, count in counts:

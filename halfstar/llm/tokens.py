@@ -4,6 +4,7 @@ The library manages about a megabyte a second. Most words recur, so where a toke
 independently of its neighbours, a worker asks it about a word once and remembers the answer.
 """
 
+import gc
 import json
 import os
 import re
@@ -11,13 +12,14 @@ from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from halfstar.llm.arrays import Limbs, SpanHash, as_binaries, offsets_of, ranges, utf8, word_spans
+from halfstar.llm.arrays import Limbs, SpanHash, as_binaries, offsets_of, ranges, release_memory, utf8, word_spans
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # A worker's slots take 16 MB, and the entries, bytes and ids of its words up to as much each.
@@ -25,6 +27,8 @@ WORD_SLOTS = 2**22
 REMEMBERED_WORDS = 2**20
 REMEMBERED_LIMBS = 2**21
 REMEMBERED_IDS = 2**22
+# A worker gives all that up once it has encoded nothing for this long.
+IDLE_SECONDS = 3
 
 LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 STOPS = ".,;:!?"
@@ -55,6 +59,12 @@ class _Store:
         return start
 
 
+@lru_cache(maxsize=1)
+def _loaded(definition: str) -> Tokenizer:
+    """A worker loads its tokenizer once, as each one that is discarded leaves a few megabytes behind."""
+    return Tokenizer.from_str(definition)
+
+
 class _WordCache:
     """A tokenizer and a direct-mapped table of the words that it has encoded.
 
@@ -63,7 +73,7 @@ class _WordCache:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = _loaded(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
@@ -131,10 +141,37 @@ class _WordCache:
         return ids, offsets_of(entries[:, 3])[np.searchsorted(starts, offsets)]
 
 
+class _ExpiringCache:
+    """A ``_WordCache`` that is built on demand and dropped when idle, so that it takes no memory from later jobs.
+
+    No task can tell that it is the last of its kind in a worker, so a timer decides.
+    """
+
+    def __init__(self, definition: str):
+        self._definition, self._words, self._timer = definition, None, None
+
+    def _expire(self) -> None:
+        self._words = None
+        gc.collect()
+        release_memory()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._timer:
+            self._timer.cancel()
+        # A timer that has just fired may still clear the attribute.
+        self._words = words = self._words or _WordCache(self._definition)
+        try:
+            return words.encode(texts)
+        finally:
+            self._timer = Timer(IDLE_SECONDS, self._expire)
+            self._timer.daemon = True
+            self._timer.start()
+
+
 @lru_cache(maxsize=1)
-def _worker_cache(definition: str) -> _WordCache:
-    """A worker keeps one cache from task to task, and from job to job as long as the tokenizer stays the same."""
-    return _WordCache(definition)
+def _worker_cache(definition: str) -> _ExpiringCache:
+    """A worker keeps one cache from task to task, as long as the tokenizer stays the same and is in use."""
+    return _ExpiringCache(definition)
 
 
 def _largest_id(definition: dict) -> int:

@@ -3,11 +3,13 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
+from halfstar.llm.arrays import text_slices
 from halfstar.llm.shingles import Similarity
 from halfstar.llm.tables import read_corpus_table
-from halfstar.session import side_by_side
+from halfstar.session import ARROW_BATCH_SETTING, side_by_side
 from halfstar.sources.store import read_table
 from tests.llm.made_up import documents, edited, library_ids, odd_rows, prose
 from tests.llm.support import bag, every_pair, stored
@@ -56,3 +58,19 @@ def test_every_stage_does_its_work_among_odd_rows(spark, medium_dir):
 
 def test_every_stage_takes_an_empty_table(spark, small_dir):
     assert every_stage_on(spark, small_dir, []) == ([Counter()] * 4, 0)
+
+
+@pytest.mark.parametrize("name", ["toxicity", "mixing", "packing"])
+def test_stages_hand_workers_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch, name):
+    def weighed(batches, *n_bytes):
+        for batch in batches:
+            assert batch.nbytes < 5 * 2**20
+            yield from text_slices([batch], *n_bytes)
+
+    monkeypatch.setattr(f"halfstar.llm.{name}.text_slices", weighed)
+    ids = spark.range(0, 40, numPartitions=1).toDF("doc_id")
+    ids.selectExpr("doc_id", "repeat('document ', 20000) AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    ids.selectExpr("doc_id", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    before, docs = spark.conf.get(ARROW_BATCH_SETTING), read_corpus_table(spark, str(tmp_path), "documents")
+    assert dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).count() > 0
+    assert spark.conf.get(ARROW_BATCH_SETTING) == before

@@ -1,10 +1,12 @@
 """Encoding texts, and the flat files that hold the ids."""
 
 import os
+import weakref
 import zlib
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +62,24 @@ def test_words_in_one_slot_are_told_apart_by_their_bytes(monkeypatch, n_slots):
         assert encoded(small, texts) == [library_ids(text) for text in texts]
 
 
+def test_a_worker_keeps_its_words_while_busy_and_frees_them_when_idle(monkeypatch):
+    freed = []
+
+    class Watched(tokens._WordCache):
+        def __init__(self, definition):
+            super().__init__(definition)
+            freed.append(Event())
+            weakref.finalize(self, freed[-1].set)
+
+    monkeypatch.setattr(tokens, "_WordCache", Watched)
+    definition = Path(os.environ["TOKENIZER_DIR"], tokens.DEFAULT_TOKENIZER).read_text("utf-8")
+    held, texts = tokens._worker_cache.__wrapped__(definition), [prose(1, 50), ""]
+    expected = [library_ids(text) for text in texts]
+    assert encoded(held, texts) == encoded(held, texts) == expected and len(freed) == 1
+    assert freed[0].wait(timeout=15)
+    assert encoded(held, texts) == expected and len(freed) == 2
+
+
 def test_a_tokenizer_that_keeps_spaces_gets_whole_texts():
     name, texts = "byte_bpe_50k.json", ["Two  words\n here", ""]
     assert encoded(word_cache(name), texts) == [library_ids(text, name) for text in texts]

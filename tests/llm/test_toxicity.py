@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -14,6 +15,7 @@ from halfstar.llm.toxicity import ToxicityModel, fit_toxicity
 from halfstar.sources.scratch import literal_table
 from tests.llm.made_up import documents, odd_rows, prose
 from tests.llm.support import bag, stored
+from tests.support import without_broadcasts
 
 LABEL_SCHEMA = "doc_id bigint, toxic int"
 ODD_LABELS = [(None, 1), (-5, 0), (1, None), (2, 0), (3, 7), (6, 0), (6, 0), (7, 0)]
@@ -144,6 +146,24 @@ def test_odd_documents_are_scored_by_their_whole_text(spark):
     assert model.score(documents(spark, [])).isEmpty()
 
 
+def test_texts_that_share_an_id_or_have_none_are_judged_alone_without_broadcasts(spark):
+    toxic = [(7, "moron"), (7, "moron"), (None, "a moron"), (-5, "Moron!")]
+    with without_broadcasts(spark):
+        kept = ToxicityModel(0.01, {"moron": 3.0}).drop_toxic(documents(spark, [*odd_rows(), *toxic]), 0.3)
+        assert bag(kept) == bag(documents(spark, odd_rows()))
+
+
+def test_the_features_of_a_slice_of_rare_words_take_little_memory():
+    texts = pa.record_batch({"text": [prose(number, 500) for number in range(600)]})
+    first = next(toxicity.text_slices([texts], toxicity.FEATURE_SLICE_BYTES))
+    tracemalloc.start()
+    try:
+        toxicity._features(first["text"])
+        assert tracemalloc.get_traced_memory()[1] < 32 * 2**20
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize(("rows", "labels"), [([], []), (odd_rows(), ODD_LABELS)])
 def test_nothing_is_toxic_without_toxic_examples(spark, rows, labels):
     model = fit_toxicity(documents(spark, rows), literal_table(spark, labels, LABEL_SCHEMA))
